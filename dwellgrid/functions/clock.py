@@ -33,6 +33,11 @@ def floor_seconds(seconds: str, step: int) -> str:
     return f"({seconds} - pmod({seconds}, {step}))"
 
 
+def hour_start(time: str) -> str:
+    """The start of the clock hour that holds a local time."""
+    return from_seconds(floor_seconds(to_seconds(time), HOUR))
+
+
 def date_of_second(seconds: str) -> str:
     """The local date of a time given in whole seconds."""
     return f"date_from_unix_date(int({floor_seconds(seconds, DAY)} div {DAY}))"
@@ -51,9 +56,14 @@ def time_text(time: str) -> str:
     return f"cast({time} AS string)"
 
 
+def is_weekend(date: str) -> str:
+    """Whether a date or time falls on a Saturday or Sunday."""
+    return f"(weekday({date}) >= 5)"
+
+
 def day_type(date: str) -> str:
-    """'weekend' for Saturday and Sunday, else 'weekday'."""
-    return f"if(weekday({date}) >= 5, 'weekend', 'weekday')"
+    """'weekend' or 'weekday'."""
+    return f"if({is_weekend(date)}, 'weekend', 'weekday')"
 
 
 def subscriber_hour_key(imsi: str, hour_ts: str) -> str:

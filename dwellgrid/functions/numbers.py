@@ -24,3 +24,8 @@ def clamp(value: str, low: str, high: str) -> str:
 def zero_below(value: str, smallest: float) -> str:
     """The value, or exactly 0 where it is so small that only rounding can have caused it."""
     return f"if(abs({value}) < {double(smallest)}, 0d, {value})"
+
+
+def hash_share(seed: int, *values: str) -> str:
+    """A number from 0 to below 1 that looks random but is fixed by the seed and the values."""
+    return f"(pmod(xxhash64({seed}, {', '.join(values)}), {2**52}) / {2**52})"

@@ -1,7 +1,7 @@
 """Spans of activity: stretches of fixes without a long gap.
 
-A span has ``first_second``, ``last_fix`` (a struct of ``second``, ``x``, ``y``) and ``n_pings``.
-Spans merge into spans, so stored ones can take up late fixes without the fixes they came from.
+A span has ``first_second``, ``last_second`` and the ``measures`` that the caller aggregates. Spans
+merge into spans, so stored ones can take up late fixes without the fixes they came from.
 """
 
 from collections.abc import Sequence
@@ -12,28 +12,28 @@ from pyspark.sql import functions as F
 from dwellgrid.functions.clock import floor_seconds
 
 
-def to_spans(fixes: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
-    """Reduce fixes, before the shuffle, to one span per key and period of ``max_gap`` seconds."""
-    period = F.expr(f"{floor_seconds('second', max_gap)} AS period")
+def to_spans(fixes: DataFrame, keys: Sequence[str], max_gap: int, *measures: str) -> DataFrame:
+    """Reduce fixes, before the shuffle, to one span per key and period too short for a gap."""
+    period = F.expr(f"{floor_seconds('second', max_gap + 1)} AS period")
     spans = fixes.groupBy(period, *keys).agg(
         F.expr("min(second) AS first_second"),
-        F.expr("max(struct(second, x, y)) AS last_fix"),
-        F.expr("sum(n_pings) AS n_pings"),
+        F.expr("max(second) AS last_second"),
+        *map(F.expr, measures),
     )
     return spans.drop("period")
 
 
-def merge_spans(spans: DataFrame, keys: Sequence[str], max_gap: int) -> DataFrame:
+def merge_spans(spans: DataFrame, keys: Sequence[str], max_gap: int, *measures: str) -> DataFrame:
     """Fuse the spans of each key that overlap or lie at most ``max_gap`` seconds apart."""
     in_order = f"PARTITION BY {', '.join(keys)} ORDER BY first_second"
     earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     marked = spans.selectExpr(
-        "*", f"first_second - max(last_fix.second) OVER ({earlier}) > {max_gap} AS after_gap"
+        "*", f"first_second - max(last_second) OVER ({earlier}) > {max_gap} AS after_gap"
     )
     numbered = marked.selectExpr("*", f"count_if(after_gap) OVER ({in_order}) AS span_no")
     merged = numbered.groupBy(*keys, "span_no").agg(
         F.expr("min(first_second) AS first_second"),
-        F.expr("max(last_fix) AS last_fix"),
-        F.expr("sum(n_pings) AS n_pings"),
+        F.expr("max(last_second) AS last_second"),
+        *map(F.expr, measures),
     )
     return merged.drop("span_no")

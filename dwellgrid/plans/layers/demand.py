@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 
 from dwellgrid.sources.layers import read_layer
 from dwellgrid.sources.schemas import DEMAND_FIELDS
+from dwellgrid.sources.scratch import materialise
 from dwellgrid.sources.store import Table, TableStore, Update
 
 # Deleted rows stay in the table, so that an older edit arriving later cannot revive them.
-DEMAND = Table(
-    "demand_grid",
-    f"{DEMAND_FIELDS}, last_edit_id bigint, edited_at timestamp_ntz, deleted boolean",
-)
+VERSION_FIELDS = "last_edit_id bigint, edited_at timestamp_ntz, deleted boolean"
+DEMAND = Table("demand_grid", f"{DEMAND_FIELDS}, {VERSION_FIELDS}")
 
 
 def original_versions(demand: DataFrame) -> DataFrame:
@@ -57,12 +56,17 @@ def daily_versions(demand: DataFrame, edits: DataFrame) -> DataFrame:
     return deciding_versions(dated, "valid_from").selectExpr("*", valid_to).where("NOT deleted")
 
 
-def merge_edits(update: Update, edits: DataFrame) -> None:
-    """Apply edits, in any order and any number of times, to the stored demand layer."""
-    stored = update.read(DEMAND)
-    edited = edits.select("objectid").distinct()
-    rivals = stored.join(edited, "objectid", "left_semi").unionByName(edited_versions(edits))
-    update.upsert(DEMAND, deciding_versions(rivals), edited)
+def merge_edits(update: Update, table: Table, edits: DataFrame) -> DataFrame:
+    """Apply edits, in any order and any number of times, to a stored table of versions.
+
+    Returns the versions now in force for the edited rows.
+    """
+    stored = update.read(table)
+    rivals = stored.join(edits.select("objectid").distinct(), "objectid", "left_semi")
+    proposed = edited_versions(edits).select(stored.columns)
+    decided = materialise(deciding_versions(rivals.union(proposed)))
+    update.upsert(table, decided, decided.select("objectid"))
+    return decided
 
 
 def demand_grid_merge(
@@ -76,5 +80,5 @@ def demand_grid_merge(
         with store.update() as update:
             update.replace(DEMAND, original_versions(demand))
     with store.update() as update:
-        merge_edits(update, edits)
+        merge_edits(update, DEMAND, edits)
     return update.read(DEMAND).where("NOT deleted").drop("rings", "edited_at", "deleted")

@@ -24,10 +24,10 @@ def latest_cell_rows(demand: DataFrame, *columns: str) -> DataFrame:
     return latest.select("grid_id", "latest.*")
 
 
-def list_cells(demand: DataFrame) -> DataFrame:
-    """Each cell's place names, bounding box and midpoint."""
+def list_cells(demand: DataFrame, *columns: str) -> DataFrame:
+    """Each cell's place names, bounding box, midpoint and further demand ``columns``."""
     cells = latest_cell_rows(
-        demand, "objectid", *PLACE_NAMES, f"{geometry.bounding_box('rings')} AS box"
+        demand, "objectid", *PLACE_NAMES, *columns, f"{geometry.bounding_box('rings')} AS box"
     )
     return cells.selectExpr(
         "* EXCEPT (box)",

@@ -3,13 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellgrid.functions.clock import (
-    HOUR,
-    floor_seconds,
-    from_seconds,
-    subscriber_hour_key,
-    to_seconds,
-)
+from dwellgrid.functions.clock import from_seconds, hour_start, subscriber_hour_key, to_seconds
 from dwellgrid.functions.numbers import double
 from dwellgrid.operators.pings import FAULTS, check_pings, keep_valid
 from dwellgrid.operators.traces import link_fixes
@@ -28,7 +22,7 @@ HEAVY_SHARE = 0.002
 
 def add_time_keys(valid: DataFrame) -> DataFrame:
     """Valid pings with the date, hour and subscriber-hour key of their time."""
-    hour_ts = from_seconds(floor_seconds(to_seconds("ping_time"), HOUR))
+    hour_ts = hour_start("ping_time")
     return valid.selectExpr(
         "imsi",
         "ping_time",

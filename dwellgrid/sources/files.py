@@ -39,8 +39,16 @@ class Folder:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._files.rename(self._entry(draft), self._entry(name)):
-            raise FileExistsError(f"{self.child(name)} was written by another job")
+        self.rename(draft, name)
+
+    def rename(self, old: str, new: str) -> None:
+        """Give an entry a name that is not yet taken."""
+        if self.has(new) or not self._files.rename(self._entry(old), self._entry(new)):
+            raise FileExistsError(f"{self.child(new)} was written by another job")
+
+    def make(self, subfolder: str) -> None:
+        """Create a subfolder unless it exists."""
+        self._files.mkdirs(self._entry(subfolder))
 
     def remove_at_exit(self, name: str) -> None:
         """Have an entry that this run has made removed when the application ends."""

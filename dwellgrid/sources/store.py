@@ -163,12 +163,6 @@ class TableStore:
         update.commit()
 
 
-def partitions_of(table: Table, rows: DataFrame) -> list[str]:
-    """The partitions of the table into which the rows fall."""
-    values = rows.selectExpr(f"cast({table.partition} AS string)").distinct()
-    return sorted(value for (value,) in values.collect())
-
-
 def _struct(table: Table) -> str:
     return StructType.fromDDL(table.schema).simpleString()
 
