@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 
 from dwellgrid.functions.clock import hour_number
 from dwellgrid.functions.dayparts import hour_class
-from dwellgrid.plans.mobility.counts import location_cell_matches
+from dwellgrid.operators.point_in_polygon import PolygonIndex
+from dwellgrid.plans.mobility.counts import cell_index
+from dwellgrid.plans.mobility.locations import hourly_locations
 
 IN_TRACK_ORDER = "OVER (PARTITION BY imsi ORDER BY hour_ts)"
 
 
 def choose_cells(matches: DataFrame) -> DataFrame:
-    """Give each matched subscriber-hour one cell, the smallest by name.
+    """Give each subscriber-hour the smallest by name of its matched cells, null if it has none.
 
     The rows come partitioned by ``imsi``, so steps per subscriber need no further shuffle.
     """
-    named = matches.where("grid_id IS NOT NULL").repartition("imsi")
-    hours = named.groupBy("imsi", "hour_ts").agg(
+    by_subscriber = matches.repartition("imsi")
+    hours = by_subscriber.groupBy("imsi", "hour_ts").agg(
         F.expr("min(grid_id) AS grid_id"),
         F.expr("int(count(DISTINCT grid_id)) AS n_cells"),
         F.expr("min(cx) AS cx"),
@@ -29,6 +31,11 @@ def choose_cells(matches: DataFrame) -> DataFrame:
     return hours.selectExpr("*", f"{hour_class('hour_ts')} AS hour_class")
 
 
+def trace_cells(locations: DataFrame, cells: PolygonIndex) -> DataFrame:
+    """The track of the hourly locations that lie in a named cell."""
+    return choose_cells(cells.join(locations, "cx", "cy").where("grid_id IS NOT NULL"))
+
+
 def with_next_cell(track: DataFrame) -> DataFrame:
     """Add ``next_grid_id``, the cell exactly one hour later; null if that hour is missing."""
     follows = f"lead(hour_ts) {IN_TRACK_ORDER} = hour_ts + INTERVAL 1 HOUR"
@@ -45,4 +52,4 @@ def with_run(track: DataFrame, column: str) -> DataFrame:
 
 def hourly_cell_track(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign each located subscriber-hour to a single grid cell."""
-    return choose_cells(location_cell_matches(spark, data_dir))
+    return trace_cells(hourly_locations(spark, data_dir), cell_index(spark, data_dir))

@@ -10,7 +10,7 @@ from dwellgrid.plans.layers.directory import cell_directory
 from dwellgrid.plans.mobility.counts import cell_index
 from dwellgrid.plans.mobility.locations import hourly_locations
 from dwellgrid.plans.movement.anchors import find_anchors
-from dwellgrid.plans.movement.track import choose_cells
+from dwellgrid.plans.movement.track import trace_cells
 from dwellgrid.plans.zones.visits import zone_index
 from dwellgrid.sources.scratch import materialise
 
@@ -45,7 +45,7 @@ def zone_catchment(spark: SparkSession, data_dir: str) -> DataFrame:
     zones, grid = zone_index(spark, data_dir), cell_index(spark, data_dir)
     cells = cell_directory(spark, data_dir)
     locations = materialise(hourly_locations(spark, data_dir).select("imsi", "hour_ts", "cx", "cy"))
-    anchors = find_anchors(choose_cells(grid.join(locations, "cx", "cy")))
+    anchors = find_anchors(trace_cells(locations, grid))
     return trace_catchments(list_audiences(locations, zones), anchors, cells)
 
 
