@@ -10,10 +10,6 @@ same answer whichever way a ring runs. A box is a ``struct<min_x, min_y, max_x,
 
 from dwellgrid.functions.numbers import clamp, double, is_finite
 
-# What a ray has met so far, as bits: an odd number of edges, and an edge through its own start.
-_ODD = 1
-_ON_EDGE = 2
-
 
 def squared_distance(x1: str, y1: str, x2: str, y2: str) -> str:
     """The squared distance between two points."""
@@ -48,15 +44,16 @@ def box_around(x: str, y: str) -> str:
     return box(f"min({x})", f"min({y})", f"max({x})", f"max({y})")
 
 
-def edge_box(edge: str, margin: float = 0) -> str:
-    """The box around an edge, widened by ``margin`` on every side."""
-    extra = double(margin)
-    return box(
-        f"least({edge}.x1, {edge}.x2) - {extra}",
-        f"{edge}.y1 - {extra}",
-        f"greatest({edge}.x1, {edge}.x2) + {extra}",
-        f"{edge}.y2 + {extra}",
-    )
+def edge_box(edge: str) -> str:
+    """The box around an edge."""
+    xs = f"{edge}.x1, {edge}.x2"
+    return box(f"least({xs})", f"{edge}.y1", f"greatest({xs})", f"{edge}.y2")
+
+
+def edges_box(edges: str) -> str:
+    """The box around an array of edges."""
+    xs, lows, highs = f"concat({edges}.x1, {edges}.x2)", f"{edges}.y1", f"{edges}.y2"
+    return box(f"array_min({xs})", f"array_min({lows})", f"array_max({xs})", f"array_max({highs})")
 
 
 def box_covers(outer: str, x: str, y: str) -> str:
@@ -140,8 +137,8 @@ def ring_area(ring: str) -> str:
 
 def polygon_area(rings: str) -> str:
     """The rings' areas added up, negated for rings that start inside an odd number of others."""
-    meets = _cast_ray(ring_edges("other"), "ring[0].x", "ring[0].y", "0")
-    depth = f"if(size({rings}) = 1, 0, size(filter({rings}, other -> {meets} = {_ODD})))"
+    inside = f"{_count_crossings(ring_edges('other'), 'ring[0].x', 'ring[0].y')} % 2 = 1"
+    depth = f"if(size({rings}) = 1, 0, size(filter({rings}, other -> {inside})))"
     signed_area = f"if({depth} % 2 = 0, 1, -1) * {ring_area('ring')}"
     return f"aggregate({rings}, 0d, (total, ring) -> total + {signed_area})"
 
@@ -182,36 +179,29 @@ def distance_to_edge(line: str, x: str, y: str) -> str:
     return distance(f"{along} * {dx}", f"{along} * {dy}", px, py)
 
 
-def edge_blocks(sorted_edges: str, block_size: int = 32) -> str:
-    """A non-empty sorted array of edges in blocks that know the heights they span."""
-    blocks = f"""transform(
-        sequence(1, size({sorted_edges}), {block_size}),
-        start -> slice({sorted_edges}, start, {block_size}))"""
-    return f"""transform({blocks},
-        part -> named_struct('low', part[0].y1, 'high', array_max(part.y2), 'edges', part))"""
+def in_runs(items: str, length: int) -> str:
+    """A non-empty array cut into arrays of at most ``length`` successive items."""
+    starts = f"sequence(1, size({items}), {length})"
+    return f"transform({starts}, start -> slice({items}, start, {length}))"
 
 
-def blocks_cover(blocks: str, x: str, y: str) -> str:
-    """Whether the edges in ``edge_blocks`` cover a point; blocks at other heights are skipped."""
-    return f"""(aggregate({blocks}, 0, (so_far, block) ->
-        if({y} < block.low OR {y} > block.high, so_far, {_cast_ray('block.edges', x, y, 'so_far')})
-    ) != 0)"""
-
-
-def polygon_covers(rings: str, x: str, y: str) -> str:
-    """Whether a usable polygon covers a point, its boundary included."""
-    return f"({_cast_ray(polygon_edges(rings), x, y, '0')} != 0)"
+def edges_cover(edges: str, x: str, y: str) -> str:
+    """Whether a point lies on one of the edges, or a ray from it crosses an odd number of them."""
+    return f"coalesce({_count_crossings(edges, x, y)} % 2 = 1, true)"
 
 
 def _successors(ring: str) -> str:
     return f"array_append(slice({ring}, 2, size({ring})), {ring}[0])"
 
 
-def _cast_ray(edges: str, x: str, y: str, start: str) -> str:
-    """What a ray from the point towards growing x meets among the edges."""
-    return f"""aggregate({edges}, {start}, (met, e) -> CASE
-        WHEN {y} < e.y1 OR {y} > e.y2 THEN met
-        WHEN {side('e', x, y)} > 0 THEN if({y} < e.y2, met ^ {_ODD}, met)
-        WHEN {x} <= greatest(e.x1, e.x2) AND {x} >= least(e.x1, e.x2) AND {side('e', x, y)} = 0
-            THEN met | {_ON_EDGE}
-        ELSE met END)"""
+def _crossing(line: str, x: str, y: str) -> str:
+    """1 if a ray from the point towards growing x crosses the edge, null if it starts on it."""
+    beside = f"{x} < least({line}.x1, {line}.x2) OR {x} > greatest({line}.x1, {line}.x2)"
+    return f"""if({y} >= {line}.y1 AND {y} <= {line}.y2,
+        CASE WHEN {side(line, x, y)} > 0 THEN int({y} < {line}.y2)
+             WHEN {beside} OR {side(line, x, y)} < 0 THEN 0 END,
+        0)"""
+
+
+def _count_crossings(edges: str, x: str, y: str) -> str:
+    return f"aggregate({edges}, 0, (n, e) -> n + {_crossing('e', x, y)})"

@@ -1,17 +1,18 @@
 """Text literals and key spellings."""
 
+from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
 
 def quoted(text: str) -> str:
-    """A string literal holding exactly ``text``."""
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'")
+    """A string literal holding exactly ``text``; Spark would expand a bare ``${name}`` in it."""
+    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("{", "\\{")
     return f"'{escaped}'"
 
 
-def is_one_of(value: str, texts: tuple[str, ...]) -> str:
+def is_one_of(value: str, texts: Sequence[str]) -> str:
     """Whether the value is exactly one of the texts."""
-    return f"{value} IN ({', '.join(map(quoted, texts))})"
+    return f"({value} IN ({', '.join(map(quoted, texts))}))" if texts else "false"
 
 
 def loose_key(key: str) -> str:

@@ -1,19 +1,25 @@
 """Dwell: how long a subscriber is taken to have stayed at each fix."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dwellgrid.functions.clock import HOUR, floor_seconds
-from dwellgrid.operators.pings import last_fix_per_second, split_fixes
+from dwellgrid.operators.pings import (
+    busy_subscribers,
+    in_fix_order,
+    last_fix_per_second,
+    route_fixes,
+    split_fixes,
+)
 
 
-def dwell_fixes(pings: DataFrame, busy: list[str] | None = None) -> DataFrame:
+def dwell_fixes(pings: DataFrame) -> DataFrame:
     """Fixes that carry all dwell of the raw pings, with no oversized subscriber-hour.
 
     Busy subscribers are first reduced to one fix per second. Everyone else skips that step, so
     their pings are shuffled just once, by ``with_dwell``.
     """
-    ordinary, crowded = split_fixes(pings, busy)
-    return ordinary.unionByName(last_fix_per_second(crowded))
+    return route_fixes(pings, busy_subscribers(pings, per_hour=True), last_fix_per_second)
 
 
 def with_dwell(fixes: DataFrame) -> DataFrame:
@@ -23,5 +29,19 @@ def with_dwell(fixes: DataFrame) -> DataFrame:
     Grouping the result by ``hour_start`` and ``imsi`` needs no further shuffle.
     """
     hourly = fixes.selectExpr("*", f"{floor_seconds('second', HOUR)} AS hour_start")
-    next_second = "lead(second) OVER (PARTITION BY hour_start, imsi ORDER BY second, x, y)"
-    return hourly.selectExpr("*", f"coalesce({next_second} - second, 0) AS duration")
+    next_second = f"lead(second) OVER ({in_fix_order('hour_start')})"
+    return hourly.repartition("hour_start", "imsi").selectExpr(
+        "*", f"coalesce({next_second} - second, 0) AS duration"
+    )
+
+
+def all_fixes_with_dwell(pings: DataFrame) -> DataFrame:
+    """Fixes whose ``n_pings`` and ``duration`` add up to those of the pings at every position.
+
+    A busy subscriber's pings are passed on unshuffled and without dwell, which comes separately
+    in one fix per second that counts no pings.
+    """
+    ordinary, crowded = split_fixes(pings, busy_subscribers(pings, per_hour=True))
+    dwell_only = last_fix_per_second(crowded).withColumn("n_pings", F.lit(0))
+    weighted = with_dwell(ordinary.unionByName(dwell_only)).drop("hour_start")
+    return weighted.unionByName(crowded.withColumn("duration", F.lit(0)))

@@ -7,7 +7,7 @@ from dwellgrid.functions import geometry
 from dwellgrid.functions.numbers import clamp, zero_below
 from dwellgrid.operators import tiles
 from dwellgrid.operators.point_in_polygon import DEFAULT_TILE_SIZE, PolygonIndex
-from dwellgrid.operators.proximity import join_boxes
+from dwellgrid.operators.proximity import join_boxes, outline_stretches
 from dwellgrid.sources.scratch import materialise
 
 # Slivers narrower than this, in the layers' unit, come from rounding and have no area.
@@ -30,18 +30,24 @@ def intersecting_pairs(
     left, right = (side.where(geometry.is_usable("rings")) for side in (left, right))
     ids = [name for side in (left, right) for name in side.columns if name != "rings"]
 
-    def edges(polygons: DataFrame, name: str) -> DataFrame:
-        return polygons.selectExpr(
-            "* EXCEPT (rings)", f"explode({geometry.polygon_edges('rings')}) AS {name}"
-        )
-
     def rings_within(inner: DataFrame, outer: DataFrame) -> DataFrame:
         starts = inner.selectExpr("* EXCEPT (rings)", "inline(transform(rings, ring -> ring[0]))")
         return PolygonIndex(outer, tile_size).join(starts).select(ids)
 
-    boxes = geometry.edge_box("one"), geometry.edge_box("other")
-    near = join_boxes(edges(left, "one"), edges(right, "other"), *boxes, tile_size)
-    meeting = near.where(geometry.edges_meet("one", "other")).select(ids)
+    near = join_boxes(
+        outline_stretches(left),
+        outline_stretches(right).withColumnsRenamed({"edges": "other_edges", "box": "other_box"}),
+        "box",
+        "other_box",
+        tile_size,
+    )
+    meeting = (
+        near.selectExpr("*", "explode(edges) AS one")
+        .where(geometry.boxes_meet(geometry.edge_box("one"), "other_box"))
+        .selectExpr("*", "explode(other_edges) AS other")
+        .where(geometry.edges_meet("one", "other"))
+        .select(ids)
+    )
     return meeting.union(rings_within(left, right)).union(rings_within(right, left)).distinct()
 
 
@@ -85,14 +91,11 @@ def covered_area(
 
 def _edges_by_plot(subjects: DataFrame, covers: DataFrame, tile_size: float) -> DataFrame:
     """For each plot, the subject's own edges (null ``cover``) and those of the covers."""
-    solid = geometry.is_rectangle("rings")
     sides = ", ".join(
         geometry.edge(x, "box.min_y", x, "box.max_y") for x in ("box.min_x", "box.max_x")
     )
     each_edge = f"explode(coalesce(edges, array({sides}))) AS edge"
-    plots = materialise(
-        tiles.cut_into_pieces(tiles.usable_shapes(subjects, tile_size), tile_size, solid)
-    )
+    plots = materialise(tiles.cut_into_pieces(tiles.usable_shapes(subjects, tile_size), tile_size))
 
     # The piece of a cover on a coarser tile also describes every finer tile within that one.
     probes, shapes = tiles.pair_levels(
@@ -104,7 +107,7 @@ def _edges_by_plot(subjects: DataFrame, covers: DataFrame, tile_size: float) ->
         *(f"{tiles.tile_of(f'(tile_{a} + 0.5d) * size', coarse_size)} AS coarse_{a}" for a in "xy"),
     )
     pieces = tiles.cut_into_pieces(
-        shapes.selectExpr("*", f"{tiles.COARSER_LEVEL} AS level"), tile_size, solid
+        shapes.selectExpr("*", f"{tiles.COARSER_LEVEL} AS level"), tile_size
     ).selectExpr("* EXCEPT (size, tile_x, tile_y)", "tile_x AS coarse_x", "tile_y AS coarse_y")
     covering = probes.join(pieces, [*tiles.LEVEL_PAIR, "coarse_x", "coarse_y"]).where(
         f"box.max_x > {_LEFT} AND box.max_y > {_BOTTOM}"

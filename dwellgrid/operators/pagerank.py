@@ -1,5 +1,9 @@
 """Weighted PageRank with a guaranteed relative error."""
 
+import math
+from itertools import pairwise
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,7 +11,11 @@ from dwellgrid.functions.numbers import double
 from dwellgrid.operators.totals import with_totals
 from dwellgrid.sources.scratch import materialise, materialise_measured
 
-_STEPS_PER_SAVE = 8
+_STEPS_PER_SAVE = 6
+
+# A node's mass before each step since the last save, and after the last of them.
+_MASSES = [f"mass_{step}" for step in range(_STEPS_PER_SAVE + 1)]
+_CHANGES = [f"({after} - {before})" for before, after in pairwise(_MASSES)]
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -20,31 +28,66 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     the iteration leaves them out and solves ``mass = 1 - damping + damping * inflow``. If no mass
     changes by more than ``e * (1 - damping)`` in a step, each is within ``e`` of its limit.
     """
+    if not 0 <= damping < 1:
+        raise ValueError(f"damping must be from 0 to below 1, not {damping}")
     ends = edges.selectExpr(
-        """inline(array(
-            struct(src AS node, 0L AS weight_in, weight AS weight_out),
-            struct(dst AS node, weight AS weight_in, 0L AS weight_out)))"""
+        "stack(2, src, 0L, weight, dst, weight, 0L) AS (node, weight_in, weight_out)"
     )
     nodes = materialise(
         ends.groupBy("node").agg(
             F.expr("sum(weight_in) AS weight_in"), F.expr("sum(weight_out) AS weight_out")
         )
     )
-    # A loop without share keeps every node in the result and tells it its previous mass.
-    loops = nodes.selectExpr("node", "node AS dst", "cast(null AS double) AS share")
+    # A loop without share keeps every node in the result and hands on its earlier masses.
+    loops = nodes.selectExpr("node", "node AS dst", "double(null) AS share")
     outgoing = edges.withColumnRenamed("src", "node").join(nodes, "node")
     shares = materialise(loops.union(outgoing.selectExpr("node", "dst", "weight / weight_out")))
 
-    new_mass = F.expr(f"{double(1 - damping)} + {double(damping)} * coalesce(sum(mass * share), 0)")
-    old_mass = F.expr("max(if(share IS NULL, mass, null))")
-    masses, change = nodes.selectExpr("node", "1d AS mass"), 1.0
-    while change and change > tolerance / (2 + tolerance) * (1 - damping):
-        for _ in range(_STEPS_PER_SAVE):
-            masses = (
-                shares.join(masses, "node")
-                .groupBy(F.expr("dst AS node"))
-                .agg(new_mass.alias("mass"), old_mass.alias("previous"))
-            )
-        masses, change = materialise_measured(masses, "max(abs(mass - previous))")
+    masses = _settle(nodes, shares, damping, tolerance / (2 + tolerance) * (1 - damping))
     scores = with_totals(masses, masses, "sum(mass) AS total")
     return scores.selectExpr("node", "mass / total AS score").join(nodes, "node")
+
+
+def _settle(nodes: DataFrame, shares: DataFrame, damping: float, max_change: float) -> DataFrame:
+    """Iterate until no mass changes by more than ``max_change``.
+
+    After each save the iteration jumps ahead to the blend of its last steps in which their changes
+    best cancel (reduced rank extrapolation), for as long as that beats what plain steps guarantee.
+    """
+    products = ", ".join(f"sum({one} * {other})" for one in _CHANGES for other in _CHANGES)
+    measures = f"""struct(
+        coalesce(max(abs({_CHANGES[-1]})), 0) AS greatest_change,
+        sum(abs({_CHANGES[-1]})) AS total_change,
+        array({products}) AS products)"""
+    masses, start, guaranteed, may_jump = nodes, "1d", math.inf, True
+    while True:
+        masses, progress = materialise_measured(
+            _take_steps(masses.selectExpr("node", f"{start} AS mass_0"), shares, damping), measures
+        )
+        if progress.greatest_change <= max_change:
+            return masses.selectExpr("node", f"{_MASSES[-1]} AS mass")
+        may_jump = may_jump and progress.total_change <= guaranteed
+        guaranteed = progress.total_change * damping**_STEPS_PER_SAVE
+        start = _best_blend(progress.products) if may_jump else _MASSES[-1]
+
+
+def _take_steps(masses: DataFrame, shares: DataFrame, damping: float) -> DataFrame:
+    for step in range(1, _STEPS_PER_SAVE + 1):
+        earlier = [f"max(if(share IS NULL, {name}, null)) AS {name}" for name in _MASSES[:step]]
+        inflow = f"coalesce(sum({_MASSES[step - 1]} * share), 0)"
+        new = f"{double(1 - damping)} + {double(damping)} * {inflow} AS {_MASSES[step]}"
+        # The masses already lie by node and the shuffled shares are reused: one shuffle a step.
+        masses = (
+            shares.join(masses.hint("merge"), "node")
+            .groupBy(F.expr("dst AS node"))
+            .agg(*map(F.expr, earlier), F.expr(new))
+        )
+    return masses
+
+
+def _best_blend(products: list[float]) -> str:
+    gram = np.reshape(products, (_STEPS_PER_SAVE, _STEPS_PER_SAVE))
+    steadied = gram / gram.trace() + 1e-13 * np.eye(_STEPS_PER_SAVE)
+    weights = np.linalg.solve(steadied, np.ones(_STEPS_PER_SAVE))
+    terms = zip(weights / weights.sum(), _MASSES[1:])
+    return " + ".join(f"{double(weight)} * {name}" for weight, name in terms)

@@ -4,11 +4,14 @@ A fix is a row of ``imsi``, ``second`` (local time), ``x``, ``y`` and ``n_pings`
 valid pings that it stands for.
 """
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellgrid.functions.clock import read_time, to_seconds
+from dwellgrid.functions.clock import hour_start, read_time, to_seconds
 from dwellgrid.functions.numbers import is_finite
+from dwellgrid.functions.text import is_one_of
 
 HAS_POSITION = f"({is_finite('x')} AND {is_finite('y')})"
 
@@ -19,7 +22,7 @@ FAULTS = {
     "bad_position": f"NOT {HAS_POSITION}",
 }
 
-# A subscriber with about this many pings or more is busy: too large to be sorted by one task.
+# About this many pings of one subscriber are too many to be sorted together by one task.
 BUSY_PINGS = 10_000
 _PROBE_FRACTION = 0.001
 _MAX_BUSY = 10_000
@@ -51,6 +54,12 @@ def to_fixes(valid: DataFrame) -> DataFrame:
     )
 
 
+def in_fix_order(period: str) -> str:
+    """The window that orders each subscriber's fixes within a period by second, x and y."""
+    # Spark sorts fastest on a leading key's first eight bytes, which nearly all imsi share.
+    return f"PARTITION BY xxhash64(imsi, {period}), {period}, imsi ORDER BY second, x, y"
+
+
 def last_fix_per_second(fixes: DataFrame, *measures: str) -> DataFrame:
     """Reduce each subscriber's second to its last fix by x and y, the only one with dwell.
 
@@ -65,19 +74,27 @@ def last_fix_per_second(fixes: DataFrame, *measures: str) -> DataFrame:
     return seconds.selectExpr("* EXCEPT (last)", "last.x", "last.y")
 
 
-def busy_subscribers(pings: DataFrame) -> list[str]:
-    """The identities, such as test rigs, whose pings must be spread over many tasks.
+def busy_subscribers(pings: DataFrame, per_hour: bool = False) -> list[str]:
+    """The identities, such as test rigs, with too many pings in all, or in one clock hour.
 
-    They are recognised from a thin probe of the imsi column alone. The answer only decides which
-    way a subscriber's pings take; both ways process every ping and give the same result.
+    They are recognised from a thin probe. The answer only decides which way a subscriber's pings
+    take; both ways process every ping and give the same result.
     """
-    probe = pings.select("imsi").sample(fraction=_PROBE_FRACTION, seed=0).dropna()
-    counts = probe.groupBy("imsi").count().where(f"count >= {BUSY_PINGS * _PROBE_FRACTION}")
-    return [row["imsi"] for row in counts.orderBy(F.desc("count"), "imsi").take(_MAX_BUSY)]
+    probe = pings.sample(fraction=_PROBE_FRACTION, seed=0).where("imsi IS NOT NULL")
+    period = [F.expr(hour_start(read_time("date_time")))] if per_hour else []
+    sizes = probe.groupBy("imsi", *period).count().where(f"count >= {BUSY_PINGS * _PROBE_FRACTION}")
+    return sorted({row["imsi"] for row in sizes.orderBy(F.desc("count")).take(_MAX_BUSY)})
+
+
+def split_fixes(pings: DataFrame, busy: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The fixes of the raw pings: those of ordinary subscribers and those of the busy ones."""
+    fixes, is_busy = to_fixes(keep_valid(pings)), is_one_of("imsi", busy)
+    return fixes.where(f"NOT {is_busy}"), fixes.where(is_busy)
 
 
-def split_fixes(pings: DataFrame, busy: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
-    """The fixes of ordinary subscribers and those of the busy ones, found if not given."""
-    is_busy = F.col("imsi").isin(busy_subscribers(pings) if busy is None else busy)
-    fixes = to_fixes(keep_valid(pings))
-    return fixes.where(~is_busy), fixes.where(is_busy)
+def route_fixes(
+    pings: DataFrame, busy: Sequence[str], condense: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The fixes of the raw pings, of which those of the ``busy`` subscribers are condensed."""
+    ordinary, crowded = split_fixes(pings, busy)
+    return ordinary.unionByName(condense(crowded), allowMissingColumns=True)

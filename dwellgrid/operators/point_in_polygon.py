@@ -4,27 +4,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellgrid.functions import geometry
+from dwellgrid.functions.numbers import clamp
 from dwellgrid.operators import tiles
-from dwellgrid.sources.scratch import materialise
+from dwellgrid.sources.scratch import materialise_measured
 
 DEFAULT_TILE_SIZE = 1000.0
 
-# The index is broadcast only if it is sure to take less memory than this.
+# The index is broadcast only if its measured size is below this.
 BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
 
-# Upper limits of the memory for a piece without its attributes, an attribute without its
-# content, and an edge together with the two stand-ins that it can bring along.
-_PIECE_BYTES = 256
+# The memory for a piece without its attributes, an attribute without its content, and an edge.
+_PIECE_BYTES = 160
 _ATTRIBUTE_BYTES = 16
-_EDGE_BYTES = 160
+_EDGE_BYTES = 56
 
 
 class PolygonIndex:
     """Polygons cut along a tile grid, ready to be joined with any number of point tables.
 
     Each point falls into one tile, so points are never multiplied and a pair meets only once.
-    It is tested against the few edges in its own tile, and against none at all inside a
-    rectangle or in a tile that the polygon covers wholly.
+    It is tested against the few edges at its own height in its own tile, and against none at
+    all inside a rectangle or in a tile that the polygon covers wholly.
 
     ``polygons`` has ``rings`` and attribute columns that together identify a row. Unusable
     polygons cover nothing. ``tile_size`` affects speed only; about the width of a small polygon
@@ -39,15 +39,19 @@ class PolygonIndex:
     ):
         self._tile_size = tile_size
         self._attributes = [name for name in polygons.columns if name != "rings"]
-        shapes = tiles.usable_shapes(polygons, tile_size)
-        self._levels, most_bytes = self._measure(shapes)
-        self._fits_in_memory = most_bytes <= broadcast_limit
-        self._pieces = self._cut(shapes)
-
-    def keep(self) -> "PolygonIndex":
-        """Cut the polygons once, for an index that is joined again and again."""
-        self._pieces = materialise(self._pieces)
-        return self
+        pieces = tiles.cut_into_pieces(tiles.usable_shapes(polygons, tile_size), tile_size)
+        piece_bytes = f"""{_PIECE_BYTES + _ATTRIBUTE_BYTES * len(self._attributes)}
+            + octet_length(cast(struct({', '.join(self._attributes)}) AS string))
+            + {_EDGE_BYTES}L * coalesce(array_size(flatten(strips)) + array_size(strips), 0)"""
+        pieces, measured = materialise_measured(
+            pieces.selectExpr("* EXCEPT (size, edges)", f"{_in_strips('edges')} AS strips"),
+            f"struct(collect_set(level) AS levels, coalesce(sum({piece_bytes}), 0) AS n_bytes)",
+        )
+        self._levels = sorted(measured.levels) or [0]
+        self._pieces = pieces.selectExpr(
+            *self._attributes,
+            *(f"{name} AS piece_{name}" for name in ("level", *tiles.TILE, "box", "strips")),
+        ).hint("broadcast" if measured.n_bytes <= broadcast_limit else "merge")
 
     def join(self, points: DataFrame, x: str = "x", y: str = "y", how: str = "inner") -> DataFrame:
         """Add the attributes of every polygon that covers a point, its boundary included.
@@ -64,15 +68,15 @@ class PolygonIndex:
             level = "probe_level"
             probes = points.withColumn(level, F.explode(F.lit(self._levels)))
         size = tiles.size_at(level, self._tile_size)
+        strip = f"piece_strips[{_strip_of(y, 'piece_tile_y', size, 'size(piece_strips)')}]"
         covered = f"""
             piece_level = {level}
             AND piece_tile_x = {tiles.tile_of(x, size)}
             AND piece_tile_y = {tiles.tile_of(y, size)}
             AND {geometry.box_covers('piece_box', x, y)}
-            AND (piece_blocks IS NULL OR {geometry.blocks_cover('piece_blocks', x, y)})"""
-        pieces = self._pieces.hint("broadcast" if self._fits_in_memory else "merge")
+            AND (piece_strips IS NULL OR {geometry.edges_cover(strip, x, y)})"""
         added = [] if how == "left_anti" else self._attributes
-        return probes.join(pieces, F.expr(covered), how).selectExpr(*points.columns, *added)
+        return probes.join(self._pieces, F.expr(covered), how).selectExpr(*points.columns, *added)
 
     def _join_outer_across_levels(self, points: DataFrame, x: str, y: str, how: str) -> DataFrame:
         """A point is uncovered only if no level covers it, which takes a second join to tell."""
@@ -80,25 +84,15 @@ class PolygonIndex:
         added = self._attributes if how == "left" else []
         return points.join(matches, [x, y], how).select(*points.columns, *added)
 
-    def _measure(self, shapes: DataFrame) -> tuple[list[int], float]:
-        """The levels in use and an upper limit of the index's size in bytes."""
-        size = tiles.size_at("level", self._tile_size)
-        n_pieces = f"((box.max_x - box.min_x) / {size} + 2) * ((box.max_y - box.min_y) / {size} + 2)"
-        piece_bytes = f"""{_PIECE_BYTES + _ATTRIBUTE_BYTES * len(self._attributes)}
-            + octet_length(cast(struct({', '.join(self._attributes)}) AS string))"""
-        n_touches = f"""if({geometry.is_rectangle('rings')}, 0,
-            4 * size(flatten(rings)) + 3 * {geometry.perimeter('rings')} / {size})"""
-        by_level = shapes.groupBy("level").agg(
-            F.expr(f"sum({n_pieces} * ({piece_bytes}) + {n_touches} * {_EDGE_BYTES}) AS bytes")
-        )
-        sizes = dict(by_level.collect())
-        return sorted(sizes) or [0], sum(sizes.values())
 
-    def _cut(self, shapes: DataFrame) -> DataFrame:
-        pieces = tiles.cut_into_pieces(shapes, self._tile_size, geometry.is_rectangle("rings"))
-        blocks = f"if(edges IS NULL, null, {geometry.edge_blocks('edges')})"
-        return pieces.selectExpr(
-            *self._attributes,
-            *(f"{name} AS piece_{name}" for name in ("level", *tiles.TILE, "box")),
-            f"{blocks} AS piece_blocks",
-        )
+def _strip_of(y: str, tile_y: str, size: str, n_strips: str) -> str:
+    """Which of a tile's level strips holds a height."""
+    return f"int({clamp(f'({y} / {size} - {tile_y}) * {n_strips}', '0', f'{n_strips} - 1')})"
+
+
+def _in_strips(edges: str) -> str:
+    """For each strip of the tile, the edges that reach it; the more edges, the more strips."""
+    n_strips = f"int(ceil(sqrt(array_size({edges}))))"
+    lowest, highest = (_strip_of(y, "tile_y", "size", n_strips) for y in ("e.y1", "e.y2"))
+    return f"""transform(sequence(0, {n_strips} - 1),
+        strip -> filter({edges}, e -> {lowest} <= strip AND strip <= {highest}))"""

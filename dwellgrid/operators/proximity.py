@@ -1,4 +1,7 @@
-"""Joins by nearness in the plane. The two sides of a join must not share column names."""
+"""Joins by nearness in the plane.
+
+Both sides of a join are read more than once and must not share column names.
+"""
 
 import math
 
@@ -8,6 +11,7 @@ from pyspark.sql import functions as F
 from dwellgrid.functions import geometry
 from dwellgrid.functions.numbers import double
 from dwellgrid.operators import tiles
+from dwellgrid.operators.partitioning import salted_join, spread
 from dwellgrid.sources.scratch import materialise, materialise_measured
 
 Point = tuple[str, str]
@@ -18,6 +22,9 @@ _SLACK = 1 + 1e-9
 # Each step of the search for a far target splits a square into this many columns and rows.
 _FAN_OUT = 8
 
+# Outlines are searched in stretches of this many edges.
+_STRETCH_EDGES = 16
+
 
 def join_within(
     left: DataFrame, right: DataFrame, left_point: Point, right_point: Point, radius: float
@@ -31,7 +38,7 @@ def join_within(
     placed = right.selectExpr(
         "*", *(f"{tiles.tile_of(c, size)} AS {name}" for c, name in zip(right_point, tiles.TILE))
     )
-    pairs = tiles.explode_box(left, around, size).join(placed, tiles.TILE)
+    pairs = salted_join(tiles.explode_box(left, around, size), placed, tiles.TILE)
     return pairs.selectExpr(
         "* EXCEPT (tile_x, tile_y)",
         f"{geometry.squared_distance(*left_point, *right_point)} AS squared_distance",
@@ -51,16 +58,69 @@ def join_boxes(
         right.selectExpr("*", f"{tiles.level_of(right_box, tile_size)} AS level"),
     )
     size = tiles.size_at(tiles.COARSER_LEVEL, tile_size)
-    keys = tiles.LEVEL_PAIR + tiles.TILE
-    holds_corner = [
-        f"tile_{a} = " + tiles.tile_of(f"greatest({left_box}.min_{a}, {right_box}.min_{a})", size)
-        for a in "xy"
-    ]
+    keys = tiles.TILE + tiles.LEVEL_PAIR
+
+    def on_tiles(rows: DataFrame, box: str, side: str) -> DataFrame:
+        starts = [f"tile_{a} = {tiles.tile_of(f'{box}.min_{a}', size)} AS {a}" for a in "xy"]
+        return tiles.explode_box(rows, box, size).selectExpr(
+            "*", f"struct({', '.join(starts)}) AS {side}_starts"
+        )
+
+    return (
+        salted_join(on_tiles(left, left_box, "left"), on_tiles(right, right_box, "right"), keys)
+        .where("(left_starts.x OR right_starts.x) AND (left_starts.y OR right_starts.y)")
+        .where(geometry.boxes_meet(left_box, right_box))
+        .drop(*keys, "left_starts", "right_starts")
+    )
+
+
+def outline_stretches(polygons: DataFrame) -> DataFrame:
+    """Replace the ``rings`` of usable polygons by rows of a few successive ``edges`` in a ``box``."""
+    outlines = spread(polygons).where(geometry.is_usable("rings")).selectExpr(
+        "* EXCEPT (rings)", "explode(rings) AS ring"
+    )
+    stretches = outlines.selectExpr(
+        "* EXCEPT (ring)", f"{geometry.ring_edges('ring')} AS outline"
+    ).selectExpr(
+        "* EXCEPT (outline)", f"explode({geometry.in_runs('outline', _STRETCH_EDGES)}) AS edges"
+    )
+    return materialise(stretches.selectExpr("*", f"{geometry.edges_box('edges')} AS box"))
+
+
+def nearest_outlines(
+    points: DataFrame, polygons: DataFrame, max_distance: float, tie: float
+) -> DataFrame:
+    """For distinct points ``x``, ``y``, the polygons whose outline is nearest, and its ``distance``.
+
+    Those within ``tie`` of the least distance are all returned, and none beyond ``max_distance``.
+    A first join measures one edge per stretch of outline. That limits how far the second join,
+    which measures every edge, has to look.
+    """
+    ids = [name for name in polygons.columns if name != "rings"]
+    stretches = outline_stretches(polygons)
+
+    def join_stretches(probes: DataFrame) -> DataFrame:
+        around = geometry.box("x - reach", "y - reach", "x + reach", "y + reach")
+        gap = geometry.squared_box_gap(geometry.box("x", "y", "x", "y"), "box")
+        pairs = join_boxes(probes, stretches, around, "box", tile_size=max_distance)
+        return pairs.where(f"{gap} <= reach * reach")
+
+    limit, margin = double(max_distance), double(2 * tie)
+    some_edge = f"min({geometry.distance_to_edge('edges[0]', 'x', 'y')})"
+    bounded = materialise(
+        join_stretches(points.selectExpr("*", f"{limit} + {margin} AS reach"))
+        .groupBy("x", "y")
+        .agg(F.expr(f"least({some_edge}, {limit}) * {double(_SLACK)} + {margin} AS reach"))
+    )
     return (
-        tiles.explode_box(left, left_box, size)
-        .join(tiles.explode_box(right, right_box, size), keys)
-        .where(" AND ".join([geometry.boxes_meet(left_box, right_box), *holds_corner]))
-        .drop(*keys)
+        join_stretches(bounded)
+        .selectExpr("x", "y", *ids, "explode(edges) AS edge")
+        .groupBy("x", "y", *ids)
+        .agg(F.expr(f"min({geometry.distance_to_edge('edge', 'x', 'y')}) AS distance"))
+        .where(f"distance <= {limit}")
+        .selectExpr("*", "min(distance) OVER (PARTITION BY x, y) AS least")
+        .where(f"distance <= least + {double(tie)}")
+        .drop("least")
     )
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from dwellgrid.functions import geometry
 from dwellgrid.functions.numbers import clamp, double
+from dwellgrid.operators.partitioning import spread
 from dwellgrid.operators.totals import with_totals
 
 TILE = ["tile_x", "tile_y"]
@@ -69,29 +70,30 @@ def usable_shapes(polygons: DataFrame, tile_size: float) -> DataFrame:
     return boxed.selectExpr("*", f"{level_of('box', tile_size)} AS level")
 
 
-def cut_into_pieces(shapes: DataFrame, tile_size: float, solid: str = "false") -> DataFrame:
-    """Cut ``usable_shapes`` into one piece for each tile that they reach, without a shuffle.
+def cut_into_pieces(shapes: DataFrame, tile_size: float) -> DataFrame:
+    """Cut ``usable_shapes``, which are read twice, into one piece for each tile that they reach.
 
     A piece has the shape's columns other than ``rings``, its tile, the tile's ``size`` and its
-    sorted ``edges``, which are null if the shape covers the whole tile. Otherwise a ray cast over
-    these few edges from any point in the tile gives the same answer as one cast over the entire
-    shape: they are the edges that touch the tile, plus upright stand-ins just right of it for the
-    parts of the outline that lie further right.
-
-    Shapes that meet the condition ``solid`` get all tiles of their box, each without edges.
+    sorted ``edges``, which are null if the shape covers all of the tile that lies in its ``box``.
+    Otherwise a ray cast over these few edges from any point in the tile gives the same answer as
+    one cast over the entire shape: they are the edges that touch the tile, plus upright stand-ins
+    just right of it for the parts of the outline that lie further right.
     """
+    sized = shapes.selectExpr("*", f"{size_at('level', tile_size)} AS size")
+    is_rectangle = geometry.is_rectangle("rings")
+    rectangles = explode_box(sized.where(is_rectangle).drop("rings"), "box", "size")
+    # Few bytes can mean much work here, so the scan's own partitions are no guide.
+    others = spread(sized.where(f"NOT {is_rectangle}"))
+    return _cut_outlines(others).unionByName(rectangles, allowMissingColumns=True)
+
+
+def _cut_outlines(shapes: DataFrame) -> DataFrame:
     kept = [name for name in shapes.columns if name != "rings"]
-    outlines = shapes.selectExpr(
-        *kept,
-        f"{size_at('level', tile_size)} AS size",
-        f"if({solid}, null, {geometry.polygon_edges('rings')}) AS outline",
-    )
-    kept += ["size", "tile_y"]
+    outlines = shapes.selectExpr(*kept, f"{geometry.polygon_edges('rings')} AS outline")
+    kept.append("tile_y")
     rows = outlines.selectExpr("*", f"explode({_tile_range('box', 'y', 'size')}) AS tile_y")
     rows = rows.selectExpr(*kept, f"{_spans_in_row('outline')} AS spans")
-    columns = f"""coalesce(
-        sequence(array_min(spans.first_x), array_max(spans.last_x)),
-        if(spans IS NULL, {_tile_range('box', 'x', 'size')}, null))"""
+    columns = "sequence(array_min(spans.first_x), array_max(spans.last_x))"
 
     # Of the edges further right it only matters whether a ray meets an odd number. At the top of
     # the tile that is the number of edges passing there; lower down it flips at each vertex to
@@ -111,7 +113,7 @@ def cut_into_pieces(shapes: DataFrame, tile_size: float, solid: str = "false") -
     heights = f"concat({', '.join(flips)}, if(odd, array((tile_y + 2) * size), array()))"
     right = "(tile_x + 2) * size"
     stand_ins = f"transform({heights}, y -> {geometry.edge(right, '(tile_y - 1) * size', right, 'y')})"
-    return tiles.where("edges IS NULL OR size(edges) > 0 OR odd").selectExpr(
+    return tiles.where("size(edges) > 0 OR odd").selectExpr(
         *kept,
         "tile_x",
         f"if(size(edges) > 0, sort_array(concat(edges, {stand_ins})), null) AS edges",

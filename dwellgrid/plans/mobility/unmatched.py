@@ -3,10 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellgrid.functions import geometry
-from dwellgrid.functions.numbers import double
 from dwellgrid.operators.point_in_polygon import PolygonIndex
-from dwellgrid.operators.proximity import join_boxes
+from dwellgrid.operators.proximity import nearest_outlines
 from dwellgrid.plans.mobility.locations import hourly_locations
 from dwellgrid.sources.layers import read_layer
 from dwellgrid.sources.scratch import materialise
@@ -19,30 +17,14 @@ TIE_M = 1e-6
 
 def find_nearest_cells(locations: DataFrame, cells: DataFrame, max_distance: float) -> DataFrame:
     """For each location outside all cells, the nearest one within reach; nulls if there is none."""
-    points = locations.select("imsi", "hour_ts", "cx", "cy")
-    lost = materialise(PolygonIndex(cells).join(points, "cx", "cy", "left_anti"))
-    edges = cells.where(geometry.is_usable("rings")).selectExpr(
-        "objectid", "grid_id", f"explode({geometry.polygon_edges('rings')}) AS edge"
-    )
-    candidates = join_boxes(
-        lost,
-        edges,
-        geometry.box("cx", "cy", "cx", "cy"),
-        geometry.edge_box("edge", max_distance + TIE_M),
-        tile_size=max_distance,
-    )
-    in_reach = candidates.selectExpr(
-        "*", f"{geometry.distance_to_edge('edge', 'cx', 'cy')} AS distance_m"
-    ).where(f"distance_m <= {double(max_distance)}")
+    points = locations.selectExpr("imsi", "hour_ts", "cx AS x", "cy AS y")
+    lost = materialise(PolygonIndex(cells).join(points, how="left_anti"))
     nearest = (
-        in_reach.groupBy("imsi", "hour_ts", "objectid", "grid_id")
-        .agg(F.expr("min(distance_m) AS distance_m"))
-        .selectExpr("*", "min(distance_m) OVER (PARTITION BY imsi, hour_ts) AS least_m")
-        .where(f"distance_m <= least_m + {double(TIE_M)}")
-        .groupBy("imsi", "hour_ts")
-        .agg(F.expr("min(struct(objectid, grid_id, distance_m)) AS cell"))
+        nearest_outlines(lost.select("x", "y").distinct(), cells, max_distance, TIE_M)
+        .groupBy("x", "y")
+        .agg(F.expr("min(struct(objectid, grid_id, distance AS distance_m)) AS cell"))
     )
-    return lost.join(nearest, ["imsi", "hour_ts"], "left").select("imsi", "hour_ts", "cell.*")
+    return lost.join(nearest.hint("merge"), ["x", "y"], "left").select("imsi", "hour_ts", "cell.*")
 
 
 def unmatched_location_nearest_cell(

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dwellgrid.functions.clock import from_seconds
 from dwellgrid.operators.dwell import dwell_fixes, with_dwell
+from dwellgrid.operators.partitioning import spread
 from dwellgrid.operators.point_in_polygon import PolygonIndex
 from dwellgrid.operators.traces import link_fixes
 from dwellgrid.plans.mobility.counts import cell_index
@@ -30,15 +31,10 @@ def number_pings(linked: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> D
         "pings_before + 1 AS first_seq",
         "pings_before + n_pings AS last_seq",
     )
-    n_tasks = int(linked.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    portions = F.expr(f"explode(sequence(first_seq, last_seq, {copies_per_task}))")
-    spread = (
-        runs.where(f"n_pings > {copies_per_task}")
-        .withColumn("first_seq", portions)
-        .repartition(n_tasks, "imsi", "first_seq")
-    )
+    starts = F.expr(f"explode(sequence(first_seq, last_seq, {copies_per_task}))")
+    portions = runs.where(f"n_pings > {copies_per_task}").withColumn("first_seq", starts)
     numbers = f"sequence(first_seq, least(first_seq + {copies_per_task - 1}, last_seq))"
-    pings = runs.where(f"n_pings <= {copies_per_task}").unionByName(spread)
+    pings = runs.where(f"n_pings <= {copies_per_task}").unionByName(spread(portions))
     return pings.selectExpr("*", f"explode({numbers}) AS seq").selectExpr(
         "imsi",
         "seq",

@@ -9,7 +9,7 @@ from dwellgrid.functions.numbers import zero_below
 from dwellgrid.operators.centres import weighted_mean
 from dwellgrid.operators.dwell import dwell_fixes, with_dwell
 from dwellgrid.operators.median import median_centres
-from dwellgrid.operators.pings import last_fix_per_second, split_fixes
+from dwellgrid.operators.pings import busy_subscribers, last_fix_per_second, route_fixes
 from dwellgrid.plans.mobility.locations import hourly_locations
 from dwellgrid.sources.layers import read_layer
 
@@ -18,20 +18,15 @@ SHORTEST_DISTANCE_M = 0.001
 SHORTEST_AXIS_M = 1.0
 
 
-def measure_dispersion(pings: DataFrame, busy: list[str] | None = None) -> DataFrame:
+def measure_dispersion(pings: DataFrame) -> DataFrame:
     """Centre and standard distance of every subscriber-hour of the raw pings.
 
     Pings weigh by dwell. An hour without dwell has all its pings in one second; they then weigh
     alike, which is why the reduced seconds of busy subscribers keep their mean and scatter.
     """
-    ordinary, crowded = split_fixes(pings, busy)
-    seconds = last_fix_per_second(
-        crowded, "avg(x) AS mean_x", "avg(y) AS mean_y", "var_pop(x) + var_pop(y) AS scatter"
-    )
+    routed = route_fixes(pings, busy_subscribers(pings, per_hour=True), _summarise_seconds)
     in_hour = "OVER (PARTITION BY hour_start, imsi)"
-    fixes = with_dwell(ordinary.unionByName(seconds, allowMissingColumns=True)).selectExpr(
-        "*", f"max(duration) {in_hour} > 0 AS dwell_weighted"
-    )
+    fixes = with_dwell(routed).selectExpr("*", f"max(duration) {in_hour} > 0 AS dwell_weighted")
     masses = fixes.selectExpr(
         "hour_start",
         "imsi",
@@ -60,6 +55,12 @@ def measure_dispersion(pings: DataFrame, busy: list[str] | None = None) -> DataF
     )
 
 
+def _summarise_seconds(fixes: DataFrame) -> DataFrame:
+    return last_fix_per_second(
+        fixes, "avg(x) AS mean_x", "avg(y) AS mean_y", "var_pop(x) + var_pop(y) AS scatter"
+    )
+
+
 def fit_ellipses(locations: DataFrame) -> DataFrame:
     """Each subscriber's weighted mean centre and the axes of their covariance around it."""
     in_trace = "OVER (PARTITION BY imsi)"

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellgrid.functions.clock import date_of_second, from_seconds
+from dwellgrid.operators.dwell import all_fixes_with_dwell
 from dwellgrid.operators.point_in_polygon import PolygonIndex
 from dwellgrid.operators.traces import link_fixes
 from dwellgrid.sources.layers import read_layer
@@ -21,10 +22,10 @@ def zone_index(spark: SparkSession, data_dir: str) -> PolygonIndex:
     return PolygonIndex(zones.select("zone_id", "rings"), ZONE_TILE_SIZE)
 
 
-def count_footfall(linked: DataFrame, zones: PolygonIndex) -> DataFrame:
-    """Pings, subscribers and dwell per zone and date."""
-    inside = zones.join(linked.selectExpr("*", f"{date_of_second('second')} AS date"))
-    return inside.groupBy("zone_id", "date").agg(
+def count_footfall(pings: DataFrame, zones: PolygonIndex) -> DataFrame:
+    """Valid pings, subscribers and dwell per zone and date."""
+    inside = zones.join(all_fixes_with_dwell(pings))
+    return inside.groupBy("zone_id", F.expr(f"{date_of_second('second')} AS date")).agg(
         F.expr("sum(n_pings) AS n_pings"),
         F.expr("count(DISTINCT imsi) AS n_subscribers"),
         F.expr("sum(duration) AS dwell_seconds"),
@@ -90,8 +91,7 @@ def _stitch_slices(runs: DataFrame) -> DataFrame:
 
 def zone_daily_footfall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report daily footfall and dwell per study zone."""
-    linked = link_fixes(read_layer(spark, data_dir, "pings"))
-    return count_footfall(linked, zone_index(spark, data_dir))
+    return count_footfall(read_layer(spark, data_dir, "pings"), zone_index(spark, data_dir))
 
 
 def zone_visits(spark: SparkSession, data_dir: str, max_gap: int = MAX_GAP_SECONDS) -> DataFrame:

@@ -61,7 +61,7 @@ def stream_zone_sessions(
     max_gap: int = MAX_GAP_SECONDS,
 ) -> DataFrame:
     """Track presence sessions in study zones on the ping stream."""
-    zones = zone_index(spark, data_dir).keep()
+    zones = zone_index(spark, data_dir)
     store = TableStore(spark, output_dir)
     replay(data_dir, "pings", store, partial(keep_zone_sessions, zones=zones, max_gap=max_gap))
     return store.read(ZONE_SESSIONS).drop("first_second", "last_second")
