@@ -24,7 +24,7 @@ FAULTS = {
 
 # About this many pings of one subscriber are too many to be sorted together by one task.
 BUSY_PINGS = 10_000
-_PROBE_FRACTION = 0.001
+PROBE_FRACTION = 0.001
 _MAX_BUSY = 10_000
 
 
@@ -80,9 +80,9 @@ def busy_subscribers(pings: DataFrame, per_hour: bool = False) -> list[str]:
     They are recognised from a thin probe. The answer only decides which way a subscriber's pings
     take; both ways process every ping and give the same result.
     """
-    probe = pings.sample(fraction=_PROBE_FRACTION, seed=0).where("imsi IS NOT NULL")
+    probe = pings.sample(fraction=PROBE_FRACTION, seed=0).where("imsi IS NOT NULL")
     period = [F.expr(hour_start(read_time("date_time")))] if per_hour else []
-    sizes = probe.groupBy("imsi", *period).count().where(f"count >= {BUSY_PINGS * _PROBE_FRACTION}")
+    sizes = probe.groupBy("imsi", *period).count().where(f"count >= {BUSY_PINGS * PROBE_FRACTION}")
     return sorted({row["imsi"] for row in sizes.orderBy(F.desc("count")).take(_MAX_BUSY)})
 
 

@@ -1,6 +1,7 @@
 """Study zones laid over the grid."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dwellgrid.functions.geometry import is_usable
 from dwellgrid.functions.signal import HOME_OPERATOR
@@ -13,10 +14,8 @@ from dwellgrid.sources.scratch import materialise
 
 def share_blank_area(zones: DataFrame, blank_cells: DataFrame) -> DataFrame:
     """The share of each usable zone's area under the cells' ``rings``; null if it has no area."""
-    areas = covered_area(
-        zones.selectExpr("zone_id AS subject", "rings"),
-        materialise(blank_cells.selectExpr("grid_id AS cover", "rings")),
-    )
+    covers = materialise(blank_cells.groupBy("rings").agg(F.expr("min(grid_id) AS cover")))
+    areas = covered_area(zones.selectExpr("zone_id AS subject", "rings"), covers)
     shares = areas.where("area > 0").selectExpr(
         "subject AS zone_id", "least(covered_area / area, 1d) AS blank_share"
     )

@@ -50,6 +50,10 @@ class Folder:
         """Create a subfolder unless it exists."""
         self._files.mkdirs(self._entry(subfolder))
 
+    def remove(self, name: str) -> None:
+        """Remove an entry that this run has made."""
+        self._files.delete(self._entry(name), True)
+
     def remove_at_exit(self, name: str) -> None:
         """Have an entry that this run has made removed when the application ends."""
         self._files.deleteOnExit(self._entry(name))

@@ -7,8 +7,9 @@ The layer ``pings`` in a folder is the file or subfolder ``pings.parquet``, ``pi
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from dwellgrid.functions.text import is_one_of
 from dwellgrid.sources.csv_fields import CSV_OPTIONS, decode_fields, encode_fields, encoded_schema
 from dwellgrid.sources.files import Folder
 from dwellgrid.sources.schemas import LAYER_SCHEMAS
@@ -56,6 +57,8 @@ def read_layer(
 
     if file_format == "csv":
         return decode_fields(reader.schema(encoded_schema(declared, present)).load(path), declared)
+    if file_format == "json":
+        return reader.schema(_as_spelt(declared, present)).load(path).toDF(*declared.names)
     return reader.schema(declared).load(path)
 
 
@@ -87,12 +90,20 @@ def _missing(declared: StructType, present: Iterable[str]) -> list[str]:
     return [name for name in declared.names if name.lower() not in known]
 
 
+def _as_spelt(declared: StructType, present: Iterable[str]) -> StructType:
+    """The schema with the spelling of the file, since Spark matches JSON keys exactly."""
+    spelling = {name.lower(): name for name in present}
+    return StructType([StructField(spelling[f.name.lower()], f.dataType) for f in declared])
+
+
 def _json_keys(spark: SparkSession, path: str, declared: StructType) -> list[str]:
     """The declared keys that occur. Writers may omit nulls, so one record can't prove absence."""
     keys = spark.read.text(path).selectExpr("json_object_keys(value) AS keys").dropna()
     first = keys.first()
-    if first is None or not _missing(declared, first["keys"]):
+    if first is None:
         return declared.names
-    names = keys.selectExpr("explode(keys) AS name").selectExpr("lower(name) AS name")
-    wanted = names.where(names["name"].isin([name.lower() for name in declared.names]))
+    if not _missing(declared, first["keys"]):
+        return first["keys"]
+    is_declared = is_one_of("lower(name)", [name.lower() for name in declared.names])
+    wanted = keys.selectExpr("explode(keys) AS name").where(is_declared)
     return [row["name"] for row in wanted.distinct().collect()]

@@ -1,6 +1,10 @@
 """Intermediate tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -10,6 +14,8 @@ from dwellgrid.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``; only a local session may leave it unset."""
@@ -38,12 +44,23 @@ def materialise(rows: DataFrame) -> DataFrame:
     folder = Folder(spark, shared_folder(spark))
     name = f"intermediate-{uuid4().hex}"
     rows.write.parquet(folder.child(name))
-    folder.remove_at_exit(name)
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove, name)
+    else:
+        folder.remove_at_exit(name)
     return spark.read.schema(rows.schema).parquet(folder.child(name))
 
 
-def materialise_measured(rows: DataFrame, measure: str = "count(*)") -> tuple[DataFrame, object]:
+def materialise_measured(rows: DataFrame, measure: str = "count(*)") -> tuple[DataFrame, Any]:
     """Materialise rows and take one aggregate of them in the same pass."""
     observation = Observation()
     table = materialise(rows.observe(observation, F.expr(measure).alias("measure")))
     return table, observation.get["measure"]
+
+
+@contextmanager
+def short_lived_tables() -> Iterator[None]:
+    """Remove what this block materialises when it ends, so that a stream leaves nothing behind."""
+    with ExitStack() as cleanup:
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
+        yield

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from dwellgrid.sources.schemas import LAYER_SCHEMAS
+from dwellgrid.sources.scratch import short_lived_tables
 from dwellgrid.sources.store import TableStore, Update
 
 
@@ -32,7 +33,7 @@ def commit_batches(
             # Stateful operators save their state only when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
-        with store.update() as update:
+        with short_lived_tables(), store.update() as update:
             update.facts["last_batch"] = batch_id
             apply(update, batch)
 

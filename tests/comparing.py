@@ -7,19 +7,25 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from dwellgrid.definitions import definition
 from dwellgrid.sources.schemas import LAYER_SCHEMAS
 
 
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     """The result of a statement over the layers in a folder."""
     with duckdb.connect() as database:
+        # Loaded first, since on Parquet files DuckDB trusts value ranges that leave out NaN.
         for layer in LAYER_SCHEMAS:
-            path = Path(data_dir, f"{layer}.parquet")
-            if path.exists():
-                database.read_parquet(str(path)).create_view(layer)
+            if layer in statement:
+                database.read_parquet(str(Path(data_dir, f"{layer}.parquet"))).create(layer)
         return database.sql(statement).to_arrow_table()
 
 
+def defined_rows(name: str, data_dir: str) -> list[dict]:
+    """The rows that a named definition gives over the layers in a folder."""
+    return records(run_sql(definition(name), data_dir))
+
+
 def records(result: DataFrame | pa.Table) -> list[dict]:
     """The rows of a result as dictionaries."""
     return _as_table(result).to_pylist()
