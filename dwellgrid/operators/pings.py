@@ -15,6 +15,9 @@ from dwellgrid.functions.text import is_one_of
 
 HAS_POSITION = f"({is_finite('x')} AND {is_finite('y')})"
 
+# Valid pings that agree in these columns are repeats of one another.
+PING_IDENTITY = ["ping_time", "imsi", "x", "y"]
+
 # What makes a ping invalid, in the order in which faults are reported.
 FAULTS = {
     "no_imsi": "imsi IS NULL",

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellgrid.functions.numbers import double
+from dwellgrid.operators.partitioning import salted_join
 from dwellgrid.sources.scratch import materialise
 
 # Two sets become candidates if all MinHash values of one band agree. With these numbers that
@@ -72,15 +73,6 @@ def _candidate_pairs(hashed: DataFrame) -> DataFrame:
         .agg(F.expr(f"xxhash64({minima}) AS bucket"))
         .drop("band")
     )
-    shared = entries.groupBy("bucket").count().where("count > 1")
-    crowd = entries.join(shared, "bucket").selectExpr(
-        "bucket", "set_id", f"ceil(count / {_BLOCK_SETS}) AS n_blocks"
-    )
-    dealt = crowd.selectExpr(
-        "bucket", "pmod(xxhash64(set_id), n_blocks) AS block", "set_id AS set_id_a"
-    )
-    copied = crowd.selectExpr(
-        "bucket", "explode(sequence(0, n_blocks - 1)) AS block", "set_id AS set_id_b"
-    )
-    pairs = dealt.join(copied, ["bucket", "block"]).where("set_id_a < set_id_b")
+    one, other = (entries.withColumnRenamed("set_id", f"set_id_{side}") for side in "ab")
+    pairs = salted_join(one, other, ["bucket"], _BLOCK_SETS).where("set_id_a < set_id_b")
     return pairs.select("set_id_a", "set_id_b").distinct()

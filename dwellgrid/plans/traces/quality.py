@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dwellgrid.functions.clock import from_seconds, hour_start, subscriber_hour_key, to_seconds
 from dwellgrid.functions.numbers import double
-from dwellgrid.operators.pings import FAULTS, check_pings, keep_valid
+from dwellgrid.operators.pings import FAULTS, PING_IDENTITY, check_pings, keep_valid
 from dwellgrid.operators.traces import link_fixes
 from dwellgrid.sources.layers import read_layer
 from dwellgrid.sources.schemas import LAYER_SCHEMAS
@@ -37,33 +37,28 @@ def add_time_keys(valid: DataFrame) -> DataFrame:
 
 
 def grade_feed(pings: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFrame:
-    """Count faults, repeats and delays per day of arrival, in one pass over the pings."""
-    # Invalid rows lose their identity, so they shrink to a few rows before the shuffle.
-    identity = ["ping_time", "imsi", "x", "y"]
+    """Count faults, repeats and delays per day of arrival. Reads pings twice, shuffles them once."""
     delay = f"{to_seconds('received_at')} - {to_seconds('ping_time')}"
-    arrivals = check_pings(pings).selectExpr(
-        *(f"if(reason IS NULL, {name}, null) AS {name}" for name in identity),
-        "date(received_at) AS received_date",
-        "reason",
-        f"if(reason IS NULL, {delay}, null) AS delay",
+    dated = pings.selectExpr("*", "date(received_at) AS received_date")
+    days = check_pings(dated).groupBy("received_date").agg(
+        F.expr("count(*) AS n_rows"),
+        *(F.expr(f"count_if(reason = '{fault}') AS n_{fault}") for fault in FAULTS),
+        F.expr("count_if(reason IS NULL) AS n_valid"),
+        F.expr(f"count_if(reason IS NULL AND {delay} > {late_seconds}) AS n_late"),
+        F.expr(f"max({delay}) FILTER (WHERE reason IS NULL) AS max_delay"),
     )
-    deliveries = arrivals.groupBy(*identity, "received_date", "reason").agg(
-        F.expr("count(*) AS n"),
-        F.expr(f"count_if(delay > {late_seconds}) AS n_late"),
-        F.expr("max(delay) AS max_delay"),
-    )
-    first_date = f"min(received_date) OVER (PARTITION BY {', '.join(identity)})"
-    return (
-        deliveries.selectExpr("*", f"n - int(received_date = {first_date}) AS n_repeats")
+    originals = (
+        keep_valid(dated)
+        .groupBy(*PING_IDENTITY)
+        .agg(F.expr("min(received_date) AS received_date"))
         .groupBy("received_date")
-        .agg(
-            F.expr("sum(n) AS n_rows"),
-            *(F.expr(f"sum(if(reason = '{fault}', n, 0)) AS n_{fault}") for fault in FAULTS),
-            F.expr("sum(if(reason IS NULL, n, 0)) AS n_valid"),
-            F.expr("sum(if(reason IS NULL, n_repeats, 0)) AS n_repeats"),
-            F.expr("sum(n_late) AS n_late"),
-            F.expr("max(max_delay) AS max_delay"),
-        )
+        .agg(F.expr("count(*) AS n_originals"))
+    )
+    return days.join(originals, "received_date", "left").selectExpr(
+        "* EXCEPT (n_originals, n_late, max_delay)",
+        "n_valid - coalesce(n_originals, 0) AS n_repeats",
+        "n_late",
+        "max_delay",
     )
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from dwellgrid.operators.pings import check_pings
+from dwellgrid.operators.pings import PING_IDENTITY, check_pings
 from dwellgrid.plans.traces.quality import QUARANTINE
 from dwellgrid.sources.scratch import materialise_measured
 from dwellgrid.sources.store import Table, TableStore, Update
@@ -16,8 +16,6 @@ CLEAN_PINGS = Table(
     partition="date(ping_time)",
 )
 
-_IDENTITY = ["ping_time", "imsi", "x", "y"]
-
 
 def land_pings(pings: DataFrame, store: TableStore) -> DataStreamWriter:
     """Append pings not seen before to ``CLEAN_PINGS`` and invalid ones to ``QUARANTINE``.
@@ -28,11 +26,11 @@ def land_pings(pings: DataFrame, store: TableStore) -> DataStreamWriter:
     def apply(update: Update, batch: DataFrame) -> None:
         update.append(QUARANTINE, batch.where("reason IS NOT NULL"))
         arrived, dates = materialise_measured(
-            batch.where("reason IS NULL").select(_IDENTITY).distinct(),
+            batch.where("reason IS NULL").select(PING_IDENTITY).distinct(),
             f"collect_set(string({CLEAN_PINGS.partition}))",
         )
         known = update.read(CLEAN_PINGS, dates)
-        update.append(CLEAN_PINGS, arrived.join(known, _IDENTITY, "left_anti"))
+        update.append(CLEAN_PINGS, arrived.join(known, PING_IDENTITY, "left_anti"))
 
     return commit_batches(check_pings(pings), store, apply)
 
