@@ -1,5 +1 @@
-"""Builders of Spark SQL expressions.
-
-Each takes SQL expressions, usually column names, and returns one. They nest freely and go
-straight into ``selectExpr``, ``where`` or ``pyspark.sql.functions.expr``.
-"""
+"""Column expressions, all made of Spark's built-in functions."""

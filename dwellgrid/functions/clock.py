@@ -4,8 +4,12 @@ Times are ``timestamp_ntz`` values or whole seconds since 1970-01-01 00:00 on th
 Nothing here depends on the session's time zone or on its time parser policy.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from dwellgrid.functions.columns import ColumnOrName, as_column
+
 HOUR = 3600
-DAY = 24 * HOUR
 
 # A date and a time of day whose fields may lack their leading zero; trailing text is ignored.
 TIME_PATTERN = (
@@ -13,67 +17,81 @@ TIME_PATTERN = (
 )
 
 
-def read_time(text: str) -> str:
-    """The time that a ping's text names, in whole seconds; null if it is unreadable."""
-    return f"try_cast(nullif(regexp_extract({text}, '{TIME_PATTERN}', 1), '') AS timestamp_ntz)"
-
-
-def to_seconds(time: str) -> str:
+def read_time(text: ColumnOrName) -> Column:
+    """The time that a text names by ``TIME_PATTERN``, in whole seconds; null if it names none."""
+    text = as_column(text)
+    # Nearly every text is laid out as yyyy-MM-dd HH:mm:ss. The cast alone judges those exactly as
+    # the pattern would, at a fraction of its cost.
+    is_laid_out = (
+        (F.octet_length(text) == 19)
+        & (text >= "1")
+        & (F.instr(text, "-") == 5)
+        & (F.instr(text, " ") == 11)
+        & F.substring(text, 17, 3).between(":00", ":59")
+    )
+    matched = F.nullif(F.regexp_extract(text, TIME_PATTERN, 1), F.lit(""))
+    return F.coalesce(
+        F.when(is_laid_out, text.try_cast("timestamp_ntz")), matched.try_cast("timestamp_ntz")
+    )
+
+
+def to_seconds(time: ColumnOrName) -> Column:
     """A local time as whole seconds."""
-    return f"unix_timestamp({time})"
+    return F.unix_timestamp(time)
 
 
-def from_seconds(seconds: str) -> str:
+def from_seconds(seconds: ColumnOrName) -> Column:
     """Whole seconds as a local time."""
-    return f"(timestamp_ntz'1970-01-01 00:00:00' + cast({seconds} AS interval second))"
+    return F.expr("timestamp_ntz'1970-01-01'") + as_column(seconds).cast("interval second")
 
 
-def floor_seconds(seconds: str, step: int) -> str:
+def floor_seconds(seconds: ColumnOrName, step: int) -> Column:
     """The start of the ``step`` seconds long period that holds the given second."""
-    return f"({seconds} - pmod({seconds}, {step}))"
+    return as_column(seconds) - F.pmod(seconds, F.lit(step))
 
 
-def hour_start(time: str) -> str:
-    """The start of the clock hour that holds a local time."""
-    return from_seconds(floor_seconds(to_seconds(time), HOUR))
+def hours(n: Column | int) -> Column:
+    """An interval of so many hours."""
+    return F.lit(n) * F.expr("INTERVAL 1 HOUR")
 
 
-def date_of_second(seconds: str) -> str:
-    """The local date of a time given in whole seconds."""
-    return f"date_from_unix_date(int({floor_seconds(seconds, DAY)} div {DAY}))"
+def hour_start(time: ColumnOrName) -> Column:
+    """The start of the clock hour that holds a local time."""
+    return from_seconds(floor_seconds(to_seconds(time), HOUR))
 
 
-def hour_number(time: str) -> str:
-    """Numbers the starts of clock hours consecutively."""
-    return f"({to_seconds(time)} div {HOUR})"
+def hour_number(time: ColumnOrName) -> Column:
+    """Numbers the clock hours consecutively."""
+    return F.floor(to_seconds(time) / HOUR)
 
 
-def time_text(time: str) -> str:
+def time_text(time: ColumnOrName) -> Column:
     """A time in whole seconds as ``yyyy-MM-dd HH:mm:ss``.
 
     ``date_format`` would go through the session's zone and shift times in a daylight-saving gap.
     """
-    return f"cast({time} AS string)"
+    return as_column(time).cast("string")
 
 
-def is_weekend(date: str) -> str:
-    """Whether a date or time falls on a Saturday or Sunday."""
-    return f"(weekday({date}) >= 5)"
+def date_text(time: ColumnOrName) -> Column:
+    """The date of a time as ``yyyy-MM-dd``."""
+    return F.to_date(time).cast("string")
 
 
-def day_type(date: str) -> str:
-    """'weekend' or 'weekday'."""
-    return f"if({is_weekend(date)}, 'weekend', 'weekday')"
+def is_weekend(date: ColumnOrName) -> Column:
+    """Whether a date or time falls on a Saturday or Sunday."""
+    return F.weekday(date) >= 5
 
 
-def subscriber_hour_key(imsi: str, hour_ts: str) -> str:
+def subscriber_hour_key(imsi: ColumnOrName, hour_ts: ColumnOrName) -> Column:
     """The text key of a subscriber-hour, such as ``00101_2024-02-19 08:00:00``."""
-    return f"concat({imsi}, '_', {time_text(hour_ts)})"
+    return F.concat(imsi, F.lit("_"), time_text(hour_ts))
 
 
-def split_subscriber_hour_key(key: str) -> str:
+def split_subscriber_hour_key(key: ColumnOrName) -> Column:
     """A struct of the ``imsi`` and ``hour_ts`` in a text key; the imsi may itself hold '_'."""
-    hour = f"substring_index({key}, '_', -1)"
-    return f"""named_struct(
-        'imsi', left({key}, length({key}) - length({hour}) - 1),
-        'hour_ts', try_cast({hour} AS timestamp_ntz))"""
+    hour = F.substring_index(key, "_", -1)
+    return F.struct(
+        F.left(key, F.length(key) - F.length(hour) - 1).alias("imsi"),
+        hour.try_cast("timestamp_ntz").alias("hour_ts"),
+    )

@@ -3,8 +3,11 @@
 from collections.abc import Callable
 from typing import NamedTuple
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from dwellgrid.functions.clock import HOUR, from_seconds, time_text
-from dwellgrid.functions.text import quoted
+from dwellgrid.functions.columns import ColumnOrName
 
 
 class DayPart(NamedTuple):
@@ -41,32 +44,36 @@ DAY_PARTS = (
 UTC_OFFSET_HOURS = 7
 
 
-def hour_class(time: str) -> str:
+def hour_class(time: ColumnOrName) -> Column:
     """The name of the part of the day that holds a local time."""
-    names = [quoted(part.name) for part in DAY_PARTS for _ in range(part.n_hours)]
-    return f"array({', '.join(names)})[hour({time})]"
+    names = [part.name for part in DAY_PARTS for _ in range(part.n_hours)]
+    return F.get(F.lit(names), F.hour(time))
 
 
-def class_label(name: str) -> str:
+def class_label(name: ColumnOrName) -> Column:
     """A part of the day as shown to readers, such as 'Time: 08.00 - 18.00'."""
-    return _by_name(name, lambda part: quoted(part.label))
+    return _look_up(name, lambda part: part.label)
 
 
-def class_start_utc(date: str, name: str, offset_hours: float = UTC_OFFSET_HOURS) -> str:
+def class_start_utc(
+    date: ColumnOrName, name: ColumnOrName, offset_hours: float = UTC_OFFSET_HOURS
+) -> Column:
     """The start of the part's first hour on a local date, as UTC text."""
-    return _utc_text(date, _by_name(name, lambda part: part.first_hour), offset_hours)
+    return _utc_text(date, _look_up(name, lambda part: part.first_hour), offset_hours)
 
 
-def class_end_utc(date: str, name: str, offset_hours: float = UTC_OFFSET_HOURS) -> str:
+def class_end_utc(
+    date: ColumnOrName, name: ColumnOrName, offset_hours: float = UTC_OFFSET_HOURS
+) -> Column:
     """The start, not the end, of the part's last hour on a local date, as UTC text."""
-    return _utc_text(date, _by_name(name, lambda part: part.last_hour), offset_hours)
+    return _utc_text(date, _look_up(name, lambda part: part.last_hour), offset_hours)
 
 
-def _by_name(name: str, value_of: Callable[[DayPart], object]) -> str:
-    cases = " ".join(f"WHEN {quoted(part.name)} THEN {value_of(part)}" for part in DAY_PARTS)
-    return f"CASE {name} {cases} END"
+def _look_up(name: ColumnOrName, value_of: Callable[[DayPart], object]) -> Column:
+    entries = [F.lit(item) for part in DAY_PARTS for item in (part.name, value_of(part))]
+    return F.try_element_at(F.create_map(entries), name)
 
 
-def _utc_text(date: str, hour: str, offset_hours: float) -> str:
-    local_seconds = f"(unix_date({date}) * 24L + {hour}) * {HOUR}"
-    return time_text(from_seconds(f"{local_seconds} - ({int(offset_hours * HOUR)})"))
+def _utc_text(date: ColumnOrName, hour: Column, offset_hours: float) -> Column:
+    local_seconds = (F.unix_date(date).cast("bigint") * 24 + hour) * HOUR
+    return time_text(from_seconds(local_seconds - round(offset_hours * HOUR)))

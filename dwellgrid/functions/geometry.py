@@ -1,207 +1,159 @@
-"""Planar geometry in native Spark expressions.
+"""Points, boxes and edges in the plane.
 
-A polygon is an array of rings, each an array of ``struct<x, y>``. Rings close implicitly and
-their direction has no meaning. A polygon covers the points on any of its rings and the points
-inside an odd number of them, which takes care of holes, islands and separate pieces alike.
-
-An edge is a ``struct<y1, x1, y2, x2>`` whose first end is the lower one, so that a test gives the
-same answer whichever way a ring runs. A box is a ``struct<min_x, min_y, max_x, max_y>``.
+Each class bundles the columns of a shape's coordinates, and its methods build expressions on them.
+In a table a shape is a struct with the same field names; ``of`` and ``struct`` convert.
 """
 
-from dwellgrid.functions.numbers import clamp, double, is_finite
-
-
-def squared_distance(x1: str, y1: str, x2: str, y2: str) -> str:
-    """The squared distance between two points."""
-    dx, dy = f"(({x2}) - ({x1}))", f"(({y2}) - ({y1}))"
-    return f"({dx} * {dx} + {dy} * {dy})"
-
-
-def distance(x1: str, y1: str, x2: str, y2: str) -> str:
-    """The straight-line distance between two points."""
-    return f"sqrt{squared_distance(x1, y1, x2, y2)}"
-
-
-def box(min_x: str, min_y: str, max_x: str, max_y: str) -> str:
-    """A box from its four limits."""
-    return f"named_struct('min_x', {min_x}, 'min_y', {min_y}, 'max_x', {max_x}, 'max_y', {max_y})"
-
-
-def bounding_box(rings: str) -> str:
-    """The box around all vertices of a polygon."""
-    xs, ys = f"flatten({rings}).x", f"flatten({rings}).y"
-    return box(f"array_min({xs})", f"array_min({ys})", f"array_max({xs})", f"array_max({ys})")
-
-
-def square_around(x: str, y: str, reach: float) -> str:
-    """The box that extends ``reach`` from a point in all four directions."""
-    r = double(reach)
-    return box(f"{x} - {r}", f"{y} - {r}", f"{x} + {r}", f"{y} + {r}")
-
-
-def box_around(x: str, y: str) -> str:
-    """The aggregate box around the points of a group."""
-    return box(f"min({x})", f"min({y})", f"max({x})", f"max({y})")
-
-
-def edge_box(edge: str) -> str:
-    """The box around an edge."""
-    xs = f"{edge}.x1, {edge}.x2"
-    return box(f"least({xs})", f"{edge}.y1", f"greatest({xs})", f"{edge}.y2")
-
-
-def edges_box(edges: str) -> str:
-    """The box around an array of edges."""
-    xs, lows, highs = f"concat({edges}.x1, {edges}.x2)", f"{edges}.y1", f"{edges}.y2"
-    return box(f"array_min({xs})", f"array_min({lows})", f"array_max({xs})", f"array_max({highs})")
-
-
-def box_covers(outer: str, x: str, y: str) -> str:
-    """Whether a point lies in a box or on its border."""
-    return f"""({x} >= {outer}.min_x AND {x} <= {outer}.max_x
-        AND {y} >= {outer}.min_y AND {y} <= {outer}.max_y)"""
-
-
-def boxes_meet(one: str, other: str) -> str:
-    """Whether two boxes share at least one point."""
-    return f"""({one}.min_x <= {other}.max_x AND {other}.min_x <= {one}.max_x
-        AND {one}.min_y <= {other}.max_y AND {other}.min_y <= {one}.max_y)"""
-
+from typing import NamedTuple
 
-def squared_box_gap(one: str, other: str) -> str:
-    """The squared distance between the nearest points of two boxes."""
-    gap_x, gap_y = (
-        f"greatest({one}.min_{a} - {other}.max_{a}, {other}.min_{a} - {one}.max_{a}, 0d)"
-        for a in "xy"
-    )
-    return f"({gap_x} * {gap_x} + {gap_y} * {gap_y})"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from dwellgrid.functions.columns import ColumnOrName, as_column
+from dwellgrid.functions.numbers import clamp
 
-def is_usable(rings: str) -> str:
-    """Whether a polygon has rings, each with three or more vertices, all present and finite."""
-    vertices_finite = f"forall(ring, v -> {is_finite('v.x')} AND {is_finite('v.y')})"
-    return f"""coalesce(
-        size({rings}) > 0 AND forall({rings}, ring -> size(ring) >= 3 AND {vertices_finite}),
-        false)"""
 
+class Point(NamedTuple):
+    """A position."""
 
-def is_closed(ring: str) -> str:
-    """Whether a ring lists its first vertex again at its end."""
-    return f"({ring}[0] = element_at({ring}, -1))"
+    x: Column
+    y: Column
 
+    @classmethod
+    def at(cls, x: str, y: str) -> "Point":
+        """The point in two named columns."""
+        return cls(F.col(x), F.col(y))
 
-def is_rectangle(rings: str) -> str:
-    """Whether a usable polygon is one upright rectangle, and so equal to its bounding box."""
-    ring = f"get({rings}, 0)"
-    a, b, c, d, closing = (f"get({ring}, {i})" for i in range(5))
-    starts_upright, starts_level = (
-        f"{a}.{u} = {b}.{u} AND {b}.{v} = {c}.{v} AND {c}.{u} = {d}.{u} AND {d}.{v} = {a}.{v}"
-        for u, v in ("xy", "yx")
-    )
-    return f"""(size({rings}) = 1
-        AND (size({ring}) = 4 OR size({ring}) = 5 AND {closing} = {a})
-        AND ({starts_upright} OR {starts_level}))"""
+    @classmethod
+    def of(cls, struct: ColumnOrName) -> "Point":
+        return cls(*_unpack(struct, cls._fields))
 
+    def squared_distance(self, other: "Point") -> Column:
+        dx, dy = other.x - self.x, other.y - self.y
+        return dx * dx + dy * dy
 
-def edge(x1: str, y1: str, x2: str, y2: str) -> str:
-    """An edge from its lower end to its upper end; arrays of edges sort from bottom to top."""
-    return f"named_struct('y1', {y1}, 'x1', {x1}, 'y2', {y2}, 'x2', {x2})"
+    def distance(self, other: "Point") -> Column:
+        return F.sqrt(self.squared_distance(other))
 
 
-def ring_edges(ring: str) -> str:
-    """The edges of a ring, the closing one included."""
-    upwards = f"""if(a.y < b.y OR a.y = b.y AND a.x <= b.x,
-        {edge('a.x', 'a.y', 'b.x', 'b.y')},
-        {edge('b.x', 'b.y', 'a.x', 'a.y')})"""
-    return f"zip_with({ring}, {_successors(ring)}, (a, b) -> {upwards})"
+class Box(NamedTuple):
+    """An upright rectangle, its border included."""
 
+    min_x: Column
+    min_y: Column
+    max_x: Column
+    max_y: Column
 
-def polygon_edges(rings: str) -> str:
-    """The edges of all rings of a polygon."""
-    return f"flatten(transform({rings}, ring -> {ring_edges('ring')}))"
+    @classmethod
+    def of(cls, struct: ColumnOrName) -> "Box":
+        return cls(*_unpack(struct, cls._fields))
 
+    @classmethod
+    def around(cls, point: Point, reach: Column | float) -> "Box":
+        """The square that extends ``reach`` from a point in all four directions."""
+        return cls(point.x - reach, point.y - reach, point.x + reach, point.y + reach)
 
-def perimeter(rings: str) -> str:
-    """The total length of a polygon's rings."""
-    length = distance("e.x1", "e.y1", "e.x2", "e.y2")
-    return f"aggregate({polygon_edges(rings)}, 0d, (total, e) -> total + {length})"
+    @classmethod
+    def around_group(cls, x: ColumnOrName, y: ColumnOrName) -> "Box":
+        """The aggregate box around the points of a group."""
+        return cls(F.min(x), F.min(y), F.max(x), F.max(y))
 
+    @classmethod
+    def around_arrays(cls, xs: Column, ys: Column) -> "Box":
+        """The box around arrays of coordinates."""
+        return cls(F.array_min(xs), F.array_min(ys), F.array_max(xs), F.array_max(ys))
 
-def ring_area(ring: str) -> str:
-    """A ring's absolute shoelace area, taken from its first vertex so that no digits are lost."""
-    x0, y0 = f"{ring}[0].x", f"{ring}[0].y"
-    cross = f"(a.x - {x0}) * (b.y - {y0}) - (b.x - {x0}) * (a.y - {y0})"
-    terms = f"zip_with({ring}, {_successors(ring)}, (a, b) -> {cross})"
-    return f"(abs(aggregate({terms}, 0d, (twice, term) -> twice + term)) / 2)"
+    def struct(self) -> Column:
+        return _pack(self._asdict())
 
+    def midpoint(self) -> Point:
+        return Point((self.min_x + self.max_x) / 2, (self.min_y + self.max_y) / 2)
 
-def polygon_area(rings: str) -> str:
-    """The rings' areas added up, negated for rings that start inside an odd number of others."""
-    inside = f"{_count_crossings(ring_edges('other'), 'ring[0].x', 'ring[0].y')} % 2 = 1"
-    depth = f"if(size({rings}) = 1, 0, size(filter({rings}, other -> {inside})))"
-    signed_area = f"if({depth} % 2 = 0, 1, -1) * {ring_area('ring')}"
-    return f"aggregate({rings}, 0d, (total, ring) -> total + {signed_area})"
+    def covers(self, point: Point) -> Column:
+        return point.x.between(self.min_x, self.max_x) & point.y.between(self.min_y, self.max_y)
 
+    def meets(self, other: "Box") -> Column:
+        """Whether the boxes share at least one point."""
+        across = (self.min_x <= other.max_x) & (other.min_x <= self.max_x)
+        return across & (self.min_y <= other.max_y) & (other.min_y <= self.max_y)
 
-def side(line: str, x: str, y: str) -> str:
-    """Positive for a point to the left of an edge's line, negative to its right, 0 on it."""
-    return f"""(({line}.x2 - {line}.x1) * ({y} - {line}.y1)
-        - ({line}.y2 - {line}.y1) * ({x} - {line}.x1))"""
+    def squared_gap(self, other: "Box | Point") -> Column:
+        """The squared distance between the nearest points of the two shapes."""
+        other = Box(*other, *other) if isinstance(other, Point) else other
+        dx = F.greatest(self.min_x - other.max_x, other.min_x - self.max_x, F.lit(0.0))
+        dy = F.greatest(self.min_y - other.max_y, other.min_y - self.max_y, F.lit(0.0))
+        return dx * dx + dy * dy
 
 
-def x_at(line: str, y: str) -> str:
-    """Where the line of an edge reaches the height ``y``; null for a level edge."""
-    share = f"try_divide({y} - {line}.y1, {line}.y2 - {line}.y1)"
-    return f"({line}.x1 + ({line}.x2 - {line}.x1) * {share})"
+class Edge(NamedTuple):
+    """A line segment from its lower end to its upper end.
 
+    With this fixed direction, rounding treats an edge alike whichever way its ring runs.
+    """
 
-def edges_meet(one: str, other: str) -> str:
-    """Whether two edges share at least one point."""
+    x1: Column
+    y1: Column
+    x2: Column
+    y2: Column
 
-    def reaches(a: str, b: str) -> str:
-        return f"sign({side(b, f'{a}.x1', f'{a}.y1')}) * sign({side(b, f'{a}.x2', f'{a}.y2')}) <= 0"
+    @classmethod
+    def of(cls, struct: ColumnOrName) -> "Edge":
+        return cls(*_unpack(struct, cls._fields))
 
-    return f"""({boxes_meet(edge_box(one), edge_box(other))}
-        AND {reaches(one, other)} AND {reaches(other, one)})"""
+    def struct(self) -> Column:
+        return _pack(self._asdict())
 
+    def ends(self) -> tuple[Point, Point]:
+        return Point(self.x1, self.y1), Point(self.x2, self.y2)
 
-def crossing_height(one: str, other: str) -> str:
-    """The y at which the lines of two edges cross; null if they are parallel."""
-    start, end = side(other, f"{one}.x1", f"{one}.y1"), side(other, f"{one}.x2", f"{one}.y2")
-    return f"({one}.y1 + ({one}.y2 - {one}.y1) * try_divide({start}, {start} - {end}))"
+    def box(self) -> Box:
+        return Box(F.least(self.x1, self.x2), self.y1, F.greatest(self.x1, self.x2), self.y2)
 
+    def side(self, point: Point) -> Column:
+        """Positive for a point to the left of the edge's line, negative to its right, 0 on it."""
+        return (self.x2 - self.x1) * (point.y - self.y1) - (self.y2 - self.y1) * (point.x - self.x1)
 
-def distance_to_edge(line: str, x: str, y: str) -> str:
-    """The distance from a point to the nearest point of an edge."""
-    dx, dy = f"({line}.x2 - {line}.x1)", f"({line}.y2 - {line}.y1)"
-    px, py = f"({x} - {line}.x1)", f"({y} - {line}.y1)"
-    along = clamp(f"try_divide({px} * {dx} + {py} * {dy}, {dx} * {dx} + {dy} * {dy})", "0d", "1d")
-    return distance(f"{along} * {dx}", f"{along} * {dy}", px, py)
+    def x_at(self, y: Column) -> Column:
+        """Where the edge's line reaches a height; null for a level edge."""
+        return self.x1 + (self.x2 - self.x1) * F.try_divide(y - self.y1, self.y2 - self.y1)
 
+    def meets(self, other: "Edge") -> Column:
+        """Whether the edges share at least one point."""
+        return self.box().meets(other.box()) & self._reaches(other) & other._reaches(self)
 
-def in_runs(items: str, length: int) -> str:
-    """A non-empty array cut into arrays of at most ``length`` successive items."""
-    starts = f"sequence(1, size({items}), {length})"
-    return f"transform({starts}, start -> slice({items}, start, {length}))"
+    def crossing_height(self, other: "Edge") -> Column:
+        """The y at which the lines of the edges cross; null if they are parallel."""
+        start, end = map(other.side, self.ends())
+        return self.y1 + (self.y2 - self.y1) * F.try_divide(start, start - end)
 
+    def distance(self, point: Point) -> Column:
+        """The distance from a point to the nearest point of the edge."""
+        dx, dy = self.x2 - self.x1, self.y2 - self.y1
+        offset = Point(point.x - self.x1, point.y - self.y1)
+        along = clamp(F.try_divide(offset.x * dx + offset.y * dy, dx * dx + dy * dy), 0.0, 1.0)
+        return offset.distance(Point(along * dx, along * dy))
 
-def edges_cover(edges: str, x: str, y: str) -> str:
-    """Whether a point lies on one of the edges, or a ray from it crosses an odd number of them."""
-    return f"coalesce({_count_crossings(edges, x, y)} % 2 = 1, true)"
+    def ray_crossings(self, point: Point) -> Column:
+        """1 if a ray from the point to the right crosses the edge, else 0; null if it starts on it.
 
+        The upper end does not count, so a ray through a vertex crosses the outline only once.
+        """
+        side, box = self.side(point), self.box()
+        return (
+            F.when((point.y < self.y1) | (point.y > self.y2), 0)
+            .when(side > 0, (point.y < self.y2).cast("int"))
+            .when((point.x > box.max_x) | (point.x < box.min_x) | (side < 0), 0)
+        )
 
-def _successors(ring: str) -> str:
-    return f"array_append(slice({ring}, 2, size({ring})), {ring}[0])"
+    def _reaches(self, other: "Edge") -> Column:
+        start, end = (F.signum(other.side(point)) for point in self.ends())
+        return start * end <= 0
 
 
-def _crossing(line: str, x: str, y: str) -> str:
-    """1 if a ray from the point towards growing x crosses the edge, null if it starts on it."""
-    beside = f"{x} < least({line}.x1, {line}.x2) OR {x} > greatest({line}.x1, {line}.x2)"
-    return f"""if({y} >= {line}.y1 AND {y} <= {line}.y2,
-        CASE WHEN {side(line, x, y)} > 0 THEN int({y} < {line}.y2)
-             WHEN {beside} OR {side(line, x, y)} < 0 THEN 0 END,
-        0)"""
+def _unpack(struct: ColumnOrName, names: tuple[str, ...]) -> list[Column]:
+    struct = as_column(struct)
+    return [struct[name] for name in names]
 
 
-def _count_crossings(edges: str, x: str, y: str) -> str:
-    return f"aggregate({edges}, 0, (n, e) -> n + {_crossing('e', x, y)})"
+def _pack(fields: dict[str, Column]) -> Column:
+    return F.struct(*(value.alias(name) for name, value in fields.items()))

@@ -1,31 +1,40 @@
 """Small numeric expressions."""
 
+import math
 
-def is_finite(value: str) -> str:
-    """True for an ordinary number; false, never null, for null, NaN and the infinities."""
-    return f"coalesce(abs({value}) < double('inf'), false)"
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from dwellgrid.functions.columns import ColumnOrName, as_column
 
-def finite_or_null(value: str) -> str:
-    """The value, with NaN and the infinities turned into null."""
-    return f"if({is_finite(value)}, {value}, null)"
+_HASH_RANGE = 2**52
+
+
+def is_finite(value: ColumnOrName) -> Column:
+    """True for an ordinary number; false, never null, for null, NaN and the infinities."""
+    return F.coalesce(F.abs(value) < math.inf, F.lit(False))
 
 
-def double(value: float) -> str:
-    """A double literal; a bare ``0.45`` would be a decimal to Spark."""
-    return f"{float(value)!r}d"
+def finite_or_null(value: ColumnOrName) -> Column:
+    """The value, with NaN and the infinities turned into null."""
+    return F.when(is_finite(value), as_column(value))
 
 
-def clamp(value: str, low: str, high: str) -> str:
+def clamp(value: ColumnOrName, low: Column | float, high: Column | float) -> Column:
     """The value moved into the range from ``low`` to ``high``; null becomes ``low``."""
-    return f"least(greatest({value}, {low}), {high})"
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
-def zero_below(value: str, smallest: float) -> str:
+def zero_below(value: ColumnOrName, smallest: float) -> Column:
     """The value, or exactly 0 where it is so small that only rounding can have caused it."""
-    return f"if(abs({value}) < {double(smallest)}, 0d, {value})"
+    return F.when(F.abs(value) < smallest, 0.0).otherwise(as_column(value))
+
+
+def sum_if(condition: Column, value: ColumnOrName) -> Column:
+    """The aggregate sum over the rows that meet a condition; 0 if none does."""
+    return F.sum(F.when(condition, as_column(value)).otherwise(0))
 
 
-def hash_share(seed: int, *values: str) -> str:
+def hash_share(seed: int, *values: ColumnOrName) -> Column:
     """A number from 0 to below 1 that looks random but is fixed by the seed and the values."""
-    return f"(pmod(xxhash64({seed}, {', '.join(values)}), {2**52}) / {2**52})"
+    return F.pmod(F.xxhash64(F.lit(seed), *values), F.lit(_HASH_RANGE)) / _HASH_RANGE

@@ -1,34 +1,41 @@
 """Scaling, weighting and classing of scores."""
 
+import operator
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from dwellgrid.functions.numbers import double, finite_or_null
-from dwellgrid.functions.text import quoted
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
+from dwellgrid.functions.columns import ColumnOrName, as_column
+from dwellgrid.functions.numbers import finite_or_null
 
-def min_max(value: str, low: str, high: str) -> str:
+
+def min_max(value: ColumnOrName, low: Column, high: Column) -> Column:
     """The value's place from 0 at ``low`` to 1 at ``high``; null if the two are equal."""
-    return f"try_divide({value} - {low}, {high} - {low})"
+    return F.try_divide(as_column(value) - low, high - low)
+
+
+def weighted_sum(weights: Mapping[str, float]) -> Column:
+    """The sum of the named columns, each times its weight."""
+    return reduce(operator.add, (F.col(name) * weight for name, weight in weights.items()))
 
 
-def weighted_index(weights: Mapping[str, float], digits: int) -> str:
-    """The weighted sum of the terms, rounded half up; null if a term is null or not finite."""
-    total = " + ".join(f"{double(weight)} * ({term})" for term, weight in weights.items())
-    return f"round({finite_or_null(total)}, {digits})"
+def weighted_index(weights: Mapping[str, float], digits: int) -> Column:
+    """The weighted sum rounded half up; null if a term is null or not finite."""
+    return F.round(finite_or_null(weighted_sum(weights)), digits)
 
 
-def classify(value: str, breaks: Sequence[float], labels: Sequence[str]) -> str:
+def classify(value: ColumnOrName, breaks: Sequence[float], labels: Sequence[str]) -> Column:
     """The label of the value's class; a break belongs to the class above it, null to none."""
     if len(labels) != len(breaks) + 1 or list(breaks) != sorted(breaks):
         raise ValueError("classes need ascending breaks and one more label than breaks")
-    cases = " ".join(
-        f"WHEN {value} < {double(limit)} THEN {quoted(label)}"
-        for limit, label in zip(breaks, labels)
-    )
-    return f"CASE {cases} WHEN {value} IS NOT NULL THEN {quoted(labels[-1])} END"
+    value = as_column(value)
+    breaks_reached = sum((value >= limit).cast("int") for limit in breaks)
+    return F.get(F.lit(list(labels)), breaks_reached)
 
 
-def array_median(values: str) -> str:
+def array_median(values: ColumnOrName) -> Column:
     """The median of a non-empty array; of an even number, the mean of the middle two."""
-    ordered = f"sort_array({values})"
-    return f"(({ordered}[(size({values}) - 1) div 2] + {ordered}[size({values}) div 2]) / 2d)"
+    ordered, n = F.sort_array(values), F.size(values)
+    return (ordered[((n - 1) / 2).cast("int")] + ordered[(n / 2).cast("int")]) / 2

@@ -1,6 +1,11 @@
-"""Signal levels, signal classes and the blank-spot label."""
+"""Signal levels, signal classes and the blank-spot label, on rows of the unified signal schema."""
 
-from dwellgrid.functions.text import is_one_of, quoted
+from collections.abc import Sequence
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from dwellgrid.functions.columns import ColumnOrName, as_column
 
 HOME_OPERATOR = "OwnNet"
 
@@ -14,20 +19,25 @@ DEMAND_CLUSTERS = ("High-High", "High-Low", "Low-High", "Low-Low", "Insignifican
 BLANK_SPOT_PREFIX = "Blank Spot in "
 
 # Levels outside this range, such as -9999, are placeholders.
-MIN_DBM, MAX_DBM = -150, 0
+MIN_DBM, MAX_DBM = -150.0, 0.0
+
+
+def is_measured() -> Column:
+    """Whether a row's level is a real measurement."""
+    return F.col("signal_strength_dbm").between(MIN_DBM, MAX_DBM)
 
 
-def is_measured(dbm: str) -> str:
-    """Whether a level is a real measurement."""
-    return f"{dbm} BETWEEN {MIN_DBM} AND {MAX_DBM}"
+def has_class(classes: Sequence[str]) -> Column:
+    """Whether a row's class is exactly one of these."""
+    return F.col("signal_strength_category").isin(*classes)
 
 
-def is_weakest(signal_class: str) -> str:
-    """Whether a class is exactly the weakest one."""
-    return f"{signal_class} = {quoted(WEAKEST_CLASS)}"
+def is_weakest() -> Column:
+    """Whether a row's class is exactly the weakest one."""
+    return has_class([WEAKEST_CLASS])
 
 
-def blank_spot_label(cluster: str) -> str:
+def blank_spot_label(cluster: ColumnOrName) -> Column:
     """The label of a blank spot in a demand cluster; null for an unknown cluster."""
-    label = f"concat({quoted(BLANK_SPOT_PREFIX)}, {cluster})"
-    return f"if({is_one_of(cluster, DEMAND_CLUSTERS)}, {label}, null)"
+    is_known = as_column(cluster).isin(*DEMAND_CLUSTERS)
+    return F.when(is_known, F.concat(F.lit(BLANK_SPOT_PREFIX), cluster))

@@ -1,20 +1,13 @@
-"""Text literals and key spellings."""
+"""Spellings of keys."""
 
-from collections.abc import Sequence
 from string import ascii_lowercase, ascii_uppercase
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def quoted(text: str) -> str:
-    """A string literal holding exactly ``text``; Spark would expand a bare ``${name}`` in it."""
-    escaped = text.replace("\\", "\\\\").replace("'", "\\'").replace("{", "\\{")
-    return f"'{escaped}'"
+from dwellgrid.functions.columns import ColumnOrName
 
 
-def is_one_of(value: str, texts: Sequence[str]) -> str:
-    """Whether the value is exactly one of the texts."""
-    return f"({value} IN ({', '.join(map(quoted, texts))}))" if texts else "false"
-
-
-def loose_key(key: str) -> str:
+def loose_key(key: ColumnOrName) -> Column:
     """The key without surrounding spaces and with its ASCII letters in upper case."""
-    return f"translate(trim({key}), '{ascii_lowercase}', '{ascii_uppercase}')"
+    return F.translate(F.trim(key), ascii_lowercase, ascii_uppercase)

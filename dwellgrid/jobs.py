@@ -2,7 +2,7 @@
 
 from dwellgrid.plans.coverage import benchmarks, holes, impact, interpolation, sites
 from dwellgrid.plans.coverage import job as coverage_job
-from dwellgrid.plans.layers import audits, demand, directory, exchange
+from dwellgrid.plans.layers import audits, demand, directory, exchange, repair
 from dwellgrid.plans.mobility import backfill, counts, locations, unmatched
 from dwellgrid.plans.mobility import job as mobility_job
 from dwellgrid.plans.models import (
@@ -21,6 +21,7 @@ from dwellgrid.plans.zones import audiences, overlays, visits
 from dwellgrid.streaming import (
     blank_spots,
     cell_load,
+    health,
     ingest,
     landing,
     mobility,
@@ -59,6 +60,7 @@ LAYER_JOBS = (
     directory.cell_neighbours,
     demand.demand_grid_merge,
     exchange.layer_round_trip,
+    repair.signal_key_repair,
 )
 TRACE_JOBS = (
     quality.valid_pings,
@@ -126,6 +128,7 @@ STREAM_JOBS = (
     sessions.stream_zone_sessions,
     silences.stream_signal_silences,
     blank_spots.stream_blank_spot_updates,
+    health.stream_feed_health,
 )
 
 # The jobs whose folder holds input layers; the one other job reads a folder of text files.

@@ -3,28 +3,33 @@
 from collections.abc import Sequence
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from dwellgrid.functions.columns import ColumnOrName, as_column
 from dwellgrid.functions.numbers import clamp
 
 
-def weighted_mean(value: str, weight: str, over: str = "") -> str:
+def weighted_mean(
+    value: ColumnOrName, weight: ColumnOrName, over: WindowSpec | None = None
+) -> Column:
     """The aggregate weighted mean, optionally ``over`` a window; null without positive weight.
 
     It is held within the range of the weighted values, so that rounding cannot push points
     that all lie on a cell's edge off that edge.
     """
-    counted = f"if({weight} > 0, {value}, null)"
-    mean = f"try_divide(sum({value} * {weight}) {over}, sum({weight}) {over})"
-    return clamp(mean, f"min({counted}) {over}", f"max({counted}) {over}")
+    value, weight = as_column(value), as_column(weight)
+    counted = F.when(weight > 0, value)
+    parts = [F.sum(value * weight), F.sum(weight), F.min(counted), F.max(counted)]
+    moment, total, low, high = parts if over is None else [part.over(over) for part in parts]
+    return clamp(F.try_divide(moment, total), low, high)
 
 
 def weighted_mean_centre(
     points: DataFrame,
     keys: Sequence[str],
     weight: str,
-    *measures: str,
+    *measures: Column,
     zero_weight: Literal["drop", "null", "mean"] = "drop",
 ) -> DataFrame:
     """Per group, the centre ``cx``, ``cy`` of the points ``x``, ``y`` and their ``sum_weight``.
@@ -35,14 +40,14 @@ def weighted_mean_centre(
     if zero_weight not in ("drop", "null", "mean"):
         raise ValueError(f"zero_weight must be 'drop', 'null' or 'mean', not {zero_weight!r}")
 
-    def centre(axis: str) -> str:
+    def centre(axis: str) -> Column:
         mean = weighted_mean(axis, weight)
-        return f"coalesce({mean}, avg({axis}))" if zero_weight == "mean" else mean
+        return F.coalesce(mean, F.avg(axis)) if zero_weight == "mean" else mean
 
     centres = points.groupBy(*keys).agg(
-        F.expr(f"{centre('x')} AS cx"),
-        F.expr(f"{centre('y')} AS cy"),
-        F.expr(f"sum({weight}) AS sum_weight"),
-        *map(F.expr, measures),
+        centre("x").alias("cx"),
+        centre("y").alias("cy"),
+        F.sum(weight).alias("sum_weight"),
+        *measures,
     )
     return centres.where("sum_weight > 0") if zero_weight == "drop" else centres

@@ -9,7 +9,7 @@ grow along edges only, so each stays connected, and their number about halves pe
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellgrid.functions.numbers import double, hash_share
+from dwellgrid.functions.numbers import hash_share
 from dwellgrid.operators.components import both_ways, contract, follow_all
 from dwellgrid.sources.scratch import materialise, materialise_measured
 
@@ -26,27 +26,28 @@ def modularity_communities(links: DataFrame, min_gain: float = MIN_GAIN) -> Data
     Direction is ignored, and ``degree`` is a node's total weight. A community is named by one of
     its nodes. With whole-number weights the result does not depend on row order or partitioning.
     """
-    edges, total = materialise_measured(_add_up(both_ways(links)), "coalesce(sum(weight), 0)")
+    edges, total = materialise_measured(_add_up(both_ways(links)), F.sum("weight"))
     degrees = _degrees(edges)
-    steps = [degrees.selectExpr("node", "node AS parent")]
+    steps: list[DataFrame] = []
     while total:
         choices, on_offer = materialise_measured(
-            _choose_partners(edges, total, seed=len(steps)), "sum(best_gain)"
+            _choose_partners(edges, total, seed=len(steps)), F.zeroifnull(F.sum("best_gain"))
         )
         if on_offer <= min_gain:
             break
         steps.append(materialise(_merge(choices, total, seed=len(steps))))
         edges = materialise(_add_up(contract(edges, steps[-1])))
-    members = follow_all(steps[1:] or steps).withColumnRenamed("parent", "community")
-    return members.join(degrees, "node")
+    if not steps:
+        return degrees.withColumn("community", F.col("node"))
+    return degrees.join(follow_all(steps).withColumnRenamed("parent", "community"), "node")
 
 
 def _add_up(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("src", "dst").agg(F.expr("sum(weight) AS weight"))
+    return edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
 
 
 def _degrees(edges: DataFrame) -> DataFrame:
-    return edges.groupBy(F.expr("src AS node")).agg(F.expr("sum(weight) AS degree"))
+    return edges.groupBy("src").sum("weight").toDF("node", "degree")
 
 
 def _choose_partners(edges: DataFrame, total: float, seed: int) -> DataFrame:
@@ -54,18 +55,15 @@ def _choose_partners(edges: DataFrame, total: float, seed: int) -> DataFrame:
     degrees = _degrees(edges)
     for end in ("src", "dst"):
         edges = edges.join(degrees.toDF(end, f"{end}_degree"), end)
-    expected = f"(double(src_degree) * dst_degree / {double(total)})"
-    blur = f"(1 + {double(_BLUR)} * {hash_share(seed, 'least(src, dst)', 'greatest(src, dst)')})"
-    offers = edges.selectExpr(
-        "*",
-        f"if(src = dst, 0, greatest(weight - {expected}, 0)) AS surplus",
-        f"if(surplus > 0, struct(surplus / sqrt({expected}) * {blur}, dst, weight), null) AS offer",
-    )
-    return offers.groupBy(F.expr("src AS node"), F.expr("src_degree AS degree")).agg(
-        F.expr("max(offer).dst AS partner"),
-        F.expr("max(offer).weight AS weight"),
-        F.expr(f"2 * max(surplus) / {double(total)} AS best_gain"),
+    expected = F.col("src_degree").cast("double") * F.col("dst_degree") / total
+    surplus = F.col("weight") - expected
+    gains = (F.col("src") != F.col("dst")) & (surplus > 0)
+    blur = 1 + _BLUR * hash_share(seed, F.least("src", "dst"), F.greatest("src", "dst"))
+    best = F.max(F.when(gains, F.struct(surplus / F.sqrt(expected) * blur, "dst", "weight")))
+    choices = edges.groupBy("src", "src_degree").agg(
+        best["dst"], best["weight"], F.max(F.when(gains, surplus)) * (2 / total)
     )
+    return choices.toDF("node", "degree", "partner", "weight", "best_gain")
 
 
 def _merge(choices: DataFrame, total: float, seed: int) -> DataFrame:
@@ -74,13 +72,15 @@ def _merge(choices: DataFrame, total: float, seed: int) -> DataFrame:
     A node gains by joining only up to a certain degree of the group. Where too many want to join
     a hub, lots are drawn so that about as many get in as there is room for.
     """
-    suitors = choices.groupBy(F.expr("partner AS node")).agg(F.expr("sum(degree) AS suitors"))
-    courted = choices.join(suitors, "node").selectExpr("struct(node, partner, degree, suitors)")
-    chains = choices.join(courted.toDF("one"), F.expr("one.node = partner"), "left").join(
-        courted.toDF("other"), F.expr("other.node = one.partner"), "left"
-    )
-    pair = "(one.degree + other.degree)"
-    rivals = f"(one.suitors + other.suitors - {pair} - degree)"
-    has_room = f"{pair} + {hash_share(seed, 'node')} * {rivals} < weight * {double(total)} / degree"
-    joins = f"other.partner = one.node AND (other.node = node OR {has_room})"
-    return chains.selectExpr("node", f"if({joins}, least(one.node, other.node), node) AS parent")
+    suitors = choices.groupBy("partner").sum("degree").toDF("node", "suitors")
+    courted = choices.join(suitors, "node").select(F.struct("node", "partner", "degree", "suitors"))
+    node, degree, one, other = map(F.col, ("node", "degree", "one", "other"))
+    chains = choices.join(courted.toDF("one"), one["node"] == F.col("partner"), "left")
+    chains = chains.join(courted.toDF("other"), other["node"] == one["partner"], "left")
+
+    pair = one["degree"] + other["degree"]
+    rivals = one["suitors"] + other["suitors"] - pair - degree
+    has_room = pair + hash_share(seed, node) * rivals < F.col("weight") / degree * total
+    joins = (other["partner"] == one["node"]) & ((other["node"] == node) | has_room)
+    parent = F.when(joins, F.least("one.node", "other.node")).otherwise(node)
+    return chains.select(node, parent.alias("parent"))

@@ -17,31 +17,27 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = materialise(both_ways(links))
     steps: list[DataFrame] = []
     while True:
-        own, neighbours = (f"xxhash64({len(steps)}, {end})" for end in ("src", "dst"))
-        choices = edges.groupBy("src").agg(
-            F.expr(f"if(min({neighbours}) <= {own}, min_by(dst, {neighbours}), src) AS parent")
-        )
-        parents = choices.withColumnRenamed("src", "node")
+        own, neighbours = (F.xxhash64(F.lit(len(steps)), end) for end in ("src", "dst"))
+        choice = F.when(F.min(neighbours) <= own, F.min_by("dst", neighbours))
+        parents = edges.groupBy("src").agg(F.coalesce(choice, "src")).toDF("node", "parent")
         steps.append(materialise(follow(follow(parents, parents), parents)))
-        edges, n_edges = materialise_measured(
-            contract(edges, steps[-1]).where("src != dst").distinct()
-        )
+        between_groups = contract(edges, steps[-1]).where("src != dst").distinct()
+        edges, n_edges = materialise_measured(between_groups, F.count("*"))
         if not n_edges:
             return follow_all(steps).withColumnRenamed("parent", "component")
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
     """Each edge together with its reverse."""
-    return edges.selectExpr(
-        "inline(array(struct(src, dst), struct(dst AS src, src AS dst)))", "* EXCEPT (src, dst)"
-    )
+    ends = F.stack(F.lit(2), "src", "dst", "dst", "src").alias("src", "dst")
+    return edges.select(ends, *(name for name in edges.columns if name not in ("src", "dst")))
 
 
 def follow(parents: DataFrame, onward: DataFrame) -> DataFrame:
     """Replace each ``parent`` by its own parent in ``onward``, where it has one there."""
-    hops = onward.selectExpr("node AS parent", "parent AS grandparent")
-    return parents.join(hops, "parent", "left").selectExpr(
-        "node", "coalesce(grandparent, parent) AS parent"
+    hops = onward.toDF("parent", "grandparent")
+    return parents.join(hops, "parent", "left").select(
+        "node", F.coalesce("grandparent", "parent").alias("parent")
     )
 
 
@@ -65,6 +61,6 @@ def name_groups(members: DataFrame, group: str) -> DataFrame:
     """Add the ``least_node`` and ``n_nodes`` of each member's group, which may be huge."""
     members = materialise(members)
     groups = members.groupBy(group).agg(
-        F.expr("min(node) AS least_node"), F.expr("count(*) AS n_nodes")
+        F.min("node").alias("least_node"), F.count("*").alias("n_nodes")
     )
     return members.join(groups, group)

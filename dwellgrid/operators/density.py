@@ -7,13 +7,12 @@ near pair between adjoining squares (Gan and Tao, "DBSCAN revisited", 2015).
 """
 
 from functools import reduce
-from itertools import count
+from itertools import count, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellgrid.functions import geometry
-from dwellgrid.functions.numbers import double
+from dwellgrid.functions.geometry import Box, Point
 from dwellgrid.operators.components import connected_components
 from dwellgrid.operators.proximity import join_within
 from dwellgrid.operators.tiles import tile_of
@@ -36,78 +35,86 @@ def density_clusters(points: DataFrame, radius: float, min_points: int) -> DataF
     cluster among the core points near it. The rest is 'noise', with a null cluster.
     """
     spots = materialise(_mark_cores(points, radius, min_points))
-    cores = spots.where("is_core")
-    components = connected_components(_link_squares(cores, radius))
-    members = cores.join(components.withColumnRenamed("node", "square"), "square", "left")
-    members = materialise(
-        members.selectExpr("x", "y", "id", "coalesce(component, square) AS component")
-    )
-    names = members.groupBy("component").agg(F.expr("min(id) AS cluster"))
-    clustered = members.join(names, "component").selectExpr("x", "y", "'core' AS role", "cluster")
-
-    anchors = clustered.selectExpr("x AS core_x", "y AS core_y", "cluster")
+    cores = _cluster_cores(spots.where("is_core"), radius)
+    anchors = cores.toDF("core_x", "core_y", "cluster")
     borders = (
         join_within(spots.where("NOT is_core"), anchors, ("x", "y"), ("core_x", "core_y"), radius)
         .groupBy("x", "y")
-        .agg(F.expr("'border' AS role"), F.expr("min(cluster) AS cluster"))
-    )
-    return points.join(clustered.union(borders), ["x", "y"], "left").selectExpr(
-        "id", "coalesce(role, 'noise') AS role", "cluster"
+        .agg(F.min("cluster").alias("cluster"), F.lit("border").alias("role"))
     )
+    clustered = cores.withColumn("role", F.lit("core")).unionByName(borders)
+    labelled = points.join(clustered, ["x", "y"], "left").fillna({"role": "noise"})
+    return labelled.select("id", "role", "cluster")
 
 
-def _square(radius: float, depth: int = 0) -> str:
-    side = double(radius * _SIDE / _SPLIT**depth)
-    return f"array({tile_of('x', side)}, {tile_of('y', side)})"
+def _square(radius: float, depth: int = 0) -> Column:
+    side = radius * _SIDE / _SPLIT**depth
+    return F.array(tile_of("x", side), tile_of("y", side))
 
 
 def _mark_cores(points: DataFrame, radius: float, min_points: int) -> DataFrame:
     """The distinct positions with their least ``id``, their ``square`` and ``is_core``."""
     spots = materialise(
         points.groupBy("x", "y")
-        .agg(F.expr("count(*) AS n"), F.expr("min(id) AS id"))
-        .selectExpr("*", f"{_square(radius)} AS square")
+        .agg(F.count("*").alias("n"), F.min("id").alias("id"))
+        .withColumn("square", _square(radius))
     )
-    sparse = spots.groupBy("square").agg(F.expr("sum(n) AS n")).where(f"n < {min_points}")
-    others = spots.selectExpr("x AS other_x", "y AS other_y", "n AS other_n")
+    sparse = spots.groupBy("square").agg(F.sum("n").alias("n")).where(F.col("n") < min_points)
     doubtful = spots.join(sparse, "square", "left_semi")
+    others = spots.select("x", "y", "n").toDF("other_x", "other_y", "other_n")
     counted = (
         join_within(doubtful, others, ("x", "y"), ("other_x", "other_y"), radius)
         .groupBy("x", "y")
-        .agg(F.expr(f"sum(other_n) >= {min_points} AS is_core"))
+        .agg((F.sum("other_n") >= min_points).alias("is_core"))
     )
     return spots.join(counted, ["x", "y"], "left").fillna({"is_core": True})
 
 
+def _cluster_cores(cores: DataFrame, radius: float) -> DataFrame:
+    """The ``x``, ``y`` and ``cluster`` of each core position."""
+    components = connected_components(_link_squares(cores, radius))
+    members = materialise(
+        cores.join(components.withColumnRenamed("node", "square"), "square", "left").select(
+            "x", "y", "id", F.coalesce("component", "square").alias("component")
+        )
+    )
+    names = members.groupBy("component").agg(F.min("id").alias("cluster"))
+    return members.join(names, "component").select("x", "y", "cluster")
+
+
 def _link_squares(cores: DataFrame, radius: float) -> DataFrame:
-    """The pairs of squares (``src``, ``dst``) with two core points near each other."""
-    limit = double(radius * radius)
-    apart = geometry.squared_distance("point_a.x", "point_a.y", "point_b.x", "point_b.y")
-    verdict = f"""CASE WHEN {apart} <= {limit} THEN 'linked'
-        WHEN n_a * n_b <= {_DIRECT_PAIRS} THEN 'compare' ELSE 'split' END"""
+    """The pairs of squares (``src``, ``dst``) with two core points near each other.
+
+    Most pairs are decided by their bounding boxes or by one point of each. Small ones that remain
+    are compared point by point, and large ones are split into parts that are judged the same way.
+    """
+    limit = radius * radius
+    may_be_near = Box.of("box_a").squared_gap(Box.of("box_b")) <= limit
+    is_near = Point.of("point_a").squared_distance(Point.of("point_b")) <= limit
+    is_small = F.col("n_a") <= _DIRECT_PAIRS / F.col("n_b")
+    verdict = F.when(is_near, "linked").when(is_small, "compare").otherwise("split")
     undecided = _adjoining_squares(cores).selectExpr("*", "src AS whole_a", "dst AS whole_b")
     links = []
     for depth in count():
-        members = cores.selectExpr(
-            f"{_square(radius, max(depth - 1, 0))} AS whole",
-            f"{_square(radius, depth)} AS part",
-            "struct(x, y) AS point",
+        members = cores.select(
+            _square(radius, max(depth - 1, 0)).alias("whole"),
+            _square(radius, depth).alias("part"),
+            F.struct("x", "y").alias("point"),
         )
         parts = members.groupBy("whole", "part").agg(
-            F.expr("double(count(*)) AS n"),
-            F.expr(f"{geometry.box_around('point.x', 'point.y')} AS box"),
-            F.expr("min(point) AS point"),
+            F.count("*").alias("n"),
+            Box.around_group("point.x", "point.y").struct().alias("box"),
+            F.min("point").alias("point"),
         )
         judged, n_split = materialise_measured(
             _join_both_sides(undecided, parts, "whole")
-            .where(f"{geometry.squared_box_gap('box_a', 'box_b')} <= {limit}")
-            .selectExpr("src", "dst", "part_a", "part_b", f"{verdict} AS verdict"),
-            "count_if(verdict = 'split')",
+            .where(may_be_near)
+            .select("src", "dst", "part_a", "part_b", verdict.alias("verdict")),
+            F.count_if(F.col("verdict") == "split"),
         )
         compared = _join_both_sides(judged.where("verdict = 'compare'"), members, "part")
-        found = compared.where(f"{apart} <= {limit}").select("src", "dst")
         evident = judged.where("verdict = 'linked'").select("src", "dst")
-        links.append(evident.union(found).distinct())
+        links.append(compared.where(is_near).select("src", "dst").union(evident).distinct())
         if not n_split:
             return reduce(DataFrame.union, links)
         undecided = (
@@ -118,10 +125,14 @@ def _link_squares(cores: DataFrame, radius: float) -> DataFrame:
 
 
 def _adjoining_squares(cores: DataFrame) -> DataFrame:
-    span = range(-_REACH, _REACH + 1)
-    ahead = [f"array(src[0] + {i}, src[1] + {j})" for i in span for j in span if (i, j) > (0, 0)]
-    squares = cores.selectExpr("square AS src").distinct()
-    return squares.selectExpr("src", f"explode(array({', '.join(ahead)})) AS dst")
+    """Each square with the squares ahead of it that are close enough to hold a near point."""
+    steps = [step for step in product(range(-_REACH, _REACH + 1), repeat=2) if step > (0, 0)]
+    return (
+        cores.select(F.col("square").alias("src"))
+        .distinct()
+        .withColumn("step", F.explode(F.lit([list(step) for step in steps])))
+        .select("src", F.array(*(F.get("src", i) + F.get("step", i) for i in (0, 1))).alias("dst"))
+    )
 
 
 def _join_both_sides(pairs: DataFrame, rows: DataFrame, key: str) -> DataFrame:

@@ -8,33 +8,35 @@ from dwellgrid.operators.pings import (
     busy_subscribers,
     in_fix_order,
     last_fix_per_second,
-    route_fixes,
     split_fixes,
 )
 
 
-def dwell_fixes(pings: DataFrame) -> DataFrame:
-    """Fixes that carry all dwell of the raw pings, with no oversized subscriber-hour.
-
-    Busy subscribers are first reduced to one fix per second. Everyone else skips that step, so
-    their pings are shuffled just once, by ``with_dwell``.
-    """
-    return route_fixes(pings, busy_subscribers(pings, per_hour=True), last_fix_per_second)
-
-
 def with_dwell(fixes: DataFrame) -> DataFrame:
     """Add ``hour_start`` and ``duration``, the seconds until the next fix of the same clock hour.
 
     An hour's last fix has duration 0. Fixes of one second follow each other by x, then y.
     Grouping the result by ``hour_start`` and ``imsi`` needs no further shuffle.
     """
-    hourly = fixes.selectExpr("*", f"{floor_seconds('second', HOUR)} AS hour_start")
-    next_second = f"lead(second) OVER ({in_fix_order('hour_start')})"
-    return hourly.repartition("hour_start", "imsi").selectExpr(
-        "*", f"coalesce({next_second} - second, 0) AS duration"
+    second = F.col("second")
+    next_second = F.lead(second).over(in_fix_order("hour_start"))
+    return (
+        fixes.withColumn("hour_start", floor_seconds(second, HOUR))
+        .repartition("hour_start", "imsi")
+        .withColumn("duration", F.zeroifnull(next_second - second))
     )
 
 
+def dwell_fixes(pings: DataFrame) -> DataFrame:
+    """Fixes that carry all dwell of the raw pings, and count all pings of each second.
+
+    Busy subscribers are first reduced to one fix per second, so that no subscriber-hour is
+    oversized. Everyone else skips that step, and their pings are shuffled just once.
+    """
+    ordinary, crowded = split_fixes(pings, busy_subscribers(pings, per_hour=True))
+    return with_dwell(ordinary.unionByName(last_fix_per_second(crowded)))
+
+
 def all_fixes_with_dwell(pings: DataFrame) -> DataFrame:
     """Fixes whose ``n_pings`` and ``duration`` add up to those of the pings at every position.
 

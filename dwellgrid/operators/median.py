@@ -14,8 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellgrid.functions.geometry import distance
-from dwellgrid.functions.numbers import double
+from dwellgrid.functions.geometry import Point
 from dwellgrid.operators.centres import weighted_mean, weighted_mean_centre
 from dwellgrid.sources.scratch import materialise, materialise_measured
 
@@ -37,51 +36,48 @@ def median_centres(
     of the returned point and exceeds the minimum by at most the share ``tolerance``.
     """
     points = materialise(points)
+    means = weighted_mean_centre(points, ["key"], "weight", F.count("*").alias("n"))
     trials, n_open = materialise_measured(
-        weighted_mean_centre(points, ["key"], "weight", "count(*) AS n")
-        .where(f"n > {direct_points}")
-        .select("key", "cx", "cy")
+        means.where(F.col("n") > direct_points).select("key", "cx", "cy"), F.count("*")
     )
     direct = _solve(points.join(trials, "key", "left_anti"), tolerance / 10)
     finished = [direct.select("key", "best.x", "best.y", "best.mean_distance", "sum_weight")]
+    is_close = F.col("mean_distance") <= (1 + tolerance) * F.col("best.lower_limit")
     while n_open:
         if len(finished) > _MAX_TRIALS:
             raise RuntimeError(f"{n_open} median centres did not settle within {tolerance}")
         solved = _solve(
             _condense(points.join(trials, "key")),
             tolerance / 10,
-            "min(cx) AS x",
-            "min(cy) AS y",
-            "sum(total_distance) / sum(weight) AS mean_distance",
+            F.min("cx").alias("x"),
+            F.min("cy").alias("y"),
+            (F.sum("total_distance") / F.sum("weight")).alias("mean_distance"),
         )
-        is_close = f"mean_distance <= {double(1 + tolerance)} * best.lower_limit"
-        judged, n_open = materialise_measured(solved, f"count_if(NOT {is_close})")
+        judged, n_open = materialise_measured(solved, F.count_if(~is_close))
         finished.append(judged.where(is_close).select(finished[0].columns))
-        trials = judged.where(f"NOT {is_close}").selectExpr("key", "best.x AS cx", "best.y AS cy")
+        trials = judged.where(~is_close).select("key", "best.x", "best.y").toDF(*trials.columns)
     return reduce(DataFrame.union, finished)
 
 
 def _condense(points: DataFrame) -> DataFrame:
     """The centroids of polar bins around ``cx``, ``cy``, with their points' exact distances."""
-    placed = points.selectExpr(
-        "*",
-        f"{distance('cx', 'cy', 'x', 'y')} AS radius",
-        f"floor(atan2(y - cy, x - cx) * {double(_SECTORS / math.tau)}) AS sector",
-        f"floor(log({double(_RING_GROWTH)}, greatest(radius, {double(_INNERMOST_RING)}))) AS ring",
-    )
-    return placed.groupBy("key", "cx", "cy", "sector", "ring").agg(
-        F.expr(f"{weighted_mean('x', 'weight')} AS x"),
-        F.expr(f"{weighted_mean('y', 'weight')} AS y"),
-        F.expr("sum(weight) AS weight"),
-        F.expr("sum(weight * radius) AS total_distance"),
+    centre, point = Point.at("cx", "cy"), Point.at("x", "y")
+    radius = centre.distance(point)
+    sector = F.floor(F.atan2(point.y - centre.y, point.x - centre.x) * (_SECTORS / math.tau))
+    ring = F.floor(F.log(_RING_GROWTH, F.greatest(radius, F.lit(_INNERMOST_RING))))
+    return points.groupBy("key", "cx", "cy", sector.alias("sector"), ring.alias("ring")).agg(
+        weighted_mean("x", "weight").alias("x"),
+        weighted_mean("y", "weight").alias("y"),
+        F.sum("weight").alias("weight"),
+        F.sum(F.col("weight") * radius).alias("total_distance"),
     )
 
 
-def _solve(points: DataFrame, tolerance: float, *measures: str) -> DataFrame:
+def _solve(points: DataFrame, tolerance: float, *measures: Column) -> DataFrame:
     groups = points.groupBy("key").agg(
-        F.expr("sort_array(collect_list(struct(x, y, double(weight) AS weight))) AS points"),
-        F.expr("sum(weight) AS sum_weight"),
-        *map(F.expr, measures),
+        F.sort_array(F.collect_list(F.struct("x", "y", "weight"))).alias("points"),
+        F.sum("weight").alias("sum_weight"),
+        *measures,
     )
     return groups.withColumn("best", _median_of("points", tolerance)).drop("points")
 

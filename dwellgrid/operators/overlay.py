@@ -1,11 +1,13 @@
 """Overlay of two polygon layers. Each is a table of identifying columns and ``rings``."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dwellgrid.functions import geometry
-from dwellgrid.functions.numbers import clamp, zero_below
+from dwellgrid.functions.geometry import Box, Edge
+from dwellgrid.functions.numbers import clamp, sum_if, zero_below
+from dwellgrid.functions.polygons import is_usable
 from dwellgrid.operators import tiles
+from dwellgrid.operators.pieces import cut_into_pieces, usable_shapes
 from dwellgrid.operators.point_in_polygon import DEFAULT_TILE_SIZE, PolygonIndex
 from dwellgrid.operators.proximity import join_boxes, outline_stretches
 from dwellgrid.sources.scratch import materialise
@@ -15,8 +17,6 @@ _THINNEST = 1e-7
 
 # A plot is one tile of one subject.
 _PLOT = ["subject", "size", *tiles.TILE]
-_LEFT, _RIGHT = "tile_x * size", "(tile_x + 1) * size"
-_BOTTOM, _TOP = "tile_y * size", "(tile_y + 1) * size"
 
 
 def intersecting_pairs(
@@ -25,27 +25,23 @@ def intersecting_pairs(
     """The ids of all pairs of polygons that cover a common point.
 
     Either their outlines meet, or a whole ring of one lies within the other, which the ring's
-    first vertex shows. Edges are joined tile by tile, never polygon against polygon.
+    first vertex shows. Outlines are joined stretch by stretch, never polygon against polygon.
     """
-    left, right = (side.where(geometry.is_usable("rings")) for side in (left, right))
     ids = [name for side in (left, right) for name in side.columns if name != "rings"]
 
     def rings_within(inner: DataFrame, outer: DataFrame) -> DataFrame:
-        starts = inner.selectExpr("* EXCEPT (rings)", "inline(transform(rings, ring -> ring[0]))")
+        first_vertices = F.inline(F.transform("rings", lambda ring: ring[0]))
+        starts = inner.where(is_usable("rings")).select("*", first_vertices).drop("rings")
         return PolygonIndex(outer, tile_size).join(starts).select(ids)
 
-    near = join_boxes(
-        outline_stretches(left),
-        outline_stretches(right).withColumnsRenamed({"edges": "other_edges", "box": "other_box"}),
-        "box",
-        "other_box",
-        tile_size,
-    )
+    one, other_box = Edge.of("one"), Box.of("other_box")
+    others = outline_stretches(right).withColumnsRenamed({"edges": "others", "box": "other_box"})
     meeting = (
-        near.selectExpr("*", "explode(edges) AS one")
-        .where(geometry.boxes_meet(geometry.edge_box("one"), "other_box"))
-        .selectExpr("*", "explode(other_edges) AS other")
-        .where(geometry.edges_meet("one", "other"))
+        join_boxes(outline_stretches(left), others, Box.of("box"), other_box, tile_size)
+        .withColumn("one", F.explode("edges"))
+        .where(one.box().meets(other_box))
+        .withColumn("other", F.explode("others"))
+        .where(one.meets(Edge.of("other")))
         .select(ids)
     )
     return meeting.union(rings_within(left, right)).union(rings_within(right, left)).distinct()
@@ -61,81 +57,92 @@ def covered_area(
     line through its middle measures it exactly.
     """
     edges = materialise(_edges_by_plot(subjects, covers, tile_size))
+    tile = _tile_box()
     crossings = (
         _slabs(edges)
         .join(edges, _PLOT)
         .where("edge.y1 <= middle AND middle < edge.y2")
-        .selectExpr(
-            "* EXCEPT (edge)", f"{clamp(geometry.x_at('edge', 'middle'), _LEFT, _RIGHT)} AS x"
-        )
+        .withColumn("x", clamp(Edge.of("edge").x_at(F.col("middle")), tile.min_x, tile.max_x))
     )
 
     # Along the line, from right to left, the edges of a polygon lead in and out by turns.
-    line = f"PARTITION BY {', '.join(_PLOT)}, middle, height"
-    steps = crossings.selectExpr(
-        "*", f"if(row_number() OVER ({line}, cover ORDER BY x DESC) % 2 = 1, 1, -1) AS step"
+    line = [*_PLOT, "middle", "height"]
+    place_in_polygon = F.row_number().over(Window.partitionBy(*line, "cover").orderBy(F.desc("x")))
+    leftwards = Window.partitionBy(*line).orderBy(F.desc("x"))
+    so_far = leftwards.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stretches = (
+        crossings.withColumn("step", F.when(place_in_polygon % 2 == 1, 1).otherwise(-1))
+        .withColumns(
+            {
+                "width": F.col("x") - F.coalesce(F.lead("x").over(leftwards), tile.min_x),
+                "in_subject": sum_if(F.isnull("cover"), "step").over(so_far) > 0,
+                "in_cover": sum_if(F.isnotnull("cover"), "step").over(so_far) > 0,
+            }
+        )
+        .where("in_subject")
     )
-    so_far = f"{line} ORDER BY x DESC ROWS UNBOUNDED PRECEDING"
-    stretches = steps.selectExpr(
-        "subject",
-        "height",
-        f"x - coalesce(lead(x) OVER ({line} ORDER BY x DESC), {_LEFT}) AS width",
-        f"sum(if(cover IS NULL, step, 0)) OVER ({so_far}) > 0 AS in_subject",
-        f"sum(if(cover IS NULL, 0, step)) OVER ({so_far}) > 0 AS in_cover",
-    ).where("in_subject")
-    area = f"height * {zero_below('width', _THINNEST)}"
+    area = F.col("height") * zero_below("width", _THINNEST)
     return stretches.groupBy("subject").agg(
-        F.expr(f"sum({area}) AS area"), F.expr(f"sum(if(in_cover, {area}, 0)) AS covered_area")
+        F.sum(area).alias("area"), sum_if(F.col("in_cover"), area).alias("covered_area")
     )
 
 
+def _tile_box() -> Box:
+    column, row, size = F.col("tile_x"), F.col("tile_y"), F.col("size")
+    return Box(column * size, row * size, (column + 1) * size, (row + 1) * size)
+
+
 def _edges_by_plot(subjects: DataFrame, covers: DataFrame, tile_size: float) -> DataFrame:
     """For each plot, the subject's own edges (null ``cover``) and those of the covers."""
-    sides = ", ".join(
-        geometry.edge(x, "box.min_y", x, "box.max_y") for x in ("box.min_x", "box.max_x")
-    )
-    each_edge = f"explode(coalesce(edges, array({sides}))) AS edge"
-    plots = materialise(tiles.cut_into_pieces(tiles.usable_shapes(subjects, tile_size), tile_size))
+    tile, box = _tile_box(), Box.of("box")
+    plots = materialise(cut_into_pieces(usable_shapes(subjects, tile_size), tile_size))
 
     # The piece of a cover on a coarser tile also describes every finer tile within that one.
     probes, shapes = tiles.pair_levels(
-        plots.select(*_PLOT, "level"), tiles.usable_shapes(covers, tile_size)
+        plots.select(*_PLOT, "level"), usable_shapes(covers, tile_size)
     )
-    coarse_size = tiles.size_at(tiles.COARSER_LEVEL, tile_size)
-    probes = probes.selectExpr(
-        "*",
-        *(f"{tiles.tile_of(f'(tile_{a} + 0.5d) * size', coarse_size)} AS coarse_{a}" for a in "xy"),
+    middle, coarse_size = tile.midpoint(), tiles.size_at("level", tile_size)
+    coarse_tile = {
+        "coarse_x": tiles.tile_of(middle.x, coarse_size),
+        "coarse_y": tiles.tile_of(middle.y, coarse_size),
+    }
+    pieces = (
+        cut_into_pieces(shapes, tile_size)
+        .withColumnsRenamed({"tile_x": "coarse_x", "tile_y": "coarse_y"})
+        .drop("level", "size")
     )
-    pieces = tiles.cut_into_pieces(
-        shapes.selectExpr("*", f"{tiles.COARSER_LEVEL} AS level"), tile_size
-    ).selectExpr("* EXCEPT (size, tile_x, tile_y)", "tile_x AS coarse_x", "tile_y AS coarse_y")
-    covering = probes.join(pieces, [*tiles.LEVEL_PAIR, "coarse_x", "coarse_y"]).where(
-        f"box.max_x > {_LEFT} AND box.max_y > {_BOTTOM}"
+    covering = (
+        probes.withColumns(coarse_tile)
+        .join(pieces.hint("merge"), [*coarse_tile, *tiles.LEVEL_PAIR])
+        .where((box.max_x > tile.min_x) & (box.max_y > tile.min_y))
     )
+    sides = F.array(*(Edge(x, box.min_y, x, box.max_y).struct() for x in (box.min_x, box.max_x)))
     return (
-        covering.selectExpr(*_PLOT, "cover", each_edge)
-        .unionByName(plots.selectExpr(*_PLOT, each_edge), allowMissingColumns=True)
+        covering.unionByName(plots, allowMissingColumns=True)
+        .select(*_PLOT, "cover", F.explode(F.coalesce("edges", sides)).alias("edge"))
         .where("edge.y1 < edge.y2")
     )
 
 
 def _slabs(edges: DataFrame) -> DataFrame:
     """The ``middle`` and ``height`` of the slabs of each plot."""
-    borders = [geometry.edge(x, _BOTTOM, x, _TOP) for x in (_LEFT, _RIGHT)]
+    tile, edge, other = _tile_box(), Edge.of("edge"), Edge.of("other")
     leaves_tile = [
-        clamp(geometry.crossing_height("edge", border), "edge.y1", "edge.y2") for border in borders
+        clamp(edge.crossing_height(Edge(x, tile.min_y, x, tile.max_y)), edge.y1, edge.y2)
+        for x in (tile.min_x, tile.max_x)
     ]
-    ends = edges.selectExpr(
-        *_PLOT, f"explode(array(edge.y1, edge.y2, {', '.join(leaves_tile)})) AS y"
-    )
+    ends = edges.select(*_PLOT, F.explode(F.array(edge.y1, edge.y2, *leaves_tile)).alias("y"))
     crossings = (
-        edges.join(edges.selectExpr(*_PLOT, "edge AS other"), _PLOT)
-        .where("edge.y1 <= other.y1 AND other.y1 < edge.y2")
-        .where(geometry.edges_meet("edge", "other"))
-        .selectExpr(*_PLOT, f"{geometry.crossing_height('edge', 'other')} AS y")
+        edges.join(edges.select(*_PLOT, F.col("edge").alias("other")), _PLOT)
+        .where((edge.y1 <= other.y1) & (other.y1 < edge.y2) & edge.meets(other))
+        .select(*_PLOT, edge.crossing_height(other).alias("y"))
     )
-    cuts = ends.union(crossings).selectExpr(*_PLOT, f"{clamp('y', _BOTTOM, _TOP)} AS y").distinct()
-    slabs = cuts.selectExpr(
-        "*", f"lead(y) OVER (PARTITION BY {', '.join(_PLOT)} ORDER BY y) - y AS height"
+    y, height = F.col("y"), F.col("height")
+    return (
+        ends.union(crossings)
+        .withColumn("y", clamp(y, tile.min_y, tile.max_y))
+        .distinct()
+        .withColumn("height", F.lead(y).over(Window.partitionBy(*_PLOT).orderBy(y)) - y)
+        .where(height > 0)
+        .select(*_PLOT, (y + height / 2).alias("middle"), height)
     )
-    return slabs.where("height > 0").selectExpr(*_PLOT, "y + height / 2 AS middle", "height")

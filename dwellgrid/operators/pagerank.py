@@ -4,10 +4,10 @@ import math
 from itertools import pairwise
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellgrid.functions.numbers import double
+from dwellgrid.functions.scoring import weighted_sum
 from dwellgrid.operators.totals import with_totals
 from dwellgrid.sources.scratch import materialise, materialise_measured
 
@@ -15,7 +15,6 @@ _STEPS_PER_SAVE = 6
 
 # A node's mass before each step since the last save, and after the last of them.
 _MASSES = [f"mass_{step}" for step in range(_STEPS_PER_SAVE + 1)]
-_CHANGES = [f"({after} - {before})" for before, after in pairwise(_MASSES)]
 
 
 def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -30,22 +29,21 @@ def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3)
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be from 0 to below 1, not {damping}")
-    ends = edges.selectExpr(
-        "stack(2, src, 0L, weight, dst, weight, 0L) AS (node, weight_in, weight_out)"
-    )
-    nodes = materialise(
-        ends.groupBy("node").agg(
-            F.expr("sum(weight_in) AS weight_in"), F.expr("sum(weight_out) AS weight_out")
-        )
-    )
-    # A loop without share keeps every node in the result and hands on its earlier masses.
-    loops = nodes.selectExpr("node", "node AS dst", "double(null) AS share")
-    outgoing = edges.withColumnRenamed("src", "node").join(nodes, "node")
-    shares = materialise(loops.union(outgoing.selectExpr("node", "dst", "weight / weight_out")))
+    incoming = edges.groupBy("dst").sum("weight").toDF("node", "weight_in")
+    outgoing = edges.groupBy("src").sum("weight").toDF("node", "weight_out")
+    nodes = materialise(incoming.join(outgoing, "node", "full").fillna(0))
 
+    # A loop without share keeps every node in the result and hands on its earlier masses.
+    loops = nodes.select("node", F.col("node").alias("dst"))
+    shares = materialise(
+        edges.withColumnRenamed("src", "node")
+        .join(nodes, "node")
+        .select("node", "dst", F.try_divide("weight", "weight_out").alias("share"))
+        .unionByName(loops, allowMissingColumns=True)
+    )
     masses = _settle(nodes, shares, damping, tolerance / (2 + tolerance) * (1 - damping))
-    scores = with_totals(masses, masses, "sum(mass) AS total")
-    return scores.selectExpr("node", "mass / total AS score").join(nodes, "node")
+    scores = with_totals(masses, masses, F.sum("mass").alias("total"))
+    return scores.select("node", F.try_divide("mass", "total").alias("score")).join(nodes, "node")
 
 
 def _settle(nodes: DataFrame, shares: DataFrame, damping: float, max_change: float) -> DataFrame:
@@ -54,40 +52,42 @@ def _settle(nodes: DataFrame, shares: DataFrame, damping: float, max_change: flo
     After each save the iteration jumps ahead to the blend of its last steps in which their changes
     best cancel (reduced rank extrapolation), for as long as that beats what plain steps guarantee.
     """
-    products = ", ".join(f"sum({one} * {other})" for one in _CHANGES for other in _CHANGES)
-    measures = f"""struct(
-        coalesce(max(abs({_CHANGES[-1]})), 0) AS greatest_change,
-        sum(abs({_CHANGES[-1]})) AS total_change,
-        array({products}) AS products)"""
-    masses, start, guaranteed, may_jump = nodes, "1d", math.inf, True
+    changes = [after - before for before, after in pairwise(map(F.col, _MASSES))]
+    progress = F.struct(
+        F.zeroifnull(F.max(F.abs(changes[-1]))),
+        F.sum(F.abs(changes[-1])),
+        F.array(*(F.sum(one * other) for one in changes for other in changes)),
+    )
+    steps = _step_aggregates(damping)
+    masses, start, guaranteed, may_jump = nodes, F.lit(1.0), math.inf, True
     while True:
-        masses, progress = materialise_measured(
-            _take_steps(masses.selectExpr("node", f"{start} AS mass_0"), shares, damping), measures
-        )
-        if progress.greatest_change <= max_change:
-            return masses.selectExpr("node", f"{_MASSES[-1]} AS mass")
-        may_jump = may_jump and progress.total_change <= guaranteed
-        guaranteed = progress.total_change * damping**_STEPS_PER_SAVE
-        start = _best_blend(progress.products) if may_jump else _MASSES[-1]
-
-
-def _take_steps(masses: DataFrame, shares: DataFrame, damping: float) -> DataFrame:
-    for step in range(1, _STEPS_PER_SAVE + 1):
-        earlier = [f"max(if(share IS NULL, {name}, null)) AS {name}" for name in _MASSES[:step]]
-        inflow = f"coalesce(sum({_MASSES[step - 1]} * share), 0)"
-        new = f"{double(1 - damping)} + {double(damping)} * {inflow} AS {_MASSES[step]}"
-        # The masses already lie by node and the shuffled shares are reused: one shuffle a step.
-        masses = (
-            shares.join(masses.hint("merge"), "node")
-            .groupBy(F.expr("dst AS node"))
-            .agg(*map(F.expr, earlier), F.expr(new))
-        )
-    return masses
-
-
-def _best_blend(products: list[float]) -> str:
+        masses = masses.select("node", start.alias(_MASSES[0]))
+        for aggregates in steps:
+            # The masses already lie by node and the shuffled shares are reused: one shuffle a step.
+            arriving = shares.join(masses.hint("merge"), "node").groupBy("dst")
+            masses = arriving.agg(*aggregates).withColumnRenamed("dst", "node")
+        masses, (greatest_change, total_change, products) = materialise_measured(masses, progress)
+        if greatest_change <= max_change:
+            return masses.select("node", F.col(_MASSES[-1]).alias("mass"))
+        may_jump = may_jump and total_change <= guaranteed
+        guaranteed = total_change * damping**_STEPS_PER_SAVE
+        start = _best_blend(products) if may_jump else F.col(_MASSES[-1])
+
+
+def _step_aggregates(damping: float) -> list[list[Column]]:
+    """For each step, the aggregates that keep a node's earlier masses and give its next one."""
+    share = F.col("share")
+    kept, steps = [], []
+    for before, after in pairwise(_MASSES):
+        mass = F.col(before)
+        kept.append(F.max(F.when(F.isnull(share), mass)).alias(before))
+        inflow = F.zeroifnull(F.sum(mass * share))
+        steps.append([*kept, (1 - damping + damping * inflow).alias(after)])
+    return steps
+
+
+def _best_blend(products: list[float]) -> Column:
     gram = np.reshape(products, (_STEPS_PER_SAVE, _STEPS_PER_SAVE))
     steadied = gram / gram.trace() + 1e-13 * np.eye(_STEPS_PER_SAVE)
     weights = np.linalg.solve(steadied, np.ones(_STEPS_PER_SAVE))
-    terms = zip(weights / weights.sum(), _MASSES[1:])
-    return " + ".join(f"{double(weight)} * {name}" for weight, name in terms)
+    return weighted_sum(dict(zip(_MASSES[1:], (weights / weights.sum()).tolist())))

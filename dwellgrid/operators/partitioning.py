@@ -26,15 +26,13 @@ def salted_join(
     Only the right rows of those keys are copied. ``left`` is read twice and should hold no
     repeated rows. Neither side is broadcast, as Spark cannot estimate the size of exploded rows.
     """
-    sizes = left.groupBy(*keys).agg(F.expr(f"ceil(count(*) / {rows_per_salt}) AS n_salts"))
-    crowded, n_crowded = materialise_measured(sizes.where("n_salts > 1"))
+    sizes = left.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("n_salts"))
+    crowded, n_crowded = materialise_measured(sizes.where("n_salts > 1"), F.count("*"))
     if n_crowded:
-        n_salts = "coalesce(n_salts, 1)"
-        left = left.join(crowded, keys, "left").selectExpr(
-            *left.columns, f"pmod(xxhash64({', '.join(left.columns)}), {n_salts}) AS salt"
-        )
-        right = right.join(crowded, keys, "left").selectExpr(
-            *right.columns, f"explode(sequence(0, {n_salts} - 1)) AS salt"
-        )
+        n_salts = F.coalesce("n_salts", F.lit(1))
+        one_salt = F.pmod(F.xxhash64(*left.columns), n_salts)
+        every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+        left = left.join(crowded, keys, "left").withColumn("salt", one_salt).drop("n_salts")
+        right = right.join(crowded, keys, "left").withColumn("salt", every_salt).drop("n_salts")
         keys = [*keys, "salt"]
     return spread(left, *keys).join(spread(right, *keys).hint("merge"), keys).drop("salt")

@@ -4,100 +4,98 @@ A fix is a row of ``imsi``, ``second`` (local time), ``x``, ``y`` and ``n_pings`
 valid pings that it stands for.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dwellgrid.functions.clock import hour_start, read_time, to_seconds
+from dwellgrid.functions.clock import hour_number, read_time, to_seconds
 from dwellgrid.functions.numbers import is_finite
-from dwellgrid.functions.text import is_one_of
-
-HAS_POSITION = f"({is_finite('x')} AND {is_finite('y')})"
 
 # Valid pings that agree in these columns are repeats of one another.
 PING_IDENTITY = ["ping_time", "imsi", "x", "y"]
 
-# What makes a ping invalid, in the order in which faults are reported.
-FAULTS = {
-    "no_imsi": "imsi IS NULL",
-    "bad_time": "ping_time IS NULL",
-    "bad_position": f"NOT {HAS_POSITION}",
-}
+# What can make a ping invalid, in the order in which faults are reported.
+FAULTS = NO_IMSI, BAD_TIME, BAD_POSITION = "no_imsi", "bad_time", "bad_position"
 
 # About this many pings of one subscriber are too many to be sorted together by one task.
 BUSY_PINGS = 10_000
 PROBE_FRACTION = 0.001
-_MAX_BUSY = 10_000
-
-
-def with_ping_time(pings: DataFrame) -> DataFrame:
-    """Add ``ping_time``, the time read from ``date_time``, null if that is unreadable."""
-    # Spark copies a plain column's expression into every filter on it; as the output of a
-    # generator the text is parsed only once.
-    return pings.selectExpr("*", f"explode(array({read_time('date_time')})) AS ping_time")
+MAX_BUSY_SUBSCRIBERS = 5_000
 
 
 def check_pings(pings: DataFrame) -> DataFrame:
     """Add ``ping_time`` and ``reason``, the first fault of a ping; null for a valid one."""
-    cases = " ".join(f"WHEN {test} THEN '{fault}'" for fault, test in FAULTS.items())
-    return with_ping_time(pings).selectExpr("*", f"CASE {cases} END AS reason")
+    reason = (
+        F.when(F.isnull("imsi"), NO_IMSI)
+        .when(F.isnull("ping_time"), BAD_TIME)
+        .when(~_has_position(), BAD_POSITION)
+    )
+    return pings.withColumn("ping_time", _ping_time()).withColumn("reason", reason)
 
 
 def keep_valid(pings: DataFrame) -> DataFrame:
     """The pings that have a subscriber, a finite position and a readable ``ping_time``."""
-    located = pings.where(f"imsi IS NOT NULL AND {HAS_POSITION}")
-    return with_ping_time(located).where("ping_time IS NOT NULL")
+    located = pings.where(F.isnotnull("imsi") & _has_position())
+    return located.withColumn("ping_time", _ping_time()).where(F.isnotnull("ping_time"))
 
 
 def to_fixes(valid: DataFrame) -> DataFrame:
     """One fix for each valid ping."""
-    return valid.selectExpr(
-        "imsi", f"{to_seconds('ping_time')} AS second", "x", "y", "1L AS n_pings"
-    )
+    second = to_seconds("ping_time").alias("second")
+    return valid.select("imsi", second, "x", "y", F.lit(1).alias("n_pings"))
 
 
-def in_fix_order(period: str) -> str:
+def in_fix_order(period: str) -> WindowSpec:
     """The window that orders each subscriber's fixes within a period by second, x and y."""
     # Spark sorts fastest on a leading key's first eight bytes, which nearly all imsi share.
-    return f"PARTITION BY xxhash64(imsi, {period}), {period}, imsi ORDER BY second, x, y"
+    leading_key = F.xxhash64("imsi", period)
+    return Window.partitionBy(leading_key, period, "imsi").orderBy("second", "x", "y")
 
 
-def last_fix_per_second(fixes: DataFrame, *measures: str) -> DataFrame:
+def last_fix_per_second(fixes: DataFrame, *measures: Column) -> DataFrame:
     """Reduce each subscriber's second to its last fix by x and y, the only one with dwell.
 
     The reduction happens before the shuffle and leaves at most 3,600 rows of a subscriber-hour.
     ``measures`` are further aggregates to take over each second.
     """
     seconds = fixes.groupBy("second", "imsi").agg(
-        F.expr("max(struct(x, y)) AS last"),
-        F.expr("sum(n_pings) AS n_pings"),
-        *map(F.expr, measures),
+        F.max(F.struct("x", "y")).alias("last"), F.sum("n_pings").alias("n_pings"), *measures
     )
-    return seconds.selectExpr("* EXCEPT (last)", "last.x", "last.y")
+    return seconds.select("*", "last.*").drop("last")
 
 
 def busy_subscribers(pings: DataFrame, per_hour: bool = False) -> list[str]:
     """The identities, such as test rigs, with too many pings in all, or in one clock hour.
 
-    They are recognised from a thin probe. The answer only decides which way a subscriber's pings
-    take; both ways process every ping and give the same result.
+    The busiest are recognised from a thin probe. The answer only decides which way a subscriber's
+    pings take; both ways process every ping and give the same result.
     """
-    probe = pings.sample(fraction=PROBE_FRACTION, seed=0).where("imsi IS NOT NULL")
-    period = [F.expr(hour_start(read_time("date_time")))] if per_hour else []
-    sizes = probe.groupBy("imsi", *period).count().where(f"count >= {BUSY_PINGS * PROBE_FRACTION}")
-    return sorted({row["imsi"] for row in sizes.orderBy(F.desc("count")).take(_MAX_BUSY)})
+    probe = pings.sample(fraction=PROBE_FRACTION, seed=0).where(F.isnotnull("imsi"))
+    if per_hour:
+        groups = keep_valid(probe).groupBy("imsi", hour_number("ping_time"))
+    else:
+        groups = probe.groupBy("imsi")
+    oversized = groups.count().where(F.col("count") >= BUSY_PINGS * PROBE_FRACTION)
+    busiest = oversized.orderBy(F.desc("count")).take(MAX_BUSY_SUBSCRIBERS)
+    return sorted({row["imsi"] for row in busiest})
 
 
 def split_fixes(pings: DataFrame, busy: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The fixes of the raw pings: those of ordinary subscribers and those of the busy ones."""
-    fixes, is_busy = to_fixes(keep_valid(pings)), is_one_of("imsi", busy)
-    return fixes.where(f"NOT {is_busy}"), fixes.where(is_busy)
+    fixes = to_fixes(keep_valid(pings))
+    is_busy = F.col("imsi").isin(*busy) if busy else F.lit(False)
+    return fixes.where(~is_busy), fixes.where(is_busy)
+
+
+@cache
+def _has_position() -> Column:
+    return is_finite("x") & is_finite("y")
 
 
-def route_fixes(
-    pings: DataFrame, busy: Sequence[str], condense: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """The fixes of the raw pings, of which those of the ``busy`` subscribers are condensed."""
-    ordinary, crowded = split_fixes(pings, busy)
-    return ordinary.unionByName(condense(crowded), allowMissingColumns=True)
+@cache
+def _ping_time() -> Column:
+    # Spark copies a plain column's expression into every filter on it; as the output of a
+    # generator the text is parsed only once.
+    return F.explode(F.array(read_time("date_time")))

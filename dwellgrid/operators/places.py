@@ -2,17 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellgrid.sources.schemas import PLACE_NAMES
 
 # A district is known only together with its parents, since names recur.
 DISTRICT_NAMES = PLACE_NAMES[:3]
-DISTRICT = f"struct({', '.join(DISTRICT_NAMES)})"
 
 
-def roll_up_places(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> DataFrame:
+def roll_up_places(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """Aggregate by ``keys`` at each ``level``, from 0 for everything to 4 for villages.
 
     Names below the level are null; the level tells them from names that are null in the data.
@@ -20,6 +19,6 @@ def roll_up_places(rows: DataFrame, keys: Sequence[str], *aggregates: str) -> Da
     depth = len(PLACE_NAMES)
     levels = [[*PLACE_NAMES[:level], *keys] for level in range(depth + 1)]
     totals = rows.groupingSets(levels, *PLACE_NAMES, *keys).agg(
-        F.expr(f"{depth} - bit_count(grouping_id()) AS level"), *map(F.expr, aggregates)
+        *aggregates, (depth - F.bit_count(F.grouping_id())).alias("level")
     )
-    return totals.selectExpr("level", "* EXCEPT (level)")
+    return totals.select("level", *totals.columns[:-1])

@@ -1,11 +1,16 @@
 """The spatial join of points to the polygons that cover them."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+from typing import Literal
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellgrid.functions import geometry
+from dwellgrid.functions.geometry import Box, Point
 from dwellgrid.functions.numbers import clamp
-from dwellgrid.operators import tiles
+from dwellgrid.functions.polygons import edges_cover
+from dwellgrid.operators.pieces import cut_into_pieces, usable_shapes
+from dwellgrid.operators.tiles import TILE, size_at, tile_of
 from dwellgrid.sources.scratch import materialise_measured
 
 DEFAULT_TILE_SIZE = 1000.0
@@ -16,11 +21,13 @@ BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
 # The memory for a piece without its attributes, an attribute without its content, and an edge.
 _PIECE_BYTES = 160
 _ATTRIBUTE_BYTES = 16
-_EDGE_BYTES = 56
+_EDGE_BYTES = 72
+
+_PIECE_COLUMNS = {name: f"piece_{name}" for name in ("level", *TILE, "box", "strips")}
 
 
 class PolygonIndex:
-    """Polygons cut along a tile grid, ready to be joined with any number of point tables.
+    """Polygons cut along a tile grid and saved, ready to be joined with any number of point tables.
 
     Each point falls into one tile, so points are never multiplied and a pair meets only once.
     It is tested against the few edges at its own height in its own tile, and against none at
@@ -39,60 +46,76 @@ class PolygonIndex:
     ):
         self._tile_size = tile_size
         self._attributes = [name for name in polygons.columns if name != "rings"]
-        pieces = tiles.cut_into_pieces(tiles.usable_shapes(polygons, tile_size), tile_size)
-        piece_bytes = f"""{_PIECE_BYTES + _ATTRIBUTE_BYTES * len(self._attributes)}
-            + octet_length(cast(struct({', '.join(self._attributes)}) AS string))
-            + {_EDGE_BYTES}L * coalesce(array_size(flatten(strips)) + array_size(strips), 0)"""
-        pieces, measured = materialise_measured(
-            pieces.selectExpr("* EXCEPT (size, edges)", f"{_in_strips('edges')} AS strips"),
-            f"struct(collect_set(level) AS levels, coalesce(sum({piece_bytes}), 0) AS n_bytes)",
+        pieces = cut_into_pieces(usable_shapes(polygons, tile_size), tile_size)
+        pieces, (levels, n_bytes) = materialise_measured(
+            pieces.withColumn("strips", _edges_by_strip()).drop("size", "edges"),
+            F.struct(F.collect_set("level"), F.zeroifnull(F.sum(self._piece_bytes()))),
         )
-        self._levels = sorted(measured.levels) or [0]
-        self._pieces = pieces.selectExpr(
-            *self._attributes,
-            *(f"{name} AS piece_{name}" for name in ("level", *tiles.TILE, "box", "strips")),
-        ).hint("broadcast" if measured.n_bytes <= broadcast_limit else "merge")
+        self._levels = sorted(levels) or [0]
+        strategy = "broadcast" if n_bytes <= broadcast_limit else "merge"
+        self._pieces = pieces.withColumnsRenamed(_PIECE_COLUMNS).hint(strategy)
 
-    def join(self, points: DataFrame, x: str = "x", y: str = "y", how: str = "inner") -> DataFrame:
+    def join(
+        self,
+        points: DataFrame,
+        x: str = "x",
+        y: str = "y",
+        how: Literal["inner", "left", "left_anti"] = "inner",
+    ) -> DataFrame:
         """Add the attributes of every polygon that covers a point, its boundary included.
 
         With ``how="left"`` an uncovered point stays, with null attributes; ``"left_anti"`` gives
         just the uncovered points. An index too large to broadcast is joined by sorting, where
         adaptive execution splits the partition of a crowded tile.
         """
-        if len(self._levels) > 1 and how != "inner":
-            return self._join_outer_across_levels(points, x, y, how)
-        level = str(self._levels[0])
-        probes = points
-        if len(self._levels) > 1:
-            level = "probe_level"
-            probes = points.withColumn(level, F.explode(F.lit(self._levels)))
-        size = tiles.size_at(level, self._tile_size)
-        strip = f"piece_strips[{_strip_of(y, 'piece_tile_y', size, 'size(piece_strips)')}]"
-        covered = f"""
-            piece_level = {level}
-            AND piece_tile_x = {tiles.tile_of(x, size)}
-            AND piece_tile_y = {tiles.tile_of(y, size)}
-            AND {geometry.box_covers('piece_box', x, y)}
-            AND (piece_strips IS NULL OR {geometry.edges_cover(strip, x, y)})"""
-        added = [] if how == "left_anti" else self._attributes
-        return probes.join(self._pieces, F.expr(covered), how).selectExpr(*points.columns, *added)
-
-    def _join_outer_across_levels(self, points: DataFrame, x: str, y: str, how: str) -> DataFrame:
-        """A point is uncovered only if no level covers it, which takes a second join to tell."""
-        matches = self.join(points.select(x, y).distinct(), x, y)
-        added = self._attributes if how == "left" else []
-        return points.join(matches, [x, y], how).select(*points.columns, *added)
-
-
-def _strip_of(y: str, tile_y: str, size: str, n_strips: str) -> str:
-    """Which of a tile's level strips holds a height."""
-    return f"int({clamp(f'({y} / {size} - {tile_y}) * {n_strips}', '0', f'{n_strips} - 1')})"
-
-
-def _in_strips(edges: str) -> str:
-    """For each strip of the tile, the edges that reach it; the more edges, the more strips."""
-    n_strips = f"int(ceil(sqrt(array_size({edges}))))"
-    lowest, highest = (_strip_of(y, "tile_y", "size", n_strips) for y in ("e.y1", "e.y2"))
-    return f"""transform(sequence(0, {n_strips} - 1),
-        strip -> filter({edges}, e -> {lowest} <= strip AND strip <= {highest}))"""
+        if len(self._levels) == 1:
+            joined = points.join(self._pieces, _covers(x, y, self._levels[0], self._tile_size), how)
+        elif how == "inner":
+            probes = points.withColumn("probe_level", F.explode(F.lit(self._levels)))
+            joined = probes.join(self._pieces, _covers(x, y, "probe_level", self._tile_size))
+        else:
+            # A point is uncovered only if no level covers it, which takes a second join to tell.
+            joined = points.join(self.join(points.select(x, y).distinct(), x, y), [x, y], how)
+        return joined.select(*points.columns, *([] if how == "left_anti" else self._attributes))
+
+    def _piece_bytes(self) -> Column:
+        fixed = _PIECE_BYTES + _ATTRIBUTE_BYTES * len(self._attributes)
+        content = F.octet_length(F.struct(*self._attributes).cast("string"))
+        n_edges = F.zeroifnull(F.array_size(F.flatten("strips"))).cast("bigint")
+        return n_edges * _EDGE_BYTES + content + fixed
+
+
+@cache
+def _covers(x: str, y: str, level: int | str, tile_size: float) -> Column:
+    """The join condition, at a fixed level or at the level in a column of the points."""
+    point, tile_y, strips = Point.at(x, y), F.col("piece_tile_y"), F.col("piece_strips")
+    level = F.col(level) if isinstance(level, str) else F.lit(level)
+    size = size_at(level, tile_size)
+    edges = strips[_strip_of(point.y, tile_y, size, F.size(strips))]
+    return (
+        (F.col("piece_tile_x") == tile_of(point.x, size))
+        & (tile_y == tile_of(point.y, size))
+        & (F.col("piece_level") == level)
+        & Box.of("piece_box").covers(point)
+        & (strips.isNull() | edges_cover(edges, point))
+    )
+
+
+@cache
+def _edges_by_strip() -> Column:
+    """For each level strip of a piece's tile, the edges that reach it; more edges, more strips."""
+    tile_y, size = F.col("tile_y"), F.col("size")
+    n_strips = F.ceil(F.sqrt(F.array_size("edges"))).cast("int")
+
+    def edges_in(strip: Column) -> Column:
+        def reaches(edge: Column) -> Column:
+            lowest, highest = (_strip_of(edge[y], tile_y, size, n_strips) for y in ("y1", "y2"))
+            return strip.between(lowest, highest)
+
+        return F.filter("edges", reaches)
+
+    return F.transform(F.sequence(F.lit(0), n_strips - 1), edges_in)
+
+
+def _strip_of(y: Column, tile_y: Column, size: Column, n_strips: Column) -> Column:
+    return clamp((y / size - tile_y) * n_strips, 0, n_strips - 1).cast("int")

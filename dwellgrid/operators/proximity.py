@@ -1,194 +1,89 @@
-"""Joins by nearness in the plane.
+"""Joins by nearness in the plane, as equi-joins on tiles in which crowded tiles are salted.
 
 Both sides of a join are read more than once and must not share column names.
 """
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellgrid.functions import geometry
-from dwellgrid.functions.numbers import double
+from dwellgrid.functions.geometry import Box, Point
+from dwellgrid.functions.polygons import is_usable, polygon_edges
 from dwellgrid.operators import tiles
 from dwellgrid.operators.partitioning import salted_join, spread
-from dwellgrid.sources.scratch import materialise, materialise_measured
-
-Point = tuple[str, str]
+from dwellgrid.sources.scratch import materialise
 
 # A search reaches this much further than asked, so that rounding cannot hide a candidate.
-_SLACK = 1 + 1e-9
-
-# Each step of the search for a far target splits a square into this many columns and rows.
-_FAN_OUT = 8
+SLACK = 1 + 1e-9
 
 # Outlines are searched in stretches of this many edges.
-_STRETCH_EDGES = 16
+STRETCH_EDGES = 16
 
 
 def join_within(
-    left: DataFrame, right: DataFrame, left_point: Point, right_point: Point, radius: float
+    left: DataFrame,
+    right: DataFrame,
+    left_point: tuple[str, str],
+    right_point: tuple[str, str],
+    radius: float,
 ) -> DataFrame:
     """The pairs of rows whose points are at most ``radius`` apart, with ``squared_distance``.
 
     Each left row is sent to the nine tiles around it, so the smaller table should be left.
     """
-    size = double(radius)
-    around = geometry.square_around(*left_point, radius * _SLACK)
-    placed = right.selectExpr(
-        "*", *(f"{tiles.tile_of(c, size)} AS {name}" for c, name in zip(right_point, tiles.TILE))
+    centre = Point.at(*left_point)
+    searching = tiles.explode_box(left, Box.around(centre, radius * SLACK), radius)
+    return (
+        salted_join(tiles.with_tile(right, *right_point, radius), searching, tiles.TILE)
+        .withColumn("squared_distance", centre.squared_distance(Point.at(*right_point)))
+        .where(F.col("squared_distance") <= radius * radius)
+        .drop(*tiles.TILE)
     )
-    pairs = salted_join(tiles.explode_box(left, around, size), placed, tiles.TILE)
-    return pairs.selectExpr(
-        "* EXCEPT (tile_x, tile_y)",
-        f"{geometry.squared_distance(*left_point, *right_point)} AS squared_distance",
-    ).where(f"squared_distance <= {double(radius * radius)}")
 
 
 def join_boxes(
-    left: DataFrame, right: DataFrame, left_box: str, right_box: str, tile_size: float
+    left: DataFrame, right: DataFrame, left_box: Box, right_box: Box, tile_size: float
 ) -> DataFrame:
     """The pairs of rows whose boxes share at least one point.
 
     A pair counts only in the tile that holds the lower left corner of the overlap, so it appears
-    once without a further shuffle.
+    once without a further shuffle. One of the boxes starts in that tile's column, one in its row.
     """
     left, right = tiles.pair_levels(
-        left.selectExpr("*", f"{tiles.level_of(left_box, tile_size)} AS level"),
-        right.selectExpr("*", f"{tiles.level_of(right_box, tile_size)} AS level"),
+        left.withColumn("level", tiles.level_of(left_box, tile_size)),
+        right.withColumn("level", tiles.level_of(right_box, tile_size)),
     )
-    size = tiles.size_at(tiles.COARSER_LEVEL, tile_size)
+    size = tiles.size_at("level", tile_size)
     keys = tiles.TILE + tiles.LEVEL_PAIR
 
-    def on_tiles(rows: DataFrame, box: str, side: str) -> DataFrame:
-        starts = [f"tile_{a} = {tiles.tile_of(f'{box}.min_{a}', size)} AS {a}" for a in "xy"]
-        return tiles.explode_box(rows, box, size).selectExpr(
-            "*", f"struct({', '.join(starts)}) AS {side}_starts"
+    def on_tiles(rows: DataFrame, box: Box, name: str) -> DataFrame:
+        starts = F.struct(
+            (F.col("tile_x") == tiles.tile_of(box.min_x, size)).alias("x"),
+            (F.col("tile_y") == tiles.tile_of(box.min_y, size)).alias("y"),
         )
+        return tiles.explode_box(rows, box, size).withColumn(name, starts).drop("level")
 
+    pairs = salted_join(
+        on_tiles(left, left_box, "left_starts"), on_tiles(right, right_box, "right_starts"), keys
+    )
     return (
-        salted_join(on_tiles(left, left_box, "left"), on_tiles(right, right_box, "right"), keys)
-        .where("(left_starts.x OR right_starts.x) AND (left_starts.y OR right_starts.y)")
-        .where(geometry.boxes_meet(left_box, right_box))
+        pairs.where("(left_starts.x OR right_starts.x) AND (left_starts.y OR right_starts.y)")
+        .where(left_box.meets(right_box))
         .drop(*keys, "left_starts", "right_starts")
     )
 
 
 def outline_stretches(polygons: DataFrame) -> DataFrame:
-    """Replace the ``rings`` of usable polygons by rows of a few successive ``edges`` in a ``box``."""
-    outlines = spread(polygons).where(geometry.is_usable("rings")).selectExpr(
-        "* EXCEPT (rings)", "explode(rings) AS ring"
-    )
-    stretches = outlines.selectExpr(
-        "* EXCEPT (ring)", f"{geometry.ring_edges('ring')} AS outline"
-    ).selectExpr(
-        "* EXCEPT (outline)", f"explode({geometry.in_runs('outline', _STRETCH_EDGES)}) AS edges"
-    )
-    return materialise(stretches.selectExpr("*", f"{geometry.edges_box('edges')} AS box"))
-
+    """The outlines of the usable polygons, as rows of a few successive ``edges`` and their ``box``.
 
-def nearest_outlines(
-    points: DataFrame, polygons: DataFrame, max_distance: float, tie: float
-) -> DataFrame:
-    """For distinct points ``x``, ``y``, the polygons whose outline is nearest, and its ``distance``.
-
-    Those within ``tie`` of the least distance are all returned, and none beyond ``max_distance``.
-    A first join measures one edge per stretch of outline. That limits how far the second join,
-    which measures every edge, has to look.
+    Stretches are far fewer than edges, and their boxes far tighter than those of whole polygons.
     """
-    ids = [name for name in polygons.columns if name != "rings"]
-    stretches = outline_stretches(polygons)
-
-    def join_stretches(probes: DataFrame) -> DataFrame:
-        around = geometry.box("x - reach", "y - reach", "x + reach", "y + reach")
-        gap = geometry.squared_box_gap(geometry.box("x", "y", "x", "y"), "box")
-        pairs = join_boxes(probes, stretches, around, "box", tile_size=max_distance)
-        return pairs.where(f"{gap} <= reach * reach")
-
-    limit, margin = double(max_distance), double(2 * tie)
-    some_edge = f"min({geometry.distance_to_edge('edges[0]', 'x', 'y')})"
-    bounded = materialise(
-        join_stretches(points.selectExpr("*", f"{limit} + {margin} AS reach"))
-        .groupBy("x", "y")
-        .agg(F.expr(f"least({some_edge}, {limit}) * {double(_SLACK)} + {margin} AS reach"))
-    )
-    return (
-        join_stretches(bounded)
-        .selectExpr("x", "y", *ids, "explode(edges) AS edge")
-        .groupBy("x", "y", *ids)
-        .agg(F.expr(f"min({geometry.distance_to_edge('edge', 'x', 'y')}) AS distance"))
-        .where(f"distance <= {limit}")
-        .selectExpr("*", "min(distance) OVER (PARTITION BY x, y) AS least")
-        .where(f"distance <= least + {double(tie)}")
-        .drop("least")
-    )
-
-
-def nearest_target(origins: DataFrame, targets: DataFrame, usual_distance: float) -> DataFrame:
-    """For each origin the nearest target, however far away; ties go to the smallest target.
-
-    Takes ``origin``, ``x``, ``y`` and ``target``, ``x``, ``y``, and reads both repeatedly. Returns
-    ``origin``, ``target`` and ``distance``, null where there are no targets at all. One join
-    settles the origins with a target within ``usual_distance``, which affects speed only.
-    """
-    spots = targets.groupBy(F.expr("x AS target_x"), F.expr("y AS target_y")).agg(
-        F.expr("min(target) AS target")
-    )
-    close = join_within(origins, spots, ("x", "y"), ("target_x", "target_y"), usual_distance)
-    found, n_open = materialise_measured(
-        origins.join(_keep_nearest(close), "origin", "left"), "count_if(distance IS NULL)"
-    )
-    if not n_open or spots.isEmpty():
-        return found.drop("x", "y")
-    remote = found.where("distance IS NULL").select("origin", "x", "y")
-    far = _keep_nearest(_descend(remote, spots, usual_distance))
-    return found.where("distance IS NOT NULL").drop("x", "y").unionByName(far)
-
-
-def _keep_nearest(candidates: DataFrame) -> DataFrame:
-    best = candidates.groupBy("origin").agg(F.expr("min(struct(squared_distance, target)) AS best"))
-    return best.selectExpr("origin", "best.target", "sqrt(best.squared_distance) AS distance")
-
-
-def _descend(origins: DataFrame, spots: DataFrame, leaf_size: float) -> DataFrame:
-    """Candidates that include each origin's nearest targets, found by branch and bound.
-
-    Targets are grouped into ever smaller squares. An origin follows only the squares that can
-    still hold something nearer than a target it is sure of, so it meets few of them per step.
-    """
-    spots, extent = materialise_measured(spots, geometry.box_around("target_x", "target_y"))
-    width = max(extent.max_x - extent.min_x, extent.max_y - extent.min_y, leaf_size)
-    top_level = math.ceil(math.log(2 * width / leaf_size, _FAN_OUT))
-
-    def square(level: int) -> str:
-        size = double(leaf_size * _FAN_OUT**level)
-        column = tiles.tile_of(f"target_x - ({double(extent.min_x)})", size)
-        row = tiles.tile_of(f"target_y - ({double(extent.min_y)})", size)
-        return f"array({column}, {row})"
-
-    # Stored, so that the first step is planned as the same equi-join as all the others.
-    following = materialise(origins.selectExpr("*", "array(0L, 0L) AS square"))
-    for level in range(top_level, 0, -1):
-        parts = spots.groupBy(
-            F.expr(f"{square(level)} AS square"), F.expr(f"{square(level - 1)} AS part")
-        ).agg(F.expr(f"{geometry.box_around('target_x', 'target_y')} AS box"))
-        gap = geometry.squared_box_gap(geometry.box("x", "y", "x", "y"), "box")
-        following = (
-            following.join(parts, "square")
-            .selectExpr("*", f"min({_surely_within('box')}) OVER (PARTITION BY origin) AS bound")
-            .where(f"{gap} <= bound")
-            .selectExpr(*origins.columns, "part AS square")
-        )
-    leaves = spots.selectExpr("*", f"{square(0)} AS square")
-    return following.join(leaves, "square").selectExpr(
-        "*", f"{geometry.squared_distance('x', 'y', 'target_x', 'target_y')} AS squared_distance"
-    )
-
-
-def _surely_within(box: str) -> str:
-    """A squared distance within which a tight box holds a point: each of its sides holds one."""
-    a, b, c, d = (
-        geometry.squared_distance("x", "y", f"{box}.{across}_x", f"{box}.{up}_y")
-        for across, up in (("min", "min"), ("min", "max"), ("max", "max"), ("max", "min"))
+    starts = F.sequence(F.lit(1), F.size("outline"), F.lit(STRETCH_EDGES))
+    stretches = F.transform(starts, lambda start: F.slice("outline", start, STRETCH_EDGES))
+    box = Box.around_arrays(F.concat("edges.x1", "edges.x2"), F.concat("edges.y1", "edges.y2"))
+    return materialise(
+        spread(polygons.where(is_usable("rings")))
+        .withColumn("outline", polygon_edges("rings"))
+        .withColumn("edges", F.explode(stretches))
+        .withColumn("box", box.struct())
+        .drop("rings", "outline")
     )
-    return f"least(greatest({a}, {b}), greatest({b}, {c}), greatest({c}, {d}), greatest({d}, {a}))"

@@ -19,6 +19,6 @@ def number_rows(rows: DataFrame, name: str, *order: Column) -> DataFrame:
     )
     sizes = dict(ranged.groupBy("range_no").count().collect())
     starts = accumulate((sizes.get(i, 0) for i in range(max(sizes, default=0))), initial=0)
-    start = F.expr(f"array({', '.join(f'{n}L' for n in starts)})[range_no]")
+    start = F.get(F.lit(list(starts)), "range_no").cast("bigint")
     place = F.row_number().over(Window.partitionBy("range_no").orderBy(*order))
     return ranged.withColumn(name, start + place).drop("range_no")

@@ -7,11 +7,9 @@ the covariances of a few columns, and each group's normal equations are solved o
 from collections.abc import Sequence
 from itertools import combinations_with_replacement, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellgrid.functions.numbers import double
-
 # A feature counts as a blend of the others if less than this share of its variance is its own.
 _COLLINEAR = 1e-11
 
@@ -25,56 +23,58 @@ def fit_linear(
     feature its ``slope_<feature>``. The fit is null where the target is constant or the solution
     is not unique. A positive ``ridge`` penalises the squared slopes, which makes it unique.
     """
-    columns, last = [*features, target], len(features)
+    columns, n = [*features, target], len(features)
     moments = rows.groupBy(*keys).agg(
-        F.expr("count(*) AS n_rows"),
-        *(F.expr(f"avg({name}) AS mean_{i}") for i, name in enumerate(columns)),
+        F.count("*").alias("n_rows"),
+        *(F.avg(name).alias(f"mean_{i}") for i, name in enumerate(columns)),
         *(
-            F.expr(f"{_covariance(columns[i], columns[j])} AS cov_{i}_{j}")
-            for i, j in combinations_with_replacement(range(len(columns)), 2)
+            _covariance(columns[i], columns[j]).alias(f"cov_{i}_{j}")
+            for i, j in combinations_with_replacement(range(n + 1), 2)
         ),
     )
-    slopes = [f"if(cov_{last}_{last} > 0, a_{i}_{last}, null)" for i in range(last)]
-    at_means = " + ".join(f"{slope} * mean_{i}" for i, slope in enumerate(slopes))
-    explained = " + ".join(f"{slope} * cov_{i}_{last}" for i, slope in enumerate(slopes))
-    return _solve(moments, last, ridge).selectExpr(
+    mean, variance = F.col(f"mean_{n}"), F.col(f"cov_{n}_{n}")
+    slopes = [F.when(variance > 0, F.col(f"entry_{i}_{n}")) for i in range(n)]
+    at_means = sum(slope * F.col(f"mean_{i}") for i, slope in enumerate(slopes))
+    explained = sum(slope * F.col(f"cov_{i}_{n}") for i, slope in enumerate(slopes))
+    return _solve(moments, n, ridge).select(
         *keys,
         "n_rows",
-        f"mean_{last} AS mean_target",
-        f"mean_{last} - ({at_means}) AS intercept",
-        f"try_divide({explained}, cov_{last}_{last}) AS r_squared",
-        *(f"{slope} AS slope_{name}" for slope, name in zip(slopes, features)),
+        mean.alias("mean_target"),
+        (mean - at_means).alias("intercept"),
+        F.try_divide(explained, variance).alias("r_squared"),
+        *(slope.alias(f"slope_{name}") for slope, name in zip(slopes, features)),
     )
 
 
-def prediction(features: Sequence[str]) -> str:
+def prediction(features: Sequence[str]) -> Column:
     """The fitted value of a row joined with its fit; the mean target where the fit is null."""
-    terms = " + ".join(f"slope_{name} * {name}" for name in features)
-    return f"coalesce(intercept + {terms}, mean_target)"
+    terms = (F.col(f"slope_{name}") * F.col(name) for name in features)
+    return F.coalesce(sum(terms, start=F.col("intercept")), "mean_target")
 
 
-def _covariance(one: str, other: str) -> str:
-    if one == other:
-        return f"if(min({one}) < max({one}), var_pop({one}), 0)"
-    return f"covar_pop({one}, {other})"
+def _covariance(one: str, other: str) -> Column:
+    if one != other:
+        return F.covar_pop(one, other)
+    # Rounding would leave a constant column with a tiny variance.
+    return F.when(F.min(one) < F.max(one), F.var_pop(one)).otherwise(0.0)
 
 
 def _solve(moments: DataFrame, n: int, ridge: float) -> DataFrame:
-    """Gauss-Jordan elimination, which leaves the solution in the columns ``a_<i>_<n>``."""
-    entries = list(product(range(n), range(n + 1)))
-    system = moments.selectExpr(
-        "*",
-        *(
-            f"cov_{min(i, j)}_{max(i, j)} + {double(ridge if i == j else 0)} / n_rows AS a_{i}_{j}"
-            for i, j in entries
-        ),
+    """Gauss-Jordan elimination, which leaves the solution in the columns ``entry_<i>_<n>``."""
+    names = {(i, j): f"entry_{i}_{j}" for i, j in product(range(n), range(n + 1))}
+    entry = {place: F.col(name) for place, name in names.items()}
+    covariance = {(i, j): F.col(f"cov_{min(i, j)}_{max(i, j)}") for i, j in names}
+    penalty = ridge / F.col("n_rows")
+    system = moments.withColumns(
+        {names[i, j]: value + penalty if i == j else value for (i, j), value in covariance.items()}
     )
     for step in range(n):
-        pivot = f"if(a_{step}_{step} > {_COLLINEAR} * cov_{step}_{step}, a_{step}_{step}, null)"
-        reduced = []
-        for i, j in entries:
-            scaled = f"a_{step}_{j} / {pivot}"
-            entry = scaled if i == step else f"a_{i}_{j} - a_{i}_{step} * {scaled}"
-            reduced.append(f"{entry} AS a_{i}_{j}")
-        system = system.selectExpr(*moments.columns, *reduced)
+        pivot = F.when(entry[step, step] > _COLLINEAR * covariance[step, step], entry[step, step])
+        reduced = {}
+        for j in range(step + 1, n + 1):
+            scaled = entry[step, j] / pivot
+            for i in range(n):
+                value = scaled if i == step else entry[i, j] - entry[i, step] * scaled
+                reduced[names[i, j]] = value
+        system = system.withColumns(reduced)
     return system

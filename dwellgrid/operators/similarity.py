@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellgrid.functions.numbers import double
+from dwellgrid.functions.numbers import clamp
 from dwellgrid.operators.partitioning import salted_join
 from dwellgrid.sources.scratch import materialise
 
@@ -23,54 +23,54 @@ def similar_sets(members: DataFrame, min_size: int, min_similarity: float) -> Da
     """The pairs of sets, given as distinct rows of ``set_id`` and ``member``, that are alike.
 
     Returns ``set_a`` below ``set_b``, the estimated ``similarity`` and the exact ``size_a`` and
-    ``size_b``. Equal sets are searched as one and always paired.
+    ``size_b``. Equal sets, known by a fingerprint, are searched as one and always paired.
     """
-    hashed = materialise(members.selectExpr("set_id", "xxhash64(member) AS member"))
+    hashed = materialise(members.withColumn("member", F.xxhash64("member")))
     sets = materialise(
         hashed.groupBy("set_id")
         .agg(
-            F.expr("count(*) AS size"),
-            F.expr("array(bit_xor(member), bit_xor(xxhash64(member))) AS content"),
-            F.expr(f"theta_sketch_agg(member, {_SKETCH_BITS}) AS sketch"),
+            F.count("*").alias("size"),
+            F.array(F.bit_xor("member"), F.bit_xor(F.xxhash64("member"))).alias("content"),
+            F.theta_sketch_agg("member", _SKETCH_BITS).alias("sketch"),
         )
-        .where(f"size >= {min_size}")
+        .where(F.col("size") >= min_size)
     )
-    leaders = sets.groupBy("content").agg(F.expr("min(set_id) AS set_id"))
+    leaders = sets.groupBy("content").agg(F.min("set_id").alias("set_id"))
     candidates = _candidate_pairs(hashed.join(leaders, "set_id", "left_semi"))
 
     def side(name: str, *columns: str) -> DataFrame:
-        return sets.selectExpr(*(f"{column} AS {column}_{name}" for column in columns))
+        return sets.select(*columns).toDF(*(f"{column}_{name}" for column in columns))
 
-    shared = "theta_sketch_estimate(theta_intersection(sketch_a, sketch_b))"
-    both = "theta_sketch_estimate(sketch_a) + theta_sketch_estimate(sketch_b)"
-    jaccard = f"1 / greatest(({both}) / greatest({shared}, 1e-9) - 1, 1)"
+    shared = F.theta_sketch_estimate(F.theta_intersection("sketch_a", "sketch_b"))
+    united = F.theta_sketch_estimate("sketch_a") + F.theta_sketch_estimate("sketch_b") - shared
     alike = (
         candidates.join(side("a", "set_id", "content", "sketch"), "set_id_a")
         .join(side("b", "set_id", "content", "sketch"), "set_id_b")
-        .selectExpr("content_a", "content_b", f"{jaccard} AS similarity")
-        .where(f"similarity >= {double(min_similarity)}")
+        .select("content_a", "content_b", clamp(shared / united, 0.0, 1.0).alias("similarity"))
+        .where(F.col("similarity") >= min_similarity)
     )
     pairs = (
-        alike.union(leaders.selectExpr("content AS content_a", "content AS content_b", "1d"))
+        alike.union(leaders.select("content", "content", F.lit(1.0)))
         .join(side("a", "content", "set_id", "size"), "content_a")
         .join(side("b", "content", "set_id", "size"), "content_b")
         .where("content_a != content_b OR set_id_a < set_id_b")
     )
-    return pairs.selectExpr(
-        "least(set_id_a, set_id_b) AS set_a",
-        "greatest(set_id_a, set_id_b) AS set_b",
+    in_order, size_a, size_b = F.expr("set_id_a < set_id_b"), F.col("size_a"), F.col("size_b")
+    return pairs.select(
+        F.least("set_id_a", "set_id_b").alias("set_a"),
+        F.greatest("set_id_a", "set_id_b").alias("set_b"),
         "similarity",
-        "if(set_id_a < set_id_b, size_a, size_b) AS size_a",
-        "if(set_id_a < set_id_b, size_b, size_a) AS size_b",
+        F.when(in_order, size_a).otherwise(size_b).alias("size_a"),
+        F.when(in_order, size_b).otherwise(size_a).alias("size_b"),
     )
 
 
 def _candidate_pairs(hashed: DataFrame) -> DataFrame:
-    minima = ", ".join(f"min(xxhash64(band, {i}, member))" for i in range(_HASHES_PER_BAND))
+    minima = [F.min(F.xxhash64("band", F.lit(i), "member")) for i in range(_HASHES_PER_BAND)]
     entries = materialise(
-        hashed.selectExpr("*", f"explode(sequence(1, {_BANDS})) AS band")
+        hashed.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
         .groupBy("set_id", "band")
-        .agg(F.expr(f"xxhash64({minima}) AS bucket"))
+        .agg(F.xxhash64(*minima).alias("bucket"))
         .drop("band")
     )
     one, other = (entries.withColumnRenamed("set_id", f"set_id_{side}") for side in "ab")

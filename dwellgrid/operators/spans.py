@@ -6,34 +6,36 @@ merge into spans, so stored ones can take up late fixes without the fixes they c
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellgrid.functions.clock import floor_seconds
 
 
-def to_spans(fixes: DataFrame, keys: Sequence[str], max_gap: int, *measures: str) -> DataFrame:
+def to_spans(fixes: DataFrame, keys: Sequence[str], max_gap: int, *measures: Column) -> DataFrame:
     """Reduce fixes, before the shuffle, to one span per key and period too short for a gap."""
-    period = F.expr(f"{floor_seconds('second', max_gap + 1)} AS period")
+    period = floor_seconds("second", max_gap + 1).alias("period")
     spans = fixes.groupBy(period, *keys).agg(
-        F.expr("min(second) AS first_second"),
-        F.expr("max(second) AS last_second"),
-        *map(F.expr, measures),
+        F.min("second").alias("first_second"), F.max("second").alias("last_second"), *measures
     )
     return spans.drop("period")
 
 
-def merge_spans(spans: DataFrame, keys: Sequence[str], max_gap: int, *measures: str) -> DataFrame:
+def merge_spans(
+    spans: DataFrame, keys: Sequence[str], max_gap: int, *measures: Column
+) -> DataFrame:
     """Fuse the spans of each key that overlap or lie at most ``max_gap`` seconds apart."""
-    in_order = f"PARTITION BY {', '.join(keys)} ORDER BY first_second"
-    earlier = f"{in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    marked = spans.selectExpr(
-        "*", f"first_second - max(last_second) OVER ({earlier}) > {max_gap} AS after_gap"
+    in_order = Window.partitionBy(*keys).orderBy("first_second")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    gap = F.col("first_second") - F.max("last_second").over(earlier)
+    return (
+        spans.withColumn("after_gap", gap > max_gap)
+        .withColumn("span_no", F.count_if("after_gap").over(in_order))
+        .groupBy(*keys, "span_no")
+        .agg(
+            F.min("first_second").alias("first_second"),
+            F.max("last_second").alias("last_second"),
+            *measures,
+        )
+        .drop("span_no")
     )
-    numbered = marked.selectExpr("*", f"count_if(after_gap) OVER ({in_order}) AS span_no")
-    merged = numbered.groupBy(*keys, "span_no").agg(
-        F.expr("min(first_second) AS first_second"),
-        F.expr("max(last_second) AS last_second"),
-        *map(F.expr, measures),
-    )
-    return merged.drop("span_no")

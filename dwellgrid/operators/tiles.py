@@ -5,138 +5,70 @@ chooses, and each further level is 16 times coarser. A shape uses the finest lev
 at most 128 tiles wide, so not even a stray vertex far away makes it explode into countless rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from dwellgrid.functions import geometry
-from dwellgrid.functions.numbers import clamp, double
-from dwellgrid.operators.partitioning import spread
+from dwellgrid.functions.columns import ColumnOrName, as_column
+from dwellgrid.functions.geometry import Box
+from dwellgrid.functions.numbers import clamp
 from dwellgrid.operators.totals import with_totals
 
 TILE = ["tile_x", "tile_y"]
 LEVEL_PAIR = ["left_level", "right_level"]
-COARSER_LEVEL = "greatest(left_level, right_level)"
 
-_LEVEL_FACTOR = 16
+_LEVEL_FACTOR = 16.0
 _MAX_TILES_WIDE = 128
-_LAST_TILE = 2**60
+_LAST_TILE = 2.0**60
 
-# Edges are widened by this share of a tile, so that rounding cannot hide a tile they touch.
-_MARGIN = 1e-6
 
-
-def tile_of(coordinate: str, size: str) -> str:
+def tile_of(coordinate: ColumnOrName, size: Column | float) -> Column:
     """The number of the tile column or row that holds a coordinate; safe to add small steps to."""
-    return f"floor({clamp(f'({coordinate}) / {size}', double(-_LAST_TILE), double(_LAST_TILE))})"
+    return F.floor(clamp(as_column(coordinate) / size, -_LAST_TILE, _LAST_TILE))
+
+
+def tile_range(low: ColumnOrName, high: ColumnOrName, size: Column | float) -> Column:
+    """The numbers of the tile columns or rows from one coordinate to another."""
+    return F.sequence(tile_of(low, size), tile_of(high, size))
 
 
-def level_of(box: str, tile_size: float) -> str:
+def level_of(box: Box, tile_size: float) -> Column:
     """The level at which a box is tiled."""
-    widest = double(tile_size * _MAX_TILES_WIDE)
-    width, height = (f"{box}.max_{a} / {widest} - {box}.min_{a} / {widest}" for a in "xy")
-    return f"int(ceil(log({_LEVEL_FACTOR}, greatest({width}, {height}, 1d))))"
+    widest = tile_size * _MAX_TILES_WIDE
+    width = box.max_x / widest - box.min_x / widest
+    height = box.max_y / widest - box.min_y / widest
+    return F.ceil(F.log(_LEVEL_FACTOR, F.greatest(width, height, F.lit(1.0)))).cast("int")
 
 
-def size_at(level: str, tile_size: float) -> str:
+def size_at(level: ColumnOrName, tile_size: float) -> Column:
     """The width of the tiles of a level."""
-    return f"({double(tile_size)} * pow({_LEVEL_FACTOR}, {level}))"
+    return F.pow(F.lit(_LEVEL_FACTOR), level) * tile_size
+
+
+def with_tile(points: DataFrame, x: str, y: str, size: float) -> DataFrame:
+    """Add the ``tile_x``, ``tile_y`` that holds each point."""
+    return points.withColumns({"tile_x": tile_of(x, size), "tile_y": tile_of(y, size)})
+
+
+def explode_box(shapes: DataFrame, box: Box, size: Column | float) -> DataFrame:
+    """Repeat each row for every ``tile_x``, ``tile_y`` that its box touches."""
+    columns = shapes.withColumn("tile_x", F.explode(tile_range(box.min_x, box.max_x, size)))
+    return columns.withColumn("tile_y", F.explode(tile_range(box.min_y, box.max_y, size)))
 
 
 def pair_levels(left: DataFrame, right: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Prepare two tables with a ``level`` for a join on ``LEVEL_PAIR``.
 
     Each row is repeated for every level that the other table uses, which is usually just one.
-    Two rows then meet under exactly one pair of levels, on tiles of the coarser of the two.
+    Two rows then meet under exactly one pair of levels, and ``level`` becomes the coarser of them.
     """
 
     def repeat(rows: DataFrame, other: DataFrame, own: str, others: str) -> DataFrame:
-        return with_totals(rows, other, "collect_set(level) AS levels").selectExpr(
-            "* EXCEPT (level, levels)", f"level AS {own}", f"explode(levels) AS {others}"
+        return (
+            with_totals(rows, other, F.collect_set("level").alias("levels"))
+            .withColumnRenamed("level", own)
+            .withColumn(others, F.explode("levels"))
+            .withColumn("level", F.greatest(own, others))
+            .drop("levels")
         )
 
     return repeat(left, right, *LEVEL_PAIR), repeat(right, left, *reversed(LEVEL_PAIR))
-
-
-def explode_box(shapes: DataFrame, box: str, size: str) -> DataFrame:
-    """Repeat each row for every ``tile_x``, ``tile_y`` that its box touches."""
-    for axis in "xy":
-        shapes = shapes.selectExpr("*", f"explode({_tile_range(box, axis, size)}) AS tile_{axis}")
-    return shapes
-
-
-def usable_shapes(polygons: DataFrame, tile_size: float) -> DataFrame:
-    """The rows whose ``rings`` are a usable polygon, with its ``box`` and ``level``."""
-    usable = polygons.where(geometry.is_usable("rings"))
-    boxed = usable.selectExpr("*", f"{geometry.bounding_box('rings')} AS box")
-    return boxed.selectExpr("*", f"{level_of('box', tile_size)} AS level")
-
-
-def cut_into_pieces(shapes: DataFrame, tile_size: float) -> DataFrame:
-    """Cut ``usable_shapes``, which are read twice, into one piece for each tile that they reach.
-
-    A piece has the shape's columns other than ``rings``, its tile, the tile's ``size`` and its
-    sorted ``edges``, which are null if the shape covers all of the tile that lies in its ``box``.
-    Otherwise a ray cast over these few edges from any point in the tile gives the same answer as
-    one cast over the entire shape: they are the edges that touch the tile, plus upright stand-ins
-    just right of it for the parts of the outline that lie further right.
-    """
-    sized = shapes.selectExpr("*", f"{size_at('level', tile_size)} AS size")
-    is_rectangle = geometry.is_rectangle("rings")
-    rectangles = explode_box(sized.where(is_rectangle).drop("rings"), "box", "size")
-    # Few bytes can mean much work here, so the scan's own partitions are no guide.
-    others = spread(sized.where(f"NOT {is_rectangle}"))
-    return _cut_outlines(others).unionByName(rectangles, allowMissingColumns=True)
-
-
-def _cut_outlines(shapes: DataFrame) -> DataFrame:
-    kept = [name for name in shapes.columns if name != "rings"]
-    outlines = shapes.selectExpr(*kept, f"{geometry.polygon_edges('rings')} AS outline")
-    kept.append("tile_y")
-    rows = outlines.selectExpr("*", f"explode({_tile_range('box', 'y', 'size')}) AS tile_y")
-    rows = rows.selectExpr(*kept, f"{_spans_in_row('outline')} AS spans")
-    columns = "sequence(array_min(spans.first_x), array_max(spans.last_x))"
-
-    # Of the edges further right it only matters whether a ray meets an odd number. At the top of
-    # the tile that is the number of edges passing there; lower down it flips at each vertex to
-    # the right at which an edge that touches the tile ends.
-    tiles = rows.selectExpr("*", f"explode({columns}) AS tile_x").selectExpr(
-        *kept,
-        "tile_x",
-        """inline(array(named_struct(
-            'edges', filter(spans, s -> s.first_x <= tile_x AND tile_x <= s.last_x).edge,
-            'odd', size(filter(spans, s -> s.passes_top AND s.first_x > tile_x)) % 2 = 1)))""",
-    )
-    flips = [
-        f"""filter(edges, e -> {tile_of(f'e.x{end}', 'size')} > tile_x
-                           AND {tile_of(f'e.y{end}', 'size')} = tile_y).y{end}"""
-        for end in "12"
-    ]
-    heights = f"concat({', '.join(flips)}, if(odd, array((tile_y + 2) * size), array()))"
-    right = "(tile_x + 2) * size"
-    stand_ins = f"transform({heights}, y -> {geometry.edge(right, '(tile_y - 1) * size', right, 'y')})"
-    return tiles.where("size(edges) > 0 OR odd").selectExpr(
-        *kept,
-        "tile_x",
-        f"if(size(edges) > 0, sort_array(concat(edges, {stand_ins})), null) AS edges",
-    )
-
-
-def _tile_range(box: str, axis: str, size: str) -> str:
-    return f"sequence({tile_of(f'{box}.min_{axis}', size)}, {tile_of(f'{box}.max_{axis}', size)})"
-
-
-def _spans_in_row(edges: str) -> str:
-    """The edges that reach the tile row ``tile_y``, with the tile columns they touch in it."""
-    margin = double(_MARGIN)
-    bottom = f"greatest(e.y1, (tile_y - {margin}) * size)"
-    top = f"least(e.y2, (tile_y + 1 + {margin}) * size)"
-    ends = f"coalesce({geometry.x_at('e', bottom)}, e.x1), coalesce({geometry.x_at('e', top)}, e.x2)"
-    first_x, last_x = (
-        tile_of(clamp(x, "least(e.x1, e.x2)", "greatest(e.x1, e.x2)"), "size")
-        for x in (f"least({ends}) - {margin} * size", f"greatest({ends}) + {margin} * size")
-    )
-    lowest_row, highest_row = tile_of("e.y1", "size"), tile_of("e.y2", "size")
-    return f"""transform(
-        filter({edges}, e -> {lowest_row} <= tile_y AND tile_y <= {highest_row}),
-        e -> named_struct(
-            'edge', e, 'first_x', {first_x}, 'last_x', {last_x},
-            'passes_top', {highest_row} > tile_y))"""

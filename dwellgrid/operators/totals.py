@@ -2,18 +2,19 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from dwellgrid.functions.scoring import min_max
 
 
-def with_totals(rows: DataFrame, source: DataFrame, *aggregates: str) -> DataFrame:
+def with_totals(rows: DataFrame, source: DataFrame, *aggregates: Column) -> DataFrame:
     """Add named aggregates over all of ``source`` to every row, as one scalar subquery.
 
     ``source`` is scanned for this, so a costly one should be materialised first.
     """
-    totals = source.selectExpr(f"struct({', '.join(aggregates)})").scalar()
-    return rows.withColumn("totals", totals).selectExpr("* EXCEPT (totals)", "totals.*")
+    totals = source.select(F.struct(*aggregates)).scalar()
+    return rows.withColumn("totals", totals).select("*", "totals.*").drop("totals")
 
 
 def min_max_normalise(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
@@ -21,9 +22,10 @@ def min_max_normalise(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
 
     The output is null throughout for an input whose values are all equal.
     """
-    limits = [f"{limit}({name}) AS {limit}_of_{name}" for name in columns for limit in ("min", "max")]
-    scaled = [
-        f"{min_max(name, f'min_of_{name}', f'max_of_{name}')} AS {output}"
+    lows = F.struct(*(F.min(name).alias(name) for name in columns)).alias("lows")
+    highs = F.struct(*(F.max(name).alias(name) for name in columns)).alias("highs")
+    scaled = {
+        output: min_max(name, F.col("lows")[name], F.col("highs")[name])
         for name, output in columns.items()
-    ]
-    return with_totals(rows, rows, *limits).selectExpr(*rows.columns, *scaled)
+    }
+    return with_totals(rows, rows, lows, highs).withColumns(scaled).drop("lows", "highs")

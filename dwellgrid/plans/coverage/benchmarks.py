@@ -1,31 +1,32 @@
 """Operators measured against each other, and the coverage model against measurements."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwellgrid.functions.numbers import zero_below
-from dwellgrid.functions.signal import HOME_OPERATOR, SIGNAL_CLASSES, is_measured, is_weakest
-from dwellgrid.functions.text import is_one_of, quoted
+from dwellgrid.functions.signal import (
+    HOME_OPERATOR,
+    SIGNAL_CLASSES,
+    has_class,
+    is_measured,
+    is_weakest,
+)
 from dwellgrid.plans.coverage.job import crowd_signal, modelled_signal
 
 # Errors below this are reported as 0.
 SMALLEST_ERROR_DB = 1e-6
 
-_IS_MEASURED = is_measured("signal_strength_dbm")
-
 
 def share_classes(crowd: DataFrame) -> DataFrame:
     """Per regency and operator: rows by signal class, the weakest class's share, the mean level."""
-    category = "signal_strength_category"
-    class_counts = [f"count_if({category} = '{c}') AS n_{c.lower()}" for c in SIGNAL_CLASSES]
-    n_classed = f"count_if({is_one_of(category, SIGNAL_CLASSES)})"
+    n_classed = F.count_if(has_class(SIGNAL_CLASSES))
     return crowd.groupBy("wadmpr", "wadmkk", "operator").agg(
-        F.expr("count(*) AS n_rows"),
-        F.expr("count(DISTINCT grid_id) AS n_cells"),
-        *map(F.expr, class_counts),
-        F.expr(f"count(*) - {n_classed} AS n_other"),
-        F.expr(f"try_divide(count_if({is_weakest(category)}), {n_classed}) AS weak_share"),
-        F.expr(f"avg(if({_IS_MEASURED}, signal_strength_dbm, null)) AS mean_dbm"),
+        F.count("*").alias("n_rows"),
+        F.count_distinct("grid_id").alias("n_cells"),
+        *(F.count_if(has_class([name])).alias(f"n_{name.lower()}") for name in SIGNAL_CLASSES),
+        (F.count("*") - n_classed).alias("n_other"),
+        F.try_divide(F.count_if(is_weakest()), n_classed).alias("weak_share"),
+        F.avg(F.when(is_measured(), F.col("signal_strength_dbm"))).alias("mean_dbm"),
     )
 
 
@@ -33,60 +34,68 @@ def compare_with_model(modelled: DataFrame, measured: DataFrame) -> DataFrame:
     """Class confusion, bias and error per province, from each source's last usable row per cell."""
 
     def latest(signal: DataFrame, name: str) -> DataFrame:
-        row = "struct(wadmpr, signal_strength_category AS category, signal_strength_dbm AS dbm)"
-        usable = signal.where(f"grid_id IS NOT NULL AND {_IS_MEASURED}")
-        return usable.groupBy("grid_id").agg(F.expr(f"max_by({row}, objectid) AS {name}"))
+        row = F.struct("wadmpr", "signal_strength_category", "signal_strength_dbm")
+        usable = signal.where(F.isnotnull("grid_id") & is_measured())
+        return usable.groupBy("grid_id").agg(F.max_by(row, "objectid").alias(name))
 
     pairs = latest(modelled, "model").join(latest(measured, "crowd"), "grid_id")
-    errors = pairs.selectExpr(
+    error = F.col("model.signal_strength_dbm") - F.col("crowd.signal_strength_dbm")
+    return pairs.groupBy(
         "model.wadmpr",
-        "model.category AS model_category",
-        "crowd.category AS crowd_category",
-        "model.dbm - crowd.dbm AS error",
-    )
-    return errors.groupBy("wadmpr", "model_category", "crowd_category").agg(
-        F.expr("count(*) AS n_cells"),
-        F.expr(f"{zero_below('avg(error)', SMALLEST_ERROR_DB)} AS bias_db"),
-        F.expr(f"{zero_below('sqrt(avg(error * error))', SMALLEST_ERROR_DB)} AS rmse_db"),
+        F.col("model.signal_strength_category").alias("model_category"),
+        F.col("crowd.signal_strength_category").alias("crowd_category"),
+    ).agg(
+        F.count("*").alias("n_cells"),
+        zero_below(F.avg(error), SMALLEST_ERROR_DB).alias("bias_db"),
+        zero_below(F.sqrt(F.avg(error * error)), SMALLEST_ERROR_DB).alias("rmse_db"),
     )
 
 
 def rank_home_operator(crowd: DataFrame, home_operator: str) -> DataFrame:
     """Per cell, the home operator's best level and rank, and the strongest rival."""
     levels = (
-        crowd.where(f"grid_id IS NOT NULL AND operator IS NOT NULL AND {_IS_MEASURED}")
+        crowd.dropna(subset=["grid_id", "operator"])
+        .where(is_measured())
         .groupBy("grid_id", "operator")
-        .agg(F.expr("max(signal_strength_dbm) AS dbm"))
-    )
-    ranked = levels.selectExpr(
-        "*",
-        f"operator != {quoted(home_operator)} AS is_rival",
-        "rank() OVER (PARTITION BY grid_id ORDER BY dbm DESC) AS place",
+        .agg(F.max("signal_strength_dbm").alias("dbm"))
+        .withColumn("place", F.rank().over(Window.partitionBy("grid_id").orderBy(F.desc("dbm"))))
     )
-    return ranked.groupBy("grid_id").agg(
-        F.expr("int(count(*)) AS n_operators"),
-        F.expr("max(dbm) FILTER (WHERE NOT is_rival) AS own_dbm"),
-        F.expr("max(place) FILTER (WHERE NOT is_rival) AS own_rank"),
-        F.expr("min_by(operator, struct(place, operator)) FILTER (WHERE is_rival) AS best_rival"),
-        F.expr("max(dbm) FILTER (WHERE is_rival) AS rival_dbm"),
+    is_home, entry = F.col("operator") == home_operator, F.struct("place", "operator", "dbm")
+    own, rival = F.min(F.when(is_home, entry)), F.min(F.when(~is_home, entry))
+    return levels.groupBy("grid_id").agg(
+        F.count("*").cast("int").alias("n_operators"),
+        own["dbm"].alias("own_dbm"),
+        own["place"].alias("own_rank"),
+        rival["operator"].alias("best_rival"),
+        rival["dbm"].alias("rival_dbm"),
     )
 
 
 def operator_coverage_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Benchmark operators per regency by their crowd-measured signal classes and levels."""
+    """Compare the operators in each regency by what their users measured.
+
+    ``weak_share`` is the part of the properly classed rows that is in the weakest class, and
+    ``mean_dbm`` leaves out placeholder levels.
+    """
     return share_classes(crowd_signal(spark, data_dir))
 
 
 def model_crowd_agreement(
     spark: SparkSession, data_dir: str, home_operator: str = HOME_OPERATOR
 ) -> DataFrame:
-    """Check the home operator's coverage model against crowd measurements, per province."""
-    measured = crowd_signal(spark, data_dir).where(f"operator = {quoted(home_operator)}")
+    """Show where the coverage model and the users' measurements disagree.
+
+    One row per province and pair of classes. A positive ``bias_db`` means the model is too hopeful.
+    """
+    measured = crowd_signal(spark, data_dir).where(F.col("operator") == home_operator)
     return compare_with_model(modelled_signal(spark, data_dir), measured)
 
 
 def cell_operator_standing(
     spark: SparkSession, data_dir: str, home_operator: str = HOME_OPERATOR
 ) -> DataFrame:
-    """Show for each measured cell how the home operator ranks and which rival is strongest."""
+    """Show in which cells a rival has the better signal, and which rival that is.
+
+    Each operator is judged by its best measurement in the cell.
+    """
     return rank_home_operator(crowd_signal(spark, data_dir), home_operator)

@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellgrid.functions.signal import HOME_OPERATOR, STRONG_CLASSES, is_weakest
-from dwellgrid.functions.text import is_one_of, quoted
+from dwellgrid.functions.signal import HOME_OPERATOR, STRONG_CLASSES, has_class, is_weakest
 from dwellgrid.operators.components import connected_components, name_groups
-from dwellgrid.operators.proximity import nearest_target
+from dwellgrid.operators.nearest import nearest_target
 from dwellgrid.plans.coverage.job import unified_signal
-from dwellgrid.plans.layers.directory import cell_directory, pair_neighbours
+from dwellgrid.plans.layers.directory import MIDPOINT, cell_directory, pair_neighbours
 from dwellgrid.sources.scratch import materialise
 
 # Most blank cells have good coverage within this distance. It affects speed only.
@@ -17,12 +16,11 @@ USUAL_GAP_M = 5000.0
 
 def grade_cells(coverage: DataFrame, home_operator: str) -> DataFrame:
     """Whether the home network ``is_blank`` or ``is_well_covered`` in each cell that reports it."""
-    category = "signal_strength_category"
-    blank = f"count_if({is_weakest(category)}) > 0"
-    strong = f"count_if({is_one_of(category, STRONG_CLASSES)}) > 0"
-    home = coverage.where(f"grid_id IS NOT NULL AND operator = {quoted(home_operator)}")
+    is_blank = F.count_if(is_weakest()) > 0
+    is_strong = F.count_if(has_class(STRONG_CLASSES)) > 0
+    home = coverage.where(F.isnotnull("grid_id") & (F.col("operator") == home_operator))
     return home.groupBy("grid_id").agg(
-        F.expr(f"{blank} AS is_blank"), F.expr(f"{strong} AND NOT {blank} AS is_well_covered")
+        is_blank.alias("is_blank"), (is_strong & ~is_blank).alias("is_well_covered")
     )
 
 
@@ -39,24 +37,23 @@ def blank_cell_ids(spark: SparkSession, data_dir: str, home_operator: str) -> Da
 def grow_regions(cells: DataFrame) -> DataFrame:
     """Give directory cells the name and size of their contiguous region."""
     cells = materialise(cells)
-    links = pair_neighbours(cells).selectExpr("grid_id AS src", "neighbour_id AS dst")
+    links = pair_neighbours(cells).select("grid_id", "neighbour_id").toDF("src", "dst")
     members = (
-        cells.selectExpr("grid_id AS node")
+        cells.select(F.col("grid_id").alias("node"))
         .join(connected_components(links.where("src < dst")), "node", "left")
-        .selectExpr("node", "coalesce(component, node) AS component")
-    )
-    return name_groups(members, "component").selectExpr(
-        "node AS grid_id", "least_node AS region_id", "n_nodes AS region_cells"
+        .withColumn("component", F.coalesce("component", "node"))
     )
+    regions = name_groups(members, "component").select("node", "least_node", "n_nodes")
+    return regions.toDF("grid_id", "region_id", "region_cells")
 
 
 def find_nearest_coverage(cells: DataFrame, grades: DataFrame) -> DataFrame:
     """For each blank directory cell, the well-covered cell with the nearest midpoint."""
-    midpoints = cells.selectExpr("grid_id", "mid_x AS x", "mid_y AS y")
-    graded = materialise(midpoints.join(grades, "grid_id"))
+    columns = ["grid_id", *MIDPOINT]
+    graded = materialise(cells.select(columns).join(grades, "grid_id"))
     nearest = nearest_target(
-        graded.where("is_blank").selectExpr("grid_id AS origin", "x", "y"),
-        graded.where("is_well_covered").selectExpr("grid_id AS target", "x", "y"),
+        graded.where("is_blank").select(columns).toDF("origin", "x", "y"),
+        graded.where("is_well_covered").select(columns).toDF("target", "x", "y"),
         USUAL_GAP_M,
     )
     return nearest.toDF("grid_id", "covered_grid_id", "distance_m")
@@ -65,7 +62,11 @@ def find_nearest_coverage(cells: DataFrame, grades: DataFrame) -> DataFrame:
 def blank_spot_regions(
     spark: SparkSession, data_dir: str, home_operator: str = HOME_OPERATOR
 ) -> DataFrame:
-    """Merge adjoining blank cells into contiguous coverage holes."""
+    """Tell large holes in the coverage from isolated blank cells.
+
+    Blank cells that touch, directly or through other blank cells, form a region that is named
+    after its smallest ``grid_id``.
+    """
     blank = blank_cell_ids(spark, data_dir, home_operator)
     return grow_regions(cell_directory(spark, data_dir).join(blank, "grid_id"))
 
@@ -73,6 +74,9 @@ def blank_spot_regions(
 def nearest_covered_cell(
     spark: SparkSession, data_dir: str, home_operator: str = HOME_OPERATOR
 ) -> DataFrame:
-    """Find each blank cell's nearest well-covered cell, to see if coverage can be extended."""
+    """Measure how far each blank cell is from good coverage, from midpoint to midpoint.
+
+    A short distance suggests adjusting an existing site, a long one building a new site.
+    """
     grades = graded_cells(spark, data_dir, home_operator)
     return find_nearest_coverage(cell_directory(spark, data_dir), grades)

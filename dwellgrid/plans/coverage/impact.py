@@ -1,6 +1,6 @@
 """Whom the blank spots affect: totals by area, a ranking by presence, exposure per subscriber."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwellgrid.functions.signal import HOME_OPERATOR, blank_spot_label, is_weakest
@@ -21,20 +21,17 @@ def count_labels(demand: DataFrame) -> DataFrame:
 
     That is at most five rows per cell, so a join with it cannot multiply repeated keys.
     """
-    labels = demand.selectExpr(
-        "grid_id", f"{blank_spot_label('local_moransi_categ')} AS blank_spot_status"
-    )
-    return labels.dropna().groupBy("grid_id", "blank_spot_status").count()
+    status = blank_spot_label("local_moransi_categ").alias("blank_spot_status")
+    return demand.select("grid_id", status).dropna().groupBy("grid_id", "blank_spot_status").count()
 
 
 def roll_up_blank_spots(demand: DataFrame, coverage: DataFrame) -> DataFrame:
     """Labelled rows and cells per operator and status at each administrative level."""
-    weakest = coverage.where(is_weakest("signal_strength_category"))
     return roll_up_places(
-        weakest.join(count_labels(demand), "grid_id"),
+        coverage.where(is_weakest()).join(count_labels(demand), "grid_id"),
         ["operator", "blank_spot_status"],
-        "sum(count) AS n_rows",
-        "count(DISTINCT grid_id) AS n_cells",
+        F.sum("count").alias("n_rows"),
+        F.count_distinct("grid_id").alias("n_cells"),
     )
 
 
@@ -42,21 +39,21 @@ def prioritise(blank: DataFrame, demand: DataFrame, counts: DataFrame) -> DataFr
     """Number the labelled blank cells by their presence, then by their peak attractiveness."""
     presence = materialise(
         counts.groupBy("grid_id").agg(
-            F.expr("sum(sum_device) AS device_hours"),
-            F.expr("array(min(sum_device), max(sum_device)) AS extremes"),
+            F.sum("sum_device").alias("device_hours"),
+            F.array(F.min("sum_device"), F.max("sum_device")).alias("extremes"),
         )
     )
     # The index rises with the count, so a cell's extremes settle both the scale and its peak.
-    extremes = presence.selectExpr("grid_id", "explode(extremes) AS sum_device")
+    extremes = presence.select("grid_id", F.explode("extremes").alias("sum_device"))
     peaks = (
         score_presence(extremes, demand)
         .groupBy("grid_id")
-        .agg(F.expr("max(poi_attractiveness) AS peak_index"))
+        .agg(F.max("poi_attractiveness").alias("peak_index"))
     )
     spots = (
         count_labels(demand)
         .groupBy("grid_id")
-        .agg(F.expr("min(blank_spot_status) AS blank_spot_status"))
+        .agg(F.min("blank_spot_status").alias("blank_spot_status"))
         .join(blank, "grid_id")
         .join(presence.drop("extremes"), "grid_id", "left")
         .join(peaks, "grid_id", "left")
@@ -68,24 +65,33 @@ def prioritise(blank: DataFrame, demand: DataFrame, counts: DataFrame) -> DataFr
 
 def measure_exposure(track: DataFrame, blank: DataFrame) -> DataFrame:
     """Each subscriber's hours in blank cells, their longest such run, and whether home is blank."""
-    marked = track.join(blank.selectExpr("grid_id", "true AS is_blank"), "grid_id", "left")
-    runs = with_run(marked.fillna({"is_blank": False}).repartition("imsi"), "is_blank").selectExpr(
-        "*", "count_if(is_blank) OVER (PARTITION BY imsi, is_blank, run) AS run_hours"
+    marked = (
+        track.join(blank.withColumn("is_blank", F.lit(True)), "grid_id", "left")
+        .fillna({"is_blank": False})
+        .repartition("imsi")
+    )
+    run_hours = F.count_if("is_blank").over(Window.partitionBy("imsi", "is_blank", "run"))
+    cells = hours_per_cell(
+        with_run(marked, "is_blank").withColumn("run_hours", run_hours),
+        F.count_if("is_blank").alias("blank_hours"),
+        F.max("run_hours").alias("run_hours"),
     )
-    cells = hours_per_cell(runs, "count_if(is_blank) AS blank_hours", "max(run_hours) AS run_hours")
     return cells.groupBy("imsi").agg(
-        F.expr("sum(total_hours) AS total_hours"),
-        F.expr("sum(blank_hours) AS blank_hours"),
-        F.expr("sum(blank_hours) / sum(total_hours) AS blank_share"),
-        F.expr("int(max(run_hours)) AS longest_run"),
-        F.expr(f"{at_top_cell('blank_hours > 0', 'home_hours')} AS home_is_blank"),
+        F.sum("total_hours").alias("total_hours"),
+        F.sum("blank_hours").alias("blank_hours"),
+        (F.sum("blank_hours") / F.sum("total_hours")).alias("blank_share"),
+        F.max("run_hours").cast("int").alias("longest_run"),
+        at_top_cell(F.col("blank_hours") > 0, "home_hours").alias("home_is_blank"),
     )
 
 
 def blank_spot_rollup(
     spark: SparkSession, data_dir: str, home_operator: str = HOME_OPERATOR
 ) -> DataFrame:
-    """Total blank spots by operator and demand cluster at every administrative level."""
+    """Count each operator's labelled blank spots, from villages up to the whole area.
+
+    ``n_rows`` counts the rows of ``blank_spot_categories``; in ``n_cells`` a cell counts once.
+    """
     demand = read_layer(spark, data_dir, "demand_grid")
     return roll_up_blank_spots(demand, unified_signal(spark, data_dir, home_operator))
 
@@ -93,7 +99,10 @@ def blank_spot_rollup(
 def blank_spot_priority(
     spark: SparkSession, data_dir: str, home_operator: str = HOME_OPERATOR
 ) -> DataFrame:
-    """Rank the home operator's blank spots by observed presence and attractiveness."""
+    """Put the home operator's blank spots in the order in which to fix them.
+
+    Cells with more subscriber-hours come first, and among equals the more attractive ones.
+    """
     blank = blank_cell_ids(spark, data_dir, home_operator)
     demand = read_layer(spark, data_dir, "demand_grid")
     return prioritise(blank, demand, presence_counts(spark, data_dir))
@@ -102,6 +111,6 @@ def blank_spot_priority(
 def subscriber_blank_exposure(
     spark: SparkSession, data_dir: str, home_operator: str = HOME_OPERATOR
 ) -> DataFrame:
-    """Measure how much of their time each subscriber spends where the home network is weakest."""
-    blank = blank_cell_ids(spark, data_dir, home_operator)
+    """Find the subscribers who suffer most from blank cells, and so are the likeliest to leave."""
+    blank = materialise(blank_cell_ids(spark, data_dir, home_operator))
     return measure_exposure(hourly_cell_track(spark, data_dir), blank)

@@ -13,36 +13,45 @@ from dwellgrid.sources.scratch import materialise
 SOURCE_RADIUS_M = 3000.0
 
 
-def mean_levels(crowd: DataFrame) -> DataFrame:
-    """Each operator's ``measured_dbm`` per cell: the mean of its usable measurements."""
-    usable = crowd.dropna(subset=["grid_id", "operator"]).where(is_measured("signal_strength_dbm"))
+def mean_levels(signal: DataFrame) -> DataFrame:
+    """Each operator's ``measured_dbm`` per cell: the mean of its usable levels."""
+    usable = signal.dropna(subset=["grid_id", "operator"]).where(is_measured())
     return usable.groupBy("grid_id", "operator").agg(
-        F.expr("avg(signal_strength_dbm) AS measured_dbm")
+        F.avg("signal_strength_dbm").alias("measured_dbm")
     )
 
 
 def interpolate_levels(cells: DataFrame, levels: DataFrame, radius: float) -> DataFrame:
-    """Weigh the levels within ``radius`` of each unmeasured cell by inverse squared distance."""
+    """Weigh the levels within ``radius`` of each unmeasured cell by inverse squared distance.
+
+    Cells that share a midpoint are joined as one, so stacked cells are never paired up.
+    """
     midpoints = materialise(cells.select("grid_id", *MIDPOINT))
-    sources = levels.join(midpoints, "grid_id").selectExpr(
-        "grid_id AS source_id", "operator", "measured_dbm", "mid_x AS source_x", "mid_y AS source_y"
+    sources = materialise(
+        levels.join(midpoints, "grid_id")
+        .groupBy(F.col("mid_x").alias("source_x"), F.col("mid_y").alias("source_y"), "operator")
+        .agg(F.count("*").alias("n_cells"), F.avg("measured_dbm").alias("measured_dbm"))
     )
-    pairs = join_within(midpoints, sources, MIDPOINT, ("source_x", "source_y"), radius)
+    places = midpoints.select(*MIDPOINT).distinct()
+    weight = F.col("n_cells") / F.greatest("squared_distance", F.lit(1.0))
     estimates = (
-        pairs.selectExpr("*", "1 / greatest(squared_distance, 1) AS weight")
-        .groupBy("grid_id", "operator")
+        join_within(places, sources, MIDPOINT, ("source_x", "source_y"), radius)
+        .groupBy(*MIDPOINT, "operator")
         .agg(
-            F.expr("int(count(*)) AS n_sources"),
-            F.expr(f"{weighted_mean('measured_dbm', 'weight')} AS estimated_dbm"),
-            F.expr("any(source_id = grid_id) AS is_measured"),
+            F.sum("n_cells").cast("int").alias("n_sources"),
+            weighted_mean("measured_dbm", weight).alias("estimated_dbm"),
         )
     )
-    return estimates.where("NOT is_measured").drop("is_measured")
+    everywhere = midpoints.join(estimates, list(MIDPOINT)).drop(*MIDPOINT)
+    return everywhere.join(levels, ["grid_id", "operator"], "left_anti")
 
 
 def signal_gap_interpolation(
     spark: SparkSession, data_dir: str, radius: float = SOURCE_RADIUS_M
 ) -> DataFrame:
-    """Estimate each operator's signal in unmeasured cells from measured cells nearby."""
+    """Fill the gaps in each operator's crowd measurements from the measured cells around them.
+
+    A cell without any measured cell within ``radius`` gets no row.
+    """
     levels = mean_levels(crowd_signal(spark, data_dir))
     return interpolate_levels(cell_directory(spark, data_dir), levels, radius)

@@ -1,9 +1,9 @@
 """The coverage job: unify the signal layers, then label the blank spots."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dwellgrid.functions.signal import HOME_OPERATOR, blank_spot_label, is_weakest
-from dwellgrid.functions.text import quoted
 from dwellgrid.sources.layers import read_layer
 from dwellgrid.sources.schemas import PLACE_FIELDS, PLACE_NAMES
 from dwellgrid.sources.store import Table, TableStore
@@ -33,26 +33,19 @@ def align_signal(
     layer: DataFrame, measures: tuple[str, ...], operator: str | None = None
 ) -> DataFrame:
     """Bring a signal layer to the unified schema; give the ``operator`` if the layer has none."""
-    return layer.selectExpr(
-        "objectid",
-        "grid_id",
-        *PLACE_NAMES,
-        "operator" if operator is None else f"{quoted(operator)} AS operator",
-        "source",
-        *(f"{old} AS {new}" for old, new in zip(measures, UNIFIED_MEASURES, strict=True)),
-        "shape",
+    if operator is not None:
+        layer = layer.withColumn("operator", F.lit(operator))
+    renamed = layer.withColumnsRenamed(dict(zip(measures, UNIFIED_MEASURES, strict=True)))
+    return renamed.select(
+        "objectid", "grid_id", *PLACE_NAMES, "operator", "source", *UNIFIED_MEASURES, "shape"
     )
 
 
 def label_blank_spots(demand: DataFrame, coverage: DataFrame) -> DataFrame:
     """Pair demand and signal rows by cell; the weakest class gets a ``blank_spot_status``."""
     pairs = demand.select("grid_id", "local_moransi_categ").join(coverage, "grid_id")
-    label = blank_spot_label("local_moransi_categ")
-    return pairs.selectExpr(
-        "*",
-        "grid_id AS grid_id_signal",
-        f"if({is_weakest('signal_strength_category')}, {label}, null) AS blank_spot_status",
-    )
+    status = F.when(is_weakest(), blank_spot_label("local_moransi_categ"))
+    return pairs.withColumns({"grid_id_signal": F.col("grid_id"), "blank_spot_status": status})
 
 
 def modelled_signal(
@@ -81,7 +74,11 @@ def signal_coverage(
     output_dir: str | None = None,
     home_operator: str = HOME_OPERATOR,
 ) -> DataFrame:
-    """Bring the modelled and the crowd-measured signal to one schema and save them together."""
+    """Bring the modelled and the crowd-measured signal to one schema and save them together.
+
+    Every row of both layers is kept as it is. The model describes only the home network, so its
+    rows get ``home_operator`` as their operator.
+    """
     coverage = unified_signal(spark, data_dir, home_operator)
     with TableStore(spark, output_dir).update() as update:
         return update.replace(COVERAGE, coverage)
@@ -96,6 +93,8 @@ def blank_spot_categories(
 ) -> DataFrame:
     """Run the coverage job: label the weakest signal by its cell's demand cluster, and save it.
 
+    A blank spot where demand is high deserves a new site more than one where it is low. Every pair
+    of a demand row and a signal row of one cell is kept; those that are no blank spot get no label.
     With ``resume``, a coverage table that is already saved is kept and only labelled anew.
     """
     demand = read_layer(spark, data_dir, "demand_grid")

@@ -23,7 +23,8 @@ def list_reach(cells: DataFrame, blank: DataFrame, hours: DataFrame, radius: flo
     needs = (
         cells.join(blank, "grid_id")
         .join(hours, "grid_id", "left")
-        .selectExpr("grid_id AS cell", *MIDPOINT, "coalesce(device_hours, 0) AS need")
+        .fillna({"device_hours": 0})
+        .withColumnsRenamed({"grid_id": "cell", "device_hours": "need"})
     )
     sites = cells.toDF("site", "site_x", "site_y")
     pairs = join_within(needs, sites, MIDPOINT, ("site_x", "site_y"), radius)
@@ -60,18 +61,15 @@ def choose_sites(reach: DataFrame, n_sites: int) -> DataFrame:
 
 def _local_winners(reach: DataFrame, to_beat: Row | None) -> DataFrame:
     """The sites, best first, that make the best offer to every cell they reach."""
-    offers = (
-        reach.groupBy("site")
-        .agg(F.expr("struct(-sum(need) AS minus_gain, site, count(*) AS n_cells) AS offer"))
-        .where("offer.minus_gain < 0")
-    )
+    offer = F.struct((-F.sum("need")).alias("minus_gain"), "site", F.count("*").alias("n_cells"))
+    offers = reach.groupBy("site").agg(offer.alias("offer")).where("offer.minus_gain < 0")
     if to_beat is not None:
         bar = F.struct(*map(F.lit, to_beat)).cast(offers.schema["offer"].dataType)
         offers = offers.where(F.col("offer") < bar)
     return (
         reach.join(offers, "site")
         .groupBy("cell")
-        .agg(F.expr("min(offer) AS offer"))
+        .agg(F.min("offer").alias("offer"))
         .groupBy("offer")
         .count()
         .where("count = offer.n_cells")
@@ -87,7 +85,11 @@ def new_site_selection(
     radius: float = SITE_RADIUS_M,
     home_operator: str = HOME_OPERATOR,
 ) -> DataFrame:
-    """Choose the new antenna sites that reach the most presence in blank cells."""
+    """Propose up to ``n_sites`` new antenna sites, in the order in which to build them.
+
+    A site stands at a cell's midpoint and serves the blank cells within ``radius``. Its ``gain`` is
+    the subscriber-hours in those of them that no earlier site serves.
+    """
     cells = cell_directory(spark, data_dir)
     blank = blank_cell_ids(spark, data_dir, home_operator)
     hours = cell_device_hours(spark, data_dir)

@@ -2,11 +2,12 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dwellgrid.functions import geometry
+from dwellgrid.functions.polygons import is_closed, is_usable, perimeter, polygon_area
 from dwellgrid.functions.text import loose_key
+from dwellgrid.operators.partitioning import spread
 from dwellgrid.sources.layers import read_layer
 
 KEY_COUNTS = {
@@ -21,57 +22,62 @@ POLYGON_IDS = {"aoi_cells": "objectid", "study_zones": "zone_id"}
 def audit_keys(keys: DataFrame) -> DataFrame:
     """Count each ``grid_id`` per ``layer`` and say what a join with the demand layer does to it."""
     counts = keys.groupBy("grid_id").agg(
-        *(F.expr(f"count_if(layer = '{layer}') AS {name}") for layer, name in KEY_COUNTS.items())
+        *(F.count_if(F.col("layer") == layer).alias(name) for layer, name in KEY_COUNTS.items())
     )
-    any_spelling = f"max(n_demand) OVER (PARTITION BY {loose_key('grid_id')})"
-    return counts.selectExpr(
-        "*",
-        f"""CASE WHEN grid_id IS NULL THEN 'null_key'
-                 WHEN n_demand > 1 THEN 'multiplied'
-                 WHEN n_demand = 1 THEN 'ok'
-                 WHEN {any_spelling} > 0 THEN 'misspelt'
-                 ELSE 'no_demand' END AS verdict""",
+    n_demand = F.col("n_demand")
+    in_any_spelling = F.max(n_demand).over(Window.partitionBy(loose_key("grid_id")))
+    verdict = (
+        F.when(F.isnull("grid_id"), "null_key")
+        .when(n_demand > 1, "multiplied")
+        .when(n_demand == 1, "ok")
+        .when(in_any_spelling > 0, "misspelt")
+        .otherwise("no_demand")
     )
+    return counts.withColumn("verdict", verdict)
 
 
 def check_polygons(polygons: DataFrame) -> DataFrame:
     """Replace ``rings`` by the polygon's ``status`` and, if it is usable, its measures."""
-    checked = polygons.selectExpr(
-        "*",
-        f"""CASE WHEN rings IS NULL OR size(rings) = 0 THEN 'missing'
-                 WHEN NOT {geometry.is_usable('rings')} THEN 'broken'
-                 WHEN NOT forall(rings, ring -> {geometry.is_closed('ring')}) THEN 'unclosed'
-                 ELSE 'ok' END AS status""",
+    status = (
+        F.when(F.isnull("rings") | (F.size("rings") == 0), "missing")
+        .when(~is_usable("rings"), "broken")
+        .when(~is_closed("rings"), "unclosed")
+        .otherwise("ok")
     )
     measures = {
-        "n_vertices": "size(flatten(rings))",
-        "perimeter": geometry.perimeter("rings"),
-        "area": geometry.polygon_area("rings"),
+        "n_vertices": F.size(F.flatten("rings")),
+        "perimeter": perimeter("rings"),
+        "area": polygon_area("rings"),
     }
-    return checked.selectExpr(
-        "* EXCEPT (rings)",
-        *(
-            f"if(status IN ('ok', 'unclosed'), {value}, null) AS {name}"
-            for name, value in measures.items()
-        ),
+    is_measurable = F.col("status").isin("ok", "unclosed")
+    return (
+        polygons.withColumn("status", status)
+        .withColumns({name: F.when(is_measurable, value) for name, value in measures.items()})
+        .drop("rings")
     )
 
 
 def layer_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show for each grid key whether joins with the demand layer keep, lose or multiply it."""
+    """Warn of the grid keys whose rows a join with the demand layer will lose or multiply.
+
+    Joins compare keys exactly. A key is 'misspelt' if only case or padding keeps it from matching.
+    """
     keys = [
-        read_layer(spark, data_dir, layer).selectExpr(f"'{layer}' AS layer", "grid_id")
+        read_layer(spark, data_dir, layer).select(F.lit(layer).alias("layer"), "grid_id")
         for layer in KEY_COUNTS
     ]
     return audit_keys(reduce(DataFrame.union, keys))
 
 
 def polygon_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate and measure the area-of-interest and zone polygons."""
+    """Give each cell and zone polygon a status and its measures.
+
+    Spatial joins silently skip 'missing' and 'broken' polygons, and close 'unclosed' ones.
+    """
     polygons = [
-        read_layer(spark, data_dir, layer).selectExpr(
-            f"'{layer}' AS layer", f"{key} AS feature_id", "rings"
+        read_layer(spark, data_dir, layer).select(
+            F.lit(layer).alias("layer"), F.col(key).alias("feature_id"), "rings"
         )
         for layer, key in POLYGON_IDS.items()
     ]
-    return check_polygons(reduce(DataFrame.union, polygons))
+    return check_polygons(spread(reduce(DataFrame.union, polygons)))

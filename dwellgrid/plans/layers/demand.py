@@ -4,7 +4,7 @@ A version of a demand row has the layer's columns, ``deleted``, and the ``edited
 ``last_edit_id`` of the edit that made it; the last two are null for an original row.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwellgrid.sources.layers import read_layer
@@ -12,6 +12,8 @@ from dwellgrid.sources.schemas import DEMAND_FIELDS
 from dwellgrid.sources.scratch import materialise
 from dwellgrid.sources.store import Table, TableStore, Update
 
+EDIT_COLUMNS = ("edit_id", "edited_at", "edit_type")
+
 # Deleted rows stay in the table, so that an older edit arriving later cannot revive them.
 VERSION_FIELDS = "last_edit_id bigint, edited_at timestamp_ntz, deleted boolean"
 DEMAND = Table("demand_grid", f"{DEMAND_FIELDS}, {VERSION_FIELDS}")
@@ -19,29 +21,26 @@ DEMAND = Table("demand_grid", f"{DEMAND_FIELDS}, {VERSION_FIELDS}")
 
 def original_versions(demand: DataFrame) -> DataFrame:
     """The rows of the unedited layer as versions."""
-    return demand.selectExpr(
-        "*",
-        "cast(null AS bigint) AS last_edit_id",
-        "cast(null AS timestamp_ntz) AS edited_at",
-        "false AS deleted",
+    return demand.withColumns(
+        {
+            "last_edit_id": F.lit(None).cast("bigint"),
+            "edited_at": F.lit(None).cast("timestamp_ntz"),
+            "deleted": F.lit(False),
+        }
     )
 
 
 def edited_versions(edits: DataFrame) -> DataFrame:
     """The rows of the edit feed as versions."""
-    return edits.selectExpr(
-        "* EXCEPT (edit_id, edited_at, edit_type)",
-        "edit_id AS last_edit_id",
-        "edited_at",
-        "edit_type = 'delete' AS deleted",
-    )
+    marked = edits.withColumn("deleted", F.col("edit_type") == "delete")
+    return marked.withColumnRenamed("edit_id", "last_edit_id").drop("edit_type")
 
 
 def deciding_versions(versions: DataFrame, *within: str) -> DataFrame:
     """The latest version of each objectid, or of each objectid and the ``within`` columns."""
     keys = ["objectid", *within]
-    others = ", ".join(name for name in versions.columns if name not in keys)
-    latest = F.expr(f"max_by(struct({others}), struct(edited_at, last_edit_id)) AS latest")
+    content = F.struct(*(name for name in versions.columns if name not in keys))
+    latest = F.max_by(content, F.struct("edited_at", "last_edit_id")).alias("latest")
     return versions.groupBy(*keys).agg(latest).select(*keys, "latest.*")
 
 
@@ -51,9 +50,10 @@ def daily_versions(demand: DataFrame, edits: DataFrame) -> DataFrame:
     A null date leaves that side open.
     """
     versions = original_versions(demand).unionByName(edited_versions(edits))
-    dated = versions.selectExpr("*", "date(edited_at) AS valid_from")
-    valid_to = "lead(valid_from) OVER (PARTITION BY objectid ORDER BY valid_from) AS valid_to"
-    return deciding_versions(dated, "valid_from").selectExpr("*", valid_to).where("NOT deleted")
+    dated = versions.withColumn("valid_from", F.to_date("edited_at"))
+    valid_to = F.lead("valid_from").over(Window.partitionBy("objectid").orderBy("valid_from"))
+    daily = deciding_versions(dated, "valid_from").withColumn("valid_to", valid_to)
+    return daily.where("NOT deleted")
 
 
 def merge_edits(update: Update, table: Table, edits: DataFrame) -> DataFrame:
@@ -64,7 +64,7 @@ def merge_edits(update: Update, table: Table, edits: DataFrame) -> DataFrame:
     stored = update.read(table)
     rivals = stored.join(edits.select("objectid").distinct(), "objectid", "left_semi")
     proposed = edited_versions(edits).select(stored.columns)
-    decided = materialise(deciding_versions(rivals.union(proposed)))
+    decided = materialise(deciding_versions(rivals.unionByName(proposed)))
     update.upsert(table, decided, decided.select("objectid"))
     return decided
 
@@ -72,7 +72,11 @@ def merge_edits(update: Update, table: Table, edits: DataFrame) -> DataFrame:
 def demand_grid_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Merge inserts, updates and deletes into a stored copy of the demand layer."""
+    """Bring a stored copy of the demand layer up to date with the feed of edits.
+
+    Of a row's edits the one with the latest time, then the greatest id, replaces or deletes it.
+    The first run makes the copy. Readers see the previous version until the merge is complete.
+    """
     demand = read_layer(spark, data_dir, "demand_grid")
     edits = read_layer(spark, data_dir, "demand_edits")
     store = TableStore(spark, output_dir)

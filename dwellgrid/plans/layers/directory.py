@@ -3,67 +3,60 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellgrid.functions import geometry
+from dwellgrid.functions.columns import ColumnOrName
+from dwellgrid.functions.geometry import Box
+from dwellgrid.functions.polygons import bounding_box, is_usable
 from dwellgrid.operators.proximity import join_boxes
 from dwellgrid.sources.layers import read_layer
 from dwellgrid.sources.schemas import PLACE_NAMES
 from dwellgrid.sources.scratch import materialise
 
 MIDPOINT = ("mid_x", "mid_y")
+BOX_COLUMNS = ("min_x", "min_y", "max_x", "max_y")
 
 # A few cells wide: most cells then fall into one tile and meet only a few dozen others.
-NEIGHBOUR_TILE_SIZE = 4000.0
+CELL_TILE_SIZE = 4000.0
 
 
-def latest_cell_rows(demand: DataFrame, *columns: str) -> DataFrame:
+def latest_cell_rows(demand: DataFrame, *columns: ColumnOrName) -> DataFrame:
     """Per ``grid_id``, columns of its last demand row by objectid that has a usable polygon."""
-    usable = demand.where(f"grid_id IS NOT NULL AND {geometry.is_usable('rings')}")
-    latest = usable.groupBy("grid_id").agg(
-        F.expr(f"max_by(struct({', '.join(columns)}), objectid) AS latest")
-    )
-    return latest.select("grid_id", "latest.*")
+    usable = demand.where(F.isnotnull("grid_id") & is_usable("rings"))
+    latest = F.max_by(F.struct(*columns), "objectid").alias("latest")
+    return usable.groupBy("grid_id").agg(latest).select("grid_id", "latest.*")
 
 
 def list_cells(demand: DataFrame, *columns: str) -> DataFrame:
-    """Each cell's place names, bounding box, midpoint and further demand ``columns``."""
-    cells = latest_cell_rows(
-        demand, "objectid", *PLACE_NAMES, *columns, f"{geometry.bounding_box('rings')} AS box"
-    )
-    return cells.selectExpr(
-        "* EXCEPT (box)",
-        "box.*",
-        "(box.min_x + box.max_x) / 2 AS mid_x",
-        "(box.min_y + box.max_y) / 2 AS mid_y",
-    )
+    """Each cell's place names, further demand ``columns``, bounding box and midpoint."""
+    kept = ["objectid", *PLACE_NAMES, *columns]
+    cells = latest_cell_rows(demand, *kept, bounding_box("rings").alias("box"))
+    middle = Box.of("box").midpoint()
+    return cells.select("grid_id", *kept, "box.*", middle.x.alias("mid_x"), middle.y.alias("mid_y"))
 
 
 def pair_neighbours(cells: DataFrame) -> DataFrame:
     """Both directions of each pair of cells whose boxes touch. Reads ``cells`` repeatedly."""
-    extent = "struct(min_x, min_y, max_x, max_y, mid_x, mid_y)"
-    pairs = join_boxes(
-        cells.selectExpr("grid_id", f"{extent} AS one"),
-        cells.selectExpr("grid_id AS neighbour_id", f"{extent} AS other"),
-        "one",
-        "other",
-        NEIGHBOUR_TILE_SIZE,
-    )
-    just_touch = [
-        f"greatest(one.min_{a}, other.min_{a}) = least(one.max_{a}, other.max_{a})" for a in "xy"
-    ]
-    apart = geometry.distance("one.mid_x", "one.mid_y", "other.mid_x", "other.mid_y")
-    return pairs.where("grid_id != neighbour_id").selectExpr(
+    boxes = cells.select("grid_id", F.struct(*BOX_COLUMNS))
+    one, other = Box.of("one"), Box.of("other")
+    left, right = boxes.toDF("grid_id", "one"), boxes.toDF("neighbour_id", "other")
+    pairs = join_boxes(left, right, one, other, CELL_TILE_SIZE)
+    no_width = F.greatest(one.min_x, other.min_x) == F.least(one.max_x, other.max_x)
+    no_height = F.greatest(one.min_y, other.min_y) == F.least(one.max_y, other.max_y)
+    return pairs.where("grid_id != neighbour_id").select(
         "grid_id",
         "neighbour_id",
-        f"{apart} AS distance_m",
-        f"{' AND '.join(just_touch)} AS corner_only",
+        one.midpoint().distance(other.midpoint()).alias("distance_m"),
+        (no_width & no_height).alias("corner_only"),
     )
 
 
 def cell_directory(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the demand layer to one record per cell, with place names, box and midpoint."""
+    """List each grid cell once, with its place names, bounding box and midpoint.
+
+    The demand layer repeats some cells, so reports join this instead and count nothing twice.
+    """
     return list_cells(read_layer(spark, data_dir, "demand_grid"))
 
 
 def cell_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the adjoining cells of each cell, for spatial statistics and region growing."""
+    """List the cells whose bounding boxes touch each cell's own, if only at a corner."""
     return pair_neighbours(materialise(cell_directory(spark, data_dir)))

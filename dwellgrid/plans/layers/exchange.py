@@ -3,6 +3,7 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dwellgrid.sources.layers import FORMATS, read_layer, write_layer
 from dwellgrid.sources.scratch import new_folder
@@ -11,16 +12,20 @@ from dwellgrid.sources.scratch import new_folder
 def layer_round_trip(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, layer: str = "demand_grid"
 ) -> DataFrame:
-    """Export a polygon layer in every supported format and return what each copy reads back as."""
+    """Export a polygon layer in every supported format and return what each copy reads back as.
+
+    In place of its ``rings`` each returned row has their sizes. An existing export is never
+    overwritten.
+    """
     output_dir = output_dir or new_folder(spark, "export")
     original = read_layer(spark, data_dir, layer)
     copies = []
     for file_format in FORMATS:
         write_layer(original, output_dir, layer, file_format)
         copy = read_layer(spark, output_dir, layer, file_format)
-        copies.append(copy.selectExpr(f"'{file_format}' AS format", "*"))
-    return reduce(DataFrame.union, copies).selectExpr(
-        "* EXCEPT (rings)",
-        "array_size(rings) AS n_rings",
-        "array_size(flatten(array_compact(rings))) AS n_vertices",
-    )
+        copies.append(copy.select(F.lit(file_format).alias("format"), "*"))
+    sizes = {
+        "n_rings": F.array_size("rings"),
+        "n_vertices": F.array_size(F.flatten(F.array_compact("rings"))),
+    }
+    return reduce(DataFrame.union, copies).withColumns(sizes).drop("rings")

@@ -1 +1 @@
-"""The mobility job: from raw pings to hourly locations, cell counts and the attractiveness index."""
+"""The mobility job: from pings to hourly locations, cell counts and the attractiveness index."""

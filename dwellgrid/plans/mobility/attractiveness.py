@@ -39,11 +39,9 @@ def normalise_presence(pairs: DataFrame) -> DataFrame:
 
 def add_index(normalised: DataFrame, weights: Mapping[str, float] = INDEX_WEIGHTS) -> DataFrame:
     """Add ``poi_attractiveness`` and its class; both are null if a weighted term is missing."""
-    scored = normalised.selectExpr(
-        "*", f"{weighted_index(weights, INDEX_DIGITS)} AS poi_attractiveness"
-    )
+    scored = normalised.withColumn("poi_attractiveness", weighted_index(weights, INDEX_DIGITS))
     label = classify("poi_attractiveness", CLASS_BREAKS, CLASS_LABELS)
-    return scored.selectExpr("*", f"{label} AS poi_attractiveness_class")
+    return scored.withColumn("poi_attractiveness_class", label)
 
 
 def score_presence(counts: DataFrame, demand: DataFrame) -> DataFrame:

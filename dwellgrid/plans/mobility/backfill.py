@@ -1,8 +1,9 @@
 """The attractiveness index for past days, under the demand model of each day."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dwellgrid.plans.layers.demand import daily_versions
+from dwellgrid.plans.layers.demand import EDIT_COLUMNS, daily_versions
 from dwellgrid.plans.mobility.attractiveness import DEMAND_FACTORS, add_index, normalise_presence
 from dwellgrid.plans.mobility.counts import COUNT_KEY, presence_counts
 from dwellgrid.sources.layers import read_layer
@@ -12,16 +13,16 @@ from dwellgrid.sources.scratch import materialise
 def score_as_of(counts: DataFrame, demand: DataFrame, edits: DataFrame) -> DataFrame:
     """Score each count with the demand rows of its cell as they stood at the end of its date."""
     needed = ["objectid", "grid_id", *DEMAND_FACTORS]
-    versions = daily_versions(
-        demand.select(needed), edits.select("edit_id", "edited_at", "edit_type", *needed)
+    versions = daily_versions(demand.select(needed), edits.select(*EDIT_COLUMNS, *needed))
+    pairs = (
+        counts.join(versions, "grid_id")
+        .where("valid_from IS NULL OR valid_from <= date")
+        .where("valid_to IS NULL OR date < valid_to")
     )
-    pairs = counts.join(versions, "grid_id").where(
-        "(valid_from IS NULL OR valid_from <= date) AND (valid_to IS NULL OR date < valid_to)"
-    )
-    return add_index(normalise_presence(materialise(pairs))).selectExpr(
+    return add_index(normalise_presence(materialise(pairs))).select(
         "objectid",
         *COUNT_KEY,
-        "last_edit_id AS edit_id",
+        F.col("last_edit_id").alias("edit_id"),
         "sum_device",
         "poi_attractiveness",
         "poi_attractiveness_class",
@@ -29,7 +30,11 @@ def score_as_of(counts: DataFrame, demand: DataFrame, edits: DataFrame) -> DataF
 
 
 def index_as_of_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the index so that each day is scored with the demand model then in force."""
+    """Score each past day with the demand model that was in force at its end.
+
+    A later edit of the model thus leaves earlier scores alone. ``edit_id`` names the edit behind
+    each score, and is null for an unedited demand row.
+    """
     demand = read_layer(spark, data_dir, "demand_grid")
     edits = read_layer(spark, data_dir, "demand_edits")
     return score_as_of(presence_counts(spark, data_dir), demand, edits)

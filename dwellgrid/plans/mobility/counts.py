@@ -1,9 +1,15 @@
 """Subscriber-hours per grid cell, day and part of the day."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dwellgrid.functions import dayparts
+from dwellgrid.functions.dayparts import (
+    UTC_OFFSET_HOURS,
+    class_end_utc,
+    class_label,
+    class_start_utc,
+    hour_class,
+)
 from dwellgrid.operators.point_in_polygon import PolygonIndex
 from dwellgrid.plans.mobility.locations import hourly_locations
 from dwellgrid.sources.layers import read_layer
@@ -16,53 +22,56 @@ def cell_index(spark: SparkSession, data_dir: str) -> PolygonIndex:
     return PolygonIndex(read_layer(spark, data_dir, "aoi_cells"))
 
 
-def count_presence(matches: DataFrame, weight: str = "1") -> DataFrame:
-    """Add up matches of locations and cells to ``sum_device``.
+def count_presence(matches: DataFrame, weight: str | None = None) -> DataFrame:
+    """Count the matches of locations and cells, or add up their ``weight``, as ``sum_device``.
 
     This counts subscriber-hours, not subscribers: three hours in a cell count three times.
     """
-    classed = matches.selectExpr(
-        "*", "to_date(hour_ts) AS date", f"{dayparts.hour_class('hour_ts')} AS hour_class"
-    )
-    return classed.groupBy(*COUNT_KEY).agg(F.expr(f"sum({weight}) AS sum_device"))
-
+    period = {"date": F.to_date("hour_ts"), "hour_class": hour_class("hour_ts")}
+    total = F.count("*") if weight is None else F.sum(weight)
+    return matches.withColumns(period).groupBy(*COUNT_KEY).agg(total.alias("sum_device"))
 
-def describe_counts(
-    counts: DataFrame, utc_offset_hours: float = dayparts.UTC_OFFSET_HOURS
-) -> DataFrame:
-    """Give the counts of named cells their label, UTC window and rank within the cell's day.
 
-    The rank ascends, so the busiest part of a day has the greatest ``relative_value``.
-    """
-    return counts.where("grid_id IS NOT NULL").selectExpr(
+def describe_counts(counts: DataFrame, utc_offset_hours: float = UTC_OFFSET_HOURS) -> DataFrame:
+    """Give the counts of named cells their label, UTC window and rank within the cell's day."""
+    quietest_first = Window.partitionBy("grid_id", "date").orderBy("sum_device")
+    return counts.where(F.isnotnull("grid_id")).select(
         *COUNT_KEY,
-        f"{dayparts.class_label('hour_class')} AS datetime_class",
-        f"{dayparts.class_start_utc('date', 'hour_class', utc_offset_hours)} AS start_date_time_utc",
-        f"{dayparts.class_end_utc('date', 'hour_class', utc_offset_hours)} AS end_date_time_utc",
+        class_label("hour_class").alias("datetime_class"),
+        class_start_utc("date", "hour_class", utc_offset_hours).alias("start_date_time_utc"),
+        class_end_utc("date", "hour_class", utc_offset_hours).alias("end_date_time_utc"),
         "sum_device",
-        "rank() OVER (PARTITION BY grid_id, date ORDER BY sum_device) AS relative_value",
+        F.rank().over(quietest_first).alias("relative_value"),
     )
 
 
 def location_cell_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pair each hourly location with every area-of-interest polygon that covers it."""
+    """Pair each hourly location with every area-of-interest polygon that covers it.
+
+    A location on a shared edge or in overlapping polygons matches each of them, and one in a gap
+    matches none.
+    """
     matches = cell_index(spark, data_dir).join(hourly_locations(spark, data_dir), "cx", "cy")
-    return matches.selectExpr("imsi_date", "imsi", "hour_ts", "cx", "cy", "objectid", "grid_id")
+    return matches.select("imsi_date", "imsi", "hour_ts", "cx", "cy", "objectid", "grid_id")
 
 
 def presence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Just the keys and ``sum_device`` of ``subscriber_mobility``."""
-    return count_presence(location_cell_matches(spark, data_dir).where("grid_id IS NOT NULL"))
+    return count_presence(location_cell_matches(spark, data_dir).where(F.isnotnull("grid_id")))
 
 
 def cell_device_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cell's ``device_hours``: its ``sum_device`` over all days and parts of the day."""
-    matches = location_cell_matches(spark, data_dir).where("grid_id IS NOT NULL")
-    return matches.groupBy("grid_id").agg(F.expr("count(*) AS device_hours"))
+    matches = location_cell_matches(spark, data_dir).where(F.isnotnull("grid_id"))
+    return matches.groupBy("grid_id").agg(F.count("*").alias("device_hours"))
 
 
 def subscriber_mobility(
-    spark: SparkSession, data_dir: str, utc_offset_hours: float = dayparts.UTC_OFFSET_HOURS
+    spark: SparkSession, data_dir: str, utc_offset_hours: float = UTC_OFFSET_HOURS
 ) -> DataFrame:
-    """Count subscriber-hours per cell, day and part of the day, with UTC window and rank."""
+    """Show how busy each cell is on each day and in each part of the day.
+
+    ``sum_device`` counts the hourly locations in the cell. ``relative_value`` ranks the parts of
+    the cell's day from the quietest up, so the busiest has the greatest value.
+    """
     return describe_counts(presence_counts(spark, data_dir), utc_offset_hours)

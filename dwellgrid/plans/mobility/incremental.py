@@ -15,7 +15,7 @@ from dwellgrid.operators.dwell import with_dwell
 from dwellgrid.operators.pings import keep_valid, last_fix_per_second, to_fixes
 from dwellgrid.operators.point_in_polygon import PolygonIndex
 from dwellgrid.plans.mobility.counts import COUNT_KEY, count_presence, describe_counts
-from dwellgrid.plans.mobility.locations import IS_LOCATED, LOCATIONS, summarise_hours
+from dwellgrid.plans.mobility.locations import LOCATIONS, is_located, summarise_hours
 from dwellgrid.sources.store import Table, TableStore, Update
 
 LEDGER = Table(
@@ -52,8 +52,8 @@ class LocationChange:
 
 def merge_locations(update: Update, valid: DataFrame, load: int) -> LocationChange:
     """Add valid pings to the ledger and recompute just the subscriber-hours they belong to."""
-    fixes = last_fix_per_second(to_fixes(valid)).selectExpr(
-        "*", f"{from_seconds(floor_seconds('second', HOUR))} AS hour_ts", f"{load} AS load"
+    fixes = last_fix_per_second(to_fixes(valid)).withColumns(
+        {"hour_ts": from_seconds(floor_seconds("second", HOUR)), "load": F.lit(load)}
     )
     arrived, dates = update.append(LEDGER, fixes)
     touched = arrived.select("imsi", "hour_ts").distinct()
@@ -62,8 +62,8 @@ def merge_locations(update: Update, valid: DataFrame, load: int) -> LocationChan
         return rows.join(touched, touched.columns, "left_semi")
 
     whole_hours = of_touched(update.base.read(LEDGER, dates)).unionByName(arrived)
-    located = summarise_hours(with_dwell(whole_hours), "max(load) AS last_load").where(IS_LOCATED)
-    rewritten = update.upsert(LOCATIONS_BY_DATE, located, touched, dates)
+    hours = summarise_hours(with_dwell(whole_hours), F.max("load").alias("last_load"))
+    rewritten = update.upsert(LOCATIONS_BY_DATE, hours.where(is_located()), touched, dates)
     before = of_touched(update.base.read(LOCATIONS_BY_DATE, dates))
     return LocationChange(dates, before, of_touched(rewritten))
 
@@ -73,37 +73,30 @@ def merge_counts(update: Update, change: LocationChange, cells: PolygonIndex) ->
 
     Returns the new mobility rows of the touched dates.
     """
-    leaving = change.before.selectExpr("hour_ts", "cx", "cy", "-1 AS sign")
-    coming = change.after.selectExpr("hour_ts", "cx", "cy", "1 AS sign")
+    leaving = change.before.withColumn("sign", F.lit(-1))
+    coming = change.after.withColumn("sign", F.lit(1))
     differences = count_presence(cells.join(leaving.union(coming), "cx", "cy"), weight="sign")
     stored = update.read(MOBILITY, change.dates).select(differences.columns)
     counts = (
         stored.union(differences)
         .repartition("grid_id", "date")
         .groupBy(*COUNT_KEY)
-        .agg(F.expr("sum(sum_device) AS sum_device"))
+        .agg(F.sum("sum_device").alias("sum_device"))
     )
     return update.replace(MOBILITY, describe_counts(counts.where("sum_device > 0")), change.dates)
 
 
 def compare_counts(old: DataFrame, new: DataFrame) -> DataFrame:
     """The inserts, updates and deletes that lead from one mobility table to another."""
-    old, new = (
-        rows.selectExpr(*COUNT_KEY, f"struct(sum_device, relative_value) AS {name}")
-        for name, rows in (("old", old), ("new", new))
+    measures = ["sum_device", "relative_value"]
+    both = old.select(*COUNT_KEY, F.struct(*measures).alias("old")).join(
+        new.select(*COUNT_KEY, F.struct(*measures).alias("new")), COUNT_KEY, "full"
     )
-    return (
-        old.join(new, COUNT_KEY, "full")
-        .where("NOT old <=> new")
-        .selectExpr(
-            *COUNT_KEY,
-            """CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete'
-                    ELSE 'update' END AS change""",
-            "old.sum_device AS old_sum_device",
-            "new.sum_device AS new_sum_device",
-            "old.relative_value AS old_relative_value",
-            "new.relative_value AS new_relative_value",
-        )
+    change = F.when(F.isnull("old"), "insert").when(F.isnull("new"), "delete").otherwise("update")
+    return both.where(~F.equal_null("old", "new")).select(
+        *COUNT_KEY,
+        change.alias("change"),
+        *(F.col(age)[name].alias(f"{age}_{name}") for name in measures for age in ("old", "new")),
     )
 
 

@@ -3,6 +3,7 @@
 import logging
 from collections.abc import Mapping
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -69,10 +70,10 @@ class MobilityJob:
             if not update.has(LOCATIONS):
                 raise FileNotFoundError(f"no saved locations in {self.store.folder.path}")
             matches = PolygonIndex(self._cells).join(update.read(LOCATIONS), "cx", "cy")
-            counts, n_matched = materialise_measured(count_presence(matches), "sum(sum_device)")
+            counts, n_matched = materialise_measured(count_presence(matches), F.sum("sum_device"))
             pairs = describe_counts(counts, self._utc_offset_hours).join(self._demand, "grid_id")
             seen = Observation()
-            normalised = normalise_presence(pairs).observe(seen, F.expr("count(*) AS normalised"))
+            normalised = normalise_presence(pairs).observe(seen, F.count("*").alias("normalised"))
             saved = update.replace(INDEX, add_index(normalised, self._weights))
             update.facts["row_counts"].update(
                 matched=n_matched or 0, **seen.get, indexed=saved.count()
@@ -86,8 +87,8 @@ class MobilityJob:
     def row_counts(self) -> DataFrame:
         """The number of rows after each completed step of the last run."""
         counts = self.store.current().facts["row_counts"]
-        rows = ", ".join(f"('{stage}', {n_rows}L)" for stage, n_rows in counts.items())
-        return self._spark.sql(f"VALUES {rows} AS counts (stage, n_rows)")
+        rows = pa.table({"stage": list(counts), "n_rows": list(counts.values())})
+        return self._spark.createDataFrame(rows)
 
 
 def attractiveness_index(
@@ -97,7 +98,13 @@ def attractiveness_index(
     resume: bool = False,
     utc_offset_hours: float = UTC_OFFSET_HOURS,
 ) -> DataFrame:
-    """Run the mobility job: score and class each cell per day and part of the day, and save it."""
+    """Run the mobility job: score and class each cell per day and part of the day, and save it.
+
+    Half of ``poi_attractiveness`` is observed presence, scaled from the least to the greatest count
+    of the whole layer. The other half comes from the cell's demand row, mostly its points of
+    interest. A cell gets a row for each of its demand rows, and none if it has none. The saved
+    layer also holds each cell's ``rings``. With ``resume``, stages already saved are skipped.
+    """
     job = MobilityJob(spark, data_dir, output_dir, utc_offset_hours=utc_offset_hours)
     return job.run(resume).index().drop("rings")
 

@@ -2,12 +2,12 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dwellgrid.functions.clock import from_seconds, subscriber_hour_key
 from dwellgrid.operators.centres import weighted_mean_centre
-from dwellgrid.operators.dwell import dwell_fixes, with_dwell
+from dwellgrid.operators.dwell import dwell_fixes
 from dwellgrid.sources.layers import read_layer
 from dwellgrid.sources.store import Table, TableStore, Update
 
@@ -19,32 +19,34 @@ LOCATIONS = Table(
        sum_weight bigint, n_pings bigint""",
 )
 
-# An hour with a lone ping, or with all its pings in one second, has no dwell to weigh them by.
-IS_LOCATED = "sum_weight > 0"
 
+def is_located() -> Column:
+    """False for an hour with a lone ping, or with all pings in one second: it has no dwell."""
+    return F.col("sum_weight") > 0
 
-def summarise_hours(weighted_fixes: DataFrame, *measures: str) -> DataFrame:
-    """One row per subscriber-hour of fixes that have their dwell; see ``IS_LOCATED``."""
+
+def summarise_hours(weighted_fixes: DataFrame, *measures: Column) -> DataFrame:
+    """One row per subscriber-hour of fixes that have their dwell, located or not."""
     hours = weighted_mean_centre(
         weighted_fixes,
         ["hour_start", "imsi"],
         "duration",
-        "sum(n_pings) AS n_pings",
+        F.sum("n_pings").alias("n_pings"),
         *measures,
         zero_weight="null",
     )
     hour_ts = from_seconds("hour_start")
-    return hours.selectExpr(
+    return hours.select(
         "imsi",
-        f"{hour_ts} AS hour_ts",
-        f"{subscriber_hour_key('imsi', hour_ts)} AS imsi_date",
-        "* EXCEPT (imsi, hour_start)",
+        hour_ts.alias("hour_ts"),
+        subscriber_hour_key("imsi", hour_ts).alias("imsi_date"),
+        *hours.drop("hour_start", "imsi").columns,
     )
 
 
 def locate_subscribers(pings: DataFrame) -> DataFrame:
     """The centre of each subscriber's valid pings per clock hour, weighted by their dwell."""
-    return summarise_hours(with_dwell(dwell_fixes(pings))).where(IS_LOCATED)
+    return summarise_hours(dwell_fixes(pings)).where(is_located())
 
 
 def hourly_locations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,12 +59,12 @@ def save_locations(update: Update, pings: DataFrame) -> None:
     # Counted in the stage that writes, where Spark takes each partition's figures only once
     # even if tasks have to be repeated.
     seen = Observation()
-    hours = summarise_hours(with_dwell(dwell_fixes(pings))).observe(
+    hours = summarise_hours(dwell_fixes(pings)).observe(
         seen,
-        F.expr("coalesce(sum(n_pings), 0) AS valid"),
-        F.expr(f"count_if({IS_LOCATED}) AS located"),
+        F.zeroifnull(F.sum("n_pings")).alias("valid"),
+        F.count_if(is_located()).alias("located"),
     )
-    update.replace(LOCATIONS, hours.where(IS_LOCATED))
+    update.replace(LOCATIONS, hours.where(is_located()))
     counts = {"loaded": pings.count(), **seen.get}
     update.facts["row_counts"] = counts
     update.facts["invalid_pings"] = counts["loaded"] - counts["valid"]
@@ -72,7 +74,12 @@ def save_locations(update: Update, pings: DataFrame) -> None:
 def subscriber_location(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Turn raw pings into one position per subscriber and clock hour, and save the table."""
+    """Say where each subscriber was in each clock hour, and save that table.
+
+    A ping weighs the seconds until the next ping of its hour, so a place where the subscriber
+    lingered outweighs one that they passed. An hour without any such dwell gets no row. Invalid
+    pings are dropped and counted. A rerun replaces the saved table.
+    """
     pings = read_layer(spark, data_dir, "pings")
     with TableStore(spark, output_dir).update() as update:
         save_locations(update, pings)

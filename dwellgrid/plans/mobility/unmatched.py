@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dwellgrid.operators.nearest import nearest_outlines
 from dwellgrid.operators.point_in_polygon import PolygonIndex
-from dwellgrid.operators.proximity import nearest_outlines
 from dwellgrid.plans.mobility.locations import hourly_locations
 from dwellgrid.sources.layers import read_layer
 from dwellgrid.sources.scratch import materialise
@@ -17,19 +17,23 @@ TIE_M = 1e-6
 
 def find_nearest_cells(locations: DataFrame, cells: DataFrame, max_distance: float) -> DataFrame:
     """For each location outside all cells, the nearest one within reach; nulls if there is none."""
-    points = locations.selectExpr("imsi", "hour_ts", "cx AS x", "cy AS y")
+    points = locations.select("imsi", "hour_ts", F.col("cx").alias("x"), F.col("cy").alias("y"))
     lost = materialise(PolygonIndex(cells).join(points, how="left_anti"))
+    cell = F.struct("objectid", "grid_id", F.col("distance").alias("distance_m"))
     nearest = (
         nearest_outlines(lost.select("x", "y").distinct(), cells, max_distance, TIE_M)
         .groupBy("x", "y")
-        .agg(F.expr("min(struct(objectid, grid_id, distance AS distance_m)) AS cell"))
+        .agg(F.min(cell).alias("cell"))
     )
-    return lost.join(nearest.hint("merge"), ["x", "y"], "left").select("imsi", "hour_ts", "cell.*")
+    return lost.join(nearest, ["x", "y"], "left").select("imsi", "hour_ts", "cell.*")
 
 
 def unmatched_location_nearest_cell(
     spark: SparkSession, data_dir: str, max_distance: float = MAX_DISTANCE_M
 ) -> DataFrame:
-    """Find the nearest grid polygon for hourly locations in gaps or outside the area."""
+    """List the hourly locations that no polygon covers, each with the nearest polygon's outline.
+
+    These are missing from all counts. Many short distances point to slivers between the cells.
+    """
     cells = read_layer(spark, data_dir, "aoi_cells")
     return find_nearest_cells(hourly_locations(spark, data_dir), cells, max_distance)

@@ -5,12 +5,12 @@ the other days. The blend is learned across all cells by predicting each day of
 week from all other known days.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellgrid.functions.clock import is_weekend
 from dwellgrid.functions.dayparts import DAY_PARTS
-from dwellgrid.functions.text import quoted
+from dwellgrid.functions.numbers import sum_if
 from dwellgrid.operators.regression import fit_linear, prediction
 from dwellgrid.operators.totals import with_totals
 from dwellgrid.plans.mobility.counts import COUNT_KEY, presence_counts
@@ -29,60 +29,69 @@ def forecast_presence(counts: DataFrame, horizon_days: int, backtest_days: int)
     The last ``backtest_days`` are held back as unknown, and come with their ``actual`` count.
     ``last_week`` is the naive forecast to compare with.
     """
-    start = f"date_add(max(date), {1 - backtest_days}) AS start"
+    start = F.date_add(F.max("date"), 1 - backtest_days).alias("start")
     series = materialise(_summarise_series(with_totals(counts, counts, start)))
     days = _describe_days(series, horizon_days)
-    both_types = fit_linear(days.where("is_known"), ["is_weekend"], _FEATURES, "actual", _RIDGE)
-    ahead = days.where("date >= start").join(F.broadcast(both_types), "is_weekend", "left")
-    return ahead.selectExpr(
+    two_fits = fit_linear(days.where("is_known"), ["is_weekend"], _FEATURES, "actual", _RIDGE)
+    ahead = days.where("date >= start").join(F.broadcast(two_fits), "is_weekend", "left")
+    forecast = F.greatest(F.coalesce(prediction(_FEATURES), "alike_mean"), F.lit(0.0))
+    return ahead.select(
         *COUNT_KEY,
-        f"if(datediff(date, start) < {backtest_days}, actual, null) AS actual",
-        f"coalesce(recent[date - {_WEEK}], 0) AS last_week",
-        f"greatest(coalesce({prediction(_FEATURES)}, alike_mean), 0) AS forecast",
+        F.when(F.datediff("date", "start") < backtest_days, F.col("actual")).alias("actual"),
+        F.zeroifnull(F.try_element_at("recent", F.date_sub("date", _WEEK))).alias("last_week"),
+        forecast.alias("forecast"),
     )
 
 
 def _summarise_series(counts: DataFrame) -> DataFrame:
     """One row per known cell and part of the day: its known sums and its ``recent`` counts."""
-    known = counts.where("date < start")
-    names = ", ".join(quoted(part.name) for part in DAY_PARTS)
-    cells = known.select("grid_id", "start").distinct()
-    every_series = cells.selectExpr("*", f"explode(array({names})) AS hour_class")
-    weekend, is_recent = is_weekend("date"), f"date >= start - {_WEEK}"
+    date = F.col("date")
+    is_known, is_recent = date < F.col("start"), date >= F.date_sub("start", _WEEK)
+    every_series = (
+        counts.where(is_known)
+        .select("grid_id", "start")
+        .distinct()
+        .withColumn("hour_class", F.explode(F.lit([part.name for part in DAY_PARTS])))
+    )
+    recent = F.collect_list(F.when(is_recent, F.struct(date, "sum_device")))
     sums = counts.groupBy("grid_id", "hour_class").agg(
-        F.expr("sum(if(date < start, sum_device, 0)) AS known_sum"),
-        F.expr(f"sum(if(date < start AND {weekend}, sum_device, 0)) AS weekend_sum"),
-        F.expr(
-            f"""map_from_entries(collect_list(struct(date, sum_device)) FILTER (WHERE {is_recent}))
-                AS recent"""
-        ),
+        sum_if(is_known, "sum_device").alias("known_sum"),
+        sum_if(is_known & is_weekend(date), "sum_device").alias("weekend_sum"),
+        F.map_from_entries(recent).alias("recent"),
     )
     return with_totals(
         every_series.join(sums, ["grid_id", "hour_class"], "left").fillna(0),
-        known.select("date", "start").distinct(),
-        "count(*) AS known_days",
-        f"count_if({weekend}) AS weekend_days",
-        f"collect_list(date) FILTER (WHERE {is_recent}) AS known_week",
+        counts.where(is_known).select("date", "start").distinct(),
+        F.count("*").alias("known_days"),
+        F.count_if(is_weekend(date)).alias("weekend_days"),
+        F.collect_list(F.when(is_recent, date)).alias("known_week"),
     )
 
 
 def _describe_days(series: DataFrame, horizon_days: int) -> DataFrame:
     """The days of the last known week and of the horizon, each with the means of the others."""
-    each_date = f"explode(sequence(start - {_WEEK}, start + {horizon_days - 1})) AS date"
-    days = series.selectExpr("*", each_date).selectExpr(
-        "*",
-        "coalesce(recent[date], 0) AS actual",
-        "array_contains(known_week, date) AS is_known",
-        f"{is_weekend('date')} AS is_weekend",
-        "if(is_weekend, weekend_sum, known_sum - weekend_sum) AS alike_sum",
-        "if(is_weekend, weekend_days, known_days - weekend_days) AS alike_days",
-    )
-    alike = "try_divide(alike_sum - if(is_known, actual, 0), alike_days - int(is_known))"
-    unlike = "try_divide(known_sum - alike_sum, known_days - alike_days)"
-    return days.selectExpr(
-        "*",
-        f"coalesce({alike}, {unlike}, 0) AS alike_mean",
-        f"coalesce({unlike}, {alike}, 0) AS unlike_mean",
+    dates = F.sequence(F.date_sub("start", _WEEK), F.date_add("start", horizon_days - 1))
+    actual = F.zeroifnull(F.try_element_at("recent", "date"))
+    is_known, on_weekend = F.array_contains("known_week", F.col("date")), is_weekend("date")
+
+    def alike_and_unlike(measure: str) -> tuple[Column, Column]:
+        known, weekend = F.col(f"known_{measure}"), F.col(f"weekend_{measure}")
+        alike = F.when(on_weekend, weekend).otherwise(known - weekend)
+        return alike, known - alike
+
+    alike_sum, unlike_sum = alike_and_unlike("sum")
+    alike_days, unlike_days = alike_and_unlike("days")
+    own_day = is_known.cast("int")
+    alike_mean = F.try_divide(alike_sum - own_day * actual, alike_days - own_day)
+    unlike_mean = F.try_divide(unlike_sum, unlike_days)
+    return series.withColumn("date", F.explode(dates)).withColumns(
+        {
+            "actual": actual,
+            "is_known": is_known,
+            "is_weekend": on_weekend,
+            "alike_mean": F.coalesce(alike_mean, unlike_mean, F.lit(0.0)),
+            "unlike_mean": F.coalesce(unlike_mean, alike_mean, F.lit(0.0)),
+        }
     )
 
 
@@ -92,6 +101,10 @@ def cell_load_forecast(
     horizon_days: int = HORIZON_DAYS,
     backtest_days: int = HORIZON_DAYS,
 ) -> DataFrame:
-    """Forecast each cell's presence per part of the day; by default as a backtest."""
+    """Forecast each cell's presence per part of the day for the next ``horizon_days``.
+
+    By default this is a backtest on the last days of the data. With ``backtest_days=0`` it looks
+    beyond them, and ``actual`` is null.
+    """
     counts = materialise(presence_counts(spark, data_dir))
     return forecast_presence(counts, horizon_days, backtest_days)

@@ -5,13 +5,14 @@ is given to one of three cells by a vote: the cell before the gap, the cell afte
 in which the subscriber usually is at such a time.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellgrid.functions.clock import hour_number, is_weekend
+from dwellgrid.functions.clock import hour_number, hours, is_weekend
 from dwellgrid.functions.dayparts import hour_class
 from dwellgrid.plans.mobility.counts import COUNT_KEY, cell_index
-from dwellgrid.plans.movement.track import IN_TRACK_ORDER, choose_cells
+from dwellgrid.plans.movement.anchors import at_top_cell
+from dwellgrid.plans.movement.track import choose_cells, in_track_order
 from dwellgrid.plans.traces.spread import location_dispersion
 from dwellgrid.sources.scratch import materialise
 
@@ -25,30 +26,28 @@ _SLOT = ["imsi", "is_weekend", "hour_class"]
 
 
 def learn_habits(track: DataFrame) -> DataFrame:
-    """Per subscriber, type of day and part of the day, the usual cell and the ``habit``'s vote."""
-    visits = track.selectExpr("*", f"{is_weekend('hour_ts')} AS is_weekend")
-    habit = """struct(
-        min(struct(-count, grid_id)).grid_id AS grid_id,
-        max(count) / (sum(count) + 1) AS vote) AS habit"""
-    return visits.groupBy(*_SLOT, "grid_id").count().groupBy(*_SLOT).agg(F.expr(habit))
+    """Per subscriber, type of day and part of the day, the usual cell's vote as ``habit``."""
+    habit = _vote(at_top_cell("grid_id", "count"), F.max("count") / (F.sum("count") + 1))
+    visits = track.withColumn("is_weekend", is_weekend("hour_ts")).groupBy(*_SLOT, "grid_id")
+    return visits.count().groupBy(*_SLOT).agg(habit.alias("habit"))
 
 
 def list_silent_hours(track: DataFrame, max_gap_hours: int) -> DataFrame:
     """The hours within gaps of the track, with the votes of the cells ``before`` and ``after``."""
-    number = hour_number("hour_ts")
-    gaps = track.selectExpr(
-        "*",
-        f"lead(grid_id) {IN_TRACK_ORDER} AS next_grid_id",
-        f"lead({number}) {IN_TRACK_ORDER} - {number} AS n_steps",
-    ).where(f"n_steps - 1 BETWEEN 1 AND {max_gap_hours}")
-    hours = gaps.selectExpr("*", "explode(sequence(1, n_steps - 1)) AS step").selectExpr(
-        "imsi",
-        "hour_ts + step * INTERVAL 1 HOUR AS hour_ts",
-        f"struct(grid_id, pow({PERSISTENCE}, step) AS vote) AS before",
-        f"struct(next_grid_id AS grid_id, pow({PERSISTENCE}, n_steps - step) AS vote) AS after",
-    )
-    return hours.selectExpr(
-        "*", f"{is_weekend('hour_ts')} AS is_weekend", f"{hour_class('hour_ts')} AS hour_class"
+    in_order, number = in_track_order(), hour_number("hour_ts")
+    step, n_steps = F.col("step"), F.col("n_steps")
+    return (
+        track.withColumn("next_grid_id", F.lead("grid_id").over(in_order))
+        .withColumn("n_steps", F.lead(number).over(in_order) - number)
+        .where((n_steps - 1).between(1, max_gap_hours))
+        .withColumn("step", F.explode(F.sequence(F.lit(1), n_steps - 1)))
+        .select(
+            "imsi",
+            (F.col("hour_ts") + hours(step)).alias("hour_ts"),
+            _vote(F.col("grid_id"), PERSISTENCE**step).alias("before"),
+            _vote(F.col("next_grid_id"), PERSISTENCE ** (n_steps - step)).alias("after"),
+        )
+        .withColumns({"is_weekend": is_weekend("hour_ts"), "hour_class": hour_class("hour_ts")})
     )
 
 
@@ -58,39 +57,48 @@ def fill_track(track: DataFrame, max_gap_hours: int) -> DataFrame:
     ``basis`` is 'observed', 'bridged' (same cell before and after), 'habit' or 'nearest' (the cell
     on one side). ``confidence`` runs from 0 to 1 and ranks the guesses; it is not a probability.
     """
-    silent = list_silent_hours(track, max_gap_hours).join(learn_habits(track), _SLOT, "left")
-
-    def tally(condition: str) -> str:
-        return f"aggregate(votes, 0d, (total, v) -> total + if({condition}, v.vote, 0))"
-
-    support = f"struct({tally('v.grid_id <=> option.grid_id')} AS support, option.grid_id AS cell)"
-    guessed = silent.selectExpr(
-        "*",
-        "array_compact(array(before, after, habit)) AS votes",
-        f"array_max(transform(votes, option -> {support})) AS winner",
-    ).selectExpr(
-        "imsi",
-        "hour_ts",
-        "hour_class",
-        "winner.cell AS grid_id",
-        """CASE WHEN winner.cell <=> before.grid_id AND winner.cell <=> after.grid_id THEN 'bridged'
-                WHEN habit IS NOT NULL AND winner.cell <=> habit.grid_id THEN 'habit'
-                ELSE 'nearest' END AS basis""",
-        f"winner.support / greatest({tally('true')}, 1) AS confidence",
+    voters = ("before", "after", "habit")
+    cell = {voter: F.col(f"{voter}.cell") for voter in voters}
+    weight = {voter: F.zeroifnull(f"{voter}.weight") for voter in voters}
+
+    def backs(voter: str, choice: Column) -> Column:
+        return F.isnotnull(voter) & F.equal_null(cell[voter], choice)
+
+    def support(choice: Column) -> Column:
+        return sum(F.when(backs(voter, choice), weight[voter]).otherwise(0.0) for voter in voters)
+
+    winner = F.col("winner.cell")
+    basis = (
+        F.when(backs("before", winner) & backs("after", winner), "bridged")
+        .when(backs("habit", winner), "habit")
+        .otherwise("nearest")
+    )
+    confidence = F.col("winner.weight") / F.greatest(sum(weight.values()), F.lit(1.0))
+    guessed = (
+        list_silent_hours(track, max_gap_hours)
+        .join(learn_habits(track), _SLOT, "left")
+        .withColumn("winner", F.greatest(*(_vote(c, support(c)) for c in cell.values())))
+        .withColumns({"grid_id": winner, "basis": basis, "confidence": confidence})
+        .select("imsi", "hour_ts", "hour_class", "grid_id", "basis", "confidence")
     )
-    observed = track.selectExpr("*", "'observed' AS basis", "1d AS confidence")
+    observed = track.withColumns({"basis": F.lit("observed"), "confidence": F.lit(1.0)})
     return guessed.union(observed.select(guessed.columns))
 
 
+def _vote(cell: Column, weight: Column) -> Column:
+    return F.struct(weight.alias("weight"), cell.alias("cell"))
+
+
 def count_filled_presence(filled: DataFrame) -> DataFrame:
     """Observed and imputed subscriber-hours per cell, date and part of the day."""
+    is_observed = F.col("basis") == "observed"
     return (
-        filled.selectExpr("*", "date(hour_ts) AS date")
+        filled.withColumn("date", F.to_date("hour_ts"))
         .groupBy(*COUNT_KEY)
         .agg(
-            F.expr("count_if(basis = 'observed') AS observed_hours"),
-            F.expr("count_if(basis != 'observed') AS imputed_hours"),
-            F.expr("count(*) AS device_hours"),
+            F.count_if(is_observed).alias("observed_hours"),
+            F.count_if(~is_observed).alias("imputed_hours"),
+            F.count("*").alias("device_hours"),
         )
     )
 
@@ -103,10 +111,10 @@ def missing_hour_imputation(
     A lone ping counts as an observation here. Hours spent outside all cells take part in the
     vote, so that they are not mistaken for silence, but get no row.
     """
-    hours = location_dispersion(spark, data_dir)
-    matches = cell_index(spark, data_dir).join(hours, "cx", "cy", how="left")
+    cells = cell_index(spark, data_dir)
+    matches = cells.join(location_dispersion(spark, data_dir), "cx", "cy", how="left")
     track = materialise(choose_cells(matches).select("imsi", "hour_ts", "hour_class", "grid_id"))
-    return fill_track(track, max_gap_hours).where("grid_id IS NOT NULL")
+    return fill_track(track, max_gap_hours).where(F.isnotnull("grid_id"))
 
 
 def imputed_presence(

@@ -23,21 +23,20 @@ _PROFILES_PER_PARTITION = 200_000
 
 def profile_rhythms(counts: DataFrame) -> DataFrame:
     """Each cell's presence in each part of the day, as a share of all its presence."""
-    total = " + ".join(SHARES)
-    return sum_by_day_part(counts, "grid_id").selectExpr(
-        "grid_id", *(f"{name} / ({total}) AS {name}" for name in SHARES)
-    )
+    total = sum(map(F.col, SHARES))
+    sums = sum_by_day_part(counts, "grid_id")
+    return sums.withColumns({name: F.col(name) / total for name in SHARES})
 
 
 def cluster_rhythms(cells: DataFrame, n_clusters: int) -> DataFrame:
     """Add to each cell's profile its k-means ``cluster``, numbered from 0."""
     cells = materialise(cells)
-    profiles, n_profiles = materialise_measured(cells.groupBy(*SHARES).count())
+    profiles, n_profiles = materialise_measured(cells.groupBy(*SHARES).count(), F.count("*"))
     if n_profiles > n_clusters:
         labelled = _k_means(profiles, n_profiles, n_clusters)
     else:
         numbered = number_rows(profiles, "place", *map(F.asc, SHARES))
-        labelled = numbered.selectExpr(*SHARES, "int(place - 1) AS cluster")
+        labelled = numbered.withColumn("cluster", (F.col("place") - 1).cast("int"))
     return cells.join(labelled, SHARES).select(*cells.columns, "cluster")
 
 
@@ -54,7 +53,7 @@ def _k_means(profiles: DataFrame, n_profiles: int, n_clusters: int) -> DataFrame
     )
     for seed in range(_MAX_STARTS):
         assigned = k_means.setSeed(seed).fit(points).transform(points).select(*SHARES, "cluster")
-        labelled, n_used = materialise_measured(assigned, "size(collect_set(cluster))")
+        labelled, n_used = materialise_measured(assigned, F.size(F.collect_set("cluster")))
         if n_used == n_clusters:
             return labelled
     raise RuntimeError(f"{_MAX_STARTS} starts of k-means each left a cluster empty")
@@ -63,5 +62,8 @@ def _k_means(profiles: DataFrame, n_profiles: int, n_clusters: int) -> DataFrame
 def cell_rhythm_clusters(
     spark: SparkSession, data_dir: str, n_clusters: int = N_CLUSTERS
 ) -> DataFrame:
-    """Group cells by their daily rhythm, to tell residential, working and transit areas apart."""
+    """Sort cells into kinds of area, such as homes or offices, by when people are in them.
+
+    The profile of each cell is returned with its cluster, so that the kinds can be named.
+    """
     return cluster_rhythms(profile_rhythms(presence_counts(spark, data_dir)), n_clusters)

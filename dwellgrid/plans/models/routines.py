@@ -5,11 +5,11 @@ Places are medians of hourly centres rather than cells: a home on a cell border
 and stray fixes do not move it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dwellgrid.functions.geometry import distance
-from dwellgrid.plans.movement.anchors import IS_HOME_HOUR, IS_WORK_HOUR
+from dwellgrid.functions.geometry import Point
+from dwellgrid.plans.movement.anchors import is_home_hour, is_work_hour
 from dwellgrid.plans.movement.track import hourly_cell_track
 from dwellgrid.sources.scratch import materialise
 
@@ -17,66 +17,83 @@ from dwellgrid.sources.scratch import materialise
 SAME_PLACE_M = 500
 MOTIONLESS_M = 10
 
-# The segments and their marks; a subscriber gets the first that applies.
-SEGMENT_RULES = {
-    "fixed_device": "n_hours >= 6 AND motionless_share >= 0.8",
-    "visitor": "span_days <= 4",
-    "rarely_seen": "home_hours < 2 OR work_hours < 3",
-    "driver": "at_work_share < 0.4",
-    "commuter": f"commute_m > {SAME_PLACE_M}",
-    "stay_at_home": "true",
-}
+# A fixed device is motionless this often, and a driver at their usual place of work less often.
+FIXED_SHARE = 0.8
+DRIVER_SHARE = 0.4
 
-# The hours from which each of a subscriber's places is found.
-_PLACE_HOURS = {"usual": "true", "home": IS_HOME_HOUR, "work": IS_WORK_HOUR}
+# A visitor is seen within this many days only.
+VISIT_DAYS = 4
+
+# The hours of evidence needed to tell a fixed device, a home and a place of work.
+MIN_HOURS = 6
+MIN_HOME_HOURS = 2
+MIN_WORK_HOURS = 3
 
 
 def measure_routines(track: DataFrame) -> DataFrame:
-    """Per subscriber, the measures by which ``SEGMENT_RULES`` judge."""
-    placed = track.selectExpr(
-        "*",
-        *(
-            f"median(if({hours}, c{axis}, null)) OVER (PARTITION BY imsi) AS {place}_{axis}"
-            for place, hours in _PLACE_HOURS.items()
-            for axis in "xy"
-        ),
+    """Per subscriber, the measures by which their segment is chosen."""
+    centre, at_home_time, at_work_time = Point.at("cx", "cy"), is_home_hour(), is_work_hour()
+
+    def median_place(counts: Column) -> Column:
+        x, y = (F.median(F.when(counts, c)).over(Window.partitionBy("imsi")) for c in centre)
+        return F.struct(x.alias("x"), y.alias("y"))
+
+    placed = track.withColumns(
+        {
+            "usual": median_place(F.lit(True)),
+            "home": median_place(at_home_time),
+            "work": median_place(at_work_time),
+        }
     )
-    motionless = f"{distance('cx', 'cy', 'usual_x', 'usual_y')} <= {MOTIONLESS_M}"
-    at_work = f"{distance('cx', 'cy', 'work_x', 'work_y')} <= {SAME_PLACE_M}"
+    usual, home, work = map(Point.of, ("usual", "home", "work"))
+    is_motionless = centre.distance(usual) <= MOTIONLESS_M
+    is_at_work = centre.distance(work) <= SAME_PLACE_M
+    first_date, last_date = F.to_date(F.min("hour_ts")), F.to_date(F.max("hour_ts"))
     return placed.groupBy("imsi").agg(
-        F.expr("count(*) AS n_hours"),
-        F.expr("datediff(date(max(hour_ts)), date(min(hour_ts))) + 1 AS span_days"),
-        F.expr(f"count_if({IS_HOME_HOUR}) AS home_hours"),
-        F.expr(f"count_if({IS_WORK_HOUR}) AS work_hours"),
-        F.expr(f"avg(int({motionless})) AS motionless_share"),
-        F.expr(f"avg(int({at_work})) FILTER (WHERE {IS_WORK_HOUR}) AS at_work_share"),
-        F.expr(f"max({distance('home_x', 'home_y', 'work_x', 'work_y')}) AS commute_m"),
+        F.count("*").alias("n_hours"),
+        (F.datediff(last_date, first_date) + 1).alias("span_days"),
+        F.count_if(at_home_time).alias("home_hours"),
+        F.count_if(at_work_time).alias("work_hours"),
+        F.avg(is_motionless.cast("int")).alias("motionless_share"),
+        F.avg(F.when(at_work_time, is_at_work.cast("int"))).alias("at_work_share"),
+        F.max(home.distance(work)).alias("commute_m"),
     )
 
 
 def segment_subscribers(track: DataFrame) -> DataFrame:
     """Each subscriber's ``segment``, with the measures that led to it."""
-    cases = " ".join(f"WHEN {rule} THEN '{segment}'" for segment, rule in SEGMENT_RULES.items())
-    return measure_routines(track).selectExpr(
-        "imsi", f"CASE {cases} END AS segment", "* EXCEPT (imsi)"
+    never_moves = (F.col("n_hours") >= MIN_HOURS) & (F.col("motionless_share") >= FIXED_SHARE)
+    lacks_evidence = (F.col("home_hours") < MIN_HOME_HOURS) | (F.col("work_hours") < MIN_WORK_HOURS)
+    segment = (
+        F.when(never_moves, "fixed_device")
+        .when(F.col("span_days") <= VISIT_DAYS, "visitor")
+        .when(lacks_evidence, "rarely_seen")
+        .when(F.col("at_work_share") < DRIVER_SHARE, "driver")
+        .when(F.col("commute_m") > SAME_PLACE_M, "commuter")
+        .otherwise("stay_at_home")
     )
+    routines = measure_routines(track)
+    return routines.select("imsi", segment.alias("segment"), *routines.drop("imsi").columns)
 
 
 def split_presence(track: DataFrame, segments: DataFrame) -> DataFrame:
     """Subscriber-hours and subscribers per cell, part of the day and segment."""
-    presence = track.groupBy("imsi", "grid_id", "hour_class").count()
-    totals = (
-        presence.join(segments.select("imsi", "segment"), "imsi")
+    all_segments = F.sum("device_hours").over(Window.partitionBy("grid_id", "hour_class"))
+    return (
+        track.groupBy("imsi", "grid_id", "hour_class")
+        .count()
+        .join(segments.select("imsi", "segment"), "imsi")
         .groupBy("grid_id", "hour_class", "segment")
-        .agg(F.expr("sum(count) AS device_hours"), F.expr("count(*) AS n_subscribers"))
-    )
-    return totals.selectExpr(
-        "*", "device_hours / sum(device_hours) OVER (PARTITION BY grid_id, hour_class) AS share"
+        .agg(F.sum("count").alias("device_hours"), F.count("*").alias("n_subscribers"))
+        .withColumn("share", F.col("device_hours") / all_segments)
     )
 
 
 def subscriber_routine_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell commuters, stay-at-homes, drivers, visitors and fixed devices apart."""
+    """Tell commuters, stay-at-homes, drivers, visitors and fixed devices apart.
+
+    One row per subscriber seen in the grid. Those with too few hours to judge are 'rarely_seen'.
+    """
     return segment_subscribers(hourly_cell_track(spark, data_dir))
 
 

@@ -7,17 +7,17 @@ measurements influence its score, so the errors on measured cells show how far t
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellgrid.functions.numbers import clamp, double, finite_or_null
+from dwellgrid.functions.numbers import clamp, finite_or_null
 from dwellgrid.functions.signal import (
     HOME_OPERATOR,
     MAX_DBM,
     MIN_DBM,
     SIGNAL_CLASSES,
+    has_class,
     is_weakest,
 )
-from dwellgrid.functions.text import is_one_of, quoted
 from dwellgrid.operators.regression import fit_linear, prediction
-from dwellgrid.operators.tiles import TILE, tile_of
+from dwellgrid.operators.tiles import TILE, with_tile
 from dwellgrid.plans.coverage.interpolation import mean_levels
 from dwellgrid.plans.coverage.job import crowd_signal, modelled_signal
 from dwellgrid.plans.layers.directory import MIDPOINT, list_cells
@@ -31,76 +31,73 @@ FEATURES = ("modelled_dbm", *DEMAND_FACTORS)
 # A cell that the coverage model lacks takes the mean of a block this wide, or else a usual level.
 BLOCK_SIZE_M = 3000.0
 USUAL_DBM = -100.0
+USUAL_FACTOR = 0.5
 
 # An operator's offset from the common model counts half once it rests on this many cells.
 HALF_TRUST_CELLS = 5
 
 _RIDGE = 0.1
 _LEAST_UNEXPLAINED = 1e-3
-_EACH_MODEL = f"explode(sequence(0, {N_FOLDS - 1})) AS model"
 
 
 def describe_cells(demand: DataFrame, modelled: DataFrame) -> DataFrame:
     """Each directory cell's ``fold`` and its ``FEATURES``, with missing ones filled in."""
-    block = [f"{tile_of(mid, double(BLOCK_SIZE_M))} AS {name}" for mid, name in zip(MIDPOINT, TILE)]
-    cells = materialise(
-        list_cells(demand, *DEMAND_FACTORS)
-        .join(mean_levels(modelled), "grid_id", "left")
-        .selectExpr("grid_id", "measured_dbm AS cell_dbm", *DEMAND_FACTORS, *block)
-    )
-    blocks = cells.groupBy(*TILE).agg(F.expr("avg(cell_dbm) AS block_dbm"))
+    levels = list_cells(demand, *DEMAND_FACTORS).join(mean_levels(modelled), "grid_id", "left")
+    in_blocks = with_tile(levels, *MIDPOINT, BLOCK_SIZE_M)
+    cells = materialise(in_blocks.select("grid_id", "measured_dbm", *DEMAND_FACTORS, *TILE))
+    blocks = cells.groupBy(*TILE).agg(F.avg("measured_dbm").alias("block_dbm"))
     factors = [
-        f"{clamp(f'coalesce({finite_or_null(name)}, 0.5d)', '0d', '1d')} AS {name}"
+        clamp(F.coalesce(finite_or_null(name), F.lit(USUAL_FACTOR)), 0.0, 1.0).alias(name)
         for name in DEMAND_FACTORS
     ]
-    return cells.join(blocks, TILE).selectExpr(
+    return cells.join(blocks, TILE).select(
         "grid_id",
-        f"int(pmod(xxhash64(grid_id), {N_FOLDS})) AS fold",
-        f"coalesce(cell_dbm, block_dbm, {double(USUAL_DBM)}) AS modelled_dbm",
+        F.pmod(F.hash("grid_id"), F.lit(N_FOLDS)).alias("fold"),
+        F.coalesce("measured_dbm", "block_dbm", F.lit(USUAL_DBM)).alias("modelled_dbm"),
         *factors,
     )
 
 
-def cross_fit(cells: DataFrame, target: str) -> DataFrame:
-    """For each fold, a ``model`` of that number fitted to the other folds' cells with a target."""
-    examples = cells.where(f"{target} IS NOT NULL").selectExpr("*", _EACH_MODEL)
-    return materialise(
-        fit_linear(examples.where("model != fold"), ["model"], FEATURES, target, _RIDGE)
+def for_each_fold(cells: DataFrame) -> DataFrame:
+    """Each row once for every ``fold``; it ``is_example`` for all folds but its own."""
+    return (
+        cells.withColumnRenamed("fold", "own_fold")
+        .withColumn("fold", F.explode(F.lit(list(range(N_FOLDS)))))
+        .withColumn("is_example", F.col("fold") != F.col("own_fold"))
     )
 
 
+def cross_fit(cells: DataFrame, target: str) -> DataFrame:
+    """For each ``fold``, a fit to the cells of the other folds that have a target."""
+    examples = for_each_fold(cells.where(F.isnotnull(target))).where("is_example")
+    return materialise(fit_linear(examples, ["fold"], FEATURES, target, _RIDGE))
+
+
 def predict_levels(cells: DataFrame, levels: DataFrame) -> DataFrame:
     """Every measured operator's level in every cell: a common fit plus the operator's offset."""
-    examples = materialise(cells.join(levels, "grid_id"))
-    fits = cross_fit(examples, "measured_dbm")
-    residual = f"if(model != fold, measured_dbm - {prediction(FEATURES)}, null)"
+    measured = materialise(cells.join(levels, "grid_id"))
+    fits, common = cross_fit(measured, "measured_dbm"), prediction(FEATURES)
+    residual = F.when(F.col("is_example"), F.col("measured_dbm") - common)
     offsets = materialise(
-        examples.selectExpr("*", _EACH_MODEL)
-        .join(fits, "model", "left")
-        .groupBy(F.expr("model AS fold"), "operator")
-        .agg(F.expr(f"sum({residual}) / (count({residual}) + {HALF_TRUST_CELLS}) AS offset_db"))
+        for_each_fold(measured)
+        .join(fits, "fold", "left")
+        .groupBy("fold", "operator")
+        .agg((F.sum(residual) / (F.count(residual) + HALF_TRUST_CELLS)).alias("offset_db"))
     )
-    level = f"coalesce({prediction(FEATURES)}, modelled_dbm) + coalesce(offset_db, 0)"
+    level = F.coalesce(common, "modelled_dbm") + F.zeroifnull("offset_db")
     key = ["grid_id", "operator"]
     return (
-        cells.join(fits.withColumnRenamed("model", "fold"), "fold", "left")
+        cells.join(fits, "fold", "left")
         .join(offsets, "fold")
-        .join(examples.select(*key, "measured_dbm"), key, "left")
-        .selectExpr(
-            *key,
-            "measured_dbm",
-            f"{clamp(level, double(MIN_DBM), double(MAX_DBM))} AS predicted_dbm",
-        )
+        .join(measured.select(*key, "measured_dbm"), key, "left")
+        .select(*key, "measured_dbm", clamp(level, MIN_DBM, MAX_DBM).alias("predicted_dbm"))
     )
 
 
 def observe_blanks(crowd: DataFrame, home_operator: str) -> DataFrame:
     """For each cell in which users classed the home network, whether any found it weakest."""
-    category = "signal_strength_category"
-    evidence = crowd.where(f"operator = {quoted(home_operator)}").where(
-        is_one_of(category, SIGNAL_CLASSES)
-    )
-    return evidence.groupBy("grid_id").agg(F.expr(f"any({is_weakest(category)}) AS observed_blank"))
+    evidence = crowd.where((F.col("operator") == home_operator) & has_class(SIGNAL_CLASSES))
+    return evidence.groupBy("grid_id").agg(F.bool_or(is_weakest()).alias("observed_blank"))
 
 
 def estimate_risk(cells: DataFrame, evidence: DataFrame) -> DataFrame:
@@ -109,18 +106,18 @@ def estimate_risk(cells: DataFrame, evidence: DataFrame) -> DataFrame:
     The discriminant's log-odds are a rescaled least-squares fit of the outcome as 0 or 1, so one
     pass fits all folds (Hastie, Tibshirani and Friedman, "The Elements of Statistical Learning").
     """
-    labelled = materialise(
-        cells.join(evidence, "grid_id", "left").selectExpr("*", "int(observed_blank) AS outcome")
-    )
-    fits = cross_fit(labelled, "outcome").withColumnRenamed("model", "fold")
-    share, unexplained = "mean_target", f"greatest(1 - r_squared, {double(_LEAST_UNEXPLAINED)})"
-    midpoint = f"({share} * {unexplained} + r_squared / 2)"
-    log_odds = f"""ln({share} / (1 - {share}))
-        + ({prediction(FEATURES)} - {midpoint}) / ({share} * (1 - {share}) * {unexplained})"""
-    risk = f"if(r_squared IS NULL, coalesce({share}, 0.5d), 1 / (1 + exp(-({log_odds}))))"
-    return labelled.join(fits, "fold", "left").selectExpr(
-        "grid_id", "observed_blank", f"{risk} AS risk"
+    outcome = F.col("observed_blank").cast("int")
+    labelled = materialise(cells.join(evidence, "grid_id", "left").withColumn("outcome", outcome))
+    share, explained = F.col("mean_target"), F.col("r_squared")
+    unexplained = F.greatest(1 - explained, F.lit(_LEAST_UNEXPLAINED))
+    between_classes = share * unexplained + explained / 2
+    log_odds = F.log(F.try_divide(share, 1 - share)) + F.try_divide(
+        prediction(FEATURES) - between_classes, share * (1 - share) * unexplained
     )
+    # Examples of one kind only give their share of 0 or 1, and none at all give even odds.
+    risk = F.coalesce(1 / (1 + F.exp(-log_odds)), share, F.lit(0.5))
+    scored = labelled.join(cross_fit(labelled, "outcome"), "fold", "left")
+    return scored.select("grid_id", "observed_blank", risk.alias("risk"))
 
 
 def _described_cells(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +126,7 @@ def _described_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crowd_signal_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each operator's crowd-measured signal level for every cell."""
+    """Predict the level that each operator's users would measure in each cell, measured or not."""
     levels = mean_levels(crowd_signal(spark, data_dir))
     return predict_levels(_described_cells(spark, data_dir), levels)
 
@@ -137,6 +134,9 @@ def crowd_signal_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def blank_spot_risk_model(
     spark: SparkSession, data_dir: str, home_operator: str = HOME_OPERATOR
 ) -> DataFrame:
-    """Estimate for every cell how likely users are to find the home network at its weakest."""
+    """Estimate for every cell how likely users are to find the home network at its weakest.
+
+    Unmeasured cells with a high ``risk`` are the ones to send a test drive to.
+    """
     evidence = observe_blanks(crowd_signal(spark, data_dir), home_operator)
     return estimate_risk(_described_cells(spark, data_dir), evidence)

@@ -1,8 +1,9 @@
 """Predicting a subscriber's cell in the next hour from past transitions."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dwellgrid.functions.clock import hours
 from dwellgrid.operators.totals import with_totals
 from dwellgrid.plans.movement.track import hourly_cell_track, with_next_cell
 from dwellgrid.sources.scratch import materialise
@@ -15,30 +16,39 @@ BASES = {"personal": ["imsi", "hour_class", "grid_id"], "cell": ["grid_id"]}
 
 def learn_destinations(transitions: DataFrame, basis: str) -> DataFrame:
     """For each group of a basis, its most frequent destination and that one's share."""
-    keys = BASES[basis]
-    favourite = f"""struct(
-        min(struct(-count, next_grid_id)).next_grid_id AS predicted_grid_id,
-        '{basis}' AS basis,
-        max(count) / sum(count) AS probability) AS {basis}"""
-    return transitions.groupBy(*keys, "next_grid_id").count().groupBy(*keys).agg(F.expr(favourite))
+    favourite = F.min(F.struct(F.negative("count"), "next_grid_id"))["next_grid_id"]
+    guess = _guess(favourite, basis, F.max("count") / F.sum("count"))
+    destinations = transitions.groupBy(*BASES[basis], "next_grid_id").count()
+    return destinations.groupBy(*BASES[basis]).agg(guess.alias(basis))
 
 
 def predict_next_cells(track: DataFrame, test_days: int) -> DataFrame:
     """Predict the transitions that end in the track's last ``test_days`` from all earlier ones."""
-    hours = materialise(with_next_cell(track.select("imsi", "hour_ts", "grid_id", "hour_class")))
-    transitions = with_totals(
-        hours.where("next_grid_id IS NOT NULL"), hours, "date(max(hour_ts)) AS last_date"
-    )
-    is_test = f"datediff(last_date, date(hour_ts + INTERVAL 1 HOUR)) < {test_days}"
-    training, tests = transitions.where(f"NOT {is_test}"), transitions.where(is_test)
+    hourly = materialise(with_next_cell(track.select("imsi", "hour_ts", "grid_id", "hour_class")))
+    last_date = F.to_date(F.max("hour_ts")).alias("last_date")
+    transitions = with_totals(hourly.where(F.isnotnull("next_grid_id")), hourly, last_date)
+    is_test = F.datediff("last_date", F.to_date(F.col("hour_ts") + hours(1))) < test_days
+    training, tests = transitions.where(~is_test), transitions.where(is_test)
     for basis, keys in BASES.items():
         tests = tests.join(learn_destinations(training, basis), keys, "left")
-    stay = "struct(grid_id AS predicted_grid_id, 'stay' AS basis, double(null) AS probability)"
-    return tests.selectExpr("*", f"coalesce({', '.join(BASES)}, {stay}) AS guess").selectExpr(
-        "imsi", "hour_ts", "grid_id", "next_grid_id AS actual_grid_id", "guess.*"
+    stay = _guess(F.col("grid_id"), "stay", F.lit(None).cast("double"))
+    return tests.withColumn("guess", F.coalesce(*BASES, stay)).select(
+        "imsi", "hour_ts", "grid_id", F.col("next_grid_id").alias("actual_grid_id"), "guess.*"
+    )
+
+
+def _guess(cell: Column, basis: str, probability: Column) -> Column:
+    return F.struct(
+        cell.alias("predicted_grid_id"),
+        F.lit(basis).alias("basis"),
+        probability.alias("probability"),
     )
 
 
 def next_cell_model(spark: SparkSession, data_dir: str, test_days: int = TEST_DAYS) -> DataFrame:
-    """Learn hour-to-hour transitions and predict each subscriber's next cell."""
+    """Predict where each subscriber will be an hour later, tested on the last ``test_days``.
+
+    The prediction is where they usually go from this cell at this time ('personal'), else where
+    anyone usually goes from it ('cell'), else the same cell ('stay').
+    """
     return predict_next_cells(hourly_cell_track(spark, data_dir), test_days)

@@ -1,6 +1,7 @@
 """How well the demand factors explain observed presence."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dwellgrid.operators.regression import fit_linear
 from dwellgrid.plans.mobility.attractiveness import scored_presence
@@ -15,12 +16,15 @@ FITTED_WEIGHTS = {
 
 def fit_weights(scores: DataFrame) -> DataFrame:
     """Regress normalised presence on the demand factors, for each part of the day."""
-    complete = scores.where("poi_attractiveness IS NOT NULL")
+    complete = scores.where(F.isnotnull("poi_attractiveness"))
     fits = fit_linear(complete, ["hour_class"], list(FITTED_WEIGHTS), "norm_sum_device")
-    weights = [f"slope_{factor} AS {name}" for factor, name in FITTED_WEIGHTS.items()]
-    return fits.selectExpr("hour_class", "n_rows", "intercept", *weights, "r_squared")
+    weights = [F.col(f"slope_{factor}").alias(name) for factor, name in FITTED_WEIGHTS.items()]
+    return fits.select("hour_class", "n_rows", "intercept", *weights, "r_squared")
 
 
 def index_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit presence to the three demand factors, to check the index's hand-set weights."""
+    """Learn from observed presence what the hand-set weights of the demand factors should be.
+
+    One least-squares fit per part of the day, null where the data do not determine it.
+    """
     return fit_weights(scored_presence(spark, data_dir))

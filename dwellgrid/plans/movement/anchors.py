@@ -1,30 +1,38 @@
 """Where subscribers live and work, and the commuting between the two."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dwellgrid.functions.clock import day_type
-from dwellgrid.functions.geometry import distance
-from dwellgrid.operators.places import DISTRICT, DISTRICT_NAMES
-from dwellgrid.plans.layers.directory import cell_directory
+from dwellgrid.functions.clock import is_weekend
+from dwellgrid.functions.columns import ColumnOrName
+from dwellgrid.functions.geometry import Point
+from dwellgrid.operators.places import DISTRICT_NAMES
+from dwellgrid.plans.layers.directory import MIDPOINT, cell_directory
 from dwellgrid.plans.movement.track import hourly_cell_track
 
-IS_HOME_HOUR = "hour_class IN ('Home_1', 'Home_2')"
-IS_WORK_HOUR = f"hour_class = 'Working' AND {day_type('hour_ts')} = 'weekday'"
 
+def is_home_hour() -> Column:
+    """Whether a track row falls in the night or late evening of any day."""
+    return F.col("hour_class").isin("Home_1", "Home_2")
 
-def at_top_cell(value: str, hours: str) -> str:
+
+def is_work_hour() -> Column:
+    """Whether a track row falls in the working hours of a weekday."""
+    return (F.col("hour_class") == "Working") & ~is_weekend("hour_ts")
+
+
+def at_top_cell(value: ColumnOrName, hours: str) -> Column:
     """Aggregate: ``value`` in the cell with most ``hours``, by name on a tie; null without any."""
-    return f"min_by({value}, if({hours} > 0, struct(-{hours}, grid_id), null))"
+    return F.min_by(value, F.when(F.col(hours) > 0, F.struct(F.negative(hours), "grid_id")))
 
 
-def hours_per_cell(track: DataFrame, *measures: str) -> DataFrame:
+def hours_per_cell(track: DataFrame, *measures: Column) -> DataFrame:
     """Per subscriber and cell: ``home_hours``, ``work_hours``, ``total_hours`` and ``measures``."""
     return track.groupBy("imsi", "grid_id").agg(
-        F.expr(f"count_if({IS_HOME_HOUR}) AS home_hours"),
-        F.expr(f"count_if({IS_WORK_HOUR}) AS work_hours"),
-        F.expr("count(*) AS total_hours"),
-        *map(F.expr, measures),
+        F.count_if(is_home_hour()).alias("home_hours"),
+        F.count_if(is_work_hour()).alias("work_hours"),
+        F.count("*").alias("total_hours"),
+        *measures,
     )
 
 
@@ -32,45 +40,50 @@ def find_anchors(track: DataFrame) -> DataFrame:
     """Each subscriber's most frequent cell in home hours and in weekday working hours."""
     cells = hours_per_cell(track)
     return cells.groupBy("imsi").agg(
-        F.expr(f"{at_top_cell('grid_id', 'home_hours')} AS home_grid_id"),
-        F.expr("max(home_hours) AS home_hours"),
-        F.expr(f"{at_top_cell('grid_id', 'work_hours')} AS work_grid_id"),
-        F.expr("max(work_hours) AS work_hours"),
-        F.expr("sum(total_hours) AS total_hours"),
+        at_top_cell("grid_id", "home_hours").alias("home_grid_id"),
+        F.max("home_hours").alias("home_hours"),
+        at_top_cell("grid_id", "work_hours").alias("work_grid_id"),
+        F.max("work_hours").alias("work_hours"),
+        F.sum("total_hours").alias("total_hours"),
     )
 
 
 def count_commuters(anchors: DataFrame, cells: DataFrame) -> DataFrame:
     """Commuters, their mean distance and their share, per home and work district."""
+    ends = ("home", "work")
+    places = cells.select("grid_id", F.struct(*DISTRICT_NAMES), *MIDPOINT)
     commuters = anchors.where("home_grid_id != work_grid_id")
     commutes = commuters.groupBy("home_grid_id", "work_grid_id").count()
-    for end in ("home", "work"):
-        ends = cells.selectExpr(
-            f"grid_id AS {end}_grid_id",
-            f"{DISTRICT} AS {end}",
-            f"mid_x AS {end}_x",
-            f"mid_y AS {end}_y",
-        )
-        commutes = commutes.join(ends, f"{end}_grid_id")
-    length = distance("home_x", "home_y", "work_x", "work_y")
-    matrix = commutes.groupBy("home", "work").agg(
-        F.expr("sum(count) AS n_commuters"),
-        F.expr(f"sum(count * {length}) / sum(count) AS mean_distance_m"),
+    for end in ends:
+        key = f"{end}_grid_id"
+        commutes = commutes.join(places.toDF(key, end, f"{end}_x", f"{end}_y"), key)
+    length = Point.at("home_x", "home_y").distance(Point.at("work_x", "work_y"))
+    matrix = commutes.groupBy(*ends).agg(
+        F.sum("count").alias("n_commuters"),
+        (F.sum(F.col("count") * length) / F.sum("count")).alias("mean_distance_m"),
     )
-    return matrix.selectExpr(
-        *(f"{end}.{name} AS {end}_{name}" for end in ("home", "work") for name in DISTRICT_NAMES),
+    from_home = F.sum("n_commuters").over(Window.partitionBy("home"))
+    return matrix.select(
+        *(F.col(f"{end}.{name}").alias(f"{end}_{name}") for end in ends for name in DISTRICT_NAMES),
         "n_commuters",
         "mean_distance_m",
-        "n_commuters / sum(n_commuters) OVER (PARTITION BY home) AS share_of_home",
+        (F.col("n_commuters") / from_home).alias("share_of_home"),
     )
 
 
 def home_work_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer each subscriber's home and work cell from where they spend those hours."""
+    """Name the cells in which each subscriber most likely lives and works.
+
+    Home is where they spend most nights, work where they spend most working hours from Monday to
+    Friday. The counts beside the cells show how much evidence there is.
+    """
     return find_anchors(hourly_cell_track(spark, data_dir))
 
 
 def commuter_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count commuters between home and work districts, with their mean commuting distance."""
+    """Show how many people commute from each district to each other, and how far.
+
+    A commuter is a subscriber whose home and work cells differ, be it within one district.
+    """
     cells = cell_directory(spark, data_dir)
     return count_commuters(home_work_cells(spark, data_dir), cells)

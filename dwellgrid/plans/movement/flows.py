@@ -1,92 +1,96 @@
 """Moves and routes between cells, and the network that they form."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dwellgrid.functions.clock import hours
 from dwellgrid.functions.dayparts import hour_class
 from dwellgrid.operators.communities import modularity_communities
 from dwellgrid.operators.components import name_groups
 from dwellgrid.operators.pagerank import page_rank
-from dwellgrid.plans.movement.track import hourly_cell_track, with_next_cell
+from dwellgrid.plans.movement.track import hourly_cell_track, in_track_order, with_next_cell
 from dwellgrid.sources.scratch import materialise
 
 MIN_ROUTE_DAYS = 3
 DAMPING = 0.85
 
+ENDS = ("from_grid_id", "to_grid_id")
+ROUTE = ("first_grid_id", "second_grid_id", "third_grid_id")
+
 
 def list_moves(track: DataFrame) -> DataFrame:
     """Every change of cell from one hour to the next, classed by the hour of arrival."""
     changes = with_next_cell(track).where("next_grid_id != grid_id")
-    return changes.selectExpr(
+    return changes.select(
         "imsi",
-        "grid_id AS from_grid_id",
-        "next_grid_id AS to_grid_id",
-        f"{hour_class('hour_ts + INTERVAL 1 HOUR')} AS hour_class",
+        F.col("grid_id").alias("from_grid_id"),
+        F.col("next_grid_id").alias("to_grid_id"),
+        hour_class(F.col("hour_ts") + hours(1)).alias("hour_class"),
     )
 
 
 def count_flows(track: DataFrame) -> DataFrame:
     """Moves, movers and the surplus over the opposite direction, per pair of cells and class."""
-    flows = (
+    either_way = Window.partitionBy(F.least(*ENDS), F.greatest(*ENDS), "hour_class")
+    return (
         list_moves(track)
-        .groupBy("from_grid_id", "to_grid_id", "hour_class")
-        .agg(F.expr("count(*) AS n_moves"), F.expr("count(DISTINCT imsi) AS n_subscribers"))
+        .groupBy(*ENDS, "hour_class")
+        .agg(F.count("*").alias("n_moves"), F.count_distinct("imsi").alias("n_subscribers"))
+        .withColumn("net_moves", 2 * F.col("n_moves") - F.sum("n_moves").over(either_way))
     )
-    both_ways = """sum(n_moves) OVER (PARTITION BY
-        least(from_grid_id, to_grid_id), greatest(from_grid_id, to_grid_id), hour_class)"""
-    return flows.selectExpr("*", f"2 * n_moves - {both_ways} AS net_moves")
 
 
 def count_routes(track: DataFrame, min_days: int) -> DataFrame:
     """The sequences of three cells that occur on at least ``min_days`` subscriber-days."""
-    route = ["first_grid_id", "second_grid_id", "third_grid_id"]
-    in_day = "OVER (PARTITION BY imsi, date ORDER BY hour_ts)"
-    entries = (
-        track.selectExpr("*", "date(hour_ts) AS date")
-        .selectExpr("*", f"grid_id <=> lag(grid_id) {in_day} AS stayed")
-        .where("NOT stayed")
-    )
-    passages = entries.selectExpr(
-        "imsi", "date", *(f"lead(grid_id, {i}) {in_day} AS {name}" for i, name in enumerate(route))
-    )
+    in_day = in_track_order("date")
+    stops = [F.lead("grid_id", i).over(in_day).alias(name) for i, name in enumerate(ROUTE)]
     return (
-        passages.where("third_grid_id IS NOT NULL")
+        track.withColumn("date", F.to_date("hour_ts"))
+        .withColumn("stayed", F.equal_null("grid_id", F.lag("grid_id").over(in_day)))
+        .where("NOT stayed")
+        .select("imsi", "date", *stops)
+        .where(F.isnotnull(ROUTE[-1]))
         .distinct()
-        .groupBy(*route)
-        .agg(F.expr("count(*) AS n_days"), F.expr("count(DISTINCT imsi) AS n_subscribers"))
-        .where(f"n_days >= {min_days}")
+        .groupBy(*ROUTE)
+        .agg(F.count("*").alias("n_days"), F.count_distinct("imsi").alias("n_subscribers"))
+        .where(F.col("n_days") >= min_days)
     )
 
 
 def move_network(track: DataFrame) -> DataFrame:
     """The directed graph of cells, weighted by moves, materialised for repeated reading."""
-    moves = list_moves(track).selectExpr("from_grid_id AS src", "to_grid_id AS dst")
-    return materialise(moves.groupBy("src", "dst").agg(F.expr("count(*) AS weight")))
+    return materialise(list_moves(track).groupBy(*ENDS).count().toDF("src", "dst", "weight"))
 
 
 def cell_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the origin-destination matrix of hour-to-hour moves between cells."""
+    """Count the moves from each cell to each other, by the part of the day of their arrival.
+
+    A move needs locations in two successive hours; a change of cell across a gap is none.
+    """
     return count_flows(hourly_cell_track(spark, data_dir))
 
 
 def frequent_cell_routes(
     spark: SparkSession, data_dir: str, min_days: int = MIN_ROUTE_DAYS
 ) -> DataFrame:
-    """Mine the sequences of cells that subscribers often pass through within a day."""
+    """Find the routes through three cells that subscribers take again and again.
+
+    It does not matter how long they stay in each, and a route counts once per subscriber and day.
+    """
     return count_routes(hourly_cell_track(spark, data_dir), min_days)
 
 
 def cell_flow_rank(spark: SparkSession, data_dir: str, damping: float = DAMPING) -> DataFrame:
-    """Score cells by how strongly the network of subscriber moves leads to them."""
+    """Rank cells by the PageRank of the moves between them: where the traffic leads."""
     ranks = page_rank(move_network(hourly_cell_track(spark, data_dir)), damping)
-    return ranks.selectExpr(
-        "node AS grid_id", "score", "weight_in AS moves_in", "weight_out AS moves_out"
-    )
+    return ranks.toDF("grid_id", "score", "moves_in", "moves_out")
 
 
 def mobility_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Partition cells into functional regions within which most movement stays."""
+    """Divide the cells into regions that people seldom leave, whatever the official borders.
+
+    Each region is connected by its own moves and named after its smallest ``grid_id``.
+    """
     members = modularity_communities(move_network(hourly_cell_track(spark, data_dir)))
-    return name_groups(members, "community").selectExpr(
-        "node AS grid_id", "least_node AS community_id", "n_nodes AS community_cells", "degree"
-    )
+    named = name_groups(members, "community").select("node", "least_node", "n_nodes", "degree")
+    return named.toDF("grid_id", "community_id", "community_cells", "degree")

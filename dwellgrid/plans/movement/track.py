@@ -4,16 +4,19 @@ A subscriber has at most 24 rows a day in it, however many pings they send. Wind
 subscriber are therefore safe here.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dwellgrid.functions.clock import hour_number
+from dwellgrid.functions.clock import hour_number, hours
 from dwellgrid.functions.dayparts import hour_class
 from dwellgrid.operators.point_in_polygon import PolygonIndex
 from dwellgrid.plans.mobility.counts import cell_index
 from dwellgrid.plans.mobility.locations import hourly_locations
 
-IN_TRACK_ORDER = "OVER (PARTITION BY imsi ORDER BY hour_ts)"
+
+def in_track_order(*within: str) -> WindowSpec:
+    """The window over a subscriber's hours, or over those that agree in further columns."""
+    return Window.partitionBy("imsi", *within).orderBy("hour_ts")
 
 
 def choose_cells(matches: DataFrame) -> DataFrame:
@@ -21,35 +24,41 @@ def choose_cells(matches: DataFrame) -> DataFrame:
 
     The rows come partitioned by ``imsi``, so steps per subscriber need no further shuffle.
     """
-    by_subscriber = matches.repartition("imsi")
-    hours = by_subscriber.groupBy("imsi", "hour_ts").agg(
-        F.expr("min(grid_id) AS grid_id"),
-        F.expr("int(count(DISTINCT grid_id)) AS n_cells"),
-        F.expr("min(cx) AS cx"),
-        F.expr("min(cy) AS cy"),
+    return (
+        matches.repartition("imsi")
+        .groupBy("imsi", "hour_ts")
+        .agg(
+            F.min("grid_id").alias("grid_id"),
+            F.count_distinct("grid_id").cast("int").alias("n_cells"),
+            F.min("cx").alias("cx"),
+            F.min("cy").alias("cy"),
+        )
+        .withColumn("hour_class", hour_class("hour_ts"))
     )
-    return hours.selectExpr("*", f"{hour_class('hour_ts')} AS hour_class")
 
 
 def trace_cells(locations: DataFrame, cells: PolygonIndex) -> DataFrame:
     """The track of the hourly locations that lie in a named cell."""
-    return choose_cells(cells.join(locations, "cx", "cy").where("grid_id IS NOT NULL"))
+    return choose_cells(cells.join(locations, "cx", "cy").where(F.isnotnull("grid_id")))
 
 
 def with_next_cell(track: DataFrame) -> DataFrame:
     """Add ``next_grid_id``, the cell exactly one hour later; null if that hour is missing."""
-    follows = f"lead(hour_ts) {IN_TRACK_ORDER} = hour_ts + INTERVAL 1 HOUR"
-    return track.selectExpr(
-        "*", f"if({follows}, lead(grid_id) {IN_TRACK_ORDER}, null) AS next_grid_id"
-    )
+    in_order = in_track_order()
+    follows = F.lead("hour_ts").over(in_order) == F.col("hour_ts") + hours(1)
+    return track.withColumn("next_grid_id", F.when(follows, F.lead("grid_id").over(in_order)))
 
 
 def with_run(track: DataFrame, column: str) -> DataFrame:
     """Add ``run``, which a subscriber's successive hours with one value of ``column`` share."""
-    place = f"row_number() OVER (PARTITION BY imsi, {column} ORDER BY hour_ts)"
-    return track.selectExpr("*", f"{hour_number('hour_ts')} - {place} AS run")
+    place = F.row_number().over(in_track_order(column))
+    return track.withColumn("run", hour_number("hour_ts") - place)
 
 
 def hourly_cell_track(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Assign each located subscriber-hour to a single grid cell."""
-    return trace_cells(hourly_locations(spark, data_dir), cell_index(spark, data_dir))
+    """Put each subscriber in exactly one cell for each hour in which they were located.
+
+    ``n_cells`` is above 1 where the location lay on a border or in an overlap.
+    """
+    cells = cell_index(spark, data_dir)
+    return trace_cells(hourly_locations(spark, data_dir), cells)

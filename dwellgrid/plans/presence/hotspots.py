@@ -1,9 +1,8 @@
 """Spatial clusters and outliers of observed presence, by local Moran statistics."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellgrid.functions.numbers import double
 from dwellgrid.operators.totals import with_totals
 from dwellgrid.plans.layers.directory import cell_directory, pair_neighbours
 from dwellgrid.plans.mobility.counts import cell_device_hours
@@ -17,53 +16,72 @@ def class_hotspots(cells: DataFrame, device_hours: DataFrame, min_z_score: float
     """Compare the mean log presence of each cell's neighbours with that of all other cells.
 
     The z-score is exact for neighbours drawn at random from the other cells, so no permutations
-    are needed. Mean and variance without the cell itself follow from totals over all cells.
+    are needed.
     """
     valued = materialise(
         cells.join(device_hours, "grid_id", "left")
         .fillna({"device_hours": 0})
-        .selectExpr("*", "ln(1 + device_hours) AS value")
+        .withColumn("value", F.log1p("device_hours"))
     )
     around = (
         pair_neighbours(valued)
-        .join(valued.selectExpr("grid_id AS neighbour_id", "value"), "neighbour_id")
+        .join(valued.select(F.col("grid_id").alias("neighbour_id"), "value"), "neighbour_id")
         .groupBy("grid_id")
-        .agg(F.expr("count(*) AS k"), F.expr("avg(value) AS neighbour_mean"))
+        .agg(F.count("*").cast("int").alias("n_neighbours"), F.avg("value").alias("neighbour_mean"))
     )
+    k, n_others, other_mean = F.col("n_neighbours"), F.col("n_others"), F.col("other_mean")
+    error = F.sqrt(F.try_divide(F.col("other_variance") * (n_others - k), k * (n_others - 1)))
+    z_score = F.try_divide(F.col("neighbour_mean") - other_mean, error)
+    kind = F.concat_ws("-", _high_or_low(F.col("value") > other_mean), _high_or_low(z_score > 0))
+    category = F.when(F.abs(z_score) >= min_z_score, kind).otherwise("Insignificant")
+    return (
+        _describe_others(valued)
+        .join(around, "grid_id", "left")
+        .fillna({"n_neighbours": 0})
+        .withColumns({"z_score": z_score, "category": category})
+        .select("grid_id", "device_hours", "n_neighbours", "neighbour_mean", "z_score", "category")
+    )
+
+
+def _describe_others(valued: DataFrame) -> DataFrame:
+    """Add the number, mean and variance of all other cells, derived from totals over all cells."""
     rows = with_totals(
-        valued.join(around, "grid_id", "left").fillna({"k": 0}),
         valued,
-        "double(count(*)) AS n",
-        "avg(value) AS mean",
-        "var_pop(value) * count(*) AS squares",
-        "sum(device_hours) AS all_hours",
-        "min(device_hours) AS fewest_hours",
-        "max(device_hours) AS most_hours",
+        valued,
+        F.count("*").alias("n"),
+        F.avg("value").alias("mean"),
+        F.var_pop("value").alias("variance"),
+        F.sum("device_hours").alias("all_hours"),
+        F.min("device_hours").alias("fewest_hours"),
+        F.max("device_hours").alias("most_hours"),
     )
+    n, offset = F.col("n"), F.col("value") - F.col("mean")
+    n_others = n - 1
+    variance = F.try_divide(n * (F.col("variance") - F.try_divide(offset**2, n_others)), n_others)
     # Judged on whole numbers, since rounding would leave a tiny variance where there is none.
-    others_alike = "all_hours - device_hours IN ((n - 1) * fewest_hours, (n - 1) * most_hours)"
-    other_squares = f"if({others_alike}, 0, squares - try_divide(pow(value - mean, 2) * n, n - 1))"
-    others = rows.selectExpr(
-        "*",
-        "mean - try_divide(value - mean, n - 1) AS other_mean",
-        f"try_divide(greatest({other_squares}, 0), n - 1) AS other_variance",
+    others_alike = (F.col("all_hours") - F.col("device_hours")).isin(
+        n_others * F.col("fewest_hours"), n_others * F.col("most_hours")
     )
-    error = "sqrt(try_divide(other_variance * (n - 1 - k), k * (n - 2)))"
-    return others.selectExpr(
-        "grid_id",
-        "device_hours",
-        "int(k) AS n_neighbours",
-        "neighbour_mean",
-        f"try_divide(neighbour_mean - other_mean, {error}) AS z_score",
-        f"""if(abs(z_score) >= {double(min_z_score)},
-               concat(if(value > other_mean, 'High', 'Low'), '-', if(z_score > 0, 'High', 'Low')),
-               'Insignificant') AS category""",
+    return rows.withColumns(
+        {
+            "n_others": n_others,
+            "other_mean": F.col("mean") - F.try_divide(offset, n_others),
+            "other_variance": F.when(others_alike, 0.0).otherwise(F.greatest(variance, F.lit(0.0))),
+        }
     )
 
 
+def _high_or_low(is_high: Column) -> Column:
+    return F.when(is_high, "High").otherwise("Low")
+
+
 def mobility_hotspots(
     spark: SparkSession, data_dir: str, min_z_score: float = MIN_Z_SCORE
 ) -> DataFrame:
-    """Class cells by observed presence into the five cluster types that the demand model uses."""
+    """Class cells by observed presence into the five cluster types that the demand model uses.
+
+    'High-Low', for example, is a busy cell among quiet ones. Comparing ``category`` with the demand
+    layer's own class shows where the model and the subscribers disagree.
+    """
     cells = cell_directory(spark, data_dir)
     return class_hotspots(cells, cell_device_hours(spark, data_dir), min_z_score)

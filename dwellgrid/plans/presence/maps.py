@@ -6,9 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellgrid.functions import geometry
 from dwellgrid.functions.dayparts import hour_class
-from dwellgrid.functions.numbers import double
+from dwellgrid.functions.geometry import Box, Point
 from dwellgrid.operators.tiles import explode_box
 from dwellgrid.plans.mobility.locations import hourly_locations
 
@@ -20,13 +19,14 @@ KERNEL_RADIUS_M = 750.0
 
 def bin_locations(locations: DataFrame, sizes: Sequence[int], min_subscribers: int) -> DataFrame:
     """Count locations per square of each size; squares that would single people out are hidden."""
+    size = F.col("size_m")
     return (
-        locations.selectExpr("*", f"{hour_class('hour_ts')} AS hour_class")
+        locations.withColumn("hour_class", hour_class("hour_ts"))
         .withColumn("size_m", F.explode(F.lit(list(sizes))))
-        .selectExpr("*", "floor(cx / size_m) AS bin_x", "floor(cy / size_m) AS bin_y")
+        .withColumns({"bin_x": F.floor(F.col("cx") / size), "bin_y": F.floor(F.col("cy") / size)})
         .groupBy("size_m", "bin_x", "bin_y", "hour_class")
-        .agg(F.expr("count(*) AS device_hours"), F.expr("count(DISTINCT imsi) AS n_subscribers"))
-        .where(f"n_subscribers >= {min_subscribers}")
+        .agg(F.count("*").alias("device_hours"), F.count_distinct("imsi").alias("n_subscribers"))
+        .where(F.col("n_subscribers") >= min_subscribers)
     )
 
 
@@ -35,25 +35,26 @@ def smooth_locations(locations: DataFrame, spacing: float, radius: float) -> Dat
 
     Each location adds to the nodes around it, and tasks sum their share before the shuffle.
     """
-    step, limit = double(spacing), double(radius * radius)
-    nodes = explode_box(locations, geometry.square_around("cx", "cy", radius), step)
-    apart = geometry.squared_distance("cx", "cy", f"tile_x * {step}", f"tile_y * {step}")
-    peak = double(3 / (math.pi * (radius / 1000) ** 2))
+    centre, node = Point.at("cx", "cy"), Point(F.col("node_x") * spacing, F.col("node_y") * spacing)
+    apart = centre.squared_distance(node)
+    nearness = 1 - apart / radius**2
+    density = 3 / (math.pi * (radius / 1000) ** 2) * F.sum(nearness * nearness)
     return (
-        nodes.where(f"{apart} < {limit}")
-        .selectExpr("tile_x AS node_x", "tile_y AS node_y", f"1 - {apart} / {limit} AS nearness")
+        explode_box(locations, Box.around(centre, radius), spacing)
+        .withColumnsRenamed({"tile_x": "node_x", "tile_y": "node_y"})
+        .where(apart < radius**2)
         .groupBy("node_x", "node_y")
-        .agg(
-            F.expr("count(*) AS n_locations"),
-            F.expr(f"{peak} * sum(nearness * nearness) AS density"),
-        )
+        .agg(F.count("*").alias("n_locations"), density.alias("density"))
     )
 
 
 def location_heat_pyramid(
     spark: SparkSession, data_dir: str, min_subscribers: int = MIN_SUBSCRIBERS
 ) -> DataFrame:
-    """Bin hourly locations into squares at several zoom levels, hiding thinly peopled squares."""
+    """Prepare a zoomable heat map of presence, with squares from 250 m to 16 km wide.
+
+    A square with fewer than ``min_subscribers`` is left out, but still counts in the larger ones.
+    """
     return bin_locations(hourly_locations(spark, data_dir), SQUARE_SIZES_M, min_subscribers)
 
 
@@ -63,5 +64,5 @@ def location_kernel_density(
     spacing: float = NODE_SPACING_M,
     radius: float = KERNEL_RADIUS_M,
 ) -> DataFrame:
-    """Smooth hourly locations into a continuous presence surface."""
+    """Draw presence as a smooth surface, on a lattice with a node every ``spacing`` metres."""
     return smooth_locations(hourly_locations(spark, data_dir), spacing, radius)

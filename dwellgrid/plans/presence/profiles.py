@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellgrid.functions.clock import day_type
+from dwellgrid.functions.clock import is_weekend
 from dwellgrid.functions.dayparts import DAY_PARTS
-from dwellgrid.functions.numbers import double
+from dwellgrid.functions.numbers import sum_if
 from dwellgrid.functions.scoring import array_median
 from dwellgrid.operators.totals import min_max_normalise, with_totals
 from dwellgrid.plans.mobility.counts import COUNT_KEY, presence_counts
@@ -16,38 +16,36 @@ MIN_SURGE_SCORE = 4.0
 
 def sum_by_day_part(counts: DataFrame, *keys: str) -> DataFrame:
     """Per key, one column for each part of the day with its summed ``sum_device``."""
+    name = F.col("hour_class")
     return counts.groupBy(*keys).agg(
-        *(
-            F.expr(f"sum(if(hour_class = '{part.name}', sum_device, 0)) AS {part.column}")
-            for part in DAY_PARTS
-        )
+        *(sum_if(name == part.name, "sum_device").alias(part.column) for part in DAY_PARTS)
     )
 
 
 def measure_cells(counts: DataFrame) -> DataFrame:
     """Total presence, peak presence and active days per cell, each also scaled from 0 to 1."""
-    measures = {
-        "device_hours": "sum(sum_device)",
-        "peak_device": "max(sum_device)",
-        "active_days": "count(DISTINCT date)",
-    }
     cells = counts.groupBy("grid_id").agg(
-        *(F.expr(f"{measure} AS {name}") for name, measure in measures.items())
+        F.sum("sum_device").alias("device_hours"),
+        F.max("sum_device").alias("peak_device"),
+        F.count_distinct("date").alias("active_days"),
     )
-    return min_max_normalise(materialise(cells), {name: f"norm_{name}" for name in measures})
+    outputs = {name: f"norm_{name}" for name in cells.drop("grid_id").columns}
+    return min_max_normalise(materialise(cells), outputs)
 
 
 def profile_day_parts(counts: DataFrame) -> DataFrame:
     """Mean presence per hour in each part of a weekday and a weekend day. Reads counts twice."""
-    typed = counts.selectExpr("*", f"{day_type('date')} AS day_type")
-    both_types = typed.groupBy("day_type").agg(F.expr("count(DISTINCT date) AS n_dates"))
-    sums = sum_by_day_part(typed, "grid_id", "day_type")
-    means = sums.join(F.broadcast(both_types), "day_type").selectExpr(
-        "grid_id",
-        "day_type",
-        *(f"{part.column} / {part.n_hours} / n_dates AS {part.column}" for part in DAY_PARTS),
+    day_type = F.when(is_weekend("date"), "weekend").otherwise("weekday")
+    typed = counts.withColumn("day_type", day_type)
+    two_rows = typed.groupBy("day_type").agg(F.count_distinct("date").alias("n_dates"))
+    n_dates = F.col("n_dates")
+    means = [(F.col(part.column) / part.n_hours / n_dates).alias(part.column) for part in DAY_PARTS]
+    return (
+        sum_by_day_part(typed, "grid_id", "day_type")
+        .join(F.broadcast(two_rows), "day_type")
+        .select("grid_id", "day_type", *means)
+        .withColumn("day_night_ratio", F.try_divide("working", "home_1"))
     )
-    return means.selectExpr("*", "try_divide(working, home_1) AS day_night_ratio")
 
 
 def find_surges(counts: DataFrame, min_score: float) -> DataFrame:
@@ -56,38 +54,42 @@ def find_surges(counts: DataFrame, min_score: float) -> DataFrame:
     A series has one value per date of the whole table, with 0 where the cell has no row.
     """
     seen = counts.groupBy("grid_id", "hour_class").agg(
-        F.expr("collect_list(struct(date, sum_device)) AS days")
+        F.collect_list(F.struct("date", "sum_device")).alias("days")
     )
-    series = with_totals(seen, counts, "int(count(DISTINCT date)) AS n_dates").selectExpr(
-        "*", "concat(days.sum_device, array_repeat(0L, n_dates - size(days))) AS series"
+    usual = F.col("usual")
+    zeros = F.array_repeat(F.lit(0), F.col("n_dates") - F.size("days"))
+    score = (F.col("sum_device") - usual) / F.greatest("spread", F.lit(1.0))
+    return (
+        with_totals(seen, counts, F.count_distinct("date").cast("int").alias("n_dates"))
+        .withColumn("series", F.concat("days.sum_device", zeros))
+        .withColumn("usual", array_median("series"))
+        .withColumn("deviations", F.transform("series", lambda value: F.abs(value - usual)))
+        .withColumn("spread", array_median("deviations"))
+        .select("*", F.inline("days"))
+        .select(*COUNT_KEY, "sum_device", "usual", "spread", score.alias("score"))
+        .where(F.col("score") >= min_score)
     )
-    baselines = (
-        series.selectExpr("*", f"{array_median('series')} AS usual")
-        .selectExpr("*", "transform(series, value -> abs(value - usual)) AS deviations")
-        .selectExpr("*", f"{array_median('deviations')} AS spread")
-    )
-    scored = baselines.selectExpr("*", "inline(days)").selectExpr(
-        *COUNT_KEY,
-        "sum_device",
-        "usual",
-        "spread",
-        "(sum_device - usual) / greatest(spread, 1) AS score",
-    )
-    return scored.where(f"score >= {double(min_score)}")
 
 
 def cell_measures_normalised(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Min-max normalise several mobility measures per cell, as inputs for custom indexes."""
+    """Give each cell three measures of presence on a common scale, to build other indexes from."""
     return measure_cells(presence_counts(spark, data_dir))
 
 
 def cell_daypart_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Lay out each cell's mean hourly presence by part of the day, for weekdays and weekends."""
+    """Describe each cell's typical weekday and weekend day, in subscribers present per hour.
+
+    A ``day_night_ratio`` above 1 marks a place of work, one below 1 a residential area.
+    """
     return profile_day_parts(materialise(presence_counts(spark, data_dir)))
 
 
 def crowd_surges(
     spark: SparkSession, data_dir: str, min_score: float = MIN_SURGE_SCORE
 ) -> DataFrame:
-    """Find days and parts of the day when a cell is far busier than is usual for it."""
+    """List the occasions, such as events, on which a cell held an unusual crowd.
+
+    Each is judged against the same part of the day on all dates. Medians keep a surge from raising
+    its own baseline.
+    """
     return find_surges(materialise(presence_counts(spark, data_dir)), min_score)

@@ -1,6 +1,6 @@
 """Summaries of the attractiveness index."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwellgrid.plans.mobility.attractiveness import CLASS_LABELS, INDEX_DIGITS, scored_presence
@@ -13,18 +13,16 @@ def rank_cells(scores: DataFrame, top: int) -> DataFrame:
     league = ["wadmpr", "wadmkk", "hour_class"]
     # Summed as whole thousandths, so that means which are equal as fractions compare as equal.
     unit = 10**INDEX_DIGITS
-    means = (
-        scores.where("poi_attractiveness IS NOT NULL")
+    mean_index = F.sum(F.rint(F.col("poi_attractiveness") * unit)) / (F.count("*") * unit)
+    best_first = Window.partitionBy(*league).orderBy(F.desc("mean_index"), "grid_id")
+    return (
+        scores.where(F.isnotnull("poi_attractiveness"))
         .groupBy(*league, "grid_id")
-        .agg(
-            F.expr(f"sum(rint(poi_attractiveness * {unit})) / (count(*) * {unit}) AS mean_index"),
-            F.expr("count(*) AS n_rows"),
-        )
+        .agg(mean_index.alias("mean_index"), F.count("*").alias("n_rows"))
+        .withColumn("position", F.row_number().over(best_first))
+        .where(F.col("position") <= top)
+        .select(*league, "position", "grid_id", "mean_index", "n_rows")
     )
-    best_first = f"PARTITION BY {', '.join(league)} ORDER BY mean_index DESC, grid_id"
-    return means.selectExpr(
-        *league, f"row_number() OVER ({best_first}) AS position", "grid_id", "mean_index", "n_rows"
-    ).where(f"position <= {top}")
 
 
 def compare_categories(scores: DataFrame) -> DataFrame:
@@ -32,25 +30,26 @@ def compare_categories(scores: DataFrame) -> DataFrame:
 
     The exact median stays small, as Spark keeps one count per distinct, rounded score.
     """
+    index_class = F.col("poi_attractiveness_class")
     class_counts = [
-        f"count_if(poi_attractiveness_class = '{label}') AS n_{label.lower().replace(' ', '_')}"
+        F.count_if(index_class == label).alias(f"n_{label.lower().replace(' ', '_')}")
         for label in CLASS_LABELS
     ]
     return scores.groupBy("poi_domcategory", "hour_class").agg(
-        F.expr("count(DISTINCT grid_id) AS n_cells"),
-        F.expr("sum(sum_device) AS device_hours"),
-        *map(F.expr, class_counts),
-        F.expr("count_if(poi_attractiveness_class IS NULL) AS n_unscored"),
-        F.expr("avg(poi_attractiveness) AS mean_index"),
-        F.expr("median(poi_attractiveness) AS median_index"),
+        F.count_distinct("grid_id").alias("n_cells"),
+        F.sum("sum_device").alias("device_hours"),
+        *class_counts,
+        F.count_if(index_class.isNull()).alias("n_unscored"),
+        F.avg("poi_attractiveness").alias("mean_index"),
+        F.median("poi_attractiveness").alias("median_index"),
     )
 
 
 def top_attractive_cells(spark: SparkSession, data_dir: str, top: int = TOP_CELLS) -> DataFrame:
-    """List the most attractive cells of each regency for each part of the day."""
+    """Shortlist each regency's best cells for each part of the day, by their mean index."""
     return rank_cells(scored_presence(spark, data_dir), top)
 
 
 def poi_category_attractiveness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare presence and attractiveness across dominant point-of-interest categories."""
+    """Show which kinds of place draw people at which time, by each cell's dominant category."""
     return compare_categories(scored_presence(spark, data_dir))

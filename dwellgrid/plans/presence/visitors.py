@@ -1,11 +1,11 @@
 """Distinct subscribers per cell and per administrative area."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwellgrid.operators.places import roll_up_places
 from dwellgrid.plans.layers.directory import cell_directory
-from dwellgrid.plans.movement.anchors import IS_HOME_HOUR, at_top_cell
+from dwellgrid.plans.movement.anchors import at_top_cell, is_home_hour
 from dwellgrid.plans.movement.track import hourly_cell_track
 from dwellgrid.sources.store import Table, TableStore
 
@@ -21,22 +21,21 @@ DAILY_SUMMARIES = Table(
 
 def count_visitors(track: DataFrame) -> DataFrame:
     """Split each cell's subscribers of a day into residents, first-timers and returners."""
-    days = track.groupBy("imsi", "grid_id", F.expr("date(hour_ts) AS date")).agg(
-        F.expr(f"count_if({IS_HOME_HOUR}) AS home_hours_today")
-    )
-    in_cell = "OVER (PARTITION BY imsi, grid_id)"
-    history = days.selectExpr(
-        "*", f"sum(home_hours_today) {in_cell} AS home_hours", f"min(date) {in_cell} AS first_date"
-    )
-    home = f"{at_top_cell('grid_id', 'home_hours')} OVER (PARTITION BY imsi)"
+    in_cell = Window.partitionBy("imsi", "grid_id")
+    home = at_top_cell("grid_id", "home_hours").over(Window.partitionBy("imsi"))
+    is_resident, is_first = F.col("is_resident"), F.col("date") == F.col("first_date")
     return (
-        history.selectExpr("*", f"grid_id <=> {home} AS is_resident")
+        track.groupBy("imsi", "grid_id", F.to_date("hour_ts").alias("date"))
+        .agg(F.count_if(is_home_hour()).alias("home_hours_today"))
+        .withColumn("home_hours", F.sum("home_hours_today").over(in_cell))
+        .withColumn("first_date", F.min("date").over(in_cell))
+        .withColumn("is_resident", F.equal_null("grid_id", home))
         .groupBy("grid_id", "date")
         .agg(
-            F.expr("count(*) AS n_subscribers"),
-            F.expr("count_if(is_resident) AS n_residents"),
-            F.expr("count_if(NOT is_resident AND date = first_date) AS n_first_time"),
-            F.expr("count_if(NOT is_resident AND date > first_date) AS n_returning"),
+            F.count("*").alias("n_subscribers"),
+            F.count_if(is_resident).alias("n_residents"),
+            F.count_if(~is_resident & is_first).alias("n_first_time"),
+            F.count_if(~is_resident & ~is_first).alias("n_returning"),
         )
     )
 
@@ -47,39 +46,42 @@ def roll_up_presence(track: DataFrame, cells: DataFrame) -> DataFrame:
     return roll_up_places(
         presence.join(cells, "grid_id"),
         ["hour_class"],
-        "sum(count) AS device_hours",
-        "count(DISTINCT imsi) AS n_subscribers",
-        "count(DISTINCT grid_id) AS n_cells",
+        F.sum("count").alias("device_hours"),
+        F.count_distinct("imsi").alias("n_subscribers"),
+        F.count_distinct("grid_id").alias("n_cells"),
     )
 
 
 def summarise_days(track: DataFrame) -> DataFrame:
     """Per cell and date, its subscriber-hours and a sketch of its audience that holds no imsi."""
     # Hashed first, because the sketch would skip an empty text.
-    return track.groupBy("grid_id", F.expr("date(hour_ts) AS date")).agg(
-        F.expr("count(*) AS device_hours"),
-        F.expr(f"hll_sketch_agg(xxhash64(imsi), {SKETCH_BITS}) AS audience"),
+    return track.groupBy("grid_id", F.to_date("hour_ts").alias("date")).agg(
+        F.count("*").alias("device_hours"),
+        F.hll_sketch_agg(F.xxhash64("imsi"), SKETCH_BITS).alias("audience"),
     )
 
 
 def estimate_reach(summaries: DataFrame, days: int) -> DataFrame:
     """Merge daily summaries over the trailing ``days`` calendar days."""
-    trailing = f"OVER (PARTITION BY grid_id ORDER BY unix_date(date) RANGE {days - 1} PRECEDING)"
-    return summaries.selectExpr(
+    trailing = Window.partitionBy("grid_id").orderBy(F.unix_date("date")).rangeBetween(1 - days, 0)
+    return summaries.select(
         "grid_id",
         "date",
-        f"sum(device_hours) {trailing} AS device_hours",
-        f"hll_sketch_estimate(hll_union_agg(audience) {trailing}) AS reach",
+        F.sum("device_hours").over(trailing).alias("device_hours"),
+        F.hll_sketch_estimate(F.hll_union_agg("audience").over(trailing)).alias("reach"),
     )
 
 
 def cell_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count subscribers per cell and day: residents, first-time and returning visitors."""
+    """Count the people in each cell per day: those who live there, come anew or come back."""
     return count_visitors(hourly_cell_track(spark, data_dir))
 
 
 def admin_mobility_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roll presence up from villages to districts, regencies, provinces and the whole area."""
+    """Total presence per part of the day for every village, district, regency and province.
+
+    Subscribers are counted anew at each level, as one who visits two villages is one person.
+    """
     cells = cell_directory(spark, data_dir)
     return roll_up_presence(hourly_cell_track(spark, data_dir), cells)
 
@@ -87,7 +89,10 @@ def admin_mobility_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_rolling_reach(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = REACH_DAYS
 ) -> DataFrame:
-    """Estimate each cell's distinct subscribers of the last week from saved daily summaries."""
+    """Estimate how many different people each cell saw in the ``days`` up to each date.
+
+    The estimates come from saved daily sketches alone, which can be kept after the pings are gone.
+    """
     with TableStore(spark, output_dir).update() as update:
         saved = update.replace(DAILY_SUMMARIES, summarise_days(hourly_cell_track(spark, data_dir)))
     return estimate_reach(saved, days)

@@ -1,10 +1,10 @@
 """Dwell per ping, and its distribution per cell."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwellgrid.functions.clock import from_seconds
-from dwellgrid.operators.dwell import dwell_fixes, with_dwell
+from dwellgrid.operators.dwell import dwell_fixes
 from dwellgrid.operators.partitioning import spread
 from dwellgrid.operators.point_in_polygon import PolygonIndex
 from dwellgrid.operators.traces import link_fixes
@@ -26,22 +26,24 @@ COPIES_PER_TASK = 10_000
 
 def number_pings(linked: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
     """Turn linked fixes, which are read twice, back into one row per ping with its ``seq``."""
-    runs = linked.selectExpr(
-        "* EXCEPT (pings_before)",
-        "pings_before + 1 AS first_seq",
-        "pings_before + n_pings AS last_seq",
-    )
-    starts = F.expr(f"explode(sequence(first_seq, last_seq, {copies_per_task}))")
-    portions = runs.where(f"n_pings > {copies_per_task}").withColumn("first_seq", starts)
-    numbers = f"sequence(first_seq, least(first_seq + {copies_per_task - 1}, last_seq))"
-    pings = runs.where(f"n_pings <= {copies_per_task}").unionByName(spread(portions))
-    return pings.selectExpr("*", f"explode({numbers}) AS seq").selectExpr(
-        "imsi",
-        "seq",
-        f"{from_seconds('second')} AS ping_time",
-        "x",
-        "y",
-        "if(seq = last_seq, duration, 0) AS duration",
+    before, n_pings = F.col("pings_before"), F.col("n_pings")
+    runs = linked.withColumns({"first_seq": before + 1, "last_seq": before + n_pings})
+    starts = F.explode(F.sequence("first_seq", "last_seq", F.lit(copies_per_task)))
+    portions = runs.where(n_pings > copies_per_task).withColumn("first_seq", starts)
+    portion_end = F.least(F.col("first_seq") + (copies_per_task - 1), "last_seq")
+    is_last_copy = F.col("seq") == F.col("last_seq")
+    return (
+        runs.where(n_pings <= copies_per_task)
+        .unionByName(spread(portions))
+        .withColumn("seq", F.explode(F.sequence("first_seq", portion_end)))
+        .select(
+            "imsi",
+            "seq",
+            from_seconds("second").alias("ping_time"),
+            "x",
+            "y",
+            F.when(is_last_copy, F.col("duration")).otherwise(0).alias("duration"),
+        )
     )
 
 
@@ -51,28 +53,31 @@ def find_dwell_quantiles(weighted_fixes: DataFrame, cells: PolygonIndex) -> Data
     Dwell is a whole number of seconds below an hour. A histogram of at most 3,599 rows per cell
     is therefore as small as a quantile sketch, and has no error.
     """
-    in_cells = (
+    in_cell = Window.partitionBy("grid_id")
+    histogram = (
         cells.join(weighted_fixes.where("duration > 0"))
-        .where("grid_id IS NOT NULL")
+        .where(F.isnotnull("grid_id"))
         .select("hour_start", "imsi", "second", "duration", "grid_id")
         .distinct()
+        .groupBy("grid_id", "duration")
+        .count()
+        .withColumn("so_far", F.sum("count").over(in_cell.orderBy("duration")))
+        .withColumn("n_pings", F.sum("count").over(in_cell))
     )
-    histogram = in_cells.groupBy("grid_id", "duration").count()
-    cumulative = histogram.selectExpr(
-        "*",
-        "sum(count) OVER (PARTITION BY grid_id ORDER BY duration) AS so_far",
-        "sum(count) OVER (PARTITION BY grid_id) AS n_pings",
-    )
-    return cumulative.groupBy("grid_id", "n_pings").agg(
-        *(
-            F.expr(f"min(if(100 * so_far >= {percent} * n_pings, duration, null)) AS p{percent}")
-            for percent in PERCENTILES
-        )
-    )
+    duration, so_far, n_pings = F.col("duration"), F.col("so_far"), F.col("n_pings")
+    percentiles = [
+        F.min(F.when(100 * so_far >= percent * n_pings, duration)).alias(f"p{percent}")
+        for percent in PERCENTILES
+    ]
+    return histogram.groupBy("grid_id", "n_pings").agg(*percentiles)
 
 
 def ping_dwell(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Give every ping its dwell time and save all traces in order of subscriber and time."""
+    """Export every valid ping with its dwell, sorted by subscriber and time across all files.
+
+    ``seq`` numbers a subscriber's pings from 1. ``duration`` is the seconds until the next ping,
+    and 0 for the last ping of a clock hour.
+    """
     linked = link_fixes(read_layer(spark, data_dir, "pings"))
     fixes = linked.select("imsi", "second", "x", "y", "n_pings", "pings_before", "duration")
     with TableStore(spark, output_dir).update() as update:
@@ -80,6 +85,6 @@ def ping_dwell(spark: SparkSession, data_dir: str, output_dir: str | None = None
 
 
 def approx_dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the median and upper quantiles of dwell time per grid cell."""
-    weighted = with_dwell(dwell_fixes(read_layer(spark, data_dir, "pings")))
-    return find_dwell_quantiles(weighted, cell_index(spark, data_dir))
+    """Give each cell the median and upper quantiles of the dwell of its pings, in seconds."""
+    cells = cell_index(spark, data_dir)
+    return find_dwell_quantiles(dwell_fixes(read_layer(spark, data_dir, "pings")), cells)

@@ -1,10 +1,9 @@
 """How sound the ping feed is: invalid, repeated, late, implausible and machine-made pings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellgrid.functions.clock import from_seconds, hour_start, subscriber_hour_key, to_seconds
-from dwellgrid.functions.numbers import double
 from dwellgrid.operators.pings import FAULTS, PING_IDENTITY, check_pings, keep_valid
 from dwellgrid.operators.traces import link_fixes
 from dwellgrid.sources.layers import read_layer
@@ -23,56 +22,56 @@ HEAVY_SHARE = 0.002
 def add_time_keys(valid: DataFrame) -> DataFrame:
     """Valid pings with the date, hour and subscriber-hour key of their time."""
     hour_ts = hour_start("ping_time")
-    return valid.selectExpr(
+    return valid.select(
         "imsi",
         "ping_time",
-        "date(ping_time) AS date",
-        "hour(ping_time) AS hour",
-        f"{hour_ts} AS hour_ts",
-        f"{subscriber_hour_key('imsi', hour_ts)} AS imsi_date",
+        F.to_date("ping_time").alias("date"),
+        F.hour("ping_time").alias("hour"),
+        hour_ts.alias("hour_ts"),
+        subscriber_hour_key("imsi", hour_ts).alias("imsi_date"),
         "x",
         "y",
         "received_at",
     )
 
 
-def grade_feed(pings: DataFrame, late_seconds: int = LATE_SECONDS) -> DataFrame:
-    """Count faults, repeats and delays per day of arrival. Reads pings twice, shuffles them once."""
-    delay = f"{to_seconds('received_at')} - {to_seconds('ping_time')}"
-    dated = pings.selectExpr("*", "date(received_at) AS received_date")
-    days = check_pings(dated).groupBy("received_date").agg(
-        F.expr("count(*) AS n_rows"),
-        *(F.expr(f"count_if(reason = '{fault}') AS n_{fault}") for fault in FAULTS),
-        F.expr("count_if(reason IS NULL) AS n_valid"),
-        F.expr(f"count_if(reason IS NULL AND {delay} > {late_seconds}) AS n_late"),
-        F.expr(f"max({delay}) FILTER (WHERE reason IS NULL) AS max_delay"),
-    )
+def feed_measures(late_seconds: int) -> list[Column]:
+    """Aggregates over checked pings: how many came, how many had each fault, how many were late."""
+    is_valid = F.isnull("reason")
+    delay = F.when(is_valid, to_seconds("received_at") - to_seconds("ping_time"))
+    return [
+        F.count("*").alias("n_rows"),
+        *(F.count_if(F.col("reason") == fault).alias(f"n_{fault}") for fault in FAULTS),
+        F.count_if(is_valid).alias("n_valid"),
+        F.count_if(delay > late_seconds).alias("n_late"),
+        F.max(delay).alias("max_delay"),
+    ]
+
+
+def grade_feed(pings: DataFrame, late_seconds: int) -> DataFrame:
+    """Count faults, repeats and delays per day of arrival. Reads pings twice, shuffles once."""
+    dated = pings.withColumn("received_date", F.to_date("received_at"))
+    days = check_pings(dated).groupBy("received_date").agg(*feed_measures(late_seconds))
     originals = (
         keep_valid(dated)
         .groupBy(*PING_IDENTITY)
-        .agg(F.expr("min(received_date) AS received_date"))
+        .agg(F.min("received_date").alias("received_date"))
         .groupBy("received_date")
-        .agg(F.expr("count(*) AS n_originals"))
+        .agg(F.count("*").alias("n_originals"))
     )
-    return days.join(originals, "received_date", "left").selectExpr(
-        "* EXCEPT (n_originals, n_late, max_delay)",
-        "n_valid - coalesce(n_originals, 0) AS n_repeats",
-        "n_late",
-        "max_delay",
+    delays = ["n_late", "max_delay"]
+    n_repeats = F.col("n_valid") - F.zeroifnull("n_originals")
+    return days.join(originals, "received_date", "left").select(
+        *days.drop(*delays).columns, n_repeats.alias("n_repeats"), *delays
     )
 
 
 def find_jumps(linked: DataFrame, min_distance: float, min_speed: float) -> DataFrame:
     """The linked fixes that are both too far from the one before and reached too fast."""
-    too_far = f"step_m > {double(min_distance)} AND step_m > {double(min_speed)} * gap_seconds"
-    return linked.where(too_far).selectExpr(
-        "imsi",
-        f"{from_seconds('second')} AS ping_time",
-        "x",
-        "y",
-        "step_m AS distance_m",
-        "gap_seconds",
-    )
+    step = F.col("step_m")
+    jumps = linked.where((step > min_distance) & (step > min_speed * F.col("gap_seconds")))
+    ping_time = from_seconds("second").alias("ping_time")
+    return jumps.select("imsi", ping_time, "x", "y", step.alias("distance_m"), "gap_seconds")
 
 
 def find_heavy_subscribers(valid: DataFrame, min_share: float) -> DataFrame:
@@ -81,24 +80,30 @@ def find_heavy_subscribers(valid: DataFrame, min_share: float) -> DataFrame:
     Counting before the shuffle leaves one small row per subscriber and day, so the exact count
     is affordable and serves as the estimate.
     """
-    counts = materialise(valid.groupBy(F.expr("date(ping_time) AS date"), "imsi").count())
-    days = counts.groupBy("date").agg(F.expr("sum(count) AS day_pings"))
-    heavy = counts.join(days, "date").where(f"count / day_pings >= {double(min_share)}")
+    counts = materialise(valid.groupBy(F.to_date("ping_time").alias("date"), "imsi").count())
+    days = materialise(counts.groupBy("date").agg(F.sum("count").alias("day_pings")))
+    heavy = counts.join(days, "date").where(F.col("count") / F.col("day_pings") >= min_share)
     return heavy.withColumnRenamed("count", "estimated_pings")
 
 
 def valid_pings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Validate raw pings and derive their time keys; save the invalid ones with their reason."""
+    """Return the valid pings with their time keys, and save the others with their reason.
+
+    A ping is valid if it has a subscriber, a finite position and a readable time. Repeats stay.
+    """
     pings = read_layer(spark, data_dir, "pings")
     with TableStore(spark, output_dir).update() as update:
-        update.replace(QUARANTINE, check_pings(pings).where("reason IS NOT NULL"))
+        update.replace(QUARANTINE, check_pings(pings).where(F.isnotnull("reason")))
     return add_time_keys(keep_valid(pings))
 
 
 def ping_feed_quality(
     spark: SparkSession, data_dir: str, late_seconds: int = LATE_SECONDS
 ) -> DataFrame:
-    """Report invalid, repeated and late pings per delivery day."""
+    """Grade each day's delivery of pings, so that a failing source is noticed.
+
+    A repeat counts on the day it arrives, even if its original came days before.
+    """
     return grade_feed(read_layer(spark, data_dir, "pings"), late_seconds)
 
 
@@ -108,12 +113,12 @@ def position_jumps(
     min_distance: float = JUMP_MIN_M,
     min_speed: float = JUMP_MIN_M_PER_SECOND,
 ) -> DataFrame:
-    """Flag impossible jumps between successive pings, which point to faulty position fixes."""
+    """List the pings that no traveller could have reached from the one before: faulty fixes."""
     return find_jumps(link_fixes(read_layer(spark, data_dir, "pings")), min_distance, min_speed)
 
 
 def approx_heavy_subscribers(
     spark: SparkSession, data_dir: str, min_share: float = HEAVY_SHARE
 ) -> DataFrame:
-    """Spot test rigs and shared identities that produce an outsized share of a day's pings."""
+    """List the identities that send too large a share of a day's pings to be one person."""
     return find_heavy_subscribers(keep_valid(read_layer(spark, data_dir, "pings")), min_share)

@@ -1,15 +1,15 @@
 """Where a subscriber's positions centre and how widely they scatter, by hour, day and overall."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwellgrid.functions.clock import from_seconds
-from dwellgrid.functions.geometry import distance, squared_distance
+from dwellgrid.functions.geometry import Point
 from dwellgrid.functions.numbers import zero_below
 from dwellgrid.operators.centres import weighted_mean
 from dwellgrid.operators.dwell import dwell_fixes, with_dwell
 from dwellgrid.operators.median import median_centres
-from dwellgrid.operators.pings import busy_subscribers, last_fix_per_second, route_fixes
+from dwellgrid.operators.pings import busy_subscribers, last_fix_per_second, split_fixes
 from dwellgrid.plans.mobility.locations import hourly_locations
 from dwellgrid.sources.layers import read_layer
 
@@ -24,113 +24,135 @@ def measure_dispersion(pings: DataFrame) -> DataFrame:
     Pings weigh by dwell. An hour without dwell has all its pings in one second; they then weigh
     alike, which is why the reduced seconds of busy subscribers keep their mean and scatter.
     """
-    routed = route_fixes(pings, busy_subscribers(pings, per_hour=True), _summarise_seconds)
-    in_hour = "OVER (PARTITION BY hour_start, imsi)"
-    fixes = with_dwell(routed).selectExpr("*", f"max(duration) {in_hour} > 0 AS dwell_weighted")
-    masses = fixes.selectExpr(
-        "hour_start",
-        "imsi",
-        "n_pings",
-        "dwell_weighted",
-        "if(dwell_weighted, duration, n_pings) AS weight",
-        "if(dwell_weighted, x, coalesce(mean_x, x)) AS x",
-        "if(dwell_weighted, y, coalesce(mean_y, y)) AS y",
-        "if(dwell_weighted, 0, coalesce(scatter, 0)) AS scatter",
+    ordinary, crowded = split_fixes(pings, busy_subscribers(pings, per_hour=True))
+    seconds = last_fix_per_second(
+        crowded,
+        F.avg("x").alias("mean_x"),
+        F.avg("y").alias("mean_y"),
+        (F.var_pop("x") + F.var_pop("y")).alias("scatter"),
     )
-    centred = masses.selectExpr(
-        "*", *(f"{weighted_mean(axis, 'weight', in_hour)} AS c{axis}" for axis in "xy")
+    in_hour = Window.partitionBy("hour_start", "imsi")
+    by_dwell, weight = F.col("dwell_weighted"), F.col("weight")
+    masses = (
+        with_dwell(ordinary.unionByName(seconds, allowMissingColumns=True))
+        .withColumn("dwell_weighted", F.max("duration").over(in_hour) > 0)
+        .withColumns(
+            {
+                "weight": F.when(by_dwell, F.col("duration")).otherwise(F.col("n_pings")),
+                "x": F.coalesce(F.when(~by_dwell, F.col("mean_x")), "x"),
+                "y": F.coalesce(F.when(~by_dwell, F.col("mean_y")), "y"),
+                "scatter": F.zeroifnull(F.when(~by_dwell, F.col("scatter"))),
+            }
+        )
+        .withColumns({f"c{axis}": weighted_mean(axis, weight, in_hour) for axis in "xy"})
     )
-    moment = f"sum(weight * (scatter + {squared_distance('cx', 'cy', 'x', 'y')}))"
-    hours = centred.groupBy("hour_start", "imsi", "dwell_weighted", "cx", "cy").agg(
-        F.expr(f"sqrt({moment} / sum(weight)) AS spread"), F.expr("sum(n_pings) AS n_pings")
+    off_centre = F.col("scatter") + Point.at("cx", "cy").squared_distance(Point.at("x", "y"))
+    hours = masses.groupBy("hour_start", "imsi", "dwell_weighted", "cx", "cy").agg(
+        F.sqrt(F.sum(weight * off_centre) / F.sum(weight)).alias("spread"),
+        F.sum("n_pings").alias("n_pings"),
     )
-    return hours.selectExpr(
+    return hours.select(
         "imsi",
-        f"{from_seconds('hour_start')} AS hour_ts",
+        from_seconds("hour_start").alias("hour_ts"),
         "cx",
         "cy",
-        f"{zero_below('spread', SHORTEST_DISTANCE_M)} AS standard_distance",
+        zero_below("spread", SHORTEST_DISTANCE_M).alias("standard_distance"),
         "n_pings",
         "dwell_weighted",
     )
 
 
-def _summarise_seconds(fixes: DataFrame) -> DataFrame:
-    return last_fix_per_second(
-        fixes, "avg(x) AS mean_x", "avg(y) AS mean_y", "var_pop(x) + var_pop(y) AS scatter"
-    )
-
-
 def fit_ellipses(locations: DataFrame) -> DataFrame:
     """Each subscriber's weighted mean centre and the axes of their covariance around it."""
-    in_trace = "OVER (PARTITION BY imsi)"
-    offsets = locations.selectExpr(
-        "*", *(f"{weighted_mean(f'c{a}', 'sum_weight', in_trace)} AS mean_{a}" for a in "xy")
-    ).selectExpr("*", "cx - mean_x AS dx", "cy - mean_y AS dy")
-    moments = offsets.groupBy("imsi", "mean_x", "mean_y").agg(
-        F.expr("count(*) AS n_hours"),
-        *(
-            F.expr(f"sum(sum_weight * d{a} * d{b}) / sum(sum_weight) AS {a}{b}")
-            for a, b in ("xx", "xy", "yy")
-        ),
+    weight, in_trace = F.col("sum_weight"), Window.partitionBy("imsi")
+    dx, dy = F.col("cx") - F.col("mean_x"), F.col("cy") - F.col("mean_y")
+    products = {"xx": dx * dx, "xy": dx * dy, "yy": dy * dy}
+    moments = (
+        locations.withColumns({f"mean_{a}": weighted_mean(f"c{a}", weight, in_trace) for a in "xy"})
+        .groupBy("imsi", "mean_x", "mean_y")
+        .agg(
+            F.count("*").alias("n_hours"),
+            *(weighted_mean(term, weight).alias(name) for name, term in products.items()),
+        )
     )
+    xx, xy, yy = map(F.col, products)
+    middle, half_gap = (xx + yy) / 2, F.hypot((xx - yy) / 2, xy)
     major, minor = (
-        f"sqrt(greatest((xx + yy) / 2 {sign} hypot((xx - yy) / 2, xy), 0))" for sign in "+-"
+        zero_below(F.sqrt(F.greatest(eigenvalue, F.lit(0.0))), SHORTEST_AXIS_M)
+        for eigenvalue in (middle + half_gap, middle - half_gap)
     )
-    direction = "pmod(degrees(atan2(2 * xy, xx - yy)) / 2, 180)"
-    return moments.selectExpr(
+    direction = F.pmod(F.degrees(F.atan2(2 * xy, xx - yy)) / 2, F.lit(180))
+    return moments.select(
         "imsi",
         "n_hours",
-        "mean_x AS cx",
-        "mean_y AS cy",
-        f"{zero_below(major, SHORTEST_AXIS_M)} AS major_m",
-        f"{zero_below(minor, SHORTEST_AXIS_M)} AS minor_m",
-        f"if(major_m - minor_m < {SHORTEST_AXIS_M}, null, {direction}) AS angle",
+        F.col("mean_x").alias("cx"),
+        F.col("mean_y").alias("cy"),
+        major.alias("major_m"),
+        minor.alias("minor_m"),
+        F.when(major - minor >= SHORTEST_AXIS_M, direction).alias("angle"),
     )
 
 
 def measure_daily_travel(locations: DataFrame) -> DataFrame:
     """Path length, radius of gyration and span of the at most 24 centres of a subscriber's day."""
-    days = locations.groupBy("imsi", F.expr("date(hour_ts) AS date")).agg(
-        F.expr("sort_array(collect_list(struct(hour_ts, cx, cy))) AS centres"),
-        F.expr("sqrt(var_pop(cx) + var_pop(cy)) AS gyration_m"),
+    centre = F.struct("hour_ts", F.col("cx").alias("x"), F.col("cy").alias("y"))
+    days = locations.groupBy("imsi", F.to_date("hour_ts").alias("date")).agg(
+        F.sort_array(F.collect_list(centre)).alias("centres"),
+        F.sqrt(F.var_pop("cx") + F.var_pop("cy")).alias("gyration_m"),
     )
-    apart = distance("a.cx", "a.cy", "b.cx", "b.cy")
-    legs = f"zip_with(centres, slice(centres, 2, size(centres)), (a, b) -> coalesce({apart}, 0d))"
-    farthest = f"array_max(transform(slice(centres, 1, i + 1), b -> {apart}))"
-    lengths = days.selectExpr(
-        "*",
-        f"aggregate({legs}, 0d, (total, leg) -> total + leg) AS path_m",
-        f"array_max(transform(centres, (a, i) -> {farthest})) AS span_m",
+
+    def apart(one: Column, other: Column) -> Column:
+        return Point.of(one).distance(Point.of(other))
+
+    def farthest_earlier(one: Column, place: Column) -> Column:
+        earlier = F.slice("centres", 1, place + 1)
+        return F.array_max(F.transform(earlier, lambda other: apart(one, other)))
+
+    legs = F.array_compact(F.zip_with("centres", F.slice("centres", 2, F.size("centres")), apart))
+    lengths = days.withColumns(
+        {
+            "path_m": F.aggregate(legs, F.lit(0.0), lambda total, leg: total + leg),
+            "span_m": F.array_max(F.transform("centres", farthest_earlier)),
+        }
     )
-    return lengths.selectExpr(
+    return lengths.select(
         "imsi",
         "date",
-        "size(centres) AS n_hours",
+        F.size("centres").alias("n_hours"),
         *(
-            f"{zero_below(name, SHORTEST_DISTANCE_M)} AS {name}"
+            zero_below(name, SHORTEST_DISTANCE_M).alias(name)
             for name in ("path_m", "gyration_m", "span_m")
         ),
     )
 
 
 def location_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Locate every subscriber-hour, also those without dwell, and say how its pings scatter."""
+    """Say how well one point stands for each subscriber-hour, those without dwell included.
+
+    ``standard_distance`` is the root mean squared distance of the hour's pings from its centre.
+    """
     return measure_dispersion(read_layer(spark, data_dir, "pings"))
 
 
 def activity_ellipse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each subscriber's activity space as a mean centre and a directional ellipse."""
+    """Describe the area in which each subscriber moves by a standard deviational ellipse.
+
+    ``angle`` is the direction of the major axis in degrees from the x axis, null for a circle.
+    """
     return fit_ellipses(hourly_locations(spark, data_dir))
 
 
 def daily_travel_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how far each subscriber travels and ranges per day."""
+    """Measure each subscriber's day: the path through its hourly locations and their extent."""
     return measure_daily_travel(hourly_locations(spark, data_dir))
 
 
 def subscriber_median_centre(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each subscriber's median centre, an anchor position that stray fixes barely move."""
-    weighted = with_dwell(dwell_fixes(read_layer(spark, data_dir, "pings"))).where("duration > 0")
-    centres = median_centres(weighted.selectExpr("imsi AS key", "x", "y", "duration AS weight"))
+    """Give each subscriber the point with the least dwell-weighted distance to their pings.
+
+    Unlike a mean centre, it is hardly moved by fixes that are kilometres off.
+    """
+    weighted = dwell_fixes(read_layer(spark, data_dir, "pings")).where("duration > 0")
+    points = weighted.select("imsi", "x", "y", "duration").toDF("key", "x", "y", "weight")
+    centres = median_centres(points)
     return centres.toDF("imsi", "median_x", "median_y", "mean_distance_m", "sum_weight")

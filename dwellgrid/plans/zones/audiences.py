@@ -1,9 +1,9 @@
 """Who comes to each zone: where they live, and which zones draw the same people."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dwellgrid.operators.places import DISTRICT
+from dwellgrid.operators.places import DISTRICT_NAMES
 from dwellgrid.operators.point_in_polygon import PolygonIndex
 from dwellgrid.operators.similarity import similar_sets
 from dwellgrid.plans.layers.directory import cell_directory
@@ -27,21 +27,26 @@ def list_audiences(locations: DataFrame, zones: PolygonIndex) -> DataFrame:
 
 def trace_catchments(audiences: DataFrame, anchors: DataFrame, cells: DataFrame) -> DataFrame:
     """Visitors per zone and home district, as shares of the zone's and the district's people."""
-    districts = cells.selectExpr("grid_id AS home_grid_id", f"{DISTRICT} AS district")
+    districts = cells.select("grid_id", F.struct(*DISTRICT_NAMES)).toDF("home_grid_id", "district")
     homes = materialise(anchors.join(districts, "home_grid_id").select("imsi", "district"))
-    residents = homes.groupBy("district").agg(F.expr("count(*) AS n_residents"))
+    residents = homes.groupBy("district").agg(F.count("*").alias("n_residents"))
     visitors = audiences.join(homes, "imsi").groupBy("zone_id", "district").count()
-    return visitors.join(residents, "district").selectExpr(
+    n_visitors = F.col("count")
+    return visitors.join(residents, "district").select(
         "zone_id",
         "district.*",
-        "count AS n_visitors",
-        "count / sum(count) OVER (PARTITION BY zone_id) AS share_of_zone",
-        "count / n_residents AS share_of_district",
+        n_visitors.alias("n_visitors"),
+        (n_visitors / F.sum(n_visitors).over(Window.partitionBy("zone_id"))).alias("share_of_zone"),
+        (n_visitors / F.col("n_residents")).alias("share_of_district"),
     )
 
 
 def zone_catchment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show in which districts each zone's visitors live, and what share of each it draws."""
+    """Show where each zone's visitors come from, by the district of their home cell.
+
+    ``share_of_zone`` says how much the district matters to the zone, and ``share_of_district`` how
+    much the zone matters to the district. Subscribers without a known home are left out.
+    """
     zones, grid = zone_index(spark, data_dir), cell_index(spark, data_dir)
     cells = cell_directory(spark, data_dir)
     locations = materialise(hourly_locations(spark, data_dir).select("imsi", "hour_ts", "cx", "cy"))
@@ -55,7 +60,11 @@ def approx_zone_audience_overlap(
     min_audience: int = MIN_AUDIENCE,
     min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
-    """Find pairs of study zones that draw largely the same subscribers."""
+    """Find the zones that compete for the same people, wherever they lie.
+
+    ``similarity`` estimates the share of both audiences together that visits both zones. The search
+    is by MinHash, and misses about one in 500 of the pairs that share half of it.
+    """
     audiences = list_audiences(hourly_locations(spark, data_dir), zone_index(spark, data_dir))
     pairs = similar_sets(audiences.toDF("set_id", "member"), min_audience, min_similarity)
     return pairs.toDF("zone_a", "zone_b", "similarity", "audience_a", "audience_b")

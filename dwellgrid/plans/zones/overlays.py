@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellgrid.functions.geometry import is_usable
+from dwellgrid.functions.polygons import is_usable
 from dwellgrid.functions.signal import HOME_OPERATOR
 from dwellgrid.operators.overlay import covered_area, intersecting_pairs
 from dwellgrid.plans.coverage.holes import blank_cell_ids
@@ -14,11 +14,10 @@ from dwellgrid.sources.scratch import materialise
 
 def share_blank_area(zones: DataFrame, blank_cells: DataFrame) -> DataFrame:
     """The share of each usable zone's area under the cells' ``rings``; null if it has no area."""
-    covers = materialise(blank_cells.groupBy("rings").agg(F.expr("min(grid_id) AS cover")))
-    areas = covered_area(zones.selectExpr("zone_id AS subject", "rings"), covers)
-    shares = areas.where("area > 0").selectExpr(
-        "subject AS zone_id", "least(covered_area / area, 1d) AS blank_share"
-    )
+    covers = materialise(blank_cells.groupBy("rings").agg(F.min("grid_id").alias("cover")))
+    areas = covered_area(zones.select(F.col("zone_id").alias("subject"), "rings"), covers)
+    share = F.least(F.try_divide("covered_area", "area"), F.lit(1.0))
+    shares = areas.where("area > 0").select("subject", share).toDF("zone_id", "blank_share")
     usable = zones.where(is_usable("rings")).select("zone_id", "zone_kind")
     return usable.join(shares, "zone_id", "left")
 
@@ -32,7 +31,7 @@ def zone_cell_intersections(spark: SparkSession, data_dir: str) -> DataFrame:
 def zone_blank_area(
     spark: SparkSession, data_dir: str, home_operator: str = HOME_OPERATOR
 ) -> DataFrame:
-    """Tell what share of each venue, corridor or region lies in blank cells."""
+    """Tell what share of each zone's area lies in blank cells; overlapping cells count once."""
     zones = read_layer(spark, data_dir, "study_zones")
     blank = blank_cell_ids(spark, data_dir, home_operator)
     demand = read_layer(spark, data_dir, "demand_grid").join(blank, "grid_id", "left_semi")

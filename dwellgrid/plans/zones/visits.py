@@ -1,9 +1,9 @@
 """Footfall and visits, from all raw pings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dwellgrid.functions.clock import date_of_second, from_seconds
+from dwellgrid.functions.clock import from_seconds
 from dwellgrid.operators.dwell import all_fixes_with_dwell
 from dwellgrid.operators.point_in_polygon import PolygonIndex
 from dwellgrid.operators.traces import link_fixes
@@ -15,6 +15,8 @@ ZONE_TILE_SIZE = 500.0
 
 MAX_GAP_SECONDS = 1800
 
+_SLICE_IN_ZONE = ["zone_id", "imsi", "slice"]
+
 
 def zone_index(spark: SparkSession, data_dir: str) -> PolygonIndex:
     """The study zones, ready to give points their ``zone_id``."""
@@ -24,77 +26,87 @@ def zone_index(spark: SparkSession, data_dir: str) -> PolygonIndex:
 
 def count_footfall(pings: DataFrame, zones: PolygonIndex) -> DataFrame:
     """Valid pings, subscribers and dwell per zone and date."""
-    inside = zones.join(all_fixes_with_dwell(pings))
-    return inside.groupBy("zone_id", F.expr(f"{date_of_second('second')} AS date")).agg(
-        F.expr("sum(n_pings) AS n_pings"),
-        F.expr("count(DISTINCT imsi) AS n_subscribers"),
-        F.expr("sum(duration) AS dwell_seconds"),
+    fixes = all_fixes_with_dwell(pings).withColumn("date", F.to_date(from_seconds("second")))
+    return (
+        zones.join(fixes)
+        .groupBy("zone_id", "date")
+        .agg(
+            F.sum("n_pings").alias("n_pings"),
+            F.count_distinct("imsi").alias("n_subscribers"),
+            F.sum("duration").alias("dwell_seconds"),
+        )
     )
 
 
 def cut_visits(linked: DataFrame, zones: PolygonIndex, max_gap: int) -> DataFrame:
-    """The runs of successive pings within a zone that have no gap above ``max_gap`` seconds."""
-    in_slice = "PARTITION BY zone_id, imsi, slice ORDER BY pings_before"
-    inside = zones.join(
-        linked.selectExpr(
-            "*",
-            "pings_before + n_pings AS last_ping",
-            f"if(gap_seconds <= {max_gap}, pings_before, -1) AS follows_ping",
-        )
+    """The runs of successive pings within a zone that have no gap above ``max_gap`` seconds.
+
+    A fix continues a visit if the ping that it closely follows is the last one seen in the zone.
+    """
+    before = F.col("pings_before")
+    fixes = linked.withColumns(
+        {
+            "last_ping": before + F.col("n_pings"),
+            "follows_ping": F.when(F.col("gap_seconds") <= max_gap, before).otherwise(-1),
+        }
     )
-    numbered = inside.selectExpr(
-        "*", f"NOT follows_ping <=> lag(last_ping) OVER ({in_slice}) AS enters"
-    ).selectExpr("*", f"count_if(enters) OVER ({in_slice} ROWS UNBOUNDED PRECEDING) AS visit_no")
+    in_slice = Window.partitionBy(*_SLICE_IN_ZONE).orderBy("last_ping")
+    so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     runs = materialise(
-        numbered.groupBy("zone_id", "imsi", "slice", "visit_no").agg(
-            F.expr("min(second) AS enter_second"),
-            F.expr("max(second) AS exit_second"),
-            F.expr("sum(n_pings) AS n_pings"),
-            F.expr("min_by(follows_ping, pings_before) AS follows_ping"),
-            F.expr("max(last_ping) AS last_ping"),
+        zones.join(fixes)
+        .withColumn("enters", ~F.equal_null("follows_ping", F.lag("last_ping").over(in_slice)))
+        .withColumn("visit_no", F.count_if("enters").over(so_far))
+        .groupBy(*_SLICE_IN_ZONE, "visit_no")
+        .agg(
+            from_seconds(F.min("second")).alias("enter_time"),
+            from_seconds(F.max("second")).alias("exit_time"),
+            F.sum("n_pings").alias("n_pings"),
+            F.min_by("follows_ping", "last_ping").alias("follows_ping"),
+            F.max("last_ping").alias("last_ping"),
         )
     )
-    stitched = _stitch_slices(runs.where("slice IS NOT NULL"))
-    visits = runs.where("slice IS NULL").select(stitched.columns).union(stitched)
-    return visits.selectExpr(
-        "zone_id",
-        "imsi",
-        "visit_no",
-        f"{from_seconds('enter_second')} AS enter_time",
-        f"{from_seconds('exit_second')} AS exit_time",
-        "n_pings",
-    )
+    stitched = _stitch_slices(runs.where(F.isnotnull("slice")))
+    return runs.where(F.isnull("slice")).select(stitched.columns).union(stitched)
 
 
 def _stitch_slices(runs: DataFrame) -> DataFrame:
     """Join the visits that slicing a busy trace has cut apart, and number them throughout."""
-    key = ["zone_id", "imsi", "slice"]
-    in_trace = "PARTITION BY zone_id, imsi ORDER BY slice"
-    slices = runs.groupBy(*key).agg(
-        F.expr("count(*) AS n_runs"),
-        F.expr("min_by(follows_ping, visit_no) AS follows_ping"),
-        F.expr("max(last_ping) AS last_ping"),
+    in_trace = Window.partitionBy("zone_id", "imsi").orderBy("slice")
+    continues = F.equal_null("follows_ping", F.lag("last_ping").over(in_trace))
+    n_runs = F.col("n_runs")
+    offsets = (
+        runs.groupBy(*_SLICE_IN_ZONE)
+        .agg(
+            F.count("*").alias("n_runs"),
+            F.min_by("follows_ping", "visit_no").alias("follows_ping"),
+            F.max("last_ping").alias("last_ping"),
+        )
+        .withColumn("n_new", n_runs - continues.cast("int"))
+        .select(*_SLICE_IN_ZONE, (F.sum("n_new").over(in_trace) - n_runs).alias("offset"))
     )
-    offsets = slices.selectExpr(
-        "*", f"n_runs - int(follows_ping <=> lag(last_ping) OVER ({in_trace})) AS n_new"
-    ).selectExpr(*key, f"sum(n_new) OVER ({in_trace}) - n_runs AS visits_before")
     return (
-        runs.join(offsets, key)
-        .groupBy("zone_id", "imsi", F.expr("visits_before + visit_no AS visit_no"))
+        runs.join(offsets, _SLICE_IN_ZONE)
+        .groupBy("zone_id", "imsi", (F.col("offset") + F.col("visit_no")).alias("visit_no"))
         .agg(
-            F.expr("min(enter_second) AS enter_second"),
-            F.expr("max(exit_second) AS exit_second"),
-            F.expr("sum(n_pings) AS n_pings"),
+            F.min("enter_time").alias("enter_time"),
+            F.max("exit_time").alias("exit_time"),
+            F.sum("n_pings").alias("n_pings"),
         )
     )
 
 
 def zone_daily_footfall(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report daily footfall and dwell per study zone."""
+    """Count each zone's pings, subscribers and seconds of dwell per day.
+
+    Single pings are used, as an hourly centre would miss a short visit to a small zone.
+    """
     return count_footfall(read_layer(spark, data_dir, "pings"), zone_index(spark, data_dir))
 
 
 def zone_visits(spark: SparkSession, data_dir: str, max_gap: int = MAX_GAP_SECONDS) -> DataFrame:
-    """Cut each subscriber's trace into visits to study zones, with entry and exit times."""
-    linked = link_fixes(read_layer(spark, data_dir, "pings"))
-    return cut_visits(linked, zone_index(spark, data_dir), max_gap)
+    """List when each subscriber entered and left each zone.
+
+    A visit ends at a ping outside the zone, or after ``max_gap`` seconds without a ping.
+    """
+    zones = zone_index(spark, data_dir)
+    return cut_visits(link_fixes(read_layer(spark, data_dir, "pings")), zones, max_gap)

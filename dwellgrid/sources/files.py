@@ -19,10 +19,15 @@ class Folder:
         """Whether the entry exists."""
         return self._files.exists(self._entry(name))
 
-    def names(self, subfolder: str) -> list[str]:
-        """The names in a subfolder, in order."""
-        entries = self._files.listStatus(self._entry(subfolder))
-        return sorted(entry.getPath().getName() for entry in entries)
+    def partitions(self, subfolder: str, column: str) -> dict[str, str]:
+        """The entries of a subfolder that Spark wrote partitioned by a column, by their value."""
+        statuses = self._files.listStatus(self._entry(subfolder))
+        names = sorted(status.getPath().getName() for status in statuses)
+        return {
+            name.removeprefix(f"{column}="): f"{subfolder}/{name}"
+            for name in names
+            if name.startswith(f"{column}=")
+        }
 
     def read_text(self, name: str) -> str:
         """The content of a small file."""

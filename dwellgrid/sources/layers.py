@@ -7,9 +7,9 @@ The layer ``pings`` in a folder is the file or subfolder ``pings.parquet``, ``pi
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from dwellgrid.functions.text import is_one_of
 from dwellgrid.sources.csv_fields import CSV_OPTIONS, decode_fields, encode_fields, encoded_schema
 from dwellgrid.sources.files import Folder
 from dwellgrid.sources.schemas import LAYER_SCHEMAS
@@ -98,12 +98,12 @@ def _as_spelt(declared: StructType, present: Iterable[str]) -> StructType:
 
 def _json_keys(spark: SparkSession, path: str, declared: StructType) -> list[str]:
     """The declared keys that occur. Writers may omit nulls, so one record can't prove absence."""
-    keys = spark.read.text(path).selectExpr("json_object_keys(value) AS keys").dropna()
+    keys = spark.read.text(path).select(F.json_object_keys("value").alias("keys")).dropna()
     first = keys.first()
     if first is None:
         return declared.names
     if not _missing(declared, first["keys"]):
         return first["keys"]
-    is_declared = is_one_of("lower(name)", [name.lower() for name in declared.names])
-    wanted = keys.selectExpr("explode(keys) AS name").where(is_declared)
+    is_declared = F.lower("name").isin([name.lower() for name in declared.names])
+    wanted = keys.select(F.explode("keys").alias("name")).where(is_declared)
     return [row["name"] for row in wanted.distinct().collect()]

@@ -7,8 +7,7 @@ from contextvars import ContextVar
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from dwellgrid.sources.files import Folder
 
@@ -51,10 +50,10 @@ def materialise(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.child(name))
 
 
-def materialise_measured(rows: DataFrame, measure: str = "count(*)") -> tuple[DataFrame, Any]:
-    """Materialise rows and take one aggregate of them in the same pass."""
+def materialise_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+    """Materialise rows and take one aggregate of them, or a struct of several, in the same pass."""
     observation = Observation()
-    table = materialise(rows.observe(observation, F.expr(measure).alias("measure")))
+    table = materialise(rows.observe(observation, measure.alias("measure")))
     return table, observation.get["measure"]
 
 

@@ -1,19 +1,21 @@
 """The result tables of a job, published together or not at all.
 
-Spark writes every change to a new Parquet folder. A small numbered commit file then lists the
-folders that make up each table. Readers follow the latest commit, so they never see unfinished
-output, and a job that stops midway leaves the previous version in force. Nothing is overwritten
-or deleted. A store takes one writer at a time.
+Overwriting a Parquet folder in place shows readers half a table, and loses it if the job stops.
+So Spark writes every change to a new folder, and a small numbered commit file then lists the
+folders that make up each table. Readers follow the latest commit. Nothing is overwritten or
+deleted, and a store takes one writer at a time.
 """
 
 import json
 from collections.abc import Collection, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dwellgrid.sources.files import Folder
@@ -27,8 +29,8 @@ _WHOLE_TABLE = "all"
 class Table:
     """A stored table.
 
-    ``partition`` is an expression giving a non-null date or number. Rows with the same value
-    are kept together and can be read and replaced without touching the others.
+    ``partition`` is a SQL expression that gives each row a date. Rows of one date are kept together
+    and can be read and replaced without touching the others.
     """
 
     name: str
@@ -36,104 +38,87 @@ class Table:
     partition: str | None = None
 
 
+@dataclass
 class Version:
     """The tables of a store as of one commit, and the ``facts`` that the job noted with them."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: Folder,
-        number: int,
-        tables: dict[str, dict[str, list[str]]],
-        facts: dict,
-    ):
-        self._spark = spark
-        self._folder = folder
-        self._tables = tables
-        self.number = number
-        self.facts = facts
+    spark: SparkSession
+    folder: Folder
+    number: int = 0
+    tables: dict[str, dict[str, list[str]]] = field(default_factory=dict)
+    facts: dict[str, Any] = field(default_factory=dict)
 
     def has(self, table: Table) -> bool:
         """Whether the table was ever written, be it without rows."""
-        return table.name in self._tables
+        return table.name in self.tables
 
-    def partitions(self, table: Table) -> list[str]:
-        """The table's partition values as text, in order."""
-        return sorted(self._tables.get(table.name, {}))
+    def dates_since(self, table: Table, first_date: str) -> list[str]:
+        """The table's dates, as text, from the given one on."""
+        return sorted(date for date in self.tables.get(table.name, {}) if date >= first_date)
 
-    def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of the table, or of some of its partitions; none if it was never written."""
-        stored = self._tables.get(table.name, {})
-        chosen = stored if partitions is None else sorted(set(partitions) & set(stored))
-        return self._load(table, [name for value in chosen for name in stored[value]])
+    def read(self, table: Table, dates: Collection[str] | None = None) -> DataFrame:
+        """The rows of the table, or of some of its dates; none if it was never written."""
+        stored = self.tables.get(table.name, {})
+        chosen = stored if dates is None else sorted(stored.keys() & dates)
+        return self._load(table, [name for date in chosen for name in stored[date]])
 
     def _load(self, table: Table, names: Collection[str]) -> DataFrame:
-        paths = [self._folder.child(name) for name in names]
-        if not paths:
-            return self._spark.sql(f"SELECT inline(cast(array() AS array<{_struct(table)}>)) LIMIT 0")
-        return self._spark.read.schema(table.schema).parquet(*paths)
+        if not names:
+            # The filter lets the optimiser drop every join and union with these rows.
+            return self.spark.createDataFrame([], table.schema).where("false")
+        return self.spark.read.schema(table.schema).parquet(*map(self.folder.child, names))
 
 
 class Update(Version):
     """The version that follows ``base``. It reads its own writes; others see them on commit."""
 
     def __init__(self, base: Version):
-        tables, facts = deepcopy((base._tables, base.facts))
-        super().__init__(base._spark, base._folder, base.number + 1, tables, facts)
+        tables, facts = deepcopy((base.tables, base.facts))
+        super().__init__(base.spark, base.folder, base.number + 1, tables, facts)
         self.base = base
 
     def append(self, table: Table, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-        """Add rows. Returns them as saved, and the partitions they fell into."""
+        """Add the table's columns of the rows. Returns them as saved, and their dates."""
         batch = f"{table.name}/{self.number:08d}-{uuid4().hex[:12]}"
-        columns = [
-            f"cast({field.name} AS {field.dataType.simpleString()}) AS {field.name}"
-            for field in StructType.fromDDL(table.schema)
-        ]
+        schema = StructType.fromDDL(table.schema)
+        rows = rows.select(schema.names).to(schema)
         if table.partition is None:
-            rows.selectExpr(*columns).write.parquet(self._folder.child(batch))
+            rows.write.parquet(self.folder.child(batch))
             written = {_WHOLE_TABLE: batch}
         else:
-            keyed = rows.selectExpr(*columns, f"{table.partition} AS {_PARTITION}")
-            keyed.write.partitionBy(_PARTITION).parquet(self._folder.child(batch))
-            written = {
-                name.removeprefix(f"{_PARTITION}="): f"{batch}/{name}"
-                for name in self._folder.names(batch)
-                if name.startswith(f"{_PARTITION}=")
-            }
-        stored = self._tables.setdefault(table.name, {})
-        for value, name in written.items():
-            stored.setdefault(value, []).append(name)
+            dated = rows.withColumn(_PARTITION, F.expr(table.partition))
+            dated.write.partitionBy(_PARTITION).parquet(self.folder.child(batch))
+            written = self.folder.partitions(batch, _PARTITION)
+        stored = self.tables.setdefault(table.name, {})
+        for date, name in written.items():
+            stored.setdefault(date, []).append(name)
         return self._load(table, written.values()), list(written)
 
     def replace(
-        self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None
+        self, table: Table, rows: DataFrame, dates: Collection[str] | None = None
     ) -> DataFrame:
-        """Put rows in place of the whole table or of some partitions. Returns them as saved."""
-        stored = self._tables.get(table.name, {})
-        for value in list(stored if partitions is None else partitions):
-            stored.pop(value, None)
+        """Put rows in place of the whole table or of some dates. Returns them as saved."""
+        stored = self.tables.get(table.name, {})
+        for date in list(stored if dates is None else dates):
+            stored.pop(date, None)
         saved, _ = self.append(table, rows)
         return saved
 
     def upsert(
-        self,
-        table: Table,
-        rows: DataFrame,
-        keys: DataFrame,
-        partitions: Collection[str] | None = None,
+        self, table: Table, rows: DataFrame, keys: DataFrame, dates: Collection[str] | None = None
     ) -> DataFrame:
-        """Put rows in place of the stored rows with these keys, which lie in these partitions.
+        """Put rows in place of the stored rows with these keys, which lie in these dates.
 
-        A key without a new row is thereby deleted. Returns the rewritten partitions.
+        A key without a new row is thereby deleted. Returns all rows that were rewritten.
         """
-        kept = self.read(table, partitions).join(keys, keys.columns, "left_anti")
-        return self.replace(table, kept.unionByName(rows.select(kept.columns)), partitions)
+        kept = self.read(table, dates).join(keys, keys.columns, "left_anti")
+        return self.replace(table, kept.unionByName(rows.select(kept.columns)), dates)
 
     def commit(self) -> None:
         """Make all writes and facts of this update visible at once."""
-        text = json.dumps({"tables": self._tables, "facts": self.facts}, indent=1)
+        text = json.dumps({"tables": self.tables, "facts": self.facts}, indent=1)
         draft = f"_commits/draft-{uuid4().hex}"
-        self._folder.publish_text(_commit_name(self.number), text, draft)
+        self.folder.publish_text(_commit_name(self.number), text, draft)
 
 
 class TableStore:
@@ -146,10 +131,8 @@ class TableStore:
     def current(self) -> Version:
         """The latest committed version."""
         number = _last_commit(self.folder)
-        if number == 0:
-            return Version(self.spark, self.folder, 0, tables={}, facts={})
-        commit = json.loads(self.folder.read_text(_commit_name(number)))
-        return Version(self.spark, self.folder, number, commit["tables"], commit["facts"])
+        commit = json.loads(self.folder.read_text(_commit_name(number))) if number else {}
+        return Version(self.spark, self.folder, number, **commit)
 
     def read(self, table: Table) -> DataFrame:
         """The latest committed rows of a table."""
@@ -163,10 +146,6 @@ class TableStore:
         update.commit()
 
 
-def _struct(table: Table) -> str:
-    return StructType.fromDDL(table.schema).simpleString()
-
-
 def _commit_name(number: int) -> str:
     return f"_commits/{number:08d}.json"
 

@@ -4,7 +4,7 @@ A function such as ``keep_locations`` takes a streaming DataFrame and a ``TableS
 a writer, which the caller starts with the trigger of their choice. The one named ``stream_...``
 replays a stored layer through that job, for backfills, and returns the final table.
 
-Pings arrive days late and must still count, so no watermark could ever release their state.
+Pings arrive days late and must still count, so no watermark on their time could release state.
 Whatever grows with time is therefore kept in tables partitioned by date, of which a batch reads
 and rewrites only the dates that it can affect.
 """

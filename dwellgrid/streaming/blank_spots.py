@@ -8,7 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from dwellgrid.functions.signal import HOME_OPERATOR, blank_spot_label, is_weakest
 from dwellgrid.plans.coverage.job import unified_signal
-from dwellgrid.plans.layers.demand import VERSION_FIELDS, merge_edits, original_versions
+from dwellgrid.plans.layers.demand import (
+    EDIT_COLUMNS,
+    VERSION_FIELDS,
+    merge_edits,
+    original_versions,
+)
 from dwellgrid.sources.layers import read_layer
 from dwellgrid.sources.store import Table, TableStore, Update
 from dwellgrid.streaming.feeds import commit_batches
@@ -29,19 +34,18 @@ CURRENT_BLANK_SPOTS = Table(
 
 def label_versions(versions: DataFrame, weak_cells: DataFrame) -> DataFrame:
     """The demand rows in force that are blank spots, with their ``blank_spot_status``."""
-    labelled = versions.where("NOT deleted").selectExpr(
-        "*", f"{blank_spot_label('local_moransi_categ')} AS blank_spot_status"
+    return (
+        versions.withColumn("blank_spot_status", blank_spot_label("local_moransi_categ"))
+        .where("NOT deleted AND blank_spot_status IS NOT NULL")
+        .join(weak_cells, "grid_id")
     )
-    return labelled.where("blank_spot_status IS NOT NULL").join(weak_cells, "grid_id")
 
 
 def start_blank_spots(store: TableStore, demand: DataFrame, coverage: DataFrame) -> None:
     """Fill a new store from the unedited demand layer and the unified signal."""
-    weakest = coverage.where(is_weakest("signal_strength_category"))
+    weak_rows = coverage.where(is_weakest()).groupBy("grid_id")
     with store.update() as update:
-        weak_cells = update.replace(
-            WEAK_CELLS, weakest.groupBy("grid_id").agg(F.expr("count(*) AS n_weak_rows"))
-        )
+        weak_cells = update.replace(WEAK_CELLS, weak_rows.agg(F.count("*").alias("n_weak_rows")))
         versions = update.replace(CELL_CLUSTERS, original_versions(demand))
         update.replace(CURRENT_BLANK_SPOTS, label_versions(versions, weak_cells))
 
@@ -58,7 +62,7 @@ def keep_blank_spots(
         spots = label_versions(edited, update.read(WEAK_CELLS))
         update.upsert(CURRENT_BLANK_SPOTS, spots, edited.select("objectid"))
 
-    needed = ["edit_id", "edited_at", "edit_type", "objectid", "grid_id", "local_moransi_categ"]
+    needed = [*EDIT_COLUMNS, "objectid", "grid_id", "local_moransi_categ"]
     return commit_batches(edits.select(needed), store, apply)
 
 
@@ -68,7 +72,7 @@ def stream_blank_spot_updates(
     output_dir: str | None = None,
     home_operator: str = HOME_OPERATOR,
 ) -> DataFrame:
-    """Keep the list of blank spots current while edits to the demand layer stream in."""
+    """Replay the demand edits and list the demand rows that are blank spots of any operator."""
     demand = read_layer(spark, data_dir, "demand_grid")
     coverage = unified_signal(spark, data_dir, home_operator)
     store = TableStore(spark, output_dir)

@@ -34,16 +34,18 @@ _WINDOW = ["window_start", "grid_id"]
 
 def list_members(fixes: DataFrame, cells: PolygonIndex) -> DataFrame:
     """Each subscriber's pings per cell and window; two polygons of one cell count a ping once."""
-    slide = F.expr(f"{floor_seconds('second', SLIDE_SECONDS)} AS slide")
-    spots = fixes.groupBy(slide, "imsi", "x", "y").agg(F.expr("sum(n_pings) AS n_pings"))
-    in_cells = cells.join(spots).where("grid_id IS NOT NULL").drop("objectid").distinct()
-    starts = ", ".join(
-        from_seconds(f"slide - {back}") for back in range(0, WINDOW_SECONDS, SLIDE_SECONDS)
-    )
+    n_pings = F.sum("n_pings").alias("n_pings")
+    slide = floor_seconds("second", SLIDE_SECONDS).alias("slide")
+    spots = fixes.groupBy(slide, "imsi", "x", "y").agg(n_pings)
+    starts = [from_seconds(F.col("slide") - ago) for ago in range(0, WINDOW_SECONDS, SLIDE_SECONDS)]
     return (
-        in_cells.selectExpr("*", f"explode(array({starts})) AS window_start")
+        cells.join(spots)
+        .where(F.isnotnull("grid_id"))
+        .drop("objectid")
+        .distinct()
+        .withColumn("window_start", F.explode(F.array(starts)))
         .groupBy(*_WINDOW, "imsi")
-        .agg(F.expr("sum(n_pings) AS n_pings"))
+        .agg(n_pings)
     )
 
 
@@ -53,13 +55,13 @@ def keep_cell_load(pings: DataFrame, store: TableStore, cells: PolygonIndex) ->
     def apply(update: Update, batch: DataFrame) -> None:
         arrived, dates = update.append(WINDOW_MEMBERS, list_members(batch, cells))
         known = update.base.read(WINDOW_MEMBERS, dates)
-        newcomers = arrived.join(known, [*_WINDOW, "imsi"], "left_anti")
+        newcomers = arrived.join(known, [*_WINDOW, "imsi"], "left_anti").drop("n_pings")
         totals = (
             update.read(CELL_LOAD, dates)
-            .unionByName(arrived.selectExpr(*_WINDOW, "n_pings", "0 AS n_subscribers"))
-            .unionByName(newcomers.selectExpr(*_WINDOW, "0 AS n_pings", "1 AS n_subscribers"))
+            .unionByName(arrived, allowMissingColumns=True)
+            .unionByName(newcomers.withColumn("n_subscribers", F.lit(1)), allowMissingColumns=True)
             .groupBy(*_WINDOW)
-            .agg(F.expr("sum(n_pings) AS n_pings"), F.expr("sum(n_subscribers) AS n_subscribers"))
+            .agg(F.sum("n_pings").alias("n_pings"), F.sum("n_subscribers").alias("n_subscribers"))
         )
         update.replace(CELL_LOAD, totals, dates)
 
@@ -69,7 +71,7 @@ def keep_cell_load(pings: DataFrame, store: TableStore, cells: PolygonIndex) ->
 def stream_cell_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Monitor pings and distinct subscribers per grid cell in sliding one-hour windows."""
+    """Replay the pings and count pings and subscribers per cell in hours that start half-hourly."""
     cells = cell_index(spark, data_dir)
     store = TableStore(spark, output_dir)
     replay(data_dir, "pings", store, partial(keep_cell_load, cells=cells))

@@ -1,9 +1,9 @@
 """Loading delivered ping files: good lines become typed rows, bad ones go to a quarantine."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dwellgrid.functions.text import quoted
 from dwellgrid.operators.pings import check_pings
 from dwellgrid.sources.store import Table, TableStore, Update
 from dwellgrid.streaming.feeds import catch_up, commit_batches
@@ -20,22 +20,20 @@ REJECTED_LINES = Table("rejected_lines", "status string, raw_line string")
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Give each ``raw_line`` that is not empty or a header its typed fields and a ``status``."""
-
-    def number(text: str) -> str:
-        return f"if({text} RLIKE {quoted(NUMBER_PATTERN)}, try_cast({text} AS double), null)"
-
-    records = lines.where(f"raw_line NOT IN ('', {quoted(HEADER)})")
-    split = records.selectExpr("raw_line", f"split(raw_line, ',', {N_FIELDS + 1}) AS fields")
-    pings = split.selectExpr(
-        "raw_line",
-        f"size(fields) = {N_FIELDS} AS is_complete",
-        "nullif(get(fields, 0), '') AS imsi",
-        "get(fields, 1) AS date_time",
-        f"{number('get(fields, 2)')} AS x",
-        f"{number('get(fields, 3)')} AS y",
+    imsi, date_time, x, y = (F.get("fields", i) for i in range(N_FIELDS))
+    pings = (
+        lines.where(~F.col("raw_line").isin("", HEADER))
+        .withColumn("fields", F.split("raw_line", ",", N_FIELDS + 1))
+        .withColumn("imsi", F.nullif(imsi, F.lit("")))
+        .withColumns({"date_time": date_time, "x": _read_number(x), "y": _read_number(y)})
     )
-    status = "if(is_complete, coalesce(reason, 'ok'), 'bad_field_count') AS status"
-    return check_pings(pings).selectExpr(status, "imsi", "ping_time", "x", "y", "raw_line")
+    miscounted = F.when(F.size("fields") != N_FIELDS, "bad_field_count")
+    status = F.coalesce(miscounted, "reason", F.lit("ok")).alias("status")
+    return check_pings(pings).select(status, "imsi", "ping_time", "x", "y", "raw_line")
+
+
+def _read_number(text: Column) -> Column:
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
 def load_lines(lines: DataFrame, store: TableStore) -> DataStreamWriter:
@@ -58,5 +56,5 @@ def ingest_ping_files(
     store = TableStore(spark, output_dir)
     catch_up(load_lines(spark.readStream.text(data_dir).toDF("raw_line"), store))
     saved = store.current()
-    loaded = saved.read(LOADED_PINGS).selectExpr("'ok' AS status", "*")
+    loaded = saved.read(LOADED_PINGS).select(F.lit("ok").alias("status"), "*")
     return loaded.unionByName(saved.read(REJECTED_LINES), allowMissingColumns=True)

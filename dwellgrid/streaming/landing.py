@@ -1,8 +1,10 @@
 """Landing the ping stream as a table without invalid or repeated pings."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from dwellgrid.functions.clock import date_text
 from dwellgrid.operators.pings import PING_IDENTITY, check_pings
 from dwellgrid.plans.traces.quality import QUARANTINE
 from dwellgrid.sources.scratch import materialise_measured
@@ -24,10 +26,10 @@ def land_pings(pings: DataFrame, store: TableStore) -> DataStreamWriter:
     """
 
     def apply(update: Update, batch: DataFrame) -> None:
-        update.append(QUARANTINE, batch.where("reason IS NOT NULL"))
+        update.append(QUARANTINE, batch.where(F.isnotnull("reason")))
         arrived, dates = materialise_measured(
-            batch.where("reason IS NULL").select(PING_IDENTITY).distinct(),
-            f"collect_set(string({CLEAN_PINGS.partition}))",
+            batch.where(F.isnull("reason")).select(PING_IDENTITY).distinct(),
+            F.collect_set(date_text("ping_time")),
         )
         known = update.read(CLEAN_PINGS, dates)
         update.append(CLEAN_PINGS, arrived.join(known, PING_IDENTITY, "left_anti"))
@@ -38,7 +40,7 @@ def land_pings(pings: DataFrame, store: TableStore) -> DataStreamWriter:
 def stream_ping_dedup(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Land the ping stream as a clean table in which repeated and resent pings appear once."""
+    """Replay the pings into a table that holds each valid one once, however often it was sent."""
     store = TableStore(spark, output_dir)
     replay(data_dir, "pings", store, land_pings)
     return store.read(CLEAN_PINGS)

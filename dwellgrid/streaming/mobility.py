@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dwellgrid.functions.clock import hour_start
+from dwellgrid.functions.clock import date_text, hour_start, hours
 from dwellgrid.functions.scoring import min_max
 from dwellgrid.operators.pings import keep_valid
 from dwellgrid.operators.point_in_polygon import PolygonIndex
@@ -38,12 +38,12 @@ def keep_locations(
     A ping is too late if it arrives more than ``max_late_hours`` after its hour has ended. Unlike
     a watermark, this depends on the ping alone, not on batch borders or on other pings' clocks.
     """
-    deadline = f"{hour_start('ping_time')} + INTERVAL {1 + max_late_hours} HOURS"
-    too_late = f"coalesce(received_at > {deadline}, false)"
+    deadline = hour_start("ping_time") + hours(1 + max_late_hours)
+    too_late = F.coalesce(F.col("received_at") > deadline, F.lit(False))
 
     def apply(update: Update, batch: DataFrame) -> None:
         update.append(TOO_LATE, batch.where(too_late))
-        merge_locations(update, batch.where(f"NOT {too_late}"), load=update.number)
+        merge_locations(update, batch.where(~too_late), load=update.number)
 
     return commit_batches(keep_valid(pings), store, apply)
 
@@ -67,8 +67,8 @@ def rescore(update: Update, dates: list[str], demand: DataFrame) -> None:
     Each date's least and greatest count are noted, so the scale is known without reading history.
     """
     changed = update.read(MOBILITY, dates).join(demand, "grid_id", "left_semi")
-    extremes = changed.groupBy(F.expr("string(date)")).agg(
-        F.expr("array(min(sum_device), max(sum_device))")
+    extremes = changed.groupBy(date_text("date")).agg(
+        F.array(F.min("sum_device"), F.max("sum_device"))
     )
     before = update.facts.get("daily_extremes", {})
     after = {date: before[date] for date in before.keys() - dates} | dict(extremes.collect())
@@ -77,8 +77,8 @@ def rescore(update: Update, dates: list[str], demand: DataFrame) -> None:
     low, high = _scale(after)
     stale = dates if (low, high) == _scale(before) else None
     pairs = update.read(MOBILITY, stale).join(demand, "grid_id")
-    scaled = f"{min_max('sum_device', f'{low}L', f'{high}L')} AS norm_sum_device"
-    update.replace(INDEX_BY_DATE, add_index(pairs.selectExpr("*", scaled)), stale)
+    scaled = pairs.withColumn("norm_sum_device", min_max("sum_device", F.lit(low), F.lit(high)))
+    update.replace(INDEX_BY_DATE, add_index(scaled), stale)
 
 
 def _scale(daily_extremes: dict[str, list[int]]) -> tuple[int, int]:
@@ -92,7 +92,7 @@ def stream_subscriber_location(
     output_dir: str | None = None,
     max_late_hours: int = MAX_LATE_HOURS,
 ) -> DataFrame:
-    """Produce hourly locations from the ping stream, setting aside pings that come too late."""
+    """Replay the pings into hourly locations, without those that arrived too late."""
     store = TableStore(spark, output_dir)
     replay(data_dir, "pings", store, partial(keep_locations, max_late_hours=max_late_hours))
     return store.read(LOCATIONS_BY_DATE).drop("last_load")
@@ -101,7 +101,7 @@ def stream_subscriber_location(
 def stream_attractiveness_index(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Keep the attractiveness layer current as pings stream in, however late they come."""
+    """Replay the pings into the attractiveness layer, which ends equal to that of the batch job."""
     demand = read_layer(spark, data_dir, "demand_grid")
     cells = cell_index(spark, data_dir)
     store = TableStore(spark, output_dir)

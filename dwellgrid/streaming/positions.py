@@ -22,7 +22,7 @@ LAST_HEARD = Table("heard_in_last_batch", f"{_FIX_FIELDS}, n_pings bigint")
 def latest_fixes(valid: DataFrame) -> DataFrame:
     """Each subscriber's last ping by time, x and y, and the number of their pings."""
     subscribers = valid.groupBy("imsi").agg(
-        F.expr("max(struct(ping_time, x, y)) AS latest"), F.expr("count(*) AS n_pings")
+        F.max(F.struct("ping_time", "x", "y")).alias("latest"), F.count("*").alias("n_pings")
     )
     return subscribers.select("imsi", "latest.*", "n_pings")
 
@@ -41,7 +41,7 @@ def keep_latest_positions(
         placed = (
             cells.join(heard, how="left")
             .groupBy(*heard.columns)
-            .agg(F.expr("min(grid_id) AS grid_id"))
+            .agg(F.min("grid_id").alias("grid_id"))
         )
         update.upsert(LATEST_POSITIONS, placed, heard.select("imsi"))
 
@@ -51,7 +51,7 @@ def keep_latest_positions(
 def stream_latest_position(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Maintain each subscriber's last known position and cell from the ping stream."""
+    """Replay the pings and give each subscriber's last position by ping time, with its cell."""
     cells = cell_index(spark, data_dir)
     store = TableStore(spark, output_dir)
     replay(data_dir, "pings", store, partial(keep_latest_positions, cells=cells))

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from dwellgrid.operators.totals import with_totals
@@ -22,11 +23,10 @@ _INBOX = "replay/inbox"
 
 def number_deliveries(rows: DataFrame, order: str, n_deliveries: int) -> DataFrame:
     """Add ``delivery``, which cuts the rows by ``order`` into parts of about equal size."""
-    shares = ", ".join(f"{i} / {n_deliveries}" for i in range(1, n_deliveries + 1))
-    ends = f"percentile_approx({order}, array({shares}), 100) AS ends"
-    return with_totals(rows, rows, ends).selectExpr(
-        *rows.columns, f"size(filter(ends, last -> last < {order})) AS delivery"
-    )
+    shares = [i / n_deliveries for i in range(1, n_deliveries + 1)]
+    ends = F.percentile_approx(order, shares, accuracy=100).alias("ends")
+    delivery = sum((F.get("ends", i) < F.col(order)).cast("int") for i in range(n_deliveries))
+    return with_totals(rows, rows, ends).withColumn("delivery", F.zeroifnull(delivery)).drop("ends")
 
 
 def replay(
@@ -53,7 +53,7 @@ def replay(
         numbered.write.partitionBy("delivery").parquet(folder.child(draft))
         folder.rename(draft, _PENDING)
 
-    deliveries = [name for name in folder.names(_PENDING) if name.startswith("delivery=")]
-    for name in sorted(deliveries, key=lambda name: int(name.removeprefix("delivery="))):
-        folder.rename(f"{_PENDING}/{name}", f"{_INBOX}/{name}")
+    pending = folder.partitions(_PENDING, "delivery")
+    for number in sorted(pending, key=int):
+        folder.rename(pending[number], f"{_INBOX}/{number}")
         catch_up(writer)

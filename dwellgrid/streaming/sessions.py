@@ -3,9 +3,10 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dwellgrid.functions.clock import date_of_second, from_seconds
+from dwellgrid.functions.clock import date_text, from_seconds
 from dwellgrid.operators.pings import keep_valid, to_fixes
 from dwellgrid.operators.point_in_polygon import PolygonIndex
 from dwellgrid.operators.spans import merge_spans, to_spans
@@ -23,7 +24,6 @@ ZONE_SESSIONS = Table(
 )
 
 _VISITOR = ["zone_id", "imsi"]
-_COUNT = "sum(n_pings) AS n_pings"
 
 
 def keep_zone_sessions(
@@ -34,22 +34,20 @@ def keep_zone_sessions(
     The sessions themselves are the only state. Those that ended more than ``max_gap`` seconds
     before a batch's earliest ping cannot change, so their dates are not even read.
     """
+    n_pings = F.sum("n_pings").alias("n_pings")
+    earliest_affected = date_text(from_seconds(F.min("first_second") - max_gap))
+    times = {"first_time": from_seconds("first_second"), "last_time": from_seconds("last_second")}
 
     def apply(update: Update, batch: DataFrame) -> None:
-        arrived, since = materialise_measured(
-            to_spans(zones.join(batch), _VISITOR, max_gap, _COUNT),
-            f"string({date_of_second(f'(min(first_second) - {max_gap})')})",
+        arrived, first_date = materialise_measured(
+            to_spans(zones.join(batch), _VISITOR, max_gap, n_pings), earliest_affected
         )
-        if since is None:
+        if first_date is None:
             return
-        dates = [date for date in update.partitions(ZONE_SESSIONS) if date >= since]
+        dates = update.dates_since(ZONE_SESSIONS, first_date)
         spans = update.read(ZONE_SESSIONS, dates).select(arrived.columns).union(arrived)
-        sessions = merge_spans(spans, _VISITOR, max_gap, _COUNT).selectExpr(
-            "*",
-            f"{from_seconds('first_second')} AS first_time",
-            f"{from_seconds('last_second')} AS last_time",
-        )
-        update.replace(ZONE_SESSIONS, sessions, dates)
+        sessions = merge_spans(spans, _VISITOR, max_gap, n_pings)
+        update.replace(ZONE_SESSIONS, sessions.withColumns(times), dates)
 
     return commit_batches(to_fixes(keep_valid(pings)), store, apply)
 
@@ -60,7 +58,10 @@ def stream_zone_sessions(
     output_dir: str | None = None,
     max_gap: int = MAX_GAP_SECONDS,
 ) -> DataFrame:
-    """Track presence sessions in study zones on the ping stream."""
+    """Replay the pings and list each subscriber's sessions in each zone.
+
+    Unlike a visit, a session ends only after ``max_gap`` seconds without a ping in the zone.
+    """
     zones = zone_index(spark, data_dir)
     store = TableStore(spark, output_dir)
     replay(data_dir, "pings", store, partial(keep_zone_sessions, zones=zones, max_gap=max_gap))

@@ -7,10 +7,11 @@ Pauses are kept under the date on which they end, so a batch reads none that end
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dwellgrid.functions.clock import HOUR, date_of_second, from_seconds
+from dwellgrid.functions.clock import HOUR, date_text, from_seconds, to_seconds
 from dwellgrid.operators.pings import keep_valid, to_fixes
 from dwellgrid.operators.spans import merge_spans, to_spans
 from dwellgrid.sources.scratch import materialise_measured
@@ -20,54 +21,52 @@ from dwellgrid.streaming.replay import replay
 
 SILENCE_SECONDS = 6 * HOUR
 
-# A second before every readable time, and the date under which unfinished pauses are kept.
+# A second before every readable time. Each subscriber's first pause starts there.
 _BEGINNING = -(2**40)
-_NEVER = "date'9999-12-31'"
+
+_BY_END_DATE = "coalesce(date(resumed_at), date'9999-12-31')"
 
 PAUSES = Table(
     "pauses",
-    "imsi string, last_fix struct<second: bigint, x: double, y: double>, resumed_second bigint",
-    partition=f"coalesce({date_of_second('resumed_second')}, {_NEVER})",
+    "imsi string, last_fix struct<second: bigint, x: double, y: double>, resumed_at timestamp_ntz",
+    partition=_BY_END_DATE,
 )
 SILENCES = Table(
     "signal_silences",
     "imsi string, silent_from timestamp_ntz, x double, y double, resumed_at timestamp_ntz",
-    partition=f"coalesce(date(resumed_at), {_NEVER})",
+    partition=_BY_END_DATE,
 )
 
 
 def interrupt_pauses(pauses: DataFrame, spans: DataFrame, limit: int) -> DataFrame:
-    """What remains of each subscriber's latest pauses once new spans of activity are known."""
-    earlier_end = "lag(resumed_second) OVER (PARTITION BY imsi ORDER BY last_fix.second)"
-    between_pauses = pauses.selectExpr(
+    """What remains of each subscriber's latest pauses once new spans of activity are known.
+
+    The activity between the stored pauses is merged with the new spans, and the gaps are the new
+    pauses. The pause before a subscriber's first ping has no ``last_fix``.
+    """
+    beginning = F.lit(_BEGINNING)
+    earlier_end = F.lag("resumed_at").over(Window.partitionBy("imsi").orderBy("last_fix.second"))
+    between_pauses = pauses.select(
         "imsi",
-        f"coalesce({earlier_end}, {_BEGINNING}) AS first_second",
-        "last_fix.second AS last_second",
+        F.coalesce(to_seconds(earlier_end), beginning).alias("first_second"),
+        F.coalesce("last_fix.second", beginning).alias("last_second"),
         "last_fix",
     )
-    beginnings = spans.selectExpr(
-        "imsi",
-        f"{_BEGINNING} AS first_second",
-        f"{_BEGINNING} AS last_second",
-        f"struct({_BEGINNING} AS second, double(null) AS x, double(null) AS y) AS last_fix",
+    beginnings = spans.select(
+        "imsi", beginning.alias("first_second"), beginning.alias("last_second")
     ).distinct()
-    activity = between_pauses.unionByName(beginnings).unionByName(spans)
-    return merge_spans(activity, ["imsi"], limit, "max(last_fix) AS last_fix").selectExpr(
-        "imsi",
-        "last_fix",
-        "lead(first_second) OVER (PARTITION BY imsi ORDER BY first_second) AS resumed_second",
-    )
+    activity = between_pauses.unionByName(spans).unionByName(beginnings, allowMissingColumns=True)
+    merged = merge_spans(activity, ["imsi"], limit, F.max("last_fix").alias("last_fix"))
+    next_start = F.lead("first_second").over(Window.partitionBy("imsi").orderBy("first_second"))
+    return merged.select("imsi", "last_fix", from_seconds(next_start).alias("resumed_at"))
 
 
 def list_silences(pauses: DataFrame, now: int, limit: int) -> DataFrame:
     """The pauses after a ping that have lasted more than ``limit`` seconds by second ``now``."""
-    lasted = f"coalesce(resumed_second, {now}) - last_fix.second"
-    return pauses.where(f"last_fix.second > {_BEGINNING} AND {lasted} > {limit}").selectExpr(
-        "imsi",
-        f"{from_seconds('last_fix.second')} AS silent_from",
-        "last_fix.x",
-        "last_fix.y",
-        f"{from_seconds('resumed_second')} AS resumed_at",
+    start = F.col("last_fix.second")
+    lasted = F.coalesce(to_seconds("resumed_at"), F.lit(now)) - start
+    return pauses.where(lasted > limit).select(
+        "imsi", from_seconds(start).alias("silent_from"), "last_fix.x", "last_fix.y", "resumed_at"
     )
 
 
@@ -75,18 +74,18 @@ def keep_silences(
     pings: DataFrame, store: TableStore, limit: int = SILENCE_SECONDS
 ) -> DataStreamWriter:
     """Keep ``SILENCES`` current; a late ping shortens, splits or withdraws a reported silence."""
+    last_fix = F.max(F.struct("second", "x", "y")).alias("last_fix")
+    extent = F.struct(date_text(from_seconds(F.min("first_second"))), F.max("last_second"))
 
     def apply(update: Update, batch: DataFrame) -> None:
-        spans, extent = materialise_measured(
-            to_spans(batch, ["imsi"], limit, "max(struct(second, x, y)) AS last_fix"),
-            f"""struct(string({date_of_second('min(first_second)')}) AS first_date,
-                       max(last_second) AS last_second)""",
+        spans, (first_date, last_second) = materialise_measured(
+            to_spans(batch, ["imsi"], limit, last_fix), extent
         )
-        if extent.first_date is None:
+        if first_date is None:
             return
-        now = max(extent.last_second, update.facts.get("latest_second", _BEGINNING))
+        now = max(last_second, update.facts.get("latest_second", _BEGINNING))
         update.facts["latest_second"] = now
-        dates = [date for date in update.partitions(PAUSES) if date >= extent.first_date]
+        dates = update.dates_since(PAUSES, first_date)
         pauses = interrupt_pauses(update.read(PAUSES, dates), spans, limit)
         saved = update.replace(PAUSES, pauses, dates)
         update.replace(SILENCES, list_silences(saved, now, limit), dates)
@@ -100,7 +99,10 @@ def stream_signal_silences(
     output_dir: str | None = None,
     silence_seconds: int = SILENCE_SECONDS,
 ) -> DataFrame:
-    """Detect on the ping stream where and when subscribers fall silent."""
+    """Replay the pings and list where subscribers were last heard before a long silence.
+
+    ``resumed_at`` is null for a silence that still lasts at the latest ping of the whole stream.
+    """
     store = TableStore(spark, output_dir)
     replay(data_dir, "pings", store, partial(keep_silences, limit=silence_seconds))
     return store.read(SILENCES)

@@ -101,11 +101,11 @@ def greedy_sites(midpoints: dict, needs: dict, radius: float, n_sites: int) -> l
     """The picks of choosing the best site again and again, as rows of the site selection."""
     reach = {
         site: {cell for cell in needs if math.dist(at, midpoints[cell]) <= radius}
-        for site, at in midpoints.items()
+        for site, at in sorted(midpoints.items())
     }
     picks, unserved, total = [], set(needs), 0
     for pick in range(1, n_sites + 1):
-        gains = {site: sum(needs[cell] for cell in reach[site] & unserved) for site in sorted(reach)}
+        gains = {site: sum(needs[cell] for cell in reach[site] & unserved) for site in reach}
         best = max(gains, key=gains.get)
         if gains[best] == 0:
             break

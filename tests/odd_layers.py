@@ -20,7 +20,7 @@ ODD_IMSIS = ["", " 001 ", "001_2", "\U0001f4f1", "9" * 132]
 RIG = "rig 'one' ${spark.app.name} \\"
 
 # Deliberately corrupted text and times, made up for the tests.
-ODD_TEXTS = [None, "", " padded ", 'a,"b"', "two\r\nlines", "\\N", "100%0A", "﻿Ñ"]
+ODD_TEXTS = [None, "", " padded ", 'a,"b"', "two\r\nlines", "\\N", "100%0A", "\ufeffÑ"]
 ODD_TIMES = [
     None,
     "",
@@ -162,7 +162,10 @@ def _signal(rng: random.Random, operators: list[tuple], share: float) -> list[tu
             if rng.random() < 0.1:
                 dbm = rng.choice([None, math.nan, -9999.0, -150.0, 0.0])
             text = rng.choice(ODD_TEXTS)
-            rows.append((key, *_places(rng, key), *operator, text, dbm, category, text, text))
+            ring = rectangle(*CELLS.get(key, (500 * (len(rows) % 9), 0)), 1000)
+            vertices = ", ".join(f"{x} {y}" for x, y in ring)
+            shape = f"POLYGON(({vertices}))" if len(rows) % 4 else text
+            rows.append((key, *_places(rng, key), *operator, text, dbm, category, text, shape))
     return [(objectid, *row) for objectid, row in enumerate(rows)]
 
 
@@ -175,7 +178,8 @@ def _routine(rng: random.Random, imsi: str, spots: list[tuple]) -> list[tuple]:
         if rng.random() < 0.05:
             x, y = rng.choice(spots)
         for _ in range(0 if (hour // 9) % 11 == len(imsi) % 11 else rng.choice([0, 1, 2, 2, 3, 3])):
-            time = MONDAY + timedelta(hours=hour, seconds=rng.choice([0, 1800, rng.randrange(3600)]))
+            second = rng.choice([0, 1800, rng.randrange(3600)])
+            time = MONDAY + timedelta(hours=hour, seconds=second)
             delay = timedelta(seconds=rng.choice([-5, 20.5, 3600.5, 25_200, 300_000, *[60] * 20]))
             dx, dy = (rng.randint(-scatter, scatter) / 4 for _ in "xy")
             pings.append(ping(imsi, time, x + dx, y + dy, time + delay))

@@ -1,23 +1,28 @@
 """The expressions for times, parts of the day, scores and labels."""
 
 import math
+import random
+import re
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from dwellgrid.functions import clock, dayparts
+from dwellgrid.functions.polygons import from_wkt
 from dwellgrid.functions.scoring import array_median, classify, weighted_index
 from dwellgrid.functions.signal import blank_spot_label
-from dwellgrid.functions.text import loose_key, quoted
+from dwellgrid.functions.text import loose_key
 from dwellgrid.plans.mobility.attractiveness import CLASS_BREAKS, CLASS_LABELS
 from tests.building import frame
 
 
 @pytest.fixture
 def evaluate(spark):
-    def on_values(expression: str, column_type: str, values: list) -> list:
+    def on_values(expression: Column, column_type: str, values: list) -> list:
         rows = frame(spark, f"value {column_type}", [(value,) for value in values])
-        return rows.selectExpr(expression).toArrow().column(0).to_pylist()
+        return rows.select(expression).toArrow().column(0).to_pylist()
 
     return on_values
 
@@ -49,15 +54,34 @@ def test_time_text_is_read_leniently_but_must_name_a_real_time(evaluate):
     assert evaluate(clock.read_time("value"), "string", list(cases)) == list(cases.values())
 
 
-def test_hours_and_dates_round_down_before_1970_too(evaluate):
+def test_damaged_time_text_is_read_exactly_as_the_pattern_says(evaluate):
+    def by_pattern(text: str) -> datetime | None:
+        match = re.match(clock.TIME_PATTERN, text)
+        try:
+            return match and datetime(*map(int, re.split("[- :]", match[1])))
+        except ValueError:
+            return None
+
+    # Deliberately corrupted text, made up for the test.
+    rng, texts = random.Random(2), []
+    for _ in range(50_000):
+        text = list(rng.choice(["2024-02-19 17:45:30", "2024-12-31 1:2:3+07"]))
+        for _ in range(rng.randint(1, 3)):
+            text[rng.randrange(len(text))] = rng.choice("0169 \t-+:.TZé")
+        texts.append("".join(text))
+    read = evaluate(clock.read_time("value"), "string", texts)
+    assert [text for text, time in zip(texts, read) if time != by_pattern(text)] == []
+
+
+def test_hours_round_down_before_1970_too(evaluate):
     times = [datetime(1969, 12, 31, 23, 59, 59), datetime(2024, 3, 10, 2, 30)]
     starts = [datetime(1969, 12, 31, 23), datetime(2024, 3, 10, 2)]
     assert evaluate(clock.hour_start("value"), "timestamp_ntz", times) == starts
-    assert evaluate(clock.date_of_second("value"), "bigint", [-1]) == [date(1969, 12, 31)]
+    assert evaluate(clock.hour_number("value"), "timestamp_ntz", times[:1]) == [-1]
 
 
 def test_subscriber_hour_key_splits_into_its_parts(evaluate):
-    key = clock.subscriber_hour_key("value", "timestamp_ntz'2024-03-10 02:00:00'")
+    key = clock.subscriber_hour_key("value", F.expr("timestamp_ntz'2024-03-10 02:00:00'"))
     imsis = ["001", "001_2", "_", ""]
     assert evaluate(key, "string", ["001"]) == ["001_2024-03-10 02:00:00"]
     assert evaluate(clock.split_subscriber_hour_key(key), "string", imsis) == [
@@ -73,7 +97,7 @@ def test_every_hour_has_its_part_of_the_day(evaluate):
 
 
 def test_utc_window_runs_from_the_first_hour_to_the_start_of_the_last(evaluate):
-    day, names = "date'2023-08-01'", ["Home_1", "Home_2"]
+    day, names = F.lit(date(2023, 8, 1)), ["Home_1", "Home_2"]
     starts = evaluate(dayparts.class_start_utc(day, "value"), "string", names)
     ends = evaluate(dayparts.class_end_utc(day, "value"), "string", names)
     labels = evaluate(dayparts.class_label("value"), "string", names)
@@ -113,6 +137,8 @@ def test_loose_key_ignores_spaces_and_ascii_case_only(evaluate):
     assert evaluate(loose_key("value"), "string", [" ab-1 ", "\té"]) == ["AB-1", "\té"]
 
 
-@pytest.mark.parametrize("text", ["", "o'clock", "\\' OR true --", "${spark.app.name}", "\\u0041\n"])
-def test_quoted_text_is_taken_literally(evaluate, text):
-    assert evaluate(quoted(text), "int", [0]) == [text]
+def test_well_known_text_gives_all_rings_of_all_pieces(evaluate):
+    texts = ["MULTIPOLYGON (((0 0,\n 4  -1e1 9), (1 x)), ((5.5 6)))", "POLYGON EMPTY", None]
+    rings = [[(0, 0), (4, -10)], [(1, None)], [(5.5, 6)]]
+    expected = [[{"x": x, "y": y} for x, y in ring] for ring in rings]
+    assert evaluate(from_wkt("value"), "string", texts) == [expected, [], None]

@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 
 from dwellgrid.definitions import definition
+from dwellgrid.functions.dayparts import DAY_PARTS
 from dwellgrid.plans.coverage.interpolation import mean_levels
 from dwellgrid.plans.coverage.job import crowd_signal, modelled_signal
 from dwellgrid.plans.models import forecast, imputation, rhythms, routines, signal, weights
@@ -15,9 +16,9 @@ from dwellgrid.sources.layers import read_layer
 from tests.building import MONDAY, frame
 from tests.comparing import assert_same_rows, defined_rows, records, run_sql, tuples
 
-TRACK = "imsi string, hour_ts timestamp_ntz, hour_class string, grid_id string, cx double, cy double"
-HOUR_CLASSES = ["Home_1"] * 6 + ["Commute_1"] * 2 + ["Working"] * 10 + ["Commute_2"] * 3
-HOUR_CLASSES += ["Home_2"] * 3
+TRACK = """imsi string, hour_ts timestamp_ntz, hour_class string, grid_id string,
+    cx double, cy double"""
+HOUR_CLASSES = [part.name for part in DAY_PARTS for _ in range(part.n_hours)]
 
 on_both_layer_sets = pytest.mark.parametrize("layers", ["odd", "supplied"])
 
@@ -154,19 +155,13 @@ def test_own_measurements_do_not_influence_the_scores_of_a_cell(spark, runs, fol
     demand = read_layer(spark, folders["odd"], "demand_grid")
     cells = signal.describe_cells(demand, modelled_signal(spark, folders["odd"]))
     others = crowd_signal(spark, folders["odd"]).where("grid_id != 'C-3'")
-    for job, score, without in (
-        (
-            signal.crowd_signal_model,
-            "predicted_dbm",
-            signal.predict_levels(cells, mean_levels(others)),
-        ),
-        (
-            signal.blank_spot_risk_model,
-            "risk",
-            signal.estimate_risk(cells, signal.observe_blanks(others, "OwnNet")),
-        ),
+    levels = signal.predict_levels(cells, mean_levels(others))
+    risks = signal.estimate_risk(cells, signal.observe_blanks(others, "OwnNet"))
+    for score, *results in (
+        ("predicted_dbm", runs.result(signal.crowd_signal_model, "odd"), levels),
+        ("risk", runs.result(signal.blank_spot_risk_model, "odd"), risks),
     ):
-        pairs = zip(tuples(runs.result(job, "odd"), "grid_id", score), tuples(without, "grid_id", score))
+        pairs = zip(*(tuples(result, "grid_id", score) for result in results), strict=True)
         moved = {cell for (cell, before), (_, after) in pairs if abs(after - before) > 1e-9}
         assert moved and "C-3" not in moved
 
@@ -185,7 +180,7 @@ def test_each_routine_gets_its_segment(spark):
     rows += [hour_row("visitor", hour, "a", 100 * hour) for hour in range(30, 60)]
     rows += [hour_row("rarely_seen", hour, "a", hour) for hour in (1, 150)]
     segments = tuples(routines.segment_subscribers(frame(spark, TRACK, rows)), "imsi", "segment")
-    assert segments == [(kind, kind) for kind in sorted(routines.SEGMENT_RULES)]
+    assert segments == [(kind, kind) for kind in sorted([*position, "visitor", "rarely_seen"])]
 
 
 def test_segments_split_all_subscribers_and_all_presence(runs, folders):
@@ -204,9 +199,10 @@ def test_gaps_are_bridged_or_filled_by_habit_and_long_ones_are_left(spark):
     hours = [h for h in range(4 * 24) if h not in (10, *range(69, 79))] + [200]
     rows = [hour_row("a", h, "work" if 7 <= h % 24 < 21 else "home") for h in hours]
     rows += [hour_row("away", 0, None), hour_row("away", 2, None)]
+    track = imputation.fill_track(frame(spark, TRACK, rows), max_gap_hours=48)
     filled = {
-        (row["imsi"], (row["hour_ts"] - MONDAY) // timedelta(hours=1)): (row["grid_id"], row["basis"])
-        for row in records(imputation.fill_track(frame(spark, TRACK, rows), max_gap_hours=48))
+        (imsi, (hour_ts - MONDAY) // timedelta(hours=1)): (cell, basis)
+        for imsi, hour_ts, cell, basis in tuples(track, "imsi", "hour_ts", "grid_id", "basis")
     }
     assert filled["a", 9] == ("work", "observed")
     assert filled["a", 10] == ("work", "bridged")

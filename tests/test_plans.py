@@ -54,7 +54,9 @@ def test_steps_per_subscriber_share_one_shuffle(spark, folders, plan_of, job):
     assert shuffle_keys(plan) == [["hour_start", "imsi"], ["imsi"]]
 
 
-@pytest.mark.parametrize(("limit", "join"), [(10**8, "BroadcastHashJoin"), (10**4, "SortMergeJoin")])
+@pytest.mark.parametrize(
+    ("limit", "join"), [(10**8, "BroadcastHashJoin"), (10**4, "SortMergeJoin")]
+)
 def test_polygons_are_broadcast_only_below_the_limit(spark, folders, plan_of, limit, join):
     cells, pings = (read_layer(spark, folders["supplied"], name) for name in ("aoi_cells", "pings"))
     plan = plan_of(PolygonIndex(cells, broadcast_limit=limit).join(pings))

@@ -7,11 +7,13 @@ from itertools import product
 import numpy as np
 import pytest
 
+from dwellgrid.functions.geometry import Box
 from dwellgrid.operators.density import density_clusters
 from dwellgrid.operators.median import median_centres
+from dwellgrid.operators.nearest import nearest_target
 from dwellgrid.operators.overlay import covered_area, intersecting_pairs
 from dwellgrid.operators.point_in_polygon import PolygonIndex
-from dwellgrid.operators.proximity import join_boxes, join_within, nearest_target
+from dwellgrid.operators.proximity import join_boxes, join_within
 from dwellgrid.sources.schemas import RINGS
 from tests import brute_force
 from tests.building import frame, ragged_ring, rectangle
@@ -91,7 +93,8 @@ def test_boxes_of_very_different_size_meet_once(spark):
         for (i, a), (j, b) in product(boxes, boxes)
         if a[0] <= b[2] and b[0] <= a[2] and a[1] <= b[3] and b[1] <= a[3]
     ]
-    assert tuples(join_boxes(left, right, "box_a", "box_b", 2), "a", "b") == expected
+    pairs = join_boxes(left, right, Box.of("box_a"), Box.of("box_b"), tile_size=2)
+    assert tuples(pairs, "a", "b") == expected
 
 
 def test_the_nearest_target_is_found_however_far_it_is(spark):

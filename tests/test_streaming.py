@@ -97,8 +97,9 @@ def stores_after_crashes(spark, folders, tmp_path_factory) -> dict[str, TableSto
         catch_up(stream.writer)
         return stream.store
 
+    places = [tmp_path_factory.mktemp(name) for name in jobs]
     with ThreadPoolExecutor(len(jobs)) as pool:
-        return dict(zip(jobs, pool.map(run, jobs, [tmp_path_factory.mktemp(name) for name in jobs])))
+        return dict(zip(jobs, pool.map(run, jobs, places)))
 
 
 @contextmanager
