@@ -4,12 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellgrid.functions.clock import HOUR, floor_seconds
-from dwellgrid.operators.pings import (
-    busy_subscribers,
-    in_fix_order,
-    last_fix_per_second,
-    split_fixes,
-)
+from dwellgrid.operators.pings import in_fix_order, last_fix_per_second, split_fixes
 
 
 def with_dwell(fixes: DataFrame) -> DataFrame:
@@ -33,7 +28,7 @@ def dwell_fixes(pings: DataFrame) -> DataFrame:
     Busy subscribers are first reduced to one fix per second, so that no subscriber-hour is
     oversized. Everyone else skips that step, and their pings are shuffled just once.
     """
-    ordinary, crowded = split_fixes(pings, busy_subscribers(pings, per_hour=True))
+    ordinary, crowded = split_fixes(pings)
     return with_dwell(ordinary.unionByName(last_fix_per_second(crowded)))
 
 
@@ -43,7 +38,7 @@ def all_fixes_with_dwell(pings: DataFrame) -> DataFrame:
     A busy subscriber's pings are passed on unshuffled and without dwell, which comes separately
     in one fix per second that counts no pings.
     """
-    ordinary, crowded = split_fixes(pings, busy_subscribers(pings, per_hour=True))
+    ordinary, crowded = split_fixes(pings)
     dwell_only = last_fix_per_second(crowded).withColumn("n_pings", F.lit(0))
     weighted = with_dwell(ordinary.unionByName(dwell_only)).drop("hour_start")
     return weighted.unionByName(crowded.withColumn("duration", F.lit(0)))

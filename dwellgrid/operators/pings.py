@@ -4,13 +4,12 @@ A fix is a row of ``imsi``, ``second`` (local time), ``x``, ``y`` and ``n_pings`
 valid pings that it stands for.
 """
 
-from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dwellgrid.functions.clock import hour_number, read_time, to_seconds
+from dwellgrid.functions.clock import read_time, to_seconds
 from dwellgrid.functions.numbers import is_finite
 
 # Valid pings that agree in these columns are repeats of one another.
@@ -19,8 +18,9 @@ PING_IDENTITY = ["ping_time", "imsi", "x", "y"]
 # What can make a ping invalid, in the order in which faults are reported.
 FAULTS = NO_IMSI, BAD_TIME, BAD_POSITION = "no_imsi", "bad_time", "bad_position"
 
-# About this many pings of one subscriber are too many to be sorted together by one task.
-BUSY_PINGS = 10_000
+# A subscriber with about this many pings is busy: they might all fall into one hour, and so into
+# one task.
+BUSY_PINGS = 100_000
 PROBE_FRACTION = 0.001
 MAX_BUSY_SUBSCRIBERS = 5_000
 
@@ -66,26 +66,22 @@ def last_fix_per_second(fixes: DataFrame, *measures: Column) -> DataFrame:
     return seconds.select("*", "last.*").drop("last")
 
 
-def busy_subscribers(pings: DataFrame, per_hour: bool = False) -> list[str]:
-    """The identities, such as test rigs, with too many pings in all, or in one clock hour.
+def busy_subscribers(pings: DataFrame, min_pings: int = BUSY_PINGS) -> list[str]:
+    """The busiest of the identities, such as test rigs, with about ``min_pings`` or more.
 
-    The busiest are recognised from a thin probe. The answer only decides which way a subscriber's
-    pings take; both ways process every ping and give the same result.
+    They are recognised from a thin probe of the imsi column alone. The answer only decides which
+    way a subscriber's pings take; both ways process every ping and give the same result.
     """
-    probe = pings.sample(fraction=PROBE_FRACTION, seed=0).where(F.isnotnull("imsi"))
-    if per_hour:
-        groups = keep_valid(probe).groupBy("imsi", hour_number("ping_time"))
-    else:
-        groups = probe.groupBy("imsi")
-    oversized = groups.count().where(F.col("count") >= BUSY_PINGS * PROBE_FRACTION)
-    busiest = oversized.orderBy(F.desc("count")).take(MAX_BUSY_SUBSCRIBERS)
-    return sorted({row["imsi"] for row in busiest})
+    probe = pings.select("imsi").sample(fraction=PROBE_FRACTION, seed=0).dropna()
+    oversized = probe.groupBy("imsi").count().where(F.col("count") >= min_pings * PROBE_FRACTION)
+    return [row["imsi"] for row in oversized.orderBy(F.desc("count")).take(MAX_BUSY_SUBSCRIBERS)]
 
 
-def split_fixes(pings: DataFrame, busy: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def split_fixes(pings: DataFrame, min_pings: int = BUSY_PINGS) -> tuple[DataFrame, DataFrame]:
     """The fixes of the raw pings: those of ordinary subscribers and those of the busy ones."""
+    busy = busy_subscribers(pings, min_pings)
+    is_busy = F.col("imsi").isin(busy) if busy else F.lit(False)
     fixes = to_fixes(keep_valid(pings))
-    is_busy = F.col("imsi").isin(*busy) if busy else F.lit(False)
     return fixes.where(~is_busy), fixes.where(is_busy)
 
 

@@ -7,7 +7,7 @@ from dwellgrid.functions.signal import HOME_OPERATOR, STRONG_CLASSES, has_class,
 from dwellgrid.operators.components import connected_components, name_groups
 from dwellgrid.operators.nearest import nearest_target
 from dwellgrid.plans.coverage.job import unified_signal
-from dwellgrid.plans.layers.directory import MIDPOINT, cell_directory, pair_neighbours
+from dwellgrid.plans.layers.directory import MIDPOINT, cell_directory, pair_touching, with_box
 from dwellgrid.sources.scratch import materialise
 
 # Most blank cells have good coverage within this distance. It affects speed only.
@@ -35,14 +35,14 @@ def blank_cell_ids(spark: SparkSession, data_dir: str, home_operator: str) -> Da
 
 
 def grow_regions(cells: DataFrame) -> DataFrame:
-    """Give directory cells the name and size of their contiguous region."""
-    cells = materialise(cells)
-    links = pair_neighbours(cells).select("grid_id", "neighbour_id").toDF("src", "dst")
-    members = (
-        cells.select(F.col("grid_id").alias("node"))
-        .join(connected_components(links.where("src < dst")), "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-    )
+    """Give directory cells the name and size of their contiguous region.
+
+    The graph links distinct boxes, so cells that are stacked on one box are never paired up.
+    """
+    cells = materialise(with_box(cells).select("grid_id", "box"))
+    links = pair_touching(cells.select("box").distinct()).select("box", "other.box")
+    components = connected_components(links.toDF("src", "dst").where("src <= dst"))
+    members = cells.toDF("node", "box").join(components.toDF("box", "component"), "box")
     regions = name_groups(members, "component").select("node", "least_node", "n_nodes")
     return regions.toDF("grid_id", "region_id", "region_cells")
 

@@ -18,17 +18,23 @@ SITE_RADIUS_M = 2500.0
 
 
 def list_reach(cells: DataFrame, blank: DataFrame, hours: DataFrame, radius: float) -> DataFrame:
-    """Each ``site`` with each blank ``cell`` it would serve and that cell's ``need``."""
-    cells = materialise(cells.select("grid_id", *MIDPOINT))
-    needs = (
-        cells.join(blank, "grid_id")
-        .join(hours, "grid_id", "left")
-        .fillna({"device_hours": 0})
-        .withColumnsRenamed({"grid_id": "cell", "device_hours": "need"})
+    """Each ``site`` with each blank ``cell`` it would serve and that cell's ``need``.
+
+    Cells that share a midpoint go as one under their smallest name; ``n_cells`` counts the blank.
+    """
+    needs = blank.join(hours, "grid_id", "left").fillna({"device_hours": 0})
+    places = materialise(
+        cells.join(needs, "grid_id", "left")
+        .groupBy(*MIDPOINT)
+        .agg(
+            F.min("grid_id").alias("cell"),
+            F.sum("device_hours").alias("need"),
+            F.count("device_hours").alias("n_cells"),
+        )
     )
-    sites = cells.toDF("site", "site_x", "site_y")
-    pairs = join_within(needs, sites, MIDPOINT, ("site_x", "site_y"), radius)
-    return pairs.select("site", "cell", "need")
+    sites = places.select("cell", *MIDPOINT).toDF("site", "site_x", "site_y")
+    pairs = join_within(places.where("n_cells > 0"), sites, MIDPOINT, ("site_x", "site_y"), radius)
+    return pairs.select("site", "cell", "need", "n_cells")
 
 
 def choose_sites(reach: DataFrame, n_sites: int) -> DataFrame:
@@ -61,18 +67,19 @@ def choose_sites(reach: DataFrame, n_sites: int) -> DataFrame:
 
 def _local_winners(reach: DataFrame, to_beat: Row | None) -> DataFrame:
     """The sites, best first, that make the best offer to every cell they reach."""
-    offer = F.struct((-F.sum("need")).alias("minus_gain"), "site", F.count("*").alias("n_cells"))
+    minus_gain = F.negative(F.sum("need")).alias("minus_gain")
+    offer = F.struct(minus_gain, "site", F.sum("n_cells").alias("n_cells"))
     offers = reach.groupBy("site").agg(offer.alias("offer")).where("offer.minus_gain < 0")
     if to_beat is not None:
         bar = F.struct(*map(F.lit, to_beat)).cast(offers.schema["offer"].dataType)
         offers = offers.where(F.col("offer") < bar)
     return (
         reach.join(offers, "site")
-        .groupBy("cell")
+        .groupBy("cell", "n_cells")
         .agg(F.min("offer").alias("offer"))
         .groupBy("offer")
-        .count()
-        .where("count = offer.n_cells")
+        .agg(F.sum("n_cells").alias("n_won"))
+        .where("n_won = offer.n_cells")
         .orderBy("offer")
         .select("offer.*")
     )

@@ -33,17 +33,29 @@ def list_cells(demand: DataFrame, *columns: str) -> DataFrame:
     return cells.select("grid_id", *kept, "box.*", middle.x.alias("mid_x"), middle.y.alias("mid_y"))
 
 
+def with_box(cells: DataFrame) -> DataFrame:
+    """Directory cells with their four limits as one ``box``."""
+    return cells.withColumn("box", F.struct(*BOX_COLUMNS)).drop(*BOX_COLUMNS)
+
+
+def pair_touching(rows: DataFrame) -> DataFrame:
+    """Each row with every ``other`` whose ``box`` touches its own, itself included.
+
+    Reads ``rows`` repeatedly.
+    """
+    others = rows.select(F.struct("*").alias("other"))
+    return join_boxes(rows, others, Box.of("box"), Box.of("other.box"), CELL_TILE_SIZE)
+
+
 def pair_neighbours(cells: DataFrame) -> DataFrame:
-    """Both directions of each pair of cells whose boxes touch. Reads ``cells`` repeatedly."""
-    boxes = cells.select("grid_id", F.struct(*BOX_COLUMNS))
-    one, other = Box.of("one"), Box.of("other")
-    left, right = boxes.toDF("grid_id", "one"), boxes.toDF("neighbour_id", "other")
-    pairs = join_boxes(left, right, one, other, CELL_TILE_SIZE)
+    """Both directions of each pair of different cells whose boxes touch."""
+    pairs = pair_touching(materialise(with_box(cells).select("grid_id", "box")))
+    one, other = Box.of("box"), Box.of("other.box")
     no_width = F.greatest(one.min_x, other.min_x) == F.least(one.max_x, other.max_x)
     no_height = F.greatest(one.min_y, other.min_y) == F.least(one.max_y, other.max_y)
-    return pairs.where("grid_id != neighbour_id").select(
+    return pairs.where("grid_id != other.grid_id").select(
         "grid_id",
-        "neighbour_id",
+        F.col("other.grid_id").alias("neighbour_id"),
         one.midpoint().distance(other.midpoint()).alias("distance_m"),
         (no_width & no_height).alias("corner_only"),
     )
@@ -59,4 +71,4 @@ def cell_directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cell_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the cells whose bounding boxes touch each cell's own, if only at a corner."""
-    return pair_neighbours(materialise(cell_directory(spark, data_dir)))
+    return pair_neighbours(cell_directory(spark, data_dir))

@@ -9,7 +9,7 @@ from dwellgrid.functions.geometry import Box, Point
 from dwellgrid.functions.polygons import bounding_box, from_wkt, is_usable
 from dwellgrid.functions.text import loose_key
 from dwellgrid.operators.proximity import join_boxes
-from dwellgrid.plans.layers.directory import BOX_COLUMNS, CELL_TILE_SIZE, list_cells
+from dwellgrid.plans.layers.directory import CELL_TILE_SIZE, list_cells, with_box
 from dwellgrid.sources.layers import read_layer
 from dwellgrid.sources.scratch import materialise
 
@@ -25,15 +25,14 @@ def repair_keys(signal: DataFrame, demand: DataFrame) -> DataFrame:
         .withColumns({"spelling": loose_key("grid_id"), "x": middle.x, "y": middle.y})
         .drop("shape", "rings")
     )
-    cells = materialise(list_cells(demand).select("grid_id", *BOX_COLUMNS))
+    cells = materialise(with_box(list_cells(demand)).select("grid_id", "box"))
     sole_cell = F.when(F.count("*") == 1, F.min("grid_id"))
     by_spelling = cells.groupBy(loose_key("grid_id").alias("spelling")).agg(
         sole_cell.alias("by_spelling")
     )
-    point, box = Point.at("x", "y"), Box(*map(F.col, BOX_COLUMNS))
     places = orphans.select("x", "y").dropna().distinct()
     by_shape = (
-        join_boxes(places, cells, Box(*point, *point), box, CELL_TILE_SIZE)
+        join_boxes(places, cells, Box.around(Point.at("x", "y"), 0), Box.of("box"), CELL_TILE_SIZE)
         .groupBy("x", "y")
         .agg(sole_cell.alias("by_shape"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellgrid.operators.totals import with_totals
-from dwellgrid.plans.layers.directory import cell_directory, pair_neighbours
+from dwellgrid.plans.layers.directory import cell_directory, pair_touching, with_box
 from dwellgrid.plans.mobility.counts import cell_device_hours
 from dwellgrid.sources.scratch import materialise
 
@@ -19,15 +19,10 @@ def class_hotspots(cells: DataFrame, device_hours: DataFrame, min_z_score: float
     are needed.
     """
     valued = materialise(
-        cells.join(device_hours, "grid_id", "left")
+        with_box(cells)
+        .join(device_hours, "grid_id", "left")
         .fillna({"device_hours": 0})
-        .withColumn("value", F.log1p("device_hours"))
-    )
-    around = (
-        pair_neighbours(valued)
-        .join(valued.select(F.col("grid_id").alias("neighbour_id"), "value"), "neighbour_id")
-        .groupBy("grid_id")
-        .agg(F.count("*").cast("int").alias("n_neighbours"), F.avg("value").alias("neighbour_mean"))
+        .select("grid_id", "box", "device_hours", F.log1p("device_hours").alias("value"))
     )
     k, n_others, other_mean = F.col("n_neighbours"), F.col("n_others"), F.col("other_mean")
     error = F.sqrt(F.try_divide(F.col("other_variance") * (n_others - k), k * (n_others - 1)))
@@ -36,13 +31,24 @@ def class_hotspots(cells: DataFrame, device_hours: DataFrame, min_z_score: float
     category = F.when(F.abs(z_score) >= min_z_score, kind).otherwise("Insignificant")
     return (
         _describe_others(valued)
-        .join(around, "grid_id", "left")
-        .fillna({"n_neighbours": 0})
+        .join(_sum_surroundings(valued), "box")
+        .withColumn("n_neighbours", (F.col("n_around") - 1).cast("int"))
+        .withColumn("neighbour_mean", F.try_divide(F.col("sum_around") - F.col("value"), k))
         .withColumns({"z_score": z_score, "category": category})
         .select("grid_id", "device_hours", "n_neighbours", "neighbour_mean", "z_score", "category")
     )
 
 
+def _sum_surroundings(valued: DataFrame) -> DataFrame:
+    """Per distinct box, the number and summed value of the cells on it or touching it."""
+    stacks = valued.groupBy("box").agg(F.count("*").alias("n"), F.sum("value").alias("total"))
+    return (
+        pair_touching(stacks)
+        .groupBy("box")
+        .agg(F.sum("other.n").alias("n_around"), F.sum("other.total").alias("sum_around"))
+    )
+
+
 def _describe_others(valued: DataFrame) -> DataFrame:
     """Add the number, mean and variance of all other cells, derived from totals over all cells."""
     rows = with_totals(

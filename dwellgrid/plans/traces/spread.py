@@ -9,7 +9,7 @@ from dwellgrid.functions.numbers import zero_below
 from dwellgrid.operators.centres import weighted_mean
 from dwellgrid.operators.dwell import dwell_fixes, with_dwell
 from dwellgrid.operators.median import median_centres
-from dwellgrid.operators.pings import busy_subscribers, last_fix_per_second, split_fixes
+from dwellgrid.operators.pings import last_fix_per_second, split_fixes
 from dwellgrid.plans.mobility.locations import hourly_locations
 from dwellgrid.sources.layers import read_layer
 
@@ -24,7 +24,7 @@ def measure_dispersion(pings: DataFrame) -> DataFrame:
     Pings weigh by dwell. An hour without dwell has all its pings in one second; they then weigh
     alike, which is why the reduced seconds of busy subscribers keep their mean and scatter.
     """
-    ordinary, crowded = split_fixes(pings, busy_subscribers(pings, per_hour=True))
+    ordinary, crowded = split_fixes(pings)
     seconds = last_fix_per_second(
         crowded,
         F.avg("x").alias("mean_x"),

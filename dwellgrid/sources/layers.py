@@ -63,19 +63,15 @@ def read_layer(
 
 
 def write_layer(
-    layer: DataFrame,
-    folder: str,
-    name: str,
-    file_format: str = "parquet",
-    mode: str = "errorifexists",
+    layer: DataFrame, folder: str, name: str, file_format: str = "parquet", append: bool = False
 ) -> None:
     """Save a layer so that ``read_layer`` gives back exactly its rows.
 
-    ``mode`` is Spark's save mode; by default an existing layer is left alone and the call fails.
+    An existing layer is never overwritten: the call fails unless it is to ``append``.
     """
     rows = encode_fields(layer) if file_format == "csv" else layer
-    writer = rows.write.format(file_format).options(**FORMATS[file_format]).mode(mode)
-    writer.save(f"{folder}/{name}.{file_format}")
+    writer = rows.write.format(file_format).options(**FORMATS[file_format])
+    writer.mode("append" if append else "errorifexists").save(f"{folder}/{name}.{file_format}")
 
 
 def _find_format(place: Folder, name: str) -> str:

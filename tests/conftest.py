@@ -1,7 +1,7 @@
 """The session, the sets of input layers, and the results of whole jobs on them."""
 
 import os
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
@@ -26,22 +26,25 @@ class JobRuns:
         self._pool = pool
         self._runs: dict[tuple[Callable, str], Future] = {}
 
-    def start(self, jobs: Iterable[Callable], *layer_sets: str) -> None:
-        """Begin the runs whose results will be asked for."""
-        for job in jobs:
-            for layers in layer_sets:
-                if (job, layers) not in self._runs:
-                    self._runs[job, layers] = self._pool.submit(self._run, job, layers)
+    def start(self, job: Callable, layers: str) -> Future:
+        """Begin a run on the 'supplied', 'odd' or 'empty' layers, unless it has begun."""
+        if (job, layers) not in self._runs:
+            self._runs[job, layers] = self._pool.submit(self._run, job, layers)
+        return self._runs[job, layers]
 
     def result(self, job: Callable, layers: str) -> pa.Table:
-        """The rows that a job returns on the 'supplied', 'odd' or 'empty' layers."""
-        self.start([job], layers)
-        return self._runs[job, layers].result()
+        """The rows that the run returns."""
+        return self.start(job, layers).result()
 
     def _run(self, job: Callable, layers: str) -> pa.Table:
         return job(self._spark, self._folders[layers]).toArrow()
 
 
+def pytest_collection_modifyitems(items: list[pytest.Item]) -> None:
+    """Leave the tests of whole jobs for last, so that the jobs run while the other tests do."""
+    items.sort(key=lambda item: hasattr(item.module, "RUNS"))
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> Iterator[SparkSession]:
     session = (
@@ -70,8 +73,13 @@ def folders(spark, tmp_path_factory) -> dict[str, str]:
     }
 
 
-@pytest.fixture(scope="session")
-def runs(spark, folders) -> Iterator[JobRuns]:
-    pool = ThreadPoolExecutor(max_workers=6)
-    yield JobRuns(spark, folders, pool)
+@pytest.fixture(scope="session", autouse=True)
+def runs(request, spark, folders) -> Iterator[JobRuns]:
+    """Starts the pairs of job and layers that the selected test modules list as ``RUNS``."""
+    pool = ThreadPoolExecutor(max_workers=5)
+    job_runs = JobRuns(spark, folders, pool)
+    for module in dict.fromkeys(item.module for item in request.session.items):
+        for job, layers in getattr(module, "RUNS", []):
+            job_runs.start(job, layers)
+    yield job_runs
     pool.shutdown(cancel_futures=True)

@@ -132,6 +132,7 @@ def _demand(rng: random.Random) -> list[tuple]:
     rows = [
         *cells,
         *rng.sample(cells, 5),
+        *((f"{name} again", rings) for name, rings in cells[::5]),
         ("island", [rectangle(700_000, -300_000, 1000)]),
         ("sea", [rectangle(6000, -200_000, 400_000)]),
         *((key, [rectangle(-3000, 1000 * i, 1000)]) for i, key in enumerate(ODD_KEYS)),
@@ -153,7 +154,8 @@ def _edits(rng: random.Random, n_demand_rows: int) -> list[tuple]:
 
 def _signal(rng: random.Random, operators: list[tuple], share: float) -> list[tuple]:
     rows = []
-    for key, operator in product([*CELLS, *ODD_KEYS, "C-3", "C-3", "island"], operators):
+    stacked = [f"{name} again" for name in list(CELLS)[::5]]
+    for key, operator in product([*CELLS, *stacked, *ODD_KEYS, "C-3", "C-3", "island"], operators):
         if key == "island" or rng.random() < share:
             category = "P4" if key == "island" else f"P{rng.randint(1, 4)}"
             dbm = -55.0 - 15 * int(category[1]) + rng.randint(0, 3)
@@ -198,7 +200,7 @@ def _rig(rng: random.Random) -> list[tuple]:
         ping(RIG, start + timedelta(seconds=s), rng.choice([480, 500, 520, 560]), 500 - s // 40)
         for s in seconds
     ]
-    return moving + moving[:1] * 15_000 + [ping(RIG, start + timedelta(seconds=3300), 9e4, 0)]
+    return moving + moving[:1] * 130_000 + [ping(RIG, start + timedelta(seconds=3300), 9e4, 0)]
 
 
 def _pings(rng: random.Random) -> list[tuple]:

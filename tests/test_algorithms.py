@@ -28,20 +28,17 @@ SELECT objectid AS id, rings
 FROM cell_directory JOIN blank_cells USING (grid_id) JOIN demand_grid USING (objectid)
 """
 
-
-@pytest.fixture(scope="module", autouse=True)
-def start_jobs(runs):
-    jobs = (
-        cell_flow_rank,
-        mobility_communities,
-        stay_density_clusters,
-        new_site_selection,
-        subscriber_median_centre,
-        approx_rolling_reach,
-        approx_zone_audience_overlap,
-        zone_blank_area,
-    )
-    runs.start(jobs, "odd", "supplied")
+JOBS = (
+    cell_flow_rank,
+    mobility_communities,
+    stay_density_clusters,
+    new_site_selection,
+    subscriber_median_centre,
+    approx_rolling_reach,
+    approx_zone_audience_overlap,
+    zone_blank_area,
+)
+RUNS = [(job, layers) for job in JOBS for layers in ("odd", "supplied")]
 
 
 def moves_between_cells(data_dir: str) -> Counter:

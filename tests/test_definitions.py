@@ -12,25 +12,27 @@ from tests.comparing import assert_same_rows, run_sql
 DEFINED = {job: job.__name__ for job in JOBS_ON_LAYERS if job.__name__ in definition_files()}
 DEFINED[stream_attractiveness_index] = "attractiveness_index"
 MAIN_JOBS = (*MOBILITY_JOBS, signal_coverage, blank_spot_categories)
+RUNS = [
+    *((job, "odd") for job in DEFINED),
+    *((job, "supplied") for job in MAIN_JOBS),
+    *((job, "empty") for job in JOBS_ON_LAYERS),
+]
 
 
 @pytest.mark.parametrize("job", DEFINED)
 def test_job_matches_its_definition_on_odd_rows(runs, folders, job):
-    runs.start(DEFINED, "odd")
     assert runs.result(job, "odd").num_rows > 0
     assert_same_rows(runs.result(job, "odd"), run_sql(definition(DEFINED[job]), folders["odd"]))
 
 
 @pytest.mark.parametrize("job", MAIN_JOBS)
 def test_main_job_matches_its_definition_on_the_supplied_layers(runs, folders, job):
-    runs.start(MAIN_JOBS, "supplied")
     expected = run_sql(definition(DEFINED[job]), folders["supplied"])
     assert_same_rows(runs.result(job, "supplied"), expected)
 
 
 @pytest.mark.parametrize("job", JOBS_ON_LAYERS)
 def test_empty_layers_give_an_empty_result(runs, job):
-    runs.start(JOBS_ON_LAYERS, "empty")
     result = runs.result(job, "empty")
     if job is mobility_run_counts:
         assert result["n_rows"].to_pylist() == [0] * 6

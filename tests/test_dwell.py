@@ -58,7 +58,7 @@ def test_a_group_without_weight_is_treated_as_asked(spark, zero_weight, expected
 
 def test_only_the_rig_is_busy(spark, folders):
     pings = read_layer(spark, folders["odd"], "pings")
-    assert busy_subscribers(pings) == busy_subscribers(pings, per_hour=True) == [RIG]
+    assert busy_subscribers(pings) == [RIG]
 
 
 def numbered_pings(pings):
@@ -75,9 +75,7 @@ def test_it_makes_no_difference_who_counts_as_busy(spark, monkeypatch, step):
     ]
     pings = pings_at(spark, *sightings)
     as_ordinary = step(pings).toArrow()
-    monkeypatch.setattr("dwellgrid.operators.pings.BUSY_PINGS", 1)
-    monkeypatch.setattr("dwellgrid.operators.pings.PROBE_FRACTION", 1.0)
-    assert busy_subscribers(pings) == ["a", "b", "c"]
+    monkeypatch.setattr("dwellgrid.operators.pings.busy_subscribers", lambda *_: ["a", "b", RIG])
     assert_same_rows(step(pings), as_ordinary)
 
 

@@ -14,6 +14,7 @@ from tests.building import frame
 from tests.comparing import tuples
 
 LINKS = "src int, dst int, weight bigint"
+REACH = "site string, cell string, need bigint, n_cells bigint"
 
 
 def graph(spark, weights: dict[tuple, int]):
@@ -52,10 +53,10 @@ def test_sites_settled_side_by_side_equal_those_chosen_in_turn(spark, n_sites):
     midpoints = {f"{i:02d}": (i, 0) for i in range(60)}
     needs = {cell: rng.randrange(4) for cell in rng.sample(sorted(midpoints), 40)}
     reach = [
-        (site, cell, need)
+        (site, cell, need, 1)
         for site in midpoints
         for cell, need in needs.items()
         if abs(int(site) - int(cell)) <= 2
     ]
-    picks = choose_sites(frame(spark, "site string, cell string, need bigint", reach), n_sites)
+    picks = choose_sites(frame(spark, REACH, reach), n_sites)
     assert tuples(picks) == brute_force.greedy_sites(midpoints, needs, 2, n_sites)

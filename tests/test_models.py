@@ -22,19 +22,23 @@ HOUR_CLASSES = [part.name for part in DAY_PARTS for _ in range(part.n_hours)]
 
 on_both_layer_sets = pytest.mark.parametrize("layers", ["odd", "supplied"])
 
-
-@pytest.fixture(scope="module", autouse=True)
-def start_jobs(runs):
-    jobs = (
-        weights.index_weight_fit,
-        rhythms.cell_rhythm_clusters,
-        forecast.cell_load_forecast,
-        signal.crowd_signal_model,
-        signal.blank_spot_risk_model,
-    )
-    runs.start(jobs, "odd", "supplied")
-    runs.start([routines.presence_by_segment, imputation.missing_hour_imputation], "odd")
-    runs.start([routines.subscriber_routine_segments, imputation.imputed_presence], "odd")
+FITTED_MODELS = (
+    weights.index_weight_fit,
+    rhythms.cell_rhythm_clusters,
+    forecast.cell_load_forecast,
+    signal.crowd_signal_model,
+    signal.blank_spot_risk_model,
+)
+RULE_BASED_MODELS = (
+    routines.subscriber_routine_segments,
+    routines.presence_by_segment,
+    imputation.missing_hour_imputation,
+    imputation.imputed_presence,
+)
+RUNS = [
+    *((job, "supplied") for job in FITTED_MODELS),
+    *((job, "odd") for job in FITTED_MODELS + RULE_BASED_MODELS),
+]
 
 
 @pytest.fixture(scope="module")

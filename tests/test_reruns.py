@@ -17,9 +17,10 @@ from dwellgrid.plans.mobility.job import INDEX, MobilityJob
 from dwellgrid.plans.mobility.locations import subscriber_location
 from dwellgrid.plans.traces.dwell import ping_dwell
 from dwellgrid.plans.traces.quality import QUARANTINE, valid_pings
-from dwellgrid.sources.store import TableStore, Update
+from dwellgrid.sources.store import TableStore
 from tests.building import MONDAY, frame, ping, rectangle, save_layers
 from tests.comparing import assert_same_rows, records, run_sql, tuples
+from tests.crashing import crashing
 
 CELLS = [(1, "west", [rectangle(0, 0, 1000)]), (2, "east", [rectangle(1000, 0, 1000)])]
 DEMAND = [(1, "west", 0.1, 0.2, 0.3, None, "Low-Low"), (2, "east", 0.4, 0.5, 0.6, None, None)]
@@ -55,14 +56,10 @@ def test_a_rerun_replaces_the_locations_and_counts_invalid_pings(spark, folders,
     assert TableStore(spark, tmp_path).current().facts["invalid_pings"] == 1
 
 
-def test_a_stopped_mobility_job_resumes_without_pings(spark, town, tmp_path, monkeypatch):
-    def stop(update: Update) -> None:
-        raise InterruptedError
-
+def test_a_stopped_mobility_job_resumes_without_pings(spark, town, tmp_path):
     job = MobilityJob(spark, town)
     job.locate()
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Update, "commit", stop)
+    with crashing(job.store, after_commit=False):
         job.score()
     assert not job.store.current().has(INDEX)
 

@@ -57,6 +57,8 @@ def test_an_existing_layer_is_not_overwritten_and_a_missing_one_is_named(spark,
     write_layer(spark.range(1), tmp_path, "numbers")
     with pytest.raises(AnalysisException, match="already exists"):
         write_layer(spark.range(2), tmp_path, "numbers")
+    write_layer(spark.range(2), tmp_path, "numbers", append=True)
+    assert read_layer(spark, tmp_path, "numbers", schema="id bigint").count() == 3
     with pytest.raises(FileNotFoundError, match="no layer pings"):
         read_layer(spark, tmp_path, "pings")
 

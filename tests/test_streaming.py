@@ -1,7 +1,6 @@
 """Streaming jobs under disorder and crashes, and the ingest of ping files."""
 
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
 from datetime import datetime, timedelta
 from functools import partial
 from pathlib import Path
@@ -9,20 +8,20 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from dwellgrid.definitions import definition
 from dwellgrid.plans.coverage.job import unified_signal
 from dwellgrid.plans.mobility.counts import cell_index
 from dwellgrid.plans.zones.visits import zone_index
 from dwellgrid.sources.layers import read_layer
-from dwellgrid.sources.store import TableStore, Update
+from dwellgrid.sources.store import TableStore
 from dwellgrid.streaming import blank_spots, cell_load, landing, mobility, positions, sessions
 from dwellgrid.streaming.feeds import catch_up, read_feed
 from dwellgrid.streaming.ingest import ingest_ping_files
 from dwellgrid.streaming.silences import SILENCES, keep_silences
 from tests.building import MONDAY, ping, rectangle, save_layers, table
 from tests.comparing import assert_same_rows, run_sql, tuples
+from tests.crashing import crashing
 
 # The table that each definition describes.
 RESULTS = {
@@ -87,13 +86,10 @@ def stores_after_crashes(spark, folders, tmp_path_factory) -> dict[str, TableSto
         rows = pq.read_table(f"{data_dir}/{layer}.parquet")
         stream = Stream(spark, folder, jobs[name], layer)
         stream.deliver(rows[len(rows) // 2 :])
-        stream.store.update = partial(crashing_update, stream.store, commits=False)
-        with pytest.raises(StreamingQueryException, match="InterruptedError"):
+        with crashing(stream.store, after_commit=False):
             stream.deliver(rows[: len(rows) // 2])
-        stream.store.update = partial(crashing_update, stream.store, commits=True)
-        with pytest.raises(StreamingQueryException, match="InterruptedError"):
+        with crashing(stream.store, after_commit=True):
             catch_up(stream.writer)
-        del stream.store.update
         catch_up(stream.writer)
         return stream.store
 
@@ -102,15 +98,6 @@ def stores_after_crashes(spark, folders, tmp_path_factory) -> dict[str, TableSto
         return dict(zip(jobs, pool.map(run, jobs, places)))
 
 
-@contextmanager
-def crashing_update(store: TableStore, commits: bool):
-    update = Update(store.current())
-    yield update
-    if commits:
-        update.commit()
-    raise InterruptedError
-
-
 @pytest.mark.parametrize("name", RESULTS)
 def test_disorder_and_crashes_neither_lose_nor_double_rows(folders, stores_after_crashes, name):
     expected = run_sql(definition(name), folders["odd"])
