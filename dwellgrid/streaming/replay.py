@@ -17,6 +17,9 @@ ARRIVAL_ORDER = {"pings": "received_at", "demand_edits": "edit_id"}
 
 N_DELIVERIES = 3
 
+# Small row groups let many tasks share the few files of one delivery.
+_SPLITTABLE = {"parquet.block.row.count.limit": 100_000}
+
 _PENDING = "replay/pending"
 _INBOX = "replay/inbox"
 
@@ -50,7 +53,7 @@ def replay(
     else:
         draft = f"replay/draft-{uuid4().hex}"
         numbered = number_deliveries(rows, ARRIVAL_ORDER[layer], n_deliveries)
-        numbered.write.partitionBy("delivery").parquet(folder.child(draft))
+        numbered.write.options(**_SPLITTABLE).partitionBy("delivery").parquet(folder.child(draft))
         folder.rename(draft, _PENDING)
 
     pending = folder.partitions(_PENDING, "delivery")
