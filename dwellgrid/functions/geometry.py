@@ -140,9 +140,9 @@ class Edge(NamedTuple):
         """
         side, box = self.side(point), self.box()
         return (
-            F.when((point.y < self.y1) | (point.y > self.y2), 0)
-            .when(side > 0, (point.y < self.y2).cast("int"))
-            .when((point.x > box.max_x) | (point.x < box.min_x) | (side < 0), 0)
+            F.when((point.y < self.y1) | (point.y > self.y2) | (point.x > box.max_x), 0)
+            .when((point.x < box.min_x) | (side > 0), (point.y < self.y2).cast("int"))
+            .when(side < 0, 0)
         )
 
     def _reaches(self, other: "Edge") -> Column:

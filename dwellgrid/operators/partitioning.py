@@ -23,8 +23,9 @@ def salted_join(
 ) -> DataFrame:
     """An inner join in which the left rows of a crowded key are dealt over several tasks.
 
-    Only the right rows of those keys are copied. ``left`` is read twice and should hold no
-    repeated rows. Neither side is broadcast, as Spark cannot estimate the size of exploded rows.
+    Only the right rows of those keys are copied. A row's salt is a hash of its values, so
+    ``left``, which is read twice, should hold no repeats and must come out the same every time.
+    Neither side is broadcast, as Spark cannot estimate the size of exploded rows.
     """
     sizes = left.groupBy(*keys).agg(F.ceil(F.count("*") / rows_per_salt).alias("n_salts"))
     crowded, n_crowded = materialise_measured(sizes.where("n_salts > 1"), F.count("*"))

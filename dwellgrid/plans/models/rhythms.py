@@ -15,7 +15,9 @@ N_CLUSTERS = 5
 
 SHARES = [part.column for part in DAY_PARTS]
 
-_MAX_STARTS = 10
+# The tightest of a few starts is kept; more follow only if none of them used every cluster.
+_STARTS = 3
+_MAX_STARTS = 12
 _MAX_ITERATIONS = 200
 _MIN_PARTITIONS = 4
 _PROFILES_PER_PARTITION = 200_000
@@ -51,11 +53,13 @@ def _k_means(profiles: DataFrame, n_profiles: int, n_clusters: int) -> DataFrame
     k_means = KMeans(
         k=n_clusters, weightCol="count", predictionCol="cluster", maxIter=_MAX_ITERATIONS
     )
+    complete = []
     for seed in range(_MAX_STARTS):
-        assigned = k_means.setSeed(seed).fit(points).transform(points).select(*SHARES, "cluster")
-        labelled, n_used = materialise_measured(assigned, F.size(F.collect_set("cluster")))
-        if n_used == n_clusters:
-            return labelled
+        model = k_means.setSeed(seed).fit(points)
+        if all(model.summary.clusterSizes):
+            complete.append(model)
+        if complete and seed + 1 >= _STARTS:
+            return min(complete, key=lambda fit: fit.summary.trainingCost).transform(points)
     raise RuntimeError(f"{_MAX_STARTS} starts of k-means each left a cluster empty")
 
 

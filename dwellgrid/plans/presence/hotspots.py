@@ -43,7 +43,7 @@ def _sum_surroundings(valued: DataFrame) -> DataFrame:
     """Per distinct box, the number and summed value of the cells on it or touching it."""
     stacks = valued.groupBy("box").agg(F.count("*").alias("n"), F.sum("value").alias("total"))
     return (
-        pair_touching(stacks)
+        pair_touching(materialise(stacks))
         .groupBy("box")
         .agg(F.sum("other.n").alias("n_around"), F.sum("other.total").alias("sum_around"))
     )
