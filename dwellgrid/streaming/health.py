@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dwellgrid.functions.clock import date_text, from_seconds, to_seconds
+from dwellgrid.functions.clock import date_text, hour_start, to_seconds
 from dwellgrid.operators.pings import check_pings
 from dwellgrid.plans.traces.quality import LATE_SECONDS, feed_measures
 from dwellgrid.sources.scratch import materialise_measured
@@ -29,15 +29,14 @@ def grade_hours(pings: DataFrame, max_disorder: str) -> DataFrame:
     Unlike a ping's own time, its time of arrival advances with the stream, so a watermark on it
     lets Spark forget old hours.
     """
-    # Watermarks need a zoned timestamp. Going by way of seconds keeps the local clock unshifted.
-    arrival = F.timestamp_seconds(to_seconds("received_at"))
+    # A watermark needs a zoned timestamp from 1970 on, so the local hour is a key of its own.
+    arrival = F.timestamp_seconds(F.greatest(to_seconds("received_at"), F.lit(0)))
     return (
         check_pings(pings)
-        .withColumn("arrival", arrival)
+        .withColumns({"arrival": arrival, "received_hour": hour_start("received_at")})
         .withWatermark("arrival", max_disorder)
-        .groupBy(F.window("arrival", "1 hour"))
+        .groupBy(F.window("arrival", "1 hour"), "received_hour")
         .agg(*feed_measures(LATE_SECONDS))
-        .withColumn("received_hour", from_seconds(F.unix_seconds("window.start")))
         .drop("window")
     )
 

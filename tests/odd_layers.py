@@ -218,7 +218,7 @@ def _pings(rng: random.Random) -> list[tuple]:
         *(("clock", text, 100.0 + i, 200.0, MONDAY) for i, text in enumerate(ODD_TIMES)),
         *(ping("1", MONDAY, x, y) for x, y in odd_positions),
         ping(None, MONDAY, 0, 0),
-        (None, None, None, None, datetime(2024, 1, 1)),
+        (None, None, None, None, datetime(1900, 1, 1)),
     ]
     rng.shuffle(pings)
     return pings
