@@ -19,20 +19,8 @@ TIME_PATTERN = (
 
 def read_time(text: ColumnOrName) -> Column:
     """The time that a text names by ``TIME_PATTERN``, in whole seconds; null if it names none."""
-    text = as_column(text)
-    # Nearly every text is laid out as yyyy-MM-dd HH:mm:ss. The cast alone judges those exactly as
-    # the pattern would, at a fraction of its cost.
-    is_laid_out = (
-        (F.octet_length(text) == 19)
-        & (text >= "1")
-        & (F.instr(text, "-") == 5)
-        & (F.instr(text, " ") == 11)
-        & F.substring(text, 17, 3).between(":00", ":59")
-    )
     matched = F.nullif(F.regexp_extract(text, TIME_PATTERN, 1), F.lit(""))
-    return F.coalesce(
-        F.when(is_laid_out, text.try_cast("timestamp_ntz")), matched.try_cast("timestamp_ntz")
-    )
+    return matched.try_cast("timestamp_ntz")
 
 
 def to_seconds(time: ColumnOrName) -> Column:
