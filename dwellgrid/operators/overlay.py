@@ -132,9 +132,12 @@ def _slabs(edges: DataFrame) -> DataFrame:
         for x in (tile.min_x, tile.max_x)
     ]
     ends = edges.select(*_PLOT, F.explode(F.array(edge.y1, edge.y2, *leaves_tile)).alias("y"))
+    # Upright edges cannot cross each other, so rectangles are never paired, however many overlap.
     crossings = (
-        edges.join(edges.select(*_PLOT, F.col("edge").alias("other")), _PLOT)
-        .where((edge.y1 <= other.y1) & (other.y1 < edge.y2) & edge.meets(other))
+        edges.where(edge.x1 != edge.x2)
+        .join(edges.select(*_PLOT, F.col("edge").alias("other")), _PLOT)
+        .where(((edge.y1 <= other.y1) | (other.x1 == other.x2)) & (other.y1 < edge.y2))
+        .where(edge.meets(other))
         .select(*_PLOT, edge.crossing_height(other).alias("y"))
     )
     y, height = F.col("y"), F.col("height")
