@@ -15,6 +15,10 @@ class Folder:
         """The path of an entry of this folder."""
         return f"{self.path}/{name}"
 
+    def uri(self) -> str:
+        """The folder's full address, with the scheme of its file system."""
+        return self._files.makeQualified(self._to_path(self.path)).toUri().toASCIIString()
+
     def has(self, name: str) -> bool:
         """Whether the entry exists."""
         return self._files.exists(self._entry(name))

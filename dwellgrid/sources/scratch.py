@@ -33,6 +33,18 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path in the shared folder, removed when the application or the short-lived block ends."""
+    folder = Folder(spark, shared_folder(spark))
+    name = f"{purpose}-{uuid4().hex}"
+    folder.make(name)
+    if cleanup := _cleanup.get():
+        cleanup.callback(folder.remove, name)
+    else:
+        folder.remove_at_exit(name)
+    return folder.child(name)
+
+
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute rows once and return them from a Parquet table that lasts for this application.
 
@@ -40,14 +52,9 @@ def materialise(rows: DataFrame) -> DataFrame:
     need to choose their strategy, and lets each reader load only its own columns.
     """
     spark = rows.sparkSession
-    folder = Folder(spark, shared_folder(spark))
-    name = f"intermediate-{uuid4().hex}"
-    rows.write.parquet(folder.child(name))
-    if cleanup := _cleanup.get():
-        cleanup.callback(folder.remove, name)
-    else:
-        folder.remove_at_exit(name)
-    return spark.read.schema(rows.schema).parquet(folder.child(name))
+    path = scratch_folder(spark, "intermediate")
+    rows.write.mode("append").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialise_measured(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
