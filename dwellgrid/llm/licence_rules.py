@@ -16,7 +16,7 @@ _NC, _SA, _ND = "(?:nc|non ?commercial)", "(?:sa|share ?alike)", "(?:nd|no ?deri
 
 # The wording of the licences and of their usual short notices.
 SENTENCES = {
-    "DENIAL": f"(?:not|never|no longer)(?: be| been)? {_GRANTED} under(?:(?! but ).)*+",
+    "DENIAL": f"(?:not|never|no longer)(?: be| been)? {_GRANTED} under(?: (?!but )[a-z0-9]++)*+",
     "MIT_GRANT": "permission is hereby granted free of charge to any person obtaining a copy",
     "MIT_CONDITION": "copyright notice and this permission notice shall be included in all copies",
     "ISC_GRANT": "permission to use copy modify and(?: or)? distribute this software for any purpose",
