@@ -25,21 +25,23 @@ _BLIND_SHARE = 0.25
 
 
 class Classifier(NamedTuple):
-    """A logistic model over votes and features."""
+    """A logistic model over votes and features; the clearer the vote, the less features count."""
 
     vote_weights: list[float]
     feature_weights: dict[str, float]
 
     def probability(self) -> Column:
         """The probability that a row is a true case."""
-        logit = sum(F.col("votes")[i] * weight for i, weight in enumerate(self.vote_weights))
+        votes = [F.col("votes")[i] for i in range(len(self.vote_weights))]
+        logit = sum(vote * weight for vote, weight in zip(votes, self.vote_weights))
         if self.feature_weights:
             weights = F.create_map(*map(F.lit, chain.from_iterable(self.feature_weights.items())))
-            logit = F.aggregate(
+            evidence = F.aggregate(
                 "features",
-                logit,
+                F.lit(0.0),
                 lambda total, name: total + F.coalesce(F.try_element_at(weights, name), F.lit(0.0)),
             )
+            logit += evidence / (1 + F.abs(sum(votes))) ** 2
         return 1 / (1 + F.exp(-logit))
 
 
@@ -89,8 +91,9 @@ def train_classifier(
     votes = np.array([pattern["votes"] for pattern in patterns], float)
     features = np.array([[name in given for name in names] for _, given, *_ in patterns], float)
     counts = np.array([pattern["count"] for pattern in patterns], float)
+    margins = np.abs(votes.sum(axis=1, keepdims=True))
     weights = _fit_logistic(
-        inputs=np.block([[votes, features], [0 * votes, features]]),
+        inputs=np.block([[votes, features / (1 + margins) ** 2], [0 * votes, features]]),
         targets=np.tile(_sigmoid(votes @ vote_weights), 2),
         counts=np.concatenate([counts, _BLIND_SHARE * counts]),
         centre=np.concatenate([vote_weights, np.zeros(len(names))]),
