@@ -6,6 +6,7 @@ then the symbol within the class, which is exact and far cheaper than one softma
 (Goodman, "Classes for fast maximum entropy training", 2001).
 """
 
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -31,6 +32,21 @@ class Windows(NamedTuple):
     owners: np.ndarray
 
 
+class _Prediction(NamedTuple):
+    """For the ``rows`` whose target is in class ``number``: how the model changes the prior odds.
+
+    ``odds`` has a column per target and a row for each row of the ``stack``. ``cells`` finds each
+    target in it, and ``totals`` normalises the classes and the members.
+    """
+
+    number: int
+    rows: slice
+    stack: np.ndarray
+    odds: np.ndarray
+    totals: np.ndarray
+    cells: np.ndarray
+
+
 def cut_windows(offsets: np.ndarray, context: int, overlap: int) -> Windows:
     """Windows that score every symbol of each sequence once, but for its first.
 
@@ -72,20 +88,28 @@ class AttentionModel:
         sizes, totals = np.diff(borders), np.add.reduceat(counts, borders[:-1])
         self._members = [slice(first, end) for first, end in pairwise(borders.tolist())]
         self._class_of = np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)
-        self._place_in_class = ranges(np.zeros_like(sizes), sizes)
-        self._class_priors = (totals / totals.sum()).astype(np.float32)
-        self._member_priors = (counts / totals[self._class_of]).astype(np.float32)
+        self._log_priors = np.log(counts / counts.sum()).astype(np.float32)
+
+        # Both steps are one product with a stack of all classes on the members of the right one.
+        self._stack_row = ranges(np.full_like(sizes, len(sizes)), sizes)
+        self._stack_priors = [
+            np.block([[totals / totals.sum(), 0 * own], [0 * totals, own / own.sum()]]).astype("f4")
+            for own in (counts[members] for members in self._members)
+        ]
 
     def score(self, symbols: np.ndarray, windows: Windows, batch_size: int) -> np.ndarray:
         """The natural log probability of each scored symbol, in the order of the windows."""
         scores = []
         for inputs, scored, targets in self._batches(symbols, windows, batch_size):
             *_, hidden = self._attend(inputs)
-            order, groups = self._by_class(targets)
-            hidden = hidden.take(scored[order], axis=0)
-            batch_scores = np.empty(len(order), np.float32)
-            batch_scores[order] = self._predict(hidden, targets[order], groups)
-            scores.append(batch_scores)
+            order = np.argsort(self._class_of.take(targets), kind="stable")
+            odds, totals = np.empty((2, 2, len(order)), np.float32)
+            for step in self._predict(hidden.take(scored[order], axis=0), targets[order]):
+                odds[0, step.rows] = step.odds[step.number]
+                odds[1, step.rows] = step.odds.take(step.cells)
+                totals[:, step.rows] = step.totals
+            scores.append(self._log_priors.take(targets))
+            scores[-1][order] += (np.log(odds) - np.log(totals)).sum(axis=0)
         return np.concatenate(scores)
 
     def train(self, symbols: np.ndarray, windows: Windows, batch_size: int, rate: float) -> None:
@@ -105,34 +129,44 @@ class AttentionModel:
 
     def gradients(self, inputs: np.ndarray, scored: np.ndarray, targets: np.ndarray) -> Weights:
         """The gradients of the negative log probability of the targets at the scored positions."""
-        weights, flat = self.weights, (-1, self.width)
-        embedded, queries, attention, mixed, hidden = self._attend(inputs)
-        order, groups = self._by_class(targets)
+        weights = self.weights
+        embedded, keys, queries, attention, mixed, hidden = self._attend(inputs)
+        order = np.argsort(self._class_of.take(targets), kind="stable")
         rows = scored[order]
         grads = {name: np.zeros_like(weights[name]) for name in ("classes", "members")}
         # The last row stays zero and stands for the positions that are not scored.
         d_rows = np.zeros((len(rows) + 1, self.width), np.float32)
-        self._predict(hidden.take(rows, axis=0), targets[order], groups, grads, d_rows)
+        states, n_classes = hidden.take(rows, axis=0), len(self._members)
+        for step in self._predict(states, targets[order]):
+            errors = step.odds
+            errors *= self._stack_priors[step.number].T @ (1 / step.totals)
+            errors[step.number] -= 1
+            errors.put(step.cells, errors.take(step.cells) - 1)
+            d_stack = errors @ states[step.rows]
+            grads["classes"] += d_stack[:n_classes]
+            grads["members"][self._members[step.number]] = d_stack[n_classes:]
+            np.matmul(errors.T, step.stack, out=d_rows[step.rows])
         row_of = np.full(len(hidden), len(rows))
         row_of[rows] = np.arange(len(rows))
 
         d_sum = d_rows.take(row_of, axis=0)
         hidden *= hidden
         d_sum *= np.subtract(1, hidden, out=hidden)
-        grads["value_output"] = mixed.T @ d_sum
-        d_mixed = (d_sum @ weights["value_output"].T).reshape(embedded.shape)
+        d_sum = d_sum.reshape(embedded.shape)
+        grads["value_output"] = _sum_of_outer_products(mixed, d_sum)
+        d_mixed = _times(d_sum, weights["value_output"].T)
 
-        d_scores = d_mixed @ embedded.swapaxes(1, 2)
-        d_scores -= self._sum_rows(d_scores * attention)
+        d_scores = d_mixed @ keys
+        d_scores -= _times(d_scores * attention, self._row_sums)
         d_scores *= attention
-        d_queries = (d_scores @ embedded).reshape(flat)
-        grads["query_key"] = embedded.reshape(flat).T @ d_queries
-
-        d_sum += d_queries @ weights["query_key"].T
-        d_sum += (attention.swapaxes(1, 2) @ d_mixed).reshape(flat)
-        d_sum += (d_scores.swapaxes(1, 2) @ queries).reshape(flat)
-        grads["positions"] = d_sum.reshape(embedded.shape).sum(axis=0)
-        grads["symbols"] = _sum_by_key(d_sum, inputs.ravel(), len(weights["symbols"]))
+        d_queries = d_scores @ embedded
+        grads["query_key"] = _sum_of_outer_products(embedded, d_queries)
+
+        d_sum += _times(d_queries, weights["query_key"].T)
+        d_sum += attention.swapaxes(1, 2) @ d_mixed
+        d_sum += d_scores.swapaxes(1, 2) @ queries
+        grads["positions"] = d_sum.sum(axis=0)
+        grads["symbols"] = _sum_by_key(d_sum.reshape(hidden.shape), inputs.ravel(), len(self._class_of))
         return grads
 
     def _batches(
@@ -146,62 +180,32 @@ class AttentionModel:
             yield views[starts], scored, views[starts + 1].take(scored)
 
     def _attend(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        weights, flat = self.weights, (-1, self.width)
-        embedded = weights["symbols"].take(inputs, axis=0)
-        embedded += weights["positions"]
-        queries = (embedded.reshape(flat) @ weights["query_key"]).reshape(embedded.shape)
-        attention = queries @ embedded.swapaxes(1, 2)
+        """The masked attention of a batch of windows; the last result has a row per position."""
+        embedded = self.weights["symbols"].take(inputs, axis=0)
+        embedded += self.weights["positions"]
+        keys = np.ascontiguousarray(embedded.swapaxes(1, 2))
+        queries = _times(embedded, self.weights["query_key"])
+        attention = queries @ keys
         np.exp(attention.clip(-_MAX_SCORE, _MAX_SCORE, out=attention), out=attention)
         attention *= self._causal_mask
-        attention /= self._sum_rows(attention)
-        mixed = (attention @ embedded).reshape(flat)
-        hidden = mixed @ weights["value_output"]
-        hidden += embedded.reshape(flat)
-        return embedded, queries, attention, mixed, np.tanh(hidden, out=hidden)
-
-    def _sum_rows(self, squares: np.ndarray) -> np.ndarray:
-        """Each row filled with its sum; on such short rows a product beats a reduction."""
-        return (squares.reshape(-1, self.context) @ self._row_sums).reshape(squares.shape)
-
-    def _by_class(self, targets: np.ndarray) -> tuple[np.ndarray, list[tuple[slice, slice]]]:
-        """An order of the targets by class, and each class's range of targets and of symbols."""
-        classes = self._class_of.take(targets)
-        borders = offsets_of(np.bincount(classes, minlength=len(self._members))).tolist()
-        groups = [
-            (slice(first, end), members)
-            for first, end, members in zip(borders, borders[1:], self._members)
-            if first < end and members.stop - members.start > 1
-        ]
-        return np.argsort(classes, kind="stable"), groups
-
-    def _predict(
-        self,
-        hidden: np.ndarray,
-        targets: np.ndarray,
-        groups: list[tuple[slice, slice]],
-        grads: Weights | None = None,
-        d_hidden: np.ndarray | None = None,
-    ) -> np.ndarray:
-        """The log probabilities of targets sorted by class. Fills in the gradients if given."""
-        classes, places = self._class_of.take(targets).astype(int), self._place_in_class[targets]
-        choices = [("classes", self._class_priors, classes, slice(len(targets)), slice(None))]
-        choices += [("members", self._member_priors, places, *group) for group in groups]
-        log_probs = np.log(self._class_priors[classes] * self._member_priors[targets])
-        columns = np.arange(len(targets))
-        for name, priors, chosen, rows, options in choices:
-            matrix, priors, chosen = self.weights[name][options], priors[options], chosen[rows]
-            odds = matrix @ hidden[rows].T
-            cells = chosen * len(chosen) + columns[: len(chosen)]
-            logits = odds.take(cells)
-            totals = priors @ np.exp(odds, out=odds)
-            if grads is None:
-                log_probs[rows] += logits - np.log(totals)
-            else:
-                odds *= 1 / totals
-                odds.ravel()[cells] -= 1 / priors[chosen]
-                grads[name][options] = priors[:, None] * (odds @ hidden[rows])
-                d_hidden[rows] += odds.T @ (priors[:, None] * matrix)
-        return log_probs
+        attention /= _times(attention, self._row_sums)
+        mixed = attention @ embedded
+        hidden = _times(mixed, self.weights["value_output"])
+        hidden += embedded
+        np.tanh(hidden, out=hidden)
+        return embedded, keys, queries, attention, mixed, hidden.reshape(-1, self.width)
+
+    def _predict(self, states: np.ndarray, targets: np.ndarray) -> Iterator[_Prediction]:
+        """Both softmaxes for the targets of each class in turn; they must be sorted by class."""
+        sizes = np.bincount(self._class_of.take(targets))
+        cells = self._stack_row.take(targets) * np.repeat(sizes, sizes) + ranges(0 * sizes, sizes)
+        by_feature = np.multiply(states.T, np.float32(1 / math.log(2)), order="C")
+        for number, (first, end) in enumerate(pairwise(offsets_of(sizes).tolist())):
+            members, rows = self.weights["members"][self._members[number]], slice(first, end)
+            stack = np.concatenate([self.weights["classes"], members])
+            odds = stack @ by_feature[:, rows]
+            totals = self._stack_priors[number] @ np.exp2(odds, out=odds)
+            yield _Prediction(number, rows, stack, odds, totals, cells[rows])
 
 
 def _class_offsets(counts: np.ndarray, n_classes: int) -> np.ndarray:
@@ -210,6 +214,20 @@ def _class_offsets(counts: np.ndarray, n_classes: int) -> np.ndarray:
     return run_offsets((np.cumsum(mass) - mass) * n_classes // mass.sum())
 
 
+def _in_blocks(vectors: np.ndarray) -> np.ndarray:
+    """Thin matrices multiply fastest in blocks that fit the cache."""
+    width = vectors.shape[-1]
+    return vectors.reshape(-1, math.gcd(vectors.size // width, 512), width)
+
+
+def _times(vectors: np.ndarray, square: np.ndarray) -> np.ndarray:
+    return (_in_blocks(vectors) @ np.ascontiguousarray(square)).reshape(vectors.shape)
+
+
+def _sum_of_outer_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return (_in_blocks(left).swapaxes(1, 2) @ _in_blocks(right)).sum(axis=0)
+
+
 def _sum_by_key(rows: np.ndarray, keys: np.ndarray, n_keys: int) -> np.ndarray:
     order = np.argsort(keys, kind="stable")
     starts = run_offsets(keys[order])[:-1]

@@ -25,7 +25,7 @@ from dwellgrid.sources.scratch import materialise
 TOKENS_PER_SHARD = 1_000_000
 AVERAGE_FAN_IN = 16
 
-_BLOCK_BYTES = 16 * MIB
+_BLOCK_BYTES = 6 * MIB
 _WINDOWS_PER_SCORING_BATCH = 512
 _COPY_SCHEMA = "shard long, n_tokens long, weights binary"
 

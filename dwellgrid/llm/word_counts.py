@@ -16,7 +16,7 @@ from dwellgrid.sources.scratch import materialise, materialise_measured
 MAX_FREQUENT_WORDS = 2**22
 MAX_FREQUENT_WORD_BYTES = 64
 
-_BLOCK_BYTES = 16 * MIB
+_BLOCK_BYTES = 6 * MIB
 # No word holds white space, so this stands for the token that ends every text.
 _END = " "
 _KEYS = ("doc_id", "text_hash")
