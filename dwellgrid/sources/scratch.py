@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from dwellgrid.sources.files import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
@@ -53,7 +54,13 @@ def materialise(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "intermediate")
-    rows.write.mode("append").parquet(path)
+    # Spark would otherwise keep the shuffle files until it happens to collect garbage.
+    earlier = spark.conf.get(_RELEASE_SHUFFLES)
+    spark.conf.set(_RELEASE_SHUFFLES, True)
+    try:
+        rows.write.mode("append").parquet(path)
+    finally:
+        spark.conf.set(_RELEASE_SHUFFLES, earlier)
     return spark.read.schema(rows.schema).parquet(path)
 
 
