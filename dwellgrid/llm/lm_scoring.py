@@ -177,7 +177,7 @@ def _train_phase(
         n_shards = -(-n_shards // AVERAGE_FAN_IN)
         copies = copies.withColumn("shard", F.col("shard") % n_shards)
         copies = copies.groupBy("shard").applyInArrow(_average, _COPY_SCHEMA)
-    last_copies = copies.toArrow()
+    last_copies = materialise(copies).toArrow()
     shared.destroy()
     if not len(last_copies):
         return model.weights
