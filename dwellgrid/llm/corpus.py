@@ -3,6 +3,9 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Spark's own limit of 64 MiB costs each task several times that, in the JVM and in Python.
+ARROW_BATCH_SETTING, ARROW_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "7m"
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A Parquet table of the corpus folder."""
@@ -10,7 +13,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def texts_of(documents: DataFrame, *more: Column) -> DataFrame:
-    """Only ``doc_id``, ``text`` and the given columns, so that no other name can clash."""
+    """Only ``doc_id``, ``text`` and the given columns, so that no other name can clash.
+
+    Also lowers the size of the session's Arrow batches, unless the user has chosen one.
+    """
+    settings = documents.sparkSession.conf
+    settings.set(ARROW_BATCH_SETTING, settings.get(ARROW_BATCH_SETTING, ARROW_BATCH_SIZE))
     return documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), *more)
 
 

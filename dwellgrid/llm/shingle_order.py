@@ -12,7 +12,6 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,8 +20,8 @@ from dwellgrid.llm.corpus import texts_of
 from dwellgrid.llm.shingles import as_sets, scramble, shingle, split_words
 from dwellgrid.sources.scratch import materialise_measured
 
-POSTINGS_PER_BUCKET = 2_000_000
-MIN_BUCKETS = 64
+POSTINGS_PER_BUCKET = 1_000_000
+MIN_BUCKETS = 128
 MIN_CROWD = 1_000
 MAX_CROWDED_SHINGLES = 2**20
 
@@ -58,19 +57,8 @@ def map_coded_sets(
 
     def code(key: tuple, bucket: pa.Table) -> pa.Table:
         doc_ids, hashes = _unpack(bucket)
-        coded = pa.array(hashes).dictionary_encode()
-        places = coded.indices.to_numpy()
-        counts = np.bincount(places)
-        shared = np.flatnonzero(counts > 1)
-        # Buckets are alike, so a shingle's rank within its bucket stands for its global rank.
-        first = len(crowded.value) + 1 + key[0].as_py()
-        distinct = coded.dictionary.to_numpy()
-        by_count = shared[np.lexsort((distinct[shared], -counts[shared]))]
-        codes = np.full(len(counts), _PRIVATE)
-        codes[by_count] = first + n_buckets * np.arange(len(shared))
-        crowd_ranks = pc.index_in(coded.dictionary, pa.array(crowded.value))
-        codes = pc.coalesce(pc.add(crowd_ranks, 1), codes).to_numpy()
-        return pa.table(_pack(doc_ids, n_buckets, doc_ids, codes[places]))
+        codes = _code_postings(hashes, crowded.value, key[0].as_py(), n_buckets)
+        return pa.table(_pack(doc_ids, n_buckets, doc_ids, codes))
 
     def gather(bucket: pa.Table) -> pa.Table:
         return describe(_coded_sets(*_unpack(bucket)))
@@ -91,7 +79,8 @@ def _find_crowded(texts: DataFrame, width: int, min_crowd: int) -> tuple[np.ndar
             distinct, counts = tally(hashes)
             # The null shingle stands for all of them.
             repeated = pa.concat_arrays([pa.array(distinct[counts > 3]), pa.nulls(1, pa.int64())])
-            yield pa.record_batch({"hash": repeated, "n": np.append(counts[counts > 3], len(hashes))})
+            n = np.append(counts[counts > 3], len(hashes))
+            yield pa.record_batch({"hash": repeated, "n": n})
 
     counts = texts.mapInArrow(count_repeats, "hash long, n long").groupBy("hash")
     frequent = counts.agg(F.sum("n").alias("n")).where(f"hash IS NULL OR n >= {min_crowd}")
@@ -100,6 +89,26 @@ def _find_crowded(texts: DataFrame, width: int, min_crowd: int) -> tuple[np.ndar
     return crowded.sort_by([("n", "descending"), ("hash", "ascending")])["hash"].to_numpy(), total
 
 
+def _code_postings(
+    hashes: np.ndarray, crowded: np.ndarray, bucket: int, n_buckets: int
+) -> np.ndarray:
+    """Buckets are alike, so a shingle's rank within its bucket stands for its global rank."""
+    order = np.argsort(hashes)
+    offsets = run_offsets(hashes[order])
+    distinct, counts = hashes[order[offsets[:-1]]], np.diff(offsets)
+    shared = np.flatnonzero(counts > 1)
+    by_count = shared[np.argsort(-counts[shared], kind="stable")]
+    codes = np.full(len(counts), _PRIVATE)
+    codes[by_count] = len(crowded) + 1 + bucket + n_buckets * np.arange(len(shared))
+
+    places = distinct.searchsorted(crowded, "right") - 1
+    present = np.flatnonzero(distinct[places] == crowded)
+    codes[places[present]] = present + 1
+    coded = np.empty_like(hashes)
+    coded[order] = np.repeat(codes, counts)
+    return coded
+
+
 def _postings(
     batches: Iterator[pa.RecordBatch], width: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -127,7 +136,8 @@ def _pack(
 
 
 def _unpack(bucket: pa.Table) -> list[np.ndarray]:
-    return [raw_values(bucket[name].combine_chunks(), np.int64)[1] for name in ("doc_ids", "values")]
+    columns = (bucket[name].combine_chunks() for name in ("doc_ids", "values"))
+    return [raw_values(column, np.int64)[1] for column in columns]
 
 
 def _coded_sets(doc_ids: np.ndarray, codes: np.ndarray) -> Iterator[CodedSet]:
