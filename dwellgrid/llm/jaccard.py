@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from dwellgrid.llm.batches import arrow_schema
+from dwellgrid.llm.components import label_components
 from dwellgrid.llm.shingle_order import CodedSet, map_coded_sets
 from dwellgrid.llm.shingles import scramble
-from dwellgrid.operators.components import connected_components
 from dwellgrid.operators.partitioning import salted_join
 from dwellgrid.sources.scratch import materialise
 
@@ -62,21 +62,17 @@ class JaccardJoin:
         def describe(sets: Iterator[CodedSet]) -> pa.Table:
             return pa.Table.from_pylist([_cut_set(*coded, threshold) for coded in sets], fields)
 
-        self._all_sets = materialise(map_coded_sets(documents, shingle_words, describe, _SET_SCHEMA))
-        linkable = self._all_sets.where("digest IS NOT NULL")
-        firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("representative"))
-        self._copies = materialise(linkable.join(firsts, "digest").select("doc_id", "representative"))
-        representatives = self._copies.where("doc_id = representative")
-        self._sets = materialise(linkable.join(representatives, "doc_id", "left_semi"))
+        all_sets = materialise(map_coded_sets(documents, shingle_words, describe, _SET_SCHEMA))
+        linkable = all_sets.where("digest IS NOT NULL")
+        first = F.min_by(F.struct("*"), "doc_id").alias("first")
+        self._sets = materialise(linkable.groupBy("digest").agg(first).select("first.*"))
+        firsts = self._sets.select("digest", F.col("doc_id").alias("representative"))
+        self._copies = linkable.join(firsts, "digest").select("doc_id", "representative")
+        self._sizes = all_sets.select("doc_id", "n_shingles")
 
     def membership(self) -> DataFrame:
-        """Each ``doc_id``, its ``n_shingles`` and the ``representative`` of the sets equal to it."""
-        sizes = self._all_sets.select("doc_id", "n_shingles")
-        facts = self._doc_ids.unionByName(sizes, True).unionByName(self._copies, True)
-        return facts.groupBy("doc_id").agg(
-            F.coalesce(F.max("n_shingles"), F.lit(0)).alias("n_shingles"),
-            F.coalesce(F.max("representative"), "doc_id").alias("representative"),
-        )
+        """Each ``doc_id``, its ``n_shingles`` and the ``representative`` of all equal sets."""
+        return self._for_every_document(self._copies)
 
     def links(self) -> DataFrame:
         """Every link between two representatives, ``src`` < ``dst``, with its ``similarity``."""
@@ -84,7 +80,7 @@ class JaccardJoin:
         return self._verify(self._pairs_across_labels(entries))
 
     def groups(self) -> DataFrame:
-        """Each ``doc_id``, its ``n_shingles`` and the least id that links lead to, ``component_id``.
+        """Each ``doc_id``, its ``n_shingles`` and ``component_id``, the least id it is linked to.
 
         A crowd of near copies has far more links than it takes to connect it. So the sets under
         each prefix shingle are first compared with the most central of them. After that, all
@@ -96,26 +92,33 @@ class JaccardJoin:
         spokes = entries.join(hubs.where("n_members > 1"), "code").where("doc_id != hub.doc_id")
         spokes = materialise(spokes)
         with_hub = spokes.select(F.struct("*").alias("one"), F.col("hub").alias("other"))
-        stars = connected_components(self._verify(self._early_enough(with_hub)).select("src", "dst"))
-        stars = materialise(stars.toDF("doc_id", "label"))
+        stars = label_components(self._verify(self._early_enough(with_hub)))
 
         others = _relabel(spokes.where("n_members > 2"), "doc_id", stars).drop("hub", "n_members")
         bridges = self._verify(self._pairs_across_labels(others))
         for end in ("src", "dst"):
             bridges = _relabel(bridges, end, stars).drop(end).withColumnRenamed("label", end)
-        merged = connected_components(bridges.select("src", "dst"))
+        merged = label_components(bridges)
 
         members = _relabel(self._copies, "representative", stars).withColumnRenamed("label", "star")
         members = materialise(_relabel(members, "star", merged).select("doc_id", "label"))
         names = members.groupBy("label").agg(F.min("doc_id").alias("component_id"))
-        named = self.membership().join(members.join(names, "label"), "doc_id", "left")
-        component_id = F.coalesce("component_id", "doc_id").alias("component_id")
-        return named.select("doc_id", "n_shingles", component_id)
+        return self._for_every_document(members.join(names, "label").drop("label"))
+
+    def _for_every_document(self, assigned: DataFrame) -> DataFrame:
+        """All documents with their size and the id that is assigned to them, or else their own."""
+        _, name = assigned.columns
+        facts = self._doc_ids.unionByName(self._sizes, True).unionByName(assigned, True)
+        return facts.groupBy("doc_id").agg(
+            F.coalesce(F.max("n_shingles"), F.lit(0)).alias("n_shingles"),
+            F.coalesce(F.max(name), "doc_id").alias(name),
+        )
 
     def _prefix_entries(self) -> DataFrame:
         """The shared shingles among each set's rarest, of which any similar set holds one."""
-        size, share = F.col("n_shingles"), self._threshold
-        spare = F.expr(f"n_shingles * {share.denominator - share.numerator} DIV {share.denominator}")
+        size = F.col("n_shingles")
+        slack = 1 - self._threshold
+        spare = F.expr(f"n_shingles * {slack.numerator} DIV {slack.denominator}")
         prefix = F.slice(F.reverse(F.flatten("segments")), 1, spare + 1 - F.col("n_private"))
         entries = self._sets.select("doc_id", size, "n_private", F.posexplode(prefix))
         position = (F.col("n_private") + F.col("pos")).alias("position")
@@ -158,11 +161,13 @@ class JaccardJoin:
     def _verify(self, candidates: DataFrame) -> DataFrame:
         """Count each pair's overlap fragment by fragment, sum it, and keep the similar pairs."""
         segments = self._sets.select("doc_id", F.posexplode("segments").alias("fragment", "codes"))
-        segments = segments.where(F.size("codes") > 0)
-        both = candidates.join(segments.toDF("src", "fragment", "src_codes").hint("merge"), "src")
-        others = segments.toDF("dst", "fragment", "dst_codes").hint("merge")
+        segments = segments.where(F.size("codes") > 0).hint("merge")
+        fragments = F.lit(list(range(len(FRAGMENT_PIVOTS) + 1)))
+        pairs = candidates.withColumn("fragment", F.explode(fragments))
+        for end in ("src", "dst"):
+            pairs = pairs.join(segments.toDF(end, "fragment", f"{end}_codes"), [end, "fragment"])
         partial_overlap = F.size(F.array_intersect("src_codes", "dst_codes"))
-        by_pair = both.join(others, ["dst", "fragment"]).groupBy("src", "dst", "both_sizes")
+        by_pair = pairs.groupBy("src", "dst", "both_sizes")
         overlaps = by_pair.agg(F.sum(partial_overlap).alias("overlap"))
         similar = overlaps.where(self._is_enough(F.col("overlap"), F.col("both_sizes")))
         return similar.selectExpr("src", "dst", "overlap / (both_sizes - overlap) AS similarity")
@@ -201,6 +206,6 @@ def _cut_set(doc_id: int, n_shingles: int, codes: np.ndarray, threshold: Fractio
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Add the ``label`` that a table of two columns gives the column's value, or else that value."""
+    """Add the ``label`` that ``labels`` give the column's value, or else that value."""
     labelled = rows.join(labels.toDF(column, "label"), column, "left")
     return labelled.withColumn("label", F.coalesce("label", column))
