@@ -166,7 +166,8 @@ class AttentionModel:
         d_sum += attention.swapaxes(1, 2) @ d_mixed
         d_sum += d_scores.swapaxes(1, 2) @ queries
         grads["positions"] = d_sum.sum(axis=0)
-        grads["symbols"] = _sum_by_key(d_sum.reshape(hidden.shape), inputs.ravel(), len(self._class_of))
+        d_embedded = d_sum.reshape(hidden.shape)
+        grads["symbols"] = _sum_by_key(d_embedded, inputs.ravel(), len(self._class_of))
         return grads
 
     def _batches(

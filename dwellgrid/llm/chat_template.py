@@ -9,6 +9,7 @@ import math
 import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 
 END_OF_TURN = "</s>"
 # The markers of this template and of other common ones, and the start of an escape.
@@ -26,7 +27,7 @@ _MARKER_TOKENS = 4
 
 @dataclass(frozen=True)
 class TokenCosts:
-    """How many tokens the model's encoders make of an attachment. Unknown sizes cost the default."""
+    """How many tokens the encoders make of an attachment. Unknown sizes cost the default."""
 
     patch_pixels: int = 28
     max_image_side: int = 1344
@@ -141,7 +142,8 @@ class Flattener:
         costs = self._costs
         sides = [_size(side, costs.default_image_side) for side in (part.width, part.height)]
         longest = max(*sides, costs.max_image_side)
-        patches = (-(-side * costs.max_image_side // (longest * costs.patch_pixels)) for side in sides)
+        scale = Fraction(costs.max_image_side, longest * costs.patch_pixels)
+        patches = (math.ceil(side * scale) for side in sides)
         self._attach("image", part, math.prod(patches))
 
     def visit_audio(self, part: Audio) -> None:

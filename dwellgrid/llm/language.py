@@ -112,7 +112,8 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         for lang in block["lang"].unique():
             texts = block["text"].filter(pc.equal(block["lang"], lang))
             ngrams, counts = counter.count(" ".join(texts.to_pylist()))
-            yield pa.record_batch([pa.repeat(lang, len(ngrams)), ngrams, counts], ["lang", "ngram", "n"])
+            langs = pa.repeat(lang, len(ngrams))
+            yield pa.record_batch({"lang": langs, "ngram": ngrams, "n": counts})
 
 
 class _Matcher:

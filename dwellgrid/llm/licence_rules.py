@@ -19,7 +19,7 @@ SENTENCES = {
     "DENIAL": f"(?:not|never|no longer)(?: be| been)? {_GRANTED} under(?: (?!but )[a-z0-9]++)*+",
     "MIT_GRANT": "permission is hereby granted free of charge to any person obtaining a copy",
     "MIT_CONDITION": "copyright notice and this permission notice shall be included in all copies",
-    "ISC_GRANT": "permission to use copy modify and(?: or)? distribute this software for any purpose",
+    "ISC_GRANT": "permission to use copy modify and(?: or)? distribute this software for any",
     "ISC_CONDITION": "copyright notice and this permission notice appear in all copies",
     "BSD_GRANT": "redistribution and use in source and binary forms with or without modification",
     "BSD_SOURCE": "redistributions of source code must retain the above copyright notice",
@@ -55,7 +55,7 @@ SENTENCES = {
     "CC_VERSION_3": "(?<=_NOTICE )(?:license )?(?:version )?3 0",
     "CC_VERSION_4": "(?<=_NOTICE )(?:license )?(?:version )?4 0",
     "CC0_NOTICE": f"{_UNDER} (?:cc0|creative commons zero)",
-    "NO_WARRANTY": "as is(?: basis)? (?:without|and any express|and the author)|without any warranty",
+    "NO_WARRANTY": "as is(?: basis)? (?:without|and any|and the author)|without any warranty",
     "NO_LIABILITY": "in no event (?:shall|will) the",
     "COPYRIGHT": "copyright(?: c)? [0-9]{4}",
     "ALL_RIGHTS_RESERVED": "all rights reserved",
@@ -63,8 +63,8 @@ SENTENCES = {
 
 # A sentence is looked at only if it has one of these words, or their stems.
 LEGAL_WORDS = (
-    "advertising|copyright|licen[cs]e|liable|misrepresented|permission|redistribut|reserved|under\\b"
-    "|unencumbered|warrant"
+    "advertising|copyright|licen[cs]e|liable|misrepresented|permission|redistribut|reserved"
+    r"|under\b|unencumbered|warrant"
 )
 # A sentence that is not known but has one of these may change the terms, and so breaks a sequence.
 BINDING_WORDS = "licens|permission|redistribut"

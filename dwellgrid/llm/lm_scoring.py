@@ -25,8 +25,9 @@ from dwellgrid.sources.scratch import materialise
 TOKENS_PER_SHARD = 1_000_000
 AVERAGE_FAN_IN = 16
 
-_BLOCK_BYTES = 6 * MIB
+_BLOCK_BYTES = 8 * MIB
 _WINDOWS_PER_SCORING_BATCH = 512
+_ROW_FIELDS = "doc_id long, text_hash long, is_training boolean"
 _COPY_SCHEMA = "shard long, n_tokens long, weights binary"
 
 
@@ -76,7 +77,7 @@ def encode_subwords(
             yield block.drop_columns("text").append_column("ids", ids)
 
     texts = texts_of(documents, text_hash(), is_training.eqNullSafe(True).alias("is_training"))
-    encoded = texts.mapInArrow(encode, "doc_id long, text_hash long, is_training boolean, ids binary")
+    encoded = texts.mapInArrow(encode, f"{_ROW_FIELDS}, ids binary")
     return Subwords(materialise(encoded), Encoder(shared.value).n_ids)
 
 
@@ -119,14 +120,14 @@ def score_texts(
                 offsets, symbols = _sequences(block["ids"], symbol_of)
                 windows = cut_windows(offsets, shape.context, shape.overlap)
                 log_probs = network.score(symbols, windows, _WINDOWS_PER_SCORING_BATCH)
-                totals = np.add.reduceat(log_probs, offsets[:-1] - np.arange(len(block)), dtype=float)
+                first_scores = offsets[:-1] - np.arange(len(block))
+                totals = np.add.reduceat(log_probs, first_scores, dtype=float)
                 totals += np.add.reduceat(log_shares.take(symbols), offsets[:-1])
                 block = block.drop_columns("ids")
                 block = block.append_column("n_subwords", pa.array(np.diff(offsets) - 2))
                 yield block.append_column("score", pa.array(totals / math.log(10)))
 
-    schema = "doc_id long, text_hash long, is_training boolean, n_subwords long, score double"
-    return subwords.table.mapInArrow(score, schema)
+    return subwords.table.mapInArrow(score, f"{_ROW_FIELDS}, n_subwords long, score double")
 
 
 def _untrained_model(training: DataFrame, n_ids: int, shape: ModelShape) -> LanguageModel:
@@ -183,7 +184,7 @@ def _train_phase(
         return model.weights
     flat = np.frombuffer(_average(last_copies)["weights"][0].as_py(), np.float32)
     parts = np.split(flat, np.cumsum([values.size for values in model.weights.values()]))
-    return {name: part.reshape(old.shape) for (name, old), part in zip(model.weights.items(), parts)}
+    return {name: new.reshape(old.shape) for (name, old), new in zip(model.weights.items(), parts)}
 
 
 def _average(copies: pa.Table) -> pa.Table:

@@ -49,13 +49,16 @@ def vote_on_candidates(documents: DataFrame) -> DataFrame:
     clues = {kind.clue: f"clue_{number}" for number, kind in enumerate(_KINDS)}
     text = F.col("text").cast("string")
     texts = documents.select(
-        row_key(), text.alias("text"), *(text.rlike(clue).alias(name) for clue, name in clues.items())
+        row_key(),
+        text.alias("text"),
+        *(text.rlike(clue).alias(name) for clue, name in clues.items()),
     )
     matches = (
         F.when(F.col(clues[kind.clue]), F.regexp_extract_all("text", F.lit(kind.pattern), 0))
         for kind in _KINDS
     )
-    by_kind = texts.select("key", "text", F.posexplode(F.array(*matches)).alias("kind_no", "values"))
+    each_kind = F.posexplode(F.array(*matches)).alias("kind_no", "values")
+    by_kind = texts.select("key", "text", each_kind)
 
     # The text between the matches gives their context and, summed up, their positions.
     gaps = F.split("text", F.lit([kind.pattern for kind in _KINDS])[F.col("kind_no")])
@@ -120,7 +123,8 @@ def redact(documents: DataFrame, spans: DataFrame) -> DataFrame:
         kept = F.substr(text, cut["reach"] + 1, cut["start"] - cut["reach"])
         return F.concat(kept, cut["mark"])
 
-    redacted = F.concat_ws("", F.transform("cuts", up_to_mark), F.substr(text, F.col("last_end") + 1))
+    rest = F.substr(text, F.col("last_end") + 1)
+    redacted = F.concat_ws("", F.transform("cuts", up_to_mark), rest)
     rows = documents.select(row_key(), F.struct("*").alias("row")).join(cuts, "key", "left")
     rows = rows.select("row", F.when(F.col("cuts").isNotNull(), redacted).alias("redacted"))
     row = F.col("row").withField("text", F.coalesce("redacted", text))

@@ -64,7 +64,10 @@ def top_inner_products(
         merged = F.slice(F.sort_array(F.flatten(F.collect_list("best"))), 1, k).alias("best")
         lists = lists.groupBy("query_id", (F.col("shard") % n_shards).alias("shard")).agg(merged)
     return lists.select("query_id", F.posexplode("best")).select(
-        "query_id", (F.col("pos") + 1).alias("rank"), "col.vec_id", (-F.col("col.cost")).alias("score")
+        "query_id",
+        (F.col("pos") + 1).alias("rank"),
+        "col.vec_id",
+        F.negative("col.cost").alias("score"),
     )
 
 
@@ -99,7 +102,8 @@ def _search_shard(block: pa.Table, shard: pa.Table, k: int) -> tuple[np.ndarray,
             _merge_tile(scores[rows], places[rows], tile, first)
 
     is_found = scores > _LONG.min
-    best = pa.StructArray.from_arrays([-scores[is_found], ids[places[is_found]]], ["cost", "vec_id"])
+    fields = [-scores[is_found], ids[places[is_found]]]
+    best = pa.StructArray.from_arrays(fields, ["cost", "vec_id"])
     return query_ids, as_lists(offsets_of(is_found.sum(axis=1)), best)
 
 

@@ -16,7 +16,7 @@ from dwellgrid.sources.scratch import materialise, materialise_measured
 MAX_FREQUENT_WORDS = 2**22
 MAX_FREQUENT_WORD_BYTES = 64
 
-_BLOCK_BYTES = 6 * MIB
+_BLOCK_BYTES = 8 * MIB
 # No word holds white space, so this stands for the token that ends every text.
 _END = " "
 _KEYS = ("doc_id", "text_hash")
@@ -96,6 +96,7 @@ def _score_frequent(block: pa.RecordBatch, frequent: pa.Table, n_ends: int) -> p
     counts = frequent["c"].take(pc.index_in(words.distinct, frequent["word"].combine_chunks()))
     counts = counts.fill_null(-1).to_numpy()
     rare = np.flatnonzero((counts < 0).take(words.places))
+    rare_words = words.distinct.take(words.places[rare])
     owners = np.repeat(np.arange(len(block)), np.diff(words.offsets))
 
     def total(values: np.ndarray) -> np.ndarray:
@@ -107,6 +108,6 @@ def _score_frequent(block: pa.RecordBatch, frequent: pa.Table, n_ends: int) -> p
             "n_tokens": np.diff(words.offsets) + 1,
             "n_known": total(counts > 0).astype(np.int64) + (n_ends > 0),
             "gain": total(np.log10(np.maximum(counts, 0) + 1)) + np.log10(n_ends + 1),
-            "rare": as_lists(rare.searchsorted(words.offsets), words.distinct.take(words.places[rare])),
+            "rare": as_lists(rare.searchsorted(words.offsets), rare_words),
         }
     )

@@ -1,4 +1,4 @@
-"""Formatted conversations, worked out by hand and read back. All turns are made up for the tests."""
+"""Formatted conversations, by hand and read back. All turns are made up for the tests."""
 
 import hashlib
 import random
@@ -7,7 +7,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from dwellgrid.llm.chat import PART_TYPE, audit_conversations, format_conversations, parts_of_markdown
+from dwellgrid.llm.chat import (
+    PART_TYPE,
+    audit_conversations,
+    format_conversations,
+    parts_of_markdown,
+)
 from dwellgrid.llm.chat_template import CONTROL_STRINGS, escape, unescape
 from tests.building import frame
 from tests.comparing import records, tuples
@@ -19,7 +24,8 @@ FRAGMENTS = [*CONTROL_STRINGS, *"<|>[]&#;/\n🙂", "60", "&#60;", "<|image_1|>",
 def format_texts(spark, rows, **options):
     clashes = dict.fromkeys(["turn_block", "segment_no", "n_tokens"], F.lit("extra"))
     turns = frame(spark, f"{TURNS}, text string", rows).withColumns(clashes).repartition(3)
-    return format_conversations(turns.withColumn("parts", parts_of_markdown(F.col("text"))), **options)
+    typed = turns.withColumn("parts", parts_of_markdown(F.col("text")))
+    return format_conversations(typed, **options)
 
 
 def sha256(text: str) -> str:

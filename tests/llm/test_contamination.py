@@ -32,7 +32,8 @@ def test_every_contained_item_is_found_with_its_exact_share(spark, threshold, bl
     texts.append(f"{items[0]} {'la ' * 7} {items[9]}")
     benchmark = frame(spark, BENCHMARK, [*enumerate(items), (0, items[0])])
 
-    found = find_benchmark_items(documents(spark, enumerate(texts)), benchmark, threshold, 5, block_bytes)
+    docs = documents(spark, enumerate(texts))
+    found = find_benchmark_items(docs, benchmark, threshold, item_block_bytes=block_bytes)
     wanted = [(number, own) for number, own in enumerate(map(shingles, items)) if own]
     shares = [
         (doc_id, item_id, len(own & held) / len(own))

@@ -18,7 +18,10 @@ def labelled(seed: int, n_words: int) -> list[tuple]:
 def ranked(texts: list[str], size: int) -> dict[str, int]:
     words = "".join(c if c.isalpha() else " " for c in " ".join(texts).lower()).split()
     counts = Counter(
-        f" {word} "[i : i + n] for word in words for n in (1, 2, 3) for i in range(len(word) + 3 - n)
+        f" {word} "[i : i + n]
+        for word in words
+        for n in (1, 2, 3)
+        for i in range(len(word) + 3 - n)
     )
     counts.pop(" ", None)
     order = sorted(counts, key=lambda ngram: (-counts[ngram], len(ngram), ngram))

@@ -29,12 +29,12 @@ CASES = [
     ("junk%%%\nLicensed under CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "non_commercial"),
     ("Shared under a Creative Commons Attribution-ShareAlike licence", ["CC-BY-SA"], "copyleft"),
     ("Licensed under the Apache License, Version 2.0.", ["Apache-2.0"], "permissive"),
-    ("It is licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"], "copyleft"),
+    ("Licensed under the GNU General Public License, version 3.", ["GPL-3.0-only"], "copyleft"),
     ("// SPDX-License-Identifier: LGPL-2.1-or-later", ["LGPL-2.1-or-later"], "copyleft"),
     (
-        "You can redistribute it and/or modify it under the terms of the GNU General Public License "
-        "as published by the Free Software Foundation; either version 2 of the License, or (at "
-        "your option) any later version.",
+        "You can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation; either version 2 of the License, "
+        "or (at your option) any later version.",
         ["GPL-2.0-or-later"],
         "copyleft",
     ),

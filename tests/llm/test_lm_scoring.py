@@ -96,7 +96,8 @@ def test_word_scores_are_exact_whichever_words_are_broadcast(spark, max_frequent
     texts = [None, "", " \n", "É é A a\x0ba\xa0a", "z" * 5000 + " " + "z" * 5000]
     texts += [prose(rng, rng.choice([2, 40, 3000])) for _ in range(40)]
     rows = [*enumerate(texts), (7, texts[7]), (9, texts[9]), (7, "same id"), (None, "no id")]
-    counts = Counter(x for i, text in rows if i is not None and i % 3 for x in [*plain_words(text), 0])
+    training = [text for doc_id, text in rows if doc_id is not None and doc_id % 3]
+    counts = Counter(token for text in training for token in [*plain_words(text), 0])
     scale = counts.total() + len(counts) + 1
 
     def scored(doc_id: int | None, text: str | None) -> tuple:
@@ -104,6 +105,7 @@ def test_word_scores_are_exact_whichever_words_are_broadcast(spark, max_frequent
         score = sum(math.log10((count + 1) / scale) for count in found)
         return doc_id, len(found), sum(map(bool, found)), counts.total(), round(score, 5)
 
-    scores = score_by_word_counts(documents(spark, rows), F.col("doc_id") % 3 > 0, max_frequent_words)
+    docs = documents(spark, rows)
+    scores = score_by_word_counts(docs, F.col("doc_id") % 3 > 0, max_frequent_words)
     rounded = scores.withColumn("base_score", F.round("base_score", 5)).drop("text_hash")
     assert Counter(tuples(rounded)) == Counter(scored(*row) for row in set(rows))

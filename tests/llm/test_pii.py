@@ -63,7 +63,8 @@ def test_base_spans_equal_those_of_the_plain_patterns(spark):
 
 
 def test_long_runs_neither_overflow_the_stack_nor_hide_what_follows(spark):
-    runs = ["7" * 300_000, "7 " * 150_000, "a" * 300_000 + "@", "+1" + "(" * 300_000, "Ab " * 99_999]
+    n = 150_000
+    runs = ["77" * n, "7 " * n, "aa" * n + "@", "+1" + "((" * n, "Ab " * n]
     docs = documents(spark, [(len(run), f"{run}, me@example.org") for run in runs])
     found = tuples(summarise_spans(docs, find_spans(docs)), "doc_id", "spans")
     assert found == sorted((len(run), f"email:{len(run) + 2}:{len(run) + 16}") for run in runs)
@@ -97,7 +98,8 @@ def test_the_votes_add_personal_spans_and_leave_their_lookalikes(spark):
 
 
 def test_redaction_keeps_every_row_and_column(spark):
-    rows = [(1, "a@b.c!", "en", "s", 6)] * 2 + [(1, "x a@b.c"), (None, "1.2.3.4"), (2, None), (3, "")]
+    rows = [(1, "a@b.c!", "en", "s", 6)] * 2
+    rows += [(1, "x a@b.c"), (None, "1.2.3.4"), (2, None), (3, "")]
     docs = documents(spark, rows)
     redacted = redact(docs, find_spans(docs))
     assert redacted.dtypes == docs.dtypes

@@ -15,7 +15,7 @@ from dwellgrid.llm.warc_format import MalformedArchiveError, read_chunks
 from tests.building import frame
 from tests.comparing import records, tuples
 
-RECORDS = "record_id string, priority bigint, payload binary, target_uri string, content_type string"
+RECORDS = "record_id string, priority long, payload binary, target_uri string, content_type string"
 
 
 def archived(spark, rows, folder, **options):
@@ -76,7 +76,8 @@ def resource(payload: bytes, digest: str = "") -> bytes:
 
 def test_a_plain_foreign_archive_is_read_and_a_wrong_digest_shows(spark, tmp_path):
     path = tmp_path / "other.warc"
-    path.write_bytes(resource(b"abc") + resource(b"abcd", f"WARC-Payload-Digest: sha1:{'A' * 32}\r\n"))
+    wrong_digest = f"WARC-Payload-Digest: sha1:{'A' * 32}\r\n"
+    path.write_bytes(resource(b"abc") + resource(b"abcd", wrong_digest))
     summary = summarise_records(read_archives(frame(spark, "path string", [(str(path),), (None,)])))
     found = tuples(summary, "record_type", "payload_bytes", "is_intact")
     assert found == [("resource", 3, True), ("resource", 4, False)]
