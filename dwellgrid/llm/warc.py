@@ -47,7 +47,8 @@ def mark_revisits(records: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> Dat
     digests = materialise(digests.dropna(subset="record_id"))
     last = F.max(F.struct("priority", "record_id"))["record_id"].alias("original")
     originals = digests.groupBy("digest").agg(last, F.count("*").alias("n")).where("n > 1")
-    revisits = digests.join(originals, "digest").where("record_id != original")
+    # Stored before it is joined back, so that Spark can split a hot digest.
+    revisits = digests.join(materialise(originals), "digest").where("record_id != original")
     revisits = materialise(revisits.select("record_id", "digest", "original").distinct())
 
     is_same = (F.col("row.record_id") == F.col("record_id")) & (
