@@ -8,6 +8,7 @@ gives a lower limit for the true minimum. This repeats until a trial centre is c
 
 import math
 from functools import reduce
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,7 @@ _SECTORS = 256
 _RING_GROWTH = 1.1
 _INNERMOST_RING = 1e-9
 _MAX_TRIALS = 50
+_MAX_CUTS = 1_000
 
 
 def median_centres(
@@ -62,7 +64,7 @@ def median_centres(
 def _condense(points: DataFrame) -> DataFrame:
     """The centroids of polar bins around ``cx``, ``cy``, with their points' exact distances."""
     centre, point = Point.at("cx", "cy"), Point.at("x", "y")
-    radius = centre.distance(point)
+    radius = F.hypot(point.x - centre.x, point.y - centre.y)
     sector = F.floor(F.atan2(point.y - centre.y, point.x - centre.x) * (_SECTORS / math.tau))
     ring = F.floor(F.log(_RING_GROWTH, F.greatest(radius, F.lit(_INNERMOST_RING))))
     return points.groupBy("key", "cx", "cy", sector.alias("sector"), ring.alias("ring")).agg(
@@ -75,42 +77,53 @@ def _condense(points: DataFrame) -> DataFrame:
 
 def _solve(points: DataFrame, tolerance: float, *measures: Column) -> DataFrame:
     groups = points.groupBy("key").agg(
-        F.sort_array(F.collect_list(F.struct("x", "y", "weight"))).alias("points"),
+        F.sort_array(F.collect_list(F.struct("weight", "x", "y"))).alias("points"),
         F.sum("weight").alias("sum_weight"),
         *measures,
     )
     return groups.withColumn("best", _median_of("points", tolerance)).drop("points")
 
 
-def _median_of(points: str, tolerance: float, max_cuts: int = 400) -> Column:
+def _median_of(points: str, tolerance: float) -> Column:
     """The median of an array of weighted points, by the ellipsoid method.
 
     An ellipse known to hold the median is halved across the slope at its centre and enclosed
     anew. Unlike Weiszfeld's iteration, this is no slower for a subscriber torn evenly between
-    two places, and the slope yields a ``lower_limit`` that tells when to stop.
+    two places, and the slope yields a ``lower_limit`` that tells when to stop. A group that does
+    not get there raises an error.
     """
+    max_cuts = _MAX_CUTS
 
     @F.arrow_udf("x double, y double, mean_distance double, lower_limit double")
     def median(groups: pa.Array) -> pa.Array:
         sizes = groups.value_lengths().to_numpy()
-        x, y, weight = (field.to_numpy() for field in groups.flatten().flatten())
+        weight, x, y = (field.to_numpy() for field in groups.flatten().flatten())
         starts = np.cumsum(sizes) - sizes
         share = weight / np.add.reduceat(weight, starts).repeat(sizes)
-        places = np.stack([x, y])
-        low, high = (limit.reduceat(places, starts, axis=1) for limit in (np.minimum, np.maximum))
+
+        def mean_length(vectors: np.ndarray) -> np.ndarray:
+            return np.add.reduceat(share * np.hypot(*vectors), starts)
+
+        # Each group is seen from its heaviest point, the first candidate, in units of the mean
+        # distance from there. The median then lies within 2 of the origin at any magnitude.
+        origin = np.stack([x, y])[:, starts + sizes - 1]
+        places = np.stack([x, y]) - origin.repeat(sizes, axis=1)
+        unit = mean_length(places)
+        places /= np.where(unit > 0, unit, 1).repeat(sizes)
 
         # The ellipse is the image of the unit disc under ``axes``, moved to ``centre``.
-        centre = (low + high) / 2
-        axes = np.eye(2)[:, :, None] * np.hypot(*(high - low)) / 2
-        best, least, lower_limit = centre, np.full(len(sizes), np.inf), np.zeros(len(sizes))
-        for _ in range(max_cuts):
-            is_open = least > (1 + tolerance) * lower_limit
+        centre, axes = np.zeros_like(origin), np.eye(2)[:, :, None] * np.full(len(sizes), 2)
+        best, least, lower_limit = centre, mean_length(places), np.zeros(len(sizes))
+        for n_cuts in count():
+            is_open = ~(least <= (1 + tolerance) * lower_limit)
             if not is_open.any():
                 break
+            if n_cuts == max_cuts:
+                raise ArithmeticError(f"{is_open.sum()} median centres did not settle")
             away = centre.repeat(sizes, axis=1) - places
-            lengths = np.sqrt(away[0] * away[0] + away[1] * away[1])
+            lengths = np.hypot(*away)
             mean = np.add.reduceat(share * lengths, starts)
-            slope = np.add.reduceat(away * (share / np.maximum(lengths, 1e-150)), starts, axis=1)
+            slope = np.add.reduceat(away * (share / np.maximum(lengths, 1e-300)), starts, axis=1)
             uphill = np.einsum("ijn,in->jn", axes, slope)
             drop = np.hypot(*uphill)
 
@@ -122,7 +135,10 @@ def _median_of(points: str, tolerance: float, max_cuts: int = 400) -> Column:
             step = np.einsum("ijn,jn->in", axes, uphill)
             centre = centre - step / 3
             axes = math.sqrt(4 / 3) * axes + (2 / 3 - math.sqrt(4 / 3)) * step[:, None] * uphill
+
+        best = origin + best * unit
+        mean = mean_length(np.stack([x, y]) - best.repeat(sizes, axis=1))
         names = ["x", "y", "mean_distance", "lower_limit"]
-        return pa.StructArray.from_arrays([*best, least, lower_limit], names)
+        return pa.StructArray.from_arrays([*best, mean, lower_limit * unit], names)
 
     return median(points)

@@ -181,3 +181,19 @@ def test_condensed_groups_get_as_good_a_median_as_direct_ones(spark):
         assert condensed[key]["mean_distance"] == pytest.approx(row["mean_distance"], rel=1e-3)
     assert condensed["still"] == direct["still"]
     assert (direct["still"]["x"], direct["still"]["mean_distance"]) == (0.1, 0)
+
+
+@pytest.mark.parametrize("direct_points", [1000, 1])
+def test_medians_are_accurate_at_tiny_and_huge_distances(spark, direct_points):
+    rows = [("close", 5000, 7000, 3000), ("close", 5000 + 2**-20, 7000, 1)]
+    rows += [("far", 1, 2, 5), ("far", 3, 2, 4), ("far", 1e200, 2, 1)]
+    points = frame(spark, "key string, x double, y double, weight bigint", rows)
+    centres = median_centres(points, direct_points=direct_points)
+    found = dict(tuples(centres, "key", "mean_distance"))
+    assert found == pytest.approx({"close": 2**-20 / 3001, "far": 1e199}, rel=1e-3, abs=0)
+
+
+def test_a_median_that_does_not_settle_raises_an_error(spark):
+    points = frame(spark, "key int, x double, y double, weight int", [(1, 0, 0, 1), (1, 5, 1, 2)])
+    with pytest.raises(Exception, match="did not settle"):
+        median_centres(points, tolerance=-0.5).collect()
