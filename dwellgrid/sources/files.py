@@ -1,5 +1,7 @@
 """Folder listings and small text files, on any file system that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -33,6 +35,20 @@ class Folder:
             if name.startswith(f"{column}=")
         }
 
+    def matching(self, pattern: str) -> list[str]:
+        """The entries whose names below this folder match a glob pattern."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path)
+        statuses = self._files.globStatus(self._to_path(f"{literal}/{pattern}")) or []
+        depth = pattern.count("/") + 1
+        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in statuses]
+
+    def file_stamp(self) -> str:
+        """The size and time of the file at this path; empty if it is a folder or a pattern."""
+        if not self._files.isFile(self._to_path(self.path)):
+            return ""
+        status = self._files.getFileStatus(self._to_path(self.path))
+        return f"{status.getLen()} bytes at {status.getModificationTime()}"
+
     def read_text(self, name: str) -> str:
         """The content of a small file."""
         stream = self._files.open(self._entry(name))
@@ -52,6 +68,7 @@ class Folder:
 
     def rename(self, old: str, new: str) -> None:
         """Give an entry a name that is not yet taken."""
+        self._files.mkdirs(self._entry(new).getParent())
         if self.has(new) or not self._files.rename(self._entry(old), self._entry(new)):
             raise FileExistsError(f"{self.child(new)} was written by another job")
 

@@ -1,22 +1,26 @@
 """Named layers in open file formats.
 
 The layer ``pings`` in a folder is the file or subfolder ``pings.parquet``, ``pings.orc``,
-``pings.json`` or ``pings.csv``.
+``pings.json`` or ``pings.csv``, unless it is given an address of its own.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
+from dwellgrid.sources.addresses import CATALOG_TABLE, SAVED_RESULT, Address, Inputs, address_of
 from dwellgrid.sources.csv_fields import CSV_OPTIONS, decode_fields, encode_fields, encoded_schema
 from dwellgrid.sources.files import Folder
 from dwellgrid.sources.schemas import LAYER_SCHEMAS
+from dwellgrid.sources.store import Table, TableStore
 
 _TEXT_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]", "mode": "FAILFAST"}
 
-# The supported formats with their options, in the order in which a layer is looked for.
+# The supported formats with their options.
 FORMATS = {
     "parquet": {},
     "orc": {},
@@ -30,11 +34,7 @@ class MissingColumnsError(ValueError):
 
 
 def read_layer(
-    spark: SparkSession,
-    folder: str,
-    name: str,
-    file_format: str | None = None,
-    schema: str | None = None,
+    spark: SparkSession, inputs: Inputs, name: str, schema: str | None = None
 ) -> DataFrame:
     """Read a layer with its declared schema, or with the given one.
 
@@ -42,43 +42,87 @@ def read_layer(
     This raises ``MissingColumnsError`` instead. Column names may differ in case and order, and
     further columns are ignored.
     """
-    place = Folder(spark, folder)
-    file_format = file_format or _find_format(place, name)
-    path = place.child(f"{name}.{file_format}")
-    declared = StructType.fromDDL(schema or LAYER_SCHEMAS[name])
-    reader = spark.read.format(file_format).options(**FORMATS[file_format])
+    return _open(spark, spark.read, address_of(spark, inputs, name), name, schema)
 
-    if file_format == "json":
-        present = _json_keys(spark, path, declared)
-    else:
-        present = reader.load(path).columns
-    if missing := _missing(declared, present):
-        raise MissingColumnsError(f"layer {name} at {path} lacks {', '.join(missing)}")
 
-    if file_format == "csv":
-        return decode_fields(reader.schema(encoded_schema(declared, present)).load(path), declared)
-    if file_format == "json":
-        return reader.schema(_as_spelt(declared, present)).load(path).toDF(*declared.names)
-    return reader.schema(declared).load(path)
+def stream_layer(spark: SparkSession, inputs: Inputs, name: str, **options: object) -> DataFrame:
+    """The same rows as a stream, with those that are added later; ``options`` go to its source."""
+    address = address_of(spark, inputs, name)
+    if address.kind == SAVED_RESULT:
+        raise ValueError(f"layer {name} is a saved result, which cannot be read as a stream")
+    return _open(spark, spark.readStream.options(**options), address, name)
 
 
 def write_layer(
     layer: DataFrame, folder: str, name: str, file_format: str = "parquet", append: bool = False
-) -> None:
-    """Save a layer so that ``read_layer`` gives back exactly its rows.
+) -> str:
+    """Save a layer so that ``read_layer`` gives back exactly its rows. Returns its address.
 
     An existing layer is never overwritten: the call fails unless it is to ``append``.
     """
+    path = f"{folder}/{name}.{file_format}"
     rows = encode_fields(layer) if file_format == "csv" else layer
     writer = rows.write.format(file_format).options(**FORMATS[file_format])
-    writer.mode("append" if append else "errorifexists").save(f"{folder}/{name}.{file_format}")
+    writer.mode("append" if append else "errorifexists").save(path)
+    return path
+
 
+def publish_layers(
+    layers: Mapping[str, DataFrame], folder: str, file_format: str = "parquet"
+) -> dict[str, str]:
+    """Save layers by name as plain folders that any tool can open, in place of earlier ones.
 
-def _find_format(place: Folder, name: str) -> str:
-    for file_format in FORMATS:
-        if place.has(f"{name}.{file_format}"):
-            return file_format
-    raise FileNotFoundError(f"no layer {name} in {place.path} as any of {', '.join(FORMATS)}")
+    All are written aside first and then renamed into place, so a layer's folder never holds an
+    unfinished or outdated file. What they replace is kept under ``_superseded``. Returns the
+    address of each layer.
+    """
+    run = uuid4().hex
+    for name, layer in layers.items():
+        write_layer(layer, f"{folder}/_drafts/{run}", name, file_format)
+    for name, layer in layers.items():
+        place, entry = Folder(layer.sparkSession, folder), f"{name}.{file_format}"
+        if place.has(entry):
+            place.rename(entry, f"_superseded/{run}/{entry}")
+        place.rename(f"_drafts/{run}/{entry}", entry)
+    return {name: f"{folder}/{name}.{file_format}" for name in layers}
+
+
+def _open(
+    spark: SparkSession,
+    reader: DataFrameReader | DataStreamReader,
+    address: Address,
+    name: str,
+    schema: str | None = None,
+) -> DataFrame:
+    kind, path = address
+    schema = schema or LAYER_SCHEMAS[name]
+    declared = StructType.fromDDL(schema)
+    if kind == SAVED_RESULT:
+        saved, table = TableStore(spark, path).current(), Table(name, schema)
+        if not saved.has(table):
+            raise FileNotFoundError(f"no saved table {name} in {path}")
+        return saved.read(table)
+
+    if kind == CATALOG_TABLE:
+        present = spark.table(path).columns
+    elif kind == "json":
+        present = _json_keys(spark, path, declared)
+    else:
+        present = spark.read.load(path, kind, **FORMATS[kind]).columns
+    if missing := _missing(declared, present):
+        raise MissingColumnsError(f"layer {name} at {path} lacks {', '.join(missing)}")
+    if kind == CATALOG_TABLE:
+        return reader.table(path).to(declared)
+
+    reader = reader.format(kind).options(**FORMATS[kind])
+    if isinstance(reader, DataStreamReader) and Folder(spark, path).file_stamp():
+        # A stream reads folders and patterns only; this pattern matches just the one file.
+        path = f"{path[:-1]}[{path[-1]}]"
+    if kind == "csv":
+        return decode_fields(reader.schema(encoded_schema(declared, present)).load(path), declared)
+    if kind == "json":
+        return reader.schema(_as_spelt(declared, present)).load(path).toDF(*declared.names)
+    return reader.schema(declared).load(path)
 
 
 def _missing(declared: StructType, present: Iterable[str]) -> list[str]:

@@ -27,4 +27,7 @@ LAYER_SCHEMAS = {
         weighted_signal_strength_dbm double, weighted_signal_strength_category string,
         weighted_signal_strength_label string, shape string""",
     "study_zones": f"zone_id bigint, zone_name string, zone_kind string, rings {RINGS}",
+    "points_of_interest": "poi_id bigint, poi_name string, category string, x double, y double",
+    "roads": f"road_id bigint, road_class string, paths {RINGS}",
+    "built_up_areas": f"area_id bigint, rings {RINGS}",
 }

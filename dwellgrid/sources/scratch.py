@@ -35,7 +35,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new path in the shared folder, removed when the application or the short-lived block ends."""
+    """A new folder in the shared one, removed when the application or short-lived block ends."""
     folder = Folder(spark, shared_folder(spark))
     name = f"{purpose}-{uuid4().hex}"
     folder.make(name)

@@ -2,8 +2,8 @@
 
 Overwriting a Parquet folder in place shows readers half a table, and loses it if the job stops.
 So Spark writes every change to a new folder, and a small numbered commit file then lists the
-folders that make up each table. Readers follow the latest commit. Nothing is overwritten or
-deleted, and a store takes one writer at a time.
+folders that make up each table. Readers follow the latest commit. Nothing is overwritten, and a
+store takes one writer at a time.
 """
 
 import json
@@ -14,13 +14,16 @@ from dataclasses import dataclass, field
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dwellgrid.sources.files import Folder
 from dwellgrid.sources.scratch import new_folder
 
+# So many folders of one date and tier are folded into one of the next tier.
+FOLDERS_PER_TIER = 16
+
 _PARTITION = "part"
 _WHOLE_TABLE = "all"
 
@@ -30,12 +33,19 @@ class Table:
     """A stored table.
 
     ``partition`` is a SQL expression that gives each row a date. Rows of one date are kept together
-    and can be read and replaced without touching the others.
+    and can be read and replaced without touching the others. A table with a ``key``, which must
+    determine the date, changes by appending newer versions of single rows.
     """
 
     name: str
     schema: str
     partition: str | None = None
+    key: tuple[str, ...] = ()
+
+    @property
+    def file_schema(self) -> str:
+        """The columns in the files."""
+        return f"{self.schema}, commit_no bigint, is_removed boolean" if self.key else self.schema
 
 
 @dataclass
@@ -56,17 +66,40 @@ class Version:
         """The table's dates, as text, from the given one on."""
         return sorted(date for date in self.tables.get(table.name, {}) if date >= first_date)
 
-    def read(self, table: Table, dates: Collection[str] | None = None) -> DataFrame:
-        """The rows of the table, or of some of its dates; none if it was never written."""
+    def read(
+        self, table: Table, dates: Collection[str] | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
+        """The rows of the table, or of some of its dates; none if it was never written.
+
+        ``among`` holds values of some or all key columns. Other rows go before any further work.
+        """
+        rows = self.history(table, dates)
+        if among is not None:
+            rows = rows.join(among, among.columns, "left_semi").select(rows.columns)
+        if not table.key:
+            return rows
+        if any(len(names) > 1 for names in self._folders(table, dates)):
+            rows = _newest_versions(table, rows)
+        return rows.where("NOT is_removed").drop("commit_no", "is_removed")
+
+    def history(self, table: Table, dates: Collection[str] | None = None) -> DataFrame:
+        """The rows in the table's files, those that newer versions have replaced included."""
+        return self._load(table, [name for names in self._folders(table, dates) for name in names])
+
+    def folders_in_use(self) -> set[str]:
+        """The folders of all tables."""
+        by_date = (names for dates in self.tables.values() for names in dates.values())
+        return {name for names in by_date for name in names}
+
+    def _folders(self, table: Table, dates: Collection[str] | None) -> list[list[str]]:
         stored = self.tables.get(table.name, {})
-        chosen = stored if dates is None else sorted(stored.keys() & dates)
-        return self._load(table, [name for date in chosen for name in stored[date]])
+        return [stored[date] for date in sorted(stored) if dates is None or date in dates]
 
     def _load(self, table: Table, names: Collection[str]) -> DataFrame:
         if not names:
             # The filter lets the optimiser drop every join and union with these rows.
-            return self.spark.createDataFrame([], table.schema).where("false")
-        return self.spark.read.schema(table.schema).parquet(*map(self.folder.child, names))
+            return self.spark.createDataFrame([], table.file_schema).where("false")
+        return self.spark.read.schema(table.file_schema).parquet(*map(self.folder.child, names))
 
 
 class Update(Version):
@@ -76,23 +109,18 @@ class Update(Version):
         tables, facts = deepcopy((base.tables, base.facts))
         super().__init__(base.spark, base.folder, base.number + 1, tables, facts)
         self.base = base
+        self.written: set[str] = set()
+        self._attempt = f"{self.number:08d}-{uuid4().hex[:8]}"
 
     def append(self, table: Table, rows: DataFrame) -> tuple[DataFrame, list[str]]:
-        """Add the table's columns of the rows. Returns them as saved, and their dates."""
-        batch = f"{table.name}/{self.number:08d}-{uuid4().hex[:12]}"
-        schema = StructType.fromDDL(table.schema)
-        rows = rows.select(schema.names).to(schema)
-        if table.partition is None:
-            rows.write.parquet(self.folder.child(batch))
-            written = {_WHOLE_TABLE: batch}
-        else:
-            dated = rows.withColumn(_PARTITION, F.expr(table.partition))
-            dated.write.partitionBy(_PARTITION).parquet(self.folder.child(batch))
-            written = self.folder.partitions(batch, _PARTITION)
-        stored = self.tables.setdefault(table.name, {})
-        for date, name in written.items():
-            stored.setdefault(date, []).append(name)
-        return self._load(table, written.values()), list(written)
+        """Add the table's columns of the rows. Returns them as saved, and their dates.
+
+        In a table with a key they take the place of the rows with the same keys.
+        """
+        if table.key:
+            rows = rows.withColumns({"commit_no": F.lit(self.number), "is_removed": F.lit(False)})
+        written = self._write(table, rows)
+        return self._load(table, written.values()).drop("commit_no", "is_removed"), list(written)
 
     def replace(
         self, table: Table, rows: DataFrame, dates: Collection[str] | None = None
@@ -104,22 +132,57 @@ class Update(Version):
         saved, _ = self.append(table, rows)
         return saved
 
-    def upsert(
-        self, table: Table, rows: DataFrame, keys: DataFrame, dates: Collection[str] | None = None
-    ) -> DataFrame:
-        """Put rows in place of the stored rows with these keys, which lie in these dates.
-
-        A key without a new row is thereby deleted. Returns all rows that were rewritten.
-        """
-        kept = self.read(table, dates).join(keys, keys.columns, "left_anti")
-        return self.replace(table, kept.unionByName(rows.select(kept.columns)), dates)
+    def revise(self, table: Table, old: DataFrame, new: DataFrame) -> None:
+        """Put new rows in place of some stored rows of a table with a key; writes what differs."""
+        row = F.struct(*old.columns)
+        both = old.select(*table.key, row.alias("old")).unionByName(
+            new.select(*table.key, row.alias("new")), allowMissingColumns=True
+        )
+        sides = (F.first(side, ignorenulls=True).alias(side) for side in ("old", "new"))
+        changes = both.groupBy(*table.key).agg(*sides).where(~F.equal_null("old", "new"))
+        versions = changes.withColumn("row", F.coalesce("new", "old")).select(
+            "row.*", F.lit(self.number).alias("commit_no"), F.isnull("new").alias("is_removed")
+        )
+        self._write(table, versions)
 
     def commit(self) -> None:
-        """Make all writes and facts of this update visible at once."""
+        """Make all writes and facts of this update visible at once.
+
+        What stopped attempts at the same commit left in the tables' folders is set aside.
+        """
+        for name in self.folder.matching(f"[^_]*/{self.number:08d}-*-tier*"):
+            if self._attempt not in name:
+                self.folder.rename(name, f"_abandoned/{name}")
         text = json.dumps({"tables": self.tables, "facts": self.facts}, indent=1)
         draft = f"_commits/draft-{uuid4().hex}"
         self.folder.publish_text(_commit_name(self.number), text, draft)
 
+    def _write(self, table: Table, rows: DataFrame, tier: int = 0) -> dict[str, str]:
+        batch = f"{table.name}/{self._attempt}-{uuid4().hex[:8]}-tier{tier}"
+        schema = StructType.fromDDL(table.file_schema)
+        rows = rows.select(schema.names).to(schema)
+        if table.partition is None:
+            rows.write.parquet(self.folder.child(batch))
+            written = {_WHOLE_TABLE: batch}
+        else:
+            dated = rows.withColumn(_PARTITION, F.expr(table.partition))
+            dated.write.partitionBy(_PARTITION).parquet(self.folder.child(batch))
+            written = self.folder.partitions(batch, _PARTITION)
+        self.written.update(written.values())
+        stored = self.tables.setdefault(table.name, {})
+
+        # Folding by tiers rewrites a row only a logarithmic number of times.
+        due = []
+        for date, name in written.items():
+            names = stored.setdefault(date, [])
+            names.append(name)
+            if sum(f"-tier{tier}" in name for name in names) >= FOLDERS_PER_TIER:
+                due += names[-FOLDERS_PER_TIER:]
+                del names[-FOLDERS_PER_TIER:]
+        if due:
+            self._write(table, _newest_versions(table, self._load(table, due)), tier + 1)
+        return written
+
 
 class TableStore:
     """A job's output folder. Without a path, a new folder under ``spark.checkpoint.dir``."""
@@ -127,6 +190,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
         self.folder = Folder(spark, path or new_folder(spark, "results"))
+        self._written: set[str] = set()
 
     def current(self) -> Version:
         """The latest committed version."""
@@ -144,6 +208,23 @@ class TableStore:
         update = Update(self.current())
         yield update
         update.commit()
+        self._written |= update.written
+
+    def release_superseded(self) -> None:
+        """Remove the folders that this very object wrote and the latest commit no longer lists.
+
+        Call it when no reader of an earlier version is left, say now and then beside a stream.
+        """
+        for name in self._written.copy() - self.current().folders_in_use():
+            self.folder.remove(name)
+            self._written.discard(name)
+
+
+def _newest_versions(table: Table, rows: DataFrame) -> DataFrame:
+    if not table.key:
+        return rows
+    age = F.row_number().over(Window.partitionBy(*table.key).orderBy(F.desc("commit_no")))
+    return rows.withColumn("age", age).where("age = 1").drop("age")
 
 
 def _commit_name(number: int) -> str:

@@ -9,9 +9,10 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import AnalysisException
 
+from dwellgrid.sources.addresses import Layers
 from dwellgrid.sources.layers import FORMATS, MissingColumnsError, read_layer, write_layer
 from dwellgrid.sources.scratch import materialise, shared_folder, short_lived_tables
-from dwellgrid.sources.store import Table, TableStore, Update
+from dwellgrid.sources.store import FOLDERS_PER_TIER, Table, TableStore, Update
 from tests.building import MONDAY, frame
 from tests.comparing import assert_same_rows, records, tuples
 from tests.odd_layers import ODD_TEXTS, UNUSABLE_POLYGONS
@@ -69,12 +70,42 @@ def test_replacing_a_partition_leaves_the_files_of_the_others(spark):
         update.append(DAYS, frame(spark, DAYS.schema, [(FIRST, 1), (SECOND, 2), (SECOND, 3)]))
     untouched = update.read(DAYS, [str(FIRST)]).inputFiles()
     with store.update() as update:
-        keys = frame(spark, "key int", [(3,), (4,)])
-        update.upsert(DAYS, frame(spark, DAYS.schema, [(SECOND, 4)]), keys, [str(SECOND)])
+        update.replace(DAYS, frame(spark, DAYS.schema, [(SECOND, 2), (SECOND, 4)]), [str(SECOND)])
     assert tuples(store.read(DAYS)) == [(FIRST, 1), (SECOND, 2), (SECOND, 4)]
     assert update.read(DAYS, [str(FIRST)]).inputFiles() == untouched
 
 
+def test_versions_of_rows_are_resolved_folded_and_released(spark, tmp_path):
+    store, keyed = TableStore(spark, tmp_path), Table("keyed", "key int, value int", key=("key",))
+    with store.update() as update:
+        update.append(keyed, frame(spark, keyed.schema, [(1, 0), (2, 0), (3, 0)]))
+    with store.update() as update:
+        update.revise(keyed, update.read(keyed), frame(spark, keyed.schema, [(1, 0), (3, 1)]))
+    assert store.current().history(keyed).count() == 5
+    for value in range(FOLDERS_PER_TIER - 1):
+        with store.update() as update:
+            update.append(keyed, frame(spark, keyed.schema, [(3, value)]))
+
+    (tmp_path / "keyed" / "notes.txt").touch()
+    TableStore(spark, tmp_path).release_superseded()
+    assert len(list(tmp_path.glob("keyed/*"))) == FOLDERS_PER_TIER + 3
+    store.release_superseded()
+    assert len(list(tmp_path.glob("keyed/*"))) == 3
+    assert tuples(store.read(keyed)) == [(1, 0), (3, value)]
+
+
+def test_a_layer_is_read_from_its_own_address(spark, tmp_path):
+    cells = frame(spark, "aoi_cells", [(1, "A-1", None)])
+    cells.toDF("OBJECTID", "Grid_Id", "rings").createOrReplaceTempView("surveyed_cells")
+    cells.drop("rings").createOrReplaceTempView("bare_cells")
+    cells.write.orc(str(tmp_path / "elsewhere"))
+    for address in ("table:surveyed_cells", f"orc:{tmp_path}/elsewhere"):
+        inputs = Layers(None, {"aoi_cells": address})
+        assert_same_rows(read_layer(spark, inputs, "aoi_cells"), cells)
+    with pytest.raises(MissingColumnsError, match="lacks rings"):
+        read_layer(spark, Layers(None, {"aoi_cells": "table:bare_cells"}), "aoi_cells")
+
+
 def test_a_failed_update_leaves_the_previous_version(spark):
     store, rows = TableStore(spark), frame(spark, DAYS.schema, [(FIRST, 1)])
     with store.update() as update:
