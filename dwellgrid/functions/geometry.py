@@ -126,12 +126,20 @@ class Edge(NamedTuple):
         start, end = map(other.side, self.ends())
         return self.y1 + (self.y2 - self.y1) * F.try_divide(start, start - end)
 
+    def at_share(self, share: Column) -> Point:
+        """The point that lies this share of the way along the edge."""
+        return Point(self.x1 + share * (self.x2 - self.x1), self.y1 + share * (self.y2 - self.y1))
+
+    def nearest_share(self, point: Point) -> Column:
+        """How far along the edge, from 0 to 1, it comes nearest to a point."""
+        dx, dy = self.x2 - self.x1, self.y2 - self.y1
+        ahead = (point.x - self.x1) * dx + (point.y - self.y1) * dy
+        return clamp(F.try_divide(ahead, dx * dx + dy * dy), 0.0, 1.0)
+
     def distance(self, point: Point) -> Column:
         """The distance from a point to the nearest point of the edge."""
-        dx, dy = self.x2 - self.x1, self.y2 - self.y1
-        offset = Point(point.x - self.x1, point.y - self.y1)
-        along = clamp(F.try_divide(offset.x * dx + offset.y * dy, dx * dx + dy * dy), 0.0, 1.0)
-        return offset.distance(Point(along * dx, along * dy))
+        along, offset = self.nearest_share(point), Point(point.x - self.x1, point.y - self.y1)
+        return offset.distance(Point(along * (self.x2 - self.x1), along * (self.y2 - self.y1)))
 
     def ray_crossings(self, point: Point) -> Column:
         """1 if a ray from the point to the right crosses the edge, else 0; null if it starts on it.

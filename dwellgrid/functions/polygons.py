@@ -30,12 +30,68 @@ def from_wkt(text: ColumnOrName) -> Column:
     return F.transform(rings, lambda ring: F.transform(F.split(ring, ","), vertex))
 
 
+def point_wkt(x: str, y: str) -> Column:
+    """A point in well-known text."""
+    return F.concat(F.lit("POINT ("), F.col(x), F.lit(" "), F.col(y), F.lit(")"))
+
+
 @cache
-def is_usable(rings: str) -> Column:
-    """Whether a polygon has rings, each with three or more vertices, all present and finite."""
+def to_wkt(rings: str) -> Column:
+    """A usable polygon as a multipolygon in well-known text, with closed rings; else null.
+
+    A ring that starts strictly inside an odd number of the others is a hole of the innermost piece
+    around it, and any other ring outlines a piece. Coordinates read back exactly.
+    """
+
+    def listed(texts: Column) -> Column:
+        return F.concat(F.lit("("), F.array_join(texts, ", "), F.lit(")"))
+
+    def describe(ring: Column, number: Column) -> Column:
+        def if_around(other: Column, i: Column) -> Column:
+            return F.when((i != number) & _is_inside(_ring_edges(other), Point.of(ring[0])), i)
+
+        is_open = (ring[0] != F.element_at(ring, -1)) | (F.size(ring) < 4)
+        closed = F.when(is_open, F.array_append(ring, ring[0])).otherwise(ring)
+        text = listed(F.transform(closed, lambda v: F.concat_ws(" ", v["x"], v["y"])))
+        around = F.array_compact(F.transform(rings, if_around))
+        return F.struct(text.alias("text"), around.alias("around"))
+
+    def assemble(described: Column) -> Column:
+        def owner(ring: Column, number: Column) -> Column:
+            def if_piece(i: Column) -> Column:
+                depth = F.size(described[i]["around"])
+                return F.when(depth % 2 == 0, F.struct(depth, i.alias("number")))
+
+            # Where rings cross, a hole may have no piece around it and then becomes one itself.
+            innermost = F.array_max(F.transform(ring["around"], if_piece))["number"]
+            piece = F.coalesce(F.when(F.size(ring["around"]) % 2 == 1, innermost), number)
+            return F.struct(piece, (piece != number).alias("is_hole"), ring["text"].alias("text"))
+
+        def continued(ring: Column, place: Column) -> Column:
+            joint = F.when(place == 0, "").when(ring["is_hole"], ", ").otherwise("), (")
+            return F.concat(joint, ring["text"])
+
+        return F.array_join(F.transform(F.sort_array(F.transform(described, owner)), continued), "")
+
+    # An array of one element binds the descriptions, so that they are worked out only once.
+    pieces = F.transform(F.array(F.transform(rings, describe)), assemble)[0]
+    return F.when(is_usable(rings), F.concat(F.lit("MULTIPOLYGON (("), pieces, F.lit("))")))
+
+
+def count_wkt_parts(text: str) -> tuple[Column, Column]:
+    """``n_pieces`` and ``n_holes`` of a multipolygon in well-known text."""
+    n_pieces = F.regexp_count(text, F.lit(r"\(\s*\(\s*[^\s(]"))
+    n_rings = F.regexp_count(text, F.lit(r"\(\s*[^\s(]"))
+    return n_pieces.alias("n_pieces"), (n_rings - n_pieces).alias("n_holes")
+
+
+@cache
+def is_usable(rings: str, min_vertices: int = 3) -> Column:
+    """Whether a polygon has rings, each with enough vertices, all present and finite."""
 
     def is_sound(ring: Column) -> Column:
-        return (F.size(ring) >= 3) & F.forall(ring, lambda v: is_finite(v["x"]) & is_finite(v["y"]))
+        is_complete = F.forall(ring, lambda v: is_finite(v["x"]) & is_finite(v["y"]))
+        return (F.size(ring) >= min_vertices) & is_complete
 
     return F.coalesce((F.size(rings) > 0) & F.forall(rings, is_sound), F.lit(False))
 
@@ -70,6 +126,12 @@ def polygon_edges(rings: str) -> Column:
     return F.flatten(F.transform(rings, _ring_edges))
 
 
+def path_edges(path: Column) -> Column:
+    """The edges between the successive vertices of an open line, in its order."""
+    n_edges = F.greatest(F.size(path) - 1, F.lit(0))
+    return F.zip_with(F.slice(path, 1, n_edges), F.slice(path, 2, n_edges), _upwards)
+
+
 def perimeter(rings: str) -> Column:
     """The total length of a polygon's rings."""
     return _add_up(F.transform(polygon_edges(rings), lambda e: Point.distance(*Edge.of(e).ends())))
@@ -102,13 +164,14 @@ def _successors(ring: Column) -> Column:
     return F.array_append(F.slice(ring, 2, F.size(ring)), ring[0])
 
 
-def _ring_edges(ring: Column) -> Column:
-    def upwards(vertex: Column, successor: Column) -> Column:
-        a, b = Point.of(vertex), Point.of(successor)
-        rises = (a.y < b.y) | ((a.y == b.y) & (a.x <= b.x))
-        return F.when(rises, Edge(*a, *b).struct()).otherwise(Edge(*b, *a).struct())
+def _upwards(vertex: Column, successor: Column) -> Column:
+    a, b = Point.of(vertex), Point.of(successor)
+    rises = (a.y < b.y) | ((a.y == b.y) & (a.x <= b.x))
+    return F.when(rises, Edge(*a, *b).struct()).otherwise(Edge(*b, *a).struct())
 
-    return F.zip_with(ring, _successors(ring), upwards)
+
+def _ring_edges(ring: Column) -> Column:
+    return F.zip_with(ring, _successors(ring), _upwards)
 
 
 def _ring_area(ring: Column) -> Column:

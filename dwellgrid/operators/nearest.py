@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dwellgrid.functions.geometry import Box, Edge, Point
 from dwellgrid.operators.proximity import SLACK, join_boxes, join_within, outline_stretches
 from dwellgrid.operators.tiles import tile_of
+from dwellgrid.operators.totals import with_totals
 from dwellgrid.sources.scratch import materialise, materialise_measured
 
 # Each step of the search for a far target splits a square into this many columns and rows.
@@ -52,6 +53,31 @@ def nearest_outlines(
     )
 
 
+def distance_to_stretches(
+    points: DataFrame, stretches: DataFrame, usual_distance: float
+) -> DataFrame:
+    """For distinct points ``x``, ``y``, the ``distance`` to the nearest edge, however far.
+
+    The nearest start of a stretch limits how far to look. Without stretches the distance is null.
+    """
+    points = materialise(points.select(F.struct("x", "y").alias("origin"), "x", "y"))
+    start, _ = Edge.of(F.get("edges", 0)).ends()
+    starts = stretches.select(F.lit(0).alias("target"), start.x.alias("x"), start.y.alias("y"))
+    bounds = nearest_target(points, starts, usual_distance)
+    bounded = materialise(bounds.select("origin.*", "distance"))
+
+    point, box, reach = Point.at("x", "y"), Box.of("box"), F.col("distance")
+    around = Box.around(point, reach)
+    stretches = stretches.select("edges", "box")
+    pairs = join_boxes(bounded.dropna(), stretches, around, box, usual_distance)
+    nearer = (
+        pairs.where(box.squared_gap(point) < reach * reach)
+        .withColumn("edge", F.explode("edges"))
+        .select("x", "y", Edge.of("edge").distance(point).alias("distance"))
+    )
+    return bounded.union(nearer).groupBy("x", "y").agg(F.min("distance").alias("distance"))
+
+
 def nearest_target(origins: DataFrame, targets: DataFrame, usual_distance: float) -> DataFrame:
     """For each origin the nearest target, however far away; ties go to the smallest target.
 
@@ -97,16 +123,20 @@ def _descend(origins: DataFrame, spots: DataFrame, leaf_size: float) -> DataFram
         size = leaf_size * float(_FAN_OUT) ** level
         return F.array(tile_of(target.x - whole.min_x, size), tile_of(target.y - whole.min_y, size))
 
-    # Stored, so that the first step is planned as the same equi-join as all the others.
-    following = materialise(origins.withColumn("square", F.lit([0, 0]).cast("array<bigint>")))
-    for level in range(top_level, 0, -1):
+    def parts_of(level: int) -> DataFrame:
         parts = spots.groupBy(square(level).alias("square"), square(level - 1).alias("part"))
-        following = (
-            following.join(parts.agg(extent.alias("box")), "square")
-            .withColumn("bound", bound)
-            .where(may_be_nearest)
-            .select(*origins.columns, F.col("part").alias("square"))
-        )
+        return parts.agg(extent.alias("box"))
+
+    def follow(met: DataFrame) -> DataFrame:
+        promising = met.withColumn("bound", bound).where(may_be_nearest)
+        return promising.select(*origins.columns, F.col("part").alias("square"))
+
+    # The one square at the top has at most 64 parts, which every origin carries as an array.
+    tops = F.collect_list(F.struct("part", "box")).alias("tops")
+    carrying = with_totals(origins, parts_of(top_level), tops)
+    following = follow(carrying.select("*", F.inline("tops")))
+    for level in range(top_level - 1, 0, -1):
+        following = follow(following.join(parts_of(level), "square"))
     candidates = following.join(spots.withColumn("square", square(0)), "square")
     return candidates.withColumn("squared_distance", origin.squared_distance(target))
 

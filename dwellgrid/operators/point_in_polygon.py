@@ -10,21 +10,16 @@ from dwellgrid.functions.geometry import Box, Point
 from dwellgrid.functions.numbers import clamp
 from dwellgrid.functions.polygons import edges_cover
 from dwellgrid.operators.pieces import cut_into_pieces, usable_shapes
-from dwellgrid.operators.tiles import TILE, size_at, tile_of
-from dwellgrid.sources.scratch import materialise_measured
+from dwellgrid.operators.tile_lookup import BROADCAST_LIMIT_BYTES, TileLookup
+from dwellgrid.operators.tiles import tile_of
 
 DEFAULT_TILE_SIZE = 1000.0
 
-# The index is broadcast only if its measured size is below this.
-BROADCAST_LIMIT_BYTES = 128 * 1024 * 1024
-
 # The memory for a piece without its attributes, an attribute without its content, and an edge.
 _PIECE_BYTES = 160
 _ATTRIBUTE_BYTES = 16
 _EDGE_BYTES = 72
 
-_PIECE_COLUMNS = {name: f"piece_{name}" for name in ("level", *TILE, "box", "strips")}
-
 
 class PolygonIndex:
     """Polygons cut along a tile grid and saved, ready to be joined with any number of point tables.
@@ -44,16 +39,12 @@ class PolygonIndex:
         tile_size: float = DEFAULT_TILE_SIZE,
         broadcast_limit: int = BROADCAST_LIMIT_BYTES,
     ):
-        self._tile_size = tile_size
         self._attributes = [name for name in polygons.columns if name != "rings"]
         pieces = cut_into_pieces(usable_shapes(polygons, tile_size), tile_size)
-        pieces, (levels, n_bytes) = materialise_measured(
-            pieces.withColumn("strips", _edges_by_strip()).drop("size", "edges"),
-            F.struct(F.collect_set("level"), F.zeroifnull(F.sum(self._piece_bytes()))),
-        )
-        self._levels = sorted(levels) or [0]
-        strategy = "broadcast" if n_bytes <= broadcast_limit else "merge"
-        self._pieces = pieces.withColumnsRenamed(_PIECE_COLUMNS).hint(strategy)
+        attributes = F.struct(*self._attributes).alias("attributes")
+        piece = F.struct("box", "size", _edges_by_strip().alias("strips"), attributes)
+        items = pieces.withColumn("item", piece)
+        self._lookup = TileLookup(items, tile_size, self._piece_bytes(), broadcast_limit)
 
     def join(
         self,
@@ -65,40 +56,39 @@ class PolygonIndex:
         """Add the attributes of every polygon that covers a point, its boundary included.
 
         With ``how="left"`` an uncovered point stays, with null attributes; ``"left_anti"`` gives
-        just the uncovered points. An index too large to broadcast is joined by sorting, where
-        adaptive execution splits the partition of a crowded tile.
+        just the uncovered points. The points are read once in every case.
         """
-        if len(self._levels) == 1:
-            joined = points.join(self._pieces, _covers(x, y, self._levels[0], self._tile_size), how)
-        elif how == "inner":
-            probes = points.withColumn("probe_level", F.explode(F.lit(self._levels)))
-            joined = probes.join(self._pieces, _covers(x, y, "probe_level", self._tile_size))
-        else:
-            # A point is uncovered only if no level covers it, which takes a second join to tell.
-            joined = points.join(self.join(points.select(x, y).distinct(), x, y), [x, y], how)
-        return joined.select(*points.columns, *([] if how == "left_anti" else self._attributes))
+        point = Point.at(x, y)
+        if len(self._lookup.levels) == 1:
+            joined = self._lookup.join_items(points, point, _item_covers(x, y), how)
+            added = [] if how == "left_anti" else ["item.attributes.*"]
+            return joined.select(*points.columns, *added)
+
+        # Very wide polygons lie in coarser tiles, so a point gathers its pieces from several.
+        gathered = self._lookup.with_items(points, point)
+        matches = F.filter("items", lambda piece: _covers(piece, point))["attributes"]
+        if how == "left_anti":
+            return gathered.where(F.size(matches) == 0).select(points.columns)
+        unfold = F.inline if how == "inner" else F.inline_outer
+        return gathered.select(*points.columns, unfold(matches))
 
     def _piece_bytes(self) -> Column:
         fixed = _PIECE_BYTES + _ATTRIBUTE_BYTES * len(self._attributes)
-        content = F.octet_length(F.struct(*self._attributes).cast("string"))
-        n_edges = F.zeroifnull(F.array_size(F.flatten("strips"))).cast("bigint")
+        content = F.octet_length(F.col("item.attributes").cast("string"))
+        n_edges = F.zeroifnull(F.array_size(F.flatten("item.strips"))).cast("bigint")
         return n_edges * _EDGE_BYTES + content + fixed
 
 
+def _covers(piece: Column, point: Point) -> Column:
+    """Whether a piece covers a point of its tile; one without edges never runs the edge test."""
+    strips, size = piece["strips"], piece["size"]
+    edges = strips[_strip_of(point.y, tile_of(point.y, size), size, F.size(strips))]
+    return Box.of(piece["box"]).covers(point) & (strips.isNull() | edges_cover(edges, point))
+
+
 @cache
-def _covers(x: str, y: str, level: int | str, tile_size: float) -> Column:
-    """The join condition, at a fixed level or at the level in a column of the points."""
-    point, tile_y, strips = Point.at(x, y), F.col("piece_tile_y"), F.col("piece_strips")
-    level = F.col(level) if isinstance(level, str) else F.lit(level)
-    size = size_at(level, tile_size)
-    edges = strips[_strip_of(point.y, tile_y, size, F.size(strips))]
-    return (
-        (F.col("piece_tile_x") == tile_of(point.x, size))
-        & (tile_y == tile_of(point.y, size))
-        & (F.col("piece_level") == level)
-        & Box.of("piece_box").covers(point)
-        & (strips.isNull() | edges_cover(edges, point))
-    )
+def _item_covers(x: str, y: str) -> Column:
+    return _covers(F.col("item"), Point.at(x, y))
 
 
 @cache

@@ -73,17 +73,18 @@ def join_boxes(
 
 
 def outline_stretches(polygons: DataFrame) -> DataFrame:
-    """The outlines of the usable polygons, as rows of a few successive ``edges`` and their ``box``.
+    """The outlines of the usable polygons, cut into stretches."""
+    usable = spread(polygons.where(is_usable("rings")))
+    return cut_into_stretches(usable.withColumn("outline", polygon_edges("rings")).drop("rings"))
 
-    Stretches are far fewer than edges, and their boxes far tighter than those of whole polygons.
+
+def cut_into_stretches(shapes: DataFrame) -> DataFrame:
+    """The edges of each ``outline``, as rows of a few successive ``edges`` and their ``box``.
+
+    Stretches are far fewer than edges, and their boxes far tighter than those of whole shapes.
     """
     starts = F.sequence(F.lit(1), F.size("outline"), F.lit(STRETCH_EDGES))
     stretches = F.transform(starts, lambda start: F.slice("outline", start, STRETCH_EDGES))
     box = Box.around_arrays(F.concat("edges.x1", "edges.x2"), F.concat("edges.y1", "edges.y2"))
-    return materialise(
-        spread(polygons.where(is_usable("rings")))
-        .withColumn("outline", polygon_edges("rings"))
-        .withColumn("edges", F.explode(stretches))
-        .withColumn("box", box.struct())
-        .drop("rings", "outline")
-    )
+    cut = shapes.withColumn("edges", F.explode(stretches))
+    return materialise(cut.withColumn("box", box.struct()).drop("outline"))
