@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellgrid.functions.clock import HOUR, floor_seconds
-from dwellgrid.operators.pings import in_fix_order, last_fix_per_second, split_fixes
+from dwellgrid.operators.pings import in_fix_order, keep_valid, last_fix_per_second, to_fixes
 
 
 def with_dwell(fixes: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def with_dwell(fixes: DataFrame) -> DataFrame:
     Grouping the result by ``hour_start`` and ``imsi`` needs no further shuffle.
     """
     second = F.col("second")
-    next_second = F.lead(second).over(in_fix_order("hour_start"))
+    next_second = F.lead(second).over(in_fix_order("hour_start", "imsi"))
     return (
         fixes.withColumn("hour_start", floor_seconds(second, HOUR))
         .repartition("hour_start", "imsi")
@@ -25,20 +25,7 @@ def with_dwell(fixes: DataFrame) -> DataFrame:
 def dwell_fixes(pings: DataFrame) -> DataFrame:
     """Fixes that carry all dwell of the raw pings, and count all pings of each second.
 
-    Busy subscribers are first reduced to one fix per second, so that no subscriber-hour is
-    oversized. Everyone else skips that step, and their pings are shuffled just once.
+    Every subscriber is first reduced to one fix per second, so that no subscriber-hour is
+    oversized, not even that of a test rig with a stuck clock. The pings are read once.
     """
-    ordinary, crowded = split_fixes(pings)
-    return with_dwell(ordinary.unionByName(last_fix_per_second(crowded)))
-
-
-def all_fixes_with_dwell(pings: DataFrame) -> DataFrame:
-    """Fixes whose ``n_pings`` and ``duration`` add up to those of the pings at every position.
-
-    A busy subscriber's pings are passed on unshuffled and without dwell, which comes separately
-    in one fix per second that counts no pings.
-    """
-    ordinary, crowded = split_fixes(pings)
-    dwell_only = last_fix_per_second(crowded).withColumn("n_pings", F.lit(0))
-    weighted = with_dwell(ordinary.unionByName(dwell_only)).drop("hour_start")
-    return weighted.unionByName(crowded.withColumn("duration", F.lit(0)))
+    return with_dwell(last_fix_per_second(to_fixes(keep_valid(pings))))

@@ -12,10 +12,14 @@ from dwellgrid.sources.scratch import materialise_measured
 ROWS_PER_SALT = 5_000
 
 
+def shuffle_width(rows: DataFrame) -> int:
+    """The number of tasks that a shuffle has in the rows' session."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Deal rows, evenly or by keys, over as many tasks as a shuffle has, however small they are."""
-    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(n_partitions, *keys)
+    return rows.repartition(shuffle_width(rows), *keys)
 
 
 def salted_join(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dwellgrid.functions.clock import read_time, to_seconds
 from dwellgrid.functions.numbers import is_finite
+from dwellgrid.sources.scratch import materialise_measured
 
 # Valid pings that agree in these columns are repeats of one another.
 PING_IDENTITY = ["ping_time", "imsi", "x", "y"]
@@ -18,12 +19,6 @@ PING_IDENTITY = ["ping_time", "imsi", "x", "y"]
 # What can make a ping invalid, in the order in which faults are reported.
 FAULTS = NO_IMSI, BAD_TIME, BAD_POSITION = "no_imsi", "bad_time", "bad_position"
 
-# A subscriber with about this many pings is busy: they might all fall into one hour, and so into
-# one task.
-BUSY_PINGS = 100_000
-PROBE_FRACTION = 0.001
-MAX_BUSY_SUBSCRIBERS = 5_000
-
 
 def check_pings(pings: DataFrame) -> DataFrame:
     """Add ``ping_time`` and ``reason``, the first fault of a ping; null for a valid one."""
@@ -41,17 +36,16 @@ def keep_valid(pings: DataFrame) -> DataFrame:
     return located.withColumn("ping_time", _ping_time()).where(F.isnotnull("ping_time"))
 
 
-def to_fixes(valid: DataFrame) -> DataFrame:
-    """One fix for each valid ping."""
+def to_fixes(valid: DataFrame, *columns: str) -> DataFrame:
+    """One fix for each valid ping, with any further ``columns``."""
     second = to_seconds("ping_time").alias("second")
-    return valid.select("imsi", second, "x", "y", F.lit(1).alias("n_pings"))
+    return valid.select("imsi", second, "x", "y", F.lit(1).alias("n_pings"), *columns)
 
 
-def in_fix_order(period: str) -> WindowSpec:
-    """The window that orders each subscriber's fixes within a period by second, x and y."""
+def in_fix_order(*keys: str) -> WindowSpec:
+    """The window that orders the fixes with equal keys by second, x and y."""
     # Spark sorts fastest on a leading key's first eight bytes, which nearly all imsi share.
-    leading_key = F.xxhash64("imsi", period)
-    return Window.partitionBy(leading_key, period, "imsi").orderBy("second", "x", "y")
+    return Window.partitionBy(F.xxhash64(*keys), *keys).orderBy("second", "x", "y")
 
 
 def last_fix_per_second(fixes: DataFrame, *measures: Column) -> DataFrame:
@@ -66,23 +60,27 @@ def last_fix_per_second(fixes: DataFrame, *measures: Column) -> DataFrame:
     return seconds.select("*", "last.*").drop("last")
 
 
-def busy_subscribers(pings: DataFrame, min_pings: int = BUSY_PINGS) -> list[str]:
-    """The busiest of the identities, such as test rigs, with about ``min_pings`` or more.
+def to_counted_fixes(pings: DataFrame) -> DataFrame:
+    """One fix for each raw ping; that of an invalid one is all null but for its ``n_pings``."""
+    fixes = to_fixes(check_pings(pings), "reason")
+    is_valid = F.isnull("reason")
+    blanked = {name: F.when(is_valid, F.col(name)) for name in ("imsi", "second", "x", "y")}
+    return fixes.withColumns(blanked).drop("reason")
 
-    They are recognised from a thin probe of the imsi column alone. The answer only decides which
-    way a subscriber's pings take; both ways process every ping and give the same result.
-    """
-    probe = pings.select("imsi").sample(fraction=PROBE_FRACTION, seed=0).dropna()
-    oversized = probe.groupBy("imsi").count().where(F.col("count") >= min_pings * PROBE_FRACTION)
-    return [row["imsi"] for row in oversized.orderBy(F.desc("count")).take(MAX_BUSY_SUBSCRIBERS)]
 
+def split_fixes(pings: DataFrame, min_pings: int) -> tuple[DataFrame, DataFrame | None]:
+    """The fixes of ordinary subscribers, and those of all with ``min_pings`` or more, if any.
 
-def split_fixes(pings: DataFrame, min_pings: int = BUSY_PINGS) -> tuple[DataFrame, DataFrame]:
-    """The fixes of the raw pings: those of ordinary subscribers and those of the busy ones."""
-    busy = busy_subscribers(pings, min_pings)
-    is_busy = F.col("imsi").isin(busy) if busy else F.lit(False)
-    fixes = to_fixes(keep_valid(pings))
-    return fixes.where(~is_busy), fixes.where(is_busy)
+    Such busy identities, as test rigs are, are found by counting the imsi column and are joined
+    as a table, so there may be any number of them.
+    """
+    counts = pings.select("imsi").dropna().groupBy("imsi").count()
+    busy = counts.where(F.col("count") >= min_pings).select("imsi")
+    busy, n_busy = materialise_measured(busy, F.count("*"))
+    if not n_busy:
+        return to_fixes(keep_valid(pings)), None
+    ordinary, crowded = (pings.join(busy, "imsi", how) for how in ("left_anti", "left_semi"))
+    return to_fixes(keep_valid(ordinary)), to_fixes(keep_valid(crowded))
 
 
 @cache

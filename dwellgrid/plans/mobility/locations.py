@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dwellgrid.functions.clock import from_seconds, subscriber_hour_key
+from dwellgrid.functions.numbers import sum_if
 from dwellgrid.operators.centres import weighted_mean_centre
-from dwellgrid.operators.dwell import dwell_fixes
+from dwellgrid.operators.dwell import dwell_fixes, with_dwell
+from dwellgrid.operators.pings import last_fix_per_second, to_counted_fixes
+from dwellgrid.sources.addresses import Inputs, Layers
 from dwellgrid.sources.layers import read_layer
 from dwellgrid.sources.store import Table, TableStore, Update
 
@@ -49,30 +52,33 @@ def locate_subscribers(pings: DataFrame) -> DataFrame:
     return summarise_hours(dwell_fixes(pings)).where(is_located())
 
 
-def hourly_locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of ``subscriber_location`` without saving them, as the input of other reports."""
-    return locate_subscribers(read_layer(spark, data_dir, "pings"))
+def hourly_locations(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The location table for other reports: the saved one if it has an address, else made anew."""
+    if LOCATIONS.name in Layers.of(inputs).addresses:
+        return read_layer(spark, inputs, LOCATIONS.name, LOCATIONS.schema)
+    return locate_subscribers(read_layer(spark, inputs, "pings"))
 
 
 def save_locations(update: Update, pings: DataFrame) -> None:
     """Replace the location table and note how many rows were loaded, valid and located."""
-    # Counted in the stage that writes, where Spark takes each partition's figures only once
-    # even if tasks have to be repeated.
+    # Counted in the stage that writes, where Spark takes each partition's figures only once even
+    # if tasks have to be repeated. The invalid pings get there as a single row without dwell.
     seen = Observation()
-    hours = summarise_hours(dwell_fixes(pings)).observe(
+    hours = summarise_hours(with_dwell(last_fix_per_second(to_counted_fixes(pings)))).observe(
         seen,
-        F.zeroifnull(F.sum("n_pings")).alias("valid"),
+        F.zeroifnull(F.sum("n_pings")).alias("loaded"),
+        F.zeroifnull(sum_if(F.isnotnull("imsi"), "n_pings")).alias("valid"),
         F.count_if(is_located()).alias("located"),
     )
     update.replace(LOCATIONS, hours.where(is_located()))
-    counts = {"loaded": pings.count(), **seen.get}
+    counts = seen.get
     update.facts["row_counts"] = counts
     update.facts["invalid_pings"] = counts["loaded"] - counts["valid"]
     log.info("%s; %d pings dropped as invalid", counts, update.facts["invalid_pings"])
 
 
 def subscriber_location(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Say where each subscriber was in each clock hour, and save that table.
 
@@ -80,7 +86,7 @@ def subscriber_location(
     lingered outweighs one that they passed. An hour without any such dwell gets no row. Invalid
     pings are dropped and counted. A rerun replaces the saved table.
     """
-    pings = read_layer(spark, data_dir, "pings")
+    pings = read_layer(spark, inputs, "pings")
     with TableStore(spark, output_dir).update() as update:
         save_locations(update, pings)
     return update.read(LOCATIONS)

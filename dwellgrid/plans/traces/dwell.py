@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from dwellgrid.functions.clock import from_seconds
 from dwellgrid.operators.dwell import dwell_fixes
-from dwellgrid.operators.partitioning import spread
 from dwellgrid.operators.point_in_polygon import PolygonIndex
 from dwellgrid.operators.traces import link_fixes
 from dwellgrid.plans.mobility.counts import cell_index
+from dwellgrid.sources.addresses import Inputs
 from dwellgrid.sources.layers import read_layer
-from dwellgrid.sources.scratch import materialise
 from dwellgrid.sources.store import Table, TableStore
 
 TRACES = Table(
@@ -20,30 +19,18 @@ TRACES = Table(
 
 PERCENTILES = (50, 90, 99)
 
-# A fix with more copies than this is restored to single pings by many tasks.
-COPIES_PER_TASK = 10_000
 
-
-def number_pings(linked: DataFrame, copies_per_task: int = COPIES_PER_TASK) -> DataFrame:
-    """Turn linked fixes, which are read twice, back into one row per ping with its ``seq``."""
-    before, n_pings = F.col("pings_before"), F.col("n_pings")
-    runs = linked.withColumns({"first_seq": before + 1, "last_seq": before + n_pings})
-    starts = F.explode(F.sequence("first_seq", "last_seq", F.lit(copies_per_task)))
-    portions = runs.where(n_pings > copies_per_task).withColumn("first_seq", starts)
-    portion_end = F.least(F.col("first_seq") + (copies_per_task - 1), "last_seq")
-    is_last_copy = F.col("seq") == F.col("last_seq")
-    return (
-        runs.where(n_pings <= copies_per_task)
-        .unionByName(spread(portions))
-        .withColumn("seq", F.explode(F.sequence("first_seq", portion_end)))
-        .select(
-            "imsi",
-            "seq",
-            from_seconds("second").alias("ping_time"),
-            "x",
-            "y",
-            F.when(is_last_copy, F.col("duration")).otherwise(0).alias("duration"),
-        )
+def number_pings(linked: DataFrame) -> DataFrame:
+    """Turn linked fixes back into one row per ping with its ``seq``, in the same order."""
+    last_seq = F.col("pings_before") + F.col("n_pings")
+    seq = F.explode(F.sequence(F.col("pings_before") + 1, last_seq))
+    return linked.withColumn("seq", seq).select(
+        "imsi",
+        "seq",
+        from_seconds("second").alias("ping_time"),
+        "x",
+        "y",
+        F.when(F.col("seq") == last_seq, F.col("duration")).otherwise(0).alias("duration"),
     )
 
 
@@ -72,19 +59,18 @@ def find_dwell_quantiles(weighted_fixes: DataFrame, cells: PolygonIndex) -> Data
     return histogram.groupBy("grid_id", "n_pings").agg(*percentiles)
 
 
-def ping_dwell(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def ping_dwell(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
     """Export every valid ping with its dwell, sorted by subscriber and time across all files.
 
     ``seq`` numbers a subscriber's pings from 1. ``duration`` is the seconds until the next ping,
     and 0 for the last ping of a clock hour.
     """
-    linked = link_fixes(read_layer(spark, data_dir, "pings"))
-    fixes = linked.select("imsi", "second", "x", "y", "n_pings", "pings_before", "duration")
+    linked = link_fixes(read_layer(spark, inputs, "pings"), in_order=True)
     with TableStore(spark, output_dir).update() as update:
-        return update.replace(TRACES, number_pings(materialise(fixes)).orderBy("imsi", "seq"))
+        return update.replace(TRACES, number_pings(linked))
 
 
-def approx_dwell_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_dwell_quantiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Give each cell the median and upper quantiles of the dwell of its pings, in seconds."""
-    cells = cell_index(spark, data_dir)
-    return find_dwell_quantiles(dwell_fixes(read_layer(spark, data_dir, "pings")), cells)
+    cells = cell_index(spark, inputs)
+    return find_dwell_quantiles(dwell_fixes(read_layer(spark, inputs, "pings")), cells)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dwellgrid.functions.clock import from_seconds, hour_start, subscriber_hour_key, to_seconds
 from dwellgrid.operators.pings import FAULTS, PING_IDENTITY, check_pings, keep_valid
 from dwellgrid.operators.traces import link_fixes
+from dwellgrid.sources.addresses import Inputs
 from dwellgrid.sources.layers import read_layer
 from dwellgrid.sources.schemas import LAYER_SCHEMAS
 from dwellgrid.sources.scratch import materialise
@@ -86,39 +87,39 @@ def find_heavy_subscribers(valid: DataFrame, min_share: float) -> DataFrame:
     return heavy.withColumnRenamed("count", "estimated_pings")
 
 
-def valid_pings(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def valid_pings(spark: SparkSession, inputs: Inputs, output_dir: str | None = None) -> DataFrame:
     """Return the valid pings with their time keys, and save the others with their reason.
 
     A ping is valid if it has a subscriber, a finite position and a readable time. Repeats stay.
     """
-    pings = read_layer(spark, data_dir, "pings")
+    pings = read_layer(spark, inputs, "pings")
     with TableStore(spark, output_dir).update() as update:
         update.replace(QUARANTINE, check_pings(pings).where(F.isnotnull("reason")))
     return add_time_keys(keep_valid(pings))
 
 
 def ping_feed_quality(
-    spark: SparkSession, data_dir: str, late_seconds: int = LATE_SECONDS
+    spark: SparkSession, inputs: Inputs, late_seconds: int = LATE_SECONDS
 ) -> DataFrame:
     """Grade each day's delivery of pings, so that a failing source is noticed.
 
     A repeat counts on the day it arrives, even if its original came days before.
     """
-    return grade_feed(read_layer(spark, data_dir, "pings"), late_seconds)
+    return grade_feed(read_layer(spark, inputs, "pings"), late_seconds)
 
 
 def position_jumps(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     min_distance: float = JUMP_MIN_M,
     min_speed: float = JUMP_MIN_M_PER_SECOND,
 ) -> DataFrame:
     """List the pings that no traveller could have reached from the one before: faulty fixes."""
-    return find_jumps(link_fixes(read_layer(spark, data_dir, "pings")), min_distance, min_speed)
+    return find_jumps(link_fixes(read_layer(spark, inputs, "pings")), min_distance, min_speed)
 
 
 def approx_heavy_subscribers(
-    spark: SparkSession, data_dir: str, min_share: float = HEAVY_SHARE
+    spark: SparkSession, inputs: Inputs, min_share: float = HEAVY_SHARE
 ) -> DataFrame:
     """List the identities that send too large a share of a day's pings to be one person."""
-    return find_heavy_subscribers(keep_valid(read_layer(spark, data_dir, "pings")), min_share)
+    return find_heavy_subscribers(keep_valid(read_layer(spark, inputs, "pings")), min_share)

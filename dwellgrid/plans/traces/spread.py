@@ -9,8 +9,9 @@ from dwellgrid.functions.numbers import zero_below
 from dwellgrid.operators.centres import weighted_mean
 from dwellgrid.operators.dwell import dwell_fixes, with_dwell
 from dwellgrid.operators.median import median_centres
-from dwellgrid.operators.pings import last_fix_per_second, split_fixes
+from dwellgrid.operators.pings import keep_valid, last_fix_per_second, to_fixes
 from dwellgrid.plans.mobility.locations import hourly_locations
+from dwellgrid.sources.addresses import Inputs
 from dwellgrid.sources.layers import read_layer
 
 # Lengths below these are reported as 0.
@@ -22,11 +23,10 @@ def measure_dispersion(pings: DataFrame) -> DataFrame:
     """Centre and standard distance of every subscriber-hour of the raw pings.
 
     Pings weigh by dwell. An hour without dwell has all its pings in one second; they then weigh
-    alike, which is why the reduced seconds of busy subscribers keep their mean and scatter.
+    alike, which is why the reduced seconds keep their mean and scatter.
     """
-    ordinary, crowded = split_fixes(pings)
     seconds = last_fix_per_second(
-        crowded,
+        to_fixes(keep_valid(pings)),
         F.avg("x").alias("mean_x"),
         F.avg("y").alias("mean_y"),
         (F.var_pop("x") + F.var_pop("y")).alias("scatter"),
@@ -34,7 +34,7 @@ def measure_dispersion(pings: DataFrame) -> DataFrame:
     in_hour = Window.partitionBy("hour_start", "imsi")
     by_dwell, weight = F.col("dwell_weighted"), F.col("weight")
     masses = (
-        with_dwell(ordinary.unionByName(seconds, allowMissingColumns=True))
+        with_dwell(seconds)
         .withColumn("dwell_weighted", F.max("duration").over(in_hour) > 0)
         .withColumns(
             {
@@ -126,33 +126,33 @@ def measure_daily_travel(locations: DataFrame) -> DataFrame:
     )
 
 
-def location_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_dispersion(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Say how well one point stands for each subscriber-hour, those without dwell included.
 
     ``standard_distance`` is the root mean squared distance of the hour's pings from its centre.
     """
-    return measure_dispersion(read_layer(spark, data_dir, "pings"))
+    return measure_dispersion(read_layer(spark, inputs, "pings"))
 
 
-def activity_ellipse(spark: SparkSession, data_dir: str) -> DataFrame:
+def activity_ellipse(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Describe the area in which each subscriber moves by a standard deviational ellipse.
 
     ``angle`` is the direction of the major axis in degrees from the x axis, null for a circle.
     """
-    return fit_ellipses(hourly_locations(spark, data_dir))
+    return fit_ellipses(hourly_locations(spark, inputs))
 
 
-def daily_travel_range(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_travel_range(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Measure each subscriber's day: the path through its hourly locations and their extent."""
-    return measure_daily_travel(hourly_locations(spark, data_dir))
+    return measure_daily_travel(hourly_locations(spark, inputs))
 
 
-def subscriber_median_centre(spark: SparkSession, data_dir: str) -> DataFrame:
+def subscriber_median_centre(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Give each subscriber the point with the least dwell-weighted distance to their pings.
 
     Unlike a mean centre, it is hardly moved by fixes that are kilometres off.
     """
-    weighted = dwell_fixes(read_layer(spark, data_dir, "pings")).where("duration > 0")
+    weighted = dwell_fixes(read_layer(spark, inputs, "pings")).where("duration > 0")
     points = weighted.select("imsi", "x", "y", "duration").toDF("key", "x", "y", "weight")
     centres = median_centres(points)
     return centres.toDF("imsi", "median_x", "median_y", "mean_distance_m", "sum_weight")

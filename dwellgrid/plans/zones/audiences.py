@@ -12,6 +12,7 @@ from dwellgrid.plans.mobility.locations import hourly_locations
 from dwellgrid.plans.movement.anchors import find_anchors
 from dwellgrid.plans.movement.track import trace_cells
 from dwellgrid.plans.zones.visits import zone_index
+from dwellgrid.sources.addresses import Inputs
 from dwellgrid.sources.scratch import materialise
 
 MIN_AUDIENCE = 5
@@ -41,22 +42,22 @@ def trace_catchments(audiences: DataFrame, anchors: DataFrame, cells: DataFrame)
     )
 
 
-def zone_catchment(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_catchment(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show where each zone's visitors come from, by the district of their home cell.
 
     ``share_of_zone`` says how much the district matters to the zone, and ``share_of_district`` how
     much the zone matters to the district. Subscribers without a known home are left out.
     """
-    zones, grid = zone_index(spark, data_dir), cell_index(spark, data_dir)
-    cells = cell_directory(spark, data_dir)
-    locations = materialise(hourly_locations(spark, data_dir).select("imsi", "hour_ts", "cx", "cy"))
+    zones, grid = zone_index(spark, inputs), cell_index(spark, inputs)
+    cells = cell_directory(spark, inputs)
+    locations = materialise(hourly_locations(spark, inputs).select("imsi", "hour_ts", "cx", "cy"))
     anchors = find_anchors(trace_cells(locations, grid))
     return trace_catchments(list_audiences(locations, zones), anchors, cells)
 
 
 def approx_zone_audience_overlap(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     min_audience: int = MIN_AUDIENCE,
     min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
@@ -65,6 +66,6 @@ def approx_zone_audience_overlap(
     ``similarity`` estimates the share of both audiences together that visits both zones. The search
     is by MinHash, and misses about one in 500 of the pairs that share half of it.
     """
-    audiences = list_audiences(hourly_locations(spark, data_dir), zone_index(spark, data_dir))
+    audiences = list_audiences(hourly_locations(spark, inputs), zone_index(spark, inputs))
     pairs = similar_sets(audiences.toDF("set_id", "member"), min_audience, min_similarity)
     return pairs.toDF("zone_a", "zone_b", "similarity", "audience_a", "audience_b")

@@ -8,6 +8,7 @@ from dwellgrid.functions.signal import HOME_OPERATOR
 from dwellgrid.operators.overlay import covered_area, intersecting_pairs
 from dwellgrid.plans.coverage.holes import blank_cell_ids
 from dwellgrid.plans.layers.directory import latest_cell_rows
+from dwellgrid.sources.addresses import Inputs
 from dwellgrid.sources.layers import read_layer
 from dwellgrid.sources.scratch import materialise
 
@@ -22,17 +23,17 @@ def share_blank_area(zones: DataFrame, blank_cells: DataFrame) -> DataFrame:
     return usable.join(shares, "zone_id", "left")
 
 
-def zone_cell_intersections(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_cell_intersections(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the grid polygons that each study zone intersects, mere touching included."""
-    zones = read_layer(spark, data_dir, "study_zones").select("zone_id", "rings")
-    return intersecting_pairs(zones, read_layer(spark, data_dir, "aoi_cells"))
+    zones = read_layer(spark, inputs, "study_zones").select("zone_id", "rings")
+    return intersecting_pairs(zones, read_layer(spark, inputs, "aoi_cells"))
 
 
 def zone_blank_area(
-    spark: SparkSession, data_dir: str, home_operator: str = HOME_OPERATOR
+    spark: SparkSession, inputs: Inputs, home_operator: str = HOME_OPERATOR
 ) -> DataFrame:
     """Tell what share of each zone's area lies in blank cells; overlapping cells count once."""
-    zones = read_layer(spark, data_dir, "study_zones")
-    blank = blank_cell_ids(spark, data_dir, home_operator)
-    demand = read_layer(spark, data_dir, "demand_grid").join(blank, "grid_id", "left_semi")
+    zones = read_layer(spark, inputs, "study_zones")
+    blank = blank_cell_ids(spark, inputs, home_operator)
+    demand = read_layer(spark, inputs, "demand_grid").join(blank, "grid_id", "left_semi")
     return share_blank_area(zones, latest_cell_rows(demand, "rings"))

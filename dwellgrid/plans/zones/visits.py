@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwellgrid.functions.clock import from_seconds
-from dwellgrid.operators.dwell import all_fixes_with_dwell
 from dwellgrid.operators.point_in_polygon import PolygonIndex
 from dwellgrid.operators.traces import link_fixes
+from dwellgrid.sources.addresses import Inputs
 from dwellgrid.sources.layers import read_layer
 from dwellgrid.sources.scratch import materialise
 
@@ -18,15 +18,15 @@ MAX_GAP_SECONDS = 1800
 _SLICE_IN_ZONE = ["zone_id", "imsi", "slice"]
 
 
-def zone_index(spark: SparkSession, data_dir: str) -> PolygonIndex:
+def zone_index(spark: SparkSession, inputs: Inputs) -> PolygonIndex:
     """The study zones, ready to give points their ``zone_id``."""
-    zones = read_layer(spark, data_dir, "study_zones")
+    zones = read_layer(spark, inputs, "study_zones")
     return PolygonIndex(zones.select("zone_id", "rings"), ZONE_TILE_SIZE)
 
 
 def count_footfall(pings: DataFrame, zones: PolygonIndex) -> DataFrame:
     """Valid pings, subscribers and dwell per zone and date."""
-    fixes = all_fixes_with_dwell(pings).withColumn("date", F.to_date(from_seconds("second")))
+    fixes = link_fixes(pings).withColumn("date", F.to_date(from_seconds("second")))
     return (
         zones.join(fixes)
         .groupBy("zone_id", "date")
@@ -95,18 +95,18 @@ def _stitch_slices(runs: DataFrame) -> DataFrame:
     )
 
 
-def zone_daily_footfall(spark: SparkSession, data_dir: str) -> DataFrame:
+def zone_daily_footfall(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Count each zone's pings, subscribers and seconds of dwell per day.
 
     Single pings are used, as an hourly centre would miss a short visit to a small zone.
     """
-    return count_footfall(read_layer(spark, data_dir, "pings"), zone_index(spark, data_dir))
+    return count_footfall(read_layer(spark, inputs, "pings"), zone_index(spark, inputs))
 
 
-def zone_visits(spark: SparkSession, data_dir: str, max_gap: int = MAX_GAP_SECONDS) -> DataFrame:
+def zone_visits(spark: SparkSession, inputs: Inputs, max_gap: int = MAX_GAP_SECONDS) -> DataFrame:
     """List when each subscriber entered and left each zone.
 
     A visit ends at a ping outside the zone, or after ``max_gap`` seconds without a ping.
     """
-    zones = zone_index(spark, data_dir)
-    return cut_visits(link_fixes(read_layer(spark, data_dir, "pings")), zones, max_gap)
+    zones = zone_index(spark, inputs)
+    return cut_visits(link_fixes(read_layer(spark, inputs, "pings")), zones, max_gap)

@@ -6,13 +6,12 @@ from datetime import timedelta
 import pytest
 
 from dwellgrid.operators.centres import weighted_mean_centre
-from dwellgrid.operators.pings import busy_subscribers
+from dwellgrid.operators.pings import split_fixes
 from dwellgrid.operators.spans import merge_spans, to_spans
-from dwellgrid.operators.traces import link_fixes
+from dwellgrid.operators.traces import LONG_TRACE_PINGS, link_fixes
 from dwellgrid.plans.mobility.counts import describe_counts
 from dwellgrid.plans.mobility.locations import locate_subscribers
 from dwellgrid.plans.traces.dwell import number_pings
-from dwellgrid.plans.traces.spread import measure_dispersion
 from dwellgrid.sources.layers import read_layer
 from tests.building import MONDAY, frame, ping
 from tests.comparing import assert_same_rows, tuples
@@ -58,25 +57,33 @@ def test_a_group_without_weight_is_treated_as_asked(spark, zero_weight, expected
 
 def test_only_the_rig_is_busy(spark, folders):
     pings = read_layer(spark, folders["odd"], "pings")
-    assert busy_subscribers(pings) == [RIG]
+    _, crowded = split_fixes(pings, LONG_TRACE_PINGS)
+    assert tuples(crowded.select("imsi").distinct()) == [(RIG,)]
 
 
-def numbered_pings(pings):
-    return number_pings(link_fixes(pings), copies_per_task=2)
-
-
-@pytest.mark.parametrize("step", [locate_subscribers, measure_dispersion, numbered_pings])
-def test_it_makes_no_difference_who_counts_as_busy(spark, monkeypatch, step):
+@pytest.mark.parametrize("in_order", [False, True])
+def test_it_makes_no_difference_who_counts_as_busy(spark, in_order):
     rng = random.Random(3)
     seconds = [0, 59, 60, 61, 3599, 3600, 7300, 90_000, 90_001]
     sightings = [
-        (rng.choice("abc"), rng.choice(seconds), rng.randrange(3), rng.randrange(2))
+        (rng.choice("aabbc"), rng.choice(seconds), rng.randrange(3), rng.randrange(2))
         for _ in range(200)
     ]
-    pings = pings_at(spark, *sightings)
-    as_ordinary = step(pings).toArrow()
-    monkeypatch.setattr("dwellgrid.operators.pings.busy_subscribers", lambda *_: ["a", "b", RIG])
-    assert_same_rows(step(pings), as_ordinary)
+    pings = pings_at(spark, *sightings, *[("a", 60, 1, 1)] * 2500)
+    as_ordinary, as_busy = (link_fixes(pings, in_order, busy_pings) for busy_pings in (10**6, 60))
+    assert_same_rows(number_pings(as_busy), number_pings(as_ordinary))
+
+
+def test_a_stuck_clock_is_shared_among_tasks(spark):
+    stuck = [("rig", 0, x, 0) for x in range(4000)] + [("rig", 9, 0, 0)]
+    linked = link_fixes(pings_at(spark, *stuck), busy_pings=100).toArrow()
+    assert linked.to_pandas()["slice"].value_counts().max() < len(stuck) / 4
+    assert tuples(linked, "pings_before", "x", "duration")[-3:] == [
+        (3998, 3998, 0),
+        (3999, 3999, 9),
+        (4000, 0, 0),
+    ]
+    assert tuples(locate_subscribers(pings_at(spark, *stuck)), "cx", "n_pings") == [(3999, 4001)]
 
 
 def test_spans_break_only_at_a_gap_above_the_limit(spark):

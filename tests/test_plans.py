@@ -5,14 +5,19 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from dwellgrid.operators.nearest import nearest_target
 from dwellgrid.operators.point_in_polygon import PolygonIndex
+from dwellgrid.operators.traces import link_fixes
 from dwellgrid.plans.coverage.job import unified_signal
 from dwellgrid.plans.mobility.attractiveness import scored_presence
 from dwellgrid.plans.mobility.locations import hourly_locations
 from dwellgrid.plans.movement.anchors import home_work_cells
 from dwellgrid.plans.movement.stays import subscriber_stays
+from dwellgrid.plans.traces.dwell import number_pings
 from dwellgrid.plans.traces.quality import position_jumps
+from dwellgrid.plans.zones.visits import zone_index
 from dwellgrid.sources.layers import read_layer
+from tests.building import frame
 
 
 @pytest.fixture
@@ -29,9 +34,9 @@ def shuffle_keys(plan: str) -> list[list[str]]:
     return [re.findall(r"(\w+)#", keys) for keys in reversed(shuffles)]
 
 
-def test_locations_take_one_shuffle_and_only_the_needed_columns(spark, folders, plan_of):
+def test_locations_take_one_scan_of_only_the_needed_columns(spark, folders, plan_of):
     locations = hourly_locations(spark, folders["supplied"])
-    assert shuffle_keys(plan_of(locations)) == [["hour_start", "imsi"]]
+    assert plan_of(locations).count("FileScan") == 1
     details = plan_of(locations, "formatted")
     assert "PushedFilters: [IsNotNull(imsi)" in details
     assert "received_at" not in details
@@ -43,15 +48,19 @@ def test_a_busy_hour_is_reduced_by_second_before_it_is_sorted(spark, folders, pl
 
 
 def test_a_busy_trace_is_read_once_for_its_slices_and_their_borders(spark, folders, plan_of):
-    jumps = position_jumps(spark, folders["odd"])
-    jumps.collect()
-    assert plan_of(jumps).count("FileScan") == 2
+    plan = plan_of(position_jumps(spark, folders["odd"]))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*date_time", plan)) == 1
+
+
+def test_sorted_traces_take_one_shuffle(spark, folders, plan_of):
+    linked = link_fixes(read_layer(spark, folders["supplied"], "pings"), in_order=True)
+    assert re.findall(r"\bExchange (\w+)", plan_of(number_pings(linked))) == ["rangepartitioning"]
 
 
 @pytest.mark.parametrize("job", [home_work_cells, subscriber_stays])
 def test_steps_per_subscriber_share_one_shuffle(spark, folders, plan_of, job):
     plan = plan_of(job(spark, folders["supplied"]))
-    assert shuffle_keys(plan) == [["hour_start", "imsi"], ["imsi"]]
+    assert shuffle_keys(plan) == [["second", "imsi"], ["hour_start", "imsi"], ["imsi"]]
 
 
 @pytest.mark.parametrize(
@@ -61,6 +70,25 @@ def test_polygons_are_broadcast_only_below_the_limit(spark, folders, plan_of, li
     cells, pings = (read_layer(spark, folders["supplied"], name) for name in ("aoi_cells", "pings"))
     plan = plan_of(PolygonIndex(cells, broadcast_limit=limit).join(pings))
     assert re.findall(r"\w+Join|Cartesian", plan) == [join]
+    assert ("item_salt" in plan) == (join == "SortMergeJoin")
+    assert re.search(r"isnull\(\S+strips\S*\) OR", plan)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_a_very_wide_zone_neither_multiplies_nor_rereads_the_pings(spark, folders, plan_of, how):
+    pings = read_layer(spark, folders["odd"], "pings")
+    plan = plan_of(zone_index(spark, folders["odd"]).join(pings, how=how))
+    ping_side, _ = re.split(r"FileScan parquet \[[^\]]*date_time", plan[plan.index("Join") :])
+    assert plan.count("BroadcastHashJoin") == 2
+    assert "Generate" not in ping_side
+
+
+def test_the_search_for_a_far_target_starts_without_a_join_on_one_key(spark, plan_of):
+    origins = frame(spark, "origin int, x double, y double", [(1, 500, 0)])
+    targets = frame(spark, "target int, x double, y double", [(1, 0, 0), (2, 3, 0)])
+    plan = plan_of(nearest_target(origins, targets, usual_distance=2))
+    assert "Subquery" in plan
+    assert len(re.findall(r"\w+Join|Cartesian", plan)) == 1
 
 
 def test_the_index_needs_no_nested_loop_and_no_python(spark, folders, plan_of):
