@@ -7,16 +7,16 @@ A version of a demand row has the layer's columns, ``deleted``, and the ``edited
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dwellgrid.sources.addresses import Inputs
 from dwellgrid.sources.layers import read_layer
 from dwellgrid.sources.schemas import DEMAND_FIELDS
-from dwellgrid.sources.scratch import materialise
 from dwellgrid.sources.store import Table, TableStore, Update
 
 EDIT_COLUMNS = ("edit_id", "edited_at", "edit_type")
 
 # Deleted rows stay in the table, so that an older edit arriving later cannot revive them.
 VERSION_FIELDS = "last_edit_id bigint, edited_at timestamp_ntz, deleted boolean"
-DEMAND = Table("demand_grid", f"{DEMAND_FIELDS}, {VERSION_FIELDS}")
+DEMAND = Table("demand_versions", f"{DEMAND_FIELDS}, {VERSION_FIELDS}", key=("objectid",))
 
 
 def original_versions(demand: DataFrame) -> DataFrame:
@@ -59,26 +59,24 @@ def daily_versions(demand: DataFrame, edits: DataFrame) -> DataFrame:
 def merge_edits(update: Update, table: Table, edits: DataFrame) -> DataFrame:
     """Apply edits, in any order and any number of times, to a stored table of versions.
 
-    Returns the versions now in force for the edited rows.
+    Writes and returns only the versions now in force for the edited rows.
     """
-    stored = update.read(table)
-    rivals = stored.join(edits.select("objectid").distinct(), "objectid", "left_semi")
-    proposed = edited_versions(edits).select(stored.columns)
-    decided = materialise(deciding_versions(rivals.unionByName(proposed)))
-    update.upsert(table, decided, decided.select("objectid"))
+    rivals = update.read(table, among=edits.select("objectid"))
+    proposed = edited_versions(edits).select(rivals.columns)
+    decided, _ = update.append(table, deciding_versions(rivals.unionByName(proposed)))
     return decided
 
 
 def demand_grid_merge(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Bring a stored copy of the demand layer up to date with the feed of edits.
 
     Of a row's edits the one with the latest time, then the greatest id, replaces or deletes it.
     The first run makes the copy. Readers see the previous version until the merge is complete.
     """
-    demand = read_layer(spark, data_dir, "demand_grid")
-    edits = read_layer(spark, data_dir, "demand_edits")
+    demand = read_layer(spark, inputs, "demand_grid")
+    edits = read_layer(spark, inputs, "demand_edits")
     store = TableStore(spark, output_dir)
     if not store.current().has(DEMAND):
         with store.update() as update:

@@ -1,8 +1,8 @@
 """Keeping the location and mobility tables current as loads of pings arrive.
 
 Each load is reduced to one fix per subscriber and second and appended to a ledger. That is all a
-later, arbitrarily late ping needs in order to correct its hour. The tables are kept by date, and
-a load reads and rewrites only the dates that it touches.
+later, arbitrarily late ping needs in order to correct its hour. The tables are kept by date. A
+load reads only the dates that it touches, and writes only the rows that it changes.
 """
 
 from dataclasses import dataclass
@@ -16,6 +16,7 @@ from dwellgrid.operators.pings import keep_valid, last_fix_per_second, to_fixes
 from dwellgrid.operators.point_in_polygon import PolygonIndex
 from dwellgrid.plans.mobility.counts import COUNT_KEY, count_presence, describe_counts
 from dwellgrid.plans.mobility.locations import LOCATIONS, is_located, summarise_hours
+from dwellgrid.sources.scratch import materialise
 from dwellgrid.sources.store import Table, TableStore, Update
 
 LEDGER = Table(
@@ -25,7 +26,10 @@ LEDGER = Table(
     partition="date(hour_ts)",
 )
 LOCATIONS_BY_DATE = Table(
-    "subscriber_location_by_date", f"{LOCATIONS.schema}, last_load int", partition="date(hour_ts)"
+    "subscriber_location_by_date",
+    f"{LOCATIONS.schema}, last_load int",
+    partition="date(hour_ts)",
+    key=("imsi", "hour_ts"),
 )
 MOBILITY = Table(
     "subscriber_mobility",
@@ -33,6 +37,7 @@ MOBILITY = Table(
        start_date_time_utc string, end_date_time_utc string, sum_device bigint,
        relative_value int""",
     partition="date",
+    key=tuple(COUNT_KEY),
 )
 MOBILITY_CHANGES = Table(
     "mobility_changes",
@@ -42,48 +47,48 @@ MOBILITY_CHANGES = Table(
 
 
 @dataclass(frozen=True)
-class LocationChange:
-    """The ``dates`` that a load touched, and its subscriber-hours ``before`` and ``after``."""
+class Change:
+    """The ``dates`` that a load touched, and the rows it bears on, ``before`` and ``after``."""
 
     dates: list[str]
     before: DataFrame
     after: DataFrame
 
 
-def merge_locations(update: Update, valid: DataFrame, load: int) -> LocationChange:
+def merge_locations(update: Update, valid: DataFrame, load: int) -> Change:
     """Add valid pings to the ledger and recompute just the subscriber-hours they belong to."""
     fixes = last_fix_per_second(to_fixes(valid)).withColumns(
         {"hour_ts": from_seconds(floor_seconds("second", HOUR)), "load": F.lit(load)}
     )
     arrived, dates = update.append(LEDGER, fixes)
-    touched = arrived.select("imsi", "hour_ts").distinct()
-
-    def of_touched(rows: DataFrame) -> DataFrame:
-        return rows.join(touched, touched.columns, "left_semi")
-
-    whole_hours = of_touched(update.base.read(LEDGER, dates)).unionByName(arrived)
+    touched = materialise(arrived.select("imsi", "hour_ts").distinct())
+    whole_hours = update.base.read(LEDGER, dates, among=touched).unionByName(arrived)
     hours = summarise_hours(with_dwell(whole_hours), F.max("load").alias("last_load"))
-    rewritten = update.upsert(LOCATIONS_BY_DATE, hours.where(is_located()), touched, dates)
-    before = of_touched(update.base.read(LOCATIONS_BY_DATE, dates))
-    return LocationChange(dates, before, of_touched(rewritten))
+    # More pings never take dwell from an hour, so no location has to be removed.
+    after, _ = update.append(LOCATIONS_BY_DATE, hours.where(is_located()))
+    return Change(dates, update.base.read(LOCATIONS_BY_DATE, dates, among=touched), after)
 
 
-def merge_counts(update: Update, change: LocationChange, cells: PolygonIndex) -> DataFrame:
+def merge_counts(update: Update, change: Change, cells: PolygonIndex) -> Change:
     """Take changed locations out of their old cells, add them to their new ones, and rank again.
 
-    Returns the new mobility rows of the touched dates.
+    Returns the mobility rows of the cells' days that this affects.
     """
     leaving = change.before.withColumn("sign", F.lit(-1))
     coming = change.after.withColumn("sign", F.lit(1))
     differences = count_presence(cells.join(leaving.union(coming), "cx", "cy"), weight="sign")
-    stored = update.read(MOBILITY, change.dates).select(differences.columns)
+    differences = materialise(differences.where("sum_device != 0"))
+    before = update.read(MOBILITY, change.dates, among=differences.select("grid_id", "date"))
     counts = (
-        stored.union(differences)
+        before.select(differences.columns)
+        .union(differences)
         .repartition("grid_id", "date")
         .groupBy(*COUNT_KEY)
         .agg(F.sum("sum_device").alias("sum_device"))
     )
-    return update.replace(MOBILITY, describe_counts(counts.where("sum_device > 0")), change.dates)
+    after = materialise(describe_counts(counts.where("sum_device > 0")))
+    update.revise(MOBILITY, before, after)
+    return Change(change.dates, before, after)
 
 
 def compare_counts(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -115,8 +120,7 @@ def apply_load(
             raise ValueError("give the cells with every load of a store, or with none")
         change = merge_locations(update, keep_valid(pings), load)
         if cells is not None:
-            new = merge_counts(update, change, cells)
-            old = update.base.read(MOBILITY, change.dates)
-            update.replace(MOBILITY_CHANGES, compare_counts(old, new))
+            counts = merge_counts(update, change, cells)
+            update.replace(MOBILITY_CHANGES, compare_counts(counts.before, counts.after))
         update.facts.setdefault("applied_loads", []).append(load)
     return True

@@ -2,9 +2,9 @@
 
 A function such as ``keep_locations`` takes a streaming DataFrame and a ``TableStore`` and returns
 a writer, which the caller starts with the trigger of their choice. The one named ``stream_...``
-replays a stored layer through that job, for backfills, and returns the final table.
+runs that job on the files of a stored layer that it has not yet seen, and returns the table.
 
 Pings arrive days late and must still count, so no watermark on their time could release state.
-Whatever grows with time is therefore kept in tables partitioned by date, of which a batch reads
-and rewrites only the dates that it can affect.
+Whatever grows with time is therefore kept in tables partitioned by date. A batch reads only the
+dates that it can affect, keeps only its own keys of them, and writes only the rows that change.
 """

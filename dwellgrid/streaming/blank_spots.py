@@ -14,7 +14,9 @@ from dwellgrid.plans.layers.demand import (
     merge_edits,
     original_versions,
 )
+from dwellgrid.sources.addresses import Inputs
 from dwellgrid.sources.layers import read_layer
+from dwellgrid.sources.scratch import materialise
 from dwellgrid.sources.store import Table, TableStore, Update
 from dwellgrid.streaming.feeds import commit_batches
 from dwellgrid.streaming.replay import replay
@@ -23,12 +25,14 @@ from dwellgrid.streaming.replay import replay
 CELL_CLUSTERS = Table(
     "cell_clusters",
     f"objectid bigint, grid_id string, local_moransi_categ string, {VERSION_FIELDS}",
+    key=("objectid",),
 )
 WEAK_CELLS = Table("weak_cells", "grid_id string, n_weak_rows bigint")
 CURRENT_BLANK_SPOTS = Table(
     "current_blank_spots",
     """objectid bigint, grid_id string, blank_spot_status string, n_weak_rows bigint,
        last_edit_id bigint""",
+    key=("objectid",),
 )
 
 
@@ -58,24 +62,25 @@ def keep_blank_spots(
         start_blank_spots(store, demand, coverage)
 
     def apply(update: Update, batch: DataFrame) -> None:
-        edited = merge_edits(update, CELL_CLUSTERS, batch)
+        edited = merge_edits(update, CELL_CLUSTERS, materialise(batch))
         spots = label_versions(edited, update.read(WEAK_CELLS))
-        update.upsert(CURRENT_BLANK_SPOTS, spots, edited.select("objectid"))
+        known = update.read(CURRENT_BLANK_SPOTS, among=edited.select("objectid"))
+        update.revise(CURRENT_BLANK_SPOTS, known, spots)
 
     needed = [*EDIT_COLUMNS, "objectid", "grid_id", "local_moransi_categ"]
-    return commit_batches(edits.select(needed), store, apply)
+    return commit_batches(edits.select(needed), store, CURRENT_BLANK_SPOTS, apply)
 
 
 def stream_blank_spot_updates(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     output_dir: str | None = None,
     home_operator: str = HOME_OPERATOR,
 ) -> DataFrame:
     """Replay the demand edits and list the demand rows that are blank spots of any operator."""
-    demand = read_layer(spark, data_dir, "demand_grid")
-    coverage = unified_signal(spark, data_dir, home_operator)
+    demand = read_layer(spark, inputs, "demand_grid")
+    coverage = unified_signal(spark, inputs, home_operator)
     store = TableStore(spark, output_dir)
     job = partial(keep_blank_spots, demand=demand, coverage=coverage)
-    replay(data_dir, "demand_edits", store, job)
+    replay(inputs, "demand_edits", store, job)
     return store.read(CURRENT_BLANK_SPOTS)

@@ -10,6 +10,7 @@ from dwellgrid.functions.clock import floor_seconds, from_seconds
 from dwellgrid.operators.pings import keep_valid, to_fixes
 from dwellgrid.operators.point_in_polygon import PolygonIndex
 from dwellgrid.plans.mobility.counts import cell_index
+from dwellgrid.sources.addresses import Inputs
 from dwellgrid.sources.store import Table, TableStore, Update
 from dwellgrid.streaming.feeds import commit_batches
 from dwellgrid.streaming.replay import replay
@@ -18,6 +19,8 @@ from dwellgrid.streaming.replay import replay
 WINDOW_SECONDS = 3600
 SLIDE_SECONDS = 1800
 
+_WINDOW = ("window_start", "grid_id")
+
 WINDOW_MEMBERS = Table(
     "window_members",
     "window_start timestamp_ntz, grid_id string, imsi string, n_pings bigint",
@@ -27,10 +30,9 @@ CELL_LOAD = Table(
     "cell_load",
     "grid_id string, window_start timestamp_ntz, n_pings bigint, n_subscribers bigint",
     partition="date(window_start)",
+    key=_WINDOW,
 )
 
-_WINDOW = ["window_start", "grid_id"]
-
 
 def list_members(fixes: DataFrame, cells: PolygonIndex) -> DataFrame:
     """Each subscriber's pings per cell and window; two polygons of one cell count a ping once."""
@@ -54,25 +56,25 @@ def keep_cell_load(pings: DataFrame, store: TableStore, cells: PolygonIndex) ->
 
     def apply(update: Update, batch: DataFrame) -> None:
         arrived, dates = update.append(WINDOW_MEMBERS, list_members(batch, cells))
-        known = update.base.read(WINDOW_MEMBERS, dates)
+        known = update.base.read(WINDOW_MEMBERS, dates, among=arrived.drop("n_pings"))
         newcomers = arrived.join(known, [*_WINDOW, "imsi"], "left_anti").drop("n_pings")
         totals = (
-            update.read(CELL_LOAD, dates)
+            update.read(CELL_LOAD, dates, among=arrived.select(*_WINDOW))
             .unionByName(arrived, allowMissingColumns=True)
             .unionByName(newcomers.withColumn("n_subscribers", F.lit(1)), allowMissingColumns=True)
             .groupBy(*_WINDOW)
             .agg(F.sum("n_pings").alias("n_pings"), F.sum("n_subscribers").alias("n_subscribers"))
         )
-        update.replace(CELL_LOAD, totals, dates)
+        update.append(CELL_LOAD, totals)
 
-    return commit_batches(to_fixes(keep_valid(pings)), store, apply)
+    return commit_batches(to_fixes(keep_valid(pings)), store, CELL_LOAD, apply)
 
 
 def stream_cell_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Replay the pings and count pings and subscribers per cell in hours that start half-hourly."""
-    cells = cell_index(spark, data_dir)
+    cells = cell_index(spark, inputs)
     store = TableStore(spark, output_dir)
-    replay(data_dir, "pings", store, partial(keep_cell_load, cells=cells))
+    replay(inputs, "pings", store, partial(keep_cell_load, cells=cells))
     return store.read(CELL_LOAD)

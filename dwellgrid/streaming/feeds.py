@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from dwellgrid.sources.schemas import LAYER_SCHEMAS
 from dwellgrid.sources.scratch import short_lived_tables
-from dwellgrid.sources.store import TableStore, Update
+from dwellgrid.sources.store import Table, TableStore, Update
 
 
 def read_feed(spark: SparkSession, folder: str, layer: str, **options: object) -> DataFrame:
@@ -20,13 +20,15 @@ def read_feed(spark: SparkSession, folder: str, layer: str, **options: object) -
 
 
 def commit_batches(
-    feed: DataFrame, store: TableStore, apply: Callable[[Update, DataFrame], None]
+    feed: DataFrame, store: TableStore, result: Table, apply: Callable[[Update, DataFrame], None]
 ) -> DataStreamWriter:
-    """A writer that applies each batch in one update of the store, which takes no other stream.
+    """A writer that applies each batch in one update of the store.
 
     The batch's number is committed with its rows. Spark repeats the last batch after a stop, and
-    the number tells whether it had already taken effect.
+    the number tells whether it had already taken effect. A store therefore serves one stream, known
+    by its ``result``, and refuses any other.
     """
+    claim(store, "stream", result.name)
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         if batch_id <= store.current().facts.get("last_batch", -1):
@@ -41,6 +43,16 @@ def commit_batches(
     return writer.option("checkpointLocation", store.folder.child("_progress"))
 
 
+def claim(store: TableStore, role: str, name: str) -> None:
+    """Note what fills a role for this store, or raise ``ValueError`` if something else does."""
+    holder = store.current().facts.get(role)
+    if holder is None:
+        with store.update() as update:
+            update.facts[role] = name
+    elif holder != name:
+        raise ValueError(f"the {role} of {store.folder.path} is {holder!r}, not {name!r}")
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Run a streaming job on all input that has arrived since it last ran, then stop it."""
     writer.trigger(availableNow=True).start().awaitTermination()

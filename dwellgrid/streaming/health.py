@@ -4,59 +4,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dwellgrid.functions.clock import date_text, hour_start, to_seconds
+from dwellgrid.functions.clock import date_text, hour_start
 from dwellgrid.operators.pings import check_pings
 from dwellgrid.plans.traces.quality import LATE_SECONDS, feed_measures
+from dwellgrid.sources.addresses import Inputs
 from dwellgrid.sources.scratch import materialise_measured
 from dwellgrid.sources.store import Table, TableStore, Update
 from dwellgrid.streaming.feeds import commit_batches
 from dwellgrid.streaming.replay import replay
 
-# How far the files of the feed may overtake each other. Rows overtaken by more are not counted.
-MAX_DISORDER = "24 hours"
-
 FEED_HEALTH = Table(
     "feed_health",
     """received_hour timestamp_ntz, n_rows bigint, n_no_imsi bigint, n_bad_time bigint,
        n_bad_position bigint, n_valid bigint, n_late bigint, max_delay bigint""",
     partition="date(received_hour)",
+    key=("received_hour",),
 )
 
 
-def grade_hours(pings: DataFrame, max_disorder: str) -> DataFrame:
-    """Count faults and delays per hour of arrival.
+def grade_hours(pings: DataFrame) -> DataFrame:
+    """Count faults and delays per hour of arrival."""
+    hours = check_pings(pings).groupBy(hour_start("received_at").alias("received_hour"))
+    return hours.agg(*feed_measures(LATE_SECONDS))
+
+
+def keep_feed_health(pings: DataFrame, store: TableStore) -> DataStreamWriter:
+    """Add each batch to its hours in ``FEED_HEALTH``.
 
-    Unlike a ping's own time, its time of arrival advances with the stream, so a watermark on it
-    lets Spark forget old hours.
+    Every figure is a sum or a maximum, so no watermark is needed: a ping counts however wrong its
+    source's clock is and however long it was held up.
     """
-    # A watermark needs a zoned timestamp from 1970 on, so the local hour is a key of its own.
-    arrival = F.timestamp_seconds(F.greatest(to_seconds("received_at"), F.lit(0)))
-    return (
-        check_pings(pings)
-        .withColumns({"arrival": arrival, "received_hour": hour_start("received_at")})
-        .withWatermark("arrival", max_disorder)
-        .groupBy(F.window("arrival", "1 hour"), "received_hour")
-        .agg(*feed_measures(LATE_SECONDS))
-        .drop("window")
-    )
-
-
-def keep_feed_health(
-    pings: DataFrame, store: TableStore, max_disorder: str = MAX_DISORDER
-) -> DataStreamWriter:
-    """Upsert the hours that each batch adds to into ``FEED_HEALTH``."""
 
     def apply(update: Update, batch: DataFrame) -> None:
-        hours, dates = materialise_measured(batch, F.collect_set(date_text("received_hour")))
-        update.upsert(FEED_HEALTH, hours, hours.select("received_hour"), dates)
+        touched = F.collect_set(date_text("received_hour"))
+        hours, dates = materialise_measured(grade_hours(batch), touched)
+        known = update.read(FEED_HEALTH, dates, among=hours.select("received_hour"))
+        sums = [F.sum(name).alias(name) for name in hours.columns if name.startswith("n_")]
+        both = known.unionByName(hours).groupBy("received_hour")
+        update.append(FEED_HEALTH, both.agg(*sums, F.max("max_delay").alias("max_delay")))
 
-    return commit_batches(grade_hours(pings, max_disorder), store, apply)
+    return commit_batches(pings, store, FEED_HEALTH, apply)
 
 
 def stream_feed_health(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Replay the pings and grade each hour's arrivals, as an alarm on a failing source would."""
     store = TableStore(spark, output_dir)
-    replay(data_dir, "pings", store, keep_feed_health)
+    replay(inputs, "pings", store, keep_feed_health)
     return store.read(FEED_HEALTH)

@@ -43,7 +43,7 @@ def load_lines(lines: DataFrame, store: TableStore) -> DataStreamWriter:
         update.append(LOADED_PINGS, batch.where("status = 'ok'"))
         update.append(REJECTED_LINES, batch.where("status != 'ok'"))
 
-    return commit_batches(parse_lines(lines), store, apply)
+    return commit_batches(parse_lines(lines), store, LOADED_PINGS, apply)
 
 
 def ingest_ping_files(

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from dwellgrid.functions.clock import date_text
 from dwellgrid.operators.pings import PING_IDENTITY, check_pings
 from dwellgrid.plans.traces.quality import QUARANTINE
+from dwellgrid.sources.addresses import Inputs
 from dwellgrid.sources.scratch import materialise_measured
 from dwellgrid.sources.store import Table, TableStore, Update
 from dwellgrid.streaming.feeds import commit_batches
@@ -23,6 +24,7 @@ def land_pings(pings: DataFrame, store: TableStore) -> DataStreamWriter:
     """Append pings not seen before to ``CLEAN_PINGS`` and invalid ones to ``QUARANTINE``.
 
     A ping is compared with the stored pings of its own date, however much later it is resent.
+    These are only scanned: just the ones that the batch repeats go any further.
     """
 
     def apply(update: Update, batch: DataFrame) -> None:
@@ -31,16 +33,16 @@ def land_pings(pings: DataFrame, store: TableStore) -> DataStreamWriter:
             batch.where(F.isnull("reason")).select(PING_IDENTITY).distinct(),
             F.collect_set(date_text("ping_time")),
         )
-        known = update.read(CLEAN_PINGS, dates)
+        known = update.read(CLEAN_PINGS, dates, among=arrived)
         update.append(CLEAN_PINGS, arrived.join(known, PING_IDENTITY, "left_anti"))
 
-    return commit_batches(check_pings(pings), store, apply)
+    return commit_batches(check_pings(pings), store, CLEAN_PINGS, apply)
 
 
 def stream_ping_dedup(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Replay the pings into a table that holds each valid one once, however often it was sent."""
     store = TableStore(spark, output_dir)
-    replay(data_dir, "pings", store, land_pings)
+    replay(inputs, "pings", store, land_pings)
     return store.read(CLEAN_PINGS)

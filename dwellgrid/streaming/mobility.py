@@ -6,20 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dwellgrid.functions.clock import date_text, hour_start, hours
+from dwellgrid.functions.clock import hour_start, hours
 from dwellgrid.functions.scoring import min_max
 from dwellgrid.operators.pings import keep_valid
 from dwellgrid.operators.point_in_polygon import PolygonIndex
 from dwellgrid.plans.mobility.attractiveness import INDEX_FIELDS, add_index
-from dwellgrid.plans.mobility.counts import cell_index
+from dwellgrid.plans.mobility.counts import COUNT_KEY, cell_index
 from dwellgrid.plans.mobility.incremental import (
     LOCATIONS_BY_DATE,
     MOBILITY,
+    Change,
     merge_counts,
     merge_locations,
 )
+from dwellgrid.sources.addresses import Inputs
 from dwellgrid.sources.layers import read_layer
 from dwellgrid.sources.schemas import LAYER_SCHEMAS
+from dwellgrid.sources.scratch import materialise
 from dwellgrid.sources.store import Table, TableStore, Update
 from dwellgrid.streaming.feeds import commit_batches
 from dwellgrid.streaming.replay import replay
@@ -27,7 +30,14 @@ from dwellgrid.streaming.replay import replay
 MAX_LATE_HOURS = 6
 
 TOO_LATE = Table("too_late_pings", LAYER_SCHEMAS["pings"])
-INDEX_BY_DATE = Table("attractiveness_index_by_date", f"{INDEX_FIELDS}, date date", "date")
+# In place of the rings, which rescoring would copy over and over, it names the demand row.
+INDEX_BY_DATE = Table(
+    "attractiveness_index_by_date",
+    f"{INDEX_FIELDS}, date date, objectid bigint",
+    partition="date",
+    key=(*COUNT_KEY, "objectid"),
+)
+COUNT_HISTOGRAM = Table("count_histogram", "sum_device bigint, n_rows bigint", key=("sum_device",))
 
 
 def keep_locations(
@@ -45,7 +55,7 @@ def keep_locations(
         update.append(TOO_LATE, batch.where(too_late))
         merge_locations(update, batch.where(~too_late), load=update.number)
 
-    return commit_batches(keep_valid(pings), store, apply)
+    return commit_batches(keep_valid(pings), store, LOCATIONS_BY_DATE, apply)
 
 
 def keep_index(
@@ -55,55 +65,59 @@ def keep_index(
 
     def apply(update: Update, batch: DataFrame) -> None:
         change = merge_locations(update, batch, load=update.number)
-        merge_counts(update, change, cells)
-        rescore(update, change.dates, demand)
+        rescore(update, merge_counts(update, change, cells), demand)
 
-    return commit_batches(keep_valid(pings), store, apply)
+    return commit_batches(keep_valid(pings), store, INDEX_BY_DATE, apply)
 
 
-def rescore(update: Update, dates: list[str], demand: DataFrame) -> None:
-    """Score the dates whose counts changed, or all dates if that moved the least or greatest count.
+def rescore(update: Update, counts: Change, demand: DataFrame) -> None:
+    """Score the changed counts, or all counts if the least or the greatest has moved."""
+    scale = _update_scale(update, counts, demand)
 
-    Each date's least and greatest count are noted, so the scale is known without reading history.
-    """
-    changed = update.read(MOBILITY, dates).join(demand, "grid_id", "left_semi")
-    extremes = changed.groupBy(date_text("date")).agg(
-        F.array(F.min("sum_device"), F.max("sum_device"))
-    )
-    before = update.facts.get("daily_extremes", {})
-    after = {date: before[date] for date in before.keys() - dates} | dict(extremes.collect())
-    update.facts["daily_extremes"] = after
+    def score(rows: DataFrame) -> DataFrame:
+        scaled = min_max("sum_device", *map(F.lit, scale))
+        return add_index(rows.join(demand, "grid_id").withColumn("norm_sum_device", scaled))
 
-    low, high = _scale(after)
-    stale = dates if (low, high) == _scale(before) else None
-    pairs = update.read(MOBILITY, stale).join(demand, "grid_id")
-    scaled = pairs.withColumn("norm_sum_device", min_max("sum_device", F.lit(low), F.lit(high)))
-    update.replace(INDEX_BY_DATE, add_index(scaled), stale)
+    if scale == update.facts.get("scale"):
+        days = counts.before.unionByName(counts.after).select("grid_id", "date")
+        known = update.read(INDEX_BY_DATE, counts.dates, among=materialise(days))
+        update.revise(INDEX_BY_DATE, known, score(counts.after))
+    else:
+        update.replace(INDEX_BY_DATE, score(update.read(MOBILITY)))
+    update.facts["scale"] = scale
 
 
-def _scale(daily_extremes: dict[str, list[int]]) -> tuple[int, int]:
-    counts = [count for extremes in daily_extremes.values() for count in extremes]
-    return min(counts, default=0), max(counts, default=0)
+def _update_scale(update: Update, counts: Change, demand: DataFrame) -> list[int]:
+    """The least and greatest scored count, from a histogram, so that no history is read."""
+    leaving = counts.before.withColumn("n_rows", F.lit(-1))
+    coming = counts.after.withColumn("n_rows", F.lit(1))
+    moves = leaving.unionByName(coming).join(demand, "grid_id", "left_semi")
+    total = F.sum("n_rows").alias("n_rows")
+    moves = materialise(moves.groupBy("sum_device").agg(total))
+    known = update.read(COUNT_HISTOGRAM, among=moves.select("sum_device"))
+    update.append(COUNT_HISTOGRAM, known.union(moves).groupBy("sum_device").agg(total))
+    present = update.read(COUNT_HISTOGRAM).where("n_rows > 0")
+    return [end or 0 for end in present.agg(F.min("sum_device"), F.max("sum_device")).first()]
 
 
 def stream_subscriber_location(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     output_dir: str | None = None,
     max_late_hours: int = MAX_LATE_HOURS,
 ) -> DataFrame:
     """Replay the pings into hourly locations, without those that arrived too late."""
     store = TableStore(spark, output_dir)
-    replay(data_dir, "pings", store, partial(keep_locations, max_late_hours=max_late_hours))
+    replay(inputs, "pings", store, partial(keep_locations, max_late_hours=max_late_hours))
     return store.read(LOCATIONS_BY_DATE).drop("last_load")
 
 
 def stream_attractiveness_index(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Replay the pings into the attractiveness layer, which ends equal to that of the batch job."""
-    demand = read_layer(spark, data_dir, "demand_grid")
-    cells = cell_index(spark, data_dir)
+    demand = read_layer(spark, inputs, "demand_grid")
+    cells = cell_index(spark, inputs)
     store = TableStore(spark, output_dir)
-    replay(data_dir, "pings", store, partial(keep_index, cells=cells, demand=demand))
-    return store.read(INDEX_BY_DATE).drop("rings", "date")
+    replay(inputs, "pings", store, partial(keep_index, cells=cells, demand=demand))
+    return store.read(INDEX_BY_DATE).drop("date", "objectid")

@@ -9,14 +9,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from dwellgrid.operators.pings import keep_valid
 from dwellgrid.operators.point_in_polygon import PolygonIndex
 from dwellgrid.plans.mobility.counts import cell_index
+from dwellgrid.sources.addresses import Inputs
 from dwellgrid.sources.store import Table, TableStore, Update
 from dwellgrid.streaming.feeds import commit_batches
 from dwellgrid.streaming.replay import replay
 
-_FIX_FIELDS = "imsi string, ping_time timestamp_ntz, x double, y double"
-
-LATEST_POSITIONS = Table("latest_positions", f"{_FIX_FIELDS}, grid_id string, n_pings bigint")
-LAST_HEARD = Table("heard_in_last_batch", f"{_FIX_FIELDS}, n_pings bigint")
+LATEST_POSITIONS = Table(
+    "latest_positions",
+    "imsi string, ping_time timestamp_ntz, x double, y double, grid_id string, n_pings bigint",
+    key=("imsi",),
+)
 
 
 def latest_fixes(valid: DataFrame) -> DataFrame:
@@ -37,22 +39,17 @@ def keep_latest_positions(
     """
 
     def apply(update: Update, batch: DataFrame) -> None:
-        heard = update.replace(LAST_HEARD, batch)
-        placed = (
-            cells.join(heard, how="left")
-            .groupBy(*heard.columns)
-            .agg(F.min("grid_id").alias("grid_id"))
-        )
-        update.upsert(LATEST_POSITIONS, placed, heard.select("imsi"))
+        placed = cells.join(batch, how="left").groupBy(*batch.columns)
+        update.append(LATEST_POSITIONS, placed.agg(F.min("grid_id").alias("grid_id")))
 
-    return commit_batches(latest_fixes(keep_valid(pings)), store, apply)
+    return commit_batches(latest_fixes(keep_valid(pings)), store, LATEST_POSITIONS, apply)
 
 
 def stream_latest_position(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None
 ) -> DataFrame:
     """Replay the pings and give each subscriber's last position by ping time, with its cell."""
-    cells = cell_index(spark, data_dir)
+    cells = cell_index(spark, inputs)
     store = TableStore(spark, output_dir)
-    replay(data_dir, "pings", store, partial(keep_latest_positions, cells=cells))
+    replay(inputs, "pings", store, partial(keep_latest_positions, cells=cells))
     return store.read(LATEST_POSITIONS)

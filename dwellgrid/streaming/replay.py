@@ -1,62 +1,33 @@
-"""Backfilling a streaming job from a stored layer."""
+"""Bringing a streaming job up to date with a stored layer, read where it lies."""
 
 from collections.abc import Callable
-from uuid import uuid4
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dwellgrid.operators.totals import with_totals
-from dwellgrid.sources.layers import read_layer
+from dwellgrid.sources.addresses import Inputs, address_of
+from dwellgrid.sources.layers import stream_layer
 from dwellgrid.sources.store import TableStore
-from dwellgrid.streaming.feeds import catch_up, read_feed
+from dwellgrid.streaming.feeds import catch_up, claim
 
-# The column that tells in which order the rows of a feed arrived.
-ARRIVAL_ORDER = {"pings": "received_at", "demand_edits": "edit_id"}
-
-N_DELIVERIES = 3
-
-# Small row groups let many tasks share the few files of one delivery.
-_SPLITTABLE = {"parquet.block.row.count.limit": 100_000}
-
-_PENDING = "replay/pending"
-_INBOX = "replay/inbox"
-
-
-def number_deliveries(rows: DataFrame, order: str, n_deliveries: int) -> DataFrame:
-    """Add ``delivery``, which cuts the rows by ``order`` into parts of about equal size."""
-    shares = [i / n_deliveries for i in range(1, n_deliveries + 1)]
-    ends = F.percentile_approx(order, shares, accuracy=100).alias("ends")
-    delivery = sum((F.get("ends", i) < F.col(order)).cast("int") for i in range(n_deliveries))
-    return with_totals(rows, rows, ends).withColumn("delivery", F.zeroifnull(delivery)).drop("ends")
+# A batch takes whole files up to this many bytes, and at least one.
+BATCH_BYTES = 64 * 2**30
 
 
 def replay(
-    data_dir: str,
+    inputs: Inputs,
     layer: str,
     store: TableStore,
     job: Callable[[DataFrame, TableStore], DataStreamWriter],
-    n_deliveries: int = N_DELIVERIES,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
-    """Feed a stored layer to a streaming job in order of arrival, one delivery at a time.
+    """Feed a streaming job the files of a layer that it has not yet seen, oldest first.
 
-    The job stops after each delivery and resumes from its checkpoint for the next. A replay that
-    was interrupted goes on where it stopped, and a finished one adds nothing.
+    An interrupted replay goes on where it stopped, and a later one takes the files added since.
+    Spark knows files by name only, so a store refuses another input, and a layer of a single file
+    that was written anew.
     """
-    folder = store.folder
-    rows = read_layer(store.spark, data_dir, layer)
-    folder.make(_INBOX)
-    writer = job(read_feed(store.spark, folder.child(_INBOX), layer), store)
-    if folder.has(_PENDING):
-        catch_up(writer)
-    else:
-        draft = f"replay/draft-{uuid4().hex}"
-        numbered = number_deliveries(rows, ARRIVAL_ORDER[layer], n_deliveries)
-        numbered.write.options(**_SPLITTABLE).partitionBy("delivery").parquet(folder.child(draft))
-        folder.rename(draft, _PENDING)
-
-    pending = folder.partitions(_PENDING, "delivery")
-    for number in sorted(pending, key=int):
-        folder.rename(pending[number], f"{_INBOX}/{number}")
-        catch_up(writer)
+    feed = stream_layer(store.spark, inputs, layer, maxBytesPerTrigger=batch_bytes)
+    writer = job(feed, store)
+    claim(store, "input", address_of(store.spark, inputs, layer).fingerprint(store.spark))
+    catch_up(writer)

@@ -11,7 +11,8 @@ from dwellgrid.operators.pings import keep_valid, to_fixes
 from dwellgrid.operators.point_in_polygon import PolygonIndex
 from dwellgrid.operators.spans import merge_spans, to_spans
 from dwellgrid.plans.zones.visits import MAX_GAP_SECONDS, zone_index
-from dwellgrid.sources.scratch import materialise_measured
+from dwellgrid.sources.addresses import Inputs
+from dwellgrid.sources.scratch import materialise, materialise_measured
 from dwellgrid.sources.store import Table, TableStore, Update
 from dwellgrid.streaming.feeds import commit_batches
 from dwellgrid.streaming.replay import replay
@@ -21,6 +22,7 @@ ZONE_SESSIONS = Table(
     """zone_id bigint, imsi string, first_time timestamp_ntz, last_time timestamp_ntz,
        n_pings bigint, first_second bigint, last_second bigint""",
     partition="date(last_time)",
+    key=("zone_id", "imsi", "last_second"),
 )
 
 _VISITOR = ["zone_id", "imsi"]
@@ -45,16 +47,17 @@ def keep_zone_sessions(
         if first_date is None:
             return
         dates = update.dates_since(ZONE_SESSIONS, first_date)
-        spans = update.read(ZONE_SESSIONS, dates).select(arrived.columns).union(arrived)
+        known = materialise(update.read(ZONE_SESSIONS, dates, among=arrived.select(_VISITOR)))
+        spans = known.select(arrived.columns).union(arrived)
         sessions = merge_spans(spans, _VISITOR, max_gap, n_pings)
-        update.replace(ZONE_SESSIONS, sessions.withColumns(times), dates)
+        update.revise(ZONE_SESSIONS, known, sessions.withColumns(times))
 
-    return commit_batches(to_fixes(keep_valid(pings)), store, apply)
+    return commit_batches(to_fixes(keep_valid(pings)), store, ZONE_SESSIONS, apply)
 
 
 def stream_zone_sessions(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     output_dir: str | None = None,
     max_gap: int = MAX_GAP_SECONDS,
 ) -> DataFrame:
@@ -62,7 +65,7 @@ def stream_zone_sessions(
 
     Unlike a visit, a session ends only after ``max_gap`` seconds without a ping in the zone.
     """
-    zones = zone_index(spark, data_dir)
+    zones = zone_index(spark, inputs)
     store = TableStore(spark, output_dir)
-    replay(data_dir, "pings", store, partial(keep_zone_sessions, zones=zones, max_gap=max_gap))
+    replay(inputs, "pings", store, partial(keep_zone_sessions, zones=zones, max_gap=max_gap))
     return store.read(ZONE_SESSIONS).drop("first_second", "last_second")

@@ -14,7 +14,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from dwellgrid.functions.clock import HOUR, date_text, from_seconds, to_seconds
 from dwellgrid.operators.pings import keep_valid, to_fixes
 from dwellgrid.operators.spans import merge_spans, to_spans
-from dwellgrid.sources.scratch import materialise_measured
+from dwellgrid.sources.addresses import Inputs
+from dwellgrid.sources.scratch import materialise, materialise_measured
 from dwellgrid.sources.store import Table, TableStore, Update
 from dwellgrid.streaming.feeds import commit_batches
 from dwellgrid.streaming.replay import replay
@@ -24,17 +25,20 @@ SILENCE_SECONDS = 6 * HOUR
 # A second before every readable time. Each subscriber's first pause starts there.
 _BEGINNING = -(2**40)
 
-_BY_END_DATE = "coalesce(date(resumed_at), date'9999-12-31')"
+_STILL_OPEN = "9999-12-31"
+_BY_END_DATE = f"coalesce(date(resumed_at), date'{_STILL_OPEN}')"
 
 PAUSES = Table(
     "pauses",
     "imsi string, last_fix struct<second: bigint, x: double, y: double>, resumed_at timestamp_ntz",
     partition=_BY_END_DATE,
+    key=("imsi", "resumed_at"),
 )
 SILENCES = Table(
     "signal_silences",
     "imsi string, silent_from timestamp_ntz, x double, y double, resumed_at timestamp_ntz",
     partition=_BY_END_DATE,
+    key=("imsi", "resumed_at"),
 )
 
 
@@ -83,19 +87,25 @@ def keep_silences(
         )
         if first_date is None:
             return
-        now = max(last_second, update.facts.get("latest_second", _BEGINNING))
-        update.facts["latest_second"] = now
+        before = update.facts.get("latest_second", _BEGINNING)
+        update.facts["latest_second"] = now = max(last_second, before)
+
+        # Besides those heard, the subscribers whose open pause has just grown into a silence.
+        overdue = F.col("last_fix.second").between(before - limit, now - limit - 1)
+        fallen_silent = update.history(PAUSES, [_STILL_OPEN]).where(overdue)
+        affected = spans.select("imsi").union(fallen_silent.select("imsi"))
         dates = update.dates_since(PAUSES, first_date)
-        pauses = interrupt_pauses(update.read(PAUSES, dates), spans, limit)
-        saved = update.replace(PAUSES, pauses, dates)
-        update.replace(SILENCES, list_silences(saved, now, limit), dates)
+        old = materialise(update.read(PAUSES, dates, among=materialise(affected.distinct())))
+        new = materialise(interrupt_pauses(old, spans, limit))
+        update.revise(PAUSES, old, new)
+        update.revise(SILENCES, list_silences(old, before, limit), list_silences(new, now, limit))
 
-    return commit_batches(to_fixes(keep_valid(pings)), store, apply)
+    return commit_batches(to_fixes(keep_valid(pings)), store, SILENCES, apply)
 
 
 def stream_signal_silences(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     output_dir: str | None = None,
     silence_seconds: int = SILENCE_SECONDS,
 ) -> DataFrame:
@@ -104,5 +114,5 @@ def stream_signal_silences(
     ``resumed_at`` is null for a silence that still lasts at the latest ping of the whole stream.
     """
     store = TableStore(spark, output_dir)
-    replay(data_dir, "pings", store, partial(keep_silences, limit=silence_seconds))
+    replay(inputs, "pings", store, partial(keep_silences, limit=silence_seconds))
     return store.read(SILENCES)

@@ -1,5 +1,6 @@
 """Streaming jobs under disorder and crashes, and the ingest of ping files."""
 
+from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta
 from functools import partial
@@ -14,10 +15,19 @@ from dwellgrid.plans.coverage.job import unified_signal
 from dwellgrid.plans.mobility.counts import cell_index
 from dwellgrid.plans.zones.visits import zone_index
 from dwellgrid.sources.layers import read_layer
-from dwellgrid.sources.store import TableStore
-from dwellgrid.streaming import blank_spots, cell_load, landing, mobility, positions, sessions
+from dwellgrid.sources.store import TableStore, Version
+from dwellgrid.streaming import (
+    blank_spots,
+    cell_load,
+    health,
+    landing,
+    mobility,
+    positions,
+    sessions,
+)
 from dwellgrid.streaming.feeds import catch_up, read_feed
 from dwellgrid.streaming.ingest import ingest_ping_files
+from dwellgrid.streaming.replay import replay
 from dwellgrid.streaming.silences import SILENCES, keep_silences
 from tests.building import MONDAY, ping, rectangle, save_layers, table
 from tests.comparing import assert_same_rows, run_sql, tuples
@@ -33,8 +43,18 @@ RESULTS = {
     "stream_zone_sessions": sessions.ZONE_SESSIONS,
     "stream_signal_silences": SILENCES,
     "stream_blank_spot_updates": blank_spots.CURRENT_BLANK_SPOTS,
+    "stream_feed_health": health.FEED_HEALTH,
 }
 
+# Rows that arrive after all others but belong to an early day. The ping can change the five parts
+# of the day in two cells at most, where a table has hundreds of rows for that day.
+LATE_PING = ping("1", MONDAY + timedelta(days=3, hours=9, seconds=1), 4500, 1500)
+OTHER_LATE_ROWS = {
+    "stream_signal_silences": ping("1", MONDAY + timedelta(hours=112), 4500, 1500),
+    "stream_blank_spot_updates": (999, MONDAY + timedelta(days=3), "delete", 1),
+}
+MAX_ROWS_PER_LATE_ROW = 10
+
 
 class Stream:
     """A streaming job on a folder into which a test delivers rows."""
@@ -62,8 +82,11 @@ def hours_of(rows, *columns: str) -> list[tuple]:
 
 
 @pytest.fixture(scope="module")
-def stores_after_crashes(spark, folders, tmp_path_factory) -> dict[str, TableStore]:
-    """Every job fed in random order, crashing once just before a commit and once just after."""
+def stores_after_crashes(spark, folders, tmp_path_factory) -> dict[str, Version]:
+    """Every job fed in random order, crashing once just before a commit and once just after.
+
+    Gives the version with all rows. One more commit then adds a late row.
+    """
     data_dir = folders["odd"]
     cells, demand = cell_index(spark, data_dir), read_layer(spark, data_dir, "demand_grid")
     jobs = {
@@ -76,12 +99,13 @@ def stores_after_crashes(spark, folders, tmp_path_factory) -> dict[str, TableSto
             sessions.keep_zone_sessions, zones=zone_index(spark, data_dir)
         ),
         "stream_signal_silences": keep_silences,
+        "stream_feed_health": health.keep_feed_health,
         "stream_blank_spot_updates": partial(
             blank_spots.keep_blank_spots, demand=demand, coverage=unified_signal(spark, data_dir)
         ),
     }
 
-    def run(name: str, folder: Path) -> TableStore:
+    def run(name: str, folder: Path) -> Version:
         layer = "demand_edits" if name == "stream_blank_spot_updates" else "pings"
         rows = pq.read_table(f"{data_dir}/{layer}.parquet")
         stream = Stream(spark, folder, jobs[name], layer)
@@ -91,13 +115,26 @@ def stores_after_crashes(spark, folders, tmp_path_factory) -> dict[str, TableSto
         with crashing(stream.store, after_commit=True):
             catch_up(stream.writer)
         catch_up(stream.writer)
-        return stream.store
+        complete = stream.store.current()
+        stream.deliver(table(layer, [OTHER_LATE_ROWS.get(name, LATE_PING)]))
+        return complete
 
     places = [tmp_path_factory.mktemp(name) for name in jobs]
     with ThreadPoolExecutor(len(jobs)) as pool:
         return dict(zip(jobs, pool.map(run, jobs, places)))
 
 
+@pytest.fixture(scope="module")
+def late_writes(stores_after_crashes) -> dict[str, Counter]:
+    """For each job, the rows that its late row made it write, by table."""
+    writes = {name: Counter() for name in stores_after_crashes}
+    for name, complete in stores_after_crashes.items():
+        output = Path(complete.folder.path)
+        for file in output.glob(f"*/{complete.number + 1:08d}-*/**/*.parquet"):
+            writes[name][file.relative_to(output).parts[0]] += pq.read_metadata(file).num_rows
+    return writes
+
+
 @pytest.mark.parametrize("name", RESULTS)
 def test_disorder_and_crashes_neither_lose_nor_double_rows(folders, stores_after_crashes, name):
     expected = run_sql(definition(name), folders["odd"])
@@ -105,13 +142,44 @@ def test_disorder_and_crashes_neither_lose_nor_double_rows(folders, stores_after
     assert_same_rows(stored.select(expected.column_names), expected)
 
 
-def test_a_finished_replay_adds_nothing(spark, tmp_path):
-    data_dir = save_layers(tmp_path, pings=[at(0), at(0), at(1), at(2), at(3, imsi=None)])
-    store = TableStore(spark, tmp_path / "output")
-    for _ in range(2):
-        assert landing.stream_ping_dedup(spark, data_dir, store.folder.path).count() == 3
-        assert tuples(store.read(landing.QUARANTINE), "reason") == [("no_imsi",)]
-        assert store.current().facts["last_batch"] == 2
+@pytest.mark.parametrize("name", RESULTS)
+def test_one_late_row_writes_only_the_rows_that_it_affects(late_writes, name):
+    assert 0 < sum(late_writes[name].values())
+    assert max(late_writes[name].values()) <= MAX_ROWS_PER_LATE_ROW
+
+
+def test_a_layer_is_streamed_in_place_in_bounded_batches(spark, tmp_path):
+    layer, store = tmp_path / "pings.parquet", TableStore(spark, tmp_path / "output")
+    layer.mkdir()
+
+    def landed_after(*files: list[tuple]) -> int:
+        for rows in files:
+            pq.write_table(table("pings", rows), layer / f"{len(list(layer.iterdir()))}.parquet")
+        replay(str(tmp_path), "pings", store, landing.land_pings, batch_bytes=1)
+        return store.read(landing.CLEAN_PINGS).count()
+
+    assert landed_after([at(0), at(0)], [at(1), at(0)], [at(2), at(3, imsi=None)]) == 3
+    assert landed_after() == 3
+    assert tuples(store.read(landing.QUARANTINE), "reason") == [("no_imsi",)]
+    assert store.current().facts["last_batch"] == 2
+    assert landed_after([at(2), at(4)]) == 4
+
+
+def test_an_output_folder_refuses_another_job_and_a_rewritten_input(spark, tmp_path):
+    data_dir, output = save_layers(tmp_path, pings=[at(0)]), tmp_path / "output"
+    assert landing.stream_ping_dedup(spark, data_dir, output).count() == 1
+    with pytest.raises(ValueError, match="the stream of"):
+        health.stream_feed_health(spark, data_dir, output)
+    with pytest.raises(ValueError, match="the input of"):
+        landing.stream_ping_dedup(spark, save_layers(tmp_path, pings=[at(0), at(1)]), output)
+
+
+def test_a_source_with_a_wrong_clock_does_not_blind_the_feed_health(spark, tmp_path):
+    stream = Stream(spark, tmp_path, health.keep_feed_health)
+    for hours in ([0, 720], [1, 1.5, 2], [0.5, 3]):
+        stream.deliver(table("pings", map(at, hours)))
+    counted = tuples(stream.store.read(health.FEED_HEALTH), "received_hour", "n_rows")
+    assert [n_rows for _, n_rows in counted] == [2, 2, 1, 1, 1]
 
 
 def test_a_ping_is_too_late_only_beyond_the_limit(spark, tmp_path):
