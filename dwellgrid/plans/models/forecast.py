@@ -14,6 +14,7 @@ from dwellgrid.functions.numbers import sum_if
 from dwellgrid.operators.regression import fit_linear, prediction
 from dwellgrid.operators.totals import with_totals
 from dwellgrid.plans.mobility.counts import COUNT_KEY, presence_counts
+from dwellgrid.sources.addresses import Inputs
 from dwellgrid.sources.scratch import materialise
 
 HORIZON_DAYS = 3
@@ -97,7 +98,7 @@ def _describe_days(series: DataFrame, horizon_days: int) -> DataFrame:
 
 def cell_load_forecast(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     horizon_days: int = HORIZON_DAYS,
     backtest_days: int = HORIZON_DAYS,
 ) -> DataFrame:
@@ -106,5 +107,5 @@ def cell_load_forecast(
     By default this is a backtest on the last days of the data. With ``backtest_days=0`` it looks
     beyond them, and ``actual`` is null.
     """
-    counts = materialise(presence_counts(spark, data_dir))
+    counts = materialise(presence_counts(spark, inputs))
     return forecast_presence(counts, horizon_days, backtest_days)

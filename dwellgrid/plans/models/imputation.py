@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from dwellgrid.functions.clock import hour_number, hours, is_weekend
 from dwellgrid.functions.dayparts import hour_class
+from dwellgrid.functions.numbers import sum_if
 from dwellgrid.plans.mobility.counts import COUNT_KEY, cell_index
 from dwellgrid.plans.movement.anchors import at_top_cell
 from dwellgrid.plans.movement.track import choose_cells, in_track_order
 from dwellgrid.plans.traces.spread import location_dispersion
+from dwellgrid.sources.addresses import Inputs
 from dwellgrid.sources.scratch import materialise
 
-# A subscriber who is silent for longer is taken to be away.
+# A subscriber who is silent for longer is reported as away.
 MAX_GAP_HOURS = 48
 
 # The share of its vote that a sighting keeps with each hour of distance.
@@ -32,13 +34,26 @@ def learn_habits(track: DataFrame) -> DataFrame:
     return visits.count().groupBy(*_SLOT).agg(habit.alias("habit"))
 
 
-def list_silent_hours(track: DataFrame, max_gap_hours: int) -> DataFrame:
-    """The hours within gaps of the track, with the votes of the cells ``before`` and ``after``."""
+def with_next_sighting(track: DataFrame) -> DataFrame:
+    """Add the ``next_grid_id`` in which the subscriber is seen, ``n_steps`` hours later."""
     in_order, number = in_track_order(), hour_number("hour_ts")
+    n_steps = F.lead(number).over(in_order) - number
+    return track.withColumns({"next_grid_id": F.lead("grid_id").over(in_order), "n_steps": n_steps})
+
+
+def list_absences(track: DataFrame, max_gap_hours: int) -> DataFrame:
+    """One row for each gap too long to fill, with its first hour and its length in ``n_hours``."""
+    n_hours = (F.col("n_steps") - 1).alias("n_hours")
+    gaps = with_next_sighting(track).where(n_hours > max_gap_hours)
+    starts = gaps.select("imsi", (F.col("hour_ts") + hours(1)).alias("hour_ts"), n_hours)
+    return starts.withColumns({"hour_class": hour_class("hour_ts"), "basis": F.lit("away")})
+
+
+def list_silent_hours(track: DataFrame, max_gap_hours: int) -> DataFrame:
+    """The hours within short gaps, with the votes of the cells ``before`` and ``after``."""
     step, n_steps = F.col("step"), F.col("n_steps")
     return (
-        track.withColumn("next_grid_id", F.lead("grid_id").over(in_order))
-        .withColumn("n_steps", F.lead(number).over(in_order) - number)
+        with_next_sighting(track)
         .where((n_steps - 1).between(1, max_gap_hours))
         .withColumn("step", F.explode(F.sequence(F.lit(1), n_steps - 1)))
         .select(
@@ -56,6 +71,8 @@ def fill_track(track: DataFrame, max_gap_hours: int) -> DataFrame:
 
     ``basis`` is 'observed', 'bridged' (same cell before and after), 'habit' or 'nearest' (the cell
     on one side). ``confidence`` runs from 0 to 1 and ranks the guesses; it is not a probability.
+    A longer gap than ``max_gap_hours`` is one row 'away', so that ``n_hours`` adds up to all hours
+    from a subscriber's first sighting to their last.
     """
     voters = ("before", "after", "habit")
     cell = {voter: F.col(f"{voter}.cell") for voter in voters}
@@ -82,7 +99,8 @@ def fill_track(track: DataFrame, max_gap_hours: int) -> DataFrame:
         .select("imsi", "hour_ts", "hour_class", "grid_id", "basis", "confidence")
     )
     observed = track.withColumns({"basis": F.lit("observed"), "confidence": F.lit(1.0)})
-    return guessed.union(observed.select(guessed.columns))
+    single = guessed.union(observed.select(guessed.columns)).withColumn("n_hours", F.lit(1))
+    return single.unionByName(list_absences(track, max_gap_hours), allowMissingColumns=True)
 
 
 def _vote(cell: Column, weight: Column) -> Column:
@@ -90,35 +108,39 @@ def _vote(cell: Column, weight: Column) -> Column:
 
 
 def count_filled_presence(filled: DataFrame) -> DataFrame:
-    """Observed and imputed subscriber-hours per cell, date and part of the day."""
-    is_observed = F.col("basis") == "observed"
+    """Observed and imputed subscriber-hours per cell, date and part of the day.
+
+    The null cell holds the hours outside all cells, and as ``away_hours`` the absences that begin.
+    """
+    is_observed, is_away = F.col("basis") == "observed", F.col("basis") == "away"
     return (
         filled.withColumn("date", F.to_date("hour_ts"))
         .groupBy(*COUNT_KEY)
         .agg(
             F.count_if(is_observed).alias("observed_hours"),
-            F.count_if(~is_observed).alias("imputed_hours"),
-            F.count("*").alias("device_hours"),
+            F.count_if(~is_observed & ~is_away).alias("imputed_hours"),
+            F.count_if(~is_away).alias("device_hours"),
+            sum_if(is_away, "n_hours").alias("away_hours"),
         )
     )
 
 
 def missing_hour_imputation(
-    spark: SparkSession, data_dir: str, max_gap_hours: int = MAX_GAP_HOURS
+    spark: SparkSession, inputs: Inputs, max_gap_hours: int = MAX_GAP_HOURS
 ) -> DataFrame:
-    """Give each subscriber a cell for every hour that they were seen or likely in the area.
+    """Account for every hour from a subscriber's first sighting to their last.
 
-    A lone ping counts as an observation here. Hours spent outside all cells take part in the
-    vote, so that they are not mistaken for silence, but get no row.
+    An hour is observed, filled in, or part of an absence longer than ``max_gap_hours``. A lone ping
+    counts as an observation here. Hours outside all cells, seen or likely, have a null cell.
     """
-    cells = cell_index(spark, data_dir)
-    matches = cells.join(location_dispersion(spark, data_dir), "cx", "cy", how="left")
+    cells = cell_index(spark, inputs)
+    matches = cells.join(location_dispersion(spark, inputs), "cx", "cy", how="left")
     track = materialise(choose_cells(matches).select("imsi", "hour_ts", "hour_class", "grid_id"))
-    return fill_track(track, max_gap_hours).where(F.isnotnull("grid_id"))
+    return fill_track(track, max_gap_hours)
 
 
 def imputed_presence(
-    spark: SparkSession, data_dir: str, max_gap_hours: int = MAX_GAP_HOURS
+    spark: SparkSession, inputs: Inputs, max_gap_hours: int = MAX_GAP_HOURS
 ) -> DataFrame:
     """Count presence per cell, day and part of the day with the silent hours filled in."""
-    return count_filled_presence(missing_hour_imputation(spark, data_dir, max_gap_hours))
+    return count_filled_presence(missing_hour_imputation(spark, inputs, max_gap_hours))

@@ -9,13 +9,14 @@ from dwellgrid.functions.dayparts import DAY_PARTS
 from dwellgrid.operators.ranking import number_rows
 from dwellgrid.plans.mobility.counts import presence_counts
 from dwellgrid.plans.presence.profiles import sum_by_day_part
+from dwellgrid.sources.addresses import Inputs
 from dwellgrid.sources.scratch import materialise, materialise_measured
 
 N_CLUSTERS = 5
 
 SHARES = [part.column for part in DAY_PARTS]
 
-# The tightest of a few starts is kept; more follow only if none of them used every cluster.
+# The tightest of a few starts is kept; more follow only if none settled with every cluster used.
 _STARTS = 3
 _MAX_STARTS = 12
 _MAX_ITERATIONS = 200
@@ -56,18 +57,18 @@ def _k_means(profiles: DataFrame, n_profiles: int, n_clusters: int) -> DataFrame
     complete = []
     for seed in range(_MAX_STARTS):
         model = k_means.setSeed(seed).fit(points)
-        if all(model.summary.clusterSizes):
+        if all(model.summary.clusterSizes) and model.summary.numIter < _MAX_ITERATIONS:
             complete.append(model)
         if complete and seed + 1 >= _STARTS:
             return min(complete, key=lambda fit: fit.summary.trainingCost).transform(points)
-    raise RuntimeError(f"{_MAX_STARTS} starts of k-means each left a cluster empty")
+    raise RuntimeError(f"none of {_MAX_STARTS} starts of k-means settled with every cluster used")
 
 
 def cell_rhythm_clusters(
-    spark: SparkSession, data_dir: str, n_clusters: int = N_CLUSTERS
+    spark: SparkSession, inputs: Inputs, n_clusters: int = N_CLUSTERS
 ) -> DataFrame:
     """Sort cells into kinds of area, such as homes or offices, by when people are in them.
 
     The profile of each cell is returned with its cluster, so that the kinds can be named.
     """
-    return cluster_rhythms(profile_rhythms(presence_counts(spark, data_dir)), n_clusters)
+    return cluster_rhythms(profile_rhythms(presence_counts(spark, inputs)), n_clusters)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from dwellgrid.functions.geometry import Point
 from dwellgrid.plans.movement.anchors import is_home_hour, is_work_hour
 from dwellgrid.plans.movement.track import hourly_cell_track
+from dwellgrid.sources.addresses import Inputs
 from dwellgrid.sources.scratch import materialise
 
 # Centres this close are one place. A handset's fixes scatter by more than the second distance.
@@ -89,15 +90,15 @@ def split_presence(track: DataFrame, segments: DataFrame) -> DataFrame:
     )
 
 
-def subscriber_routine_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def subscriber_routine_segments(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Tell commuters, stay-at-homes, drivers, visitors and fixed devices apart.
 
     One row per subscriber seen in the grid. Those with too few hours to judge are 'rarely_seen'.
     """
-    return segment_subscribers(hourly_cell_track(spark, data_dir))
+    return segment_subscribers(hourly_cell_track(spark, inputs))
 
 
-def presence_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+def presence_by_segment(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Split each cell's presence by routine segment, to show how much of it is machines."""
-    track = materialise(hourly_cell_track(spark, data_dir).drop("n_cells"))
+    track = materialise(hourly_cell_track(spark, inputs).drop("n_cells"))
     return split_presence(track, segment_subscribers(track))

@@ -22,6 +22,7 @@ from dwellgrid.plans.coverage.interpolation import mean_levels
 from dwellgrid.plans.coverage.job import crowd_signal, modelled_signal
 from dwellgrid.plans.layers.directory import MIDPOINT, list_cells
 from dwellgrid.plans.mobility.attractiveness import DEMAND_FACTORS
+from dwellgrid.sources.addresses import Inputs
 from dwellgrid.sources.layers import read_layer
 from dwellgrid.sources.scratch import materialise
 
@@ -120,23 +121,23 @@ def estimate_risk(cells: DataFrame, evidence: DataFrame) -> DataFrame:
     return scored.select("grid_id", "observed_blank", risk.alias("risk"))
 
 
-def _described_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    demand = read_layer(spark, data_dir, "demand_grid")
-    return describe_cells(demand, modelled_signal(spark, data_dir))
+def _described_cells(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    demand = read_layer(spark, inputs, "demand_grid")
+    return describe_cells(demand, modelled_signal(spark, inputs))
 
 
-def crowd_signal_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def crowd_signal_model(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Predict the level that each operator's users would measure in each cell, measured or not."""
-    levels = mean_levels(crowd_signal(spark, data_dir))
-    return predict_levels(_described_cells(spark, data_dir), levels)
+    levels = mean_levels(crowd_signal(spark, inputs))
+    return predict_levels(_described_cells(spark, inputs), levels)
 
 
 def blank_spot_risk_model(
-    spark: SparkSession, data_dir: str, home_operator: str = HOME_OPERATOR
+    spark: SparkSession, inputs: Inputs, home_operator: str = HOME_OPERATOR
 ) -> DataFrame:
     """Estimate for every cell how likely users are to find the home network at its weakest.
 
     Unmeasured cells with a high ``risk`` are the ones to send a test drive to.
     """
-    evidence = observe_blanks(crowd_signal(spark, data_dir), home_operator)
-    return estimate_risk(_described_cells(spark, data_dir), evidence)
+    evidence = observe_blanks(crowd_signal(spark, inputs), home_operator)
+    return estimate_risk(_described_cells(spark, inputs), evidence)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dwellgrid.functions.clock import hours
 from dwellgrid.operators.totals import with_totals
 from dwellgrid.plans.movement.track import hourly_cell_track, with_next_cell
+from dwellgrid.sources.addresses import Inputs
 from dwellgrid.sources.scratch import materialise
 
 TEST_DAYS = 3
@@ -45,10 +46,10 @@ def _guess(cell: Column, basis: str, probability: Column) -> Column:
     )
 
 
-def next_cell_model(spark: SparkSession, data_dir: str, test_days: int = TEST_DAYS) -> DataFrame:
+def next_cell_model(spark: SparkSession, inputs: Inputs, test_days: int = TEST_DAYS) -> DataFrame:
     """Predict where each subscriber will be an hour later, tested on the last ``test_days``.
 
     The prediction is where they usually go from this cell at this time ('personal'), else where
     anyone usually goes from it ('cell'), else the same cell ('stay').
     """
-    return predict_next_cells(hourly_cell_track(spark, data_dir), test_days)
+    return predict_next_cells(hourly_cell_track(spark, inputs), test_days)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dwellgrid.operators.regression import fit_linear
 from dwellgrid.plans.mobility.attractiveness import scored_presence
+from dwellgrid.sources.addresses import Inputs
 
 # The column that reports each demand factor's fitted weight.
 FITTED_WEIGHTS = {
@@ -22,9 +23,9 @@ def fit_weights(scores: DataFrame) -> DataFrame:
     return fits.select("hour_class", "n_rows", "intercept", *weights, "r_squared")
 
 
-def index_weight_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_weight_fit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Learn from observed presence what the hand-set weights of the demand factors should be.
 
     One least-squares fit per part of the day, null where the data do not determine it.
     """
-    return fit_weights(scored_presence(spark, data_dir))
+    return fit_weights(scored_presence(spark, inputs))

@@ -199,7 +199,7 @@ def test_segments_split_all_subscribers_and_all_presence(runs, folders):
     )
 
 
-def test_gaps_are_bridged_or_filled_by_habit_and_long_ones_are_left(spark):
+def test_gaps_are_bridged_or_filled_by_habit_and_long_ones_are_reported(spark):
     hours = [h for h in range(4 * 24) if h not in (10, *range(69, 79))] + [200]
     rows = [hour_row("a", h, "work" if 7 <= h % 24 < 21 else "home") for h in hours]
     rows += [hour_row("away", 0, None), hour_row("away", 2, None)]
@@ -212,7 +212,9 @@ def test_gaps_are_bridged_or_filled_by_habit_and_long_ones_are_left(spark):
     assert filled["a", 10] == ("work", "bridged")
     assert filled["a", 74] == ("home", "habit")
     assert filled["away", 1] == (None, "bridged")
-    assert {hour for imsi, hour in filled if imsi == "a"} == {*range(4 * 24), 200}
+    assert filled["a", 96] == (None, "away")
+    assert {hour for imsi, hour in filled if imsi == "a"} == {*range(97), 200}
+    assert sum(n for imsi, n in tuples(track, "imsi", "n_hours") if imsi == "a") == 201
 
 
 def test_imputation_recovers_hidden_hours_better_than_the_last_sighting(spark, folders):
@@ -230,6 +232,25 @@ def test_imputation_recovers_hidden_hours_better_than_the_last_sighting(spark, f
     assert is_right[judged.confidence > 0.9].mean() > is_right[judged.confidence < 0.6].mean() + 0.2
 
 
+def test_imputation_recovers_whole_hidden_nights(spark, runs):
+    seen = runs.result(imputation.missing_hour_imputation, "supplied").to_pandas()
+    truth = seen[seen.basis == "observed"].sort_values(["imsi", "hour_ts"])
+    evening = truth.hour_ts - timedelta(hours=19)
+    is_hidden = (evening.dt.hour < 12) & (evening.dt.dayofyear % 3 == 0)
+    truth = truth.assign(last_seen=truth.grid_id.mask(is_hidden).ffill())
+    guesses = imputation.fill_track(frame(spark, TRACK, truth[~is_hidden].to_dict("records")), 48)
+    judged = truth[is_hidden].merge(guesses.toArrow().to_pandas(), "left", ["imsi", "hour_ts"])
+    judged = judged[judged.grid_id_x.notna()]
+    by_last_sighting = (judged.grid_id_x == judged.last_seen).mean()
+    assert (judged.grid_id_x == judged.grid_id_y).mean() >= max(0.75, by_last_sighting + 0.1)
+
+
+def test_every_hour_between_first_and_last_sighting_is_accounted_for(runs):
+    subscribers = runs.result(imputation.missing_hour_imputation, "odd").to_pandas().groupby("imsi")
+    spans = (subscribers.hour_ts.max() - subscribers.hour_ts.min()) // timedelta(hours=1) + 1
+    assert subscribers.n_hours.sum().to_dict() == spans.to_dict()
+
+
 def test_imputed_presence_keeps_every_observed_hour(runs, folders):
     filled = runs.result(imputation.missing_hour_imputation, "odd").to_pandas()
     track = pd.DataFrame(defined_rows("hourly_cell_track", folders["odd"]))
@@ -238,4 +259,6 @@ def test_imputed_presence_keeps_every_observed_hour(runs, folders):
     assert len(track.merge(observed, on=["imsi", "hour_ts", "grid_id"])) == len(track)
     totals = runs.result(imputation.imputed_presence, "odd").to_pandas()
     assert totals.observed_hours.sum() == len(observed) > len(track)
-    assert totals.imputed_hours.sum() == len(filled) - len(observed) > 0
+    away = filled[filled.basis == "away"]
+    assert totals.imputed_hours.sum() == len(filled) - len(observed) - len(away) > 0
+    assert totals.away_hours.sum() == away.n_hours.sum() > 0
