@@ -68,6 +68,30 @@ def odd_layers() -> dict[str, list]:
         "signal_crowd": _signal(
             rng, [("OwnNet",), ("OWNNET",), ("RivalOne",), ("RivalTwo",), (None,)], share=0.5
         ),
+        **_base_map(rng),
+    }
+
+
+def _base_map(rng: random.Random) -> dict[str, list]:
+    def corner() -> tuple:
+        return rng.choice(list(CELLS.values()))
+
+    def street() -> list[tuple]:
+        x, y = corner()
+        steps = [rng.choices([-500, 0, 500], k=2) for _ in range(rng.randint(1, 6))]
+        return [(x, y), *((x := x + dx, y := y + dy) for dx, dy in steps)]
+
+    roads = [[street()] for _ in range(45)] + [[street(), street()], [[(5, 5)]], [[(7, 7), (7, 7)]]]
+    roads += [roads[0], [roads[1][0][::-1]], [[(-900_000, -2960), (800_000, 2000)]]]
+    roads += [[[(x, 250 + x % 70) for x in range(-2000, 6000, 20)]], *UNUSABLE_POLYGONS]
+    places = [(x + rng.randrange(1000), y + rng.randrange(1000)) for x, y in [*CELLS.values()] * 9]
+    places += [*places[:20], (0, 0), (0, 0), (1000, 700), (None, 0), (0, math.nan), (math.inf, 0)]
+    areas = [[ragged_ring(rng, *corner(), rng.uniform(200, 1200), 40)] for _ in range(5)]
+    areas += [areas[0], [rectangle(3000, -3000, 3000), rectangle(4100, -1900, 800)]]
+    return {
+        "roads": [(i, rng.choice(["main", None]), paths) for i, paths in enumerate(roads)],
+        "points_of_interest": [(i, None, rng.choice(ODD_KEYS), *at) for i, at in enumerate(places)],
+        "built_up_areas": list(enumerate(areas + UNUSABLE_POLYGONS)),
     }
 
 
