@@ -2,14 +2,16 @@
 
 import argparse
 import inspect
+import json
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from dwellgrid.jobs import JOBS
 from dwellgrid.session import session_builder
-from dwellgrid.sources.layers import FORMATS, write_layer
+from dwellgrid.sources.addresses import Layers
+from dwellgrid.sources.layers import FORMATS, publish_layers
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -21,7 +23,14 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in JOBS.items():
         purpose = inspect.getdoc(job)
         command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
-        command.add_argument("data_dir", help="the folder that holds the input")
+        command.add_argument("folder", help="the folder that holds the input")
+        command.add_argument(
+            "--input",
+            action="append",
+            default=[],
+            metavar="NAME=ADDRESS",
+            help="read a layer from FORMAT:PATH, table:NAME or saved:OUTPUT_DIR instead",
+        )
         command.add_argument("--export", metavar="DIR", help="write the result here, not to screen")
         command.add_argument("--format", choices=FORMATS, default="parquet", help="of the export")
         _add_job_options(command, job)
@@ -35,9 +44,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("dwellgrid").setLevel(logging.INFO)
 
-    result = JOBS[name](session_builder(f"dwellgrid {name}").getOrCreate(), **options)
+    folder, addresses = options.pop("folder"), dict(x.split("=", 1) for x in options.pop("input"))
+    inputs = Layers(folder, addresses) if addresses else folder
+    result = JOBS[name](session_builder(f"dwellgrid {name}").getOrCreate(), inputs, **options)
     if export_dir:
-        write_layer(result, export_dir, name, file_format)
+        publish_layers({name: result}, export_dir, file_format)
     else:
         result.show()
 
@@ -49,6 +60,9 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
             command.add_argument(flag, help="default: a new folder under spark.checkpoint.dir")
         elif isinstance(default, bool):
             command.add_argument(flag, action="store_true")
+        elif isinstance(default, Mapping):
+            hint = f"as JSON; default: {json.dumps(default)}"
+            command.add_argument(flag, type=json.loads, default=default, help=hint)
         elif default is not parameter.empty:
             hint = f"default: {default}"
             command.add_argument(flag, type=parameter.annotation, default=default, help=hint)

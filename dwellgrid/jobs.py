@@ -2,8 +2,8 @@
 
 from dwellgrid.plans.coverage import benchmarks, holes, impact, interpolation, sites
 from dwellgrid.plans.coverage import job as coverage_job
-from dwellgrid.plans.layers import audits, demand, directory, exchange, repair
-from dwellgrid.plans.mobility import backfill, counts, locations, unmatched
+from dwellgrid.plans.layers import audits, demand, directory, exchange, factors, publishing, repair
+from dwellgrid.plans.mobility import backfill, counts, locations, sensitivity, unmatched
 from dwellgrid.plans.mobility import job as mobility_job
 from dwellgrid.plans.models import (
     forecast,
@@ -14,8 +14,11 @@ from dwellgrid.plans.models import (
     transitions,
     weights,
 )
-from dwellgrid.plans.movement import anchors, flows, stays, track
+from dwellgrid.plans.movement import anchors, flows, places, stays, track
+from dwellgrid.plans.movement.profiles import subscriber_profiles
 from dwellgrid.plans.presence import hotspots, maps, profiles, rankings, visitors
+from dwellgrid.plans.roads import coverage as road_coverage
+from dwellgrid.plans.roads import traffic
 from dwellgrid.plans.traces import dwell, quality, spread
 from dwellgrid.plans.zones import audiences, overlays, visits
 from dwellgrid.streaming import (
@@ -37,6 +40,7 @@ MOBILITY_JOBS = (
     mobility_job.attractiveness_index,
     mobility_job.mobility_run_counts,
     backfill.index_as_of_demand,
+    sensitivity.index_weight_sensitivity,
     unmatched.unmatched_location_nearest_cell,
 )
 COVERAGE_JOBS = (
@@ -61,6 +65,8 @@ LAYER_JOBS = (
     demand.demand_grid_merge,
     exchange.layer_round_trip,
     repair.signal_key_repair,
+    factors.demand_factors,
+    publishing.result_layer_publish,
 )
 TRACE_JOBS = (
     quality.valid_pings,
@@ -85,6 +91,13 @@ MOVEMENT_JOBS = (
     stays.subscriber_stays,
     stays.subscriber_trips,
     stays.stay_density_clusters,
+    places.poi_visits,
+    subscriber_profiles,
+)
+ROAD_JOBS = (
+    traffic.road_traffic_volumes,
+    road_coverage.road_blank_stretches,
+    road_coverage.backhaul_routes,
 )
 PRESENCE_JOBS = (
     profiles.cell_measures_normalised,
@@ -138,6 +151,7 @@ JOBS_ON_LAYERS = (
     *LAYER_JOBS,
     *TRACE_JOBS,
     *MOVEMENT_JOBS,
+    *ROAD_JOBS,
     *PRESENCE_JOBS,
     *ZONE_JOBS,
     *MODEL_JOBS,

@@ -12,6 +12,7 @@ from dwellgrid.functions.signal import (
     is_weakest,
 )
 from dwellgrid.plans.coverage.job import crowd_signal, modelled_signal
+from dwellgrid.sources.addresses import Inputs
 
 # Errors below this are reported as 0.
 SMALLEST_ERROR_DB = 1e-6
@@ -71,31 +72,31 @@ def rank_home_operator(crowd: DataFrame, home_operator: str) -> DataFrame:
     )
 
 
-def operator_coverage_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+def operator_coverage_shares(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Compare the operators in each regency by what their users measured.
 
     ``weak_share`` is the part of the properly classed rows that is in the weakest class, and
     ``mean_dbm`` leaves out placeholder levels.
     """
-    return share_classes(crowd_signal(spark, data_dir))
+    return share_classes(crowd_signal(spark, inputs))
 
 
 def model_crowd_agreement(
-    spark: SparkSession, data_dir: str, home_operator: str = HOME_OPERATOR
+    spark: SparkSession, inputs: Inputs, home_operator: str = HOME_OPERATOR
 ) -> DataFrame:
     """Show where the coverage model and the users' measurements disagree.
 
     One row per province and pair of classes. A positive ``bias_db`` means the model is too hopeful.
     """
-    measured = crowd_signal(spark, data_dir).where(F.col("operator") == home_operator)
-    return compare_with_model(modelled_signal(spark, data_dir), measured)
+    measured = crowd_signal(spark, inputs).where(F.col("operator") == home_operator)
+    return compare_with_model(modelled_signal(spark, inputs), measured)
 
 
 def cell_operator_standing(
-    spark: SparkSession, data_dir: str, home_operator: str = HOME_OPERATOR
+    spark: SparkSession, inputs: Inputs, home_operator: str = HOME_OPERATOR
 ) -> DataFrame:
     """Show in which cells a rival has the better signal, and which rival that is.
 
     Each operator is judged by its best measurement in the cell.
     """
-    return rank_home_operator(crowd_signal(spark, data_dir), home_operator)
+    return rank_home_operator(crowd_signal(spark, inputs), home_operator)

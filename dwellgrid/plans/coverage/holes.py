@@ -8,6 +8,7 @@ from dwellgrid.operators.components import connected_components, name_groups
 from dwellgrid.operators.nearest import nearest_target
 from dwellgrid.plans.coverage.job import unified_signal
 from dwellgrid.plans.layers.directory import MIDPOINT, cell_directory, pair_touching, with_box
+from dwellgrid.sources.addresses import Inputs
 from dwellgrid.sources.scratch import materialise
 
 # Most blank cells have good coverage within this distance. It affects speed only.
@@ -24,14 +25,14 @@ def grade_cells(coverage: DataFrame, home_operator: str) -> DataFrame:
     )
 
 
-def graded_cells(spark: SparkSession, data_dir: str, home_operator: str) -> DataFrame:
+def graded_cells(spark: SparkSession, inputs: Inputs, home_operator: str) -> DataFrame:
     """``grade_cells`` over both signal layers."""
-    return grade_cells(unified_signal(spark, data_dir, home_operator), home_operator)
+    return grade_cells(unified_signal(spark, inputs, home_operator), home_operator)
 
 
-def blank_cell_ids(spark: SparkSession, data_dir: str, home_operator: str) -> DataFrame:
+def blank_cell_ids(spark: SparkSession, inputs: Inputs, home_operator: str) -> DataFrame:
     """The ``grid_id`` of each blank cell."""
-    return graded_cells(spark, data_dir, home_operator).where("is_blank").select("grid_id")
+    return graded_cells(spark, inputs, home_operator).where("is_blank").select("grid_id")
 
 
 def grow_regions(cells: DataFrame) -> DataFrame:
@@ -60,23 +61,23 @@ def find_nearest_coverage(cells: DataFrame, grades: DataFrame) -> DataFrame:
 
 
 def blank_spot_regions(
-    spark: SparkSession, data_dir: str, home_operator: str = HOME_OPERATOR
+    spark: SparkSession, inputs: Inputs, home_operator: str = HOME_OPERATOR
 ) -> DataFrame:
     """Tell large holes in the coverage from isolated blank cells.
 
     Blank cells that touch, directly or through other blank cells, form a region that is named
     after its smallest ``grid_id``.
     """
-    blank = blank_cell_ids(spark, data_dir, home_operator)
-    return grow_regions(cell_directory(spark, data_dir).join(blank, "grid_id"))
+    blank = blank_cell_ids(spark, inputs, home_operator)
+    return grow_regions(cell_directory(spark, inputs).join(blank, "grid_id"))
 
 
 def nearest_covered_cell(
-    spark: SparkSession, data_dir: str, home_operator: str = HOME_OPERATOR
+    spark: SparkSession, inputs: Inputs, home_operator: str = HOME_OPERATOR
 ) -> DataFrame:
     """Measure how far each blank cell is from good coverage, from midpoint to midpoint.
 
     A short distance suggests adjusting an existing site, a long one building a new site.
     """
-    grades = graded_cells(spark, data_dir, home_operator)
-    return find_nearest_coverage(cell_directory(spark, data_dir), grades)
+    grades = graded_cells(spark, inputs, home_operator)
+    return find_nearest_coverage(cell_directory(spark, inputs), grades)

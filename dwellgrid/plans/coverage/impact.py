@@ -12,6 +12,7 @@ from dwellgrid.plans.mobility.attractiveness import score_presence
 from dwellgrid.plans.mobility.counts import presence_counts
 from dwellgrid.plans.movement.anchors import at_top_cell, hours_per_cell
 from dwellgrid.plans.movement.track import hourly_cell_track, with_run
+from dwellgrid.sources.addresses import Inputs
 from dwellgrid.sources.layers import read_layer
 from dwellgrid.sources.scratch import materialise
 
@@ -86,31 +87,31 @@ def measure_exposure(track: DataFrame, blank: DataFrame) -> DataFrame:
 
 
 def blank_spot_rollup(
-    spark: SparkSession, data_dir: str, home_operator: str = HOME_OPERATOR
+    spark: SparkSession, inputs: Inputs, home_operator: str = HOME_OPERATOR
 ) -> DataFrame:
     """Count each operator's labelled blank spots, from villages up to the whole area.
 
     ``n_rows`` counts the rows of ``blank_spot_categories``; in ``n_cells`` a cell counts once.
     """
-    demand = read_layer(spark, data_dir, "demand_grid")
-    return roll_up_blank_spots(demand, unified_signal(spark, data_dir, home_operator))
+    demand = read_layer(spark, inputs, "demand_grid")
+    return roll_up_blank_spots(demand, unified_signal(spark, inputs, home_operator))
 
 
 def blank_spot_priority(
-    spark: SparkSession, data_dir: str, home_operator: str = HOME_OPERATOR
+    spark: SparkSession, inputs: Inputs, home_operator: str = HOME_OPERATOR
 ) -> DataFrame:
     """Put the home operator's blank spots in the order in which to fix them.
 
     Cells with more subscriber-hours come first, and among equals the more attractive ones.
     """
-    blank = blank_cell_ids(spark, data_dir, home_operator)
-    demand = read_layer(spark, data_dir, "demand_grid")
-    return prioritise(blank, demand, presence_counts(spark, data_dir))
+    blank = blank_cell_ids(spark, inputs, home_operator)
+    demand = read_layer(spark, inputs, "demand_grid")
+    return prioritise(blank, demand, presence_counts(spark, inputs))
 
 
 def subscriber_blank_exposure(
-    spark: SparkSession, data_dir: str, home_operator: str = HOME_OPERATOR
+    spark: SparkSession, inputs: Inputs, home_operator: str = HOME_OPERATOR
 ) -> DataFrame:
     """Find the subscribers who suffer most from blank cells, and so are the likeliest to leave."""
-    blank = materialise(blank_cell_ids(spark, data_dir, home_operator))
-    return measure_exposure(hourly_cell_track(spark, data_dir), blank)
+    blank = materialise(blank_cell_ids(spark, inputs, home_operator))
+    return measure_exposure(hourly_cell_track(spark, inputs), blank)

@@ -8,6 +8,7 @@ from dwellgrid.operators.centres import weighted_mean
 from dwellgrid.operators.proximity import join_within
 from dwellgrid.plans.coverage.job import crowd_signal
 from dwellgrid.plans.layers.directory import MIDPOINT, cell_directory
+from dwellgrid.sources.addresses import Inputs
 from dwellgrid.sources.scratch import materialise
 
 SOURCE_RADIUS_M = 3000.0
@@ -47,11 +48,11 @@ def interpolate_levels(cells: DataFrame, levels: DataFrame, radius: float) -> Da
 
 
 def signal_gap_interpolation(
-    spark: SparkSession, data_dir: str, radius: float = SOURCE_RADIUS_M
+    spark: SparkSession, inputs: Inputs, radius: float = SOURCE_RADIUS_M
 ) -> DataFrame:
     """Fill the gaps in each operator's crowd measurements from the measured cells around them.
 
     A cell without any measured cell within ``radius`` gets no row.
     """
-    levels = mean_levels(crowd_signal(spark, data_dir))
-    return interpolate_levels(cell_directory(spark, data_dir), levels, radius)
+    levels = mean_levels(crowd_signal(spark, inputs))
+    return interpolate_levels(cell_directory(spark, inputs), levels, radius)

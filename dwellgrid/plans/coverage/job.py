@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellgrid.functions.signal import HOME_OPERATOR, blank_spot_label, is_weakest
+from dwellgrid.sources.addresses import Inputs
 from dwellgrid.sources.layers import read_layer
 from dwellgrid.sources.schemas import PLACE_FIELDS, PLACE_NAMES
 from dwellgrid.sources.store import Table, TableStore
@@ -49,28 +50,28 @@ def label_blank_spots(demand: DataFrame, coverage: DataFrame) -> DataFrame:
 
 
 def modelled_signal(
-    spark: SparkSession, data_dir: str, home_operator: str = HOME_OPERATOR
+    spark: SparkSession, inputs: Inputs, home_operator: str = HOME_OPERATOR
 ) -> DataFrame:
     """The home operator's coverage model in the unified schema."""
-    return align_signal(read_layer(spark, data_dir, "signal_own"), MODEL_MEASURES, home_operator)
+    return align_signal(read_layer(spark, inputs, "signal_own"), MODEL_MEASURES, home_operator)
 
 
-def crowd_signal(spark: SparkSession, data_dir: str) -> DataFrame:
+def crowd_signal(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The crowd measurements of all operators in the unified schema."""
-    return align_signal(read_layer(spark, data_dir, "signal_crowd"), CROWD_MEASURES)
+    return align_signal(read_layer(spark, inputs, "signal_crowd"), CROWD_MEASURES)
 
 
 def unified_signal(
-    spark: SparkSession, data_dir: str, home_operator: str = HOME_OPERATOR
+    spark: SparkSession, inputs: Inputs, home_operator: str = HOME_OPERATOR
 ) -> DataFrame:
     """The rows of ``signal_coverage`` without saving them, as the input of other reports."""
-    modelled = modelled_signal(spark, data_dir, home_operator)
-    return crowd_signal(spark, data_dir).unionByName(modelled)
+    modelled = modelled_signal(spark, inputs, home_operator)
+    return crowd_signal(spark, inputs).unionByName(modelled)
 
 
 def signal_coverage(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     output_dir: str | None = None,
     home_operator: str = HOME_OPERATOR,
 ) -> DataFrame:
@@ -79,14 +80,14 @@ def signal_coverage(
     Every row of both layers is kept as it is. The model describes only the home network, so its
     rows get ``home_operator`` as their operator.
     """
-    coverage = unified_signal(spark, data_dir, home_operator)
+    coverage = unified_signal(spark, inputs, home_operator)
     with TableStore(spark, output_dir).update() as update:
         return update.replace(COVERAGE, coverage)
 
 
 def blank_spot_categories(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     output_dir: str | None = None,
     home_operator: str = HOME_OPERATOR,
     resume: bool = False,
@@ -97,9 +98,9 @@ def blank_spot_categories(
     of a demand row and a signal row of one cell is kept; those that are no blank spot get no label.
     With ``resume``, a coverage table that is already saved is kept and only labelled anew.
     """
-    demand = read_layer(spark, data_dir, "demand_grid")
+    demand = read_layer(spark, inputs, "demand_grid")
     store = TableStore(spark, output_dir)
     if not (resume and store.current().has(COVERAGE)):
-        signal_coverage(spark, data_dir, store.folder.path, home_operator)
+        signal_coverage(spark, inputs, store.folder.path, home_operator)
     with store.update() as update:
         return update.replace(BLANK_SPOTS, label_blank_spots(demand, update.read(COVERAGE)))

@@ -11,6 +11,7 @@ from dwellgrid.operators.proximity import join_within
 from dwellgrid.plans.coverage.holes import blank_cell_ids
 from dwellgrid.plans.layers.directory import MIDPOINT, cell_directory
 from dwellgrid.plans.mobility.counts import cell_device_hours
+from dwellgrid.sources.addresses import Inputs
 from dwellgrid.sources.scratch import materialise
 
 N_SITES = 20
@@ -87,7 +88,7 @@ def _local_winners(reach: DataFrame, to_beat: Row | None) -> DataFrame:
 
 def new_site_selection(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     n_sites: int = N_SITES,
     radius: float = SITE_RADIUS_M,
     home_operator: str = HOME_OPERATOR,
@@ -97,7 +98,7 @@ def new_site_selection(
     A site stands at a cell's midpoint and serves the blank cells within ``radius``. Its ``gain`` is
     the subscriber-hours in those of them that no earlier site serves.
     """
-    cells = cell_directory(spark, data_dir)
-    blank = blank_cell_ids(spark, data_dir, home_operator)
-    hours = cell_device_hours(spark, data_dir)
+    cells = cell_directory(spark, inputs)
+    blank = blank_cell_ids(spark, inputs, home_operator)
+    hours = cell_device_hours(spark, inputs)
     return choose_sites(list_reach(cells, blank, hours, radius), n_sites)

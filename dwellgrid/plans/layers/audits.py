@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from dwellgrid.functions.polygons import is_closed, is_usable, perimeter, polygon_area
 from dwellgrid.functions.text import loose_key
 from dwellgrid.operators.partitioning import spread
+from dwellgrid.sources.addresses import Inputs
 from dwellgrid.sources.layers import read_layer
 
 KEY_COUNTS = {
@@ -57,25 +58,25 @@ def check_polygons(polygons: DataFrame) -> DataFrame:
     )
 
 
-def layer_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def layer_key_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Warn of the grid keys whose rows a join with the demand layer will lose or multiply.
 
     Joins compare keys exactly. A key is 'misspelt' if only case or padding keeps it from matching.
     """
     keys = [
-        read_layer(spark, data_dir, layer).select(F.lit(layer).alias("layer"), "grid_id")
+        read_layer(spark, inputs, layer).select(F.lit(layer).alias("layer"), "grid_id")
         for layer in KEY_COUNTS
     ]
     return audit_keys(reduce(DataFrame.union, keys))
 
 
-def polygon_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def polygon_check(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Give each cell and zone polygon a status and its measures.
 
     Spatial joins silently skip 'missing' and 'broken' polygons, and close 'unclosed' ones.
     """
     polygons = [
-        read_layer(spark, data_dir, layer).select(
+        read_layer(spark, inputs, layer).select(
             F.lit(layer).alias("layer"), F.col(key).alias("feature_id"), "rings"
         )
         for layer, key in POLYGON_IDS.items()

@@ -7,6 +7,7 @@ from dwellgrid.functions.columns import ColumnOrName
 from dwellgrid.functions.geometry import Box
 from dwellgrid.functions.polygons import bounding_box, is_usable
 from dwellgrid.operators.proximity import join_boxes
+from dwellgrid.sources.addresses import Inputs
 from dwellgrid.sources.layers import read_layer
 from dwellgrid.sources.schemas import PLACE_NAMES
 from dwellgrid.sources.scratch import materialise
@@ -61,14 +62,14 @@ def pair_neighbours(cells: DataFrame) -> DataFrame:
     )
 
 
-def cell_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+def cell_directory(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List each grid cell once, with its place names, bounding box and midpoint.
 
     The demand layer repeats some cells, so reports join this instead and count nothing twice.
     """
-    return list_cells(read_layer(spark, data_dir, "demand_grid"))
+    return list_cells(read_layer(spark, inputs, "demand_grid"))
 
 
-def cell_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+def cell_neighbours(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """List the cells whose bounding boxes touch each cell's own, if only at a corner."""
-    return pair_neighbours(cell_directory(spark, data_dir))
+    return pair_neighbours(cell_directory(spark, inputs))

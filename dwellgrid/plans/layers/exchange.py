@@ -5,12 +5,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dwellgrid.sources.addresses import Inputs, Layers
 from dwellgrid.sources.layers import FORMATS, read_layer, write_layer
 from dwellgrid.sources.scratch import new_folder
 
 
 def layer_round_trip(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, layer: str = "demand_grid"
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, layer: str = "demand_grid"
 ) -> DataFrame:
     """Export a polygon layer in every supported format and return what each copy reads back as.
 
@@ -18,11 +19,11 @@ def layer_round_trip(
     overwritten.
     """
     output_dir = output_dir or new_folder(spark, "export")
-    original = read_layer(spark, data_dir, layer)
+    original = read_layer(spark, inputs, layer)
     copies = []
     for file_format in FORMATS:
-        write_layer(original, output_dir, layer, file_format)
-        copy = read_layer(spark, output_dir, layer, file_format)
+        address = write_layer(original, output_dir, layer, file_format)
+        copy = read_layer(spark, Layers(addresses={layer: address}), layer)
         copies.append(copy.select(F.lit(file_format).alias("format"), "*"))
     sizes = {
         "n_rings": F.array_size("rings"),

@@ -10,6 +10,7 @@ from dwellgrid.functions.polygons import bounding_box, from_wkt, is_usable
 from dwellgrid.functions.text import loose_key
 from dwellgrid.operators.proximity import join_boxes
 from dwellgrid.plans.layers.directory import CELL_TILE_SIZE, list_cells, with_box
+from dwellgrid.sources.addresses import Inputs
 from dwellgrid.sources.layers import read_layer
 from dwellgrid.sources.scratch import materialise
 
@@ -48,16 +49,16 @@ def repair_keys(signal: DataFrame, demand: DataFrame) -> DataFrame:
     )
 
 
-def signal_key_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def signal_key_repair(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Propose a grid key for each signal row that the blank-spot job would lose.
 
     The proposal is the one cell whose key differs only in case or padding, or else the one cell
     whose box holds the middle of the row's own ``shape``. It is null if neither singles out a cell.
     """
     signal = [
-        read_layer(spark, data_dir, layer).select(
+        read_layer(spark, inputs, layer).select(
             F.lit(layer).alias("layer"), "objectid", "grid_id", "shape"
         )
         for layer in SIGNAL_LAYERS
     ]
-    return repair_keys(reduce(DataFrame.union, signal), read_layer(spark, data_dir, "demand_grid"))
+    return repair_keys(reduce(DataFrame.union, signal), read_layer(spark, inputs, "demand_grid"))

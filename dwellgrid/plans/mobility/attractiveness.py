@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from dwellgrid.functions.scoring import classify, weighted_index
 from dwellgrid.operators.totals import min_max_normalise
 from dwellgrid.plans.mobility.counts import presence_counts
+from dwellgrid.sources.addresses import Inputs
 from dwellgrid.sources.layers import read_layer
-from dwellgrid.sources.schemas import PLACE_FIELDS, RINGS
+from dwellgrid.sources.schemas import PLACE_FIELDS
 from dwellgrid.sources.scratch import materialise
 
 # The weights of presence, points of interest, nearness to built-up land and nearness to roads.
@@ -29,7 +30,7 @@ INDEX_FIELDS = f"""
     {PLACE_FIELDS}, grid_id string, hour_class string, datetime_class string,
     start_date_time_utc string, end_date_time_utc string, sum_device bigint, relative_value int,
     poi_domcategory string, poi_attractiveness double, poi_attractiveness_class string,
-    shape__area double, shape__length double, rings {RINGS}"""
+    shape__area double, shape__length double"""
 
 
 def normalise_presence(pairs: DataFrame) -> DataFrame:
@@ -39,6 +40,8 @@ def normalise_presence(pairs: DataFrame) -> DataFrame:
 
 def add_index(normalised: DataFrame, weights: Mapping[str, float] = INDEX_WEIGHTS) -> DataFrame:
     """Add ``poi_attractiveness`` and its class; both are null if a weighted term is missing."""
+    if not weights or not weights.keys() <= INDEX_WEIGHTS.keys():
+        raise ValueError(f"weights must be given for some of {', '.join(INDEX_WEIGHTS)}")
     scored = normalised.withColumn("poi_attractiveness", weighted_index(weights, INDEX_DIGITS))
     label = classify("poi_attractiveness", CLASS_BREAKS, CLASS_LABELS)
     return scored.withColumn("poi_attractiveness_class", label)
@@ -49,7 +52,7 @@ def score_presence(counts: DataFrame, demand: DataFrame) -> DataFrame:
     return add_index(normalise_presence(counts.join(demand, "grid_id")))
 
 
-def scored_presence(spark: SparkSession, data_dir: str) -> DataFrame:
+def scored_presence(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The scores of ``attractiveness_index`` with all their terms, as input of other reports."""
-    demand = read_layer(spark, data_dir, "demand_grid")
-    return score_presence(materialise(presence_counts(spark, data_dir)), demand)
+    demand = read_layer(spark, inputs, "demand_grid")
+    return score_presence(materialise(presence_counts(spark, inputs)), demand)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dwellgrid.plans.layers.demand import EDIT_COLUMNS, daily_versions
 from dwellgrid.plans.mobility.attractiveness import DEMAND_FACTORS, add_index, normalise_presence
 from dwellgrid.plans.mobility.counts import COUNT_KEY, presence_counts
+from dwellgrid.sources.addresses import Inputs
 from dwellgrid.sources.layers import read_layer
 from dwellgrid.sources.scratch import materialise
 
@@ -29,12 +30,12 @@ def score_as_of(counts: DataFrame, demand: DataFrame, edits: DataFrame) -> DataF
     )
 
 
-def index_as_of_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_as_of_demand(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Score each past day with the demand model that was in force at its end.
 
     A later edit of the model thus leaves earlier scores alone. ``edit_id`` names the edit behind
     each score, and is null for an unedited demand row.
     """
-    demand = read_layer(spark, data_dir, "demand_grid")
-    edits = read_layer(spark, data_dir, "demand_edits")
-    return score_as_of(presence_counts(spark, data_dir), demand, edits)
+    demand = read_layer(spark, inputs, "demand_grid")
+    edits = read_layer(spark, inputs, "demand_edits")
+    return score_as_of(presence_counts(spark, inputs), demand, edits)

@@ -12,14 +12,15 @@ from dwellgrid.functions.dayparts import (
 )
 from dwellgrid.operators.point_in_polygon import PolygonIndex
 from dwellgrid.plans.mobility.locations import hourly_locations
+from dwellgrid.sources.addresses import Inputs
 from dwellgrid.sources.layers import read_layer
 
 COUNT_KEY = ["grid_id", "date", "hour_class"]
 
 
-def cell_index(spark: SparkSession, data_dir: str) -> PolygonIndex:
+def cell_index(spark: SparkSession, inputs: Inputs) -> PolygonIndex:
     """The area-of-interest polygons, ready to give points their ``objectid`` and ``grid_id``."""
-    return PolygonIndex(read_layer(spark, data_dir, "aoi_cells"))
+    return PolygonIndex(read_layer(spark, inputs, "aoi_cells"))
 
 
 def count_presence(matches: DataFrame, weight: str | None = None) -> DataFrame:
@@ -45,33 +46,33 @@ def describe_counts(counts: DataFrame, utc_offset_hours: float = UTC_OFFSET_HOUR
     )
 
 
-def location_cell_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+def location_cell_matches(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Pair each hourly location with every area-of-interest polygon that covers it.
 
     A location on a shared edge or in overlapping polygons matches each of them, and one in a gap
     matches none.
     """
-    matches = cell_index(spark, data_dir).join(hourly_locations(spark, data_dir), "cx", "cy")
+    matches = cell_index(spark, inputs).join(hourly_locations(spark, inputs), "cx", "cy")
     return matches.select("imsi_date", "imsi", "hour_ts", "cx", "cy", "objectid", "grid_id")
 
 
-def presence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def presence_counts(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Just the keys and ``sum_device`` of ``subscriber_mobility``."""
-    return count_presence(location_cell_matches(spark, data_dir).where(F.isnotnull("grid_id")))
+    return count_presence(location_cell_matches(spark, inputs).where(F.isnotnull("grid_id")))
 
 
-def cell_device_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+def cell_device_hours(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each cell's ``device_hours``: its ``sum_device`` over all days and parts of the day."""
-    matches = location_cell_matches(spark, data_dir).where(F.isnotnull("grid_id"))
+    matches = location_cell_matches(spark, inputs).where(F.isnotnull("grid_id"))
     return matches.groupBy("grid_id").agg(F.count("*").alias("device_hours"))
 
 
 def subscriber_mobility(
-    spark: SparkSession, data_dir: str, utc_offset_hours: float = UTC_OFFSET_HOURS
+    spark: SparkSession, inputs: Inputs, utc_offset_hours: float = UTC_OFFSET_HOURS
 ) -> DataFrame:
     """Show how busy each cell is on each day and in each part of the day.
 
     ``sum_device`` counts the hourly locations in the cell. ``relative_value`` ranks the parts of
     the cell's day from the quietest up, so the busiest has the greatest value.
     """
-    return describe_counts(presence_counts(spark, data_dir), utc_offset_hours)
+    return describe_counts(presence_counts(spark, inputs), utc_offset_hours)

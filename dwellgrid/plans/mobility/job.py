@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dwellgrid.functions.dayparts import UTC_OFFSET_HOURS
+from dwellgrid.functions.polygons import to_wkt
 from dwellgrid.operators.point_in_polygon import PolygonIndex
 from dwellgrid.plans.mobility.attractiveness import (
     INDEX_FIELDS,
@@ -17,13 +18,15 @@ from dwellgrid.plans.mobility.attractiveness import (
 )
 from dwellgrid.plans.mobility.counts import count_presence, describe_counts
 from dwellgrid.plans.mobility.locations import LOCATIONS, save_locations
+from dwellgrid.sources.addresses import Inputs
 from dwellgrid.sources.layers import read_layer
+from dwellgrid.sources.schemas import RINGS
 from dwellgrid.sources.scratch import materialise_measured
 from dwellgrid.sources.store import Table, TableStore
 
 log = logging.getLogger(__name__)
 
-INDEX = Table("attractiveness_index", INDEX_FIELDS)
+INDEX = Table("attractiveness_index", f"{INDEX_FIELDS}, rings {RINGS}")
 
 
 class MobilityJob:
@@ -36,17 +39,17 @@ class MobilityJob:
     def __init__(
         self,
         spark: SparkSession,
-        data_dir: str,
+        inputs: Inputs,
         output_dir: str | None = None,
         weights: Mapping[str, float] = INDEX_WEIGHTS,
         utc_offset_hours: float = UTC_OFFSET_HOURS,
     ):
         self._spark = spark
-        self._data_dir = data_dir
+        self._inputs = inputs
         self._weights = weights
         self._utc_offset_hours = utc_offset_hours
-        self._cells = read_layer(spark, data_dir, "aoi_cells")
-        self._demand = read_layer(spark, data_dir, "demand_grid")
+        self._cells = read_layer(spark, inputs, "aoi_cells")
+        self._demand = read_layer(spark, inputs, "demand_grid")
         self.store = TableStore(spark, output_dir)
 
     def run(self, resume: bool = False) -> "MobilityJob":
@@ -60,7 +63,7 @@ class MobilityJob:
 
     def locate(self) -> None:
         """First stage: save the hourly locations. This marks the second stage as still to do."""
-        pings = read_layer(self._spark, self._data_dir, "pings")
+        pings = read_layer(self._spark, self._inputs, "pings")
         with self.store.update() as update:
             save_locations(update, pings)
 
@@ -93,24 +96,27 @@ class MobilityJob:
 
 def attractiveness_index(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     output_dir: str | None = None,
     resume: bool = False,
     utc_offset_hours: float = UTC_OFFSET_HOURS,
+    weights: Mapping[str, float] = INDEX_WEIGHTS,
+    with_geometry: bool = False,
 ) -> DataFrame:
     """Run the mobility job: score and class each cell per day and part of the day, and save it.
 
     Half of ``poi_attractiveness`` is observed presence, scaled from the least to the greatest count
     of the whole layer. The other half comes from the cell's demand row, mostly its points of
     interest. A cell gets a row for each of its demand rows, and none if it has none. The saved
-    layer also holds each cell's ``rings``. With ``resume``, stages already saved are skipped.
+    layer also holds each cell's ``rings``; ``with_geometry`` returns them too, and as well-known
+    text. Other ``weights`` shift the blend. With ``resume``, stages already saved are skipped.
     """
-    job = MobilityJob(spark, data_dir, output_dir, utc_offset_hours=utc_offset_hours)
-    return job.run(resume).index().drop("rings")
+    index = MobilityJob(spark, inputs, output_dir, weights, utc_offset_hours).run(resume).index()
+    return index.withColumn("geometry", to_wkt("rings")) if with_geometry else index.drop("rings")
 
 
 def mobility_run_counts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, resume: bool = False
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, resume: bool = False
 ) -> DataFrame:
     """Run the mobility job and report its row counts, to show where rows are lost or multiplied."""
-    return MobilityJob(spark, data_dir, output_dir).run(resume).row_counts()
+    return MobilityJob(spark, inputs, output_dir).run(resume).row_counts()

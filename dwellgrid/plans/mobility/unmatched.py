@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dwellgrid.operators.nearest import nearest_outlines
 from dwellgrid.operators.point_in_polygon import PolygonIndex
 from dwellgrid.plans.mobility.locations import hourly_locations
+from dwellgrid.sources.addresses import Inputs
 from dwellgrid.sources.layers import read_layer
 from dwellgrid.sources.scratch import materialise
 
@@ -29,11 +30,11 @@ def find_nearest_cells(locations: DataFrame, cells: DataFrame, max_distance: flo
 
 
 def unmatched_location_nearest_cell(
-    spark: SparkSession, data_dir: str, max_distance: float = MAX_DISTANCE_M
+    spark: SparkSession, inputs: Inputs, max_distance: float = MAX_DISTANCE_M
 ) -> DataFrame:
     """List the hourly locations that no polygon covers, each with the nearest polygon's outline.
 
     These are missing from all counts. Many short distances point to slivers between the cells.
     """
-    cells = read_layer(spark, data_dir, "aoi_cells")
-    return find_nearest_cells(hourly_locations(spark, data_dir), cells, max_distance)
+    cells = read_layer(spark, inputs, "aoi_cells")
+    return find_nearest_cells(hourly_locations(spark, inputs), cells, max_distance)

@@ -9,6 +9,7 @@ from dwellgrid.functions.geometry import Point
 from dwellgrid.operators.places import DISTRICT_NAMES
 from dwellgrid.plans.layers.directory import MIDPOINT, cell_directory
 from dwellgrid.plans.movement.track import hourly_cell_track
+from dwellgrid.sources.addresses import Inputs
 
 
 def is_home_hour() -> Column:
@@ -71,19 +72,19 @@ def count_commuters(anchors: DataFrame, cells: DataFrame) -> DataFrame:
     )
 
 
-def home_work_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+def home_work_cells(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Name the cells in which each subscriber most likely lives and works.
 
     Home is where they spend most nights, work where they spend most working hours from Monday to
     Friday. The counts beside the cells show how much evidence there is.
     """
-    return find_anchors(hourly_cell_track(spark, data_dir))
+    return find_anchors(hourly_cell_track(spark, inputs))
 
 
-def commuter_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def commuter_matrix(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show how many people commute from each district to each other, and how far.
 
     A commuter is a subscriber whose home and work cells differ, be it within one district.
     """
-    cells = cell_directory(spark, data_dir)
-    return count_commuters(home_work_cells(spark, data_dir), cells)
+    cells = cell_directory(spark, inputs)
+    return count_commuters(home_work_cells(spark, inputs), cells)

@@ -9,6 +9,7 @@ from dwellgrid.operators.communities import modularity_communities
 from dwellgrid.operators.components import name_groups
 from dwellgrid.operators.pagerank import page_rank
 from dwellgrid.plans.movement.track import hourly_cell_track, in_track_order, with_next_cell
+from dwellgrid.sources.addresses import Inputs
 from dwellgrid.sources.scratch import materialise
 
 MIN_ROUTE_DAYS = 3
@@ -62,35 +63,35 @@ def move_network(track: DataFrame) -> DataFrame:
     return materialise(list_moves(track).groupBy(*ENDS).count().toDF("src", "dst", "weight"))
 
 
-def cell_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+def cell_flows(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Count the moves from each cell to each other, by the part of the day of their arrival.
 
     A move needs locations in two successive hours; a change of cell across a gap is none.
     """
-    return count_flows(hourly_cell_track(spark, data_dir))
+    return count_flows(hourly_cell_track(spark, inputs))
 
 
 def frequent_cell_routes(
-    spark: SparkSession, data_dir: str, min_days: int = MIN_ROUTE_DAYS
+    spark: SparkSession, inputs: Inputs, min_days: int = MIN_ROUTE_DAYS
 ) -> DataFrame:
     """Find the routes through three cells that subscribers take again and again.
 
     It does not matter how long they stay in each, and a route counts once per subscriber and day.
     """
-    return count_routes(hourly_cell_track(spark, data_dir), min_days)
+    return count_routes(hourly_cell_track(spark, inputs), min_days)
 
 
-def cell_flow_rank(spark: SparkSession, data_dir: str, damping: float = DAMPING) -> DataFrame:
+def cell_flow_rank(spark: SparkSession, inputs: Inputs, damping: float = DAMPING) -> DataFrame:
     """Rank cells by the PageRank of the moves between them: where the traffic leads."""
-    ranks = page_rank(move_network(hourly_cell_track(spark, data_dir)), damping)
+    ranks = page_rank(move_network(hourly_cell_track(spark, inputs)), damping)
     return ranks.toDF("grid_id", "score", "moves_in", "moves_out")
 
 
-def mobility_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def mobility_communities(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Divide the cells into regions that people seldom leave, whatever the official borders.
 
     Each region is connected by its own moves and named after its smallest ``grid_id``.
     """
-    members = modularity_communities(move_network(hourly_cell_track(spark, data_dir)))
+    members = modularity_communities(move_network(hourly_cell_track(spark, inputs)))
     named = name_groups(members, "community").select("node", "least_node", "n_nodes", "degree")
     return named.toDF("grid_id", "community_id", "community_cells", "degree")

@@ -12,6 +12,7 @@ from dwellgrid.functions.dayparts import hour_class
 from dwellgrid.operators.point_in_polygon import PolygonIndex
 from dwellgrid.plans.mobility.counts import cell_index
 from dwellgrid.plans.mobility.locations import hourly_locations
+from dwellgrid.sources.addresses import Inputs
 
 
 def in_track_order(*within: str) -> WindowSpec:
@@ -28,8 +29,8 @@ def choose_cells(matches: DataFrame) -> DataFrame:
         matches.repartition("imsi")
         .groupBy("imsi", "hour_ts")
         .agg(
-            F.min("grid_id").alias("grid_id"),
-            F.count_distinct("grid_id").cast("int").alias("n_cells"),
+            F.array_min(F.collect_set("grid_id")).alias("grid_id"),
+            F.size(F.collect_set("grid_id")).alias("n_cells"),
             F.min("cx").alias("cx"),
             F.min("cy").alias("cy"),
         )
@@ -55,10 +56,10 @@ def with_run(track: DataFrame, column: str) -> DataFrame:
     return track.withColumn("run", hour_number("hour_ts") - place)
 
 
-def hourly_cell_track(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_cell_track(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Put each subscriber in exactly one cell for each hour in which they were located.
 
     ``n_cells`` is above 1 where the location lay on a border or in an overlap.
     """
-    cells = cell_index(spark, data_dir)
-    return trace_cells(hourly_locations(spark, data_dir), cells)
+    cells = cell_index(spark, inputs)
+    return trace_cells(hourly_locations(spark, inputs), cells)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from dwellgrid.operators.totals import with_totals
 from dwellgrid.plans.layers.directory import cell_directory, pair_touching, with_box
 from dwellgrid.plans.mobility.counts import cell_device_hours
+from dwellgrid.sources.addresses import Inputs
 from dwellgrid.sources.scratch import materialise
 
 # The two-sided 10 percent limit of the normal distribution.
@@ -82,12 +83,12 @@ def _high_or_low(is_high: Column) -> Column:
 
 
 def mobility_hotspots(
-    spark: SparkSession, data_dir: str, min_z_score: float = MIN_Z_SCORE
+    spark: SparkSession, inputs: Inputs, min_z_score: float = MIN_Z_SCORE
 ) -> DataFrame:
     """Class cells by observed presence into the five cluster types that the demand model uses.
 
     'High-Low', for example, is a busy cell among quiet ones. Comparing ``category`` with the demand
     layer's own class shows where the model and the subscribers disagree.
     """
-    cells = cell_directory(spark, data_dir)
-    return class_hotspots(cells, cell_device_hours(spark, data_dir), min_z_score)
+    cells = cell_directory(spark, inputs)
+    return class_hotspots(cells, cell_device_hours(spark, inputs), min_z_score)

@@ -10,6 +10,7 @@ from dwellgrid.functions.dayparts import hour_class
 from dwellgrid.functions.geometry import Box, Point
 from dwellgrid.operators.tiles import explode_box
 from dwellgrid.plans.mobility.locations import hourly_locations
+from dwellgrid.sources.addresses import Inputs
 
 SQUARE_SIZES_M = (250, 1000, 4000, 16000)
 MIN_SUBSCRIBERS = 3
@@ -49,20 +50,20 @@ def smooth_locations(locations: DataFrame, spacing: float, radius: float) -> Dat
 
 
 def location_heat_pyramid(
-    spark: SparkSession, data_dir: str, min_subscribers: int = MIN_SUBSCRIBERS
+    spark: SparkSession, inputs: Inputs, min_subscribers: int = MIN_SUBSCRIBERS
 ) -> DataFrame:
     """Prepare a zoomable heat map of presence, with squares from 250 m to 16 km wide.
 
     A square with fewer than ``min_subscribers`` is left out, but still counts in the larger ones.
     """
-    return bin_locations(hourly_locations(spark, data_dir), SQUARE_SIZES_M, min_subscribers)
+    return bin_locations(hourly_locations(spark, inputs), SQUARE_SIZES_M, min_subscribers)
 
 
 def location_kernel_density(
     spark: SparkSession,
-    data_dir: str,
+    inputs: Inputs,
     spacing: float = NODE_SPACING_M,
     radius: float = KERNEL_RADIUS_M,
 ) -> DataFrame:
     """Draw presence as a smooth surface, on a lattice with a node every ``spacing`` metres."""
-    return smooth_locations(hourly_locations(spark, data_dir), spacing, radius)
+    return smooth_locations(hourly_locations(spark, inputs), spacing, radius)

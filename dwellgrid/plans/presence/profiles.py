@@ -9,6 +9,7 @@ from dwellgrid.functions.numbers import sum_if
 from dwellgrid.functions.scoring import array_median
 from dwellgrid.operators.totals import min_max_normalise, with_totals
 from dwellgrid.plans.mobility.counts import COUNT_KEY, presence_counts
+from dwellgrid.sources.addresses import Inputs
 from dwellgrid.sources.scratch import materialise
 
 MIN_SURGE_SCORE = 4.0
@@ -71,25 +72,25 @@ def find_surges(counts: DataFrame, min_score: float) -> DataFrame:
     )
 
 
-def cell_measures_normalised(spark: SparkSession, data_dir: str) -> DataFrame:
+def cell_measures_normalised(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Give each cell three measures of presence on a common scale, to build other indexes from."""
-    return measure_cells(presence_counts(spark, data_dir))
+    return measure_cells(presence_counts(spark, inputs))
 
 
-def cell_daypart_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def cell_daypart_profile(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Describe each cell's typical weekday and weekend day, in subscribers present per hour.
 
     A ``day_night_ratio`` above 1 marks a place of work, one below 1 a residential area.
     """
-    return profile_day_parts(materialise(presence_counts(spark, data_dir)))
+    return profile_day_parts(materialise(presence_counts(spark, inputs)))
 
 
 def crowd_surges(
-    spark: SparkSession, data_dir: str, min_score: float = MIN_SURGE_SCORE
+    spark: SparkSession, inputs: Inputs, min_score: float = MIN_SURGE_SCORE
 ) -> DataFrame:
     """List the occasions, such as events, on which a cell held an unusual crowd.
 
     Each is judged against the same part of the day on all dates. Medians keep a surge from raising
     its own baseline.
     """
-    return find_surges(materialise(presence_counts(spark, data_dir)), min_score)
+    return find_surges(materialise(presence_counts(spark, inputs)), min_score)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dwellgrid.plans.mobility.attractiveness import CLASS_LABELS, INDEX_DIGITS, scored_presence
+from dwellgrid.sources.addresses import Inputs
 
 TOP_CELLS = 10
 
@@ -45,11 +46,11 @@ def compare_categories(scores: DataFrame) -> DataFrame:
     )
 
 
-def top_attractive_cells(spark: SparkSession, data_dir: str, top: int = TOP_CELLS) -> DataFrame:
+def top_attractive_cells(spark: SparkSession, inputs: Inputs, top: int = TOP_CELLS) -> DataFrame:
     """Shortlist each regency's best cells for each part of the day, by their mean index."""
-    return rank_cells(scored_presence(spark, data_dir), top)
+    return rank_cells(scored_presence(spark, inputs), top)
 
 
-def poi_category_attractiveness(spark: SparkSession, data_dir: str) -> DataFrame:
+def poi_category_attractiveness(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Show which kinds of place draw people at which time, by each cell's dominant category."""
-    return compare_categories(scored_presence(spark, data_dir))
+    return compare_categories(scored_presence(spark, inputs))

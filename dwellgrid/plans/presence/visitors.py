@@ -3,10 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from dwellgrid.functions.clock import date_text
 from dwellgrid.operators.places import roll_up_places
 from dwellgrid.plans.layers.directory import cell_directory
 from dwellgrid.plans.movement.anchors import at_top_cell, is_home_hour
 from dwellgrid.plans.movement.track import hourly_cell_track
+from dwellgrid.sources.addresses import Inputs
+from dwellgrid.sources.scratch import materialise_measured
 from dwellgrid.sources.store import Table, TableStore
 
 REACH_DAYS = 7
@@ -15,7 +18,9 @@ REACH_DAYS = 7
 SKETCH_BITS = 13
 
 DAILY_SUMMARIES = Table(
-    "daily_audience_summaries", "grid_id string, date date, device_hours bigint, audience binary"
+    "daily_audience_summaries",
+    "grid_id string, date date, device_hours bigint, audience binary",
+    partition="date",
 )
 
 
@@ -72,27 +77,31 @@ def estimate_reach(summaries: DataFrame, days: int) -> DataFrame:
     )
 
 
-def cell_daily_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
+def cell_daily_visitors(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Count the people in each cell per day: those who live there, come anew or come back."""
-    return count_visitors(hourly_cell_track(spark, data_dir))
+    return count_visitors(hourly_cell_track(spark, inputs))
 
 
-def admin_mobility_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def admin_mobility_rollup(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Total presence per part of the day for every village, district, regency and province.
 
     Subscribers are counted anew at each level, as one who visits two villages is one person.
     """
-    cells = cell_directory(spark, data_dir)
-    return roll_up_presence(hourly_cell_track(spark, data_dir), cells)
+    cells = cell_directory(spark, inputs)
+    return roll_up_presence(hourly_cell_track(spark, inputs), cells)
 
 
 def approx_rolling_reach(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, days: int = REACH_DAYS
+    spark: SparkSession, inputs: Inputs, output_dir: str | None = None, days: int = REACH_DAYS
 ) -> DataFrame:
     """Estimate how many different people each cell saw in the ``days`` up to each date.
 
-    The estimates come from saved daily sketches alone, which can be kept after the pings are gone.
+    The estimates come from saved daily sketches alone. A run replaces those of the dates in its
+    input and keeps the others, so the pings of earlier days are not needed again.
     """
+    summaries, dates = materialise_measured(
+        summarise_days(hourly_cell_track(spark, inputs)), F.collect_set(date_text("date"))
+    )
     with TableStore(spark, output_dir).update() as update:
-        saved = update.replace(DAILY_SUMMARIES, summarise_days(hourly_cell_track(spark, data_dir)))
-    return estimate_reach(saved, days)
+        update.replace(DAILY_SUMMARIES, summaries, dates)
+    return estimate_reach(update.read(DAILY_SUMMARIES), days)

@@ -1,6 +1,7 @@
 """Saved outputs of the batch jobs: reruns, stops, resumption and incremental loads."""
 
 from datetime import timedelta
+from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
@@ -8,15 +9,22 @@ import pytest
 
 from dwellgrid.cli import build_parser, main
 from dwellgrid.definitions import definition
+from dwellgrid.functions.polygons import from_wkt
 from dwellgrid.jobs import JOBS
 from dwellgrid.plans.coverage.job import blank_spot_categories
+from dwellgrid.plans.layers.demand import DEMAND as DEMAND_VERSIONS
 from dwellgrid.plans.layers.demand import demand_grid_merge
+from dwellgrid.plans.layers.factors import demand_factors
+from dwellgrid.plans.layers.publishing import result_layer_publish
 from dwellgrid.plans.mobility import incremental
 from dwellgrid.plans.mobility.counts import cell_index
 from dwellgrid.plans.mobility.job import INDEX, MobilityJob
 from dwellgrid.plans.mobility.locations import subscriber_location
+from dwellgrid.plans.presence.visitors import approx_rolling_reach
 from dwellgrid.plans.traces.dwell import ping_dwell
 from dwellgrid.plans.traces.quality import QUARANTINE, valid_pings
+from dwellgrid.sources.addresses import Layers
+from dwellgrid.sources.layers import read_layer
 from dwellgrid.sources.store import TableStore
 from tests.building import MONDAY, frame, ping, rectangle, save_layers
 from tests.comparing import assert_same_rows, records, run_sql, tuples
@@ -66,6 +74,8 @@ def test_a_stopped_mobility_job_resumes_without_pings(spark, town, tmp_path):
     without_pings = save_layers(tmp_path, aoi_cells=CELLS, demand_grid=DEMAND)
     resumed = MobilityJob(spark, without_pings, job.store.folder.path).run(resume=True)
     assert_same_rows(resumed.index().drop("rings"), run_sql(definition(INDEX.name), town))
+    left = Path(job.store.folder.path, INDEX.name).glob("**/*.parquet")
+    assert sorted(file.as_uri() for file in left) == sorted(resumed.index().inputFiles())
     finished = job.store.current().number
     assert resumed.run(resume=True).store.current().number == finished
 
@@ -106,6 +116,10 @@ def test_traces_are_sorted_within_and_across_files(spark, folders, many_small_fi
 def test_merging_the_same_edits_twice_changes_nothing(spark, folders, tmp_path):
     once = demand_grid_merge(spark, folders["odd"], tmp_path)
     assert_same_rows(demand_grid_merge(spark, folders["odd"], tmp_path), once)
+    saved = TableStore(spark, tmp_path).read(DEMAND_VERSIONS).select("objectid", "rings")
+    given = (read_layer(spark, folders["odd"], name) for name in ("demand_grid", "demand_edits"))
+    original, edited = (layer.select(saved.columns) for layer in given)
+    assert saved.subtract(original.union(edited)).isEmpty()
 
 
 def test_a_late_load_corrects_just_its_hours_and_only_once(spark, town):
@@ -133,7 +147,9 @@ def test_a_late_load_corrects_just_its_hours_and_only_once(spark, town):
 
 
 def test_the_command_line_runs_a_job_with_options_and_exports_it(spark, town, tmp_path):
-    main(["signal_coverage", town, "--home-operator", "Ours", "--export", str(tmp_path)])
+    elsewhere = [f"--input={name}={town}/{name}.parquet" for name in ("signal_own", "signal_crowd")]
+    main(["signal_coverage", town, "--export", str(tmp_path)])
+    main(["signal_coverage", "none", *elsewhere, "--home-operator=Ours", f"--export={tmp_path}"])
     assert tuples(pq.read_table(tmp_path / "signal_coverage.parquet"), "operator") == [("Ours",)]
 
 
@@ -141,3 +157,48 @@ def test_the_command_line_offers_every_job():
     parser = build_parser()
     assert all(name in parser.format_help() for name in JOBS)
     assert parser.parse_args(["top_attractive_cells", "layers", "--top", "3"]).top == 3
+    options = parser.parse_args(["attractiveness_index", ".", '--weights={"norm_sum_device": 1}'])
+    assert options.weights == {"norm_sum_device": 1}
+
+
+def test_the_command_line_shows_a_result_that_is_not_exported(spark, town, capsys):
+    main(["signal_coverage", town])
+    assert "OwnNet" in capsys.readouterr().out
+
+
+@pytest.mark.parametrize("name", ["subscriber_mobility", "activity_ellipse", "subscriber_profiles"])
+def test_reports_run_from_the_saved_locations_without_the_pings(spark, town, tmp_path, name):
+    subscriber_location(spark, town, tmp_path)
+    cells = f"{town}/aoi_cells.parquet"
+    addresses = {"subscriber_location": f"saved:{tmp_path}", "aoi_cells": cells}
+    assert_same_rows(JOBS[name](spark, Layers(None, addresses)), run_sql(definition(name), town))
+
+
+def test_published_layers_hold_their_geometry_and_a_rerun_replaces_them(spark, town, tmp_path):
+    rings = [rectangle(0.1 + 0.2, 1e-7, 1e7 / 3)]
+    demand = [{"objectid": 1, "grid_id": "west", "rings": rings}]
+    later = save_layers(tmp_path, pings=FIRST_LOAD[:2], aoi_cells=CELLS, demand_grid=demand)
+    for layers in (town, later):
+        result_layer_publish(spark, layers, tmp_path / "maps")
+    index = spark.read.parquet(str(tmp_path / "maps" / "attractiveness_index.parquet"))
+    assert index.select("rings", from_wkt("geometry")).collect() == [(rings, rings)]
+    assert pq.read_table(tmp_path / "maps" / "subscriber_location.parquet").num_rows == 1
+
+
+def test_derived_factors_are_saved_as_a_demand_layer(spark, tmp_path):
+    demand = [{"objectid": i, "grid_id": name, "rings": rings} for i, name, rings in CELLS]
+    places = [(1, "", "shop", 5, 5), (2, "", "shop", None, 5)]
+    layers = save_layers(tmp_path, demand_grid=demand, points_of_interest=places)
+    demand_factors(spark, layers, tmp_path)
+    saved = read_layer(spark, Layers(None, {"demand_grid": f"saved:{tmp_path}"}), "demand_grid")
+    factors = ("objectid", "poi_domcategory", "norm_poi_minmaxdefault", "norm_distroad_invminmax")
+    assert tuples(saved, *factors) == [(1, "shop", 1, None), (2, None, 0, None)]
+    assert TableStore(spark, tmp_path).current().facts["unusable_rows"]["points_of_interest"] == 1
+
+
+def test_rolling_reach_keeps_the_summaries_of_earlier_days(spark, tmp_path_factory, tmp_path):
+    for imsi, hour in (("a", 9), ("b", 33), ("c", 33)):
+        pings = [at(imsi, hour, 100), at(imsi, hour + 0.5, 100)]
+        day = save_layers(tmp_path_factory.mktemp("day"), pings=pings, aoi_cells=CELLS)
+        reach = approx_rolling_reach(spark, day, tmp_path)
+    assert tuples(reach, "device_hours", "reach") == [(1, 1), (2, 2)]
