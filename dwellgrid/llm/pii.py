@@ -125,7 +125,9 @@ def redact(documents: DataFrame, spans: DataFrame) -> DataFrame:
 
     rest = F.substr(text, F.col("last_end") + 1)
     redacted = F.concat_ws("", F.transform("cuts", up_to_mark), rest)
-    rows = documents.select(row_key(), F.struct("*").alias("row")).join(cuts, "key", "left")
+    # The cuts grow with the corpus, so they are never broadcast; hashing spares sorting the texts.
+    rows = documents.select(row_key(), F.struct("*").alias("row"))
+    rows = rows.join(cuts.hint("shuffle_hash"), "key", "left")
     rows = rows.select("row", F.when(F.col("cuts").isNotNull(), redacted).alias("redacted"))
     row = F.col("row").withField("text", F.coalesce("redacted", text))
     if "n_chars" in documents.columns:
