@@ -119,10 +119,13 @@ def test_a_failed_update_leaves_the_previous_version(spark):
 
 
 def test_of_two_rival_updates_only_the_first_commits(spark):
-    base = TableStore(spark).current()
-    Update(base).commit()
+    store = TableStore(spark)
+    first, second = Update(store.current()), Update(store.current())
+    first.append(DAYS, frame(spark, DAYS.schema, [(FIRST, 1)]))
+    first.commit()
     with pytest.raises(FileExistsError):
-        Update(base).commit()
+        second.commit()
+    assert tuples(store.read(DAYS)) == [(FIRST, 1)]
 
 
 def test_intermediate_tables_lie_in_the_shared_folder_for_as_long_as_needed(spark):
