@@ -5,6 +5,8 @@ reliable each labeler is, and a classifier trained on the weighted votes decides
 and IP addresses, card and phone numbers are base spans, which stay whatever it decides.
 """
 
+import codecs
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -119,12 +121,16 @@ def redact(documents: DataFrame, spans: DataFrame) -> DataFrame:
     )
     text = F.col("row.text")
 
-    def up_to_mark(cut: Column) -> Column:
-        kept = F.substr(text, cut["reach"] + 1, cut["start"] - cut["reach"])
-        return F.concat(kept, cut["mark"])
+    def rebuild(points: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            kept = F.substr(points, 4 * start + 1, 4 * (end - start))
+            return F.decode(F.concat(F.lit(codecs.BOM_UTF32_BE), kept), "UTF-32")
+
+        marked = F.transform("cuts", lambda x: F.concat(between(x["reach"], x["start"]), x["mark"]))
+        return F.concat_ws("", marked, between(F.col("last_end"), F.length(text)))
 
-    rest = F.substr(text, F.col("last_end") + 1)
-    redacted = F.concat_ws("", F.transform("cuts", up_to_mark), rest)
+    # Encoded once at four bytes a code point, a text is cut without counting through it each time.
+    redacted = F.transform(F.array(F.encode(text, "UTF-32")), rebuild)[0]
     # The cuts grow with the corpus, so they are never broadcast; hashing spares sorting the texts.
     rows = documents.select(row_key(), F.struct("*").alias("row"))
     rows = rows.join(cuts.hint("shuffle_hash"), "key", "left")

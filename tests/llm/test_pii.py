@@ -112,6 +112,11 @@ def test_redaction_keeps_every_row_and_column(spark):
     ]
 
 
+def test_a_text_with_very_many_spans_is_redacted_whole(spark):
+    docs = documents(spark, [(1, "\ufeffé a@b.co" * 50_000)])
+    assert tuples(redact(docs, find_spans(docs)), "text") == [("\ufeffé [EMAIL]" * 50_000,)]
+
+
 def test_no_python_runs_on_the_executors(spark, capsys):
     docs = spark.range(3).selectExpr("id AS doc_id", "concat('a@b.c', id) AS text")
     vote_on_candidates(docs).explain()
