@@ -180,13 +180,13 @@ class JaccardJoin:
 def drop_near_duplicates(documents: DataFrame, groups: DataFrame) -> DataFrame:
     """Of each group the document with the least id, with all its columns.
 
-    Of rows that share that id, the one with the least text stays. Rows without an id go.
+    Of rows that share that id, the one with the least text stays. Rows without an id all stay.
     """
     firsts = groups.where("doc_id = component_id").select("doc_id")
     rows = documents.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("row.text")))
     kept = rows.join(firsts, "doc_id", "left_semi").withColumn("place", place)
-    return kept.where("place = 1").select("row.*")
+    return kept.where("place = 1").select("row.*").union(documents.where("doc_id IS NULL"))
 
 
 def _cut_set(doc_id: int, n_shingles: int, codes: np.ndarray, threshold: Fraction) -> dict:

@@ -101,4 +101,4 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     docs = documents(spark, [(3, "a b"), (2, "A b"), (2, "A b"), (4, None), (5, ""), (None, "c")])
     kept = drop_near_duplicates(docs, JaccardJoin(docs).groups())
     assert kept.columns == docs.columns
-    assert tuples(kept, "doc_id", "text") == [(2, "A b"), (4, None), (5, "")]
+    assert tuples(kept, "doc_id", "text") == [(2, "A b"), (4, None), (5, ""), (None, "c")]

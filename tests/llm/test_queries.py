@@ -103,7 +103,7 @@ def test_the_model_fits_held_out_documents_nearly_as_well_as_the_others(results)
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     rng = random.Random(1)
     clean = {i: prose(rng, 120) for i in range(20)}
-    item, long = prose(rng, 25), prose(rng, 30_000)
+    item, nameless, long = (prose(rng, n_words) for n_words in (25, 50, 30_000))
     # The address is made up for the test.
     planted = [
         (20, "12345 67890"),
@@ -114,10 +114,10 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
         (25, f"{prose(rng, 500)} {item} {prose(rng, 500)}"),
         (26, f"{long} nobody@example.org"),
         (5, clean[5]),
-        (None, prose(rng, 50)),
+        (None, nameless),
     ]
     rows = [(doc_id, text, "en") for doc_id, text in [*clean.items(), *planted]]
     folder = save_corpus(tmp_path, documents=rows, benchmark=[(1, item)])
     samples = corpus_pipeline.run(spark, folder).where("sample_no = 1")
-    expected = [*clean.items(), (26, f"{long} [EMAIL]")]
+    expected = [*clean.items(), (26, f"{long} [EMAIL]"), (None, nameless)]
     assert tuples(decode_pieces(samples), "doc_id", "text") == expected
