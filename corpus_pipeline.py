@@ -28,7 +28,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of exact and near copies, 0.8 alike in five-word shingles, keep the least ``doc_id``.
 
-    One row of a repeated id stays, and rows without an id go. Null and empty texts copy nothing.
+    One row of a repeated id stays, as do all without an id. Null and empty texts copy nothing.
     """
     return drop_near_duplicates(docs, JaccardJoin(docs).groups())
 
