@@ -57,7 +57,7 @@ def _add_job_options(command: argparse.ArgumentParser, job: Callable[..., DataFr
     for name, parameter in inspect.signature(job).parameters.items():
         flag, default = f"--{name.replace('_', '-')}", parameter.default
         if default is None:
-            command.add_argument(flag, help="default: a new folder under spark.checkpoint.dir")
+            command.add_argument(flag, help="default: a scratch folder that ends with the run")
         elif isinstance(default, bool):
             command.add_argument(flag, action="store_true")
         elif isinstance(default, Mapping):

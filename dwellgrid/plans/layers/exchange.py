@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from dwellgrid.sources.addresses import Inputs, Layers
 from dwellgrid.sources.layers import FORMATS, read_layer, write_layer
-from dwellgrid.sources.scratch import new_folder
+from dwellgrid.sources.scratch import scratch_folder
 
 
 def layer_round_trip(
@@ -18,7 +18,7 @@ def layer_round_trip(
     In place of its ``rings`` each returned row has their sizes. An existing export is never
     overwritten.
     """
-    output_dir = output_dir or new_folder(spark, "export")
+    output_dir = output_dir or scratch_folder(spark, "export")
     original = read_layer(spark, inputs, layer)
     copies = []
     for file_format in FORMATS:

@@ -10,7 +10,7 @@ from dwellgrid.plans.mobility.job import INDEX, MobilityJob
 from dwellgrid.plans.mobility.locations import LOCATIONS
 from dwellgrid.sources.addresses import Inputs, Layers
 from dwellgrid.sources.layers import publish_layers, read_layer
-from dwellgrid.sources.scratch import new_folder, scratch_folder
+from dwellgrid.sources.scratch import scratch_folder
 
 INPUT_LAYERS = ("pings", "aoi_cells", "demand_grid", "signal_own", "signal_crowd")
 
@@ -49,7 +49,7 @@ def result_layer_publish(
         COVERAGE.name: store.read(COVERAGE),
         BLANK_SPOTS.name: store.read(BLANK_SPOTS),
     }
-    addresses = publish_layers(layers, output_dir or new_folder(spark, "export"), file_format)
+    addresses = publish_layers(layers, output_dir or scratch_folder(spark, "export"), file_format)
     features = (
         list_features(name, read_layer(spark, Layers(None, addresses), name, rows.schema.toDDL()))
         for name, rows in layers.items()

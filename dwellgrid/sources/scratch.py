@@ -29,11 +29,6 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid4().hex}"
-
-
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder in the shared one, removed when the application or short-lived block ends."""
     folder = Folder(spark, shared_folder(spark))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from dwellgrid.sources.files import Folder
-from dwellgrid.sources.scratch import new_folder
+from dwellgrid.sources.scratch import scratch_folder
 
 # So many folders of one date and tier are folded into one of the next tier.
 FOLDERS_PER_TIER = 16
@@ -185,11 +185,11 @@ class Update(Version):
 
 
 class TableStore:
-    """A job's output folder. Without a path, a new folder under ``spark.checkpoint.dir``."""
+    """A job's output folder. Without a path, a scratch folder that ends with the application."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.spark = spark
-        self.folder = Folder(spark, path or new_folder(spark, "results"))
+        self.folder = Folder(spark, path or scratch_folder(spark, "results"))
         self._written: set[str] = set()
 
     def current(self) -> Version:
