@@ -75,7 +75,7 @@ def keep_identified(documents: DataFrame, profiles: Profiles, min_score: float =
 
     Texts that are ``und`` go, as do those below ``min_score``, such as an unknown script.
     """
-    # Without this mark Spark would identify each text twice, for the filter and for the label.
+    # As the output of a generator, a text is identified once for both the filter and the label.
     once = F.explode(F.array(identify_language(documents.sparkSession, "text", profiles)))
     judged = documents.select(F.struct("*").alias("row"), once.alias("found"))
     fits = (F.col("found.lang_pred") != UNDETERMINED) & (F.col("found.score") >= min_score)

@@ -8,7 +8,7 @@ queries may be as many as the candidates.
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellgrid.llm.batches import as_lists, offsets_of
@@ -74,7 +74,7 @@ def top_inner_products(
 def _deal(vectors: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
     """Put each vector in one of its own groups, with a copy for each group of the other side."""
     unique = vectors.groupBy("vec_id").agg(F.min("vector").alias("vector"))
-    one: Column = F.pmod(F.xxhash64("vec_id"), F.lit(n_own))
+    one = F.pmod(F.xxhash64("vec_id"), F.lit(n_own))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_other - 1)))
     dealt = unique.select(F.col("vec_id").alias("id"), "vector", one.alias(own), every.alias(other))
     return spread(dealt, "block", "shard")
