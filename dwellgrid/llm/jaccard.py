@@ -29,7 +29,7 @@ MIN_SIMILARITY = 0.8
 
 # Codes are frequency ranks, so by Zipf's law these cuts give fragments of about equal load.
 FRAGMENT_PIVOTS = tuple(8**power for power in range(3, 14))
-MEMBERS_PER_TASK = 500
+MEMBERS_PER_SALT = 100
 
 _PARITY_WORDS = 8
 _SET_SCHEMA = (
@@ -89,8 +89,9 @@ class JaccardJoin:
         entries = self._prefix_entries()
         central = F.min(F.struct("position", "doc_id", "n_shingles")).alias("hub")
         hubs = entries.groupBy("code").agg(central, F.count("*").alias("n_members"))
-        spokes = entries.join(hubs.where("n_members > 1"), "code").where("doc_id != hub.doc_id")
-        spokes = materialise(spokes)
+        # Aggregates are stored before they are joined back, so that Spark can split a hot key.
+        hubs = materialise(hubs.where("n_members > 1"))
+        spokes = materialise(entries.join(hubs, "code").where("doc_id != hub.doc_id"))
         with_hub = spokes.select(F.struct("*").alias("one"), F.col("hub").alias("other"))
         stars = label_components(self._verify(self._early_enough(with_hub)))
 
@@ -103,7 +104,7 @@ class JaccardJoin:
         members = _relabel(self._copies, "representative", stars).withColumnRenamed("label", "star")
         members = materialise(_relabel(members, "star", merged).select("doc_id", "label"))
         names = members.groupBy("label").agg(F.min("doc_id").alias("component_id"))
-        return self._for_every_document(members.join(names, "label").drop("label"))
+        return self._for_every_document(members.join(materialise(names), "label").drop("label"))
 
     def _for_every_document(self, assigned: DataFrame) -> DataFrame:
         """All documents with their size and the id that is assigned to them, or else their own."""
@@ -132,11 +133,11 @@ class JaccardJoin:
         sizes = entries.groupBy("code", "label").agg(F.count("*").alias("n"))
         commonest = F.max(F.struct("n", "label"))["label"].alias("commonest")
         mixed = sizes.groupBy("code").agg(commonest, F.count("*").alias("n_labels"))
-        members = entries.join(mixed.where("n_labels > 1").drop("n_labels"), "code")
+        members = entries.join(materialise(mixed.where("n_labels > 1").drop("n_labels")), "code")
         members = materialise(members.join(self._sets.select("doc_id", "parity"), "doc_id"))
         everyone = members.select("code", F.struct("*").alias("one"))
         outsiders = members.where("label != commonest").select("code", F.struct("*").alias("other"))
-        pairs = salted_join(everyone, outsiders, ["code"], MEMBERS_PER_TASK)
+        pairs = salted_join(everyone, outsiders, ["code"], MEMBERS_PER_SALT)
         pairs = pairs.where("one.label = one.commonest OR one.label < other.label")
 
         # Each differing bit stands for a shingle that only one of the two sets holds.
