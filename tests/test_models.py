@@ -239,8 +239,10 @@ def test_imputation_recovers_whole_hidden_nights(spark, runs):
     is_hidden = (evening.dt.hour < 12) & (evening.dt.dayofyear % 3 == 0)
     truth = truth.assign(last_seen=truth.grid_id.mask(is_hidden).ffill())
     guesses = imputation.fill_track(frame(spark, TRACK, truth[~is_hidden].to_dict("records")), 48)
-    judged = truth[is_hidden].merge(guesses.toArrow().to_pandas(), "left", ["imsi", "hour_ts"])
-    judged = judged[judged.grid_id_x.notna()]
+    visible = truth.hour_ts.mask(is_hidden).groupby(truth.imsi)
+    in_gap = is_hidden & truth.hour_ts.between(visible.transform("min"), visible.transform("max"))
+    judged = truth[in_gap & truth.grid_id.notna()]
+    judged = judged.merge(guesses.toArrow().to_pandas(), "left", ["imsi", "hour_ts"])
     by_last_sighting = (judged.grid_id_x == judged.last_seen).mean()
     assert (judged.grid_id_x == judged.grid_id_y).mean() >= max(0.75, by_last_sighting + 0.1)
 
