@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellgrid.functions.geometry import Point
+from dwellgrid.functions.numbers import sum_if
 from dwellgrid.operators.tiles import TILE, size_at, tile_of
 from dwellgrid.sources.scratch import materialise_measured
 
@@ -19,12 +20,17 @@ class TileLookup:
 
     def __init__(self, rows: DataFrame, tile_size: float, row_bytes: Column, broadcast_limit: int):
         self._tile_size = tile_size
-        self._rows, (levels, n_bytes) = materialise_measured(
+        sizes = (F.sum(row_bytes), sum_if(F.col("level") > 0, row_bytes))
+        self._rows, (levels, all_bytes, coarse_bytes) = materialise_measured(
             rows.select("level", *TILE, "item"),
-            F.struct(F.collect_set("level"), F.zeroifnull(F.sum(row_bytes))),
+            F.struct(F.collect_set("level"), *map(F.zeroifnull, sizes)),
         )
-        self._is_small = n_bytes <= broadcast_limit
         self.levels = sorted(levels) or [0]
+        # The few coarse tiles are judged apart, so that they cause no further shuffle.
+        self._is_small = {
+            level: (coarse_bytes if level else all_bytes) <= broadcast_limit
+            for level in self.levels
+        }
 
     def join_items(self, points: DataFrame, point: Point, test: Column, how: str) -> DataFrame:
         """Join each point with every ``item`` of its tile that passes a test; one level only."""
@@ -52,7 +58,7 @@ class TileLookup:
         size = size_at(F.lit(level), self._tile_size)
         keys = {"item_x": tile_of(point.x, size), "item_y": tile_of(point.y, size)}
         tiles = tiles.withColumnsRenamed(dict(zip(TILE, keys)))
-        if self._is_small:
+        if self._is_small[level]:
             tiles = tiles.hint("broadcast")
         else:
             tiles = tiles.withColumn("item_salt", F.explode(F.lit([*range(N_SALTS)]))).hint("merge")

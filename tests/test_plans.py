@@ -17,7 +17,7 @@ from dwellgrid.plans.traces.dwell import number_pings
 from dwellgrid.plans.traces.quality import position_jumps
 from dwellgrid.plans.zones.visits import zone_index
 from dwellgrid.sources.layers import read_layer
-from tests.building import frame
+from tests.building import frame, rectangle
 
 
 @pytest.fixture
@@ -83,6 +83,13 @@ def test_a_very_wide_zone_neither_multiplies_nor_rereads_the_pings(spark, folder
     assert "Generate" not in ping_side
 
 
+def test_a_few_coarse_pieces_are_broadcast_beside_a_large_index(spark, folders, plan_of):
+    zones = frame(spark, "aoi_cells", [(size, "", [rectangle(0, 0, size)]) for size in (100, 130)])
+    index = PolygonIndex(zones, tile_size=1, broadcast_limit=10**5)
+    plan = plan_of(index.join(read_layer(spark, folders["odd"], "pings")))
+    assert re.findall(r"\w+Join", plan) == ["BroadcastHashJoin", "SortMergeJoin"]
+
+
 def test_the_search_for_a_far_target_starts_without_a_join_on_one_key(spark, plan_of):
     origins = frame(spark, "origin int, x double, y double", [(1, 500, 0)])
     targets = frame(spark, "target int, x double, y double", [(1, 0, 0), (2, 3, 0)])
