@@ -12,12 +12,13 @@ from itertools import pairwise
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from dwellgrid.llm.batches import MIB, as_binaries, raw_values, run_offsets, tally, text_blocks
 from dwellgrid.llm.corpus import texts_of
 from dwellgrid.llm.shingles import as_sets, scramble, shingle, split_words
+from dwellgrid.operators.partitioning import shuffle_width
 from dwellgrid.sources.scratch import materialise_measured
 
 POSTINGS_PER_BUCKET = 1_000_000
@@ -63,8 +64,13 @@ def map_coded_sets(
     def gather(bucket: pa.Table) -> pa.Table:
         return describe(_coded_sets(*_unpack(bucket)))
 
-    by_shingle = texts.mapInArrow(deal, _PACKED_SCHEMA).groupBy("bucket")
-    by_document = by_shingle.applyInArrow(code, _PACKED_SCHEMA).groupBy("bucket")
+    def by_bucket(packed: DataFrame) -> GroupedData:
+        """Buckets go to tasks in turn; hashing so few keys would give some tasks several."""
+        n_tasks = min(max(n_postings // POSTINGS_PER_BUCKET, shuffle_width(packed)), n_buckets)
+        return packed.repartitionById(n_tasks, "bucket").groupBy("bucket")
+
+    by_shingle = by_bucket(texts.mapInArrow(deal, _PACKED_SCHEMA))
+    by_document = by_bucket(by_shingle.applyInArrow(code, _PACKED_SCHEMA))
     return by_document.applyInArrow(gather, schema)
 
 
