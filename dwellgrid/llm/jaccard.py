@@ -86,12 +86,7 @@ class JaccardJoin:
         each prefix shingle are first compared with the most central of them. After that, all
         remaining pairs are compared but for those already connected, which lose no connection.
         """
-        entries = self._prefix_entries()
-        central = F.min(F.struct("position", "doc_id", "n_shingles")).alias("hub")
-        hubs = entries.groupBy("code").agg(central, F.count("*").alias("n_members"))
-        # Aggregates are stored before they are joined back, so that Spark can split a hot key.
-        hubs = materialise(hubs.where("n_members > 1"))
-        spokes = materialise(entries.join(hubs, "code").where("doc_id != hub.doc_id"))
+        spokes = self._spokes()
         with_hub = spokes.select(F.struct("*").alias("one"), F.col("hub").alias("other"))
         stars = label_components(self._verify(self._early_enough(with_hub)))
 
@@ -125,6 +120,20 @@ class JaccardJoin:
         position = (F.col("n_private") + F.col("pos")).alias("position")
         return entries.select(F.col("col").alias("code"), position, "doc_id", size)
 
+    def _spokes(self) -> DataFrame:
+        """The prefix entries that could have a link, each with the ``hub`` of its shingle."""
+        entries, size = self._prefix_entries(), F.col("n_shingles")
+        hubs = entries.groupBy("code").agg(
+            F.min(F.struct("position", "doc_id", size)).alias("hub"),
+            F.min(size).alias("least_size"),
+            F.count("*").alias("n_members"),
+        )
+        # Aggregates are stored before they are joined back, so that Spark can split a hot key.
+        spokes = entries.join(materialise(hubs.where("n_members > 1")), "code")
+        has_chance = self._is_enough(size - F.col("position"), size + F.col("least_size"))
+        spokes = spokes.where(has_chance).where("doc_id != hub.doc_id")
+        return materialise(spokes.drop("least_size"))
+
     def _pairs_across_labels(self, entries: DataFrame) -> DataFrame:
         """The candidates among sets that share a prefix shingle and differ in ``label``.
 
