@@ -76,14 +76,15 @@ def vote_on_candidates(documents: DataFrame) -> DataFrame:
     end = F.sum("advance").over(Window.partitionBy("key", "kind_no").orderBy("number"))
     kind = F.lit([kind.name for kind in _KINDS])[F.col("kind_no")]
     placed = in_context.repartition("key").distinct().withColumns({"end": end, "kind": kind})
-    return placed.select(
-        *("key", "kind_no", "kind"),
-        (F.col("end") - F.length("value")).alias("start"),
-        "end",
+    judgement = F.struct(
         ((F.col("kind_no") < len(BASE_KINDS)) & is_well_formed()).alias("is_base"),
         votes().alias("votes"),
         features().alias("features"),
     )
+    # Inside a lambda Spark interprets the labelers; compiling them costs far more than they do.
+    interpreted = F.transform(F.array("kind"), lambda _: judgement)
+    start = (F.col("end") - F.length("value")).alias("start")
+    return placed.select("key", "kind_no", "kind", start, "end", F.inline(interpreted))
 
 
 def summarise_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
