@@ -11,9 +11,11 @@ from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from dwellgrid.functions.numbers import hash_share
+
 # Each labeler starts as if it had been right this often in so many votes.
 PRIOR_RELIABILITY, PRIOR_VOTES = 0.85, 20
 MAX_TRAINING_PATTERNS = 5_000
@@ -72,14 +74,11 @@ def train_classifier(
 ) -> Classifier:
     """Fit a classifier to the soft labels that the weighted votes give.
 
-    It learns from at most ``max_patterns`` distinct rows with their counts, taken in turn from
-    every pattern of votes, commonest first. Each is also shown with its votes hidden, so that the
-    features learn to decide where the labelers abstain or cancel out.
+    It learns from a weighted sample of at most ``max_patterns`` distinct rows. Each is also shown
+    with its votes hidden, so that the features learn to decide where the labelers abstain or cancel
+    out.
     """
-    by_count = Window.partitionBy("votes").orderBy(F.desc("count"), "features")
-    counted = rows.groupBy("votes", "features").count()
-    turns = counted.withColumn("turn", F.row_number().over(by_count)).where("turn <= 1000")
-    patterns = turns.orderBy("turn", "votes").take(max_patterns)
+    patterns = _sample_patterns(rows, max_patterns)
     vote_weights = _logit(reliabilities)
     if not patterns:
         return Classifier(vote_weights.tolist(), {})
@@ -102,6 +101,21 @@ def train_classifier(
     return Classifier(weights[: len(vote_weights)], dict(zip(names, weights[len(vote_weights) :])))
 
 
+def _sample_patterns(rows: DataFrame, max_patterns: int) -> list[Row]:
+    """Distinct ``votes`` and ``features`` with the ``count`` of the rows that each stands for.
+
+    Every pattern of votes gets the same quota, so rare ones are taken whole. The quotas add up to
+    half the bound, which chance then all but never reaches.
+    """
+    totals = rows.groupBy("votes").agg(F.count("*").alias("total"))
+    quota = max_patterns / 2 / max(totals.count(), 1)
+    counted = rows.groupBy("votes", "features").count().join(F.broadcast(totals), "votes")
+    chance = F.least(quota * F.col("count") / F.col("total"), F.lit(1.0))
+    draw = hash_share(0, "votes", "features") / chance
+    sample = counted.where(draw < 1).orderBy(draw).limit(max_patterns)
+    return sample.select("votes", "features", (F.col("count") / chance).alias("count")).collect()
+
+
 def _fit_logistic(
     inputs: np.ndarray,
     targets: np.ndarray,
