@@ -21,6 +21,7 @@ Weights = dict[str, np.ndarray]
 # Scores and logits are kept within these bounds, so exp() is safe without subtracting a maximum.
 _MAX_SCORE = 30.0
 _MAX_LOGIT = 64.0
+_ONE = np.float32(1)
 
 
 class Windows(NamedTuple):
@@ -92,6 +93,10 @@ class AttentionModel:
 
         # Both steps are one product with a stack of all classes on the members of the right one.
         self._stack_row = ranges(np.full_like(sizes, len(sizes)), sizes)
+        classes = np.arange(len(sizes))
+        stacks = [np.append(classes, len(sizes) + np.arange(*ends)) for ends in pairwise(borders)]
+        self._stacked_outputs = np.concatenate(stacks)
+        self._stacks = [slice(*ends) for ends in pairwise(offsets_of(sizes + len(sizes)).tolist())]
         self._stack_priors = [
             np.block([[totals / totals.sum(), 0 * own], [0 * totals, own / own.sum()]]).astype("f4")
             for own in (counts[members] for members in self._members)
@@ -114,17 +119,12 @@ class AttentionModel:
 
     def train(self, symbols: np.ndarray, windows: Windows, batch_size: int, rate: float) -> None:
         """Take one step of Adam for each batch of the windows."""
-        means = {name: np.zeros_like(values) for name, values in self.weights.items()}
-        squares = {name: np.zeros_like(values) for name, values in self.weights.items()}
-        for step, batch in enumerate(self._batches(symbols, windows, batch_size), 1):
-            step_size = rate * (1 - 0.99**step) ** 0.5 / (1 - 0.8**step)
+        optimisers = {name: _Adam(values, rate) for name, values in self.weights.items()}
+        bound = _MAX_LOGIT / self.width
+        for batch in self._batches(symbols, windows, batch_size):
             for name, gradient in self.gradients(*batch).items():
-                # The tiny term keeps the means of rare symbols from decaying into slow subnormals.
-                means[name] += 0.2 * (gradient - means[name]) + 1e-20
-                squares[name] += 0.01 * (gradient * gradient - squares[name])
-                self.weights[name] -= step_size * means[name] / np.sqrt(squares[name] + 1e-4)
+                optimisers[name].step(gradient)
             for name in ("classes", "members"):
-                bound = _MAX_LOGIT / self.width
                 self.weights[name].clip(-bound, bound, out=self.weights[name])
 
     def gradients(self, inputs: np.ndarray, scored: np.ndarray, targets: np.ndarray) -> Weights:
@@ -139,9 +139,9 @@ class AttentionModel:
         states, n_classes = hidden.take(rows, axis=0), len(self._members)
         for step in self._predict(states, targets[order]):
             errors = step.odds
-            errors *= self._stack_priors[step.number].T @ (1 / step.totals)
-            errors[step.number] -= 1
-            errors.put(step.cells, errors.take(step.cells) - 1)
+            errors *= self._stack_priors[step.number].T @ np.reciprocal(step.totals)
+            errors[step.number] -= _ONE
+            np.subtract.at(errors.ravel(), step.cells, _ONE)
             d_stack = errors @ states[step.rows]
             grads["classes"] += d_stack[:n_classes]
             grads["members"][self._members[step.number]] = d_stack[n_classes:]
@@ -201,14 +201,40 @@ class AttentionModel:
         sizes = np.bincount(self._class_of.take(targets))
         cells = self._stack_row.take(targets) * np.repeat(sizes, sizes) + ranges(0 * sizes, sizes)
         by_feature = np.multiply(states.T, np.float32(1 / math.log(2)), order="C")
+        outputs = np.concatenate([self.weights["classes"], self.weights["members"]])
+        stacks = outputs.take(self._stacked_outputs, axis=0)
         for number, (first, end) in enumerate(pairwise(offsets_of(sizes).tolist())):
-            members, rows = self.weights["members"][self._members[number]], slice(first, end)
-            stack = np.concatenate([self.weights["classes"], members])
+            stack, rows = stacks[self._stacks[number]], slice(first, end)
             odds = stack @ by_feature[:, rows]
             totals = self._stack_priors[number] @ np.exp2(odds, out=odds)
             yield _Prediction(number, rows, stack, odds, totals, cells[rows])
 
 
+class _Adam:
+    """Adam on one array, in place. It keeps decaying sums, which the step size turns into means."""
+
+    _DECAY, _SQUARE_DECAY = 0.8, 0.99
+
+    def __init__(self, values: np.ndarray, rate: float):
+        self._values, self._rate = values, rate
+        self._sums, self._squares = np.zeros_like(values), np.zeros_like(values)
+        self._n_sums = self._n_squares = 0.0
+
+    def step(self, gradient: np.ndarray) -> None:
+        """Move against a gradient, which is used up as working space."""
+        self._n_sums = self._DECAY * self._n_sums + 1
+        self._n_squares = self._SQUARE_DECAY * self._n_squares + 1
+        self._sums *= self._DECAY
+        # The tiny term keeps the sums of rare symbols from decaying into slow subnormals.
+        self._sums += np.add(gradient, 1e-15, out=gradient)
+        self._squares *= self._SQUARE_DECAY
+        self._squares += np.square(gradient, out=gradient)
+        np.sqrt(np.add(self._squares, 0.01, out=gradient), out=gradient)
+        np.divide(self._sums, gradient, out=gradient)
+        gradient *= self._rate * math.sqrt(self._n_squares) / self._n_sums
+        self._values -= gradient
+
+
 def _class_offsets(counts: np.ndarray, n_classes: int) -> np.ndarray:
     """Classes with equal sums of the counts' square roots: frequent symbols get small ones."""
     mass = np.sqrt(counts)

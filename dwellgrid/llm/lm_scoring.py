@@ -17,16 +17,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellgrid.llm.attention import AttentionModel, Weights, Windows, cut_windows, initial_weights
-from dwellgrid.llm.batches import MIB, as_binaries, even_cuts, ranges, raw_values, text_blocks
+from dwellgrid.llm.batches import MIB, even_cuts, ranges, raw_values, text_blocks
 from dwellgrid.llm.corpus import text_hash, texts_of
-from dwellgrid.llm.pieces import Encoder, read_model
+from dwellgrid.llm.subwords import SubwordEncoder, read_ranks
 from dwellgrid.sources.scratch import materialise
 
 TOKENS_PER_SHARD = 1_000_000
 AVERAGE_FAN_IN = 16
 
 _BLOCK_BYTES = 8 * MIB
-_WINDOWS_PER_SCORING_BATCH = 512
+_WINDOWS_PER_SCORING_BATCH = 1024
 _ROW_FIELDS = "doc_id long, text_hash long, is_training boolean"
 _COPY_SCHEMA = "shard long, n_tokens long, weights binary"
 
@@ -65,20 +65,19 @@ class LanguageModel(NamedTuple):
 
 
 def encode_subwords(
-    documents: DataFrame, is_training: Column, model_path: str | None = None
+    documents: DataFrame, is_training: Column, ranks_path: str | None = None
 ) -> Subwords:
-    """Cut each whole text into the ids of a SentencePiece model. A null text is empty."""
-    shared = documents.sparkSession.sparkContext.broadcast(read_model(model_path))
+    """Cut each whole text into the ids of a byte-level BPE vocabulary. A null text is empty."""
+    shared = documents.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder = SubwordEncoder(shared.value)
         for block in text_blocks(batches, _BLOCK_BYTES):
-            ids = as_binaries(*encoder.encode(block["text"]))
-            yield block.drop_columns("text").append_column("ids", ids)
+            yield block.drop_columns("text").append_column("ids", encoder.encode(block["text"]))
 
     texts = texts_of(documents, text_hash(), is_training.eqNullSafe(True).alias("is_training"))
     encoded = texts.mapInArrow(encode, f"{_ROW_FIELDS}, ids binary")
-    return Subwords(materialise(encoded), Encoder(shared.value).n_ids)
+    return Subwords(materialise(encoded), len(shared.value))
 
 
 def train_model(

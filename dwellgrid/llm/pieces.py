@@ -1,4 +1,4 @@
-"""A SentencePiece vocabulary: its pieces as arrays, plain encoding and decoding.
+"""A SentencePiece vocabulary: its pieces as arrays, the words of a text, and decoding.
 
 The model must have byte fallback and no piece that reaches across the start of a word. Texts are
 taken as they are, with the one leading space that such models expect.
@@ -97,33 +97,6 @@ def spaced_words(texts: pa.Array) -> SpacedWords:
     return SpacedWords(text_offsets, starts, coded.indices.to_numpy(), coded.dictionary)
 
 
-class Encoder:
-    """The model's own segmentation, worked out once for each distinct word of a block."""
-
-    def __init__(self, model: bytes):
-        self._processor = SentencePieceProcessor(model_proto=model)
-        self._space = [self._processor.piece_to_id(_SPACE_MARK)]
-        self.n_ids = len(self._processor)
-        self.id_type = np.min_scalar_type(self.n_ids)
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The offsets and piece ids of the texts."""
-        words = spaced_words(texts)
-        # The model puts the first space back, unless nothing follows it.
-        bare = pc.binary_replace_slice(words.distinct, 0, 1, b"").to_numpy(zero_copy_only=False)
-        by_word = pa.chunked_array(
-            [self._encode_words(bare[start : start + 4096]) for start in range(0, len(bare), 4096)],
-            pa.list_(pa.from_numpy_dtype(self.id_type)),
-        )
-        ids = by_word.combine_chunks().take(words.places)
-        return ids.offsets.to_numpy()[words.text_offsets].astype(np.int64), ids.values.to_numpy()
-
-    def _encode_words(self, words: np.ndarray) -> pa.ListArray:
-        encoded = self._processor.encode(words.tolist(), num_threads=1)
-        id_lists = pa.list_(pa.from_numpy_dtype(self.id_type))
-        return pa.array([ids or self._space for ids in encoded], id_lists)
-
-
 def decode(vocabulary: Vocabulary, offsets: np.ndarray, ids: np.ndarray) -> pa.BinaryArray:
     """The UTF-8 bytes that each sequence of ids spells, without the leading space."""
     byte_offsets, data = raw_values(vocabulary.surfaces.take(ids))

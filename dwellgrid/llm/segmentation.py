@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 
 from dwellgrid.llm.batches import MIB, as_lists, offsets_of, text_blocks
 from dwellgrid.llm.corpus import texts_of
@@ -63,6 +64,23 @@ def sample_segmentations(
     return texts_of(documents, row_seed).mapInArrow(sample, SAMPLE_SCHEMA)
 
 
+def encode_pieces(rows: DataFrame, model_path: str | None = None) -> DataFrame:
+    """Set ``ids`` to the model's one usual segmentation of each ``text``, as for evaluation.
+
+    All other columns stay. A null or empty text has no ids.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(read_model(model_path))
+
+    @F.arrow_udf("array<int>")
+    def segment(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        processor = SentencePieceProcessor(model_proto=shared.value)
+        for texts in batches:
+            encoded = (np.array(processor.encode(text.as_py() or ""), np.int32) for text in texts)
+            yield pa.array(encoded, pa.list_(pa.int32()))
+
+    return rows.withColumn("ids", segment("text"))
+
+
 def decode_pieces(rows: DataFrame, model_path: str | None = None) -> DataFrame:
     """Set ``text`` to what the piece ``ids`` of each row spell, keeping all other columns.
 

@@ -5,12 +5,14 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from dwellgrid.llm.attention import AttentionModel, cut_windows, initial_weights
 from dwellgrid.llm.batches import offsets_of
 from dwellgrid.llm.lm_scoring import ModelShape, encode_subwords, score_texts, train_model
+from dwellgrid.llm.subwords import SubwordEncoder, read_ranks
 from dwellgrid.llm.word_counts import score_by_word_counts
 from tests.comparing import records, tuples
 from tests.llm.corpora import documents, plain_words, prose
@@ -64,6 +66,17 @@ def test_gradients_match_finite_differences(network):
             assert gradients[name][cell] == pytest.approx((losses[0] - losses[1]) / 0.01, abs=0.01)
 
 
+def test_the_ids_of_each_text_of_a_block_spell_exactly_that_text():
+    texts = [None, "", " ", "a", "a  ", "  a  b\n\x00", "梦🫠" * 300_000]
+    texts.append(prose(random.Random(5), 900))
+    ranks = read_ranks()
+    spellings, encoder = sorted(ranks, key=ranks.get), SubwordEncoder(ranks)
+    for text, packed in zip(texts, encoder.encode(pa.array(texts)).to_pylist(), strict=True):
+        spelt = b"".join(spellings[i] for i in np.frombuffer(packed, np.uint16))
+        assert spelt.decode() == (f" {text}" if text else "")
+        assert encoder.encode(pa.array([text], pa.string())).to_pylist() == [packed]
+
+
 def test_training_beats_counting_on_held_out_texts_however_the_rows_are_partitioned(spark):
     rng = random.Random(3)
     rows = [(i, prose(rng, 300)) for i in range(200)]
@@ -84,7 +97,7 @@ def test_odd_rows_get_finite_scores_even_without_training_rows(spark):
     rows = [(1, None), (2, ""), (None, "a 🫠"), (None, "a 🫠"), (3, "long " * 300_000)]
     subwords = encode_subwords(documents(spark, rows), F.lit(None).cast("boolean"))
     scores = records(score_texts(subwords, train_model(subwords, ModelShape(n_phases=1))))
-    assert sorted(row["n_subwords"] for row in scores) == [0, 0, 6, 6, 300_001]
+    assert sorted(row["n_subwords"] for row in scores) == [0, 0, 4, 4, 300_001]
     for row in scores:
         expected = row["n_subwords"] * math.log10(0.5 / subwords.n_ids) + math.log10(0.5)
         assert row["score"] == pytest.approx(expected, rel=1e-5)

@@ -5,12 +5,11 @@ import random
 from collections import Counter, defaultdict
 from itertools import permutations
 
-import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from dwellgrid.llm.pieces import Encoder, read_model, vocabulary_of
-from dwellgrid.llm.segmentation import decode_pieces, sample_segmentations
+from dwellgrid.llm.pieces import read_model, vocabulary_of
+from dwellgrid.llm.segmentation import decode_pieces, encode_pieces, sample_segmentations
 from tests.building import frame
 from tests.comparing import records, tuples
 from tests.llm.corpora import documents, prose
@@ -95,8 +94,9 @@ def test_decoding_skips_what_spells_nothing(spark):
     assert tuples(decoded, "doc_id", "text") == [(0, None), (1, ""), (2, "Hi�")]
 
 
-def test_encoding_word_by_word_equals_the_library_on_whole_texts():
-    texts = [*ODD_TEXTS, prose(random.Random(3), 9000, "de")]
-    offsets, ids = Encoder(read_model()).encode(pa.array(texts))
-    found = [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])]
-    assert found == SentencePieceProcessor(model_proto=read_model()).encode(texts)
+def test_the_usual_encoding_is_the_librarys_and_decodes_again(spark):
+    texts = [None, *ODD_TEXTS, prose(random.Random(3), 9000, "de")]
+    rows = decode_pieces(encode_pieces(documents(spark, enumerate(texts))))
+    library = SentencePieceProcessor(model_proto=read_model())
+    expected = [(i, text or "", library.encode(text or "")) for i, text in enumerate(texts)]
+    assert tuples(rows, "doc_id", "text", "ids") == expected
