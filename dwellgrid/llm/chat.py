@@ -19,8 +19,8 @@ PART_TYPE = (
     "width: int, height: int, seconds: double, pages: int>"
 )
 SEGMENT_SCHEMA = (
-    "conv_id long, turn_block long, segment_no long, n_turns long, text string, n_tokens long, "
-    "loss_spans array<struct<start: long, end: long>>, "
+    "conv_id long, turn_block long, segment_no long, is_whole boolean, n_turns long, text string, "
+    "n_tokens long, loss_spans array<struct<start: long, end: long>>, "
     "attachments array<struct<type: string, reference: string, caption: string, "
     "start: long, n_tokens: long>>"
 )
@@ -66,11 +66,11 @@ def format_conversations(
     content of the assistant's turns. ``n_tokens`` counts the text's SentencePiece tokens and what
     each placeholder expands to.
 
-    A usual conversation is one row. A huge one is shared among tasks by ``turn_block``, the turn
-    number divided by ``TURNS_PER_BLOCK``, and cut between turns after ``segment_chars``; its
-    segments in order are its text. Equal turn numbers go by role and then by content, null numbers
-    come last, and repeated rows are repeated turns. A null role or content is empty, the rows
-    without an id are one conversation, and other columns are ignored.
+    A usual conversation is one row, marked ``is_whole``. A huge one is shared among tasks by
+    ``turn_block``, the turn number divided by ``TURNS_PER_BLOCK``, and cut between turns after
+    ``segment_chars``; its segments in order are its text. Equal turn numbers go by role and then by
+    content, null numbers come last, and repeated rows are repeated turns. A null role or content is
+    empty, the rows without an id are one conversation, and other columns are ignored.
     """
     shared = turns.sparkSession.sparkContext.broadcast(read_model(model_path))
 
@@ -78,10 +78,10 @@ def format_conversations(
         processor = SentencePieceProcessor(model_proto=shared.value)
         for (conv_id, block), group in groupby(rows, itemgetter("conv_id", "turn_block")):
             segments = _segments(group, lambda x: len(processor.encode(x)), costs, segment_chars)
-            for number, segment in enumerate(segments):
+            for number, (segment, is_whole) in enumerate(segments):
                 names = ("n_turns", "text", "n_tokens", "loss_spans", "attachments")
                 key = {"conv_id": conv_id, "turn_block": block, "segment_no": number}
-                yield key | {name: getattr(segment, name) for name in names}
+                yield key | {"is_whole": is_whole} | {x: getattr(segment, x) for x in names}
 
     typed = turns.select(
         F.col("conv_id").cast("long"),
@@ -90,7 +90,10 @@ def format_conversations(
         F.coalesce("role", F.lit("")).alias("role"),
         F.col("parts").cast(f"array<{PART_TYPE}>"),
     )
-    ordered = typed.repartition("conv_id", "turn_block").sortWithinPartitions(typed.columns)
+    # A row without a role tells block 0 that its conversation has other blocks too.
+    longer = typed.where("turn_block IS DISTINCT FROM 0").select("conv_id").distinct()
+    rows = typed.unionByName(longer.withColumn("turn_block", F.lit(0)), allowMissingColumns=True)
+    ordered = rows.repartition("conv_id", "turn_block").sortWithinPartitions(typed.columns)
     return _map_rows(ordered, flatten, SEGMENT_SCHEMA)
 
 
@@ -98,46 +101,64 @@ def audit_conversations(segments: DataFrame) -> DataFrame:
     """Parse the formatted texts and sum up what a trainer would find in each conversation.
 
     ``turns_sha256`` covers each turn's role and content, each followed by a line break.
-    ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the mask. A digest has to see
-    its segments in order, but they stream through it, so memory does not grow with their number.
+    ``loss_chars`` and ``loss_sha256`` cover the unescaped text under the mask.
+
+    A whole conversation is summed up where it lies. Only the texts of the others are shuffled, as a
+    digest has to see its segments in order. They stream through it, so memory stays bounded.
     """
+    condensed = _map_rows(segments, _audit_whole, f"{SEGMENT_SCHEMA}, sums struct<{_AUDIT_SCHEMA}>")
     order = ("conv_id", F.asc_nulls_last("turn_block"), "segment_no")
-    ordered = segments.repartition("conv_id").sortWithinPartitions(*order)
-    return _map_rows(ordered, _audit, _AUDIT_SCHEMA)
+    ordered = condensed.repartition("conv_id").sortWithinPartitions(*order)
+    return _map_rows(ordered, _audit_rest, _AUDIT_SCHEMA)
 
 
 def _segments(
     turns: Iterable[dict], count_tokens: Callable[[str], int], costs: TokenCosts, max_chars: int
-) -> Iterator[Flattener]:
-    segment = Flattener(count_tokens, costs)
+) -> Iterator[tuple[Flattener, bool]]:
+    """The segments of a block, each with whether it is known to be the whole conversation."""
+    segment, is_whole = Flattener(count_tokens, costs), True
     for turn in turns:
+        is_whole &= turn["turn_block"] == 0 and turn["role"] is not None
+        if turn["role"] is None:
+            continue
         if segment.n_chars >= max_chars:
-            yield segment
-            segment = Flattener(count_tokens, costs)
+            yield segment, False
+            segment, is_whole = Flattener(count_tokens, costs), False
         parts = map(part_from, turn["parts"] or ())
         segment.add_turn(turn["role"], parts, is_trained=turn["role"] == TRAINED_ROLE)
-    yield segment
+    if segment.n_turns:
+        yield segment, is_whole
+
+
+def _audit_whole(segments: Iterator[dict]) -> Iterator[dict]:
+    for segment in segments:
+        key = segment["conv_id"]
+        yield {"conv_id": key, "sums": _audit(key, [segment])} if segment["is_whole"] else segment
+
+
+def _audit_rest(rows: Iterator[dict]) -> Iterator[dict]:
+    for (conv_id, sums), segments in groupby(rows, itemgetter("conv_id", "sums")):
+        yield sums or _audit(conv_id, segments)
 
 
-def _audit(segments: Iterator[dict]) -> Iterator[dict]:
+def _audit(conv_id: int | None, segments: Iterable[dict]) -> dict:
     counted = ("n_turns", "loss_chars", "formatted_chars", "n_attachments", "n_tokens")
-    for conv_id, group in groupby(segments, itemgetter("conv_id")):
-        sums = dict.fromkeys(counted, 0)
-        all_turns, under_mask = hashlib.sha256(), hashlib.sha256()
-        for segment in group:
-            text, attachments = segment["text"], segment["attachments"]
-            for role, content in parse_turns(text, attachments):
-                all_turns.update(f"{role}\n{content}\n".encode())
-                sums["n_turns"] += 1
-            for span in segment["loss_spans"]:
-                content = restore(text[span["start"] : span["end"]], attachments)
-                under_mask.update(content.encode())
-                sums["loss_chars"] += len(content)
-            sums["formatted_chars"] += len(text)
-            sums["n_attachments"] += len(attachments)
-            sums["n_tokens"] += segment["n_tokens"]
-        digests = {"turns_sha256": all_turns.hexdigest(), "loss_sha256": under_mask.hexdigest()}
-        yield {"conv_id": conv_id} | sums | digests
+    sums = dict.fromkeys(counted, 0)
+    all_turns, under_mask = hashlib.sha256(), hashlib.sha256()
+    for segment in segments:
+        text, attachments = segment["text"], segment["attachments"]
+        for role, content in parse_turns(text, attachments):
+            all_turns.update(f"{role}\n{content}\n".encode())
+            sums["n_turns"] += 1
+        for span in segment["loss_spans"]:
+            content = restore(text[span["start"] : span["end"]], attachments)
+            under_mask.update(content.encode())
+            sums["loss_chars"] += len(content)
+        sums["formatted_chars"] += len(text)
+        sums["n_attachments"] += len(attachments)
+        sums["n_tokens"] += segment["n_tokens"]
+    digests = {"turns_sha256": all_turns.hexdigest(), "loss_sha256": under_mask.hexdigest()}
+    return {"conv_id": conv_id} | sums | digests
 
 
 def _map_rows(

@@ -92,6 +92,16 @@ def test_every_conversation_reads_back_as_it_was_also_when_it_is_cut_into_segmen
         assert (audit["loss_chars"], audit["loss_sha256"]) == (len(trained), sha256(trained))
 
 
+def test_a_segment_is_whole_only_if_its_conversation_has_no_other(spark):
+    numbers = {1: [0, 255], 2: [0, 256], 3: [0, None], 4: [300, 600], None: [1, 999]}
+    rows = [(conv_id, turn, "user", "hi") for conv_id, turns in numbers.items() for turn in turns]
+    rows += [(5, 0, "user", "long" * 50), (5, 1, "user", "hi")]
+    segments = format_texts(spark, rows, segment_chars=100)
+    assert tuples(segments.where("is_whole"), "conv_id", "n_turns") == [(1, 2)]
+    assert tuples(segments.where("NOT is_whole"), "n_turns") == [(1,)] * 10
+    assert tuples(audit_conversations(segments), "n_turns") == [(2,)] * 6
+
+
 def test_markdown_embeds_are_typed_by_their_ending(spark):
     formatted = format_texts(spark, [(1, 0, "user", "see ![cat](c.png)![](a.MP3) and ![x](d.pdf)")])
     expected = "<|user|>\nsee <|image_1|><|audio_2|> and <|document_3|></s>\n"
