@@ -49,8 +49,26 @@ def list_absences(track: DataFrame, max_gap_hours: int) -> DataFrame:
     return starts.withColumns({"hour_class": hour_class("hour_ts"), "basis": F.lit("away")})
 
 
+def list_outer_hours(track: DataFrame) -> DataFrame:
+    """The hours that complete each subscriber's first and last day; only one side votes on them."""
+    sighting, step = F.struct("hour_ts", "grid_id"), F.col("step")
+    ends = track.groupBy("imsi").agg(F.min(sighting).alias("first"), F.max(sighting).alias("last"))
+
+    def beyond(end: str, direction: int, n_hours: Column, voter: str) -> DataFrame:
+        steps = ends.where(n_hours > 0).withColumn("step", F.explode(F.sequence(F.lit(1), n_hours)))
+        return steps.select(
+            "imsi",
+            (F.col(f"{end}.hour_ts") + hours(direction * step)).alias("hour_ts"),
+            _vote(F.col(f"{end}.grid_id"), PERSISTENCE**step).alias(voter),
+        )
+
+    early = beyond("first", -1, F.hour("first.hour_ts"), "after")
+    late = beyond("last", 1, 23 - F.hour("last.hour_ts"), "before")
+    return early.unionByName(late, allowMissingColumns=True)
+
+
 def list_silent_hours(track: DataFrame, max_gap_hours: int) -> DataFrame:
-    """The hours within short gaps, with the votes of the cells ``before`` and ``after``."""
+    """The outer hours and those in short gaps, with the votes from ``before`` and ``after``."""
     step, n_steps = F.col("step"), F.col("n_steps")
     return (
         with_next_sighting(track)
@@ -62,6 +80,7 @@ def list_silent_hours(track: DataFrame, max_gap_hours: int) -> DataFrame:
             _vote(F.col("grid_id"), PERSISTENCE**step).alias("before"),
             _vote(F.col("next_grid_id"), PERSISTENCE ** (n_steps - step)).alias("after"),
         )
+        .unionByName(list_outer_hours(track))
         .withColumns({"is_weekend": is_weekend("hour_ts"), "hour_class": hour_class("hour_ts")})
     )
 
@@ -72,7 +91,7 @@ def fill_track(track: DataFrame, max_gap_hours: int) -> DataFrame:
     ``basis`` is 'observed', 'bridged' (same cell before and after), 'habit' or 'nearest' (the cell
     on one side). ``confidence`` runs from 0 to 1 and ranks the guesses; it is not a probability.
     A longer gap than ``max_gap_hours`` is one row 'away', so that ``n_hours`` adds up to all hours
-    from a subscriber's first sighting to their last.
+    from the start of a subscriber's first day to the end of their last.
     """
     voters = ("before", "after", "habit")
     cell = {voter: F.col(f"{voter}.cell") for voter in voters}
@@ -128,7 +147,7 @@ def count_filled_presence(filled: DataFrame) -> DataFrame:
 def missing_hour_imputation(
     spark: SparkSession, inputs: Inputs, max_gap_hours: int = MAX_GAP_HOURS
 ) -> DataFrame:
-    """Account for every hour from a subscriber's first sighting to their last.
+    """Account for every hour of the days from a subscriber's first sighting to their last.
 
     An hour is observed, filled in, or part of an absence longer than ``max_gap_hours``. A lone ping
     counts as an observation here. Hours outside all cells, seen or likely, have a null cell.

@@ -213,8 +213,15 @@ def test_gaps_are_bridged_or_filled_by_habit_and_long_ones_are_reported(spark):
     assert filled["a", 74] == ("home", "habit")
     assert filled["away", 1] == (None, "bridged")
     assert filled["a", 96] == (None, "away")
-    assert {hour for imsi, hour in filled if imsi == "a"} == {*range(97), 200}
-    assert sum(n for imsi, n in tuples(track, "imsi", "n_hours") if imsi == "a") == 201
+    assert {hour for imsi, hour in filled if imsi == "a"} == {*range(97), *range(200, 216)}
+    assert sum(n for imsi, n in tuples(track, "imsi", "n_hours") if imsi == "a") == 9 * 24
+
+
+def test_the_first_and_last_day_are_completed_from_their_nearest_sighting(spark):
+    rows = [hour_row("a", 23, "shop"), hour_row("a", 24, "inn")]
+    filled = tuples(imputation.fill_track(frame(spark, TRACK, rows), 48), "hour_ts", "grid_id")
+    assert [hour_ts for hour_ts, _ in filled] == [MONDAY + timedelta(hours=h) for h in range(48)]
+    assert [cell for _, cell in filled[12:37]] == ["shop"] * 12 + ["inn"] * 13
 
 
 def test_imputation_recovers_hidden_hours_better_than_the_last_sighting(spark, folders):
@@ -239,18 +246,17 @@ def test_imputation_recovers_whole_hidden_nights(spark, runs):
     is_hidden = (evening.dt.hour < 12) & (evening.dt.dayofyear % 3 == 0)
     truth = truth.assign(last_seen=truth.grid_id.mask(is_hidden).ffill())
     guesses = imputation.fill_track(frame(spark, TRACK, truth[~is_hidden].to_dict("records")), 48)
-    visible = truth.hour_ts.mask(is_hidden).groupby(truth.imsi)
-    in_gap = is_hidden & truth.hour_ts.between(visible.transform("min"), visible.transform("max"))
-    judged = truth[in_gap & truth.grid_id.notna()]
+    judged = truth[is_hidden & truth.grid_id.notna()]
     judged = judged.merge(guesses.toArrow().to_pandas(), "left", ["imsi", "hour_ts"])
     by_last_sighting = (judged.grid_id_x == judged.last_seen).mean()
     assert (judged.grid_id_x == judged.grid_id_y).mean() >= max(0.75, by_last_sighting + 0.1)
 
 
-def test_every_hour_between_first_and_last_sighting_is_accounted_for(runs):
+def test_every_hour_from_the_first_day_to_the_last_is_accounted_for(runs):
     subscribers = runs.result(imputation.missing_hour_imputation, "odd").to_pandas().groupby("imsi")
     spans = (subscribers.hour_ts.max() - subscribers.hour_ts.min()) // timedelta(hours=1) + 1
     assert subscribers.n_hours.sum().to_dict() == spans.to_dict()
+    assert (spans % 24 == 0).all()
 
 
 def test_imputed_presence_keeps_every_observed_hour(runs, folders):
