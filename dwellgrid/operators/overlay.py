@@ -7,6 +7,7 @@ from dwellgrid.functions.geometry import Box, Edge
 from dwellgrid.functions.numbers import clamp, sum_if, zero_below
 from dwellgrid.functions.polygons import is_usable
 from dwellgrid.operators import tiles
+from dwellgrid.operators.partitioning import salted_join
 from dwellgrid.operators.pieces import cut_into_pieces, usable_shapes
 from dwellgrid.operators.point_in_polygon import DEFAULT_TILE_SIZE, PolygonIndex
 from dwellgrid.operators.proximity import join_boxes, outline_stretches
@@ -18,6 +19,9 @@ _THINNEST = 1e-7
 # A plot is one tile of one subject.
 _PLOT = ["subject", "size", *tiles.TILE]
 
+# A task meets a plot's edges with about this many of its slabs or slanted edges at most.
+_ROWS_PER_SALT = 500
+
 
 def intersecting_pairs(
     left: DataFrame, right: DataFrame, tile_size: float = DEFAULT_TILE_SIZE
@@ -59,8 +63,7 @@ def covered_area(
     edges = materialise(_edges_by_plot(subjects, covers, tile_size))
     tile = _tile_box()
     crossings = (
-        _slabs(edges)
-        .join(edges, _PLOT)
+        salted_join(materialise(_slabs(edges)), edges, _PLOT, _ROWS_PER_SALT)
         .where("edge.y1 <= middle AND middle < edge.y2")
         .withColumn("x", clamp(Edge.of("edge").x_at(F.col("middle")), tile.min_x, tile.max_x))
     )
@@ -132,10 +135,10 @@ def _slabs(edges: DataFrame) -> DataFrame:
         for x in (tile.min_x, tile.max_x)
     ]
     ends = edges.select(*_PLOT, F.explode(F.array(edge.y1, edge.y2, *leaves_tile)).alias("y"))
+    others = edges.select(*_PLOT, F.col("edge").alias("other"))
     # Upright edges cannot cross each other, so rectangles are never paired, however many overlap.
     crossings = (
-        edges.where(edge.x1 != edge.x2)
-        .join(edges.select(*_PLOT, F.col("edge").alias("other")), _PLOT)
+        salted_join(edges.where(edge.x1 != edge.x2), others, _PLOT, _ROWS_PER_SALT)
         .where(((edge.y1 <= other.y1) | (other.x1 == other.x2)) & (other.y1 < edge.y2))
         .where(edge.meets(other))
         .select(*_PLOT, edge.crossing_height(other).alias("y"))

@@ -151,6 +151,19 @@ def test_covered_area_leaves_out_holes_and_counts_overlaps_once(spark):
     assert measured[2][2] == 0
 
 
+def test_a_tile_with_very_many_edges_is_measured_exactly(spark):
+    n_vertices = 1200
+    angles = (math.tau * i / n_vertices for i in range(n_vertices))
+    disc = [(50 + 40 * math.cos(angle), 50 + 40 * math.sin(angle)) for angle in angles]
+    areas = covered_area(
+        frame(spark, f"subject int, rings {RINGS}", [(0, [disc])]),
+        frame(spark, f"cover int, rings {RINGS}", [(0, [[(1, 1), (99, 1), (99, 99)]])]),
+        tile_size=100,
+    )
+    area = n_vertices * 40**2 * math.sin(math.tau / n_vertices) / 2
+    assert tuples(areas) == [pytest.approx((0, area, area / 2))]
+
+
 def test_crowds_are_linked_by_their_one_near_pair_only(spark):
     rng = random.Random(8)
 
