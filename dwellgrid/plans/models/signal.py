@@ -16,6 +16,7 @@ from dwellgrid.functions.signal import (
     has_class,
     is_weakest,
 )
+from dwellgrid.operators.partitioning import salted_join
 from dwellgrid.operators.regression import fit_linear, prediction
 from dwellgrid.operators.tiles import TILE, with_tile
 from dwellgrid.plans.coverage.interpolation import mean_levels
@@ -69,9 +70,9 @@ def for_each_fold(cells: DataFrame) -> DataFrame:
 
 
 def cross_fit(cells: DataFrame, target: str) -> DataFrame:
-    """For each ``fold``, a fit to the cells of the other folds that have a target."""
+    """One row for each ``fold``: a fit to the cells of the other folds that have a target."""
     examples = for_each_fold(cells.where(F.isnotnull(target))).where("is_example")
-    return materialise(fit_linear(examples, ["fold"], FEATURES, target, _RIDGE))
+    return F.broadcast(materialise(fit_linear(examples, ["fold"], FEATURES, target, _RIDGE)))
 
 
 def predict_levels(cells: DataFrame, levels: DataFrame) -> DataFrame:
@@ -85,11 +86,12 @@ def predict_levels(cells: DataFrame, levels: DataFrame) -> DataFrame:
         .groupBy("fold", "operator")
         .agg((F.sum(residual) / (F.count(residual) + HALF_TRUST_CELLS)).alias("offset_db"))
     )
-    level = F.coalesce(common, "modelled_dbm") + F.zeroifnull("offset_db")
+    base = F.coalesce(common, "modelled_dbm").alias("base_dbm")
+    bases = materialise(cells.join(fits, "fold", "left").select("grid_id", "fold", base))
+    level = F.col("base_dbm") + F.zeroifnull("offset_db")
     key = ["grid_id", "operator"]
     return (
-        cells.join(fits, "fold", "left")
-        .join(offsets, "fold")
+        salted_join(bases, offsets, ["fold"])
         .join(measured.select(*key, "measured_dbm"), key, "left")
         .select(*key, "measured_dbm", clamp(level, MIN_DBM, MAX_DBM).alias("predicted_dbm"))
     )
