@@ -8,6 +8,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Parsing a MiB of pings takes far longer than opening a file, so that even the few small files
+    # of a stream's batch are worth sharing among tasks.
+    "spark.sql.files.openCostInBytes": "512k",
     # Iterative and streaming jobs build the same plans over and over.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
