@@ -26,6 +26,35 @@ ZONE_SESSIONS = Table(
 )
 
 _VISITOR = ["zone_id", "imsi"]
+_IN_ZONES = ["imsi", "zone_ids"]
+
+
+def change_sessions(known: DataFrame, arrived: DataFrame, max_gap: int) -> DataFrame:
+    """The sessions that spans with ``zone_ids`` start or extend, and the known ones they replace.
+
+    All of it takes one shuffle, before which a span is not yet repeated for each of its zones.
+    """
+    last_second, was_stored = F.col("last_second"), F.col("was_stored")
+    known = known.withColumn("zone_ids", F.array("zone_id")).select(arrived.columns)
+    spans = (
+        known.withColumn("was_stored", F.lit(True))
+        .union(arrived.withColumn("was_stored", F.lit(False)))
+        .repartition("imsi")
+        .withColumn("zone_id", F.explode("zone_ids"))
+    )
+    measures = (
+        F.sum("n_pings").alias("n_pings"),
+        F.bool_and(was_stored).alias("is_unchanged"),
+        F.collect_list(F.when(was_stored, last_second)).alias("old_ends"),
+    )
+    return (
+        merge_spans(spans, _VISITOR, max_gap, *measures)
+        .where("NOT is_unchanged")
+        .withColumn("end", F.explode(F.array_union(F.array(last_second), "old_ends")))
+        .withColumns({"is_removed": F.col("end") != last_second, "last_second": F.col("end")})
+        .withColumn("first_time", from_seconds("first_second"))
+        .withColumn("last_time", from_seconds("last_second"))
+    )
 
 
 def keep_zone_sessions(
@@ -38,23 +67,33 @@ def keep_zone_sessions(
     """
     n_pings = F.sum("n_pings").alias("n_pings")
     earliest_affected = date_text(from_seconds(F.min("first_second") - max_gap))
-    times = {"first_time": from_seconds("first_second"), "last_time": from_seconds("last_second")}
 
     def apply(update: Update, batch: DataFrame) -> None:
-        arrived, first_date = materialise_measured(
-            to_spans(zones.join(batch), _VISITOR, max_gap, n_pings), earliest_affected
-        )
+        placed = zones.label(batch, "zone_id", "zone_ids", stored=True).where("size(zone_ids) > 0")
+        # In this order the spans compress well, both when saved and when shuffled.
+        spans = to_spans(placed, _IN_ZONES, max_gap, n_pings).sortWithinPartitions(_IN_ZONES)
+        arrived, first_date = materialise_measured(spans, earliest_affected)
         if first_date is None:
             return
         dates = update.dates_since(ZONE_SESSIONS, first_date)
-        known = materialise(update.read(ZONE_SESSIONS, dates, among=arrived.select(_VISITOR)))
-        spans = known.select(arrived.columns).union(arrived)
-        sessions = merge_spans(spans, _VISITOR, max_gap, n_pings)
-        update.revise(ZONE_SESSIONS, known, sessions.withColumns(times))
+        known = _sessions_in_reach(update, dates, arrived, max_gap)
+        update.amend(ZONE_SESSIONS, change_sessions(known, arrived, max_gap))
 
     return commit_batches(to_fixes(keep_valid(pings)), store, ZONE_SESSIONS, apply)
 
 
+def _sessions_in_reach(
+    update: Update, dates: list[str], arrived: DataFrame, max_gap: int
+) -> DataFrame:
+    """The stored sessions that end late enough to join a new span of their subscriber."""
+    if not dates:
+        return update.read(ZONE_SESSIONS, dates)
+    reach = (F.min("first_second") - max_gap).alias("reach")
+    heard = materialise(arrived.groupBy("imsi").agg(reach))
+    known = update.read(ZONE_SESSIONS, dates, among=heard.select("imsi"))
+    return known.join(heard, "imsi").where("last_second >= reach")
+
+
 def stream_zone_sessions(
     spark: SparkSession,
     inputs: Inputs,
