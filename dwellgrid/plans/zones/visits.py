@@ -1,5 +1,7 @@
 """Footfall and visits, from all raw pings."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,11 +26,20 @@ def zone_index(spark: SparkSession, inputs: Inputs) -> PolygonIndex:
     return PolygonIndex(zones.select("zone_id", "rings"), ZONE_TILE_SIZE)
 
 
+def fixes_in_zones(pings: DataFrame, zones: PolygonIndex) -> DataFrame:
+    """The linked fixes of the raw pings, once for each ``zone_id`` that covers them.
+
+    They are repeated only after their last shuffle, and keep the partitioning of ``link_fixes``.
+    """
+    label = partial(zones.label, attribute="zone_id", name="zone_id", stored=True)
+    return link_fixes(pings, label=label).withColumn("zone_id", F.explode("zone_id"))
+
+
 def count_footfall(pings: DataFrame, zones: PolygonIndex) -> DataFrame:
     """Valid pings, subscribers and dwell per zone and date."""
-    fixes = link_fixes(pings).withColumn("date", F.to_date(from_seconds("second")))
     return (
-        zones.join(fixes)
+        fixes_in_zones(pings, zones)
+        .withColumn("date", F.to_date(from_seconds("second")))
         .groupBy("zone_id", "date")
         .agg(
             F.sum("n_pings").alias("n_pings"),
@@ -38,13 +49,13 @@ def count_footfall(pings: DataFrame, zones: PolygonIndex) -> DataFrame:
     )
 
 
-def cut_visits(linked: DataFrame, zones: PolygonIndex, max_gap: int) -> DataFrame:
+def cut_visits(in_zones: DataFrame, max_gap: int) -> DataFrame:
     """The runs of successive pings within a zone that have no gap above ``max_gap`` seconds.
 
     A fix continues a visit if the ping that it closely follows is the last one seen in the zone.
     """
     before = F.col("pings_before")
-    fixes = linked.withColumns(
+    fixes = in_zones.withColumns(
         {
             "last_ping": before + F.col("n_pings"),
             "follows_ping": F.when(F.col("gap_seconds") <= max_gap, before).otherwise(-1),
@@ -53,8 +64,7 @@ def cut_visits(linked: DataFrame, zones: PolygonIndex, max_gap: int) -> DataFram
     in_slice = Window.partitionBy(*_SLICE_IN_ZONE).orderBy("last_ping")
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     runs = materialise(
-        zones.join(fixes)
-        .withColumn("enters", ~F.equal_null("follows_ping", F.lag("last_ping").over(in_slice)))
+        fixes.withColumn("enters", ~F.equal_null("follows_ping", F.lag("last_ping").over(in_slice)))
         .withColumn("visit_no", F.count_if("enters").over(so_far))
         .groupBy(*_SLICE_IN_ZONE, "visit_no")
         .agg(
@@ -109,4 +119,4 @@ def zone_visits(spark: SparkSession, inputs: Inputs, max_gap: int = MAX_GAP_SECO
     A visit ends at a ping outside the zone, or after ``max_gap`` seconds without a ping.
     """
     zones = zone_index(spark, inputs)
-    return cut_visits(link_fixes(read_layer(spark, inputs, "pings")), zones, max_gap)
+    return cut_visits(fixes_in_zones(read_layer(spark, inputs, "pings"), zones), max_gap)

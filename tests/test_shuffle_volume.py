@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from dwellgrid.operators.point_in_polygon import PolygonIndex
+from dwellgrid.plans.zones import visits
 from dwellgrid.sources.schemas import RINGS
 from dwellgrid.sources.store import Table, TableStore
 from dwellgrid.streaming import sessions
@@ -88,3 +89,10 @@ def test_one_shuffle_fuses_sessions_and_withdraws_those_that_they_absorb(spark):
     assert tuples(changes.where("is_removed"), "zone_id", "last_second") == [(1, 5)]
     columns = ("zone_id", "first_second", "last_second", "n_pings")
     assert tuples(changes.where("NOT is_removed"), *columns) == [(1, 0, 30, 5), (2, 15, 15, 1)]
+
+
+def test_visits_are_cut_without_shuffling_a_fix_once_per_zone(spark, zones):
+    fixes = visits.fixes_in_zones(frame(spark, "pings", PINGS), zones)
+    assert shuffled_with("second", fixes) == [len(PINGS)] * 2
+    found = tuples(visits.cut_visits(fixes, 1800), "zone_id", "visit_no", "n_pings")
+    assert found == [(zone, *visit) for zone in range(3) for visit in [(1, 2), (2, 1)]]
