@@ -96,3 +96,10 @@ def test_visits_are_cut_without_shuffling_a_fix_once_per_zone(spark, zones):
     assert shuffled_with("second", fixes) == [len(PINGS)] * 2
     found = tuples(visits.cut_visits(fixes, 1800), "zone_id", "visit_no", "n_pings")
     assert found == [(zone, *visit) for zone in range(3) for visit in [(1, 2), (2, 1)]]
+
+
+def test_footfall_shuffles_neither_links_nor_visitors(spark, zones):
+    footfall = visits.count_footfall(frame(spark, "pings", PINGS), zones)
+    assert shuffled_with("step_m", footfall) == []
+    assert shuffled_with("imsi", footfall) == [len(PINGS)] * 2
+    assert tuples(footfall, "n_pings", "n_subscribers", "dwell_seconds") == [(3, 1, 120)] * 3
