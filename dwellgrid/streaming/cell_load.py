@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from dwellgrid.functions.clock import floor_seconds, from_seconds
+from dwellgrid.functions.clock import date_text, floor_seconds, from_seconds
 from dwellgrid.operators.pings import keep_valid, to_fixes
 from dwellgrid.operators.point_in_polygon import PolygonIndex
 from dwellgrid.plans.mobility.counts import cell_index
 from dwellgrid.sources.addresses import Inputs
+from dwellgrid.sources.scratch import materialise
 from dwellgrid.sources.store import Table, TableStore, Update
 from dwellgrid.streaming.feeds import commit_batches
 from dwellgrid.streaming.replay import replay
@@ -36,18 +37,15 @@ CELL_LOAD = Table(
 
 def list_members(fixes: DataFrame, cells: PolygonIndex) -> DataFrame:
     """Each subscriber's pings per cell and window; two polygons of one cell count a ping once."""
-    n_pings = F.sum("n_pings").alias("n_pings")
     slide = floor_seconds("second", SLIDE_SECONDS).alias("slide")
-    spots = fixes.groupBy(slide, "imsi", "x", "y").agg(n_pings)
+    spots = fixes.select(slide, "imsi", "x", "y", "n_pings")
     starts = [from_seconds(F.col("slide") - ago) for ago in range(0, WINDOW_SECONDS, SLIDE_SECONDS)]
     return (
-        cells.join(spots)
-        .where(F.isnotnull("grid_id"))
-        .drop("objectid")
-        .distinct()
+        cells.label(spots, "grid_id", "grid_ids", stored=True)
+        .withColumn("grid_id", F.explode("grid_ids"))
         .withColumn("window_start", F.explode(F.array(starts)))
         .groupBy(*_WINDOW, "imsi")
-        .agg(n_pings)
+        .agg(F.sum("n_pings").alias("n_pings"))
     )
 
 
@@ -56,16 +54,17 @@ def keep_cell_load(pings: DataFrame, store: TableStore, cells: PolygonIndex) ->
 
     def apply(update: Update, batch: DataFrame) -> None:
         arrived, dates = update.append(WINDOW_MEMBERS, list_members(batch, cells))
-        known = update.base.read(WINDOW_MEMBERS, dates, among=arrived.drop("n_pings"))
-        newcomers = arrived.join(known, [*_WINDOW, "imsi"], "left_anti").drop("n_pings")
-        totals = (
-            update.read(CELL_LOAD, dates, among=arrived.select(*_WINDOW))
-            .unionByName(arrived, allowMissingColumns=True)
-            .unionByName(newcomers.withColumn("n_subscribers", F.lit(1)), allowMissingColumns=True)
-            .groupBy(*_WINDOW)
-            .agg(F.sum("n_pings").alias("n_pings"), F.sum("n_subscribers").alias("n_subscribers"))
-        )
-        update.append(CELL_LOAD, totals)
+        terms = arrived.withColumn("n_subscribers", F.lit(1))
+        if reopened := update.base.dates_among(WINDOW_MEMBERS, dates):
+            # Only members on dates that earlier batches reached can have been counted already.
+            on_those_dates = date_text("window_start").isin(reopened)
+            late = materialise(arrived.where(on_those_dates).drop("n_pings"))
+            known = update.base.read(WINDOW_MEMBERS, reopened, among=late).drop("n_pings")
+            so_far = update.read(CELL_LOAD, reopened, among=late.select(*_WINDOW))
+            for term in (known.distinct().withColumn("n_subscribers", F.lit(-1)), so_far):
+                terms = terms.unionByName(term, allowMissingColumns=True)
+        totals = (F.sum(name).alias(name) for name in ("n_pings", "n_subscribers"))
+        update.append(CELL_LOAD, terms.groupBy(*_WINDOW).agg(*totals))
 
     return commit_batches(to_fixes(keep_valid(pings)), store, CELL_LOAD, apply)
 

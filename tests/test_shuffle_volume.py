@@ -5,11 +5,12 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from dwellgrid.operators.pings import keep_valid, to_fixes
 from dwellgrid.operators.point_in_polygon import PolygonIndex
 from dwellgrid.plans.zones import visits
 from dwellgrid.sources.schemas import RINGS
 from dwellgrid.sources.store import Table, TableStore
-from dwellgrid.streaming import sessions
+from dwellgrid.streaming import cell_load, sessions
 from tests.building import frame, rectangle
 from tests.comparing import tuples
 
@@ -103,3 +104,9 @@ def test_footfall_shuffles_neither_links_nor_visitors(spark, zones):
     assert shuffled_with("step_m", footfall) == []
     assert shuffled_with("imsi", footfall) == [len(PINGS)] * 2
     assert tuples(footfall, "n_pings", "n_subscribers", "dwell_seconds") == [(3, 1, 120)] * 3
+
+
+def test_window_members_take_one_shuffle_beside_that_of_the_join(spark, cells):
+    members = cell_load.list_members(to_fixes(keep_valid(frame(spark, "pings", PINGS))), cells)
+    assert len(shuffled_with("imsi", members)) == 2
+    assert tuples(members, "grid_id", "n_pings") == [("a", 3), ("a", 3), ("b", 3), ("b", 3)]
