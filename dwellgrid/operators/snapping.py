@@ -1,11 +1,13 @@
 """Snapping points to the nearest line or place within a given distance."""
 
 from functools import reduce
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dwellgrid.functions.geometry import Box, Edge, Point
+from dwellgrid.functions.numbers import clamp
 from dwellgrid.operators.proximity import SLACK, join_within
 from dwellgrid.operators.tile_lookup import BROADCAST_LIMIT_BYTES, TileLookup
 from dwellgrid.operators.tiles import explode_box, level_of, size_at
@@ -19,11 +21,18 @@ _EDGE_BYTES = 120
 _RADIUS_STEPS = (1 / 8, 1)
 
 
-def snap_to_edges(points: DataFrame, edges: DataFrame, max_distance: float) -> DataFrame:
+def snap_to_edges(
+    points: DataFrame,
+    edges: DataFrame,
+    max_distance: float,
+    how: Literal["inner", "left"] = "inner",
+    stored: bool = False,
+) -> DataFrame:
     """The points ``x``, ``y`` near an ``edge``, each with the ``id`` of the nearest.
 
-    Each edge is listed in the tiles that it comes near, so a point is read once, never multiplied,
-    and chooses among the few edges of its own tile.
+    With ``how="left"`` the others stay, with a null ``id``. ``stored`` points may be read twice.
+    Each edge is listed in the tiles that it comes near, so a point is never multiplied, and
+    chooses among the few edges of its own tile.
     """
     tile_size, reach = 2 * max(max_distance, 1.0), max_distance * SLACK + TIE_M
     edge, size = Edge.of("edge"), size_at("level", tile_size)
@@ -32,22 +41,41 @@ def snap_to_edges(points: DataFrame, edges: DataFrame, max_distance: float) -> D
     centre = Point((F.col("tile_x") + 0.5) * size, (F.col("tile_y") + 0.5) * size)
     tiled = explode_box(edges.withColumn("level", level_of(box, tile_size)), box, size)
     near = tiled.where(edge.distance(centre) <= reach + 0.75 * size)
-    items = near.withColumn("item", F.struct("id", "edge"))
+    dx, dy = (edge.x2 - edge.x1).alias("dx"), (edge.y2 - edge.y1).alias("dy")
+    item = F.struct("id", "edge.x1", "edge.y1", dx, dy, (dx * dx + dy * dy).alias("squared_length"))
+    items = near.withColumn("item", item)
     lookup = TileLookup(items, tile_size, F.lit(_EDGE_BYTES), BROADCAST_LIMIT_BYTES)
 
     point = Point.at("x", "y")
+    limit = F.least(F.array_min("distances") + TIE_M, F.lit(max_distance))
+    tied = F.zip_with("ids", "distances", lambda id_, far: F.when(far <= F.col("limit"), id_))
+    measured = F.struct(F.col("items.id").alias("ids"), _distances(point).alias("distances"))
+    # As the output of a generator, each step is worked out only once for a point.
+    snapped = (
+        lookup.with_items(points, point, stored)
+        .select(*points.columns, F.inline(F.array(measured)))
+        .withColumn("limit", F.explode(F.array(limit)))
+        .select(*points.columns, F.explode(F.array(F.array_min(tied))).alias("id"))
+    )
+    return snapped if how == "left" else snapped.where(F.isnotnull("id"))
 
-    def measure(item: Column) -> Column:
-        distance = Edge.of(item["edge"]).distance(point)
-        return F.struct(distance.alias("distance"), item["id"].alias("id"))
 
-    def choose(found: Column) -> Column:
-        limit = F.least(F.get(found, 0)["distance"] + TIE_M, F.lit(max_distance))
-        return F.slice(F.sort_array(F.filter(found, lambda x: x["distance"] <= limit)["id"]), 1, 1)
+def _distances(point: Point) -> Column:
+    """``Edge.distance`` for each of the ``items``, in a form in which no term occurs twice.
 
-    # An array of one element binds the distances, so that they are worked out only once.
-    nearest = F.flatten(F.transform(F.array(F.sort_array(F.transform("items", measure))), choose))
-    return lookup.with_items(points, point).withColumn("id", F.explode(nearest)).drop("items")
+    Spark interprets functions over arrays, and works out a term as often as it occurs in them.
+    """
+
+    def nearest_share(edge: Column) -> Column:
+        ahead = (point.x - edge["x1"]) * edge["dx"] + (point.y - edge["y1"]) * edge["dy"]
+        return clamp(F.try_divide(ahead, edge["squared_length"]), 0.0, 1.0)
+
+    def distance(edge: Column, along: Column) -> Column:
+        across = along * edge["dx"] - (point.x - edge["x1"])
+        upwards = along * edge["dy"] - (point.y - edge["y1"])
+        return F.sqrt(across**2 + upwards**2)
+
+    return F.zip_with("items", F.transform("items", nearest_share), distance)
 
 
 def snap_to_places(points: DataFrame, places: DataFrame, max_distance: float) -> DataFrame:

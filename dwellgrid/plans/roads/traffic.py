@@ -1,5 +1,7 @@
 """Traffic per road, from all raw pings."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,10 +16,12 @@ from dwellgrid.sources.layers import read_layer
 MAX_ROAD_DISTANCE_M = 100.0
 
 
-def count_traffic(linked: DataFrame, roads: DataFrame, max_distance: float) -> DataFrame:
+def count_traffic(pings: DataFrame, roads: DataFrame, max_distance: float) -> DataFrame:
     """Pings, subscribers and dwell of the fixes nearest to each road, per date and part of day."""
     edges = road_edges(roads).withColumnRenamed("road_id", "id")
-    snapped = snap_to_edges(linked.withColumn("time", from_seconds("second")), edges, max_distance)
+    snap = partial(snap_to_edges, edges=edges, max_distance=max_distance, how="left", stored=True)
+    linked = link_fixes(pings, label=snap)
+    snapped = linked.where(F.isnotnull("id")).withColumn("time", from_seconds("second"))
     key = {"road_id": F.col("id"), "date": F.to_date("time"), "hour_class": hour_class("time")}
     measures = {
         "n_pings": F.sum("n_pings"),
@@ -37,4 +41,4 @@ def road_traffic_volumes(
     A ping counts for its nearest road within ``max_distance``, moving or not, and for no other.
     """
     roads = read_layer(spark, inputs, "roads")
-    return count_traffic(link_fixes(read_layer(spark, inputs, "pings")), roads, max_distance)
+    return count_traffic(read_layer(spark, inputs, "pings"), roads, max_distance)

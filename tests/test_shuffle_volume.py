@@ -5,13 +5,15 @@ import re
 import pytest
 from pyspark.sql import DataFrame
 
+from dwellgrid.operators import snapping
 from dwellgrid.operators.pings import keep_valid, to_fixes
 from dwellgrid.operators.point_in_polygon import PolygonIndex
+from dwellgrid.plans.roads.traffic import road_traffic_volumes
 from dwellgrid.plans.zones import visits
 from dwellgrid.sources.schemas import RINGS
 from dwellgrid.sources.store import Table, TableStore
 from dwellgrid.streaming import cell_load, sessions
-from tests.building import frame, rectangle
+from tests.building import frame, rectangle, save_layers
 from tests.comparing import tuples
 
 PINGS = [ping("a", MONDAY + timedelta(minutes=i), x, 1) for i, x in enumerate([1, 2, 50, 3])]
@@ -110,3 +112,11 @@ def test_window_members_take_one_shuffle_beside_that_of_the_join(spark, cells):
     members = cell_load.list_members(to_fixes(keep_valid(frame(spark, "pings", PINGS))), cells)
     assert len(shuffled_with("imsi", members)) == 2
     assert tuples(members, "grid_id", "n_pings") == [("a", 3), ("a", 3), ("b", 3), ("b", 3)]
+
+
+def test_pings_are_snapped_to_roads_before_they_are_linked(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(snapping, "BROADCAST_LIMIT_BYTES", 0)
+    roads = [(i, "main", [[(0, y), (9, y)]]) for i, y in [(1, 5), (2, 2), (3, 0)]]
+    traffic = road_traffic_volumes(spark, save_layers(tmp_path, pings=PINGS, roads=roads), 10)
+    assert shuffled_with("step_m", traffic) == []
+    assert tuples(traffic, "road_id", "n_pings", "dwell_seconds") == [(2, 3, 120)]
