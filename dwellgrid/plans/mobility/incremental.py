@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellgrid.functions.clock import HOUR, floor_seconds, from_seconds
+from dwellgrid.functions.clock import HOUR, date_text, floor_seconds, from_seconds
 from dwellgrid.operators.dwell import with_dwell
 from dwellgrid.operators.pings import keep_valid, last_fix_per_second, to_fixes
 from dwellgrid.operators.point_in_polygon import PolygonIndex
@@ -61,7 +61,9 @@ def merge_locations(update: Update, valid: DataFrame, load: int) -> Change:
         {"hour_ts": from_seconds(floor_seconds("second", HOUR)), "load": F.lit(load)}
     )
     arrived, dates = update.append(LEDGER, fixes)
-    touched = materialise(arrived.select("imsi", "hour_ts").distinct())
+    # Only hours on dates that earlier loads reached can have anything stored.
+    is_reopened = date_text("hour_ts").isin(update.base.dates_among(LEDGER, dates))
+    touched = materialise(arrived.where(is_reopened).select("imsi", "hour_ts").distinct())
     whole_hours = update.base.read(LEDGER, dates, among=touched).unionByName(arrived)
     hours = summarise_hours(with_dwell(whole_hours), F.max("load").alias("last_load"))
     # More pings never take dwell from an hour, so no location has to be removed.

@@ -1,6 +1,7 @@
 """How many rows and columns the jobs shuffle once their polygons are too many to broadcast."""
 
 import re
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import DataFrame
@@ -8,12 +9,13 @@ from pyspark.sql import DataFrame
 from dwellgrid.operators import snapping
 from dwellgrid.operators.pings import keep_valid, to_fixes
 from dwellgrid.operators.point_in_polygon import PolygonIndex
+from dwellgrid.plans.mobility import incremental
 from dwellgrid.plans.roads.traffic import road_traffic_volumes
 from dwellgrid.plans.zones import visits
 from dwellgrid.sources.schemas import RINGS
 from dwellgrid.sources.store import Table, TableStore
 from dwellgrid.streaming import cell_load, sessions
-from tests.building import frame, rectangle, save_layers
+from tests.building import MONDAY, frame, ping, rectangle, save_layers
 from tests.comparing import tuples
 
 PINGS = [ping("a", MONDAY + timedelta(minutes=i), x, 1) for i, x in enumerate([1, 2, 50, 3])]
@@ -120,3 +122,15 @@ def test_pings_are_snapped_to_roads_before_they_are_linked(spark, tmp_path, monk
     traffic = road_traffic_volumes(spark, save_layers(tmp_path, pings=PINGS, roads=roads), 10)
     assert shuffled_with("step_m", traffic) == []
     assert tuples(traffic, "road_id", "n_pings", "dwell_seconds") == [(2, 3, 120)]
+
+
+def test_a_load_looks_up_only_its_hours_on_stored_dates(spark, tmp_path):
+    store = TableStore(spark, tmp_path)
+    incremental.apply_load(store, frame(spark, "pings", PINGS), 1)
+    load = [ping("a", MONDAY + timedelta(hours=hour), 1, 1) for hour in (0.5, 24, 25, 26)]
+    valid = keep_valid(frame(spark, "pings", load))
+    with store.update() as update:
+        before = incremental.merge_locations(update, valid, 2).before
+    looked_up = [name for name in before.inputFiles() if "intermediate-" in name]
+    assert tuples(spark.read.parquet(*looked_up)) == [("a", MONDAY)]
+    assert tuples(before, "n_pings") == [(len(PINGS),)]
