@@ -23,7 +23,8 @@ MIN_SIMILARITY = 0.42
 
 def list_audiences(locations: DataFrame, zones: PolygonIndex) -> DataFrame:
     """Each ``zone_id`` with each ``imsi`` that has an hourly location in it."""
-    return zones.join(locations, "cx", "cy").select("zone_id", "imsi").distinct()
+    centres = locations.select("imsi", "cx", "cy")
+    return zones.join(centres, "cx", "cy").select("zone_id", "imsi").distinct()
 
 
 def trace_catchments(audiences: DataFrame, anchors: DataFrame, cells: DataFrame) -> DataFrame:

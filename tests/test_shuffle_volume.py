@@ -12,6 +12,7 @@ from dwellgrid.operators.point_in_polygon import PolygonIndex
 from dwellgrid.plans.mobility import incremental
 from dwellgrid.plans.roads.traffic import road_traffic_volumes
 from dwellgrid.plans.zones import visits
+from dwellgrid.plans.zones.audiences import list_audiences
 from dwellgrid.sources.schemas import RINGS
 from dwellgrid.sources.store import Table, TableStore
 from dwellgrid.streaming import cell_load, sessions
@@ -124,6 +125,12 @@ def test_pings_are_snapped_to_roads_before_they_are_linked(spark, tmp_path, monk
     assert tuples(traffic, "road_id", "n_pings", "dwell_seconds") == [(2, 3, 120)]
 
 
+def test_audiences_never_work_out_the_other_columns_of_a_location(spark, zones):
+    locations = spark.range(1).selectExpr("'a' imsi", "1D cx", "1D cy", "raise_error('no') other")
+    audiences = list_audiences(locations, zones)
+    assert tuples(audiences, "zone_id", "imsi") == [(0, "a"), (1, "a"), (2, "a")]
+
+
 def test_a_load_looks_up_only_its_hours_on_stored_dates(spark, tmp_path):
     store = TableStore(spark, tmp_path)
     incremental.apply_load(store, frame(spark, "pings", PINGS), 1)
