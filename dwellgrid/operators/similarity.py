@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellgrid.functions.numbers import clamp
-from dwellgrid.operators.partitioning import salted_join
+from dwellgrid.operators.partitioning import ROWS_PER_SALT, salted_join, spread
 from dwellgrid.sources.scratch import materialise
 
 # Two sets become candidates if all MinHash values of one band agree. With these numbers that
@@ -35,8 +35,8 @@ def similar_sets(members: DataFrame, min_size: int, min_similarity: float) -> Da
         )
         .where(F.col("size") >= min_size)
     )
-    leaders = sets.groupBy("content").agg(F.min("set_id").alias("set_id"))
-    candidates = _candidate_pairs(hashed.join(leaders, "set_id", "left_semi"))
+    leaders = sets.groupBy("content").agg(*(F.min(name).alias(name) for name in ("set_id", "size")))
+    candidates = _candidate_pairs(hashed.join(leaders.drop("content"), "set_id"))
 
     def side(name: str, *columns: str) -> DataFrame:
         return sets.select(*columns).toDF(*(f"{column}_{name}" for column in columns))
@@ -65,14 +65,25 @@ def similar_sets(members: DataFrame, min_size: int, min_similarity: float) -> Da
     )
 
 
-def _candidate_pairs(hashed: DataFrame) -> DataFrame:
+def band_buckets(hashed: DataFrame) -> DataFrame:
+    """Each set's ``bucket`` in every band, from its hashed ``member`` rows and its ``size``.
+
+    A task shuffles a row per band for each set that it meets. So the members of a set are first
+    brought together, those of a large one in several portions.
+    """
     minima = [F.min(F.xxhash64("band", F.lit(i), "member")) for i in range(_HASHES_PER_BAND)]
-    entries = materialise(
-        hashed.withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
+    portion = F.pmod("member", F.ceil(F.col("size") / ROWS_PER_SALT))
+    return (
+        spread(hashed.withColumn("portion", portion), "set_id", "portion")
+        .withColumn("band", F.explode(F.sequence(F.lit(1), F.lit(_BANDS))))
         .groupBy("set_id", "band")
         .agg(F.xxhash64(*minima).alias("bucket"))
         .drop("band")
     )
+
+
+def _candidate_pairs(hashed: DataFrame) -> DataFrame:
+    entries = materialise(band_buckets(hashed))
     one, other = (entries.withColumnRenamed("set_id", f"set_id_{side}") for side in "ab")
     pairs = salted_join(one, other, ["bucket"], _BLOCK_SETS).where("set_id_a < set_id_b")
     return pairs.select("set_id_a", "set_id_b").distinct()

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from dwellgrid.operators import snapping
 from dwellgrid.operators.pings import keep_valid, to_fixes
 from dwellgrid.operators.point_in_polygon import PolygonIndex
+from dwellgrid.operators.similarity import band_buckets
 from dwellgrid.plans.mobility import incremental
 from dwellgrid.plans.roads.traffic import road_traffic_volumes
 from dwellgrid.plans.zones import visits
@@ -141,3 +142,10 @@ def test_a_load_looks_up_only_its_hours_on_stored_dates(spark, tmp_path):
     looked_up = [name for name in before.inputFiles() if "intermediate-" in name]
     assert tuples(spark.read.parquet(*looked_up)) == [("a", MONDAY)]
     assert tuples(before, "n_pings") == [(len(PINGS),)]
+
+
+def test_a_set_scattered_over_tasks_shuffles_one_row_per_band(spark):
+    members = spark.range(40, numPartitions=4).selectExpr("id % 2 set_id", "id member", "20 size")
+    buckets = band_buckets(members)
+    assert shuffled_with("band", buckets) == [buckets.count()]
+    assert sorted(tuples(buckets)) == sorted(tuples(band_buckets(members.coalesce(1))))
