@@ -2,11 +2,12 @@
 
 import re
 from datetime import timedelta
+from functools import partial
 
 import pytest
 from pyspark.sql import DataFrame
 
-from dwellgrid.operators import snapping
+from dwellgrid.operators import overlay, snapping
 from dwellgrid.operators.pings import keep_valid, to_fixes
 from dwellgrid.operators.point_in_polygon import PolygonIndex
 from dwellgrid.operators.similarity import band_buckets
@@ -149,3 +150,12 @@ def test_a_set_scattered_over_tasks_shuffles_one_row_per_band(spark):
     buckets = band_buckets(members)
     assert shuffled_with("band", buckets) == [buckets.count()]
     assert sorted(tuples(buckets)) == sorted(tuples(band_buckets(members.coalesce(1))))
+
+
+def test_an_overlay_shuffles_the_pieces_of_each_layer_once(spark, monkeypatch):
+    monkeypatch.setattr(overlay, "PolygonIndex", partial(PolygonIndex, broadcast_limit=0))
+    shapes = [(1, [rectangle(1, 1, 9)])]
+    left, right = (frame(spark, f"{name} int, rings {RINGS}", shapes) for name in "ab")
+    pairs = overlay.intersecting_pairs(left, right)
+    assert shuffled_with("item_x", pairs) == [1, 1]
+    assert tuples(pairs) == [(1, 1)]
