@@ -78,7 +78,8 @@ def merge_counts(update: Update, change: Change, cells: PolygonIndex) -> Change:
     """
     leaving = change.before.withColumn("sign", F.lit(-1))
     coming = change.after.withColumn("sign", F.lit(1))
-    differences = count_presence(cells.join(leaving.union(coming), "cx", "cy"), weight="sign")
+    moves = leaving.union(coming).select("hour_ts", "cx", "cy", "sign")
+    differences = count_presence(cells.join(moves, "cx", "cy"), weight="sign")
     differences = materialise(differences.where("sum_device != 0"))
     before = update.read(MOBILITY, change.dates, among=differences.select("grid_id", "date"))
     counts = (

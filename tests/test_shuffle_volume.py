@@ -3,6 +3,7 @@
 import re
 from datetime import timedelta
 from functools import partial
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -159,3 +160,10 @@ def test_an_overlay_shuffles_the_pieces_of_each_layer_once(spark, monkeypatch):
     pairs = overlay.intersecting_pairs(left, right)
     assert shuffled_with("item_x", pairs) == [1, 1]
     assert tuples(pairs) == [(1, 1)]
+
+
+def test_moves_are_placed_in_cells_without_their_subscribers(spark, tmp_path, cells):
+    watched, store = Mock(wraps=cells), TableStore(spark, tmp_path)
+    incremental.apply_load(store, frame(spark, "pings", PINGS[:2]), 1, watched)
+    assert watched.join.call_args.args[0].columns == ["hour_ts", "cx", "cy", "sign"]
+    assert tuples(store.read(incremental.MOBILITY), "grid_id", "sum_device") == [("a", 2), ("b", 1)]
