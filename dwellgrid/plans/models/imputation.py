@@ -153,7 +153,8 @@ def missing_hour_imputation(
     counts as an observation here. Hours outside all cells, seen or likely, have a null cell.
     """
     cells = cell_index(spark, inputs)
-    matches = cells.join(location_dispersion(spark, inputs), "cx", "cy", how="left")
+    centres = location_dispersion(spark, inputs).select("imsi", "hour_ts", "cx", "cy")
+    matches = cells.join(centres, "cx", "cy", how="left")
     track = materialise(choose_cells(matches).select("imsi", "hour_ts", "hour_class", "grid_id"))
     return fill_track(track, max_gap_hours)
 
