@@ -13,6 +13,7 @@ from dwellgrid.operators.pings import keep_valid, to_fixes
 from dwellgrid.operators.point_in_polygon import PolygonIndex
 from dwellgrid.operators.similarity import band_buckets
 from dwellgrid.plans.mobility import incremental
+from dwellgrid.plans.models import imputation
 from dwellgrid.plans.roads.traffic import road_traffic_volumes
 from dwellgrid.plans.zones import visits
 from dwellgrid.plans.zones.audiences import list_audiences
@@ -167,3 +168,16 @@ def test_moves_are_placed_in_cells_without_their_subscribers(spark, tmp_path, ce
     incremental.apply_load(store, frame(spark, "pings", PINGS[:2]), 1, watched)
     assert watched.join.call_args.args[0].columns == ["hour_ts", "cx", "cy", "sign"]
     assert tuples(store.read(incremental.MOBILITY), "grid_id", "sum_device") == [("a", 2), ("b", 1)]
+
+
+def test_imputation_places_centres_without_their_spread(spark, tmp_path, cells, monkeypatch):
+    watched = Mock(wraps=cells)
+    data_dir, cell_index = save_layers(tmp_path, pings=PINGS[:2]), imputation.cell_index
+
+    def watched_index(spark, inputs):
+        return watched if inputs == data_dir else cell_index(spark, inputs)
+
+    monkeypatch.setattr(imputation, "cell_index", watched_index)
+    filled = imputation.missing_hour_imputation(spark, data_dir)
+    assert watched.join.call_args.args[0].columns == ["imsi", "hour_ts", "cx", "cy"]
+    assert tuples(filled, "grid_id") == [("a",)] * 24
