@@ -41,11 +41,10 @@ def find_dwell_quantiles(weighted_fixes: DataFrame, cells: PolygonIndex) -> Data
     is therefore as small as a quantile sketch, and has no error.
     """
     in_cell = Window.partitionBy("grid_id")
+    dwelling = weighted_fixes.where("duration > 0").select("x", "y", "duration")
     histogram = (
-        cells.join(weighted_fixes.where("duration > 0"))
-        .where(F.isnotnull("grid_id"))
-        .select("hour_start", "imsi", "second", "duration", "grid_id")
-        .distinct()
+        cells.label(dwelling, "grid_id", "grid_ids")
+        .withColumn("grid_id", F.explode("grid_ids"))
         .groupBy("grid_id", "duration")
         .count()
         .withColumn("so_far", F.sum("count").over(in_cell.orderBy("duration")))

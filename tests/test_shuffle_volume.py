@@ -9,12 +9,14 @@ import pytest
 from pyspark.sql import DataFrame
 
 from dwellgrid.operators import overlay, snapping
+from dwellgrid.operators.dwell import dwell_fixes
 from dwellgrid.operators.pings import keep_valid, to_fixes
 from dwellgrid.operators.point_in_polygon import PolygonIndex
 from dwellgrid.operators.similarity import band_buckets
 from dwellgrid.plans.mobility import incremental
 from dwellgrid.plans.models import imputation
 from dwellgrid.plans.roads.traffic import road_traffic_volumes
+from dwellgrid.plans.traces.dwell import find_dwell_quantiles
 from dwellgrid.plans.zones import visits
 from dwellgrid.plans.zones.audiences import list_audiences
 from dwellgrid.sources.schemas import RINGS
@@ -147,6 +149,13 @@ def test_a_load_looks_up_only_its_hours_on_stored_dates(spark, tmp_path):
     assert tuples(before, "n_pings") == [(len(PINGS),)]
 
 
+def test_dwell_is_placed_in_cells_without_its_subscribers(spark, cells):
+    fixes = dwell_fixes(frame(spark, "pings", PINGS)).localCheckpoint()
+    quantiles = find_dwell_quantiles(fixes, cells)
+    assert shuffled_with("imsi", quantiles) == []
+    assert tuples(quantiles, "grid_id", "n_pings", "p50") == [("a", 2, 60), ("b", 2, 60)]
+
+
 def test_a_set_scattered_over_tasks_shuffles_one_row_per_band(spark):
     members = spark.range(40, numPartitions=4).selectExpr("id % 2 set_id", "id member", "20 size")
     buckets = band_buckets(members)
