@@ -13,6 +13,7 @@ from dwellgrid.operators.dwell import dwell_fixes
 from dwellgrid.operators.pings import keep_valid, to_fixes
 from dwellgrid.operators.point_in_polygon import PolygonIndex
 from dwellgrid.operators.similarity import band_buckets
+from dwellgrid.plans.layers import factors
 from dwellgrid.plans.mobility import incremental
 from dwellgrid.plans.models import imputation
 from dwellgrid.plans.roads.traffic import road_traffic_volumes
@@ -190,3 +191,12 @@ def test_imputation_places_centres_without_their_spread(spark, tmp_path, cells,
     filled = imputation.missing_hour_imputation(spark, data_dir)
     assert watched.join.call_args.args[0].columns == ["imsi", "hour_ts", "cx", "cy"]
     assert tuples(filled, "grid_id") == [("a",)] * 24
+
+
+def test_counting_places_shuffles_each_cell_once(spark, monkeypatch):
+    monkeypatch.setattr(factors, "PolygonIndex", partial(PolygonIndex, broadcast_limit=0))
+    grid = frame(spark, "aoi_cells", [(1, "a", [rectangle(0, 0, 9)])])
+    places = frame(spark, "category string, x double, y double", [("shop", 1, 1)])
+    counts = factors.count_places(grid, places)
+    assert shuffled_with("item_x", counts) == [1]
+    assert tuples(counts) == [("a", 1, "shop")]
