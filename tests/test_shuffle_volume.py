@@ -7,6 +7,7 @@ from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dwellgrid.operators import overlay, snapping
 from dwellgrid.operators.dwell import dwell_fixes
@@ -113,8 +114,9 @@ def test_visits_are_cut_without_shuffling_a_fix_once_per_zone(spark, zones):
 
 def test_footfall_shuffles_neither_links_nor_visitors(spark, zones):
     footfall = visits.count_footfall(frame(spark, "pings", PINGS), zones)
-    assert shuffled_with("step_m", footfall) == []
-    assert shuffled_with("imsi", footfall) == [len(PINGS)] * 2
+    found = shuffles(footfall)
+    assert [n_rows for columns, n_rows in found if "step_m" in columns] == []
+    assert [n_rows for columns, n_rows in found if "imsi" in columns] == [len(PINGS)] * 2
     assert tuples(footfall, "n_pings", "n_subscribers", "dwell_seconds") == [(3, 1, 120)] * 3
 
 
