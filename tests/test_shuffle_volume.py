@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellgrid.operators import overlay, snapping
+from dwellgrid.operators import overlay, snapping, tile_lookup
 from dwellgrid.operators.dwell import dwell_fixes
 from dwellgrid.operators.pings import keep_valid, to_fixes
 from dwellgrid.operators.point_in_polygon import PolygonIndex
@@ -202,3 +202,27 @@ def test_counting_places_shuffles_each_cell_once(spark, monkeypatch):
     counts = factors.count_places(grid, places)
     assert shuffled_with("item_x", counts) == [1]
     assert tuples(counts) == [("a", 1, "shop")]
+
+
+def test_pings_meet_the_zones_unsorted_in_tasks_that_follow_the_index(spark, monkeypatch, capsys):
+    monkeypatch.setattr(tile_lookup, "_HASHED_BYTES", 1000)
+    shapes = [(i, [rectangle(1000 * i, 0, 9)]) for i in range(100)]
+    zones = PolygonIndex(frame(spark, f"zone_id bigint, rings {RINGS}", shapes), broadcast_limit=0)
+    footfall = visits.count_footfall(frame(spark, "pings", PINGS), zones)
+    footfall.explain()
+    plan = capsys.readouterr().out
+    assert re.findall(r"\w+Join", plan) == ["ShuffledHashJoin"]
+    (n_tasks,) = re.findall(r"hashpartitioning\(item_x.*?, (\d+)\)", plan)
+    assert int(n_tasks) > 16
+    assert tuples(footfall, "zone_id", "n_pings", "dwell_seconds") == [(0, 3, 120)]
+
+
+def test_points_carry_no_pieces_into_the_shuffle_for_coarser_tiles(spark):
+    shapes = [(size, "", [rectangle(0, 0, size)]) for size in (2, 130)]
+    index = PolygonIndex(frame(spark, "aoi_cells", shapes), tile_size=1, broadcast_limit=0)
+    labelled = index.label(frame(spark, "pings", PINGS), "objectid", "ids", stored=True)
+    node = labelled._jdf.queryExecution().optimizedPlan()
+    while node.nodeName() != "Join":
+        node = node.children().head()
+    assert "strips" not in node.left().schema().catalogString()
+    assert tuples(labelled, "x", "ids") == [(1, [2, 130]), (2, [2, 130]), (3, [130]), (50, [130])]
