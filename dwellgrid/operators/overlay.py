@@ -10,7 +10,7 @@ from dwellgrid.operators import tiles
 from dwellgrid.operators.partitioning import salted_join
 from dwellgrid.operators.pieces import cut_into_pieces, usable_shapes
 from dwellgrid.operators.point_in_polygon import DEFAULT_TILE_SIZE, PolygonIndex
-from dwellgrid.operators.proximity import join_boxes, outline_stretches
+from dwellgrid.operators.proximity import fitting_tile_size, join_boxes, outline_stretches
 from dwellgrid.sources.scratch import materialise
 
 # Slivers narrower than this, in the layers' unit, come from rounding and have no area.
@@ -39,9 +39,11 @@ def intersecting_pairs(
         return PolygonIndex(outer, tile_size).join(starts).select(ids)
 
     one, other_box = Edge.of("one"), Box.of("other_box")
-    others = outline_stretches(right).withColumnsRenamed({"edges": "others", "box": "other_box"})
+    ones, others = outline_stretches(left), outline_stretches(right)
+    stretch_tile_size = fitting_tile_size(tile_size, ones, others)
+    others = others.withColumnsRenamed({"edges": "others", "box": "other_box"})
     meeting = (
-        join_boxes(outline_stretches(left), others, Box.of("box"), other_box, tile_size)
+        join_boxes(ones, others, Box.of("box"), other_box, stretch_tile_size)
         .withColumn("one", F.explode("edges"))
         .where(one.box().meets(other_box))
         .withColumn("other", F.explode("others"))

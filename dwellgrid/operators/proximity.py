@@ -18,6 +18,9 @@ SLACK = 1 + 1e-9
 # Outlines are searched in stretches of this many edges.
 STRETCH_EDGES = 16
 
+# With tiles this many times their width, most stretches lie in a single tile.
+_STRETCHES_PER_TILE = 4
+
 
 def join_within(
     left: DataFrame,
@@ -72,6 +75,14 @@ def join_boxes(
     )
 
 
+def fitting_tile_size(least: float, *layers: DataFrame) -> float:
+    """A tile size at which a join copies few stretches of the finest layer to several tiles."""
+    box = Box.of("box")
+    width = F.greatest(box.max_x - box.min_x, box.max_y - box.min_y) * _STRETCHES_PER_TILE
+    usual = F.percentile_approx(F.when(tiles.level_of(box, least) == 0, width), 0.5, accuracy=100)
+    return max(least, min(stretches.agg(usual).first()[0] or least for stretches in layers))
+
+
 def outline_stretches(polygons: DataFrame) -> DataFrame:
     """The outlines of the usable polygons, cut into stretches."""
     usable = spread(polygons.where(is_usable("rings")))

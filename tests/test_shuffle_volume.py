@@ -226,3 +226,12 @@ def test_points_carry_no_pieces_into_the_shuffle_for_coarser_tiles(spark):
         node = node.children().head()
     assert "strips" not in node.left().schema().catalogString()
     assert tuples(labelled, "x", "ids") == [(1, [2, 130]), (2, [2, 130]), (3, [130]), (50, [130])]
+
+
+def test_an_overlay_does_not_copy_each_cell_to_the_tiles_around_it(spark):
+    grid = [(i, [rectangle(1000 * (i % 8), 1000 * (i // 8), 1000)]) for i in range(64)]
+    zone = frame(spark, f"zone int, rings {RINGS}", [(1, [rectangle(3000, 500, 1000)])])
+    pairs = overlay.intersecting_pairs(zone, frame(spark, f"cell int, rings {RINGS}", grid))
+    (n_stretches,) = shuffled_with("others", pairs)
+    assert n_stretches < 2 * len(grid)
+    assert tuples(pairs, "cell") == [(cell,) for cell in (2, 3, 4, 10, 11, 12)]
