@@ -24,14 +24,17 @@ MAX_GAP_HOURS = 48
 # The share of its vote that a sighting keeps with each hour of distance.
 PERSISTENCE = 0.7
 
-_SLOT = ["imsi", "is_weekend", "hour_class"]
+_TIME_OF_WEEK = ["is_weekend", "hour_class"]
+_SLOT = ["imsi", *_TIME_OF_WEEK]
 
 
 def learn_habits(track: DataFrame) -> DataFrame:
-    """Per subscriber, type of day and part of the day, the usual cell's vote as ``habit``."""
+    """Per subscriber their ``habits``: the usual cell's vote by type of day and part of the day."""
     habit = _vote(at_top_cell("grid_id", "count"), F.max("count") / (F.sum("count") + 1))
     visits = track.withColumn("is_weekend", is_weekend("hour_ts")).groupBy(*_SLOT, "grid_id")
-    return visits.count().groupBy(*_SLOT).agg(habit.alias("habit"))
+    slots = visits.count().repartition("imsi").groupBy(*_SLOT).agg(habit.alias("habit"))
+    entries = F.collect_list(F.struct(F.struct(*_TIME_OF_WEEK), "habit"))
+    return slots.groupBy("imsi").agg(F.map_from_entries(entries).alias("habits"))
 
 
 def with_next_sighting(track: DataFrame) -> DataFrame:
@@ -49,39 +52,36 @@ def list_absences(track: DataFrame, max_gap_hours: int) -> DataFrame:
     return starts.withColumns({"hour_class": hour_class("hour_ts"), "basis": F.lit("away")})
 
 
-def list_outer_hours(track: DataFrame) -> DataFrame:
-    """The hours that complete each subscriber's first and last day; only one side votes on them."""
-    sighting, step = F.struct("hour_ts", "grid_id"), F.col("step")
-    ends = track.groupBy("imsi").agg(F.min(sighting).alias("first"), F.max(sighting).alias("last"))
-
-    def beyond(end: str, direction: int, n_hours: Column, voter: str) -> DataFrame:
-        steps = ends.where(n_hours > 0).withColumn("step", F.explode(F.sequence(F.lit(1), n_hours)))
-        return steps.select(
-            "imsi",
-            (F.col(f"{end}.hour_ts") + hours(direction * step)).alias("hour_ts"),
-            _vote(F.col(f"{end}.grid_id"), PERSISTENCE**step).alias(voter),
-        )
-
-    early = beyond("first", -1, F.hour("first.hour_ts"), "after")
-    late = beyond("last", 1, 23 - F.hour("last.hour_ts"), "before")
-    return early.unionByName(late, allowMissingColumns=True)
-
-
 def list_silent_hours(track: DataFrame, max_gap_hours: int) -> DataFrame:
-    """The outer hours and those in short gaps, with the votes from ``before`` and ``after``."""
-    step, n_steps = F.col("step"), F.col("n_steps")
+    """The hours to fill, with the votes from ``before``, from ``after`` and of ``habit``.
+
+    They lie in short gaps or complete a subscriber's first and last day, where only one side votes.
+    Sightings meet the habits before they unfold, so the silent hours are never shuffled.
+    """
+    step, n_steps, hour = F.col("step"), F.col("n_steps"), F.hour("hour_ts")
+    is_first, is_last = F.lag("hour_ts").over(in_track_order()).isNull(), n_steps.isNull()
+    is_short = (n_steps - 1).between(1, max_gap_hours)
+    reach = {
+        "first_step": F.when(is_first, -hour).otherwise(0),
+        "last_step": F.when(is_last, 23 - hour).when(is_short, n_steps - 1).otherwise(0),
+    }
+    own_vote = _vote(F.col("grid_id"), PERSISTENCE ** F.abs(step))
+    next_vote = _vote(F.col("next_grid_id"), PERSISTENCE ** (n_steps - step))
     return (
         with_next_sighting(track)
-        .where((n_steps - 1).between(1, max_gap_hours))
-        .withColumn("step", F.explode(F.sequence(F.lit(1), n_steps - 1)))
+        .withColumns(reach)
+        .where("first_step < last_step")
+        .join(learn_habits(track).hint("merge"), "imsi", "left")
+        .withColumn("step", F.explode(F.sequence("first_step", "last_step")))
+        .where(step != 0)
+        .withColumn("hour_ts", F.col("hour_ts") + hours(step))
+        .withColumns({"is_weekend": is_weekend("hour_ts"), "hour_class": hour_class("hour_ts")})
         .select(
-            "imsi",
-            (F.col("hour_ts") + hours(step)).alias("hour_ts"),
-            _vote(F.col("grid_id"), PERSISTENCE**step).alias("before"),
-            _vote(F.col("next_grid_id"), PERSISTENCE ** (n_steps - step)).alias("after"),
+            *("imsi", "hour_ts", "hour_class"),
+            F.when(step > 0, own_vote).alias("before"),
+            F.when(step < 0, own_vote).when(~is_last, next_vote).alias("after"),
+            F.try_element_at("habits", F.struct(*_TIME_OF_WEEK)).alias("habit"),
         )
-        .unionByName(list_outer_hours(track))
-        .withColumns({"is_weekend": is_weekend("hour_ts"), "hour_class": hour_class("hour_ts")})
     )
 
 
@@ -112,7 +112,6 @@ def fill_track(track: DataFrame, max_gap_hours: int) -> DataFrame:
     confidence = F.col("winner.weight") / F.greatest(sum(weight.values()), F.lit(1.0))
     guessed = (
         list_silent_hours(track, max_gap_hours)
-        .join(learn_habits(track), _SLOT, "left")
         .withColumn("winner", F.greatest(*(_vote(c, support(c)) for c in cell.values())))
         .withColumns({"grid_id": winner, "basis": basis, "confidence": confidence})
         .select("imsi", "hour_ts", "hour_class", "grid_id", "basis", "confidence")

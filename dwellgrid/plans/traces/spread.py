@@ -9,7 +9,8 @@ from dwellgrid.functions.numbers import zero_below
 from dwellgrid.operators.centres import weighted_mean
 from dwellgrid.operators.dwell import dwell_fixes, with_dwell
 from dwellgrid.operators.median import median_centres
-from dwellgrid.operators.pings import keep_valid, last_fix_per_second, to_fixes
+from dwellgrid.operators.pings import last_fix_per_second, split_fixes
+from dwellgrid.operators.traces import LONG_TRACE_PINGS
 from dwellgrid.plans.mobility.locations import hourly_locations
 from dwellgrid.sources.addresses import Inputs
 from dwellgrid.sources.layers import read_layer
@@ -19,22 +20,24 @@ SHORTEST_DISTANCE_M = 0.001
 SHORTEST_AXIS_M = 1.0
 
 
-def measure_dispersion(pings: DataFrame) -> DataFrame:
+def measure_dispersion(pings: DataFrame, busy_pings: int = LONG_TRACE_PINGS) -> DataFrame:
     """Centre and standard distance of every subscriber-hour of the raw pings.
 
     Pings weigh by dwell. An hour without dwell has all its pings in one second; they then weigh
-    alike, which is why the reduced seconds keep their mean and scatter.
+    alike. Only busy subscribers take a shuffle of their own, which reduces each of their seconds
+    to one fix with its mean and scatter, so that no hour is oversized.
     """
-    seconds = last_fix_per_second(
-        to_fixes(keep_valid(pings)),
-        F.avg("x").alias("mean_x"),
-        F.avg("y").alias("mean_y"),
-        (F.var_pop("x") + F.var_pop("y")).alias("scatter"),
-    )
+    fixes, crowded = split_fixes(pings, busy_pings)
+    of_second = {"mean_x": F.avg("x"), "mean_y": F.avg("y")}
+    of_second["scatter"] = F.var_pop("x") + F.var_pop("y")
+    fixes = fixes.withColumns(dict.fromkeys(of_second, F.lit(None).cast("double")))
+    if crowded is not None:
+        measures = (measure.alias(name) for name, measure in of_second.items())
+        fixes = fixes.unionByName(last_fix_per_second(crowded, *measures))
     in_hour = Window.partitionBy("hour_start", "imsi")
     by_dwell, weight = F.col("dwell_weighted"), F.col("weight")
     masses = (
-        with_dwell(seconds)
+        with_dwell(fixes)
         .withColumn("dwell_weighted", F.max("duration").over(in_hour) > 0)
         .withColumns(
             {

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dwellgrid.functions.dayparts import hour_class
 from dwellgrid.operators import overlay, snapping, tile_lookup
 from dwellgrid.operators.dwell import dwell_fixes
 from dwellgrid.operators.pings import keep_valid, to_fixes
@@ -19,6 +20,7 @@ from dwellgrid.plans.mobility import incremental
 from dwellgrid.plans.models import imputation
 from dwellgrid.plans.roads.traffic import road_traffic_volumes
 from dwellgrid.plans.traces.dwell import find_dwell_quantiles
+from dwellgrid.plans.traces.spread import measure_dispersion
 from dwellgrid.plans.zones import visits
 from dwellgrid.plans.zones.audiences import list_audiences
 from dwellgrid.sources.schemas import RINGS
@@ -235,3 +237,22 @@ def test_an_overlay_does_not_copy_each_cell_to_the_tiles_around_it(spark):
     (n_stretches,) = shuffled_with("others", pairs)
     assert n_stretches < 2 * len(grid)
     assert tuples(pairs, "cell") == [(cell,) for cell in (2, 3, 4, 10, 11, 12)]
+
+
+def test_only_busy_subscribers_are_shuffled_twice_for_their_centres(spark):
+    pings = frame(spark, "pings", [*PINGS, *(ping("b", MONDAY, x, 0) for x in (1, 3))])
+    assert shuffled_with("second", measure_dispersion(pings)) == [6]
+    for busy_pings in (1, 3, 100):
+        centres = measure_dispersion(pings, busy_pings)
+        assert tuples(centres, "imsi", "cx", "n_pings") == [("a", 53 / 3, 4), ("b", 2, 2)]
+        assert tuples(centres.where("imsi = 'b'"), "standard_distance") == [(1,)]
+
+
+def test_silent_hours_unfold_after_the_last_join(spark, capsys):
+    seen = [("a", MONDAY + timedelta(hours=hour), "c") for hour in (3, 20)]
+    track = frame(spark, "imsi string, hour_ts timestamp_ntz, grid_id string", seen)
+    filled = imputation.fill_track(track.withColumn("hour_class", hour_class("hour_ts")), 48)
+    filled.explain()
+    steps = re.findall(r"Generate|Join|Exchange", capsys.readouterr().out)
+    assert steps[0] == "Generate" and "Generate" not in steps[1:]
+    assert tuples(filled, "hour_ts") == [(MONDAY + timedelta(hours=hour),) for hour in range(24)]
