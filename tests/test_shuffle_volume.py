@@ -256,3 +256,12 @@ def test_silent_hours_unfold_after_the_last_join(spark, capsys):
     steps = re.findall(r"Generate|Join|Exchange", capsys.readouterr().out)
     assert steps[0] == "Generate" and "Generate" not in steps[1:]
     assert tuples(filled, "hour_ts") == [(MONDAY + timedelta(hours=hour),) for hour in range(24)]
+
+
+@pytest.mark.parametrize(("how", "xs"), [("inner", [1]), ("left", [1, 950]), ("left_anti", [950])])
+def test_a_small_batch_shuffles_only_the_tiles_that_it_visits(spark, how, xs):
+    shapes = [(i, "", [rectangle(1000 * i, 0, 900)]) for i in range(100)]
+    index = PolygonIndex(frame(spark, "aoi_cells", shapes), broadcast_limit=1000)
+    placed = index.join(frame(spark, "x double, y double", [(1, 1), (950, 1)]), how=how)
+    assert shuffled_with("item_x", placed) == [1]
+    assert tuples(placed, "x") == [(x,) for x in xs]
