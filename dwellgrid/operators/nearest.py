@@ -14,6 +14,9 @@ from dwellgrid.sources.scratch import materialise, materialise_measured
 # Each step of the search for a far target splits a square into this many columns and rows.
 _FAN_OUT = 8
 
+# Tiles are this many usual distances wide, so that a search reaches about two of them.
+_DISTANCES_PER_TILE = 4
+
 _TARGET = ("target_x", "target_y")
 
 
@@ -67,9 +70,9 @@ def distance_to_stretches(
     bounded = materialise(bounds.select("origin.*", "distance"))
 
     point, box, reach = Point.at("x", "y"), Box.of("box"), F.col("distance")
-    around = Box.around(point, reach)
+    around, tile_size = Box.around(point, reach), _DISTANCES_PER_TILE * usual_distance
     stretches = stretches.select("edges", "box")
-    pairs = join_boxes(bounded.dropna(), stretches, around, box, usual_distance)
+    pairs = join_boxes(bounded.dropna(), stretches, around, box, tile_size)
     nearer = (
         pairs.where(box.squared_gap(point) < reach * reach)
         .withColumn("edge", F.explode("edges"))
@@ -86,7 +89,8 @@ def nearest_target(origins: DataFrame, targets: DataFrame, usual_distance: float
     settles the origins with a target within ``usual_distance``, which affects speed only.
     """
     spots = targets.groupBy("x", "y").agg(F.min("target")).toDF(*_TARGET, "target")
-    close = join_within(origins, spots, ("x", "y"), _TARGET, usual_distance)
+    tile_size = _DISTANCES_PER_TILE * usual_distance
+    close = join_within(origins, spots, ("x", "y"), _TARGET, usual_distance, tile_size)
     is_open = F.isnull("distance")
     found, n_open = materialise_measured(
         origins.join(_keep_nearest(close), "origin", "left"), F.count_if(is_open)

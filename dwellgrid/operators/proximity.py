@@ -28,15 +28,17 @@ def join_within(
     left_point: tuple[str, str],
     right_point: tuple[str, str],
     radius: float,
+    tile_size: float | None = None,
 ) -> DataFrame:
     """The pairs of rows whose points are at most ``radius`` apart, with ``squared_distance``.
 
-    Each left row is sent to the nine tiles around it, so the smaller table should be left.
+    Each left row is sent to the tiles around it, so the smaller table should be left. They are nine
+    unless ``tile_size`` exceeds the radius, which makes fewer copies but compares more pairs.
     """
-    centre = Point.at(*left_point)
-    searching = tiles.explode_box(left, Box.around(centre, radius * SLACK), radius)
+    centre, size = Point.at(*left_point), tile_size or radius
+    searching = tiles.explode_box(left, Box.around(centre, radius * SLACK), size)
     return (
-        salted_join(tiles.with_tile(right, *right_point, radius), searching, tiles.TILE)
+        salted_join(tiles.with_tile(right, *right_point, size), searching, tiles.TILE)
         .withColumn("squared_distance", centre.squared_distance(Point.at(*right_point)))
         .where(F.col("squared_distance") <= radius * radius)
         .drop(*tiles.TILE)

@@ -37,7 +37,8 @@ USUAL_DISTANCE_M = 2500.0
 
 def count_places(cells: DataFrame, places: DataFrame) -> DataFrame:
     """Per cell that covers any places: ``n_poi`` and their most frequent category."""
-    inside = PolygonIndex(cells.select("grid_id", "rings")).join(places.where(_has_position()))
+    located = places.where(_has_position()).select("category", "x", "y")
+    inside = PolygonIndex(cells.select("grid_id", "rings")).join(located)
     category = F.col("category")
     standing = F.when(category.isNotNull(), F.struct(F.negative("count"), category))
     by_cell = inside.groupBy("grid_id", "category").count().groupBy("grid_id")

@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from dwellgrid.functions.dayparts import hour_class
 from dwellgrid.operators import overlay, snapping, tile_lookup
 from dwellgrid.operators.dwell import dwell_fixes
+from dwellgrid.operators.nearest import distance_to_stretches
 from dwellgrid.operators.pings import keep_valid, to_fixes
 from dwellgrid.operators.point_in_polygon import PolygonIndex
+from dwellgrid.operators.proximity import outline_stretches
 from dwellgrid.operators.similarity import band_buckets
 from dwellgrid.plans.layers import factors
 from dwellgrid.plans.mobility import incremental
@@ -265,3 +267,11 @@ def test_a_small_batch_shuffles_only_the_tiles_that_it_visits(spark, how, xs):
     placed = index.join(frame(spark, "x double, y double", [(1, 1), (950, 1)]), how=how)
     assert shuffled_with("item_x", placed) == [1]
     assert tuples(placed, "x") == [(x,) for x in xs]
+
+
+def test_a_search_for_the_nearest_edge_makes_few_copies_of_a_point(spark):
+    areas = frame(spark, f"area int, rings {RINGS}", [(1, [rectangle(20, 20, 1)])])
+    points = frame(spark, "x double, y double", [(11, 20.5), (20.5, 12)])
+    distances = distance_to_stretches(points, outline_stretches(areas), usual_distance=10)
+    assert shuffled_with("left_starts", distances) == [2]
+    assert tuples(distances, "distance") == [(8,), (9,)]
