@@ -22,6 +22,11 @@ Weights = dict[str, np.ndarray]
 _MAX_SCORE = 30.0
 _MAX_LOGIT = 64.0
 _ONE = np.float32(1)
+_LOG2_E = np.float32(1 / math.log(2))
+
+# Scoring works on so many windows, and later so many odds, at a time: they then stay in the cache.
+_WINDOWS_PER_CHUNK = 256
+_ODDS_PER_CHUNK = 60_000
 
 
 class Windows(NamedTuple):
@@ -33,21 +38,6 @@ class Windows(NamedTuple):
     owners: np.ndarray
 
 
-class _Prediction(NamedTuple):
-    """For the ``rows`` whose target is in class ``number``: how the model changes the prior odds.
-
-    ``odds`` has a column per target and a row for each row of the ``stack``. ``cells`` finds each
-    target in it, and ``totals`` normalises the classes and the members.
-    """
-
-    number: int
-    rows: slice
-    stack: np.ndarray
-    odds: np.ndarray
-    totals: np.ndarray
-    cells: np.ndarray
-
-
 def cut_windows(offsets: np.ndarray, context: int, overlap: int) -> Windows:
     """Windows that score every symbol of each sequence once, but for its first.
 
@@ -88,7 +78,7 @@ class AttentionModel:
         borders = _class_offsets(counts, n_classes)
         sizes, totals = np.diff(borders), np.add.reduceat(counts, borders[:-1])
         self._members = [slice(first, end) for first, end in pairwise(borders.tolist())]
-        self._class_of = np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)
+        self._class_of = np.arange(len(sizes), dtype=np.min_scalar_type(n_classes)).repeat(sizes)
         self._log_priors = np.log(counts / counts.sum()).astype(np.float32)
 
         # Both steps are one product with a stack of all classes on the members of the right one.
@@ -104,18 +94,18 @@ class AttentionModel:
 
     def score(self, symbols: np.ndarray, windows: Windows, batch_size: int) -> np.ndarray:
         """The natural log probability of each scored symbol, in the order of the windows."""
-        scores = []
-        for inputs, scored, targets in self._batches(symbols, windows, batch_size):
-            *_, hidden = self._attend(inputs)
-            order = np.argsort(self._class_of.take(targets), kind="stable")
-            odds, totals = np.empty((2, 2, len(order)), np.float32)
-            for step in self._predict(hidden.take(scored[order], axis=0), targets[order]):
-                odds[0, step.rows] = step.odds[step.number]
-                odds[1, step.rows] = step.odds.take(step.cells)
-                totals[:, step.rows] = step.totals
-            scores.append(self._log_priors.take(targets))
-            scores[-1][order] += (np.log(odds) - np.log(totals)).sum(axis=0)
-        return np.concatenate(scores)
+        # The windows that continue a sequence need no state for their leading positions.
+        lengths = windows.scored_to - windows.scored_from
+        skipped_of_score = np.repeat(windows.scored_from.astype(np.int32), lengths)
+        scores = np.empty(len(skipped_of_score), np.float32)
+        views = self._views(symbols)
+        for skipped in np.unique(windows.scored_from).tolist():
+            chosen = np.flatnonzero(windows.scored_from == skipped)
+            batches = np.split(windows.starts[chosen], range(batch_size, len(chosen), batch_size))
+            found = [self._score_windows(views[at], views[at + 1, skipped:]) for at in batches]
+            is_scored = np.arange(self.context - skipped) < lengths[chosen, None]
+            scores[skipped_of_score == skipped] = np.concatenate(found)[is_scored]
+        return scores
 
     def train(self, symbols: np.ndarray, windows: Windows, batch_size: int, rate: float) -> None:
         """Take one step of Adam for each batch of the windows."""
@@ -131,21 +121,27 @@ class AttentionModel:
         """The gradients of the negative log probability of the targets at the scored positions."""
         weights = self.weights
         embedded, keys, queries, attention, mixed, hidden = self._attend(inputs)
-        order = np.argsort(self._class_of.take(targets), kind="stable")
-        rows = scored[order]
-        grads = {name: np.zeros_like(weights[name]) for name in ("classes", "members")}
+        order, parts = self._sort_by_class(targets)
+        rows, sizes, n_classes = scored.take(order), np.diff(parts), len(self._members)
+        cells = self._stack_row.take(targets.take(order)) * sizes.repeat(sizes)
+        cells += ranges(0 * sizes, sizes)
+        states, stacks = hidden.take(rows, axis=0), self._stacked_weights()
+        by_feature = np.multiply(states.T, _LOG2_E, order="C")
         # The last row stays zero and stands for the positions that are not scored.
-        d_rows = np.zeros((len(rows) + 1, self.width), np.float32)
-        states, n_classes = hidden.take(rows, axis=0), len(self._members)
-        for step in self._predict(states, targets[order]):
-            errors = step.odds
-            errors *= self._stack_priors[step.number].T @ np.reciprocal(step.totals)
-            errors[step.number] -= _ONE
-            np.subtract.at(errors.ravel(), step.cells, _ONE)
-            d_stack = errors @ states[step.rows]
-            grads["classes"] += d_stack[:n_classes]
-            grads["members"][self._members[step.number]] = d_stack[n_classes:]
-            np.matmul(errors.T, step.stack, out=d_rows[step.rows])
+        d_rows, d_stacks = np.zeros((len(rows) + 1, self.width), np.float32), np.zeros_like(stacks)
+        for number, (first, end) in enumerate(pairwise(parts)):
+            place, priors = self._stacks[number], self._stack_priors[number]
+            errors = stacks[place] @ by_feature[:, first:end]
+            errors *= priors.T @ np.reciprocal(priors.dot(np.exp2(errors, errors)))
+            errors[number] -= _ONE
+            errors.ravel()[cells[first:end]] -= _ONE
+            errors.dot(states[first:end], d_stacks[place])
+            errors.T.dot(stacks[place], d_rows[first:end])
+        is_class = self._stacked_outputs < n_classes
+        grads = {
+            "classes": d_stacks.compress(is_class, 0).reshape(n_classes, n_classes, -1).sum(axis=0),
+            "members": d_stacks.compress(~is_class, 0),
+        }
         row_of = np.full(len(hidden), len(rows))
         row_of[rows] = np.arange(len(rows))
 
@@ -174,40 +170,71 @@ class AttentionModel:
         self, symbols: np.ndarray, windows: Windows, batch_size: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Rows of input symbols, the flat positions that are scored, and the symbols due there."""
-        views = sliding_window_view(np.pad(symbols, (0, self.context)), self.context)
+        views = self._views(symbols)
         for first in range(0, len(windows.starts), batch_size):
             starts, low, high, _ = (values[first : first + batch_size] for values in windows)
             scored = ranges(np.arange(len(starts)) * self.context + low, high - low)
             yield views[starts], scored, views[starts + 1].take(scored)
 
-    def _attend(self, inputs: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The masked attention of a batch of windows; the last result has a row per position."""
+    def _views(self, symbols: np.ndarray) -> np.ndarray:
+        return sliding_window_view(np.pad(symbols, (0, self.context)), self.context)
+
+    def _attend(self, inputs: np.ndarray, skipped: int = 0) -> tuple[np.ndarray, ...]:
+        """The masked attention of a batch of windows; the last result has a row per position.
+
+        The first ``skipped`` positions of each window serve only as keys and values.
+        """
         embedded = self.weights["symbols"].take(inputs, axis=0)
         embedded += self.weights["positions"]
         keys = np.ascontiguousarray(embedded.swapaxes(1, 2))
-        queries = _times(embedded, self.weights["query_key"])
+        asking = np.ascontiguousarray(embedded[:, skipped:])
+        queries = _times(asking, self.weights["query_key"])
         attention = queries @ keys
-        np.exp(attention.clip(-_MAX_SCORE, _MAX_SCORE, out=attention), out=attention)
-        attention *= self._causal_mask
+        if max(attention.max(), -attention.min()) > _MAX_SCORE:
+            attention.clip(-_MAX_SCORE, _MAX_SCORE, out=attention)
+        np.exp(attention, out=attention)
+        attention *= self._causal_mask[skipped:]
         attention /= _times(attention, self._row_sums)
         mixed = attention @ embedded
         hidden = _times(mixed, self.weights["value_output"])
-        hidden += embedded
+        hidden += asking
         np.tanh(hidden, out=hidden)
         return embedded, keys, queries, attention, mixed, hidden.reshape(-1, self.width)
 
-    def _predict(self, states: np.ndarray, targets: np.ndarray) -> Iterator[_Prediction]:
-        """Both softmaxes for the targets of each class in turn; they must be sorted by class."""
-        sizes = np.bincount(self._class_of.take(targets))
-        cells = self._stack_row.take(targets) * np.repeat(sizes, sizes) + ranges(0 * sizes, sizes)
-        by_feature = np.multiply(states.T, np.float32(1 / math.log(2)), order="C")
+    def _score_windows(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """The log probabilities of the targets, which belong to the last positions of a window."""
+        skipped = self.context - targets.shape[1]
+        states = np.empty((targets.size, self.width), np.float32)
+        for first in range(0, len(inputs), _WINDOWS_PER_CHUNK):
+            hidden = self._attend(inputs[first : first + _WINDOWS_PER_CHUNK], skipped)[-1]
+            np.multiply(hidden, _LOG2_E, out=states[first * targets.shape[1] :][: len(hidden)])
+
+        order, parts = self._sort_by_class(targets.ravel())
+        stacks, stack_rows = self._stacked_weights(), self._stack_row.take(targets.take(order))
+        own_odds, totals = np.empty((2, 2, len(order)), np.float32)
+        columns = np.arange(len(order))
+        for number, (start, end) in enumerate(pairwise(parts)):
+            stack, priors = stacks[self._stacks[number]], self._stack_priors[number]
+            n_columns = 16 * max(_ODDS_PER_CHUNK // (16 * len(stack)), 1)
+            for first in range(start, end, n_columns):
+                part = slice(first, min(first + n_columns, end))
+                odds = stack @ states.take(order[part], axis=0).T.copy()
+                totals[:, part] = priors.dot(np.exp2(odds, odds))
+                n_targets = odds.shape[1]
+                own_odds[0, part] = odds[number]
+                own_odds[1, part] = odds.take(stack_rows[part] * n_targets + columns[:n_targets])
+        gains = np.empty(len(order), np.float32)
+        gains[order] = np.add(*(np.log(own_odds) - np.log(totals)))
+        return self._log_priors.take(targets) + gains.reshape(targets.shape)
+
+    def _sort_by_class(self, targets: np.ndarray) -> tuple[np.ndarray, list[int]]:
+        """The order of the targets by class, and the offsets of the classes in it."""
+        classes = self._class_of.take(targets)
+        return np.argsort(classes, kind="stable"), offsets_of(np.bincount(classes)).tolist()
+
+    def _stacked_weights(self) -> np.ndarray:
         outputs = np.concatenate([self.weights["classes"], self.weights["members"]])
-        stacks = outputs.take(self._stacked_outputs, axis=0)
-        for number, (first, end) in enumerate(pairwise(offsets_of(sizes).tolist())):
-            stack, rows = stacks[self._stacks[number]], slice(first, end)
-            odds = stack @ by_feature[:, rows]
-            totals = self._stack_priors[number] @ np.exp2(odds, out=odds)
-            yield _Prediction(number, rows, stack, odds, totals, cells[rows])
+        return outputs.take(self._stacked_outputs, axis=0)
 
 
 class _Adam:

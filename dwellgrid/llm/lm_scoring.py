@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellgrid.llm.attention import AttentionModel, Weights, Windows, cut_windows, initial_weights
-from dwellgrid.llm.batches import MIB, even_cuts, ranges, raw_values, text_blocks
+from dwellgrid.llm.batches import MIB, even_cuts, raw_values, text_blocks
 from dwellgrid.llm.corpus import text_hash, texts_of
 from dwellgrid.llm.subwords import SubwordEncoder, read_ranks
 from dwellgrid.sources.scratch import materialise
@@ -26,7 +26,7 @@ TOKENS_PER_SHARD = 1_000_000
 AVERAGE_FAN_IN = 16
 
 _BLOCK_BYTES = 8 * MIB
-_WINDOWS_PER_SCORING_BATCH = 1024
+_WINDOWS_PER_SCORING_BATCH = 4096
 _ROW_FIELDS = "doc_id long, text_hash long, is_training boolean"
 _COPY_SCHEMA = "shard long, n_tokens long, weights binary"
 
@@ -204,5 +204,7 @@ def _sequences(ids: pa.Array, symbol_of: np.ndarray) -> tuple[np.ndarray, np.nda
     id_offsets, values = raw_values(ids, np.min_scalar_type(len(symbol_of) - 1))
     offsets = id_offsets + 2 * np.arange(len(id_offsets))
     symbols = np.full(offsets[-1], symbol_of[-1])
-    symbols[ranges(offsets[:-1] + 1, np.diff(id_offsets))] = symbol_of.take(values)
+    is_inner = np.ones(len(symbols), bool)
+    is_inner[offsets[:-1]] = is_inner[offsets[1:] - 1] = False
+    symbols[is_inner] = symbol_of.take(values)
     return offsets, symbols

@@ -27,7 +27,11 @@ class SubwordEncoder:
     def __init__(self, ranks: dict[bytes, int]):
         # Overlong words are merged in stretches, as the cost grows faster than their length.
         pattern = " [^ ]{0,200}|[^ ]{1,200}"
-        self._merger = Encoding("words", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        # Without any special token, tiktoken takes half as long again. This one is never produced.
+        unused = {"<|unused|>": len(ranks)}
+        self._merger = Encoding(
+            "words", pat_str=pattern, mergeable_ranks=ranks, special_tokens=unused
+        )
         self._n_bytes = np.zeros(len(ranks), np.int32)
         self._n_bytes[list(ranks.values())] = list(map(len, ranks))
 

@@ -122,3 +122,29 @@ def test_word_scores_are_exact_whichever_words_are_broadcast(spark, max_frequent
     scores = score_by_word_counts(docs, F.col("doc_id") % 3 > 0, max_frequent_words)
     rounded = scores.withColumn("base_score", F.round("base_score", 5)).drop("text_hash")
     assert Counter(tuples(rounded)) == Counter(scored(*row) for row in set(rows))
+
+
+def test_positions_that_only_give_context_get_no_state(network, monkeypatch):
+    n_states, tanh = [], np.tanh
+
+    def counted(values: np.ndarray, out: np.ndarray) -> np.ndarray:
+        n_states.append(values.size // network.width)
+        return tanh(values, out=out)
+
+    monkeypatch.setattr(np, "tanh", counted)
+    n_scored = CONTEXT + 20 * (CONTEXT - OVERLAP)
+    assert len(log_probs(network, [1] * (n_scored + 1))) == sum(n_states) == n_scored
+
+
+def test_scores_do_not_depend_on_the_size_of_a_batch(network):
+    symbols = np.random.default_rng(6).integers(len(COUNTS), size=30_000, dtype=np.uint8)
+    windows = cut_windows(np.array([0, 2, 11_000, len(symbols)]), CONTEXT, OVERLAP)
+    at_once = network.score(symbols, windows, batch_size=10_000)
+    np.testing.assert_allclose(at_once, network.score(symbols, windows, batch_size=7), atol=1e-5)
+
+
+def test_a_text_that_spells_a_special_token_gets_ordinary_ids():
+    ranks = read_ranks()
+    (packed,) = SubwordEncoder(ranks).encode(pa.array(["a<|unused|>"])).to_pylist()
+    spellings = sorted(ranks, key=ranks.get)
+    assert b"".join(spellings[i] for i in np.frombuffer(packed, np.uint16)) == b" a<|unused|>"
