@@ -39,13 +39,19 @@ class Shingles(NamedTuple):
 
 def split_words(texts: pa.Array) -> Words:
     """Lower-case A to Z and split at ASCII white space. A null text has no words."""
+    offsets, words = spell_words(texts)
+    coded = words.dictionary_encode()
+    return Words(offsets, coded.indices.to_numpy(), coded.dictionary)
+
+
+def spell_words(texts: pa.Array) -> tuple[np.ndarray, pa.StringArray]:
+    """The words that ``split_words`` finds, as a ragged array of their spellings."""
     parts = pc.ascii_split_whitespace(pc.ascii_lower(texts.fill_null("")))
     words = parts.flatten()
     is_word = pc.binary_length(words).to_numpy() > 0
     offsets = parts.offsets.to_numpy()
     offsets = offsets - np.searchsorted(np.flatnonzero(~is_word), offsets)
-    coded = (words if is_word.all() else words.filter(is_word)).dictionary_encode()
-    return Words(offsets, coded.indices.to_numpy(), coded.dictionary)
+    return offsets, words if is_word.all() else words.filter(is_word)
 
 
 def shingle(words: Words, width: int) -> Shingles:

@@ -1,6 +1,8 @@
 """A word unigram model with add-one smoothing: the baseline for the attention model's scores."""
 
 from collections.abc import Iterator
+from typing import Any
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
@@ -8,21 +10,23 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dwellgrid.llm.batches import MIB, as_lists, text_blocks
+from dwellgrid.llm.batches import MIB, arrow_schema, as_binaries, raw_values, text_blocks
 from dwellgrid.llm.corpus import text_hash, texts_of
-from dwellgrid.llm.shingles import split_words
+from dwellgrid.llm.shingles import spell_words
+from dwellgrid.llm.word_packs import PACK_COLUMNS, PACK_FIELDS, buckets_of, pack, unpack
+from dwellgrid.operators.partitioning import shuffle_width
 from dwellgrid.sources.scratch import materialise, materialise_measured
 
 MAX_FREQUENT_WORDS = 2**22
 MAX_FREQUENT_WORD_BYTES = 64
+# A bucket is held in memory, so their number grows with the input.
+BUCKETS_PER_PARTITION = 4
 
 _BLOCK_BYTES = 8 * MIB
-# No word holds white space, so this stands for the token that ends every text.
-_END = " "
 _KEYS = ("doc_id", "text_hash")
-_PARTIAL_SCHEMA = (
-    "doc_id long, text_hash long, n_tokens long, n_known long, gain double, rare array<string>"
-)
+_SUM_FIELDS = "doc_id long, text_hash long, n_tokens long, n_known long, gain double"
+_COUNT_SCHEMA = f"{PACK_FIELDS}, n_words long, n_distinct long"
+_PARTIAL_SCHEMA = f"block string, {_SUM_FIELDS}, rare binary, {PACK_FIELDS}"
 
 
 def score_by_word_counts(
@@ -35,79 +39,136 @@ def score_by_word_counts(
     log10((c + 1) / (N + V + 1)). ``n_known`` counts the tokens with c > 0 and ``train_tokens`` is
     N. Repeated rows all count in training and give one row, keyed by ``doc_id`` and ``text_hash``.
 
-    Words that make up at least one in ``max_frequent_words`` tokens, and so cannot be more than
-    that many, are broadcast. Only the rare ones are joined, so no word is a hot key.
+    Words that make up at least one in ``max_frequent_words`` training words, and so cannot be more
+    than that many, are broadcast. A block of texts looks each of its other words up only once, so
+    no word is a hot key.
     """
     texts = texts_of(documents, text_hash(), is_training.eqNullSafe(True).alias("is_training"))
-    counts = texts.mapInArrow(_count_words, "word string, n_all long, c long").groupBy("word")
-    counts = counts.agg(F.sum("n_all").alias("n_all"), F.sum("c").alias("c"))
-    sums = F.struct(F.sum("n_all"), F.sum("c"), F.count_if(F.col("c") > 0))
-    counts, totals = materialise_measured(counts, sums)
-    n_all, n_training, n_distinct = (total or 0 for total in totals)
-
-    is_frequent = (F.col("n_all") >= n_all / max_frequent_words) & (F.col("n_all") > 1)
-    frequent = counts.where(is_frequent & (F.octet_length("word") <= MAX_FREQUENT_WORD_BYTES))
-    frequent = frequent.where(F.col("word") != _END).select("word", "c").toArrow()
+    n_buckets = max(BUCKETS_PER_PARTITION * texts.rdd.getNumPartitions(), shuffle_width(texts))
+    training = texts.where("is_training").select("text")
+    sums = F.struct(F.sum("n_words"), F.sum("n_distinct"))
+    counts, totals = materialise_measured(_count_words(training, n_buckets), sums)
+    n_words, n_distinct = (total or 0 for total in totals)
+    n_ends = training.count()
+
+    frequent = _frequent_words(counts, max(n_words / max_frequent_words, 2))
     shared = documents.sparkSession.sparkContext.broadcast(frequent)
-    n_ends = counts.where(F.col("word") == _END).agg(F.sum("c")).first()[0] or 0
+    schema = arrow_schema(_PARTIAL_SCHEMA)
 
     def score_frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, _BLOCK_BYTES):
-            yield _score_frequent(block, shared.value, n_ends)
+            name = uuid4().hex
+            for columns in _score_frequent(block, shared.value, n_ends, n_buckets):
+                yield _rows_of_block(name, columns, schema)
 
+    # A block's texts and packs are saved together, so a repeated task cannot name them apart.
     partial = materialise(texts.mapInArrow(score_frequent, _PARTIAL_SCHEMA))
-    rare = partial.select(*_KEYS, F.explode("rare").alias("word"))
-    rare = rare.join(counts.where("c > 0").select("word", "c").hint("merge"), "word").select(
-        *_KEYS, F.lit(1).alias("n_known"), F.log10(F.col("c") + 1).alias("gain")
-    )
-    n_rows, n_tokens = F.count("n_tokens"), F.max("n_tokens")
-    scale = F.log10(F.lit(n_training + n_distinct + 1))
+    wanted = partial.where("bucket IS NOT NULL").select("block", *PACK_COLUMNS)
+    by_bucket = wanted.groupBy("bucket").cogroup(counts.groupBy("bucket"))
+    found = by_bucket.applyInArrow(_look_up, "block string, numbers binary, c binary")
+    scale = F.log10(F.lit(n_words + n_ends + n_distinct + (n_ends > 0) + 1))
     return (
-        partial.drop("rare")
-        .unionByName(rare, allowMissingColumns=True)
-        .groupBy(*_KEYS)
-        .agg(
-            n_tokens.alias("n_tokens"),
-            (F.sum("n_known") / n_rows).cast("long").alias("n_known"),
-            F.lit(n_training).cast("long").alias("train_tokens"),
-            (F.sum("gain") / n_rows - n_tokens * scale).alias("base_score"),
+        partial.where("bucket IS NULL")
+        .drop(*PACK_COLUMNS)
+        .unionByName(found, allowMissingColumns=True)
+        .groupBy("block")
+        .applyInArrow(_score_rare, _SUM_FIELDS)
+        .dropDuplicates(list(_KEYS))
+        .select(
+            *(*_KEYS, "n_tokens", "n_known"),
+            F.lit(n_words + n_ends).cast("long").alias("train_tokens"),
+            (F.col("gain") - F.col("n_tokens") * scale).alias("base_score"),
         )
     )
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in text_blocks(batches, _BLOCK_BYTES):
-        words = split_words(block["text"])
-        is_training = block["is_training"].to_numpy(zero_copy_only=False)
-        trained = words.places.compress(np.repeat(is_training, np.diff(words.offsets)))
-        n_all, c = (np.bincount(x, minlength=len(words.distinct)) for x in (words.places, trained))
-        yield pa.record_batch(
-            {
-                "word": pa.concat_arrays([words.distinct, pa.array([_END], words.distinct.type)]),
-                "n_all": np.append(n_all, len(block)),
-                "c": np.append(c, is_training.sum()),
-            }
-        )
+def _count_words(texts: DataFrame, n_buckets: int) -> DataFrame:
+    """For each bucket, one pack of its words with their counts."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, _BLOCK_BYTES):
+            words, counts = spell_words(block["text"])[1].value_counts().flatten()
+            counts = counts.cast(pa.int32()).to_numpy()
+            yield pa.record_batch(pack(words, counts, buckets_of(words, n_buckets)))
 
-def _score_frequent(block: pa.RecordBatch, frequent: pa.Table, n_ends: int) -> pa.RecordBatch:
-    """For each text the sums over its frequent words and its end, and its other words."""
-    words = split_words(block["text"])
-    counts = frequent["c"].take(pc.index_in(words.distinct, frequent["word"].combine_chunks()))
-    counts = counts.fill_null(-1).to_numpy()
-    rare = np.flatnonzero((counts < 0).take(words.places))
-    rare_words = words.distinct.take(words.places[rare])
-    owners = np.repeat(np.arange(len(block)), np.diff(words.offsets))
-
-    def total(values: np.ndarray) -> np.ndarray:
-        return np.bincount(owners, values.take(words.places), len(block))
-
-    return pa.record_batch(
-        {
-            **{key: block[key] for key in _KEYS},
-            "n_tokens": np.diff(words.offsets) + 1,
-            "n_known": total(counts > 0).astype(np.int64) + (n_ends > 0),
-            "gain": total(np.log10(np.maximum(counts, 0) + 1)) + np.log10(n_ends + 1),
-            "rare": as_lists(rare.searchsorted(words.offsets), rare_words),
-        }
-    )
+    packs = texts.mapInArrow(count, PACK_FIELDS)
+    return packs.groupBy("bucket").applyInArrow(_add_counts, _COUNT_SCHEMA)
+
+
+def _add_counts(packs: pa.Table) -> pa.Table:
+    _, words, counts = unpack(packs, np.int32)
+    coded = words.dictionary_encode()
+    totals = np.zeros(len(coded.dictionary), np.int64)
+    np.add.at(totals, coded.indices.to_numpy(), counts.astype(np.int64))
+    merged = pack(coded.dictionary, totals, np.full(len(totals), packs["bucket"][0].as_py()))
+    return pa.table(merged | {"n_words": [totals.sum()], "n_distinct": [len(totals)]})
+
+
+def _frequent_words(counts: DataFrame, min_count: float) -> pa.Table:
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, words, c = unpack(pa.table(batch), np.int64)
+            is_short = pc.binary_length(words).to_numpy() <= MAX_FREQUENT_WORD_BYTES
+            yield pa.record_batch({"word": words, "c": c}).filter(is_short & (c >= min_count))
+
+    return counts.mapInArrow(choose, "word binary, c long").toArrow()
+
+
+def _score_frequent(
+    block: pa.RecordBatch, frequent: pa.Table, n_ends: int, n_buckets: int
+) -> tuple[dict[str, Any], dict[str, Any]]:
+    """For each text the sums over its frequent words and its end, and packs of the other words.
+
+    Those are numbered within the block, and ``rare`` lists the numbers that a text has.
+    """
+    offsets, words = spell_words(block["text"])
+    places = pc.index_in(words.cast(pa.binary()), frequent["word"].combine_chunks())
+    places = places.fill_null(-1).to_numpy()
+    n_known, gain = _sum_by_text(np.append(frequent["c"].to_numpy(), 0), offsets, places)
+    rare = np.flatnonzero(places < 0)
+    coded = words.take(rare).dictionary_encode()
+    sums = {
+        **{key: block[key] for key in _KEYS},
+        "n_tokens": np.diff(offsets) + 1,
+        "n_known": n_known + (n_ends > 0),
+        "gain": gain + np.log10(n_ends + 1),
+        "rare": as_binaries(rare.searchsorted(offsets), coded.indices.to_numpy()),
+    }
+    numbers = np.arange(len(coded.dictionary), dtype=np.int32)
+    return sums, pack(coded.dictionary, numbers, buckets_of(coded.dictionary, n_buckets))
+
+
+def _rows_of_block(name: str, columns: dict[str, Any], schema: pa.Schema) -> pa.RecordBatch:
+    """The columns under the name of their block; the other columns of the schema are null."""
+    n_rows = len(next(iter(columns.values())))
+    nulls = {field.name: pa.nulls(n_rows, field.type) for field in schema}
+    return pa.record_batch(nulls | columns | {"block": pa.repeat(name, n_rows)}, schema=schema)
+
+
+def _look_up(packs: pa.Table, counts: pa.Table) -> pa.Table:
+    """The training count of each word in the packs of a bucket."""
+    wanted, known = unpack(packs, np.int32), unpack(counts, np.int64)
+    c = pa.array(known.values).take(pc.index_in(wanted.words, known.words)).fill_null(0)
+    packed = as_binaries(wanted.offsets, c.to_numpy())
+    return pa.table({"block": packs["block"], "numbers": packs["values"], "c": packed})
+
+
+def _score_rare(block: pa.Table) -> pa.Table:
+    """The sums of a block's texts, completed by the counts that were found for its rare words."""
+    texts, found = block.filter(block["rare"].is_valid()), block.filter(block["rare"].is_null())
+    _, numbers = raw_values(found["numbers"].combine_chunks(), np.int32)
+    counts = np.zeros(len(numbers), np.int64)
+    counts[numbers] = raw_values(found["c"].combine_chunks(), np.int64)[1]
+    n_known, gain = _sum_by_text(counts, *raw_values(texts["rare"].combine_chunks(), np.int32))
+    sums = {"n_known": pc.add(texts["n_known"], n_known), "gain": pc.add(texts["gain"], gain)}
+    return pa.table({name: texts[name] for name in (*_KEYS, "n_tokens")} | sums)
+
+
+def _sum_by_text(
+    counts: np.ndarray, offsets: np.ndarray, places: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """How many of each text's places have a count c > 0, and their sum of log10(c + 1)."""
+    n_words = np.diff(offsets)
+    gains, totals = np.log10(counts + 1).take(places), np.zeros(len(n_words))
+    totals[n_words > 0] = np.add.reduceat(gains, offsets[:-1][n_words > 0])
+    return n_words - np.diff(np.flatnonzero(gains == 0).searchsorted(offsets)), totals

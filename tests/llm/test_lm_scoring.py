@@ -14,8 +14,10 @@ from dwellgrid.llm.batches import offsets_of
 from dwellgrid.llm.lm_scoring import ModelShape, encode_subwords, score_texts, train_model
 from dwellgrid.llm.subwords import SubwordEncoder, read_ranks
 from dwellgrid.llm.word_counts import score_by_word_counts
+from dwellgrid.llm.word_packs import buckets_of
 from tests.comparing import records, tuples
 from tests.llm.corpora import documents, plain_words, prose
+from tests.test_shuffle_volume import shuffles
 
 COUNTS = np.array([90, 40, 20, 9, 8, 5, 3, 2, 2, 1, 1])
 CONTEXT, OVERLAP = 6, 2
@@ -148,3 +150,33 @@ def test_a_text_that_spells_a_special_token_gets_ordinary_ids():
     (packed,) = SubwordEncoder(ranks).encode(pa.array(["a<|unused|>"])).to_pylist()
     spellings = sorted(ranks, key=ranks.get)
     assert b"".join(spellings[i] for i in np.frombuffer(packed, np.uint16)) == b" a<|unused|>"
+
+
+def test_rare_words_are_not_shuffled_one_by_one(spark):
+    rows = [(i, " ".join(f"w{i}x{j}" for j in range(5000))) for i in range(6)]
+    scores = score_by_word_counts(documents(spark, rows), F.col("doc_id") < 4)
+    assert 0 < sum(n_rows for _, n_rows in shuffles(scores)) < 300
+    assert tuples(scores, "doc_id", "n_known") == [(i, 5001 if i < 4 else 1) for i in range(6)]
+
+
+@pytest.mark.parametrize(
+    ("texts", "is_training", "expected"),
+    [
+        ([], True, []),
+        ([None, " "], True, [(1, 1, 2, 3 / 4)] * 2),
+        (["a b", "a"], False, [(3, 0, 0, 1), (2, 0, 0, 1)]),
+        (["a A a"], True, [(4, 4, 4, (4 / 7) ** 3 * 2 / 7)]),
+    ],
+    ids=["no rows", "no words", "no training rows", "no rare words"],
+)
+def test_word_scores_where_a_step_has_no_input(spark, texts, is_training, expected):
+    scores = score_by_word_counts(documents(spark, list(enumerate(texts))), F.lit(is_training))
+    found = tuples(scores, "doc_id", "n_tokens", "n_known", "train_tokens", "base_score")
+    assert [(*row[1:4], 10 ** row[4]) for row in found] == list(map(pytest.approx, expected))
+
+
+def test_similar_words_spread_evenly_over_buckets_whatever_their_neighbours():
+    words = [f"{'x' * n}{i:b}{'y' * n}" for i in range(4000) for n in (0, 3, 8, 40)]
+    buckets = buckets_of(pa.array(words), 32)
+    assert buckets.tolist() == buckets_of(pa.array(words[::-1]), 32).tolist()[::-1]
+    assert np.bincount(buckets).max() < 1.2 * len(words) / 32
