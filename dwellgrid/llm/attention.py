@@ -8,10 +8,12 @@ then the symbol within the class, which is exact and far cheaper than one softma
 
 import math
 from collections.abc import Iterator
+from functools import cache
 from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
+from numpy.lib.introspect import opt_func_info
 from numpy.lib.stride_tricks import sliding_window_view
 
 from dwellgrid.llm.batches import offsets_of, ranges, run_offsets
@@ -21,11 +23,10 @@ Weights = dict[str, np.ndarray]
 # Scores and logits are kept within these bounds, so exp() is safe without subtracting a maximum.
 _MAX_SCORE = 30.0
 _MAX_LOGIT = 64.0
-_ONE = np.float32(1)
-_LOG2_E = np.float32(1 / math.log(2))
 
-# Scoring works on so many windows, and later so many odds, at a time: they then stay in the cache.
-_WINDOWS_PER_CHUNK = 256
+# Work is done on so many windows, or so many odds, at a time: they then stay in the cache. With a
+# power of two of windows, the rows of one window's attention would compete for the same lines.
+_WINDOWS_PER_CHUNK = 171
 _ODDS_PER_CHUNK = 60_000
 
 
@@ -66,31 +67,36 @@ def initial_weights(counts: np.ndarray, width: int, context: int, n_classes: int
     return {name: values.astype(np.float32) for name, values in weights.items()}
 
 
+class _Attended(NamedTuple):
+    """The forward pass over some windows. ``attention`` is indexed by key, window and query."""
+
+    embedded: np.ndarray
+    queries: np.ndarray
+    attention: np.ndarray
+    mixed: np.ndarray
+    hidden: np.ndarray
+
+
+class _Choices(NamedTuple):
+    """The right option for each state, as a ragged array with an item for each group of options."""
+
+    offsets: list[int]
+    options: np.ndarray
+
+
 class AttentionModel:
     """The model with a copy of its own of the weights."""
 
     def __init__(self, weights: Weights, counts: np.ndarray, n_classes: int):
         self.weights = {name: values.copy() for name, values in weights.items()}
         self.context, self.width = weights["positions"].shape
-        self._causal_mask = np.tri(self.context, dtype=np.float32)
-        self._row_sums = np.ones((self.context, self.context), np.float32)
 
         borders = _class_offsets(counts, n_classes)
         sizes, totals = np.diff(borders), np.add.reduceat(counts, borders[:-1])
-        self._members = [slice(first, end) for first, end in pairwise(borders.tolist())]
         self._class_of = np.arange(len(sizes), dtype=np.min_scalar_type(n_classes)).repeat(sizes)
         self._log_priors = np.log(counts / counts.sum()).astype(np.float32)
-
-        # Both steps are one product with a stack of all classes on the members of the right one.
-        self._stack_row = ranges(np.full_like(sizes, len(sizes)), sizes)
-        classes = np.arange(len(sizes))
-        stacks = [np.append(classes, len(sizes) + np.arange(*ends)) for ends in pairwise(borders)]
-        self._stacked_outputs = np.concatenate(stacks)
-        self._stacks = [slice(*ends) for ends in pairwise(offsets_of(sizes + len(sizes)).tolist())]
-        self._stack_priors = [
-            np.block([[totals / totals.sum(), 0 * own], [0 * totals, own / own.sum()]]).astype("f4")
-            for own in (counts[members] for members in self._members)
-        ]
+        self._classes = _Softmax(totals, np.array([0, len(totals)]), self.width)
+        self._members = _Softmax(counts, borders, self.width)
 
     def score(self, symbols: np.ndarray, windows: Windows, batch_size: int) -> np.ndarray:
         """The natural log probability of each scored symbol, in the order of the windows."""
@@ -109,132 +115,203 @@ class AttentionModel:
 
     def train(self, symbols: np.ndarray, windows: Windows, batch_size: int, rate: float) -> None:
         """Take one step of Adam for each batch of the windows."""
+        # The embeddings of absent symbols would never move, so they are set aside meanwhile.
+        embeddings = self.weights["symbols"]
+        occurs = np.bincount(symbols, minlength=len(embeddings)) > 0
+        row_of = (np.cumsum(occurs) - occurs).astype(symbols.dtype)
+        self.weights["symbols"] = embeddings[occurs]
         optimisers = {name: _Adam(values, rate) for name, values in self.weights.items()}
         bound = _MAX_LOGIT / self.width
-        for batch in self._batches(symbols, windows, batch_size):
-            for name, gradient in self.gradients(*batch).items():
-                optimisers[name].step(gradient)
-            for name in ("classes", "members"):
-                self.weights[name].clip(-bound, bound, out=self.weights[name])
+        try:
+            for inputs, scored, targets in self._batches(symbols, windows, batch_size):
+                for name, gradient in self.gradients(row_of.take(inputs), scored, targets).items():
+                    optimisers[name].step(gradient)
+                for name in ("classes", "members"):
+                    self.weights[name].clip(-bound, bound, out=self.weights[name])
+        finally:
+            embeddings[occurs] = self.weights["symbols"]
+            self.weights["symbols"] = embeddings
 
     def gradients(self, inputs: np.ndarray, scored: np.ndarray, targets: np.ndarray) -> Weights:
         """The gradients of the negative log probability of the targets at the scored positions."""
-        weights = self.weights
-        embedded, keys, queries, attention, mixed, hidden = self._attend(inputs)
-        order, parts = self._sort_by_class(targets)
-        rows, sizes, n_classes = scored.take(order), np.diff(parts), len(self._members)
-        cells = self._stack_row.take(targets.take(order)) * sizes.repeat(sizes)
-        cells += ranges(0 * sizes, sizes)
-        states, stacks = hidden.take(rows, axis=0), self._stacked_weights()
-        by_feature = np.multiply(states.T, _LOG2_E, order="C")
-        # The last row stays zero and stands for the positions that are not scored.
-        d_rows, d_stacks = np.zeros((len(rows) + 1, self.width), np.float32), np.zeros_like(stacks)
-        for number, (first, end) in enumerate(pairwise(parts)):
-            place, priors = self._stacks[number], self._stack_priors[number]
-            errors = stacks[place] @ by_feature[:, first:end]
-            errors *= priors.T @ np.reciprocal(priors.dot(np.exp2(errors, errors)))
-            errors[number] -= _ONE
-            errors.ravel()[cells[first:end]] -= _ONE
-            errors.dot(states[first:end], d_stacks[place])
-            errors.T.dot(stacks[place], d_rows[first:end])
-        is_class = self._stacked_outputs < n_classes
-        grads = {
-            "classes": d_stacks.compress(is_class, 0).reshape(n_classes, n_classes, -1).sum(axis=0),
-            "members": d_stacks.compress(~is_class, 0),
-        }
-        row_of = np.full(len(hidden), len(rows))
+        if not len(targets):
+            return {name: np.zeros_like(values) for name, values in self.weights.items()}
+        grads = {name: np.zeros_like(self.weights[name]) for name in ("query_key", "value_output")}
+        hidden = np.empty((*inputs.shape, self.width), np.float32)
+        chunks = list(_chunks(0, len(inputs), _WINDOWS_PER_CHUNK))
+        passes = [self._attend(inputs[chunk], hidden[chunk]) for chunk in chunks]
+
+        order, steps = self._sort_by_class(targets)
+        rows = scored.take(order)
+        states = hidden.reshape(-1, self.width).take(rows, axis=0)
+        d_states = {}
+        for name, softmax, choices in steps:
+            grads[name], d_states[name] = softmax.gradients(self.weights[name], states, choices)
+        row_of = np.full(inputs.size, -1)
         row_of[rows] = np.arange(len(rows))
+        d_rows = np.add(*d_states.values(), out=states).take(row_of, axis=0)
+        d_rows[np.flatnonzero(row_of < 0)] = 0
 
-        d_sum = d_rows.take(row_of, axis=0)
-        hidden *= hidden
-        d_sum *= np.subtract(1, hidden, out=hidden)
-        d_sum = d_sum.reshape(embedded.shape)
-        grads["value_output"] = _sum_of_outer_products(mixed, d_sum)
-        d_mixed = _times(d_sum, weights["value_output"].T)
-
-        d_scores = d_mixed @ keys
-        d_scores -= _times(d_scores * attention, self._row_sums)
-        d_scores *= attention
-        d_queries = d_scores @ embedded
-        grads["query_key"] = _sum_of_outer_products(embedded, d_queries)
-
-        d_sum += _times(d_queries, weights["query_key"].T)
-        d_sum += attention.swapaxes(1, 2) @ d_mixed
-        d_sum += d_scores.swapaxes(1, 2) @ queries
+        d_sum = d_rows.reshape(hidden.shape)
+        for chunk, attended in zip(chunks, passes):
+            self._attend_backwards(attended, d_sum[chunk], grads)
         grads["positions"] = d_sum.sum(axis=0)
-        d_embedded = d_sum.reshape(hidden.shape)
-        grads["symbols"] = _sum_by_key(d_embedded, inputs.ravel(), len(self._class_of))
+        grads["symbols"] = _sum_by_key(d_rows, inputs.ravel(), len(self.weights["symbols"]))
         return grads
 
     def _batches(
         self, symbols: np.ndarray, windows: Windows, batch_size: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Rows of input symbols, the flat positions that are scored, and the symbols due there."""
-        views = self._views(symbols)
-        for first in range(0, len(windows.starts), batch_size):
-            starts, low, high, _ = (values[first : first + batch_size] for values in windows)
-            scored = ranges(np.arange(len(starts)) * self.context + low, high - low)
-            yield views[starts], scored, views[starts + 1].take(scored)
+        padded, positions = np.pad(symbols, (0, self.context)), np.arange(self.context)
+        is_from = positions >= np.arange(self.context + 1)[:, None]
+        for batch in _chunks(0, len(windows.starts), batch_size):
+            starts, low, high, _ = (values[batch] for values in windows)
+            places = starts[:, None] + positions
+            scored = np.flatnonzero(is_from.take(low, axis=0) & ~is_from.take(high, axis=0))
+            yield padded.take(places), scored, padded[1:].take(places.take(scored))
 
     def _views(self, symbols: np.ndarray) -> np.ndarray:
         return sliding_window_view(np.pad(symbols, (0, self.context)), self.context)
 
-    def _attend(self, inputs: np.ndarray, skipped: int = 0) -> tuple[np.ndarray, ...]:
-        """The masked attention of a batch of windows; the last result has a row per position.
+    def _attend(self, inputs: np.ndarray, hidden: np.ndarray) -> _Attended:
+        """Fill ``hidden`` with the states of the last positions of each window.
 
-        The first ``skipped`` positions of each window serve only as keys and values.
+        The positions before those serve only as keys and values.
         """
+        n_windows, n_queries, _ = hidden.shape
         embedded = self.weights["symbols"].take(inputs, axis=0)
         embedded += self.weights["positions"]
-        keys = np.ascontiguousarray(embedded.swapaxes(1, 2))
-        asking = np.ascontiguousarray(embedded[:, skipped:])
+        asking = np.ascontiguousarray(embedded[:, -n_queries:])
         queries = _times(asking, self.weights["query_key"])
-        attention = queries @ keys
+        attention = _products_by_key(embedded, queries)
         if max(attention.max(), -attention.min()) > _MAX_SCORE:
             attention.clip(-_MAX_SCORE, _MAX_SCORE, out=attention)
         np.exp(attention, out=attention)
-        attention *= self._causal_mask[skipped:]
-        attention /= _times(attention, self._row_sums)
-        mixed = attention @ embedded
-        hidden = _times(mixed, self.weights["value_output"])
-        hidden += asking
-        np.tanh(hidden, out=hidden)
-        return embedded, keys, queries, attention, mixed, hidden.reshape(-1, self.width)
+        attention *= _causal_mask(self.context, n_queries)[:, :n_windows]
+        attention *= np.reciprocal(attention.sum(axis=0))
+        mixed = attention.transpose(1, 2, 0) @ embedded
+        summed = _times(mixed, self.weights["value_output"])
+        summed += asking
+        return _Attended(embedded, queries, attention, mixed, np.tanh(summed, out=hidden))
+
+    def _attend_backwards(self, attended: _Attended, d_sum: np.ndarray, grads: Weights) -> None:
+        """Turn the states' gradient into that of the embedded inputs, and add to ``grads``."""
+        embedded, queries, attention, mixed, hidden = attended
+        np.square(hidden, out=hidden)
+        d_sum *= np.subtract(1, hidden, out=hidden)
+        grads["value_output"] += _sum_of_outer_products(mixed, d_sum)
+        d_mixed = _times(d_sum, self.weights["value_output"].T)
+        d_sum += attention.swapaxes(0, 1) @ d_mixed
+
+        d_scores = _products_by_key(embedded, d_mixed)
+        d_scores *= attention
+        d_scores -= np.multiply(attention, d_scores.sum(axis=0), out=attention)
+        d_sum += d_scores.swapaxes(0, 1) @ queries
+        d_queries = d_scores.transpose(1, 2, 0) @ embedded
+        grads["query_key"] += _sum_of_outer_products(embedded, d_queries)
+        d_sum += _times(d_queries, self.weights["query_key"].T)
 
     def _score_windows(self, inputs: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """The log probabilities of the targets, which belong to the last positions of a window."""
-        skipped = self.context - targets.shape[1]
-        states = np.empty((targets.size, self.width), np.float32)
-        for first in range(0, len(inputs), _WINDOWS_PER_CHUNK):
-            hidden = self._attend(inputs[first : first + _WINDOWS_PER_CHUNK], skipped)[-1]
-            np.multiply(hidden, _LOG2_E, out=states[first * targets.shape[1] :][: len(hidden)])
-
-        order, parts = self._sort_by_class(targets.ravel())
-        stacks, stack_rows = self._stacked_weights(), self._stack_row.take(targets.take(order))
-        own_odds, totals = np.empty((2, 2, len(order)), np.float32)
-        columns = np.arange(len(order))
-        for number, (start, end) in enumerate(pairwise(parts)):
-            stack, priors = stacks[self._stacks[number]], self._stack_priors[number]
-            n_columns = 16 * max(_ODDS_PER_CHUNK // (16 * len(stack)), 1)
-            for first in range(start, end, n_columns):
-                part = slice(first, min(first + n_columns, end))
-                odds = stack @ states.take(order[part], axis=0).T.copy()
-                totals[:, part] = priors.dot(np.exp2(odds, odds))
-                n_targets = odds.shape[1]
-                own_odds[0, part] = odds[number]
-                own_odds[1, part] = odds.take(stack_rows[part] * n_targets + columns[:n_targets])
+        hidden = np.empty((*targets.shape, self.width), np.float32)
+        for chunk in _chunks(0, len(inputs), _WINDOWS_PER_CHUNK):
+            self._attend(inputs[chunk], hidden[chunk])
+
+        order, steps = self._sort_by_class(targets.ravel())
+        states = hidden.reshape(-1, self.width).take(order, axis=0)
         gains = np.empty(len(order), np.float32)
-        gains[order] = np.add(*(np.log(own_odds) - np.log(totals)))
+        gains[order] = sum(
+            softmax.gains(self.weights[name], states, choices) for name, softmax, choices in steps
+        )
         return self._log_priors.take(targets) + gains.reshape(targets.shape)
 
-    def _sort_by_class(self, targets: np.ndarray) -> tuple[np.ndarray, list[int]]:
-        """The order of the targets by class, and the offsets of the classes in it."""
+    def _sort_by_class(self, targets: np.ndarray) -> tuple[np.ndarray, list[tuple]]:
+        """The targets' order by class; for both steps, the weights' name, softmax and choices."""
         classes = self._class_of.take(targets)
-        return np.argsort(classes, kind="stable"), offsets_of(np.bincount(classes)).tolist()
+        order = np.argsort(classes, kind="stable")
+        classes = classes.take(order)
+        firsts = classes.searchsorted(np.arange(len(self.weights["classes"]), dtype=classes.dtype))
+        offsets = [*firsts.tolist(), len(order)]
+        return order, [
+            ("classes", self._classes, _Choices([0, len(order)], classes)),
+            ("members", self._members, _Choices(offsets, targets.take(order))),
+        ]
+
+
+class _Softmax:
+    """A choice within a group of options, each as likely as its count times its odds.
+
+    The odds outnumber all other values, so the priors are multiplied into the weights instead.
+    """
+
+    def __init__(self, counts: np.ndarray, borders: np.ndarray, width: int):
+        sizes, totals = np.diff(borders), np.add.reduceat(counts, borders[:-1])
+        self._groups = [slice(first, end) for first, end in pairwise(borders.tolist())]
+        self._n_columns = (16 * np.maximum(_ODDS_PER_CHUNK // (16 * sizes), 1)).tolist()
+        self._priors = (counts / totals.repeat(sizes)).astype(np.float32)
+        self._priors_by_weight = self._priors[:, None].repeat(width, axis=1)
+        self._places = ranges(0 * sizes, sizes)
+        self._power, self._log_e = _fastest_power()
+
+    def gains(self, weights: np.ndarray, states: np.ndarray, choices: _Choices) -> np.ndarray:
+        """By how much the log probability of each right option exceeds its log prior."""
+        exponents, pieces = weights * self._log_e, self._pieces(choices)
+        cells = self._cells(pieces, choices, first_cells=0)
+        logits, totals = np.empty((2, len(states)), np.float32)
+        for group, part in pieces:
+            block = exponents[group] @ states[part].T
+            logits[part] = block.take(cells[part])
+            self._priors[group].dot(self._power(block, block), totals[part])
+        return logits / self._log_e - np.log(totals)
+
+    def gradients(
+        self, weights: np.ndarray, states: np.ndarray, choices: _Choices
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The gradients, by weights and states, of the right options' negative log probability."""
+        exponents, pieces = weights * self._log_e, self._pieces(choices)
+        shapes = [(group.stop - group.start, part.stop - part.start) for group, part in pieces]
+        offsets = offsets_of(list(map(math.prod, shapes)))
+        errors = np.empty(offsets[-1], np.float32)
+        blocks = [
+            errors[first:end].reshape(shape)
+            for (first, end), shape in zip(pairwise(offsets.tolist()), shapes)
+        ]
+        for (group, part), odds in zip(pieces, blocks):
+            np.matmul(exponents[group], states[part].T, odds)
+            odds /= self._priors[group].dot(self._power(odds, odds))
+        cells = self._cells(pieces, choices, offsets[:-1])
+        np.subtract.at(errors, cells, np.reciprocal(self._priors.take(choices.options)))
+
+        weighted = np.multiply(weights, self._priors_by_weight, out=exponents)
+        d_weights, d_states = np.zeros(weights.shape, np.float32), np.empty_like(states)
+        for (group, part), block in zip(pieces, blocks):
+            np.matmul(block.T, weighted[group], d_states[part])
+            d_weights[group] += block @ states[part]
+        d_weights *= self._priors_by_weight
+        return d_weights, d_states
+
+    def _pieces(self, choices: _Choices) -> list[tuple[slice, slice]]:
+        """Groups of options, each with as many of its states as make one block of odds."""
+        return [
+            (group, slice(first, min(first + step, end)))
+            for group, step, (start, end) in zip(
+                self._groups, self._n_columns, pairwise(choices.offsets)
+            )
+            for first in range(start, end, step)
+        ]
 
-    def _stacked_weights(self) -> np.ndarray:
-        outputs = np.concatenate([self.weights["classes"], self.weights["members"]])
-        return outputs.take(self._stacked_outputs, axis=0)
+    def _cells(
+        self, pieces: list[tuple[slice, slice]], choices: _Choices, first_cells: np.ndarray | int
+    ) -> np.ndarray:
+        """Where the right options lie in flat blocks with a row per option, a column per state."""
+        starts = np.array([part.start for _, part in pieces])
+        widths = np.array([part.stop for _, part in pieces]) - starts
+        cells = self._places.take(choices.options)
+        cells *= widths.repeat(widths)
+        cells += (first_cells - starts).repeat(widths)
+        cells += np.arange(len(cells))
+        return cells
 
 
 class _Adam:
@@ -268,23 +345,46 @@ def _class_offsets(counts: np.ndarray, n_classes: int) -> np.ndarray:
     return run_offsets((np.cumsum(mass) - mass) * n_classes // mass.sum())
 
 
-def _in_blocks(vectors: np.ndarray) -> np.ndarray:
-    """Thin matrices multiply fastest in blocks that fit the cache."""
-    width = vectors.shape[-1]
-    return vectors.reshape(-1, math.gcd(vectors.size // width, 512), width)
+def _chunks(start: int, end: int, size: int) -> Iterator[slice]:
+    return (slice(first, min(first + size, end)) for first in range(start, end, size))
+
+
+@cache
+def _causal_mask(context: int, n_queries: int) -> np.ndarray:
+    """By key, window of a chunk and query: one where the key does not come after the query."""
+    return np.tri(context, dtype=np.float32).T[:, None, -n_queries:].repeat(_WINDOWS_PER_CHUNK, 1)
+
+
+def _products_by_key(keys: np.ndarray, queries: np.ndarray) -> np.ndarray:
+    """Inner products by key, window and query, so that a sum over the keys adds up long rows."""
+    products = np.empty((keys.shape[1], *queries.shape[:2]), np.float32)
+    np.matmul(keys, queries.swapaxes(1, 2), out=products.swapaxes(0, 1))
+    return products
+
+
+def _fastest_power() -> tuple[np.ufunc, np.float32]:
+    """An exponential function, and the logarithm of e to its base.
+
+    exp2() is the faster one where numpy has vector code for it, and elsewhere much the slower.
+    """
+    targets = opt_func_info("^exp2$").get("exp2", {}).get("ff", {})
+    if targets.get("current", "baseline").startswith("baseline"):
+        return np.exp, np.float32(1)
+    return np.exp2, np.float32(1 / math.log(2))
 
 
 def _times(vectors: np.ndarray, square: np.ndarray) -> np.ndarray:
-    return (_in_blocks(vectors) @ np.ascontiguousarray(square)).reshape(vectors.shape)
+    return (vectors.reshape(-1, len(square)) @ np.ascontiguousarray(square)).reshape(vectors.shape)
 
 
 def _sum_of_outer_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    return (_in_blocks(left).swapaxes(1, 2) @ _in_blocks(right)).sum(axis=0)
+    return left.reshape(-1, left.shape[-1]).T @ right.reshape(-1, right.shape[-1])
 
 
 def _sum_by_key(rows: np.ndarray, keys: np.ndarray, n_keys: int) -> np.ndarray:
-    order = np.argsort(keys, kind="stable")
-    starts = run_offsets(keys[order])[:-1]
-    sums = np.zeros((n_keys, rows.shape[1]), rows.dtype)
-    sums[keys[order[starts]]] = np.add.reduceat(rows.take(order, axis=0), starts)
-    return sums
+    # As complex numbers, two columns are added at a time. Only flat cells make add.at() fast.
+    columns = rows.view(np.float32 if rows.shape[1] % 2 else np.complex64)
+    sums = np.zeros((n_keys, columns.shape[1]), columns.dtype)
+    cells = np.arange(sums.size).reshape(sums.shape).take(keys, axis=0)
+    np.add.at(sums.ravel(), cells.ravel(), columns.ravel())
+    return sums.view(np.float32)

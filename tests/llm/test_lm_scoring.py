@@ -3,12 +3,14 @@
 import math
 import random
 from collections import Counter
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from dwellgrid.llm import attention
 from dwellgrid.llm.attention import AttentionModel, cut_windows, initial_weights
 from dwellgrid.llm.batches import offsets_of
 from dwellgrid.llm.lm_scoring import ModelShape, encode_subwords, score_texts, train_model
@@ -145,6 +147,60 @@ def test_scores_do_not_depend_on_the_size_of_a_batch(network):
     np.testing.assert_allclose(at_once, network.score(symbols, windows, batch_size=7), atol=1e-5)
 
 
+def test_exp2_is_used_only_where_it_is_vectorised_and_changes_no_result(network, monkeypatch):
+    symbols = np.random.default_rng(7).integers(len(COUNTS), size=200, dtype=np.uint8)
+    windows = cut_windows(np.array([0, len(symbols)]), CONTEXT, 0)
+    exp2 = np.exp2
+
+    def run_on(target: str) -> tuple[np.ndarray, bool]:
+        targets, spy = {"exp2": {"ff": {"current": target}}}, Mock(wraps=exp2)
+        monkeypatch.setattr(attention, "opt_func_info", lambda _: targets, raising=False)
+        monkeypatch.setattr(np, "exp2", spy)
+        model = AttentionModel(network.weights, COUNTS, 3)
+        model.train(symbols, windows, batch_size=10, rate=0.03)
+        return model.score(symbols, windows, batch_size=10), spy.called
+
+    scores, used = zip(run_on("AVX512_SKX"), run_on("baseline(SSE SSE2 SSE3)"))
+    assert used == (True, False)
+    np.testing.assert_allclose(*scores, atol=1e-5)
+
+
+def test_training_steps_only_the_embeddings_of_symbols_that_occur(network, monkeypatch):
+    symbols = np.random.default_rng(8).choice(np.array([1, 4, 9], np.uint8), 4 * CONTEXT + 1)
+    dense = AttentionModel(network.weights, COUNTS, 3)
+    optimisers = {name: attention._Adam(values, 0.03) for name, values in dense.weights.items()}
+    for inputs, targets in zip(symbols[:-1].reshape(4, 1, -1), symbols[1:].reshape(4, -1)):
+        for name, gradient in dense.gradients(inputs, np.arange(CONTEXT), targets).items():
+            optimisers[name].step(gradient)
+
+    monkeypatch.setattr(np, "sqrt", Mock(wraps=np.sqrt))
+    network.train(symbols, cut_windows(np.array([0, len(symbols)]), CONTEXT, 0), 1, rate=0.03)
+    n_stepped = sum(call.args[0].size for call in np.sqrt.call_args_list) / 4
+    n_weights = sum(values.size for values in network.weights.values())
+    assert n_weights - n_stepped == (len(COUNTS) - 3) * network.width
+    for name, values in dense.weights.items():
+        np.testing.assert_allclose(network.weights[name], values, atol=1e-6)
+
+
+@pytest.mark.parametrize("width", [4, 5])
+def test_the_gradients_of_a_large_batch_are_the_sums_over_its_windows(width, monkeypatch):
+    monkeypatch.setattr(attention, "_ODDS_PER_CHUNK", 200)
+    rng = np.random.default_rng(9)
+    shapes = initial_weights(COUNTS, width, CONTEXT, 3)
+    weights = {name: rng.normal(0, 0.6, x.shape).astype(x.dtype) for name, x in shapes.items()}
+    model = AttentionModel(weights, COUNTS, 3)
+    inputs, targets = rng.integers(len(COUNTS), size=(2, 400, CONTEXT), dtype=np.uint8)
+    is_scored = np.arange(CONTEXT) < rng.integers(CONTEXT + 1, size=(400, 1))
+
+    def gradients(rows: slice) -> dict[str, np.ndarray]:
+        scored = np.flatnonzero(is_scored[rows])
+        return model.gradients(inputs[rows], scored, targets[rows].take(scored))
+
+    singly = [gradients(slice(row, row + 1)) for row in range(400)]
+    for name, at_once in gradients(slice(None)).items():
+        np.testing.assert_allclose(at_once, sum(found[name] for found in singly), atol=1e-3)
+
+
 def test_a_text_that_spells_a_special_token_gets_ordinary_ids():
     ranks = read_ranks()
     (packed,) = SubwordEncoder(ranks).encode(pa.array(["a<|unused|>"])).to_pylist()
